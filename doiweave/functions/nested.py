@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 from doiweave.functions.text import default_empty
 
 
+def computed_once(costly: Column) -> Column:
+    """The same value, for use in a ``select``, out of the optimizer's reach.
+
+    Spark copies a column's definition into every filter on it, even into lambdas, which would parse a whole file
+    again for each of its records. It does not look through a generator.
+    """
+    return F.explode(F.array(costly))
+
+
 def last_match(items: Column | str, predicate: Callable[[Column], Column]) -> Column:
     """The last element that meets ``predicate``, or null."""
     return F.try_element_at(F.filter(items, predicate), F.lit(-1))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doiweave.functions.json_values import parse_json
-from doiweave.functions.nested import greatest_entry, last_match
+from doiweave.functions.nested import computed_once, greatest_entry, last_match
 from doiweave.functions.text import default_empty, strip_text
 from doiweave.functions.urls import article_id_from_url, article_id_from_versions_url
 from doiweave.operators.joins import lookup_join
@@ -94,9 +94,9 @@ def newest_responses(responses: DataFrame) -> DataFrame:
 
 
 def _winners(entries: DataFrame, number: str, payload: str) -> DataFrame:
-    """Replace the list in ``entries`` by the fields of its greatest entry, and drop rows without a usable one."""
-    winner = F.array(greatest_entry(F.col("entries"), number, payload))
-    return entries.select("*", F.inline(winner)).where(F.col(payload) != "")
+    """Add the fields of the greatest of each row's ``entries``, and drop rows without a usable one."""
+    judged = entries.withColumn("winner", computed_once(greatest_entry(F.col("entries"), number, payload)))
+    return judged.select("*", "winner.*").where(F.col(payload) != "")
 
 
 def latest_versions(responses: DataFrame, api_base: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from doiweave import filesystem
 from doiweave.errors import IncompleteTableError
+from doiweave.functions.nested import computed_once
 from doiweave.sources.json_nodes import WHOLE_FILE
 
 
@@ -63,7 +64,8 @@ def _with_status(files: DataFrame, table: CsvTable) -> DataFrame:
         .when(F.exists(records, lambda record: F.size(record) != F.size(header)), "ragged")
         .otherwise(OK)
     )
-    return files.withColumn("records", _split_records(content)).select("file_path", "records", status.alias("status"))
+    split = files.select("file_path", "content", computed_once(_split_records(content)).alias("records"))
+    return split.select("file_path", "records", status.alias("status"))
 
 
 def check_csv_files(files: DataFrame, table: CsvTable) -> DataFrame:
@@ -122,6 +124,8 @@ def read_csv_table(spark: SparkSession, folder: str, table: CsvTable, *, with_or
         header=True,
         enforceSchema=False,
         escape='"',
+        # The default, NUL, would make that character vanish from quoted values.
+        charToEscapeQuoteEscaping='"',
         multiLine=True,
         lineSep="\n",
         mode="FAILFAST",
