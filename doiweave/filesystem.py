@@ -1,4 +1,4 @@
-"""Marker files on whichever file system Spark reads and writes."""
+"""Markers and folders on whichever file system Spark reads and writes."""
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +19,12 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder with its content. Only for scratch folders that this run has named and written itself."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``; none if it does not exist."""
     file_system, location = _locate(spark, folder)

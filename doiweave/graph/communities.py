@@ -6,12 +6,11 @@ everyone cites does not pull the whole corpus into one.
 """
 
 import itertools
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doiweave.graph.model import DoiGraph, attach_to_edges, both_ways, name_groups, relabel
+from doiweave.graph.model import DoiGraph, attach_to_edges, both_ways, compose_labels, name_groups
 from doiweave.graph.routes import gather, routes_along
 from doiweave.operators.joins import lookup_join
 from doiweave.scratch import materialize, materialize_counted
@@ -67,5 +66,4 @@ def communities(graph: DoiGraph, sweeps_per_level: int = 5, min_gain: float = 0.
             levels.append(labels)
         if gain < min_gain:
             break
-    labels = reduce(lambda coarse, fine: materialize(relabel(fine, coarse), "labels"), reversed(levels))
-    return name_groups(graph.with_doi(labels), "doi", "community", "community_size")
+    return name_groups(graph.with_doi(compose_labels(levels)), "doi", "community", "community_size")

@@ -2,15 +2,17 @@
 
 Each pass merges every vertex into a neighbour, which shrinks the graph by a constant factor. So the number of
 passes is logarithmic in the size of a component, however long its chains are, and each is cheaper than the last.
+Once the edges left between merged vertices are counted to be few, one task replaces the remaining passes.
 """
 
-from functools import reduce
+import itertools
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doiweave.functions.doi import fold_doi
-from doiweave.graph.model import DoiGraph, attach_to_edges, both_ways, name_groups, relabel
+from doiweave.graph.in_task import MAX_TASK_EDGES, weak_labels
+from doiweave.graph.model import DoiGraph, attach_to_edges, both_ways, compose_labels, name_groups, relabel
 from doiweave.operators.joins import lookup_join
 from doiweave.operators.resolve import Corpus
 from doiweave.scratch import materialize, materialize_counted
@@ -24,17 +26,19 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     return materialize(relabel(nearest, nearest), "merge-targets")
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
     """Add to ``vertices`` a ``label`` that is equal within, and only within, a component. Direction is ignored."""
     levels = []
-    has_edges = True
-    while has_edges:
-        levels.append(_merge_targets(edges, seed=len(levels)))
+    for seed in itertools.count():
+        levels.append(_merge_targets(edges, seed))
         merged = attach_to_edges(edges, levels[-1]).where("src_label != dst_label")
         between = merged.selectExpr("least(src_label, dst_label) AS src", "greatest(src_label, dst_label) AS dst")
-        edges, has_edges = materialize_counted(between.distinct(), "contracted-edges")
-    labels = reduce(lambda coarse, fine: materialize(relabel(fine, coarse), "labels"), reversed(levels))
-    return relabel(vertices.withColumn("label", F.col("vertex")), labels)
+        edges, n_edges = materialize_counted(between.distinct(), "contracted-edges")
+        if n_edges <= max_task_edges:
+            break
+    if n_edges:
+        levels.append(materialize(edges.groupBy().applyInArrow(weak_labels, levels[0].schema), "merge-targets"))
+    return relabel(vertices.withColumn("label", F.col("vertex")), compose_labels(levels))
 
 
 def citation_components(graph: DoiGraph) -> DataFrame:

@@ -1,33 +1,44 @@
-"""Core numbers: how deep a work lies in the densely connected part of the literature."""
+"""Core numbers: how deep a work lies in the densely connected part of the literature.
+
+Every vertex holds an upper bound of its core number, and lowers it to the greatest k for which k neighbours have a
+bound of at least k. That converges to the core number (Montresor, De Pellegrini and Miorandi, 2013). Depths are
+settled a band at a time, so that a step needs only a fixed number of counters per vertex, however many neighbours
+it has, and each band works on no more than the core that the last one left.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doiweave.graph.model import DoiGraph, both_ways
+from doiweave.graph.model import DoiGraph, attach_to_edges, both_ways
 from doiweave.graph.routes import gather, routes_along
-from doiweave.scratch import materialize
-
-
-def _h_index_of_neighbours(delivered: DataFrame) -> DataFrame:
-    """A vertex gets a histogram of its neighbours' bounds, not the bounds themselves, so a hub's stays short."""
-    histogram = delivered.groupBy("dst", "bound").agg(
-        F.expr("count_if(src != dst) AS n"), F.expr("bool_or(src = dst) AS is_own")
-    )
-    cumulative = histogram.selectExpr("*", "sum(n) OVER (PARTITION BY dst ORDER BY bound DESC) AS n_at_least")
-    h_index = "max(least(bound, n_at_least))"
-    return gather(
-        cumulative, f"{h_index} AS bound", "sum(n) AS degree", f"{h_index} < max(IF(is_own, bound, NULL)) AS active"
-    )
-
-
-def core_numbers(graph: DoiGraph) -> DataFrame:
-    """``doi``, ``degree`` and the exact ``core_number`` of each DOI on an edge, ignoring direction.
-
-    The degree is an upper bound of the core number. Replacing each bound by the h-index of the neighbours' bounds
-    converges to it (Montresor, De Pellegrini and Miorandi, 2013), for all depths at once.
-    """
-    neighbours = materialize(both_ways(graph.edges).distinct(), "neighbours")
-    degrees = gather(neighbours, "count(*) AS bound")
-    with routes_along(neighbours, 2 * graph.n_edges, loops_at=degrees) as routes:
-        settled = routes.settle(degrees, _h_index_of_neighbours, steps_per_checkpoint=5)
-    return graph.with_doi(settled.selectExpr("vertex", "degree", "int(bound) AS core_number"))
+from doiweave.operators.keyed import union_all
+from doiweave.scratch import materialize, materialize_counted
+
+
+def _settle_band(neighbours: DataFrame, n_edges: int, lowest: int, highest: int) -> DataFrame:
+    """``vertex`` and its core number, cut off at ``highest``, in a graph that is a ``lowest``-core."""
+    supported = (f"WHEN sum(int(src != dst AND core >= {k})) >= {k} THEN {k}" for k in range(highest, lowest, -1))
+    lowered = f"CASE {' '.join(supported)} ELSE {lowest} END AS core"
+
+    def step(delivered: DataFrame) -> DataFrame:
+        compared = gather(delivered, lowered, "max(IF(src = dst, core, NULL)) AS previous")
+        return compared.selectExpr("vertex", "core", "core < previous AS active")
+
+    start = gather(neighbours, f"int(least(count(*), {highest})) AS core")
+    with routes_along(neighbours, n_edges, loops_at=start) as routes:
+        return routes.settle(start, step, steps_per_checkpoint=5).drop("active")
+
+
+def core_numbers(graph: DoiGraph, band_width: int = 11) -> DataFrame:
+    """``doi``, ``degree`` and the exact ``core_number`` of each DOI on an edge, ignoring direction."""
+    neighbours, n_edges = materialize_counted(both_ways(graph.edges).distinct(), "neighbours")
+    findings = [gather(neighbours, "count(*) AS degree").withColumn("core", F.lit(1))]
+    lowest = 1
+    while n_edges:
+        highest = lowest + band_width
+        findings.append(_settle_band(neighbours, n_edges, lowest, highest))
+        deeper = materialize(findings[-1].where(F.col("core") == highest).select("vertex"), "deeper-vertices")
+        neighbours, n_edges = materialize_counted(attach_to_edges(neighbours, deeper, "left_semi"), "neighbours")
+        lowest = n_edges and gather(neighbours, "count(*) AS degree").agg(F.min("degree")).first()[0]
+    per_vertex = union_all(findings).groupBy("vertex")
+    return graph.with_doi(per_vertex.agg(F.max("degree").alias("degree"), F.max("core").alias("core_number")))

@@ -9,20 +9,16 @@ and small ones are finished inside tasks, many at a time.
 import itertools
 import math
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from doiweave.graph.in_task import MAX_TASK_EDGES, strong_labels
 from doiweave.graph.model import DoiGraph, attach_to_edges, name_groups, vertex_degrees, with_mirror_image
 from doiweave.graph.routes import gather, routes_along
 from doiweave.operators.joins import lookup_join
 from doiweave.operators.keyed import union_all
 from doiweave.scratch import materialize, materialize_counted
 
-# A part with at most this many edges is finished inside one task.
-MAX_TASK_EDGES = 200_000
-
 _STEPS_PER_SHORTCUT = 5
 
 
@@ -50,34 +46,6 @@ def _reach_labels(edges: DataFrame, n_edges: int, seed: int) -> DataFrame:
     return both_images.agg(F.expr("max(label) AS ancestor"), F.expr("~min(label) AS descendant"))
 
 
-def _first_reaching(n_vertices: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
-    labels = np.arange(n_vertices)
-    while True:
-        improved = labels[labels]
-        np.minimum.at(improved, dst, labels[src])
-        if np.array_equal(improved, labels):
-            return labels
-        labels = improved
-
-
-def _finish_parts(edges: pa.Table) -> pa.Table:
-    """The same shattering on arrays, until no edge is left."""
-    ids, ends = np.unique(np.stack([edges["src"].to_numpy(), edges["dst"].to_numpy()]), return_inverse=True)
-    src, dst = ends.reshape(2, -1)
-    shuffler = np.random.default_rng(0)
-    found = []
-    while len(src):
-        order = shuffler.permutation(len(ids))
-        ids, src, dst = ids[np.argsort(order)], order[src], order[dst]
-        ancestor, descendant = _first_reaching(len(ids), src, dst), _first_reaching(len(ids), dst, src)
-        inside = (ancestor[src] == ancestor[dst]) & (descendant[src] == descendant[dst])
-        closed = ancestor[src] == descendant[src]
-        members = np.unique(src[inside & closed])
-        found.append(pa.table({"vertex": ids[members], "label": ids[ancestor[members]]}))
-        src, dst = src[inside & ~closed], dst[inside & ~closed]
-    return pa.concat_tables(found)
-
-
 def strong_components(edges: DataFrame, n_edges: int, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
     """``vertex`` and its component's ``label`` for every vertex that lies on a directed cycle."""
     found = []
@@ -100,7 +68,7 @@ def strong_components(edges: DataFrame, n_edges: int, max_task_edges: int = MAX_
         )
         n_tasks = max(edges.sparkSession.sparkContext.defaultParallelism, math.ceil(n_edges / MAX_TASK_EDGES))
         small = lookup_join(undecided, large, "part", "left_anti").withColumn("part", F.pmod("part", F.lit(n_tasks)))
-        found.append(small.groupBy("part").applyInArrow(_finish_parts, "vertex BIGINT, label BIGINT"))
+        found.append(small.groupBy("part").applyInArrow(strong_labels, "vertex BIGINT, label BIGINT"))
         if not n_large:
             return materialize(union_all(found), "strong-components")
         edges, n_edges = materialize_counted(lookup_join(undecided, large, "part", "left_semi").drop("part"), "edges")

@@ -1,0 +1,46 @@
+"""Label propagation on arrays, for the pieces that are left once Spark has cut a graph down to a counted size."""
+
+import numpy as np
+import pyarrow as pa
+
+# The most edges that one piece may have.
+MAX_TASK_EDGES = 200_000
+
+
+def _indexed(edges: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    ends = pa.chunked_array([*edges["src"].chunks, *edges["dst"].chunks]).combine_chunks().dictionary_encode()
+    return ends.dictionary, *ends.indices.to_numpy().reshape(2, -1)
+
+
+def _first_reaching(order: np.ndarray, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    """For each vertex, the one that comes first in ``order`` of all that reach it."""
+    rank = np.argsort(order)
+    while True:
+        improved = rank[order[rank]]
+        np.minimum.at(improved, dst, rank[src])
+        if np.array_equal(improved, rank):
+            return order[rank]
+        rank = improved
+
+
+def weak_labels(edges: pa.Table) -> pa.Table:
+    """``vertex`` and the ``label`` of its connected component."""
+    ids, src, dst = _indexed(edges)
+    labels = _first_reaching(np.random.default_rng(0).permutation(len(ids)), np.r_[src, dst], np.r_[dst, src])
+    return pa.table({"vertex": ids, "label": ids.take(labels)})
+
+
+def strong_labels(edges: pa.Table) -> pa.Table:
+    """``vertex`` and the ``label`` of its strongly connected component, for the vertices on a cycle."""
+    ids, src, dst = _indexed(edges)
+    shuffler = np.random.default_rng(0)
+    found = []
+    while len(src):
+        order = shuffler.permutation(len(ids))
+        ancestor, descendant = _first_reaching(order, src, dst), _first_reaching(order, dst, src)
+        inside = (ancestor[src] == ancestor[dst]) & (descendant[src] == descendant[dst])
+        closed = ancestor[src] == descendant[src]
+        members = np.unique(src[inside & closed])
+        found.append(pa.table({"vertex": ids.take(members), "label": ids.take(ancestor[members])}))
+        src, dst = src[inside & ~closed], dst[inside & ~closed]
+    return pa.concat_tables(found)

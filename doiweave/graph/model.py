@@ -1,11 +1,13 @@
 """The citation graph with integer vertices, and helpers for edge tables with the columns ``src`` and ``dst``."""
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doiweave.operators.joins import lookup_join
+from doiweave.operators.ordered_groups import ranked
 from doiweave.operators.resolve import Corpus, attach_to_both_ends
 from doiweave.scratch import materialize, materialize_counted
 
@@ -14,7 +16,7 @@ from doiweave.scratch import materialize, materialize_counted
 class DoiGraph:
     """``vertices`` (``doi``, ``vertex``) and distinct ``edges`` from a citing ``src`` to another, cited ``dst``.
 
-    Vertex ids rise with the DOIs, so the smallest id stands for the smallest DOI. Both tables are stored.
+    Vertex ids count from 0 in the order of the DOIs, so the smallest id stands for the smallest DOI.
     """
 
     vertices: DataFrame
@@ -24,8 +26,7 @@ class DoiGraph:
     @classmethod
     def of(cls, corpus: Corpus) -> "DoiGraph":
         """Number the DOIs before the citations are joined, so that only integers are shuffled per citation."""
-        dois = corpus.resource_dois.select("doi").distinct().orderBy("doi")
-        vertices = materialize(dois.withColumn("vertex", F.monotonically_increasing_id()), "vertices")
+        vertices = ranked(corpus.resource_dois.select("doi").distinct(), ["doi"], "vertex", first=0)
         by_resource = materialize(lookup_join(corpus.resource_dois, vertices, "doi").drop("doi"), "resource-vertices")
         links = attach_to_both_ends(corpus.citations.select("citing_br_id", "cited_br_id"), by_resource)
         edges = links.selectExpr("citing_vertex AS src", "cited_vertex AS dst").where("src != dst").distinct()
@@ -72,6 +73,11 @@ def relabel(labels: DataFrame, next_labels: DataFrame) -> DataFrame:
     return linked.withColumn("label", F.coalesce("next_label", "label")).select(*labels.columns)
 
 
+def compose_labels(levels: list[DataFrame]) -> DataFrame:
+    """Follow the first level's labels through all later ones, each of which labels the labels of the one before."""
+    return reduce(lambda coarse, fine: materialize(relabel(fine, coarse), "labels"), reversed(levels))
+
+
 def name_groups(labels: DataFrame, member: str, name: str, size: str) -> DataFrame:
     """Replace ``label`` by the smallest ``member`` with that label and the number of such members."""
     stored = materialize(labels.select(member, "label"), "groups")

@@ -17,7 +17,7 @@ def dot(left: Column, right: Column) -> Column:
     return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
 
 
-def embed(graph: DoiGraph, dimensions: int = 64, steps: int = 4) -> DataFrame:
+def embed(graph: DoiGraph, dimensions: int = 32, steps: int = 6) -> DataFrame:
     """``doi``, ``n_neighbours`` and an ``embedding`` of length 1. Without neighbours, a vector is close to no other.
 
     Each step is divided by the square roots of both ends' degrees, so that works that everyone cites count little.

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from doiweave.functions.doi import canonical_doi, is_valid_doi, registrant
 from doiweave.operators.joins import lookup_join
-from doiweave.operators.metrics import attach_to_both_dois
-from doiweave.operators.resolve import Corpus
+from doiweave.operators.resolve import Corpus, attach_to_both_ends
 from doiweave.scratch import materialize, materialize_counted
 
 WARNING_SIGNS = {
@@ -59,7 +58,7 @@ def _with_reasons(corpus: Corpus) -> DataFrame:
         links.agg(F.count("*").alias("n_links"), F.min("recorded_at").alias("first_seen")), "doi-pairs"
     )
     reversed_pairs = pairs.selectExpr("cited_doi AS citing_doi", "citing_doi AS cited_doi", "true AS is_reciprocal")
-    with_works = attach_to_both_dois(pairs, materialize(_works(pairs), "works"))
+    with_works = attach_to_both_ends(pairs, materialize(_works(pairs), "works"))
     described = materialize(with_works.join(reversed_pairs, ["citing_doi", "cited_doi"], "left"), "described-links")
     in_context = lookup_join(described, _flow_lifts(described, n_pairs), ["citing_registrant", "cited_registrant"])
     reasons = F.array_compact(F.array(*(F.when(F.expr(shows), sign) for sign, shows in WARNING_SIGNS.items())))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doiweave.functions.doi import registrant
-from doiweave.operators.joins import expanding_join, lookup_join
+from doiweave.operators.joins import lookup_join
 from doiweave.operators.resolve import Corpus, attach_to_end
 from doiweave.scratch import materialize
 
@@ -26,7 +26,9 @@ def citation_counts(corpus: Corpus) -> DataFrame:
 
 def works(corpus: Corpus) -> DataFrame:
     """``doi``, ``registrant`` and ``n_citations`` of every DOI that a resource has."""
-    return citation_counts(corpus).select("doi", registrant("doi").alias("registrant"), "n_citations")
+    mentions = corpus.edges().selectExpr("cited_doi AS doi", "1 AS n").union(corpus.resource_dois.selectExpr("doi", "0"))
+    counted = mentions.groupBy("doi").agg(F.sum("n").alias("n_citations"))
+    return counted.select("doi", registrant("doi").alias("registrant"), "n_citations")
 
 
 def top_cited_per_registrant(corpus: Corpus, top: int) -> DataFrame:
@@ -95,12 +97,16 @@ def registrant_impact(counted_works: DataFrame) -> DataFrame:
 
 def registrant_flows(edges: DataFrame) -> DataFrame:
     """Per pair of registrants: edges, works at either end, and the ``share`` of the citing registrant's edges."""
-    flows = edges.groupBy(
-        registrant("citing_doi").alias("citing_registrant"), registrant("cited_doi").alias("cited_registrant")
-    ).agg(
-        F.count("*").alias("n_citations"),
-        F.count_distinct("citing_doi").alias("n_citing_works"),
-        F.count_distinct("cited_doi").alias("n_cited_works"),
+    ends = edges.select(
+        registrant("citing_doi").alias("citing_registrant"),
+        registrant("cited_doi").alias("cited_registrant"),
+        F.expr("stack(2, citing_doi, true, cited_doi, false) AS (doi, cites)"),
+    )
+    per_work = ends.groupBy(*ends.columns).count()
+    flows = per_work.groupBy("citing_registrant", "cited_registrant").agg(
+        F.sum(F.when(F.col("cites"), F.col("count"))).alias("n_citations"),
+        F.count_if("cites").alias("n_citing_works"),
+        F.count_if(~F.col("cites")).alias("n_cited_works"),
     )
     leaving = F.sum("n_citations").over(Window.partitionBy("citing_registrant"))
     return flows.withColumn("share", F.col("n_citations") / leaving)
@@ -112,53 +118,3 @@ def mutual_citations(doi_links: DataFrame) -> DataFrame:
     pairs = doi_links.groupBy(F.least(citing, cited).alias("doi_a"), F.greatest(citing, cited).alias("doi_b"))
     counted = pairs.agg(F.count_if(citing < cited).alias("n_a_to_b"), F.count_if(citing > cited).alias("n_b_to_a"))
     return counted.where("n_a_to_b > 0 AND n_b_to_a > 0")
-
-
-def degrees(edges: DataFrame) -> DataFrame:
-    """``doi``, ``n_citers`` and ``n_references`` of each DOI on an edge."""
-    ends = edges.selectExpr("stack(2, cited_doi, true, citing_doi, false) AS (doi, is_cited)")
-    return ends.groupBy("doi").agg(
-        F.count_if("is_cited").alias("n_citers"), F.count_if(~F.col("is_cited")).alias("n_references")
-    )
-
-
-def attach_to_both_dois(edges: DataFrame, per_doi: DataFrame, how: str = "inner") -> DataFrame:
-    """Look up both ends of each edge in a table keyed by ``doi``; its columns arrive as ``<end>_<column>``."""
-    linked = edges
-    for end in ("citing", "cited"):
-        table = per_doi.toDF(*(f"{end}_{column}" for column in per_doi.columns))
-        linked = lookup_join(linked, table, f"{end}_doi", how, keys_like=edges)
-    return linked
-
-
-def edges_with_shared_reference(edges: DataFrame, doi_degrees: DataFrame) -> DataFrame:
-    """The edges whose two ends cite some work in common.
-
-    Each edge walks the shorter of its two reference lists and probes the other. The work is the sum of those
-    minima, which is at most 2 * E**1.5 however popular a work or however long a list is (Chiba and Nishizeki, 1985).
-    """
-    sized = attach_to_both_dois(edges, doi_degrees.where("n_references > 0").select("doi", "n_references"))
-    oriented = sized.withColumn("forward", F.expr("citing_n_references <= cited_n_references")).selectExpr(
-        "IF(forward, citing_doi, cited_doi) AS shorter", "IF(forward, cited_doi, citing_doi) AS longer", "forward"
-    )
-    probes = expanding_join(materialize(oriented, "oriented-edges"), edges.toDF("shorter", "source"), "shorter")
-    # One pair of a much-cited work and its source can draw many probes; adaptive execution splits that partition.
-    hits = probes.join(edges.toDF("longer", "source"), ["longer", "source"], "left_semi")
-    return hits.selectExpr(
-        "IF(forward, shorter, longer) AS citing_doi", "IF(forward, longer, shorter) AS cited_doi"
-    ).distinct()
-
-
-def disruption(edges: DataFrame) -> DataFrame:
-    """Score each work that cites and is cited from -1 (all citers also cite its sources) to 1 (none does)."""
-    edges = materialize(edges.select("citing_doi", "cited_doi"), "edges")
-    doi_degrees = materialize(degrees(edges), "degrees")
-    consolidating = (
-        edges_with_shared_reference(edges, doi_degrees)
-        .groupBy(F.col("cited_doi").alias("doi"))
-        .agg(F.count("*").alias("n_consolidating"))
-    )
-    scored = doi_degrees.where("n_citers > 0 AND n_references > 0").join(consolidating, "doi", "left").na.fill(0)
-    return scored.selectExpr(
-        "doi", "n_citers", "n_consolidating", "(n_citers - 2 * n_consolidating) / n_citers AS disruption"
-    )

@@ -6,6 +6,7 @@ large group spans many. Windows run within a slice, and a summary per slice link
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from doiweave.scratch import materialize
 
 _SLICE = "slice_no"
+_POSITION_BITS = 33
 _EARLIER = (Window.unboundedPreceding, -1)
 _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 
@@ -108,6 +110,15 @@ def paged_values(rows: DataFrame, key: str, value: str, order: str, page_size: i
     return numbered.groupBy(key, page_no).agg(in_order[value].alias("values"), F.max("n_values").alias("n_values"))
 
 
-def ranked(rows: DataFrame, order: Sequence[str], name: str, first: int = 1) -> DataFrame:
-    """Number all rows in ascending ``order``, without gaps, starting from ``first``."""
-    return over_groups(rows, [], order, **{name: position()}).withColumn(name, F.col(name) + (first - 1))
+def ranked(rows: DataFrame, order: Sequence[Column | str], name: str, first: int = 1) -> DataFrame:
+    """Number all rows by a unique ``order``, without gaps, starting from ``first``. The result is stored.
+
+    After a distributed sort each slice numbers its own rows. Only the slices' sizes are collected, to shift them.
+    """
+    # A generated id is the partition's number, shifted left, plus the row's position in the partition.
+    stored = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()), "sorted")
+    slice_no = F.shiftright(name, _POSITION_BITS).cast("int")
+    sizes = dict(stored.groupBy(slice_no).count().collect())
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=first)
+    start = F.expr(f"array({', '.join(map(str, starts))})")[slice_no]
+    return stored.withColumn(name, start + F.col(name) % (1 << _POSITION_BITS))

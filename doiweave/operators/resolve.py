@@ -44,21 +44,25 @@ def last_resolving_link(resolving: DataFrame) -> DataFrame:
 
 
 def attach_to_end(
-    citations: DataFrame, per_resource: DataFrame, end: str, how: str = "inner", keys_like: DataFrame | None = None
+    links: DataFrame, table: DataFrame, end: str, how: str = "inner", *, keys_like: DataFrame | None = None
 ) -> DataFrame:
-    """Look up one end of each citation in a table keyed by ``br_id``; its columns arrive as ``<end>_<column>``."""
-    table = per_resource.toDF(*(f"{end}_{column}" for column in per_resource.columns))
-    return lookup_join(citations, table, f"{end}_br_id", how, keys_like=keys_like)
+    """Look up one end of each link in a table; its columns arrive as ``<end>_<column>``.
+
+    The table is keyed by ``br_id`` or, if it has no such column, by ``doi``.
+    """
+    key = "br_id" if "br_id" in table.columns else "doi"
+    renamed = table.toDF(*(f"{end}_{column}" for column in table.columns))
+    return lookup_join(links, renamed, f"{end}_{key}", how, keys_like=keys_like)
 
 
 def attach_to_both_ends(
-    citations: DataFrame, per_resource: DataFrame, how: str = "inner", keys_like: DataFrame | None = None
+    links: DataFrame, table: DataFrame, how: str = "inner", *, keys_like: DataFrame | None = None
 ) -> DataFrame:
     """:func:`attach_to_end` for the citing and the cited end."""
-    keys_like = citations if keys_like is None else keys_like
+    keys_like = links if keys_like is None else keys_like
     for end in ENDS:
-        citations = attach_to_end(citations, per_resource, end, how, keys_like)
-    return citations
+        links = attach_to_end(links, table, end, how, keys_like=keys_like)
+    return links
 
 
 @dataclass(frozen=True)

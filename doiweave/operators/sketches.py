@@ -46,10 +46,11 @@ def most_cited(citations: DataFrame, min_share: float, max_error: float) -> Data
         .groupBy((F.spark_partition_id() % _MERGE_TASKS).alias("merge_task"))
         .agg(F.expr(f"approx_top_k_accumulate(cited_br_id, {slots}) AS sketch"), F.count("*").alias("n_links"))
     )
-    merged = partial_sketches.selectExpr(
-        f"approx_top_k_combine(sketch, {slots}) AS sketch", "sum(n_links) AS total_links"
+    # With a constant key, no input gives no group. Without one, Spark would combine no sketches at all, and fail.
+    merged = partial_sketches.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_combine(sketch, {slots}) AS sketch"), F.sum("n_links").alias("total_links")
     )
-    items = merged.where("total_links > 0").selectExpr(
+    items = merged.selectExpr(
         f"inline(approx_top_k_estimate(sketch, {most_results})) AS (cited_br_id, approx_links)", "total_links"
     )
     return items.where(F.col("approx_links") / F.col("total_links") >= min_share)

@@ -7,6 +7,7 @@ their titles. Titles are summarised first, and only the summaries are looked up.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from doiweave.functions.nested import computed_once
 from doiweave.functions.text import normalise_title
 from doiweave.operators.joins import expanding_join, lookup_join
 from doiweave.operators.resolve import Corpus
@@ -16,7 +17,7 @@ from doiweave.scratch import materialize
 def _titled_resources(corpus: Corpus) -> DataFrame:
     """Distinct ``br_id`` and normalised ``title``, with the resource's ``doi`` or null."""
     spellings = corpus.citations.selectExpr("citing_br_id AS br_id", "citing_title").distinct()
-    titles = spellings.select("br_id", normalise_title("citing_title").alias("title")).distinct()
+    titles = spellings.select("br_id", computed_once(normalise_title("citing_title")).alias("title")).distinct()
     stored = materialize(lookup_join(titles, corpus.resource_dois, "br_id", "left", keys_like=spellings), "titles")
     return stored.where(F.col("title") != "")
 

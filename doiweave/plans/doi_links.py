@@ -56,7 +56,7 @@ def from_json(
 
 
 def from_archives(spark: SparkSession, downloads: Files, output_dir: str, *, strict: bool = False) -> LoadReport:
-    """Like :func:`from_json`, on the members of every ``corpus_id.zip`` and ``corpus_br.zip`` in a download folder."""
+    """The main job on the JSON files inside every ``corpus_id.zip`` and ``corpus_br.zip`` of a download folder."""
     found = archives.as_downloads(spark, downloads)
     id_files, br_files = (archives.json_members(found, name) for name in (ID_ARCHIVE, BR_ARCHIVE))
     return from_json(spark, id_files, br_files, output_dir, strict=strict)

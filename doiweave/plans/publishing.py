@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doiweave.operators.metrics import attach_to_both_dois
 from doiweave.operators.ordered_groups import paged_values, ranked
 from doiweave.operators.quality import canonical_pairs
-from doiweave.operators.resolve import Corpus
+from doiweave.operators.resolve import Corpus, attach_to_both_ends
 from doiweave.scratch import materialize
 from doiweave.sinks.rejects import set_aside
 from doiweave.sinks.tables import write_table
@@ -28,7 +27,7 @@ def write_graph(edges: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame
     edges = materialize(edges, "edges")
     dois = edges.selectExpr("explode(array(citing_doi, cited_doi)) AS doi").distinct()
     vertices = write_table(ranked(dois, ["doi"], "vertex_id", first=0).select("vertex_id", "doi"), output_dir, "vertices")
-    numbered = attach_to_both_dois(edges, vertices).select("citing_vertex_id", "cited_vertex_id")
+    numbered = attach_to_both_ends(edges, vertices).select("citing_vertex_id", "cited_vertex_id")
     return vertices, write_table(numbered, output_dir, "edges")
 
 

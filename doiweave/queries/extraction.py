@@ -7,13 +7,13 @@ from doiweave.functions import json_values, paths, text
 from doiweave.operators import extract
 from doiweave.operators.catalog import ID_ARCHIVE
 from doiweave.operators.keyed import union_all
-from doiweave.plans import doi_links, extraction
+from doiweave.plans import checks, doi_links, extraction
 from doiweave.queries import inputs
 from doiweave.queries.inputs import WITH_RELEASE
 from doiweave.scratch import scratch_path
-from doiweave.sinks.rejects import fail_on_any, set_aside
+from doiweave.sinks.rejects import set_aside
 from doiweave.sinks.tables import write_csv_table
-from doiweave.sources import archives, csv_files, json_nodes
+from doiweave.sources import archives, json_nodes
 from doiweave.sources.csv_files import BR_CITATION_LINKS, BR_ID_LINKS, EXTRACTED_TABLES, ID_DOI_MAP, read_csv_table
 from doiweave.sources.tables import read_table
 
@@ -131,12 +131,7 @@ END
 
 def check_required_fields(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """List every JSON file and node that an extraction would set aside; with ``strict``, fail if there is one."""
-    found = json_nodes.violations(json_nodes.parse_id_files(inputs.id_files(spark, data_dir)), "id").union(
-        json_nodes.violations(json_nodes.parse_br_files(inputs.br_files(spark, data_dir)), "br")
-    )
-    if strict:
-        fail_on_any(found)
-    return found.withColumnRenamed("reason", "field")
+    return checks.check_json(spark, inputs.id_files(spark, data_dir), inputs.br_files(spark, data_dir), strict=strict)
 
 
 EXTRACT_ID_DOI_MAP_SQL = f"{WITH_RELEASE} SELECT id, doi FROM release_id_dois"
@@ -190,12 +185,8 @@ def scan_csv_columns(spark: SparkSession, data_dir: str, *, strict: bool = False
 
 def check_csv_files(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """Check the header, quoting and record width of every extracted CSV file; with ``strict``, fail on a bad one."""
-    checked = union_all(
-        csv_files.check_csv_files(inputs.csv_files_of(spark, data_dir, table), table) for table in EXTRACTED_TABLES
-    )
-    if strict:
-        fail_on_any(checked.where(F.col("status") != csv_files.OK))
-    return checked
+    files = (inputs.csv_files_of(spark, data_dir, table) for table in EXTRACTED_TABLES)
+    return checks.check_csv(spark, *files, strict=strict)
 
 
 SINK_CSV_SQL = """

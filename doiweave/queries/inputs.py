@@ -62,7 +62,9 @@ def resolution_sql(prefix: str) -> str:
     SELECT a.doi AS citing_doi, b.doi AS cited_doi, c.*
     FROM {prefix}citations AS c
     JOIN {prefix}br_doi AS a ON a.br_id = citing_br_id
-    JOIN {prefix}br_doi AS b ON b.br_id = cited_br_id)
+    JOIN {prefix}br_doi AS b ON b.br_id = cited_br_id
+    -- Keeps a later comparison of the two DOIs from being planned as a join of all resources with all.
+    OFFSET 0)
 """
 
 

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doiweave.operators import metrics, overlap, sketches
+from doiweave.graph import similarity
+from doiweave.operators import metrics, sketches
 from doiweave.queries import inputs
 from doiweave.queries.inputs import WITH_STORED_CORPUS
 from doiweave.sources.corpus import read_corpus
@@ -76,30 +77,30 @@ def registrant_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CO_CITATION_PAIRS_SQL = f"""{WITH_STORED_CORPUS}
-SELECT doi_a, doi_b, n_shared, n_shared / sqrt(a.n_citations * b.n_citations) AS similarity
-FROM (SELECT x.cited_doi AS doi_a, y.cited_doi AS doi_b, count(*) AS n_shared
-      FROM edges AS x JOIN edges AS y USING (citing_doi) WHERE doi_a < doi_b GROUP BY ALL HAVING n_shared >= 3)
-JOIN works AS a ON a.doi = doi_a JOIN works AS b ON b.doi = doi_b
+, sized AS (SELECT *, count(*) OVER (PARTITION BY cited_doi) AS size FROM edges)
+SELECT a.cited_doi AS doi_a, b.cited_doi AS doi_b, count(*) AS n_shared, n_shared / sqrt(a.size * b.size) AS similarity
+FROM sized AS a JOIN sized AS b USING (citing_doi) WHERE doi_a < doi_b
+GROUP BY doi_a, doi_b, a.size, b.size HAVING n_shared >= 3
 """
 
 
 def co_citation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pairs of works that at least three works cite together."""
-    return overlap.co_citation_pairs(read_corpus(spark, data_dir).edges(), min_shared=3)
+    return similarity.co_citation_pairs(inputs.doi_graph(spark, data_dir), min_shared=3)
 
 
 BIBLIOGRAPHIC_COUPLING_SQL = f"""{WITH_STORED_CORPUS}
-SELECT doi_a, doi_b, n_shared, n_shared / (a.n_references + b.n_references - n_shared) AS jaccard
-FROM (SELECT x.citing_doi AS doi_a, y.citing_doi AS doi_b, count(*) AS n_shared
-      FROM edges AS x JOIN edges AS y USING (cited_doi) WHERE doi_a < doi_b GROUP BY ALL HAVING n_shared >= 3)
-JOIN works AS a ON a.doi = doi_a JOIN works AS b ON b.doi = doi_b
-WHERE jaccard >= 0.25
+, sized AS (SELECT *, count(*) OVER (PARTITION BY citing_doi) AS size FROM edges)
+SELECT a.citing_doi AS doi_a, b.citing_doi AS doi_b, count(*) AS n_shared,
+       n_shared / (a.size + b.size - n_shared) AS jaccard
+FROM sized AS a JOIN sized AS b USING (cited_doi) WHERE doi_a < doi_b
+GROUP BY doi_a, doi_b, a.size, b.size HAVING n_shared >= 3 AND jaccard >= 0.25
 """
 
 
 def bibliographic_coupling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pairs of works that share at least three references and a quarter of all that they cite."""
-    return overlap.bibliographic_coupling(read_corpus(spark, data_dir).edges(), min_shared=3, min_jaccard=0.25)
+    return similarity.bibliographic_coupling(inputs.doi_graph(spark, data_dir), min_shared=3, min_jaccard=0.25)
 
 
 MUTUAL_CITATIONS_SQL = f"""{WITH_STORED_CORPUS}
@@ -118,7 +119,7 @@ CITATION_DISRUPTION_SQL = f"""{WITH_STORED_CORPUS}
 , consolidating AS (
     SELECT DISTINCT citer.*
     FROM edges AS citer JOIN edges AS own ON own.citing_doi = citer.cited_doi
-    JOIN edges AS other ON other.citing_doi = citer.citing_doi AND other.cited_doi = own.cited_doi)
+    SEMI JOIN edges AS other ON other.citing_doi = citer.citing_doi AND other.cited_doi = own.cited_doi)
 SELECT doi, n_citations AS n_citers, count(citing_doi) AS n_consolidating,
        (n_citers - 2 * n_consolidating) / n_citers AS disruption
 FROM works LEFT JOIN consolidating ON cited_doi = doi
@@ -128,7 +129,7 @@ WHERE n_citations > 0 AND n_references > 0 GROUP BY doi, n_citations
 
 def citation_disruption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score whether a work displaces its sources or is cited alongside them."""
-    return metrics.disruption(read_corpus(spark, data_dir).edges())
+    return similarity.disruption(inputs.doi_graph(spark, data_dir))
 
 
 def approx_distinct_citers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""The streaming jobs, each run in a new working folder until it has caught up with the tables of a data folder."""
+"""The streaming jobs, each run until it has caught up with the tables of a data folder.
+
+Given the ``work_dir`` of an earlier call, a job resumes there and reads only what has arrived since.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,15 +15,20 @@ from doiweave.sources.tables import stream_table
 from doiweave.streaming.citations import CitationCountsJob, DailyCoverageJob, FirstCitationsJob, TrendingWorksJob
 from doiweave.streaming.corpus import BrLinksJob, DoiCitationLinksJob, IdDoiMapJob, ReleaseWatchJob
 
+
+def _folder(spark: SparkSession, work_dir: str | None) -> str:
+    return work_dir or scratch_path(spark, "stream")
+
+
 STREAM_ID_DOI_MAP_SQL = f"""{WITH_RELEASE}
 SELECT id, arg_max(doi, ord) AS doi, max(ord.file_path) AS file_path FROM release_id_dois GROUP BY id
 """
 
 
-def stream_id_doi_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_id_doi_map(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep the table of current DOIs up to date as identifier files arrive."""
     files = stream_table(spark, data_dir, "id_json_files").where(matches_glob("file_path", ID_FILES_PATTERN))
-    return IdDoiMapJob(spark, scratch_path(spark, "stream")).catch_up(files)
+    return IdDoiMapJob(spark, _folder(spark, work_dir)).catch_up(files)
 
 
 STREAM_BR_LINKS_SQL = f"""{WITH_RELEASE}
@@ -30,19 +38,19 @@ FROM br_links
 """
 
 
-def stream_br_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_br_links(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Append citation links and identifier links to their tables as resource files arrive."""
     files = stream_table(spark, data_dir, "br_json_files").where(matches_glob("file_path", BR_FILES_PATTERN))
-    return BrLinksJob(spark, scratch_path(spark, "stream")).catch_up(files)
+    return BrLinksJob(spark, _folder(spark, work_dir)).catch_up(files)
 
 
 STREAM_DOI_CITATION_LINKS_SQL = f"{WITH_STORED_CORPUS} SELECT citing_doi, citing_title, cited_doi FROM links"
 
 
-def stream_doi_citation_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_doi_citation_links(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Maintain the DOI citation table while citations, identifier links and DOI statements arrive."""
     arrivals = DoiCitationLinksJob.combine(*(stream_table(spark, data_dir, name) for name in STORED_TABLES))
-    return DoiCitationLinksJob(spark, scratch_path(spark, "stream")).catch_up(arrivals)
+    return DoiCitationLinksJob(spark, _folder(spark, work_dir)).catch_up(arrivals)
 
 
 STREAM_CITATION_COUNTS_SQL = f"""{WITH_STORED_CORPUS}
@@ -51,9 +59,9 @@ FROM links WHERE citing_doi <> cited_doi GROUP BY cited_doi
 """
 
 
-def stream_citation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_citation_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep live citation counts per DOI as citation links arrive."""
-    job = CitationCountsJob(spark, scratch_path(spark, "stream"), read_corpus(spark, data_dir))
+    job = CitationCountsJob(spark, _folder(spark, work_dir), read_corpus(spark, data_dir))
     return job.catch_up(stream_table(spark, data_dir, "br_citation_rows"))
 
 
@@ -65,9 +73,9 @@ WHERE recorded_at IS NOT NULL GROUP BY day
 """
 
 
-def stream_daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_coverage(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Monitor, day by day, how many arriving citation links resolve to DOIs."""
-    job = DailyCoverageJob(spark, scratch_path(spark, "stream"), read_corpus(spark, data_dir))
+    job = DailyCoverageJob(spark, _folder(spark, work_dir), read_corpus(spark, data_dir))
     return job.catch_up(stream_table(spark, data_dir, "br_citation_rows"))
 
 
@@ -78,9 +86,9 @@ SELECT DISTINCT citing_br_id, cited_br_id FROM br_citation_rows WHERE {_BETWEEN_
 """
 
 
-def stream_first_citations(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_first_citations(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Log one alert for each new citation, however often and however late its link is delivered again."""
-    job = FirstCitationsJob(spark, scratch_path(spark, "stream"))
+    job = FirstCitationsJob(spark, _folder(spark, work_dir))
     return job.catch_up(stream_table(spark, data_dir, "br_citation_rows"))
 
 
@@ -96,13 +104,13 @@ WHERE weeks.n_citers >= 3 GROUP BY ALL HAVING weeks.n_citers > n_previous
 """
 
 
-def stream_trending_works(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trending_works(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Flag works whose weekly citers jump above those of the four weeks before together."""
-    job = TrendingWorksJob(spark, scratch_path(spark, "stream"))
+    job = TrendingWorksJob(spark, _folder(spark, work_dir))
     return job.catch_up(stream_table(spark, data_dir, "br_citation_rows"))
 
 
-def stream_release_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_release_watch(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep each site's newest downloadable files on record as download pages arrive."""
-    job = ReleaseWatchJob(spark, scratch_path(spark, "stream"), inputs.api_responses(spark, data_dir), API_BASE)
+    job = ReleaseWatchJob(spark, _folder(spark, work_dir), inputs.api_responses(spark, data_dir), API_BASE)
     return job.catch_up(stream_table(spark, data_dir, "listing_pages"))

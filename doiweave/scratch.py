@@ -2,12 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from doiweave import filesystem
 from doiweave.errors import ConfigurationError
 
+_written_in_block: ContextVar[list[str]] = ContextVar("written_in_block")
+
 
 def _checkpoint_dir(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
@@ -25,6 +31,22 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_checkpoint_dir(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete, at the end of a block, the tables that :func:`materialize` wrote during it.
+
+    Outside such a block they stay, because a DataFrame that was handed to the caller may still read them.
+    """
+    written: list[str] = []
+    token = _written_in_block.set(written)
+    try:
+        yield
+    finally:
+        _written_in_block.reset(token)
+        for path in written:
+            filesystem.remove_folder(spark, path)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to scratch as Parquet and read them back.
 
@@ -33,6 +55,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, label)
     rows.write.parquet(path)
+    _written_in_block.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -9,6 +9,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from doiweave.scratch import temporary_tables
 from doiweave.session import overriding
 from doiweave.sinks.batch_store import BATCH_NO, BatchStore, StoredTable
 
@@ -71,7 +72,8 @@ class StoringJob(StreamJob):
             # The tables are ahead of the query's progress. Its state only catches up if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        self._write_batch(store, batch_no, batch)
+        with temporary_tables(self.spark):
+            self._write_batch(store, batch_no, batch)
         store.commit(batch_no)
 
     def _read(self, table: StoredTable) -> DataFrame:

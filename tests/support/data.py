@@ -103,8 +103,8 @@ def bag(result: DataFrame | pa.Table | Iterable[tuple]) -> Counter:
 
 
 def sql_result(name: str, data_dir: str) -> pa.Table:
-    """What a query's plain SQL gives on a data folder."""
-    with duckdb.connect() as connection:
+    """What a query's plain SQL gives on a data folder. It runs in memory and may not spill to disk."""
+    with duckdb.connect(config={"temp_directory": ""}) as connection:
         for table in SCHEMAS:
             connection.register(table, pq.read_table(f"{data_dir}/{table}.parquet"))
         return connection.sql(plain_sql(name)).to_arrow_table()
