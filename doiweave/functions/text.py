@@ -43,8 +43,3 @@ def title_words(title: Column | str) -> Column:
 def utf8_bytes(text: Column | str) -> Column:
     """The bytes that the CSV sink writes for a value."""
     return F.encode(default_empty(text), "UTF-8")
-
-
-def utf8_text(content: Column) -> Column:
-    """Decode bytes as UTF-8. Anything else gives null, so that it is reported instead of being garbled."""
-    return F.try_validate_utf8(content.cast("string"))

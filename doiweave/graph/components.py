@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doiweave.functions.doi import fold_doi
-from doiweave.graph.in_task import MAX_TASK_EDGES, weak_labels
+from doiweave.graph.in_task import weak_labels
 from doiweave.graph.model import DoiGraph, attach_to_edges, both_ways, compose_labels, name_groups, relabel
 from doiweave.operators.joins import lookup_join
 from doiweave.operators.resolve import Corpus
@@ -26,7 +26,7 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     return materialize(relabel(nearest, nearest), "merge-targets")
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame, max_task_edges: int = 20_000) -> DataFrame:
     """Add to ``vertices`` a ``label`` that is equal within, and only within, a component. Direction is ignored."""
     levels = []
     for seed in itertools.count():

@@ -17,16 +17,20 @@ from doiweave.scratch import materialize, materialize_counted
 
 def _settle_band(neighbours: DataFrame, n_edges: int, lowest: int, highest: int) -> DataFrame:
     """``vertex`` and its core number, cut off at ``highest``, in a graph that is a ``lowest``-core."""
-    supported = (f"WHEN sum(int(src != dst AND core >= {k})) >= {k} THEN {k}" for k in range(highest, lowest, -1))
-    lowered = f"CASE {' '.join(supported)} ELSE {lowest} END AS core"
+    depths = range(highest, lowest, -1)
+    # ``n<k>`` counts the neighbours with a bound of at least k. Only a vertex whose bound moved sends corrections.
+    counters = [f"sum(IF(src = dst, n{k}, int(core >= {k}) - int(previous >= {k}))) AS n{k}" for k in depths]
+    lowered = f"CASE {' '.join(f'WHEN n{k} >= {k} THEN {k}' for k in depths)} ELSE {lowest} END"
 
     def step(delivered: DataFrame) -> DataFrame:
-        compared = gather(delivered, lowered, "max(IF(src = dst, core, NULL)) AS previous")
-        return compared.selectExpr("vertex", "core", "core < previous AS active")
+        counted = gather(delivered, *counters, "max(IF(src = dst, core, NULL)) AS previous")
+        return counted.selectExpr("*", f"{lowered} AS core", f"{lowered} < previous AS active")
 
-    start = gather(neighbours, f"int(least(count(*), {highest})) AS core")
+    start = gather(neighbours, f"int(least(count(*), {highest})) AS core").selectExpr(
+        "*", *(f"0L AS n{k}" for k in depths), "0 AS previous", "true AS active"
+    )
     with routes_along(neighbours, n_edges, loops_at=start) as routes:
-        return routes.settle(start, step, steps_per_checkpoint=5).drop("active")
+        return routes.settle(start, step, steps_per_checkpoint=5).select("vertex", "core")
 
 
 def core_numbers(graph: DoiGraph, band_width: int = 11) -> DataFrame:

@@ -12,23 +12,36 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doiweave.graph.in_task import MAX_TASK_EDGES, strong_labels
+from doiweave.graph.in_task import strong_labels
 from doiweave.graph.model import DoiGraph, attach_to_edges, name_groups, vertex_degrees, with_mirror_image
 from doiweave.graph.routes import gather, routes_along
 from doiweave.operators.joins import lookup_join
 from doiweave.operators.keyed import union_all
 from doiweave.scratch import materialize, materialize_counted
 
+# A part with at most this many edges is finished inside a task.
+MAX_TASK_EDGES = 200_000
+
+_WORTH_TRIMMING_AGAIN = 0.85
 _STEPS_PER_SHORTCUT = 5
 
 
+def _trim(edges: DataFrame, n_edges: int) -> tuple[DataFrame, int]:
+    """Drop vertices that are never cited or cite nothing, for as long as that pays. Most of the graph goes."""
+    while True:
+        inner = materialize(vertex_degrees(edges).where("n_in > 0 AND n_out > 0").select("vertex"), "inner-vertices")
+        edges, n_left = materialize_counted(attach_to_edges(edges, inner, "left_semi"), "trimmed-edges")
+        if n_left >= _WORTH_TRIMMING_AGAIN * n_edges or n_left <= MAX_TASK_EDGES:
+            return edges, n_left
+        n_edges = n_left
+
+
 def _reach_labels(edges: DataFrame, n_edges: int, seed: int) -> DataFrame:
     """``vertex``, the ``ancestor`` that comes first of all that reach it, and the first ``descendant`` likewise."""
     first = f"min_by(label, xxhash64({seed}, greatest(label, ~label)))"
 
     def step(delivered: DataFrame) -> DataFrame:
-        offers = delivered.where("src = dst OR active")
-        return gather(offers, f"{first} AS label", f"{first} != max(IF(src = dst, label, NULL)) AS active")
+        return gather(delivered, f"{first} AS label", f"{first} != max(IF(src = dst, label, NULL)) AS active")
 
     doubled = with_mirror_image(edges)
     state = vertex_degrees(doubled).selectExpr("vertex", "vertex AS label", "true AS active")
@@ -50,6 +63,7 @@ def strong_components(edges: DataFrame, n_edges: int, max_task_edges: int = MAX_
     """``vertex`` and its component's ``label`` for every vertex that lies on a directed cycle."""
     found = []
     for seed in itertools.count():
+        edges, n_edges = _trim(edges, n_edges)
         labelled = attach_to_edges(edges, materialize(_reach_labels(edges, n_edges, seed), "parts"))
         inside, n_edges = materialize_counted(
             labelled.where("src_ancestor = dst_ancestor AND src_descendant = dst_descendant").selectExpr(

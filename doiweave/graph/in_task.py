@@ -3,9 +3,6 @@
 import numpy as np
 import pyarrow as pa
 
-# The most edges that one piece may have.
-MAX_TASK_EDGES = 200_000
-
 
 def _indexed(edges: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     ends = pa.chunked_array([*edges["src"].chunks, *edges["dst"].chunks]).combine_chunks().dictionary_encode()

@@ -27,7 +27,7 @@ def citation_generations(graph: DoiGraph, origin_doi: str | None = None) -> Data
 
     def step(delivered: DataFrame) -> DataFrame:
         return gather(
-            delivered.where("src = dst OR active"),
+            delivered,
             "min(IF(src = dst, generation, generation + 1)) AS generation",
             "IF(bool_or(src = dst), min(IF(src = dst, via, NULL)), min(src)) AS via",
             "NOT bool_or(src = dst) AS active",
@@ -70,8 +70,8 @@ def main_path_weights(graph: DoiGraph) -> DataFrame:
     labelled = attach_to_edges(graph.edges, strong_components(graph.edges, graph.n_edges), "left")
     acyclic = materialize(labelled.where("(src_label = dst_label) IS NOT TRUE").select("src", "dst"), "acyclic-edges")
 
-    doubled = with_mirror_image(acyclic)
-    start = vertex_degrees(doubled).selectExpr("vertex", "double(n_in = 0) AS amount", "1D AS factor")
+    doubled = with_mirror_image(acyclic).withColumn("share", F.lit(1.0))
+    start = materialize(vertex_degrees(doubled).selectExpr("vertex", "double(n_in = 0) AS amount"), "chain-starts")
     with routes_along(doubled, 2 * graph.n_edges, loops_at=start) as routes:
         chains = accumulate_walks(routes, start, floor=0.0, steps_per_checkpoint=6)
     per_vertex = chains.groupBy(F.expr("greatest(vertex, ~vertex) AS vertex")).agg(

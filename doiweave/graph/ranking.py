@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from doiweave.graph.model import DoiGraph, reverse, vertex_degrees
 from doiweave.graph.routes import Routes, gather, routes_along
 from doiweave.operators.joins import lookup_join
-from doiweave.scratch import checkpoint, materialize_counted
+from doiweave.scratch import checkpoint, materialize, materialize_counted
 
 # Unscaled hub scores grow at most by the number of edges per iteration, so this many cannot overflow.
 _HITS_ITERATIONS_PER_CHECKPOINT = 5
@@ -15,23 +15,33 @@ _HITS_ITERATIONS_PER_CHECKPOINT = 5
 def accumulate_walks(routes: Routes, start: DataFrame, floor: float, steps_per_checkpoint: int) -> DataFrame:
     """Let amounts flow along the edges, and return the ``total`` that starts at or passes through each vertex.
 
-    ``start`` has ``vertex``, the initial ``amount`` and the ``factor`` that an amount is multiplied by on each
-    edge leaving the vertex. A vertex holds back what it received until that exceeds ``floor``, so late steps
-    only send along the few edges that still matter. The routes need loops.
+    ``start`` has ``vertex`` and its initial ``amount``. The routes need loops, and a ``share`` on every other edge
+    by which it multiplies an amount. A vertex holds back what it received until that exceeds ``floor``. Between
+    checkpoints only the vertices that the flow touches hold state, so the late steps are almost free.
     """
 
+    def with_activity(state: DataFrame) -> DataFrame:
+        return state.withColumn("active", F.expr(f"pending > {floor}D"))
+
     def step(delivered: DataFrame) -> DataFrame:
-        pending = "sum(IF(src = dst, IF(active, 0, pending), pending * factor))"
-        return gather(
-            delivered.where("src = dst OR active"),
-            "sum(IF(src = dst, total, pending * factor)) AS total",
-            f"{pending} AS pending",
-            f"{pending} > {floor}D AS active",
-            "max(IF(src = dst, factor, NULL)) AS factor",
-        )
+        total = "sum(IF(src = dst, total, pending * share)) AS total"
+        pending = "sum(IF(src = dst, IF(active, 0, pending), pending * share)) AS pending"
+        return with_activity(gather(delivered, total, pending))
+
+    state = with_activity(start.selectExpr("vertex", "amount AS total", "amount AS pending"))
+    while True:
+        advanced = routes.advance(state.where("active"), step, steps_per_checkpoint)
+        merged = advanced.union(state.where("NOT active")).groupBy("vertex")
+        state = with_activity(merged.agg(F.sum("total").alias("total"), F.sum("pending").alias("pending")))
+        state, seen = checkpoint(state, n_active=F.count_if("active"))
+        if not seen["n_active"]:
+            return state.select("vertex", "total")
+
 
-    state = start.selectExpr("vertex", "amount AS total", "amount AS pending", f"amount > {floor}D AS active", "factor")
-    return routes.settle(state, step, steps_per_checkpoint).select("vertex", "total")
+def _with_shares(edges: DataFrame, degrees: DataFrame, damping: float) -> DataFrame:
+    """The edges with the ``share`` of its score that a vertex passes along each."""
+    counted = lookup_join(edges, degrees.selectExpr("vertex AS src", "n_out"), "src")
+    return counted.selectExpr("src", "dst", f"{damping}D / n_out AS share")
 
 
 def pagerank(graph: DoiGraph, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
@@ -41,11 +51,10 @@ def pagerank(graph: DoiGraph, damping: float = 0.85, tolerance: float = 0.001) -
     holds back more than ``e``, all that is still to come is at most ``e`` times that same flow, which proves the
     accuracy for every single score.
     """
-    floor = tolerance / (1 + tolerance)
-    degrees = vertex_degrees(graph.edges)
-    start = degrees.selectExpr("vertex", "1D AS amount", f"try_divide({damping}D, n_out) AS factor")
-    with routes_along(graph.edges, graph.n_edges, loops_at=degrees) as routes:
-        flow = accumulate_walks(routes, start, floor, steps_per_checkpoint=8)
+    degrees = materialize(vertex_degrees(graph.edges), "degrees")
+    edges, start = _with_shares(graph.edges, degrees, damping), degrees.selectExpr("vertex", "1D AS amount")
+    with routes_along(edges, graph.n_edges, loops_at=degrees, keys_like=graph.edges) as routes:
+        flow = accumulate_walks(routes, start, floor=tolerance / (1 + tolerance), steps_per_checkpoint=8)
         overall = flow.agg(F.sum("total")).first()[0]
     return graph.with_doi(flow.select("vertex", (F.col("total") / overall).alias("score")))
 
@@ -60,8 +69,7 @@ def personalized_rank(graph: DoiGraph, seed_prefix: str, damping: float = 0.85,
         vertex_degrees(graph.edges).join(is_seed, "vertex"), "seeds", where=F.col("is_seed")
     )
     seeds = vertices.where("is_seed").selectExpr("vertex", f"try_divide(1D, {n_seeds}) AS score")
-    out_degrees = vertices.selectExpr("vertex AS src", "n_out")
-    edges = lookup_join(graph.edges, out_degrees, "src").selectExpr("src", "dst", f"{damping}D / n_out AS share")
+    edges = _with_shares(graph.edges, vertices, damping)
 
     # The total that was passed on tells how much restarts. Adding that is folded into the next step's shuffle.
     with routes_along(edges, graph.n_edges, keys_like=graph.edges) as routes:

@@ -21,6 +21,8 @@ _ITERATION_SETTINGS = {
     "spark.sql.adaptive.enabled": "false",
     # All steps then share one generated class, which is compiled once.
     "spark.sql.codegen.useIdInClassName": "false",
+    # There are no filters to infer, and looking for them slows down with every step in a plan.
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 
@@ -32,9 +34,13 @@ class Routes:
     _hot: HotKeys
 
     def deliver(self, state: DataFrame) -> DataFrame:
-        """Each edge together with the row that ``state``, keyed by ``vertex``, has for its source."""
+        """Each edge together with the row that ``state``, keyed by ``vertex``, has for its source.
+
+        If the state has an ``active`` column, a vertex that is not active only takes its loop.
+        """
         senders = self._hot.replicate(state.withColumnRenamed("vertex", "src"))
-        return self._edges.join(senders.hint("shuffle_hash"), ["src", *self._hot.salts])
+        delivered = self._edges.join(senders.hint("shuffle_hash"), ["src", *self._hot.salts])
+        return delivered.where("active OR src = dst") if "active" in state.columns else delivered
 
     def advance(self, state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
         """Repeatedly deliver the state and let ``step`` reduce the delivered rows to the next state."""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from doiweave.operators.keyed import union_all
 from doiweave.sinks.rejects import fail_on_any
 from doiweave.sources import csv_files, json_nodes
-from doiweave.sources.csv_files import EXTRACTED_TABLES
+from doiweave.sources.csv_files import EXTRACTED_TABLES, as_csv_files
 from doiweave.sources.files import Files, as_text_files
 
 
@@ -31,7 +31,7 @@ def check_csv(
     With ``strict``, any bad file is an error that names it.
     """
     inputs = zip((id_doi_map, br_id_links, br_citation_links), EXTRACTED_TABLES)
-    checked = union_all(csv_files.check_csv_files(as_text_files(spark, files), table) for files, table in inputs)
+    checked = union_all(csv_files.check_csv_files(as_csv_files(spark, files), table) for files, table in inputs)
     if strict:
         fail_on_any(checked.where(F.col("status") != csv_files.OK))
     return checked

@@ -13,13 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from doiweave.operators.catalog import BR_ARCHIVE, ID_ARCHIVE
 from doiweave.operators.keyed import union_all
 from doiweave.operators.resolve import Corpus, map_key_counts
-from doiweave.scratch import materialize
 from doiweave.session import run_concurrently
 from doiweave.sinks.rejects import set_aside
 from doiweave.sinks.tables import write_csv_table
-from doiweave.sources import archives, csv_files
+from doiweave.sources import archives
 from doiweave.sources.corpus import load_release
-from doiweave.sources.csv_files import DOI_CITATION_LINKS, EXTRACTED_TABLES, CsvTable
+from doiweave.sources.csv_files import DOI_CITATION_LINKS, EXTRACTED_TABLES, as_csv_files, load_csv_files
 from doiweave.sources.files import Files, as_text_files
 
 log = logging.getLogger(__name__)
@@ -62,12 +61,6 @@ def from_archives(spark: SparkSession, downloads: Files, output_dir: str, *, str
     return from_json(spark, id_files, br_files, output_dir, strict=strict)
 
 
-def load_csv(spark: SparkSession, files: Files, table: CsvTable) -> tuple[DataFrame, DataFrame]:
-    """The records of a table's good CSV files and the report of its bad ones, from one pass over the text."""
-    parsed = materialize(csv_files.parse_csv_files(as_text_files(spark, files), table), table.name)
-    return csv_files.good_records(parsed), csv_files.bad_files(parsed, table)
-
-
 def from_csv(
     spark: SparkSession,
     id_doi_map: Files,
@@ -79,7 +72,8 @@ def from_csv(
 ) -> LoadReport:
     """Map three extracted CSV tables. Each may be many files, which count in the order of their paths."""
     inputs = zip((id_doi_map, br_id_links, br_citation_links), EXTRACTED_TABLES)
-    records, rejects = zip(*run_concurrently(spark, *(partial(load_csv, spark, *source) for source in inputs)))
+    loads = (partial(load_csv_files, as_csv_files(spark, files), table) for files, table in inputs)
+    records, rejects = zip(*run_concurrently(spark, *loads))
     n_rejects = set_aside(union_all(rejects), output_dir, "csv-files", strict=strict)
     corpus = Corpus(*(table.selectExpr("*", "struct(file_path, record_no) AS ord") for table in records))
     return from_corpus(corpus, output_dir, n_rejects)

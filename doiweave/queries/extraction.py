@@ -7,13 +7,13 @@ from doiweave.functions import json_values, paths, text
 from doiweave.operators import extract
 from doiweave.operators.catalog import ID_ARCHIVE
 from doiweave.operators.keyed import union_all
-from doiweave.plans import checks, doi_links, extraction
+from doiweave.plans import checks, extraction
 from doiweave.queries import inputs
 from doiweave.queries.inputs import WITH_RELEASE
 from doiweave.scratch import scratch_path
 from doiweave.sinks.rejects import set_aside
 from doiweave.sinks.tables import write_csv_table
-from doiweave.sources import archives, json_nodes
+from doiweave.sources import archives, csv_files, json_nodes
 from doiweave.sources.csv_files import BR_CITATION_LINKS, BR_ID_LINKS, EXTRACTED_TABLES, ID_DOI_MAP, read_csv_table
 from doiweave.sources.tables import read_table
 
@@ -178,7 +178,7 @@ def sink_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_csv_columns(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """Read the citation links from CSV files whose column order differs, with each record's position."""
     files = inputs.csv_files_of(spark, data_dir, BR_CITATION_LINKS)
-    records, rejects = doi_links.load_csv(spark, files, BR_CITATION_LINKS)
+    records, rejects = csv_files.load_csv_files(files, BR_CITATION_LINKS)
     set_aside(rejects, scratch_path(spark, "output"), "csv-files", strict=strict)
     return records
 

@@ -1,4 +1,4 @@
-"""ZIP archives, opened in the tasks that read them."""
+"""ZIP archives, opened inside tasks. An archive counts whole or not at all."""
 
 import io
 import lzma
@@ -12,43 +12,49 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doiweave.functions.paths import archive_stem, file_name, matches_glob
-from doiweave.sources.files import Files, decode_files, read_binary_files
+from doiweave.operators.joins import lookup_join
+from doiweave.operators.keyed import union_all
+from doiweave.scratch import materialize, materialize_counted
+from doiweave.sources.files import OVERSIZED, Files, decode_files, read_binary_files
 from doiweave.sources.json_nodes import WHOLE_FILE
+from doiweave.sources.large_files import flat_map_files, open_in_place, piece_bytes
 
 ARCHIVE_SUFFIX = ".zip"
 JSON_MEMBERS_PATTERN = "*/*.json"
 
-_ENTRY_SCHEMA = "archive_path STRING, member STRING, content BINARY, fault STRING"
-_ENTRY_ARROW_SCHEMA = pa.schema(
-    {"archive_path": pa.string(), "member": pa.string(), "content": pa.binary(), "fault": pa.string()}
-)
+_ENTRY = pa.schema({"archive_path": pa.string(), "member": pa.string(), "content": pa.binary(), "fault": pa.string()})
+_MEMBER_RANGE = pa.schema({"archive_path": pa.string(), "start": pa.int64(), "stop": pa.int64(), "fault": pa.string()})
 
-_BATCH_BYTES = 16 << 20
 _READ_BYTES = 1 << 20
 _UTF8_NAME_FLAG = 0x800
 
 # What damaged, encrypted or unsupported archives raise in ``zipfile`` and its codecs.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OSError, RuntimeError, ValueError)
+_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, RuntimeError, ValueError)
 
 
-def _find_fault(content: bytes | None) -> str | None:
-    """Why an archive cannot be used, or None. Members are verified piece by piece, never held whole."""
-    if not content:
-        return "empty"
+def _member_fault(archive: zipfile.ZipFile, span: slice, damage: tuple = _DAMAGE) -> str | None:
+    """Verify the checksums of a span of members, bit by bit."""
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-    except _DAMAGE:
-        return "not_a_zip"
-    try:
-        for info in archive.infolist():
+        for info in archive.infolist()[span]:
             with archive.open(info) as member:
                 while member.read(_READ_BYTES):
                     pass
-    except _DAMAGE:
+    except damage:
         return "bad_member"
     return None
 
 
+def _content_fault(content: bytes | None) -> str | None:
+    if not content:
+        return "empty"
+    # In memory an I/O error can only come from the data. On a file it may be passing, and must fail the task.
+    damage = (*_DAMAGE, OSError)
+    try:
+        return _member_fault(zipfile.ZipFile(io.BytesIO(content)), slice(None), damage)
+    except damage:
+        return "not_a_zip"
+
+
 def _member_name(info: zipfile.ZipInfo) -> str:
     """Many tools write UTF-8 names without flagging them, which ``zipfile`` then takes for code page 437."""
     if info.flag_bits & _UTF8_NAME_FLAG:
@@ -65,35 +71,65 @@ def _is_contained_file(name: str) -> bool:
     return bool(levels[0] and levels[-1]) and ".." not in levels
 
 
-def _entries(path: str, content: bytes | None) -> Iterator[dict]:
-    if fault := _find_fault(content):
-        yield {"archive_path": path, "fault": fault}
-        return
-    archive = zipfile.ZipFile(io.BytesIO(content))
+def _read_members(archive_path: str, archive: zipfile.ZipFile, span: slice) -> Iterator[dict]:
+    wanted = set(archive.infolist()[span])
     for name, info in {_member_name(info): info for info in archive.infolist()}.items():
-        if _is_contained_file(name):
-            yield {"archive_path": path, "member": name, "content": archive.read(info)}
+        if info in wanted and _is_contained_file(name):
+            yield {"archive_path": archive_path, "member": name, "content": archive.read(info)}
+
+
+def _expand_content(file_path: str, content: bytes | None) -> Iterator[dict]:
+    if fault := _content_fault(content):
+        yield {"archive_path": file_path, "fault": fault}
+    else:
+        yield from _read_members(file_path, zipfile.ZipFile(io.BytesIO(content)), slice(None))
+
+
+def _plan_ranges(file_path: str, max_bytes: int) -> Iterator[dict]:
+    """Cut an archive's directory into ranges of members that unpack to about ``max_bytes``."""
+    with open_in_place(file_path) as file:
+        try:
+            infos = zipfile.ZipFile(file).infolist()
+        except _DAMAGE:
+            yield {"archive_path": file_path, "fault": "not_a_zip"}
+            return
+    start = n_bytes = 0
+    for stop, info in enumerate(infos, 1):
+        n_bytes += info.file_size
+        if n_bytes >= max_bytes or stop == len(infos):
+            yield {"archive_path": file_path, "start": start, "stop": stop}
+            start, n_bytes = stop, 0
+
+
+def _verify_range(archive_path: str, start: int, stop: int, fault: str | None) -> Iterator[dict]:
+    with open_in_place(archive_path) as file:
+        fault = fault or _member_fault(zipfile.ZipFile(file), slice(start, stop))
+    yield {"archive_path": archive_path, "start": start, "stop": stop, "fault": fault}
+
+
+def _expand_range(archive_path: str, start: int, stop: int) -> Iterator[dict]:
+    with open_in_place(archive_path) as file:
+        yield from _read_members(archive_path, zipfile.ZipFile(file), slice(start, stop))
 
 
-def _expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        pending, n_bytes = [], 0
-        for path, content in zip(batch["file_path"], batch["content"]):
-            for entry in _entries(path.as_py(), content.as_py()):
-                pending.append(entry)
-                n_bytes += len(entry.get("content", b""))
-                if n_bytes >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(pending, _ENTRY_ARROW_SCHEMA)
-                    pending, n_bytes = [], 0
-        if pending:
-            yield pa.RecordBatch.from_pylist(pending, _ENTRY_ARROW_SCHEMA)
+def _expand_in_place(paths: DataFrame) -> list[DataFrame]:
+    """Share out the members of large archives among many tasks, first to verify them and then to read them."""
+    sized = paths.withColumn("max_bytes", F.lit(piece_bytes(paths.sparkSession)))
+    ranges, n_ranges = materialize_counted(flat_map_files(sized, _plan_ranges, _MEMBER_RANGE), "member-ranges")
+    if not n_ranges:
+        return []
+    verified = materialize(flat_map_files(ranges.repartition(n_ranges), _verify_range, _MEMBER_RANGE), "member-ranges")
+    faults = verified.select("archive_path", "fault").na.drop().distinct()
+    sound = lookup_join(verified.drop("fault"), faults, "archive_path", "left_anti")
+    return [faults, flat_map_files(sound.repartition(n_ranges), _expand_range, _ENTRY)]
 
 
 def as_downloads(spark: SparkSession, downloads: Files) -> DataFrame:
     """The archives at any depth below a download folder, or a file set that already holds them."""
     if isinstance(downloads, DataFrame):
         return downloads
-    return read_binary_files(spark, downloads, recursiveFileLookup="true", pathGlobFilter="*" + ARCHIVE_SUFFIX)
+    listing = {"recursiveFileLookup": "true", "pathGlobFilter": "*" + ARCHIVE_SUFFIX}
+    return read_binary_files(spark, downloads, max_bytes=piece_bytes(spark), **listing)
 
 
 def is_finished_download(path: Column) -> Column:
@@ -106,7 +142,7 @@ def is_sound_archive(content: Column) -> Column:
 
     @F.arrow_udf("boolean")
     def sound(contents: pa.Array) -> pa.Array:
-        return pa.array((_find_fault(archive.as_py()) is None for archive in contents), pa.bool_())
+        return pa.array((_content_fault(archive.as_py()) is None for archive in contents), pa.bool_())
 
     return sound(content)
 
@@ -117,7 +153,11 @@ def expand_archives(archives: DataFrame) -> DataFrame:
     Folder entries and names that would leave the archive's folder give nothing; of equal names the last counts.
     """
     finished = archives.where(is_finished_download(F.col("file_path")))
-    return finished.select("file_path", "content").mapInArrow(_expand, _ENTRY_SCHEMA)
+    from_large = []
+    if OVERSIZED in finished.columns:
+        from_large = _expand_in_place(finished.where(OVERSIZED).select("file_path"))
+        finished = finished.where(~F.col(OVERSIZED))
+    return union_all([flat_map_files(finished.select("file_path", "content"), _expand_content, _ENTRY), *from_large])
 
 
 def _target_path() -> Column:
@@ -131,14 +171,16 @@ def members(expanded: DataFrame) -> DataFrame:
 
 
 def json_members(archives: DataFrame, archive_name: str) -> DataFrame:
-    """The JSON files inside all archives of that name, as a file set; they are parsed without being stored first.
+    """The JSON files inside all archives of that name, as a file set.
 
+    They are spread evenly, as one archive may hold much of the corpus and parsing costs far more than unpacking.
     A damaged archive stands in the set as one file with a ``read_fault``.
     """
     expanded = expand_archives(archives.where(file_name("file_path") == archive_name))
     wanted = expanded.where(F.col("fault").isNotNull() | matches_glob("member", JSON_MEMBERS_PATTERN))
     file_path = F.coalesce(_target_path(), "archive_path").alias("file_path")
-    return decode_files(wanted.select(file_path, "content", F.col("fault").alias("read_fault")))
+    files = wanted.select(file_path, "content", F.col("fault").alias("read_fault"))
+    return decode_files(files.hint("rebalance", "file_path"))
 
 
 def bad_archives(expanded: DataFrame) -> DataFrame:

@@ -1,14 +1,21 @@
 """The corpus's CSV tables: their layouts, and readers for files from elsewhere and for our own output."""
 
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from doiweave import filesystem
 from doiweave.errors import IncompleteTableError
 from doiweave.functions.nested import computed_once
+from doiweave.operators.joins import lookup_join
+from doiweave.scratch import materialize
+from doiweave.sources.files import NOT_UTF8, OVERSIZED, Files, decode_files, read_binary_files, read_fault
 from doiweave.sources.json_nodes import WHOLE_FILE
+from doiweave.sources.large_files import flat_map_files, open_in_place, piece_bytes
 
 
 @dataclass(frozen=True)
@@ -31,11 +38,49 @@ EXTRACTED_TABLES = (ID_DOI_MAP, BR_ID_LINKS, BR_CITATION_LINKS)
 
 OK = "ok"
 
+# A file gets the first of these that applies.
+STATUSES = [NOT_UTF8, "empty", "bad_quoting", "repeated_column", "missing_column", "ragged", OK]
+
 # A quote only opens a field at its start, and a carriage return only ends a record before a line feed.
 # The quantifiers are possessive, so matching takes linear time and no stack, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")(?:[^,\r\n]++|\r(?!\n))*+)'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
+_ENDED_RECORD = rf"{_FIELD}(?:,{_FIELD})*+\r?\n"
+_HEADER = re.compile(rf"(?:\r?\n)*+{_ENDED_RECORD}".encode())
+_ENDED_RECORDS = re.compile(rf"(?:{_ENDED_RECORD})*+".encode())
+_BEGUN_RECORD = re.compile(rf'(?:{_FIELD},)*+(?:"(?:[^"]++|"")*+|{_FIELD}\r?)'.encode())
+
+_PIECE_NO = "piece_no"
+_PIECE = pa.schema({"file_path": pa.string(), _PIECE_NO: pa.int32(), "content": pa.binary()})
+
+
+def _cut_file(file_path: str, max_bytes: int) -> Iterator[dict]:
+    """Cut a file between records into pieces that each start with its header. Bad quoting ends the cutting."""
+    piece_no, header, rest = 0, b"", b""
+    with open_in_place(file_path) as file:
+        while block := file.read(max_bytes):
+            rest += block
+            end = _ENDED_RECORDS.match(rest).end()
+            if not _BEGUN_RECORD.fullmatch(rest, end):
+                rest = rest.decode(errors="ignore").encode()
+                break
+            if first_record := _HEADER.match(rest, 0, end):
+                yield {"file_path": file_path, _PIECE_NO: piece_no, "content": header + rest[:end]}
+                piece_no, header, rest = piece_no + 1, header or first_record[0], rest[end:]
+    yield {"file_path": file_path, _PIECE_NO: piece_no, "content": header + rest}
+
+
+def as_csv_files(spark: SparkSession, files: Files) -> DataFrame:
+    """A file set as it is, or the files of a path pattern with the large ones cut into evenly spread pieces."""
+    if isinstance(files, DataFrame):
+        return files
+    max_bytes = piece_bytes(spark)
+    found = read_binary_files(spark, files, max_bytes=max_bytes)
+    whole = found.where(~F.col(OVERSIZED)).select("file_path", F.lit(0).alias(_PIECE_NO), "content")
+    pieces = flat_map_files(found.where(OVERSIZED).select("file_path", F.lit(max_bytes)), _cut_file, _PIECE)
+    return decode_files(whole.union(pieces.hint("rebalance", "file_path", _PIECE_NO)))
+
 
 def _unquote(field: Column) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - 2)
@@ -53,7 +98,7 @@ def _split_records(content: Column) -> Column:
 
 
 def _with_status(files: DataFrame, table: CsvTable) -> DataFrame:
-    """One row per file: ``file_path``, its ``records`` (the header first) and the first ``status`` that applies."""
+    """Add the ``records`` (the header first), ``n_records`` after the header, and the ``status`` of each row."""
     content, records = F.col("content"), F.col("records")
     header = F.get(records, 0)
     status = (
@@ -64,50 +109,65 @@ def _with_status(files: DataFrame, table: CsvTable) -> DataFrame:
         .when(F.exists(records, lambda record: F.size(record) != F.size(header)), "ragged")
         .otherwise(OK)
     )
-    split = files.select("file_path", "content", computed_once(_split_records(content)).alias("records"))
-    return split.select("file_path", "records", status.alias("status"))
+    split = files.withColumn("records", computed_once(_split_records(content)))
+    n_records = (F.size(records) - 1).cast("long")
+    return split.withColumns({"status": F.coalesce(read_fault(files), status), "n_records": n_records})
+
+
+def _file_status() -> Column:
+    """The status of a file from those of its pieces."""
+    return F.min_by("status", F.array_position(F.lit(STATUSES), F.col("status"))).alias("status")
 
 
 def check_csv_files(files: DataFrame, table: CsvTable) -> DataFrame:
     """``file_path``, ``status`` and, for a good file, ``n_records`` after the header."""
-    n_records = F.when(F.col("status") == OK, F.size("records") - 1).cast("long")
-    return _with_status(files, table).select("file_path", "status", n_records.alias("n_records"))
-
+    checked = _with_status(files, table)
+    if _PIECE_NO in files.columns:
+        checked = checked.groupBy("file_path").agg(_file_status(), F.sum("n_records").alias("n_records"))
+    return checked.select("file_path", "status", F.when(F.col("status") == OK, F.col("n_records")).alias("n_records"))
 
-def parse_csv_files(files: DataFrame, table: CsvTable) -> DataFrame:
-    """Read the table's columns from files that each have their own header.
 
-    Spark's CSV source binds all files to one column order and cannot reject a file as a whole, hence this reader.
-    A good file gives a row per record, numbered from 1 in ``record_no``; any other gives one row without a number.
-    """
+def _parse(files: DataFrame, table: CsvTable, *place: str) -> DataFrame:
+    """A row per record of good content, numbered from 1 in ``record_no``; one row without a number for any other."""
     records, fields = F.col("records"), F.col("fields")
     slots = F.array(*(F.array_position(F.get(records, 0), column).cast("int") - 1 for column in table.columns))
     body = F.when(F.col("status") == OK, F.slice(records, 2, F.size(records)))
     exploded = (
         _with_status(files, table)
-        .select("file_path", "status", slots.alias("slots"), body.alias("body"))
-        .select("file_path", "status", "slots", F.posexplode_outer("body").alias("pos", "fields"))
+        .select(*place, "status", slots.alias("slots"), body.alias("body"))
+        .select(*place, "status", "slots", F.posexplode_outer("body").alias("pos", "fields"))
     )
     return exploded.select(
-        "file_path",
+        *place,
         "status",
         (F.col("pos") + 1).cast("long").alias("record_no"),
         *(F.get(fields, F.col("slots")[index]).alias(column) for index, column in enumerate(table.columns)),
     )
 
 
-def good_records(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("record_no").isNotNull()).drop("status")
+def _number_across_pieces(records: DataFrame) -> DataFrame:
+    sizes = records.groupBy("file_path", _PIECE_NO).count()
+    n_before = F.sum("count").over(Window.partitionBy("file_path").orderBy(_PIECE_NO)) - F.col("count")
+    offsets = materialize(sizes.withColumn("n_before", n_before), "piece-offsets")
+    placed = lookup_join(records, offsets, ["file_path", _PIECE_NO])
+    return placed.withColumn("record_no", F.col("record_no") + F.col("n_before"))
 
 
-def bad_files(checked: DataFrame, table: CsvTable) -> DataFrame:
-    """The rejected files of a checked or parsed file set, in the shape of a reject report."""
-    return checked.where(F.col("status") != OK).select(
-        F.lit(table.name).alias("dataset"),
-        "file_path",
-        F.lit(WHOLE_FILE).alias("node_pos"),
-        F.col("status").alias("reason"),
-    )
+def load_csv_files(files: DataFrame, table: CsvTable) -> tuple[DataFrame, DataFrame]:
+    """The records of a table's good files, with ``file_path`` and ``record_no``, and the report of its bad files.
+
+    Spark's CSV source binds all files to one column order and cannot reject a file as a whole, hence this reader.
+    It binds each file by its own header. The text is parsed once and the result stored.
+    """
+    in_pieces = _PIECE_NO in files.columns
+    place = ["file_path", _PIECE_NO] if in_pieces else ["file_path"]
+    parsed = materialize(_parse(files, table, *place), table.name)
+    records, bad = parsed.where(F.col("record_no").isNotNull()), parsed.where(F.col("status") != OK)
+    if in_pieces:
+        bad = materialize(bad.groupBy("file_path").agg(_file_status()), "bad-files")
+        records = lookup_join(_number_across_pieces(records), bad, "file_path", "left_anti")
+    rejects = bad.selectExpr(f"'{table.name}' AS dataset", "file_path", f"{WHOLE_FILE} AS node_pos", "status AS reason")
+    return records.select("file_path", "record_no", *table.columns), rejects
 
 
 def read_csv_table(spark: SparkSession, folder: str, table: CsvTable, *, with_order: bool = False) -> DataFrame:

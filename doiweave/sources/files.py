@@ -7,15 +7,18 @@ into which many small files were packed, which is far cheaper to list and to sca
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doiweave.functions.text import utf8_text
 from doiweave.operators.joins import estimated_bytes
+from doiweave.operators.keyed import union_all
 
 # What a job takes as input: a path pattern, or a file set that is already a DataFrame.
 Files = str | DataFrame
 
+OVERSIZED = "oversized"
+NOT_UTF8 = "not_utf8"
+
 _BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _FILE_SET_SCHEMA = "file_path STRING, modified_at TIMESTAMP, content BINARY"
 
@@ -34,19 +37,24 @@ def _empty_files(scan: DataFrame) -> DataFrame:
     return paths.join(scan.select("path"), "path", "left_anti").selectExpr("path AS file_path", "X'' AS content")
 
 
-def read_binary_files(spark: SparkSession, pattern: str, *, allow_empty: bool = False, **options: str) -> DataFrame:
+def read_binary_files(
+    spark: SparkSession, pattern: str, *, allow_empty: bool = False, max_bytes: int | None = None, **options: str
+) -> DataFrame:
     """The files that a path pattern matches. No match is an error unless ``allow_empty`` is set.
 
     ``*`` and ``**`` both stay within one folder level. As everywhere in Spark, names that start with ``_`` or
-    ``.`` are hidden. ``options`` go to Spark's binary file source.
+    ``.`` are hidden. Files above ``max_bytes`` are not read, only marked as ``oversized``. ``options`` go to
+    Spark's binary file source.
     """
     try:
         scan = spark.read.format("binaryFile").options(**options).load(pattern)
     except AnalysisException as error:
         if allow_empty and error.getCondition() == "PATH_NOT_FOUND":
-            return spark.createDataFrame([], _FILE_SET_SCHEMA)
+            return spark.createDataFrame([], _FILE_SET_SCHEMA).withColumn(OVERSIZED, F.lit(False))
         raise
-    return _as_file_set(scan).unionByName(_empty_files(scan), allowMissingColumns=True)
+    is_large = F.lit(False) if max_bytes is None else F.col("length") > max_bytes
+    large = _as_file_set(scan.where(is_large)).drop("content").withColumn(OVERSIZED, F.lit(True))
+    return union_all([_as_file_set(scan.where(~is_large)), _empty_files(scan), large]).na.fill({OVERSIZED: False})
 
 
 def read_text_files(spark: SparkSession, pattern: str, *, allow_empty: bool = False) -> DataFrame:
@@ -67,7 +75,15 @@ def stream_text_files(spark: SparkSession, pattern: str, files_per_batch: int |
 
 
 def decode_files(files: DataFrame) -> DataFrame:
-    return files.withColumn("content", utf8_text(F.col("content")))
+    """Decode ``content`` as UTF-8. A file in another encoding gets a ``read_fault`` instead of garbled text."""
+    text = F.col("content").cast("string")
+    fault = F.coalesce(read_fault(files), F.when(~F.is_valid_utf8(text), NOT_UTF8))
+    return files.withColumns({"content": F.try_validate_utf8(text), "read_fault": fault})
+
+
+def read_fault(files: DataFrame) -> Column:
+    """Why a file set has no content for a file, if it says so."""
+    return F.col("read_fault") if "read_fault" in files.columns else F.lit(None)
 
 
 def spread_for_parsing(documents: DataFrame, key: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doiweave.functions.json_values import element_texts, keep_number_text, parse_json
+from doiweave.sources.files import read_fault
 
 # Where the two datasets lie in an unpacked release.
 ID_FILES_PATTERN = "corpus_id/*/*.json"
@@ -24,18 +25,14 @@ WHOLE_FILE = -1
 
 
 def parse_documents(files: DataFrame) -> DataFrame:
-    """One row per file: ``file_path`` and either its ``graph`` or the ``file_fault``, ``json`` or ``@graph``.
-
-    A file set may say in a ``read_fault`` column why it has no content for a file; that fault is then passed on.
-    """
+    """One row per file: ``file_path`` and either its ``graph`` or the ``file_fault``, such as ``json`` or ``@graph``."""
     # A key that occurs twice in a node keeps its last value. Spark offers this only as a session setting.
     files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     content = F.col("content")
     parsed = files.withColumn("graph", parse_json(keep_number_text(content), DOCUMENT_SCHEMA)["@graph"])
     cause = F.when(parse_json(content, "MAP<STRING, STRING>").isNull(), "json").otherwise("@graph")
-    if "read_fault" in files.columns:
-        cause = F.coalesce("read_fault", cause)
-    return parsed.select("file_path", "graph", F.when(F.col("graph").isNull(), cause).alias("file_fault"))
+    fault = F.when(F.col("graph").isNull(), F.coalesce(read_fault(files), cause))
+    return parsed.select("file_path", "graph", fault.alias("file_fault"))
 
 
 def graph_elements(files: DataFrame, node_schema: str) -> DataFrame:

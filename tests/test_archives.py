@@ -6,7 +6,9 @@ import pytest
 from doiweave.errors import BadInputError
 from doiweave.plans.extraction import unpack_archives
 from doiweave.queries import extraction, resolution
+from doiweave.session import overriding
 from doiweave.sources import archives
+from doiweave.sources.large_files import PIECE_BYTES_SETTING
 from tests.support import file_models
 from tests.support.data import bag, rows, table_rows, write_files, zipped
 
@@ -53,6 +55,18 @@ def test_an_archive_larger_than_a_batch_comes_out_whole(spark):
     assert bag(members.selectExpr("member", "length(content)")) == bag((str(n), 7 << 20) for n in range(5))
 
 
+def test_large_archives_are_shared_among_tasks_and_still_count_whole(spark, tmp_path):
+    sound = zipped([(f"d/{n % 20}", f"<{n}>" * 50) for n in range(24)], zipfile.ZIP_STORED)
+    # The last two are damaged on purpose.
+    downloads = {"a b%.zip": sound, "small.zip": zipped([("x", "")]), "c.zip": sound[:-9]}
+    write_files(tmp_path, downloads | {"d.zip": sound.replace(b"<23>", b"<32>")})
+    whole = bag(archives.expand_archives(archives.as_downloads(spark, str(tmp_path))))
+    with overriding(spark, {PIECE_BYTES_SETTING: "500"}):
+        shared = archives.expand_archives(archives.as_downloads(spark, str(tmp_path)))
+    assert bag(shared) == whole and whole.total() == 20 + 1 + 2
+    assert shared.where("member LIKE 'd/%'").selectExpr("spark_partition_id()").distinct().count() > 4
+
+
 def test_a_rerun_replaces_earlier_members_and_a_strict_one_keeps_them_on_failure(spark, tmp_path):
     downloads, output = tmp_path / "downloads", str(tmp_path / "out")
     write_files(downloads, {"r1/a.zip": zipped([("old", "1")]), "r1/notes.txt": "not an archive"})

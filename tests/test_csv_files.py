@@ -8,18 +8,24 @@ from hypothesis import strategies as st
 
 from doiweave.errors import BadInputError
 from doiweave.queries import extraction, resolution
+from doiweave.session import overriding
 from doiweave.sinks.tables import write_csv_table
 from doiweave.sources import csv_files
 from doiweave.sources.csv_files import BR_CITATION_LINKS, EXTRACTED_TABLES, ID_DOI_MAP, read_csv_table
+from doiweave.sources.large_files import PIECE_BYTES_SETTING
 from tests.support import file_models
-from tests.support.data import bag, rows, table_rows
+from tests.support.data import bag, rows, table_rows, write_files
 
 AWKWARD_VALUES = ["", " x ", "007", "null", "#x", "a,b", '"', '\\"', "a\\", "\n", "a\r\nb", "a\rb", "\t", "\0", "é😀"]
 
 
 def parse(spark, contents):
     files = spark.createDataFrame(list(enumerate(contents)), "file_path INT, content STRING")
-    records = csv_files.good_records(csv_files.parse_csv_files(files, ID_DOI_MAP))
+    return parse_files(files)
+
+
+def parse_files(files):
+    records, _ = csv_files.load_csv_files(files, ID_DOI_MAP)
     return bag(csv_files.check_csv_files(files, ID_DOI_MAP)), bag(records)
 
 
@@ -47,6 +53,26 @@ def test_a_lone_carriage_return_is_ordinary_text_and_fields_may_be_long(spark):
     assert records == bag([(0, 1, "a\rb", "c\r"), (1, 1, "1", long_value)])
 
 
+@pytest.mark.parametrize("piece_bytes", [1, 23])
+def test_a_file_read_in_pieces_reads_as_a_whole(spark, tmp_path, piece_bytes):
+    body = 'a,"x\ny"\r\n\n"""",é"\n,\n' * 5
+    # All but the first two are damaged on purpose.
+    contents = [
+        f'\n\r\n"doi",id\r\n{body}',
+        f'id,doi\n{body}last,"line"',
+        f"id,doi\n{body}short\n{body}",
+        f'id,doi\n{body}short\n"a"b,c\n{body}',
+        f'id,doi\n{body}a,"unclosed\n\n',
+        "\n" * 50,
+        "",
+    ]
+    files = {f"a b%/{n}.csv": content for n, content in enumerate(contents)}
+    with overriding(spark, {PIECE_BYTES_SETTING: str(piece_bytes)}):
+        pieces = csv_files.as_csv_files(spark, f"{write_files(tmp_path, files)}/*/*.csv")
+    assert pieces.count() > 3 * len(files)
+    assert parse_files(pieces) == modelled((f"file:{tmp_path}/{name}", content) for name, content in files.items())
+
+
 def test_written_files_are_what_the_standard_library_writes(spark, tmp_path):
     values = [(value, value) for value in AWKWARD_VALUES] + [(None, None)]
     write_csv_table(spark.createDataFrame(values, "id STRING, doi STRING").coalesce(1), str(tmp_path), ID_DOI_MAP)

@@ -6,7 +6,7 @@ from itertools import combinations, pairwise
 import pytest
 
 from doiweave.graph import communities, components, cores, cycles, paths, ranking
-from doiweave.graph.model import DoiGraph
+from doiweave.graph.model import DoiGraph, name_groups
 from doiweave.queries import graph as graph_queries
 from doiweave.sources.corpus import read_corpus
 from tests.support.data import add_graph, add_rows, bag, rows
@@ -75,6 +75,11 @@ def test_components(graph):
     assert by_first_column(components.citation_components(graph)) == MODEL.components(LONERS)
 
 
+def test_components_by_contraction_alone(graph):
+    labels = components.connected_components(graph.vertices, graph.edges, max_task_edges=0)
+    assert by_first_column(name_groups(labels, "doi", "component", "size")) == MODEL.components(LONERS)
+
+
 def test_cycles(graph):
     assert by_first_column(cycles.citation_cycles(graph)) == MODEL.cycle_groups()
 
@@ -105,9 +110,10 @@ def test_main_path_weights(graph):
     assert bag(paths.main_path_weights(graph)) == bag((*edge, count) for edge, count in MODEL.path_counts().items())
 
 
-def test_core_numbers(graph):
+@pytest.mark.parametrize("band_width", [2, 11])
+def test_core_numbers(graph, band_width):
     expected = {doi: (len(MODEL.neighbours[doi]), core) for doi, core in MODEL.core_numbers().items()}
-    assert by_first_column(cores.core_numbers(graph)) == expected
+    assert by_first_column(cores.core_numbers(graph, band_width)) == expected
 
 
 def test_communities_are_about_as_good_as_the_planted_fields(graph):
