@@ -103,7 +103,8 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             if parameter.kind is not parameter.KEYWORD_ONLY:
                 choices = _CHOICES.get(parameter.name)
-                command.add_argument(parameter.name, metavar=parameter.name, choices=choices, help=", ".join(choices or ()))
+                listed = choices and "one of %(choices)s"
+                command.add_argument(parameter.name, metavar=parameter.name, choices=choices, help=listed)
             else:
                 action = "store_true" if parameter.default is False else "store"
                 command.add_argument("--" + parameter.name.replace("_", "-"), action=action)

@@ -10,7 +10,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doiweave.graph.model import DoiGraph, attach_to_edges, both_ways, compose_labels, name_groups
+from doiweave.graph.model import DoiGraph, attach_to_edges, compose_labels, name_groups
 from doiweave.graph.routes import gather, routes_along
 from doiweave.operators.joins import lookup_join
 from doiweave.scratch import materialize, materialize_counted
@@ -54,8 +54,9 @@ def communities(graph: DoiGraph, sweeps_per_level: int = 5, min_gain: float = 0.
 
     Direction is ignored. Levels are added until one raises the modularity by less than ``min_gain``.
     """
-    edges, total_weight = materialize_counted(both_ways(graph.edges).distinct().selectExpr("*", "1L AS weight"), "edges")
-    n_edges, levels, modularity = total_weight, [], -1.0
+    neighbours, total_weight = graph.neighbours()
+    edges, n_edges = neighbours.selectExpr("*", "1L AS weight"), total_weight
+    levels, modularity = [], -1.0
     for first_seed in itertools.count(step=sweeps_per_level):
         labels = _local_moves(edges, n_edges, total_weight, range(first_seed, first_seed + sweeps_per_level))
         merged = attach_to_edges(edges, labels).groupBy(F.expr("src_label AS src"), F.expr("dst_label AS dst"))

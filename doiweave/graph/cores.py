@@ -9,7 +9,7 @@ it has, and each band works on no more than the core that the last one left.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doiweave.graph.model import DoiGraph, attach_to_edges, both_ways
+from doiweave.graph.model import DoiGraph, attach_to_edges
 from doiweave.graph.routes import gather, routes_along
 from doiweave.operators.keyed import union_all
 from doiweave.scratch import materialize, materialize_counted
@@ -35,7 +35,7 @@ def _settle_band(neighbours: DataFrame, n_edges: int, lowest: int, highest: int)
 
 def core_numbers(graph: DoiGraph, band_width: int = 11) -> DataFrame:
     """``doi``, ``degree`` and the exact ``core_number`` of each DOI on an edge, ignoring direction."""
-    neighbours, n_edges = materialize_counted(both_ways(graph.edges).distinct(), "neighbours")
+    neighbours, n_edges = graph.neighbours()
     findings = [gather(neighbours, "count(*) AS degree").withColumn("core", F.lit(1))]
     lowest = 1
     while n_edges:

@@ -10,8 +10,9 @@ from doiweave.scratch import materialize
 
 
 def _doi_pairs(graph: DoiGraph, pairs: DataFrame, score: str, name: str) -> DataFrame:
-    scored = materialize(pairs.selectExpr("owner_a AS src", "owner_b AS dst", "n_shared", f"{score} AS {name}"), "pairs")
-    return attach_to_edges(scored, graph.vertices).selectExpr("src_doi AS doi_a", "dst_doi AS doi_b", "n_shared", name)
+    scored = pairs.selectExpr("owner_a AS src", "owner_b AS dst", "n_shared", f"{score} AS {name}")
+    named = attach_to_edges(materialize(scored, "pairs"), graph.vertices)
+    return named.selectExpr("src_doi AS doi_a", "dst_doi AS doi_b", "n_shared", name)
 
 
 def co_citation_pairs(graph: DoiGraph, min_shared: int) -> DataFrame:

@@ -7,9 +7,9 @@ Skiena, 2019). That takes one join per step, holds no model in memory, and gives
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doiweave.graph.model import DoiGraph, both_ways
+from doiweave.graph.model import DoiGraph
 from doiweave.graph.routes import gather, routes_along
-from doiweave.scratch import checkpoint, materialize
+from doiweave.scratch import checkpoint
 
 
 def dot(left: Column, right: Column) -> Column:
@@ -27,10 +27,11 @@ def embed(graph: DoiGraph, dimensions: int = 32, steps: int = 6) -> DataFrame:
     def smooth(delivered: DataFrame) -> DataFrame:
         return gather(delivered, "count(*) AS degree", *(f"float(sum({x}) / count(*)) AS {x}" for x in axes))
 
-    neighbours = materialize(both_ways(graph.edges).distinct(), "neighbours")
+    neighbours, n_edges = graph.neighbours()
     degrees = graph.vertices.join(gather(neighbours, "count(*) + 1 AS degree"), "vertex", "left").na.fill(1)
     noise = (f"float(IF(xxhash64('{x}', doi) < 0, -1, 1) / sqrt(degree)) AS {x}" for x in axes)
-    with routes_along(neighbours, 2 * graph.n_edges * dimensions // 8, loops_at=graph.vertices) as routes:
+    # An edge that carries a vector weighs as much as several that carry a number.
+    with routes_along(neighbours, n_edges * dimensions // 8, loops_at=graph.vertices) as routes:
         smoothed = routes.advance(degrees.selectExpr("vertex", *noise), smooth, steps)
         vectors, _ = checkpoint(smoothed.select("vertex", "degree", F.array(*axes).alias("raw")))
     measured = vectors.withColumn("length", F.sqrt(dot(F.col("raw"), F.col("raw"))))

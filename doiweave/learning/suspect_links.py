@@ -35,7 +35,9 @@ WARNING_SIGNS = {
 
 
 def _works(pairs: DataFrame) -> DataFrame:
-    ends = pairs.selectExpr("stack(2, citing_doi, true, first_seen, cited_doi, false, NULL) AS (doi, cites, first_seen)")
+    ends = pairs.selectExpr(
+        "stack(2, citing_doi, true, first_seen, cited_doi, false, NULL) AS (doi, cites, first_seen)"
+    )
     works = ends.groupBy("doi").agg(
         F.expr("count_if(cites) AS n_references"),
         F.expr("count_if(NOT cites) AS n_citers"),

@@ -35,7 +35,7 @@ def _with_table_rows(pages: DataFrame) -> DataFrame:
         return row.withField("name", strip_text(row["name"])).withField("anchors", anchors)
 
     parsed = pages.withColumn("rows", first_table_rows("html")).drop("html")
-    return parsed.withColumn("rows", F.transform("rows", stripped))
+    return parsed.withColumn("rows", computed_once(F.transform("rows", stripped)))
 
 
 def table_links(pages: DataFrame) -> DataFrame:
@@ -50,14 +50,12 @@ def links_by_name(pages: DataFrame) -> DataFrame:
     The last row of a name replaces earlier ones whole, and within it the last anchor of a label wins.
     """
     rows = _with_table_rows(pages).select("page_id", F.inline("rows"))
-    last_rows = rows.groupBy("page_id", "name").agg(F.max_by("anchors", "row_pos").alias("anchors"))
-
-    def last_link(label: Column) -> Column:
-        anchor = last_match("anchors", lambda candidate: candidate["label"] == label)
-        return F.struct(label.alias("label"), anchor["href"].alias("href"))
-
-    labels = F.sort_array(F.array_distinct("anchors.label"))
-    return last_rows.select("page_id", "name", F.transform(labels, last_link).alias("links"))
+    anchors = F.max_by("anchors", "row_pos")
+    by_label = F.sort_array(F.transform(anchors, lambda anchor: F.struct(anchor["label"], anchor.alias("anchor"))))
+    last_rows = rows.groupBy("page_id", "name").agg(by_label["anchor"].alias("anchors"))
+    kept = F.filter("anchors", lambda anchor, pos: ~anchor["label"].eqNullSafe(F.get("anchors", pos + 1)["label"]))
+    links = F.transform(kept, lambda anchor: anchor.dropFields("link_pos"))
+    return last_rows.select("page_id", "name", links.alias("links"))
 
 
 def catalogue_maps(pages: DataFrame) -> DataFrame:

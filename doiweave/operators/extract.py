@@ -1,4 +1,4 @@
-"""From JSON nodes to the three link tables. Nothing here shuffles."""
+"""From JSON nodes to the three link tables, and filters on those. Nothing here shuffles."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +45,15 @@ def citation_links(br_nodes: DataFrame, *carried: str) -> DataFrame:
     )
 
 
+def with_both_ids(citations: DataFrame) -> DataFrame:
+    """The citation links that name a resource at either end."""
+    return citations.where((F.col("citing_br_id") != "") & (F.col("cited_br_id") != ""))
+
+
+def between_different_works(citations: DataFrame) -> DataFrame:
+    return with_both_ids(citations).where("citing_br_id != cited_br_id")
+
+
 def stack_links(citations: DataFrame, id_links: DataFrame, *carried: str) -> DataFrame:
     """Both link tables as one: ``link_type``, ``br_id``, ``target_id`` and, for citations, ``citing_title``."""
     of_citations = citations.selectExpr(

@@ -7,7 +7,9 @@ there are fewer than sqrt(2E) + 1 different counts, so a window over a histogram
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from doiweave.functions.dates import utc_month
 from doiweave.functions.doi import registrant
+from doiweave.operators.extract import between_different_works
 from doiweave.operators.joins import lookup_join
 from doiweave.operators.resolve import Corpus, attach_to_end
 from doiweave.scratch import materialize
@@ -26,8 +28,8 @@ def citation_counts(corpus: Corpus) -> DataFrame:
 
 def works(corpus: Corpus) -> DataFrame:
     """``doi``, ``registrant`` and ``n_citations`` of every DOI that a resource has."""
-    mentions = corpus.edges().selectExpr("cited_doi AS doi", "1 AS n").union(corpus.resource_dois.selectExpr("doi", "0"))
-    counted = mentions.groupBy("doi").agg(F.sum("n").alias("n_citations"))
+    cited, known = corpus.edges().selectExpr("cited_doi AS doi", "1 AS n"), corpus.resource_dois.selectExpr("doi", "0")
+    counted = cited.union(known).groupBy("doi").agg(F.sum("n").alias("n_citations"))
     return counted.select("doi", registrant("doi").alias("registrant"), "n_citations")
 
 
@@ -112,6 +114,24 @@ def registrant_flows(edges: DataFrame) -> DataFrame:
     return flows.withColumn("share", F.col("n_citations") / leaving)
 
 
+def field_normalised_impact(citations: DataFrame, topics: DataFrame) -> DataFrame:
+    """Compare each work of ``topics`` (``br_id``, ``topic``) with the works of its topic and its age.
+
+    ``cohort`` is the month in which the work's own references were first recorded, ``expected_citers`` the mean
+    ``n_citers`` of its topic and cohort, and ``impact`` their ratio; null where none of those works is cited.
+    """
+    pairs = between_different_works(citations).select("citing_br_id", "cited_br_id").distinct()
+    citers = pairs.groupBy(F.col("cited_br_id").alias("br_id")).agg(F.count("*").alias("n_citers"))
+    cohorts = citations.groupBy(F.col("citing_br_id").alias("br_id")).agg(
+        utc_month(F.min("recorded_at")).alias("cohort")
+    )
+    dated = topics.select("br_id", "topic").join(cohorts.na.drop(), "br_id")
+    counted = materialize(dated.join(citers, "br_id", "left").na.fill(0), "works")
+    peers = counted.groupBy("topic", "cohort").agg(F.avg("n_citers").alias("expected_citers"))
+    compared = lookup_join(counted, peers, ["topic", "cohort"]).select(*counted.columns, "expected_citers")
+    return compared.withColumn("impact", F.try_divide("n_citers", "expected_citers"))
+
+
 def mutual_citations(doi_links: DataFrame) -> DataFrame:
     """Pairs ``doi_a`` < ``doi_b`` with links both ways, and their numbers. One aggregation finds them; no self-join."""
     citing, cited = F.col("citing_doi"), F.col("cited_doi")

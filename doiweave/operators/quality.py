@@ -97,6 +97,19 @@ def canonical_pairs(corpus: Corpus) -> DataFrame:
     return links.groupBy("citing_doi", "cited_doi", is_valid).agg(F.count("*").alias("n_links"))
 
 
+def spelling_variants(corpus: Corpus) -> DataFrame:
+    """Each spelling ``doi`` of a ``canonical_doi`` that has several, with its resources and incoming links."""
+    citers = corpus.citations.groupBy(F.col("cited_br_id").alias("br_id")).count()
+    per_spelling = (
+        corpus.resource_dois.join(citers, "br_id", "left")
+        .groupBy(canonical_doi("doi").alias("canonical_doi"), "doi")
+        .agg(F.count("*").alias("n_resources"), F.coalesce(F.sum("count"), F.lit(0)).alias("n_links"))
+    )
+    spellings = materialize(per_spelling, "spellings")
+    split = spellings.groupBy("canonical_doi").agg(F.count("*").alias("n_spellings")).where("n_spellings > 1")
+    return lookup_join(spellings, split, "canonical_doi")
+
+
 def citation_diff(stored: Corpus, release: Corpus) -> DataFrame:
     """The DOI pairs whose number of links changes when a release is appended: ``n_before``, ``n_after``, ``change``.
 

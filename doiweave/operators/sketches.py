@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doiweave.functions.dates import utc_month
+from doiweave.operators.extract import with_both_ids
 
 # HyperLogLog sketches have 2**bits registers and a standard error of about 1.04 / sqrt(2**bits).
 _PER_WORK_BITS = 12
@@ -22,11 +23,6 @@ def distinct_sketch(*columns: str, bits: int) -> Column:
     return F.hll_sketch_agg(F.xxhash64(*columns), bits)
 
 
-def with_both_ids(citations: DataFrame) -> DataFrame:
-    """The links that name a resource at either end."""
-    return citations.where((F.col("citing_br_id") != "") & (F.col("cited_br_id") != ""))
-
-
 def distinct_citers(citations: DataFrame) -> DataFrame:
     """Per ``cited_br_id``: its exact ``n_links`` and ``approx_citers``, with a standard error below 2%."""
     cited = citations.where(F.col("cited_br_id") != "").groupBy("cited_br_id")

@@ -26,7 +26,8 @@ def write_graph(edges: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame
     """Write and return ``vertices`` (``vertex_id`` from 0 in DOI order, ``doi``) and ``edges`` between those ids."""
     edges = materialize(edges, "edges")
     dois = edges.selectExpr("explode(array(citing_doi, cited_doi)) AS doi").distinct()
-    vertices = write_table(ranked(dois, ["doi"], "vertex_id", first=0).select("vertex_id", "doi"), output_dir, "vertices")
+    numbering = ranked(dois, ["doi"], "vertex_id", first=0)
+    vertices = write_table(numbering.select("vertex_id", "doi"), output_dir, "vertices")
     numbered = attach_to_both_ends(edges, vertices).select("citing_vertex_id", "cited_vertex_id")
     return vertices, write_table(numbered, output_dir, "edges")
 

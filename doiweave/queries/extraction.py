@@ -38,7 +38,7 @@ SCAN_ID_NODES_SQL = f"{WITH_RELEASE} SELECT * FROM id_nodes"
 
 def scan_id_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all identifier records, of any type, with the file and position that each came from."""
-    return json_nodes.nodes(json_nodes.parse_id_files(inputs.id_files(spark, data_dir)))
+    return json_nodes.read_id_nodes(spark, inputs.id_files(spark, data_dir))
 
 
 SCAN_BR_NODES_SQL = f"""{WITH_RELEASE}
@@ -51,13 +51,13 @@ FROM br_fields WHERE br_id IS NOT NULL GROUP BY ALL
 
 def scan_br_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all resource records with their place of origin, their identifiers and citations as lists."""
-    return json_nodes.nodes(json_nodes.parse_br_files(inputs.br_files(spark, data_dir)))
+    return json_nodes.read_br_nodes(spark, inputs.br_files(spark, data_dir))
 
 
 def union_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the identifier records of loose files and of archive members as one table, repeats included."""
     archived = archives.json_members(inputs.zip_archives(spark, data_dir), ID_ARCHIVE)
-    return json_nodes.nodes(json_nodes.parse_id_files(union_all([inputs.id_files(spark, data_dir), archived])))
+    return json_nodes.read_id_nodes(spark, union_all([inputs.id_files(spark, data_dir), archived]))
 
 
 FILTER_DOI_IDS_SQL = f"{WITH_RELEASE} SELECT * FROM id_nodes WHERE type = 'doi' AND iri IS NOT NULL AND id IS NOT NULL"
@@ -73,7 +73,8 @@ PROJECT_ID_DOI_SQL = f"{WITH_RELEASE} SELECT id, doi, ord.file_path, ord.pos::IN
 
 def project_id_doi(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every statement of an identifier's DOI with the place that decides which is the last."""
-    return extract.id_doi_statements(scan_id_nodes(spark, data_dir)).select("id", "doi", "ord.file_path", "ord.node_pos")
+    statements = extract.id_doi_statements(scan_id_nodes(spark, data_dir))
+    return statements.select("id", "doi", "ord.file_path", "ord.node_pos")
 
 
 PROJECT_BR_FIELDS_SQL = f"SELECT br_id, title, identifiers, citations FROM ({SCAN_BR_NODES_SQL})"
@@ -226,6 +227,11 @@ def scan_zip_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.drop("content")
 
 
+def archive_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say of each downloaded archive what it holds, and whether the jobs can use it as it is."""
+    return archives.inventory(inputs.zip_archives(spark, data_dir))
+
+
 ARCHIVE_STEM_SQL = "SELECT file_path, file_path[:-5] AS target_dir FROM zip_archives WHERE file_path LIKE '%.zip'"
 
 

@@ -29,14 +29,18 @@ def id_doi_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.doi_periods(read_corpus(spark, data_dir).id_dois)
 
 
-CANONICAL_DOI_CITATION_LINKS_SQL = rf"""{WITH_STORED_CORPUS}
+_WITH_SPELLINGS = f"""{WITH_STORED_CORPUS}
 , spellings AS (
     SELECT doi, regexp_replace(translate(regexp_replace(doi, '^[[:space:]]+|[[:space:]]+$', '', 'g'),
                                          'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
                                '^(doi:|https?://[^/]*/)', '') AS canonical
-    FROM works WHERE regexp_full_match(canonical, '10\.[0-9]{{4,9}}/[^[:space:]]+'))
+    FROM works)
+"""
+
+CANONICAL_DOI_CITATION_LINKS_SQL = rf"""{_WITH_SPELLINGS}
+, valid AS (SELECT * FROM spellings WHERE regexp_full_match(canonical, '10\.[0-9]{{4,9}}/[^[:space:]]+'))
 SELECT a.canonical AS citing_doi, b.canonical AS cited_doi, count(*) AS n_links
-FROM links JOIN spellings AS a ON a.doi = links.citing_doi JOIN spellings AS b ON b.doi = links.cited_doi
+FROM links JOIN valid AS a ON a.doi = links.citing_doi JOIN valid AS b ON b.doi = links.cited_doi
 WHERE a.canonical <> b.canonical GROUP BY ALL
 """
 
@@ -46,6 +50,19 @@ def canonical_doi_citation_links(spark: SparkSession, data_dir: str) -> DataFram
     return write_canonical_links(read_corpus(spark, data_dir), scratch_path(spark, "output"))
 
 
+DOI_SPELLING_VARIANTS_SQL = f"""{_WITH_SPELLINGS}
+SELECT canonical AS canonical_doi, doi, count(DISTINCT br_id) AS n_resources, count(cited_br_id) AS n_links,
+       count(*) OVER (PARTITION BY canonical) AS n_spellings
+FROM spellings JOIN br_doi USING (doi) LEFT JOIN citations ON cited_br_id = br_id
+GROUP BY canonical, doi QUALIFY n_spellings > 1
+"""
+
+
+def doi_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the DOIs whose citations are split over several spellings, with each spelling's part."""
+    return quality.spelling_variants(read_corpus(spark, data_dir))
+
+
 _WITH_STATUSES = f"""{WITH_STORED_CORPUS}
 , statuses AS (
     SELECT resource, CASE WHEN resource IN (SELECT br_id FROM br_doi) THEN 'resolved'

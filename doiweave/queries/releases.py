@@ -14,7 +14,8 @@ from doiweave.sources.listing_html import first_table_rows
 
 
 def _resolved_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return releases.resolve_pages(inputs.listing_pages(spark, data_dir), inputs.api_responses(spark, data_dir), API_BASE)
+    pages, responses = inputs.listing_pages(spark, data_dir), inputs.api_responses(spark, data_dir)
+    return releases.resolve_pages(pages, responses, API_BASE)
 
 
 def html_table_links(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from doiweave import filesystem
 from doiweave.errors import ConfigurationError
+from doiweave.session import is_local
 
 _written_in_block: ContextVar[list[str]] = ContextVar("written_in_block")
 
@@ -20,7 +21,7 @@ def _checkpoint_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         shared = spark.conf.get("spark.checkpoint.dir", None)
-        if not shared and not context.master.startswith("local"):
+        if not shared and not is_local(spark):
             raise ConfigurationError("Set spark.checkpoint.dir to a folder that all executors can reach.")
         context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="doiweave-"))
     return context.getCheckpointDir()

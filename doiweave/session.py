@@ -14,6 +14,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Where a lookup table's partitions turn out this small, they are hashed and the citations need no sorting.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Citation tables compress so well that a megabyte is worth a task, and JSON files are cheap to open.
+    "spark.sql.files.openCostInBytes": "512k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -30,6 +34,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
+def fixed_partitions(spark: SparkSession) -> int:
+    """The partitions for a shuffle that Spark cannot resize later. A single machine needs no more than its cores."""
+    wanted = shuffle_partitions(spark)
+    return min(wanted, spark.sparkContext.defaultParallelism) if is_local(spark) else wanted
+
+
 @contextmanager
 def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings to the session for the length of a block, then put the earlier values back."""

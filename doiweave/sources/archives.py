@@ -183,6 +183,28 @@ def json_members(archives: DataFrame, archive_name: str) -> DataFrame:
     return decode_files(files.hint("rebalance", "file_path"))
 
 
+def inventory(archives: DataFrame) -> DataFrame:
+    """Per finished download: its JSON files, DAR slices and unpacked bytes, and a ``status``.
+
+    That is the archive's fault, else ``ready`` with JSON files, ``needs_unpacking`` if it only holds DAR slices,
+    which the jobs cannot open and pass over in silence, or ``no_data``.
+    """
+    listed = archives.where(is_finished_download(F.col("file_path"))).selectExpr("file_path AS archive_path")
+    n_json_files = F.count_if(matches_glob("member", JSON_MEMBERS_PATTERN))
+    n_dar_slices = F.count_if(F.col("member").endswith(".dar"))
+    verdict = F.when(n_json_files > 0, "ready").when(n_dar_slices > 0, "needs_unpacking").otherwise("no_data")
+    return (
+        union_all([expand_archives(archives), listed])
+        .groupBy("archive_path")
+        .agg(
+            n_json_files.alias("n_json_files"),
+            n_dar_slices.alias("n_dar_slices"),
+            F.coalesce(F.sum(F.length("content")), F.lit(0)).alias("n_bytes"),
+            F.coalesce(F.max("fault"), verdict).alias("status"),
+        )
+    )
+
+
 def bad_archives(expanded: DataFrame) -> DataFrame:
     """The damaged archives, in the shape of a reject report."""
     return expanded.where(F.col("fault").isNotNull()).select(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from doiweave.operators.joins import estimated_bytes
 from doiweave.operators.keyed import union_all
+from doiweave.sources.tables import FILES_PER_BATCH, arrivals
 
 # What a job takes as input: a path pattern, or a file set that is already a DataFrame.
 Files = str | DataFrame
@@ -66,12 +67,10 @@ def as_text_files(spark: SparkSession, files: Files) -> DataFrame:
     return read_text_files(spark, files) if isinstance(files, str) else files
 
 
-def stream_text_files(spark: SparkSession, pattern: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_text_files(spark: SparkSession, pattern: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The UTF-8 files that a path pattern matches, as a stream. Files must appear whole, for example by a rename."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return decode_files(_as_file_set(reader.load(pattern)))
+    scan = arrivals(spark, _BINARY_FILE_SCHEMA, files_per_batch).format("binaryFile").load(pattern)
+    return decode_files(_as_file_set(scan))
 
 
 def decode_files(files: DataFrame) -> DataFrame:

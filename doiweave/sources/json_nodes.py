@@ -4,11 +4,12 @@ Parsing gives one row per element of ``@graph`` and one row per unusable file. T
 wrong with a row, so that good nodes and the reject report come out of a single pass over the text.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doiweave.functions.json_values import element_texts, keep_number_text, parse_json
-from doiweave.sources.files import read_fault
+from doiweave.functions.nested import computed_once
+from doiweave.sources.files import Files, as_text_files, read_fault
 
 # Where the two datasets lie in an unpacked release.
 ID_FILES_PATTERN = "corpus_id/*/*.json"
@@ -25,7 +26,7 @@ WHOLE_FILE = -1
 
 
 def parse_documents(files: DataFrame) -> DataFrame:
-    """One row per file: ``file_path`` and either its ``graph`` or the ``file_fault``, such as ``json`` or ``@graph``."""
+    """One row per file: ``file_path``, and its ``graph`` or else a ``file_fault`` such as ``json`` or ``@graph``."""
     # A key that occurs twice in a node keeps its last value. Spark offers this only as a session setting.
     files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     content = F.col("content")
@@ -44,7 +45,7 @@ def graph_elements(files: DataFrame, node_schema: str) -> DataFrame:
         "file_path", "file_fault", F.posexplode_outer("graph").alias("node_pos", "element")
     )
     not_an_object = F.col("node_pos").isNotNull() & F.col("node").isNull()
-    return elements.withColumn("node", F.col("element").try_cast(node_schema)).select(
+    return elements.withColumn("node", computed_once(F.col("element").try_cast(node_schema))).select(
         "file_path",
         F.coalesce("node_pos", F.lit(WHOLE_FILE)).alias("node_pos"),
         "node",
@@ -98,6 +99,17 @@ def nodes(parsed: DataFrame) -> DataFrame:
     return parsed.where("is_node").drop("is_node", "faults")
 
 
+def read_id_nodes(spark: SparkSession, id_files: Files) -> DataFrame:
+    """``file_path``, ``node_pos``, ``iri``, ``type`` and ``id`` of the identifier records in a pattern's files."""
+    return nodes(parse_id_files(as_text_files(spark, id_files)))
+
+
+def read_br_nodes(spark: SparkSession, br_files: Files) -> DataFrame:
+    """``file_path``, ``node_pos``, ``br_id``, ``title``, ``identifiers`` and ``citations`` of the resource records."""
+    return nodes(parse_br_files(as_text_files(spark, br_files)))
+
+
 def violations(parsed: DataFrame, dataset: str) -> DataFrame:
     """One row per fault of a parsed dataset: ``dataset``, ``file_path``, ``node_pos`` and ``reason``."""
-    return parsed.select(F.lit(dataset).alias("dataset"), "file_path", "node_pos", F.explode("faults").alias("reason"))
+    faults = parsed.select("file_path", "node_pos", F.explode_outer("faults").alias("reason"))
+    return faults.where(F.col("reason").isNotNull()).select(F.lit(dataset).alias("dataset"), "*")

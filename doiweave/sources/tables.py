@@ -1,6 +1,10 @@
 """The Parquet tables of a data folder, each stored as ``<name>.parquet`` (a file or a folder of files)."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+# A backlog is worked off in batches of this many files, so that a stop loses little work.
+FILES_PER_BATCH = 10_000
 
 _TEXT_FILES = "file_path STRING, modified_at TIMESTAMP, content STRING"
 
@@ -21,10 +25,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def arrivals(spark: SparkSession, schema: str, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
+    """A reader of arriving files. By default Spark would skip a file modified a week before the newest one."""
+    return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Read a table as a stream of its Parquet files, picking up new ones as they land."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a plain path for a folder; written as a pattern, it may also name a single file.
-    return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
+    return arrivals(spark, SCHEMAS[name], files_per_batch).parquet(f"{data_dir}/{{{name}}}.parquet")

@@ -7,10 +7,10 @@ disk in RocksDB or in the job's own tables, and never on the heap.
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from doiweave.scratch import temporary_tables
-from doiweave.session import overriding
+from doiweave.session import fixed_partitions, overriding
 from doiweave.sinks.batch_store import BATCH_NO, BatchStore, StoredTable
 
 _STATE_SETTINGS = {
@@ -24,7 +24,10 @@ _STATE_SETTINGS = {
 
 
 class StreamJob(ABC):
-    """A streaming job that owns the folder ``work_dir``."""
+    """A streaming job that owns the folder ``work_dir``.
+
+    It commits each batch to a :class:`BatchStore` there, so a batch that Spark delivers again counts once.
+    """
 
     def __init__(self, spark: SparkSession, work_dir: str) -> None:
         self.spark = spark
@@ -32,10 +35,16 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the job. It looks for new input ``every`` so often, or else stops once it has caught up."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self._writer(stream).option("checkpointLocation", f"{self.work_dir}/progress").trigger(**trigger)
+        writer = (
+            self._prepare(stream)
+            .writeStream.outputMode("update")
+            .foreachBatch(self._commit_once)
+            .option("checkpointLocation", f"{self.work_dir}/progress")
+            .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+        )
         # A query takes its own copy of the settings when it starts.
-        with overriding(stream.sparkSession, _STATE_SETTINGS):
+        partitions = {"spark.sql.shuffle.partitions": str(fixed_partitions(self.spark))}
+        with overriding(stream.sparkSession, _STATE_SETTINGS | partitions):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -47,14 +56,6 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's output as of its last finished batch."""
 
-    @abstractmethod
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        """The job's transformations and sink."""
-
-
-class StoringJob(StreamJob):
-    """A job that commits each batch to a :class:`BatchStore`, so a batch that Spark delivers again counts once."""
-
     def _prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming transformations. Of an aggregation, a batch holds the rows that changed."""
         return stream
@@ -63,9 +64,6 @@ class StoringJob(StreamJob):
     def _write_batch(self, store: BatchStore, batch_no: int, batch: DataFrame) -> None:
         """Write what a batch changes."""
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self._prepare(stream).writeStream.outputMode("update").foreachBatch(self._commit_once)
-
     def _commit_once(self, batch: DataFrame, batch_no: int) -> None:
         store = BatchStore(batch.sparkSession, self.work_dir)
         if store.is_committed(batch_no):

@@ -3,17 +3,18 @@
 They take a stream with ``citing_br_id``, ``cited_br_id`` and ``recorded_at``.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from doiweave.functions.dates import utc_day, utc_week
 from doiweave.functions.text import default_empty
-from doiweave.operators.keyed import last_row_per_key
+from doiweave.operators.extract import between_different_works
 from doiweave.operators.resolve import Corpus, attach_to_both_ends
-from doiweave.operators.sketches import with_both_ids
-from doiweave.sinks.batch_store import BATCH_NO, BatchStore, StoredTable
-from doiweave.streaming.base import StoringJob, StreamJob
+from doiweave.scratch import materialize
+from doiweave.sinks.batch_store import BatchStore, StoredTable
+from doiweave.streaming.base import StreamJob
 
 CITATION_COUNTS = StoredTable(
     "citation-counts", "cited_doi STRING, n_links BIGINT, n_citers BIGINT, last_cited_at TIMESTAMP", ("cited_doi",)
@@ -23,20 +24,23 @@ DAILY_COVERAGE = StoredTable(
     "day DATE, n_links BIGINT, n_resolved BIGINT, n_citing_unresolved BIGINT, n_cited_unresolved BIGINT",
     keys=("day",),
 )
-WEEKLY_CITERS = StoredTable(
-    "weekly-citers", "cited_br_id STRING, week_start DATE, n_citers BIGINT", ("cited_br_id", "week_start")
-)
-TREND_FLAGS = StoredTable(
-    "trend-flags", f"{WEEKLY_CITERS.schema}, n_previous BIGINT, is_trending BOOLEAN", WEEKLY_CITERS.keys
-)
+ALERTS = StoredTable("alerts", "citing_br_id STRING, cited_br_id STRING")
+WEEKLY_CITERS = StoredTable("new-weekly-citers", "cited_br_id STRING, week_start DATE, n_citers BIGINT")
+TREND_FLAGS = StoredTable("trend-flags", f"{WEEKLY_CITERS.schema}, n_previous BIGINT", ("cited_br_id", "week_start"))
 
 
-def _between_different_works(links: DataFrame) -> DataFrame:
-    return with_both_ids(links).where("citing_br_id != cited_br_id")
+def _track(events: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate a stream by ``keys``, with ``is_new`` telling whether this batch is the first to hold the key.
+
+    Unlike a streaming ``dropDuplicates`` this combines copies before the shuffle, so a link that is delivered
+    millions of times does not pile up in one task. A batch has one timestamp, which a replay keeps.
+    """
+    stamped = events.withColumn("batch_time", F.current_timestamp())
+    return stamped.groupBy(*keys).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"), *aggregates)
 
 
-class _ResolvingJob(StoringJob):
-    """Looks up both ends of arriving links in a corpus as it is when the job is created.
+class _ResolvingJob(StreamJob):
+    """Looks up both ends of arriving links in a corpus, which is read once and then held fixed.
 
     A stream cannot be sampled, so the corpus's citations so far tell the joins which works are cited heavily.
     """
@@ -58,18 +62,21 @@ class CitationCountsJob(_ResolvingJob):
         return self._read(CITATION_COUNTS)
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
+        """Track each pair of DOIs, and under a null citing DOI the totals of each cited one."""
         links = self._with_dois(stream, "inner").where("citing_doi != cited_doi")
-        # A streaming aggregation cannot count distinct values, so each pair's first arrival is sent in a second time.
-        first_arrivals = links.select("cited_doi", "citing_doi").dropDuplicates()
-        events = links.select("cited_doi", "recorded_at").unionByName(first_arrivals, allowMissingColumns=True)
-        return events.groupBy("cited_doi").agg(
-            F.count_if(F.col("citing_doi").isNull()).alias("n_links"),
-            F.count("citing_doi").alias("n_citers"),
-            F.max("recorded_at").alias("last_cited_at"),
-        )
+        events = links.withColumn("citing_doi", F.explode(F.array("citing_doi", F.lit(None))))
+        totals = F.count("*").alias("n_links"), F.max("recorded_at").alias("last_cited_at")
+        return _track(events, ["cited_doi", "citing_doi"], *totals)
 
     def _write_batch(self, store: BatchStore, batch_no: int, batch: DataFrame) -> None:
-        store.write(CITATION_COUNTS, batch_no, batch)
+        def per_work(rows: DataFrame) -> DataFrame:
+            totals = (F.max(column).alias(column) for column in ("n_links", "last_cited_at"))
+            return rows.groupBy("cited_doi").agg(F.sum("n_citers").alias("n_citers"), *totals)
+
+        new_citers = F.expr("bigint(is_new AND citing_doi IS NOT NULL)")
+        changed = materialize(per_work(batch.withColumn("n_citers", new_citers)), "changed-counts")
+        earlier = store.read(CITATION_COUNTS, matching=changed.select("cited_doi"))
+        store.write(CITATION_COUNTS, batch_no, per_work(changed.union(earlier.select(*changed.columns))))
 
 
 class DailyCoverageJob(_ResolvingJob):
@@ -98,14 +105,16 @@ class FirstCitationsJob(StreamJob):
 
     def result(self) -> DataFrame:
         """The alert log: ``citing_br_id`` and ``cited_br_id``."""
-        return self.spark.read.schema("citing_br_id STRING, cited_br_id STRING").parquet(f"{self.work_dir}/alerts")
+        return self._read(ALERTS)
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        alerts = _between_different_works(stream).select("citing_br_id", "cited_br_id").dropDuplicates()
-        return alerts.writeStream.format("parquet").option("path", f"{self.work_dir}/alerts")
+    def _prepare(self, stream: DataFrame) -> DataFrame:
+        return _track(between_different_works(stream), ["citing_br_id", "cited_br_id"])
 
+    def _write_batch(self, store: BatchStore, batch_no: int, batch: DataFrame) -> None:
+        store.write(ALERTS, batch_no, batch.where("is_new").drop("is_new"))
 
-class TrendingWorksJob(StoringJob):
+
+class TrendingWorksJob(StreamJob):
     """Flags the weeks in which a work has ``min_citers`` citers, and more than in the ``weeks_before`` together."""
 
     def __init__(self, spark: SparkSession, work_dir: str, min_citers: int = 3, weeks_before: int = 4) -> None:
@@ -115,26 +124,29 @@ class TrendingWorksJob(StoringJob):
 
     def result(self) -> DataFrame:
         """Per flag: ``cited_br_id``, ``week_start`` (a Monday, UTC), ``n_citers`` and ``n_previous``."""
-        return self._read(TREND_FLAGS).where("is_trending").drop("is_trending")
+        return self._read(TREND_FLAGS).where("n_citers > n_previous")
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        dated = _between_different_works(stream.where(F.col("recorded_at").isNotNull()))
-        citers = dated.select("cited_br_id", utc_week("recorded_at").alias("week_start"), "citing_br_id")
-        return citers.dropDuplicates().groupBy(*WEEKLY_CITERS.keys).agg(F.count("*").alias("n_citers"))
+        dated = between_different_works(stream.where(F.col("recorded_at").isNotNull()))
+        weekly = dated.withColumn("week_start", utc_week("recorded_at"))
+        return _track(weekly, ["cited_br_id", "week_start", "citing_br_id"])
 
     def _write_batch(self, store: BatchStore, batch_no: int, batch: DataFrame) -> None:
-        """Judge the weeks of the works in this batch again. A late link can raise a flag or revoke a later one."""
-        changed = store.write(WEEKLY_CITERS, batch_no, batch)
-        earlier = store.read(WEEKLY_CITERS, matching=changed.select("cited_br_id").distinct())
-        weeks = last_row_per_key(earlier.union(changed).repartition("cited_br_id"), WEEKLY_CITERS.keys, [BATCH_NO])
+        """Judge the weeks that this batch bears on again. A late link can raise a flag or revoke a later one."""
+        gains = batch.where("is_new").groupBy(*TREND_FLAGS.keys).agg(F.count("*").alias("n_citers"))
+        gained = store.write(WEEKLY_CITERS, batch_no, gains)
+        earlier = store.read(WEEKLY_CITERS, matching=gained.select("cited_br_id").distinct())
+        weeks = (
+            earlier.union(gained)
+            .repartition("cited_br_id")
+            .groupBy(*TREND_FLAGS.keys)
+            .agg(F.sum("n_citers").alias("n_citers"), F.expr(f"bool_or(batch_no = {batch_no}) AS changed"))
+        )
 
         # A work has at most one row per week. Counts never fall, so a week below the minimum was never flagged.
         of_work = Window.partitionBy("cited_br_id").orderBy(F.unix_date("week_start"))
         days = 7 * self._weeks_before
-        judged = weeks.withColumns(
-            {
-                "n_previous": F.coalesce(F.sum("n_citers").over(of_work.rangeBetween(-days, -1)), F.lit(0)),
-                BATCH_NO: F.max(BATCH_NO).over(of_work.rangeBetween(-days, 0)),
-            }
-        ).where((F.col(BATCH_NO) == batch_no) & (F.col("n_citers") >= self._min_citers))
-        store.write(TREND_FLAGS, batch_no, judged.withColumn("is_trending", F.col("n_citers") > F.col("n_previous")))
+        n_previous = F.coalesce(F.sum("n_citers").over(of_work.rangeBetween(-days, -1)), F.lit(0))
+        changed = F.bool_or("changed").over(of_work.rangeBetween(-days, 0))
+        judged = weeks.withColumns({"n_previous": n_previous, "changed": changed})
+        store.write(TREND_FLAGS, batch_no, judged.where(f"changed AND n_citers >= {self._min_citers}").drop("changed"))

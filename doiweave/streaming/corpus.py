@@ -9,7 +9,7 @@ from doiweave.plans.updates import LiveCorpus
 from doiweave.scratch import materialize
 from doiweave.sinks.batch_store import REJECTED_INPUT, BatchStore, StoredTable
 from doiweave.sources.corpus import STORED_TABLES, corpus_from_rows, load_identifiers, load_resources
-from doiweave.streaming.base import StoringJob
+from doiweave.streaming.base import StreamJob
 
 ID_DOI_MAP = StoredTable(
     "id-doi-map", "id STRING, doi STRING, file_path STRING, node_pos INT", ("id",), order=("file_path", "node_pos")
@@ -27,7 +27,7 @@ MANIFEST = StoredTable(
 FAILED_PAGES = StoredTable("failed-pages", "page_id BIGINT, url STRING, name STRING, reason STRING")
 
 
-class _JsonFileJob(StoringJob):
+class _JsonFileJob(StreamJob):
     def rejects(self) -> DataFrame:
         """The bad files and nodes met so far. They never stop the stream."""
         return self._read(REJECTED_INPUT)
@@ -69,7 +69,7 @@ class BrLinksJob(_JsonFileJob):
         )
 
 
-class DoiCitationLinksJob(StoringJob):
+class DoiCitationLinksJob(StreamJob):
     """Maintains the DOI citation table while citations, identifier links and DOI statements arrive in any order.
 
     A citation waits in the store until both ends have a DOI, and is rewritten or removed when a DOI changes.
@@ -91,7 +91,7 @@ class DoiCitationLinksJob(StoringJob):
         LiveCorpus(store).write_batch(batch_no, arrived.as_stored())
 
 
-class ReleaseWatchJob(StoringJob):
+class ReleaseWatchJob(StreamJob):
     """Keeps each site's newest downloadable files on record, from a stream of fetched download pages.
 
     A page that does not resolve is reported and changes nothing, and a late page never replaces a newer one.

@@ -99,7 +99,7 @@ def rows(result: DataFrame | pa.Table) -> list[tuple]:
 def bag(result: DataFrame | pa.Table | Iterable[tuple]) -> Counter:
     """Rows without their order but with their repeats; floats count to nine digits."""
     plain = rows(result) if isinstance(result, DataFrame | pa.Table) else map(_plain, result)
-    return Counter(tuple(float(f"{value:.9g}") if isinstance(value, float) else value for value in row) for row in plain)
+    return Counter(tuple(float(f"{cell:.9g}") if isinstance(cell, float) else cell for cell in row) for row in plain)
 
 
 def sql_result(name: str, data_dir: str) -> pa.Table:

@@ -16,7 +16,7 @@ DATASETS = {"identifiers (id)": "corpus_id.zip", "bibliographic resources (br)":
 def resolve(id_dois: Iterable[tuple], id_links: Iterable[tuple], citations: Iterable[tuple]) -> list[tuple]:
     current = dict(id_dois)
     dois = dict((resource, current[identifier]) for resource, identifier in id_links if current.get(identifier))
-    return [(dois[source], title, dois[target]) for source, title, target in citations if {source, target} <= dois.keys()]
+    return [(dois[a], title, dois[b]) for a, title, b in citations if {a, b} <= dois.keys()]
 
 
 def _loads(text: str | bytes | None):

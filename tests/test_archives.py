@@ -10,7 +10,7 @@ from doiweave.session import overriding
 from doiweave.sources import archives
 from doiweave.sources.large_files import PIECE_BYTES_SETTING
 from tests.support import file_models
-from tests.support.data import bag, rows, table_rows, write_files, zipped
+from tests.support.data import add_rows, bag, rows, table_rows, write_files, zipped
 
 
 def expand(spark, contents):
@@ -67,6 +67,23 @@ def test_large_archives_are_shared_among_tasks_and_still_count_whole(spark, tmp_
     assert shared.where("member LIKE 'd/%'").selectExpr("spark_partition_id()").distinct().count() > 4
 
 
+def test_the_inventory_shows_archives_that_would_add_nothing(spark, tmp_path):
+    downloads = {
+        "ready.zip": zipped([("1/1.json", "{}"), ("index.json", "{}")]),
+        "sliced.zip": zipped([("corpus.1.dar", "abc")]),
+        "hollow.zip": zipped([]),
+        "page.zip": b"<html>",
+        "unfinished.zip.part": b"",
+    }
+    data_dir = add_rows(tmp_path, zip_archives=[(path, None, None, content) for path, content in downloads.items()])
+    assert sorted(rows(extraction.archive_inventory(spark, data_dir))) == [
+        ("hollow.zip", 0, 0, 0, "no_data"),
+        ("page.zip", 0, 0, 0, "not_a_zip"),
+        ("ready.zip", 1, 0, 4, "ready"),
+        ("sliced.zip", 0, 1, 3, "needs_unpacking"),
+    ]
+
+
 def test_a_rerun_replaces_earlier_members_and_a_strict_one_keeps_them_on_failure(spark, tmp_path):
     downloads, output = tmp_path / "downloads", str(tmp_path / "out")
     write_files(downloads, {"r1/a.zip": zipped([("old", "1")]), "r1/notes.txt": "not an archive"})
@@ -89,7 +106,8 @@ def test_queries_on_sample_data(spark, sample_data):
         for name, data in (file_models.unzip(content) or {}).items()
     ]
     assert bag(extraction.scan_zip_members(spark, sample_data)) == bag(members)
-    assert bag(resolution.zip_to_doi_citation_links(spark, sample_data)) == bag(file_models.links_in_archives(downloads))
+    links = file_models.links_in_archives(downloads)
+    assert bag(resolution.zip_to_doi_citation_links(spark, sample_data)) == bag(links)
 
     archived_nodes = [
         (path, pos, *(file_models.as_text(node.get(field)) for field in ("iri", "type", "id")))

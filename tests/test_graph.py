@@ -135,7 +135,7 @@ def test_a_work_with_a_third_of_all_edges_is_spread_without_loss(spark, tmp_path
 
 
 def test_shared_dois_chain_resources_into_one_work(spark, tmp_path):
-    spellings = [(f"{side}{n}", doi.format(n)) for n in range(40) for side, doi in (("l", "doi {}"), ("r", " DOI {}\t"))]
+    spellings = [row for n in range(40) for row in ((f"l{n}", f"doi {n}"), (f"r{n}", f" DOI {n}\t"))]
     statements = [*spellings, ("blank", " "), ("accent", "É"), ("small accent", "é"), ("moved", "doi 0"), ("moved", "")]
     chain = [(f"chain {n}", identifier) for n in range(40) for identifier in (f"l{n}", f"r{n + 1}")]
     alone = list(zip("abcdef", ["blank", "blank", "accent", "small accent", "moved", None]))

@@ -13,7 +13,8 @@ import pytest
 
 from doiweave.learning.embeddings import nearest_works
 from doiweave.learning.recommendations import recommend_references
-from doiweave.queries import learning
+from doiweave.operators.metrics import field_normalised_impact
+from doiweave.queries import inputs, learning
 from tests.support.data import add_graph, add_rows, day, rows, sql_result, table_rows
 from tests.support.graph_models import Graph
 
@@ -130,12 +131,21 @@ def test_works_cite_within_their_topic(spark, sample_data):
     topic = {br_id: topic for br_id, _, topic in assigned}
     assert set(topic.values()) <= set(range(30))
 
-    ends = [(topic[citing], topic[cited]) for citing, cited in citation_pairs(sample_data) if {citing, cited} <= topic.keys()]
+    ends = [(topic[a], topic[b]) for a, b in citation_pairs(sample_data) if {a, b} <= topic.keys()]
     citing, cited = (Counter(side) for side in zip(*ends))
     chance = sum(citing[number] * cited[number] for number in citing) / len(ends) ** 2
     assert fmean(a == b for a, b in ends) > chance + 0.3
 
 
+def test_impact_is_relative_to_works_of_the_same_topic_and_month(spark, tmp_path):
+    links = [("a", "", "b", day(0)), ("a", "", "b", day(50)), ("b", "", "b", day(1)), ("c", "", "b", day(2))]
+    links += [("d", "", "c", day(40)), ("undated", "", "a", None)]
+    citations = inputs.citation_rows(spark, add_rows(tmp_path, br_citation_rows=links))
+    topics = spark.createDataFrame([("a", 0), ("b", 0), ("c", 1), ("d", 0), ("undated", 0)], "br_id STRING, topic INT")
+    impact = field_normalised_impact(citations, topics).select("br_id", "n_citers", "impact")
+    assert sorted(rows(impact)) == [("a", 1, 0.5 / 0.75), ("b", 2, 1 / 0.75), ("c", 1, 1.0), ("d", 0, None)]
+
+
 def test_embeddings_tell_held_out_links_from_random_pairs(spark, sample_data, tmp_path):
     rng = random.Random(4)
     pairs = sorted(citation_pairs(sample_data))

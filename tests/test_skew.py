@@ -94,7 +94,8 @@ def test_elements_that_every_set_holds_cause_no_pairs(spark):
 
 
 def test_matches_under_several_titles_count_once(spark, tmp_path):
-    titles = {"r1": "AB", "r2": "A", "r3": "BC", "r4": "A", "other": "D", "u1": "ABC", "u2": "ABC", "u3": "B", "u4": "AD"}
+    titles = {"r1": "AB", "r2": "A", "r3": "BC", "r4": "A", "other": "D"}
+    titles |= {"u1": "ABC", "u2": "ABC", "u3": "B", "u4": "AD"}
     data_dir = add_rows(
         tmp_path,
         id_doi_rows=[(1, "r", "10.1/x"), (2, "o", "10.1/y")],

@@ -20,7 +20,9 @@ def lopsided_data(tmp_path_factory) -> str:
 
     def pick(prefix: str, n: int, *odd: str | None) -> str | None:
         draw = rng.random()
-        return f"{prefix}0" if draw < 0.33 else rng.choice(odd) if odd and draw > 0.95 else f"{prefix}{rng.randrange(n)}"
+        if odd and draw > 0.95:
+            return rng.choice(odd)
+        return f"{prefix}{0 if draw < 0.33 else rng.randrange(n)}"
 
     def doi() -> str | None:
         return pick(f"10.{rng.choice([1000, 1000, 2000])}/w", 600, None, "", " ", "DOI:10.1000/W1", "007", "10.1000/é")

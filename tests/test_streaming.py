@@ -1,5 +1,6 @@
 """The streaming jobs over several batches, in shuffled order, with stops and restarts."""
 
+import os
 import random
 from contextlib import nullcontext
 
@@ -52,7 +53,7 @@ def test_an_alert_is_never_repeated_or_rewritten(spark, tmp_path):
     job = FirstCitationsJob(spark, f"{tmp_path}/job")
     first = [("a", "x", "b", None), ("a", "y", "b", day(0)), ("a", "", "a"), ("a", "", None), ("", "", "b")]
     job.catch_up(stream_table(spark, add_rows(tmp_path, br_citation_rows=first), "br_citation_rows"))
-    log = {path: path.read_bytes() for path in tmp_path.glob("job/alerts/*.parquet")}
+    log = {path: path.read_bytes() for path in tmp_path.glob("job/alerts/*/*.parquet")}
 
     later = [("a", "z", "b", day(400)), ("b", "", "a", day(-400))]
     alerts = job.catch_up(stream_table(spark, add_rows(tmp_path, br_citation_rows=later), "br_citation_rows"))
@@ -72,7 +73,7 @@ def test_late_links_raise_and_revoke_trend_flags(spark, tmp_path):
     assert deliver(("bz", 0)) == [(day(0).date(), 3, 0), (day(70).date(), 3, 0)]
 
 
-def test_the_last_file_by_path_wins_even_if_it_arrived_first(spark, tmp_path):
+def test_the_last_file_by_path_wins_whenever_it_arrives_and_however_old_it_is(spark, tmp_path):
     def stating(**dois):
         return document(*({"iri": key, "type": "doi", "id": doi} for key, doi in dois.items()))
 
@@ -81,6 +82,7 @@ def test_the_last_file_by_path_wins_even_if_it_arrived_first(spark, tmp_path):
     job.catch_up(stream_text_files(spark, f"{tmp_path}/in/*.json"))
     # The last file is damaged on purpose.
     write_files(tmp_path, {"in/10.json": stating(a="late"), "in/3.json": stating(b="new"), "in/4.json": "{"})
+    os.utime(tmp_path / "in/3.json", (0, day(0).timestamp()))
     current = job.catch_up(stream_text_files(spark, f"{tmp_path}/in/*.json", files_per_batch=2))
     assert bag(current) == bag([("a", "", f"file:{tmp_path}/in/2.json"), ("b", "new", f"file:{tmp_path}/in/3.json")])
     assert rows(job.rejects()) == [("id", f"file:{tmp_path}/in/4.json", -1, "json")]
