@@ -7,6 +7,8 @@ that was just aggregated by its key does not, and streams and graph iterations r
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from doiweave.session import shuffle_partitions
 # The sample only decides how rows are spread over tasks; every row is joined whatever it shows.
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 10
-_MAX_HOT_KEYS = 256
+_MAX_KEYS = 10_000
 _PIECES_PER_PARTITION = 4
 
 
@@ -44,10 +46,12 @@ class HotKeys:
         if fits_broadcast(rows):
             return cls(tuple(keys), {})
         sample = rows.sample(_SAMPLE_FRACTION, seed=0).select(F.xxhash64(*keys).alias("key"))
-        counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
-        per_partition = counts.pop(None, 0) / shuffle_partitions(rows.sparkSession)
+        partitions = shuffle_partitions(rows.sparkSession)
+        # The rollup adds the sample's size, under a null key.
+        counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(1 + min(2 * partitions, _MAX_KEYS)))
+        per_partition = counts.pop(None, 0) / partitions
         pieces = {
-            key: math.ceil(_PIECES_PER_PARTITION * count / per_partition)
+            key: 2 ** math.ceil(math.log2(_PIECES_PER_PARTITION * count / per_partition))
             for key, count in counts.items()
             if count >= max(_MIN_SAMPLED_ROWS, per_partition / 2)
         }
@@ -58,11 +62,15 @@ class HotKeys:
         """The columns to join on besides the keys."""
         return [self.salt_column] if self.pieces else []
 
+    @cached_property
     def _n_pieces(self) -> Column:
-        key = F.xxhash64(*self.keys)
-        hashes = F.lit(list(self.pieces)).cast("array<bigint>")
-        by_hash = F.map_from_arrays(hashes, F.lit(list(self.pieces.values())))
-        return F.when(key.isin(*self.pieces), by_hash[key]).otherwise(1)
+        """The numbers of pieces are powers of two, so a few set lookups cover any number of hot keys."""
+        key = f"xxhash64({', '.join(f'`{name}`' for name in self.keys)})"
+        cases = (
+            f"WHEN {key} IN ({', '.join(map(str, hashes))}) THEN {n_pieces}"
+            for n_pieces, hashes in groupby(sorted(self.pieces, key=self.pieces.get), self.pieces.get)
+        )
+        return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
 
     def scatter(self, rows: DataFrame, by: Column | None = None) -> DataFrame:
         """Assign each row of a hot key to one of its pieces, according to the integer ``by``.
@@ -73,14 +81,14 @@ class HotKeys:
         if not self.pieces:
             return rows
         by = F.xxhash64(F.spark_partition_id(), *rows.columns) if by is None else by
-        n_pieces = self._n_pieces()
+        n_pieces = self._n_pieces
         return rows.withColumn(self.salt_column, F.when(n_pieces > 1, F.pmod(by, n_pieces).cast("int")).otherwise(0))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Copy each row of a hot key to all of its pieces."""
         if not self.pieces:
             return rows
-        return rows.withColumn(self.salt_column, F.explode(F.sequence(F.lit(0), self._n_pieces() - 1)))
+        return rows.withColumn(self.salt_column, F.explode(F.sequence(F.lit(0), self._n_pieces - 1)))
 
 
 def _as_list(on: str | Sequence[str]) -> list[str]:

@@ -16,20 +16,20 @@ from doiweave.session import is_local
 _written_in_block: ContextVar[list[str]] = ContextVar("written_in_block")
 
 
-def _checkpoint_dir(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
+def _shared_folder(spark: SparkSession) -> str:
+    """The folder in ``spark.checkpoint.dir``, ready for checkpoints. Only a local session may leave it unset."""
     context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
         if not shared and not is_local(spark):
             raise ConfigurationError("Set spark.checkpoint.dir to a folder that all executors can reach.")
         context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="doiweave-"))
-    return context.getCheckpointDir()
+    return shared or context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path in the shared scratch folder."""
-    return f"{_checkpoint_dir(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_shared_folder(spark)}/doiweave-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -70,7 +70,7 @@ def materialize_counted(rows: DataFrame, label: str, where: Column | None = None
 
 def checkpoint(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """Cut the lineage of an iteration's state, keeping its partitioning, and aggregate ``measures`` on the way."""
-    _checkpoint_dir(rows.sparkSession)
+    _shared_folder(rows.sparkSession)
     if not measures:
         return rows.checkpoint(), {}
     observation = Observation()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from doiweave.operators.joins import estimated_bytes
 from doiweave.operators.keyed import union_all
+from doiweave.session import overriding
 from doiweave.sources.tables import FILES_PER_BATCH, arrivals
 
 # What a job takes as input: a path pattern, or a file set that is already a DataFrame.
@@ -23,8 +24,9 @@ NOT_UTF8 = "not_utf8"
 _BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _FILE_SET_SCHEMA = "file_path STRING, modified_at TIMESTAMP, content BINARY"
 
-# Spark does not cut a scan into smaller pieces than this.
+# By default Spark does not cut a scan into smaller pieces than this.
 _SMALLEST_SPLIT_BYTES = 4 << 20
+_MIN_LISTING_TASKS = 16
 
 
 def _as_file_set(scan: DataFrame) -> DataFrame:
@@ -47,8 +49,11 @@ def read_binary_files(
     ``.`` are hidden. Files above ``max_bytes`` are not read, only marked as ``oversized``. ``options`` go to
     Spark's binary file source.
     """
+    # By default Spark starts one task per matched file only to look up its size.
+    listing_tasks = str(max(_MIN_LISTING_TASKS, spark.sparkContext.defaultParallelism))
     try:
-        scan = spark.read.format("binaryFile").options(**options).load(pattern)
+        with overriding(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
+            scan = spark.read.format("binaryFile").options(**options).load(pattern)
     except AnalysisException as error:
         if allow_empty and error.getCondition() == "PATH_NOT_FOUND":
             return spark.createDataFrame([], _FILE_SET_SCHEMA).withColumn(OVERSIZED, F.lit(False))

@@ -1,7 +1,11 @@
 import os
+import threading
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
+from doiweave.queries.registry import QUERIES
 from doiweave.session import build_session, overriding
 
 
@@ -32,6 +36,25 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture(scope="module")
+def start_queries(spark, request):
+    """Start the queries that a test is selected for, a few at a time and each thread on a session of its own."""
+    own = threading.local()
+
+    def run(name: str, data_dir: str):
+        if not hasattr(own, "session"):
+            own.session = spark.newSession()
+        return QUERIES[name](own.session, data_dir).toArrow()
+
+    def start(test: Callable, data_dir: str) -> dict[str, Future]:
+        names = [item.callspec.params["name"] for item in request.session.items if item.function is test]
+        return {name: pool.submit(run, name, data_dir) for name in names}
+
+    pool = ThreadPoolExecutor(4)
+    yield start
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"

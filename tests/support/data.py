@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from doiweave.queries.registry import QUERIES, plain_sql
+from doiweave.queries.registry import plain_sql
 from doiweave.sources.tables import SCHEMAS
 
 _ARROW_TYPES = {
@@ -108,10 +108,3 @@ def sql_result(name: str, data_dir: str) -> pa.Table:
         for table in SCHEMAS:
             connection.register(table, pq.read_table(f"{data_dir}/{table}.parquet"))
         return connection.sql(plain_sql(name)).to_arrow_table()
-
-
-def assert_agrees_with_sql(spark, name: str, data_dir: str) -> None:
-    result, expected = QUERIES[name](spark, data_dir), sql_result(name, data_dir)
-    assert expected.num_rows, "the input does not exercise this query"
-    assert result.columns == expected.column_names
-    assert bag(result) == bag(expected)

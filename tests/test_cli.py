@@ -4,6 +4,7 @@ from urllib.parse import urlparse
 import pytest
 
 from doiweave.cli import COMMANDS, build_parser, main
+from doiweave.scratch import scratch_path
 from doiweave.sources.csv_files import DOI_CITATION_LINKS, read_csv_table
 from tests.support.data import bag, sql_result, write_files
 from tests.support.small_release import BR_FILES, DOI_LINKS, ID_FILES
@@ -17,12 +18,12 @@ def test_every_command_explains_itself(command, capsys):
 
 
 def test_a_job_leaves_its_output_and_no_scratch_tables(spark, tmp_path):
-    scratch = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
-    before = set(scratch.iterdir())
+    scratch = Path(urlparse(scratch_path(spark, "table")).path).parent
+    before = set(scratch.glob("*"))
     write_files(tmp_path, ID_FILES | BR_FILES)
     assert main(["from-json", f"{tmp_path}/corpus_id/*/*.json", f"{tmp_path}/corpus_br/*/*.json", str(tmp_path)]) == 0
     assert bag(read_csv_table(spark, str(tmp_path), DOI_CITATION_LINKS)) == bag(DOI_LINKS)
-    assert set(scratch.iterdir()) <= before
+    assert set(scratch.iterdir()) == before
 
 
 def test_a_refused_input_gives_a_failing_exit_code(spark, tmp_path, caplog):

@@ -5,10 +5,10 @@ from tests.support.data import add_rows, rows
 
 
 @pytest.fixture(scope="module")
-def empty_tables(tmp_path_factory) -> str:
-    return add_rows(tmp_path_factory.mktemp("empty"))
+def results(start_queries, tmp_path_factory):
+    return start_queries(test_empty_tables_give_an_empty_result, add_rows(tmp_path_factory.mktemp("empty")))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_an_empty_result(spark, empty_tables, name):
-    assert rows(QUERIES[name](spark, empty_tables)) == ([(0, 0)] if name == "map_key_counts" else [])
+def test_empty_tables_give_an_empty_result(results, name):
+    assert rows(results[name].result()) == ([(0, 0)] if name == "map_key_counts" else [])

@@ -2,15 +2,28 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from doiweave.queries.registry import QUERIES, plain_sql
-from tests.support.data import add_rows, assert_agrees_with_sql, day
+from tests.support.data import add_rows, bag, day, sql_result
+
+
+def assert_agrees_with_sql(result: pa.Table, name: str, data_dir: str) -> None:
+    expected = sql_result(name, data_dir)
+    assert expected.num_rows, "the input does not exercise this query"
+    assert result.column_names == expected.column_names
+    assert bag(result) == bag(expected)
+
+
+@pytest.fixture(scope="module")
+def results(start_queries, sample_data):
+    return start_queries(test_on_sample_data, sample_data)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if plain_sql(name)])
-def test_on_sample_data(spark, sample_data, name):
-    assert_agrees_with_sql(spark, name, sample_data)
+def test_on_sample_data(results, sample_data, name):
+    assert_agrees_with_sql(results[name].result(), name, sample_data)
 
 
 @pytest.fixture(scope="module")
@@ -62,4 +75,4 @@ def lopsided_data(tmp_path_factory) -> str:
     ],
 )
 def test_on_lopsided_data_without_broadcasts(spark, lopsided_data, name):
-    assert_agrees_with_sql(spark, name, lopsided_data)
+    assert_agrees_with_sql(QUERIES[name](spark, lopsided_data).toArrow(), name, lopsided_data)
