@@ -17,23 +17,20 @@ TEST_SIXTEENTHS = 3
 
 # A word's evidence is shrunk as if it had also been seen in this many titles that say nothing.
 _PRIOR_TITLES = 10
-_REGISTRANTS_PER_WORD = 3
+
+# Taken off every weight, as in a lasso. A word's probabilities add up to 1, so at most 20 of its weights remain.
+_PENALTY = 0.05
 
 
 def fit_word_weights(training: DataFrame, n_titles: int) -> DataFrame:
-    """Per ``word``, the registrants it speaks for most; ``weight`` is how far it raises their probability."""
+    """Per ``word``, the registrants that it speaks for; ``weight`` is how far it raises their probability."""
     counts = materialize(with_each_word(training).groupBy("word", "registrant").count(), "word-counts")
     priors = training.groupBy("registrant").agg((F.count("*") / n_titles).alias("prior"))
-    of_word = Window.partitionBy("word")
-    n_word = F.sum("count").over(of_word)
-    weight = (F.col("count") - n_word * F.col("prior")) / (n_word + _PRIOR_TITLES)
-    return (
-        lookup_join(counts, priors, "registrant")
-        .withColumn("weight", weight)
-        .withColumn("rank", F.row_number().over(of_word.orderBy(F.desc("weight"), "registrant")))
-        .where(f"rank <= {_REGISTRANTS_PER_WORD} AND weight > 0")
-        .select("word", "registrant", "weight")
-    )
+    # The window holds at most one row per registrant.
+    n_word = F.sum("count").over(Window.partitionBy("word"))
+    weight = (F.col("count") - n_word * F.col("prior")) / (n_word + _PRIOR_TITLES) - _PENALTY
+    weights = lookup_join(counts, priors, "registrant").select("word", "registrant", weight.alias("weight"))
+    return weights.where("weight > 0")
 
 
 def apply_word_weights(titles: DataFrame, weights: DataFrame) -> DataFrame:

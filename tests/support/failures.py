@@ -2,6 +2,7 @@
 
 from unittest import mock
 
+from doiweave.scratch import checkpoint
 from doiweave.sinks.batch_store import BatchStore
 
 
@@ -23,3 +24,17 @@ def stopping_after_commit():
         raise Stop
 
     return mock.patch.object(BatchStore, "commit", commit_and_stop)
+
+
+def losing_executors_at_every_checkpoint(spark):
+    """After each checkpoint of a graph iteration, all cached blocks and all shuffle output are gone."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+
+    def checkpoint_and_lose(*arguments, **measures):
+        result = checkpoint(*arguments, **measures)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for rdd_id in spark.sparkContext._jsc.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(rdd_id, True)
+        return result
+
+    return mock.patch("doiweave.graph.routes.checkpoint", side_effect=checkpoint_and_lose)

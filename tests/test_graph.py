@@ -10,6 +10,7 @@ from doiweave.graph.model import DoiGraph, name_groups
 from doiweave.queries import graph as graph_queries
 from doiweave.sources.corpus import read_corpus
 from tests.support.data import add_graph, add_rows, bag, rows
+from tests.support.failures import losing_executors_at_every_checkpoint
 from tests.support.graph_models import Graph
 
 HUB = "10.0/hub"
@@ -98,6 +99,13 @@ def test_generations(graph, origin, expected_origin):
     assert bag(paths.citation_generations(graph, origin)) == bag(MODEL.generations(expected_origin))
 
 
+def test_an_iteration_survives_losing_everything_that_executors_hold(spark, graph):
+    with losing_executors_at_every_checkpoint(spark) as losses:
+        reached = paths.citation_generations(graph)
+    assert losses.call_count > 1
+    assert bag(reached) == bag(MODEL.generations(HUB))
+
+
 def test_reach_is_close_to_the_true_neighbourhood(graph):
     estimates = by_first_column(paths.citation_reach(graph))
     assert estimates.keys() == {cited for _, cited in MODEL.edges}
