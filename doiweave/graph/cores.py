@@ -36,13 +36,15 @@ def _settle_band(neighbours: DataFrame, n_edges: int, lowest: int, highest: int)
 def core_numbers(graph: DoiGraph, band_width: int = 11) -> DataFrame:
     """``doi``, ``degree`` and the exact ``core_number`` of each DOI on an edge, ignoring direction."""
     neighbours, n_edges = graph.neighbours()
-    findings = [gather(neighbours, "count(*) AS degree").withColumn("core", F.lit(1))]
+    findings = [gather(neighbours, "count(*) AS degree")]
     lowest = 1
-    while n_edges:
+    while True:
         highest = lowest + band_width
         findings.append(_settle_band(neighbours, n_edges, lowest, highest))
         deeper = materialize(findings[-1].where(F.col("core") == highest).select("vertex"), "deeper-vertices")
         neighbours, n_edges = materialize_counted(attach_to_edges(neighbours, deeper, "left_semi"), "neighbours")
-        lowest = n_edges and gather(neighbours, "count(*) AS degree").agg(F.min("degree")).first()[0]
+        if not n_edges:
+            break
+        lowest = gather(neighbours, "count(*) AS degree").agg(F.min("degree")).first()[0]
     per_vertex = union_all(findings).groupBy("vertex")
     return graph.with_doi(per_vertex.agg(F.max("degree").alias("degree"), F.max("core").alias("core_number")))

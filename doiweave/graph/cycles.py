@@ -22,7 +22,9 @@ from doiweave.scratch import materialize, materialize_counted
 # A part with at most this many edges is finished inside a task.
 MAX_TASK_EDGES = 200_000
 
-_WORTH_TRIMMING_AGAIN = 0.85
+# Trimming goes on while a pass removes more than this share of the edges.
+_WORTH_TRIMMING = 0.15
+
 _STEPS_PER_SHORTCUT = 5
 
 
@@ -31,7 +33,7 @@ def _trim(edges: DataFrame, n_edges: int) -> tuple[DataFrame, int]:
     while True:
         inner = materialize(vertex_degrees(edges).where("n_in > 0 AND n_out > 0").select("vertex"), "inner-vertices")
         edges, n_left = materialize_counted(attach_to_edges(edges, inner, "left_semi"), "trimmed-edges")
-        if n_left >= _WORTH_TRIMMING_AGAIN * n_edges or n_left <= MAX_TASK_EDGES:
+        if n_edges - n_left <= _WORTH_TRIMMING * n_edges or n_left <= MAX_TASK_EDGES:
             return edges, n_left
         n_edges = n_left
 
@@ -59,30 +61,34 @@ def _reach_labels(edges: DataFrame, n_edges: int, seed: int) -> DataFrame:
     return both_images.agg(F.expr("max(label) AS ancestor"), F.expr("~min(label) AS descendant"))
 
 
+def _edges_within_parts(edges: DataFrame, n_edges: int, seed: int) -> DataFrame:
+    """The edges whose ends agree, with their ``part``, and with a ``label`` if that part is a component."""
+    labelled = attach_to_edges(edges, materialize(_reach_labels(edges, n_edges, seed), "parts"))
+    return labelled.where("src_ancestor = dst_ancestor AND src_descendant = dst_descendant").selectExpr(
+        "src",
+        "dst",
+        "xxhash64(src_ancestor, src_descendant) AS part",
+        "IF(src_ancestor = src_descendant, src_ancestor, NULL) AS label",
+    )
+
+
+def _finish_in_tasks(small_parts: DataFrame, n_edges: int) -> DataFrame:
+    n_tasks = max(small_parts.sparkSession.sparkContext.defaultParallelism, math.ceil(n_edges / MAX_TASK_EDGES))
+    shared_out = small_parts.withColumn("task", F.pmod("part", F.lit(n_tasks)))
+    return shared_out.groupBy("task").applyInArrow(strong_labels, "vertex BIGINT, label BIGINT")
+
+
 def strong_components(edges: DataFrame, n_edges: int, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
     """``vertex`` and its component's ``label`` for every vertex that lies on a directed cycle."""
     found = []
     for seed in itertools.count():
-        edges, n_edges = _trim(edges, n_edges)
-        labelled = attach_to_edges(edges, materialize(_reach_labels(edges, n_edges, seed), "parts"))
-        inside, n_edges = materialize_counted(
-            labelled.where("src_ancestor = dst_ancestor AND src_descendant = dst_descendant").selectExpr(
-                "src",
-                "dst",
-                "IF(src_ancestor = src_descendant, src_ancestor, NULL) AS label",
-                "xxhash64(src_ancestor, src_descendant) AS part",
-            ),
-            "edges-in-parts",
-        )
+        inside, n_inside = materialize_counted(_edges_within_parts(*_trim(edges, n_edges), seed), "edges-in-parts")
         found.append(inside.where("label IS NOT NULL").selectExpr("src AS vertex", "label").distinct())
 
         undecided = inside.where("label IS NULL").drop("label")
-        large, n_large = materialize_counted(
-            undecided.groupBy("part").count().where(F.col("count") > max_task_edges).select("part"), "large-parts"
-        )
-        n_tasks = max(edges.sparkSession.sparkContext.defaultParallelism, math.ceil(n_edges / MAX_TASK_EDGES))
-        small = lookup_join(undecided, large, "part", "left_anti").withColumn("part", F.pmod("part", F.lit(n_tasks)))
-        found.append(small.groupBy("part").applyInArrow(strong_labels, "vertex BIGINT, label BIGINT"))
+        sizes = undecided.groupBy("part").count()
+        large, n_large = materialize_counted(sizes.where(F.col("count") > max_task_edges), "large-parts")
+        found.append(_finish_in_tasks(lookup_join(undecided, large, "part", "left_anti"), n_inside))
         if not n_large:
             return materialize(union_all(found), "strong-components")
         edges, n_edges = materialize_counted(lookup_join(undecided, large, "part", "left_semi").drop("part"), "edges")

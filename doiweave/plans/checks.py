@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from doiweave.operators.keyed import union_all
 from doiweave.sinks.rejects import fail_on_any
 from doiweave.sources import csv_files, json_nodes
-from doiweave.sources.csv_files import EXTRACTED_TABLES, as_csv_files
+from doiweave.sources.csv_files import as_csv_files
+from doiweave.sources.csv_tables import EXTRACTED_TABLES
 from doiweave.sources.files import Files, as_text_files
 
 

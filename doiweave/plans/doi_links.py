@@ -18,7 +18,8 @@ from doiweave.sinks.rejects import set_aside
 from doiweave.sinks.tables import write_csv_table
 from doiweave.sources import archives
 from doiweave.sources.corpus import load_release
-from doiweave.sources.csv_files import DOI_CITATION_LINKS, EXTRACTED_TABLES, as_csv_files, load_csv_files
+from doiweave.sources.csv_files import as_csv_files, load_csv_files
+from doiweave.sources.csv_tables import DOI_CITATION_LINKS, EXTRACTED_TABLES
 from doiweave.sources.files import Files, as_text_files
 
 log = logging.getLogger(__name__)

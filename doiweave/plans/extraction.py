@@ -14,7 +14,7 @@ from doiweave.sinks.rejects import set_aside
 from doiweave.sinks.tables import write_csv_table, write_table
 from doiweave.sources import archives
 from doiweave.sources.corpus import load_identifiers, load_resources
-from doiweave.sources.csv_files import BR_CITATION_LINKS, BR_ID_LINKS, ID_DOI_MAP
+from doiweave.sources.csv_tables import BR_CITATION_LINKS, BR_ID_LINKS, ID_DOI_MAP
 from doiweave.sources.files import Files, as_text_files
 
 MEMBERS_TABLE = "archive-members"

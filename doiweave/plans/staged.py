@@ -9,7 +9,7 @@ from doiweave import filesystem
 from doiweave.operators.resolve import Corpus
 from doiweave.plans import doi_links, extraction
 from doiweave.plans.doi_links import LoadReport
-from doiweave.sources.csv_files import (
+from doiweave.sources.csv_tables import (
     BR_CITATION_LINKS,
     BR_ID_LINKS,
     EXTRACTED_TABLES,

@@ -14,7 +14,7 @@ from doiweave.scratch import scratch_path
 from doiweave.sinks.rejects import set_aside
 from doiweave.sinks.tables import write_csv_table
 from doiweave.sources import archives, csv_files, json_nodes
-from doiweave.sources.csv_files import BR_CITATION_LINKS, BR_ID_LINKS, EXTRACTED_TABLES, ID_DOI_MAP, read_csv_table
+from doiweave.sources.csv_tables import BR_CITATION_LINKS, BR_ID_LINKS, EXTRACTED_TABLES, ID_DOI_MAP, read_csv_table
 from doiweave.sources.tables import read_table
 
 SCAN_JSON_GLOB_SQL = f"""{WITH_RELEASE}

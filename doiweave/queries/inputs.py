@@ -6,7 +6,7 @@ from doiweave.functions.paths import file_name, matches_glob
 from doiweave.graph.model import DoiGraph
 from doiweave.sources import json_nodes
 from doiweave.sources.corpus import read_corpus
-from doiweave.sources.csv_files import CsvTable
+from doiweave.sources.csv_tables import CsvTable
 from doiweave.sources.files import spread_for_parsing
 from doiweave.sources.tables import read_table
 

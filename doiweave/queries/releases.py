@@ -9,7 +9,7 @@ from doiweave.plans import releases
 from doiweave.queries import inputs
 from doiweave.queries.inputs import API_BASE
 from doiweave.scratch import scratch_path
-from doiweave.sources.csv_files import DOI_CITATION_LINKS, read_csv_table
+from doiweave.sources.csv_tables import DOI_CITATION_LINKS, read_csv_table
 from doiweave.sources.listing_html import first_table_rows
 
 

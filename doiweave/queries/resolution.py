@@ -11,7 +11,7 @@ from doiweave.queries import inputs
 from doiweave.queries.inputs import RELEASE_CTES, WITH_RELEASE, WITH_STORED_CORPUS, resolution_sql
 from doiweave.scratch import scratch_path
 from doiweave.sources.corpus import load_release, read_corpus
-from doiweave.sources.csv_files import DOI_CITATION_LINKS, EXTRACTED_TABLES, read_csv_table
+from doiweave.sources.csv_tables import DOI_CITATION_LINKS, EXTRACTED_TABLES, read_csv_table
 
 IDS_PER_PAGE = 100
 

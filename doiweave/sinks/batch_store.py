@@ -2,7 +2,10 @@
 
 A batch writes its own folder in each table and then one marker file. Readers only see batches with a marker, so
 a stop leaves all tables as they were, and a batch that is run again replaces its own unfinished folders. Nothing
-committed is ever rewritten: a batch costs what it changes, not what the table holds. One writer at a time.
+committed is ever changed: a batch costs what it changes, not what the table holds. One writer at a time.
+
+A folder is named after the first and last batch that it covers. Now and then the newest folders of a keyed table
+are merged into one that covers them all, which readers then take in their place.
 """
 
 from collections.abc import Mapping
@@ -14,15 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doiweave import filesystem
-from doiweave.operators.joins import lookup_join
+from doiweave.operators.joins import estimated_bytes, lookup_join
 from doiweave.operators.keyed import last_row_per_key
 from doiweave.session import run_concurrently
 from doiweave.sinks.tables import write_table
 
 BATCH_NO = "batch_no"
 
-_SNAPSHOT = "snapshot-"
-
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -39,13 +40,18 @@ class StoredTable:
 REJECTED_INPUT = StoredTable("rejects", "dataset STRING, file_path STRING, node_pos INT, reason STRING")
 
 
+def _span(folder: str) -> tuple[int, int]:
+    first, last = folder.split("-")
+    return int(first), int(last)
+
+
 class BatchStore:
     """The tables under one folder, as committed when the store was opened or since then through it."""
 
-    def __init__(self, spark: SparkSession, root: str, compact_every: int = 16) -> None:
+    def __init__(self, spark: SparkSession, root: str, max_folders: int = 16) -> None:
         self.spark = spark
         self.root = root
-        self._compact_every = compact_every
+        self._max_folders = max_folders
         self._written: set[StoredTable] = set()
         markers = (name.split("-", 1) for name in filesystem.list_names(spark, f"{root}/commits"))
         self._labels = {int(batch_no): unquote(label) for batch_no, label in markers}
@@ -65,7 +71,7 @@ class BatchStore:
         if table.order:
             rows = last_row_per_key(rows, table.keys, table.order)
         self._written.add(table)
-        folder = f"batch-{batch_no}"
+        folder = f"{batch_no}-{batch_no}"
         write_table(rows.withColumn(BATCH_NO, F.lit(batch_no).cast("long")), self._path(table), folder)
         return self._scan(table, [folder])
 
@@ -79,8 +85,8 @@ class BatchStore:
         filesystem.touch(self.spark, f"{self.root}/commits/{batch_no}-{quote(label, safe='')}")
         self._labels[batch_no] = label
         for table in self._written:
-            if table.keys and len(self._folders(table)) > self._compact_every:
-                write_table(self.read(table), self._path(table), f"{_SNAPSHOT}{batch_no}")
+            if table.keys and len(folders := self._folders(table)) > self._max_folders:
+                self._compact(table, folders)
         self._written.clear()
 
     def read(self, table: StoredTable, matching: DataFrame | None = None) -> DataFrame:
@@ -109,18 +115,25 @@ class BatchStore:
     def _path(self, table: StoredTable) -> str:
         return f"{self.root}/{table.name}"
 
+    def _compact(self, table: StoredTable, folders: list[str]) -> None:
+        """Merge the newest folders, sparing older ones that outweigh them, so a row is rewritten only a few times."""
+        sizes = [estimated_bytes(self._scan(table, [folder])) for folder in folders]
+        while len(folders) > 2 and sizes[0] > sum(sizes[1:]):
+            folders, sizes = folders[1:], sizes[1:]
+        merged = f"{_span(folders[0])[0]}-{_span(folders[-1])[1]}"
+        write_table(self._merge(table, self._scan(table, folders)), self._path(table), merged)
+
     def _folders(self, table: StoredTable) -> list[str]:
-        """The newest finished snapshot, if any, and the committed batches after it."""
-        names = set(filesystem.list_names(self.spark, self._path(table)))
-        folders = []
-        for batch_no in sorted(self._labels, reverse=True):
-            snapshot, batch = f"{_SNAPSHOT}{batch_no}", f"batch-{batch_no}"
-            if snapshot in names and filesystem.exists(self.spark, f"{self._path(table)}/{snapshot}/_SUCCESS"):
-                folders.append(snapshot)
-                break
-            if batch in names:
-                folders.append(batch)
-        return folders[::-1]
+        """The widest finished folders that together cover each committed batch once, oldest first."""
+        path = self._path(table)
+        folders, covered = [], -1
+        for name in sorted(filesystem.list_names(self.spark, path), key=lambda name: (_span(name)[0], -_span(name)[1])):
+            first, last = _span(name)
+            if first > covered and self.is_committed(last):
+                if first == last or filesystem.exists(self.spark, f"{path}/{name}/_SUCCESS"):
+                    folders.append(name)
+                    covered = last
+        return folders
 
     def _scan(self, table: StoredTable, folders: list[str]) -> DataFrame:
         schema = f"{table.schema}, {BATCH_NO} BIGINT"

@@ -1,8 +1,8 @@
 """Whole-table outputs. Each replaces one named table inside the output folder and leaves the rest of it alone."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
-from doiweave.sources.csv_files import CsvTable
+from doiweave.sources.csv_tables import CsvTable
 
 # Spark's defaults escape quotes with a backslash, trim values and quote empty ones. The writer also quotes a
 # record that starts with the comment character, so that is set to one that needs quotes anyway.
@@ -18,6 +18,11 @@ _STANDARD_CSV = {
 }
 
 
+def _replacing(rows: DataFrame) -> DataFrameWriter:
+    """Readers tell a finished table by its ``_SUCCESS`` file, which some clusters switch off."""
+    return rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+
+
 def write_csv_table(rows: DataFrame, folder: str, table: CsvTable) -> None:
     """Write standard CSV: every part has the header, even without rows, and fields are quoted only where needed.
 
@@ -25,11 +30,11 @@ def write_csv_table(rows: DataFrame, folder: str, table: CsvTable) -> None:
     row of a key. Sorting by range also spreads a key with very many rows over several parts.
     """
     ordered = rows.orderBy("ord") if "ord" in rows.columns else rows
-    ordered.select(*table.columns).write.mode("overwrite").options(**_STANDARD_CSV).csv(table.path_in(folder))
+    _replacing(ordered.select(*table.columns)).options(**_STANDARD_CSV).csv(table.path_in(folder))
 
 
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write a Parquet table and return it as stored."""
     path = f"{folder}/{name}"
-    rows.write.mode("overwrite").parquet(path)
+    _replacing(rows).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -15,8 +15,7 @@ from doiweave.functions.paths import archive_stem, file_name, matches_glob
 from doiweave.operators.joins import lookup_join
 from doiweave.operators.keyed import union_all
 from doiweave.scratch import materialize, materialize_counted
-from doiweave.sources.files import OVERSIZED, Files, decode_files, read_binary_files
-from doiweave.sources.json_nodes import WHOLE_FILE
+from doiweave.sources.files import OVERSIZED, WHOLE_FILE, Files, decode_files, read_binary_files
 from doiweave.sources.large_files import flat_map_files, open_in_place, piece_bytes
 
 ARCHIVE_SUFFIX = ".zip"

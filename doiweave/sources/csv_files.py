@@ -1,41 +1,23 @@
-"""The corpus's CSV tables: their layouts, and readers for files from elsewhere and for our own output."""
+"""CSV files from elsewhere, each checked as a whole and bound by its own header.
+
+Spark's CSV source binds all files to one column order and cannot reject a file, so records are split here with
+regular expressions, in the JVM.
+"""
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from doiweave import filesystem
-from doiweave.errors import IncompleteTableError
 from doiweave.functions.nested import computed_once
 from doiweave.operators.joins import lookup_join
 from doiweave.scratch import materialize
-from doiweave.sources.files import NOT_UTF8, OVERSIZED, Files, decode_files, read_binary_files, read_fault
-from doiweave.sources.json_nodes import WHOLE_FILE
+from doiweave.sources.csv_tables import CsvTable
+from doiweave.sources.files import NOT_UTF8, OVERSIZED, WHOLE_FILE, Files, decode_files, read_binary_files, read_fault
 from doiweave.sources.large_files import flat_map_files, open_in_place, piece_bytes
 
-
-@dataclass(frozen=True)
-class CsvTable:
-    """A table's name, which is also that of its file or folder, and its header."""
-
-    name: str
-    columns: tuple[str, ...]
-
-    def path_in(self, folder: str) -> str:
-        return f"{folder}/{self.name}"
-
-
-ID_DOI_MAP = CsvTable("id-doi-map", ("id", "doi"))
-BR_ID_LINKS = CsvTable("br-id-links", ("br_id", "id_id"))
-BR_CITATION_LINKS = CsvTable("br-citation-links", ("citing_br_id", "citing_title", "cited_br_id"))
-DOI_CITATION_LINKS = CsvTable("doi-citation-links", ("citing_doi", "citing_title", "cited_doi"))
-
-EXTRACTED_TABLES = (ID_DOI_MAP, BR_ID_LINKS, BR_CITATION_LINKS)
-
 OK = "ok"
 
 # A file gets the first of these that applies.
@@ -63,6 +45,7 @@ def _cut_file(file_path: str, max_bytes: int) -> Iterator[dict]:
             rest += block
             end = _ENDED_RECORDS.match(rest).end()
             if not _BEGUN_RECORD.fullmatch(rest, end):
+                # The last piece must show the bad quoting, not a character that the block cut in two.
                 rest = rest.decode(errors="ignore").encode()
                 break
             if first_record := _HEADER.match(rest, 0, end):
@@ -156,8 +139,7 @@ def _number_across_pieces(records: DataFrame) -> DataFrame:
 def load_csv_files(files: DataFrame, table: CsvTable) -> tuple[DataFrame, DataFrame]:
     """The records of a table's good files, with ``file_path`` and ``record_no``, and the report of its bad files.
 
-    Spark's CSV source binds all files to one column order and cannot reject a file as a whole, hence this reader.
-    It binds each file by its own header. The text is parsed once and the result stored.
+    The text is parsed once and the result stored.
     """
     in_pieces = _PIECE_NO in files.columns
     place = ["file_path", _PIECE_NO] if in_pieces else ["file_path"]
@@ -168,32 +150,3 @@ def load_csv_files(files: DataFrame, table: CsvTable) -> tuple[DataFrame, DataFr
         records = lookup_join(_number_across_pieces(records), bad, "file_path", "left_anti")
     rejects = bad.selectExpr(f"'{table.name}' AS dataset", "file_path", f"{WHOLE_FILE} AS node_pos", "status AS reason")
     return records.select("file_path", "record_no", *table.columns), rejects
-
-
-def read_csv_table(spark: SparkSession, folder: str, table: CsvTable, *, with_order: bool = False) -> DataFrame:
-    """Read a table that the CSV sink wrote into ``folder``, refusing one whose write did not finish.
-
-    With ``with_order``, the ``ord`` column sorts the rows as they were written.
-    """
-    path = table.path_in(folder)
-    if not filesystem.exists(spark, f"{path}/_SUCCESS"):
-        raise IncompleteTableError(f"{path} is missing or half written; run the stage that writes it.")
-    scan = spark.read.csv(
-        path,
-        schema=", ".join(f"{column} STRING" for column in table.columns),
-        header=True,
-        enforceSchema=False,
-        escape='"',
-        # The default, NUL, would make that character vanish from quoted values.
-        charToEscapeQuoteEscaping='"',
-        multiLine=True,
-        lineSep="\n",
-        mode="FAILFAST",
-    )
-    if with_order:
-        # Part numbers outgrow their zero padding, so a longer name is a later part. One task reads each part
-        # from its start, which makes the generated ids follow the records on every attempt.
-        part = F.col("_metadata.file_name")
-        order = F.struct(F.length(part).alias("width"), part.alias("part"), F.monotonically_increasing_id().alias("n"))
-        scan = scan.withColumn("ord", order)
-    return scan.na.fill("")

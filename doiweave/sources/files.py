@@ -21,6 +21,9 @@ Files = str | DataFrame
 OVERSIZED = "oversized"
 NOT_UTF8 = "not_utf8"
 
+# In a reject report, the position of a fault that concerns a whole file.
+WHOLE_FILE = -1
+
 _BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _FILE_SET_SCHEMA = "file_path STRING, modified_at TIMESTAMP, content BINARY"
 

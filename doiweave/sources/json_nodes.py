@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from doiweave.functions.json_values import element_texts, keep_number_text, parse_json
 from doiweave.functions.nested import computed_once
-from doiweave.sources.files import Files, as_text_files, read_fault
+from doiweave.sources.files import WHOLE_FILE, Files, as_text_files, read_fault
 
 # Where the two datasets lie in an unpacked release.
 ID_FILES_PATTERN = "corpus_id/*/*.json"
@@ -21,9 +21,6 @@ BR_NODE_SCHEMA = "STRUCT<iri: STRING, title: STRING, identifier: VARIANT, citati
 
 DOI_TYPE = "doi"
 
-# The ``node_pos`` of a fault that concerns a whole file.
-WHOLE_FILE = -1
-
 
 def parse_documents(files: DataFrame) -> DataFrame:
     """One row per file: ``file_path``, and its ``graph`` or else a ``file_fault`` such as ``json`` or ``@graph``."""

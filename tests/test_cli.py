@@ -5,7 +5,7 @@ import pytest
 
 from doiweave.cli import COMMANDS, build_parser, main
 from doiweave.scratch import scratch_path
-from doiweave.sources.csv_files import DOI_CITATION_LINKS, read_csv_table
+from doiweave.sources.csv_tables import DOI_CITATION_LINKS, read_csv_table
 from tests.support.data import bag, sql_result, write_files
 from tests.support.small_release import BR_FILES, DOI_LINKS, ID_FILES
 

@@ -11,7 +11,7 @@ from doiweave.queries import extraction, resolution
 from doiweave.session import overriding
 from doiweave.sinks.tables import write_csv_table
 from doiweave.sources import csv_files
-from doiweave.sources.csv_files import BR_CITATION_LINKS, EXTRACTED_TABLES, ID_DOI_MAP, read_csv_table
+from doiweave.sources.csv_tables import BR_CITATION_LINKS, EXTRACTED_TABLES, ID_DOI_MAP, read_csv_table
 from doiweave.sources.large_files import PIECE_BYTES_SETTING
 from tests.support import file_models
 from tests.support.data import bag, rows, table_rows, write_files

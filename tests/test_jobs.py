@@ -10,7 +10,7 @@ from doiweave.plans import doi_links, extraction, releases
 from doiweave.plans.doi_links import LoadReport
 from doiweave.plans.staged import StagedRun
 from doiweave.queries.inputs import API_BASE
-from doiweave.sources.csv_files import EXTRACTED_TABLES
+from doiweave.sources.csv_tables import EXTRACTED_TABLES
 from tests.support import sites
 from tests.support.data import add_rows, bag, day, document, rows, write_files, zipped
 from tests.support.small_release import BR_FILES, DOI_LINKS, ID_FILES, N_IDS, N_RESOLVED_RESOURCES

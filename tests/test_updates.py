@@ -11,12 +11,12 @@ LAST_WRITTEN = StoredTable("last-written", LOG.schema, keys=("key",))
 GREATEST = StoredTable("greatest", LOG.schema, keys=("key",), order=("version",))
 
 
-def test_a_store_shows_committed_batches_only_also_across_snapshots(spark, tmp_path):
+def test_a_store_shows_committed_batches_only_also_after_compaction(spark, tmp_path):
     def write(store, batch_no, values):
         batch = spark.createDataFrame(values, LOG.schema)
         store.write_all(batch_no, dict.fromkeys([LOG, LAST_WRITTEN, GREATEST], batch))
 
-    store = BatchStore(spark, str(tmp_path), compact_every=2)
+    store = BatchStore(spark, str(tmp_path), max_folders=2)
     batches = [[("a", 5), ("b", 1), ("c", 1)], [("a", 2)], [("b", 3)], [("a", 4), ("d", 1)]]
     write(store, 0, [("abandoned", 0)])
     assert store.read(LOG).isEmpty()
@@ -25,8 +25,11 @@ def test_a_store_shows_committed_batches_only_also_across_snapshots(spark, tmp_p
         store.commit(batch_no, f"2021-0{batch_no}/é")
     write(store, 4, [("a", 9)])
 
+    # What a stop in the middle of a compaction would leave behind.
+    write_files(tmp_path, {"greatest/0-3/part-00000.parquet": "cut off"})
+
     reopened = BatchStore(spark, str(tmp_path))
-    assert (tmp_path / "greatest/snapshot-2").exists()
+    assert (tmp_path / "greatest/0-2").exists()
     assert reopened.next_batch_no == 4 and reopened.has_label("2021-03/é")
     assert bag(reopened.read(LOG).drop("batch_no")) == bag(sum(batches, []))
     assert bag(reopened.read(LAST_WRITTEN)) == bag([("a", 4, 3), ("b", 3, 2), ("c", 1, 0), ("d", 1, 3)])
@@ -34,6 +37,15 @@ def test_a_store_shows_committed_batches_only_also_across_snapshots(spark, tmp_p
     assert rows(reopened.read(GREATEST, matching=spark.sql("SELECT 'a' AS key"))) == [("a", 5, 0)]
 
 
+def test_compaction_spares_a_large_old_folder(spark, tmp_path):
+    store = BatchStore(spark, str(tmp_path), max_folders=2)
+    for batch_no, n_keys in enumerate([20_000, 3, 2]):
+        store.write(LAST_WRITTEN, batch_no, spark.range(n_keys).selectExpr("string(id) AS key", "0 AS version"))
+        store.commit(batch_no)
+    assert sorted(folder.name for folder in tmp_path.glob("last-written/*")) == ["0-0", "1-1", "1-2", "2-2"]
+    assert dict(rows(store.read(LAST_WRITTEN).groupBy("batch_no").count())) == {0: 19_997, 1: 1, 2: 2}
+
+
 def doi_node(identifier: str, doi: str) -> dict:
     return {"iri": identifier, "type": "doi", "id": doi}
 
