@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doiweave.errors import DoiweaveError
+from doiweave.errors import DoiweaveError, IncompleteTableError
 from doiweave.plans import checks, doi_links, extraction, releases
 from doiweave.plans.doi_links import LoadReport
 from doiweave.plans.staged import StagedRun
@@ -15,9 +15,12 @@ from doiweave.plans.updates import CurrentDois, LiveCorpus
 from doiweave.queries.registry import QUERIES
 from doiweave.scratch import temporary_tables
 from doiweave.session import build_session
-from doiweave.sinks.tables import write_table
+from doiweave.sinks.tables import write_csv_table, write_table
 from doiweave.sources.corpus import read_corpus
+from doiweave.sources.csv_tables import DOI_CITATION_LINKS
+from doiweave.sources.files import stream_text_files
 from doiweave.sources.tables import read_table
+from doiweave.streaming.corpus import BrLinksJob, IdDoiMapJob
 
 STAGES = {
     "all": StagedRun.run,
@@ -25,6 +28,7 @@ STAGES = {
     "resources": StagedRun.extract_resources,
     "dois": StagedRun.map_to_dois,
 }
+WATCHERS = {"identifiers": IdDoiMapJob, "resources": BrLinksJob}
 
 
 def from_rows(spark: SparkSession, data_dir: str, output_dir: str) -> LoadReport:
@@ -57,6 +61,19 @@ def merge(spark: SparkSession, data_dir: str, store_dir: str, id_files: str, br_
     corpus.apply_release(id_files, br_files, release_name)
 
 
+def export(spark: SparkSession, store_dir: str, output_dir: str) -> None:
+    """Write the current DOI citation table of a stored corpus as CSV."""
+    corpus = LiveCorpus.open(spark, store_dir)
+    if not corpus.store.is_committed(0):
+        raise IncompleteTableError(f"{store_dir} holds no finished load.")
+    write_csv_table(corpus.read(), output_dir, DOI_CITATION_LINKS)
+
+
+def watch(spark: SparkSession, dataset: str, pattern: str, work_dir: str, *, every: str | None = None) -> None:
+    """Load the JSON files that have arrived since the last run; given an interval such as '1 minute', keep at it."""
+    WATCHERS[dataset](spark, work_dir).start(stream_text_files(spark, pattern), every).awaitTermination()
+
+
 def query(spark: SparkSession, query_name: str, data_dir: str, output_dir: str) -> DataFrame:
     """Run a ready-made query on a data folder and write its result as a Parquet table of the same name."""
     return write_table(QUERIES[query_name](spark, data_dir), output_dir, query_name)
@@ -82,12 +99,15 @@ COMMANDS = {
     "release": releases.run_release,
     "upsert-dois": upsert_dois,
     "merge": merge,
+    "export": export,
+    "watch": watch,
     "query": query,
     "stream": stream,
 }
 
 _CHOICES = {
     "stage": list(STAGES),
+    "dataset": list(WATCHERS),
     "query_name": list(QUERIES),
     "stream_name": [name for name in QUERIES if name.startswith("stream_")],
 }

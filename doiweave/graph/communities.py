@@ -20,7 +20,7 @@ _PERCENT_MOVING = 65
 
 
 def _local_moves(edges: DataFrame, n_edges: int, total_weight: int, seeds: range) -> DataFrame:
-    """``vertex`` and the ``label`` of its community after one sweep per seed, starting from communities of one."""
+    """``vertex`` and the ``label`` of its community after up to one sweep per seed. Each starts on its own."""
     degrees = materialize(gather(edges, "sum(weight) AS degree"), "degrees")
     state = degrees.selectExpr("vertex", "vertex AS label", "degree AS volume")
     loops = degrees.selectExpr("vertex AS src", "vertex AS dst", "0L AS weight", "degree")
@@ -37,11 +37,14 @@ def _local_moves(edges: DataFrame, n_edges: int, total_weight: int, seeds: range
             )
             gain = f"weight - degree / {total_weight} * IF(is_own, volume - degree, volume)"
             tie_break = f"IF(is_own, 1e-7, xxhash64({seed}, label) * 1e-26)"
-            best = gather(options, f"max_by(label, {gain} + {tie_break}) AS label", "max(degree) AS degree")
-            moved = materialize(best, "communities")
+            chosen = (f"max_by({column}, {gain} + {tie_break}) AS {column}" for column in ("label", "is_own"))
+            best = gather(options, *chosen, "max(degree) AS degree")
+            moved, n_moved = materialize_counted(best, "communities", where=~F.col("is_own"))
+            if not n_moved and seed > seeds.start:
+                break
             volumes = moved.groupBy("label").agg(F.sum("degree").alias("volume"))
-            state = lookup_join(moved.drop("degree"), volumes, "label")
-    return moved.drop("degree")
+            state = lookup_join(moved.select("vertex", "label"), volumes, "label")
+    return moved.select("vertex", "label")
 
 
 def _modularity(community_edges: DataFrame, total_weight: int) -> float:

@@ -4,6 +4,8 @@ The model is a table of word weights and is applied by a join, so it grows with
 registrants without ever being collected.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,23 +24,35 @@ _PRIOR_TITLES = 10
 _PENALTY = 0.05
 
 
-def fit_word_weights(training: DataFrame, n_titles: int) -> DataFrame:
-    """Per ``word``, the registrants that it speaks for; ``weight`` is how far it raises their probability."""
-    counts = materialize(with_each_word(training).groupBy("word", "registrant").count(), "word-counts")
-    priors = training.groupBy("registrant").agg((F.count("*") / n_titles).alias("prior"))
-    # The window holds at most one row per registrant.
-    n_word = F.sum("count").over(Window.partitionBy("word"))
-    weight = (F.col("count") - n_word * F.col("prior")) / (n_word + _PRIOR_TITLES) - _PENALTY
-    weights = lookup_join(counts, priors, "registrant").select("word", "registrant", weight.alias("weight"))
-    return weights.where("weight > 0")
+@dataclass(frozen=True)
+class RegistrantModel:
+    """A registrant's score for a title is its prior plus the weights that the title's words have for it."""
+
+    weights: DataFrame
+    commonest: str | None
+    commonest_prior: float
 
+    @classmethod
+    def fit(cls, training: DataFrame, n_titles: int) -> "RegistrantModel":
+        """Learn from ``title`` and ``registrant`` how far each word raises each registrant's probability."""
+        counts = materialize(with_each_word(training).groupBy("word", "registrant").count(), "word-counts")
+        priors = training.groupBy("registrant").agg((F.count("*") / n_titles).alias("prior"))
+        # The window holds at most one row per registrant.
+        n_word = F.sum("count").over(Window.partitionBy("word"))
+        weight = (F.col("count") - n_word * F.col("prior")) / (n_word + _PRIOR_TITLES) - _PENALTY
+        weights = lookup_join(counts, priors, "registrant").withColumn("weight", weight).where("weight > 0")
+        commonest = priors.orderBy(F.desc("prior"), "registrant").first() or (None, 0.0)
+        return cls(materialize(weights.drop("count"), "word-weights"), *commonest)
 
-def apply_word_weights(titles: DataFrame, weights: DataFrame) -> DataFrame:
-    """``br_id`` and the ``predicted_registrant`` with most weight, for each title with a known word."""
-    votes = lookup_join(with_each_word(titles.select("br_id", "title")), weights, "word").repartition("br_id")
-    totals = votes.groupBy("br_id", "registrant").agg(F.sum("weight").cast("float").alias("weight"))
-    winner = F.max_by("registrant", F.struct("weight", "registrant"))
-    return totals.groupBy("br_id").agg(winner.alias("predicted_registrant"))
+    def predict(self, titles: DataFrame) -> DataFrame:
+        """Add the ``predicted_registrant`` to rows of ``br_id`` and ``title``."""
+        votes = lookup_join(with_each_word(titles.select("br_id", "title")), self.weights, "word").repartition("br_id")
+        score = (F.max("prior") + F.sum("weight")).cast("float")
+        scores = votes.groupBy("br_id", "registrant").agg(score.alias("score"))
+        ahead = scores.where(F.col("score") > self.commonest_prior).groupBy("br_id")
+        winners = ahead.agg(F.max_by("registrant", F.struct("score", "registrant")).alias("predicted_registrant"))
+        predicted = F.coalesce("predicted_registrant", F.lit(self.commonest))
+        return titles.join(winners, "br_id", "left").withColumn("predicted_registrant", predicted)
 
 
 def predict_registrants(corpus: Corpus) -> DataFrame:
@@ -57,10 +71,5 @@ def predict_registrants(corpus: Corpus) -> DataFrame:
         "titled-resources",
         where=F.col("split") == "train",
     )
-    training = examples.where("split = 'train'").select("registrant", "title")
-    commonest = training.groupBy("registrant").count().orderBy(F.desc("count"), "registrant").first()
-    fallback = F.lit(commonest and commonest.registrant).cast("string")
-    predictions = apply_word_weights(examples, materialize(fit_word_weights(training, n_training), "word-weights"))
-    return examples.join(predictions, "br_id", "left").select(
-        "br_id", "registrant", "split", F.coalesce("predicted_registrant", fallback).alias("predicted_registrant")
-    )
+    model = RegistrantModel.fit(examples.where("split = 'train'").select("registrant", "title"), n_training)
+    return model.predict(examples).select("br_id", "registrant", "split", "predicted_registrant")

@@ -17,6 +17,9 @@ _STANDARD_CSV = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A value may hold line breaks, so a reader cannot split a part and needs it to be of moderate size.
+_RECORDS_PER_PART = 1_000_000
+
 
 def _replacing(rows: DataFrame) -> DataFrameWriter:
     """Readers tell a finished table by its ``_SUCCESS`` file, which some clusters switch off."""
@@ -30,7 +33,8 @@ def write_csv_table(rows: DataFrame, folder: str, table: CsvTable) -> None:
     row of a key. Sorting by range also spreads a key with very many rows over several parts.
     """
     ordered = rows.orderBy("ord") if "ord" in rows.columns else rows
-    _replacing(ordered.select(*table.columns)).options(**_STANDARD_CSV).csv(table.path_in(folder))
+    writer = _replacing(ordered.select(*table.columns)).options(**_STANDARD_CSV, maxRecordsPerFile=_RECORDS_PER_PART)
+    writer.csv(table.path_in(folder))
 
 
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:

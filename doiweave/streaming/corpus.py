@@ -9,6 +9,7 @@ from doiweave.plans.updates import LiveCorpus
 from doiweave.scratch import materialize
 from doiweave.sinks.batch_store import REJECTED_INPUT, BatchStore, StoredTable
 from doiweave.sources.corpus import STORED_TABLES, corpus_from_rows, load_identifiers, load_resources
+from doiweave.sources.files import spread_for_parsing
 from doiweave.streaming.base import StreamJob
 
 ID_DOI_MAP = StoredTable(
@@ -44,7 +45,7 @@ class IdDoiMapJob(_JsonFileJob):
         return self._read(ID_DOI_MAP).drop("node_pos")
 
     def _write_batch(self, store: BatchStore, batch_no: int, batch: DataFrame) -> None:
-        identifiers = load_identifiers(batch)
+        identifiers = load_identifiers(spread_for_parsing(batch, "file_path"))
         statements = extract.id_doi_statements(identifiers.nodes).select("id", "doi", "ord.file_path", "ord.node_pos")
         store.write_all(batch_no, {ID_DOI_MAP: statements, REJECTED_INPUT: identifiers.rejects})
 
@@ -58,7 +59,7 @@ class BrLinksJob(_JsonFileJob):
         return extract.stack_links(store.read(BR_CITATION_LINKS), store.read(BR_ID_LINKS), "file_path")
 
     def _write_batch(self, store: BatchStore, batch_no: int, batch: DataFrame) -> None:
-        resources = load_resources(batch)
+        resources = load_resources(spread_for_parsing(batch, "file_path"))
         store.write_all(
             batch_no,
             {
@@ -109,6 +110,7 @@ class ReleaseWatchJob(StreamJob):
         return self._read(FAILED_PAGES)
 
     def _write_batch(self, store: BatchStore, batch_no: int, batch: DataFrame) -> None:
-        resolved = catalog.resolve_links(materialize(catalog.dataset_links(batch), "dataset-links"), self._files)
+        links = materialize(catalog.dataset_links(spread_for_parsing(batch, "page_id")), "dataset-links")
+        resolved = catalog.resolve_links(links, self._files)
         offered = catalog.offers(resolved).select("url", "name", "page_id", "fetched_at", "download_url")
         store.write_all(batch_no, {MANIFEST: offered, FAILED_PAGES: catalog.failed_pages(resolved)})

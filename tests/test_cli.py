@@ -6,8 +6,9 @@ import pytest
 from doiweave.cli import COMMANDS, build_parser, main
 from doiweave.scratch import scratch_path
 from doiweave.sources.csv_tables import DOI_CITATION_LINKS, read_csv_table
-from tests.support.data import bag, sql_result, write_files
-from tests.support.small_release import BR_FILES, DOI_LINKS, ID_FILES
+from doiweave.streaming.corpus import IdDoiMapJob
+from tests.support.data import add_rows, bag, sql_result, write_files
+from tests.support.small_release import BR_FILES, DOI_LINKS, ID_FILES, N_IDS
 
 
 @pytest.mark.parametrize("command", COMMANDS)
@@ -34,3 +35,17 @@ def test_a_refused_input_gives_a_failing_exit_code(spark, tmp_path, caplog):
 def test_a_query_is_written_under_its_name(spark, small_data, tmp_path):
     assert main(["query", "mutual_citations", small_data, str(tmp_path)]) == 0
     assert bag(spark.read.parquet(f"{tmp_path}/mutual_citations")) == bag(sql_result("mutual_citations", small_data))
+
+
+def test_a_release_merged_into_an_empty_store_exports_as_the_main_job_would(spark, tmp_path):
+    data_dir, store = add_rows(write_files(tmp_path, ID_FILES | BR_FILES)), f"{tmp_path}/store"
+    assert main(["export", store, str(tmp_path)]) == 1
+    assert main(["merge", data_dir, store, f"{tmp_path}/corpus_id/*", f"{tmp_path}/corpus_br/*", "first"]) == 0
+    assert main(["export", store, str(tmp_path)]) == 0
+    assert bag(read_csv_table(spark, str(tmp_path), DOI_CITATION_LINKS)) == bag(DOI_LINKS)
+
+
+def test_watching_loads_the_files_that_have_arrived(spark, tmp_path):
+    write_files(tmp_path, ID_FILES)
+    assert main(["watch", "identifiers", f"{tmp_path}/corpus_id/*/*.json", f"{tmp_path}/job"]) == 0
+    assert IdDoiMapJob(spark, f"{tmp_path}/job").result().count() == N_IDS
