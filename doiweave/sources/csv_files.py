@@ -26,31 +26,29 @@ STATUSES = [NOT_UTF8, "empty", "bad_quoting", "repeated_column", "missing_column
 # A quote only opens a field at its start, and a carriage return only ends a record before a line feed.
 # The quantifiers are possessive, so matching takes linear time and no stack, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")(?:[^,\r\n]++|\r(?!\n))*+)'
-_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 
-_ENDED_RECORD = rf"{_FIELD}(?:,{_FIELD})*+\r?\n"
-_HEADER = re.compile(rf"(?:\r?\n)*+{_ENDED_RECORD}".encode())
-_ENDED_RECORDS = re.compile(rf"(?:{_ENDED_RECORD})*+".encode())
-_BEGUN_RECORD = re.compile(rf'(?:{_FIELD},)*+(?:"(?:[^"]++|"")*+|{_FIELD}\r?)'.encode())
+# The next record: quickly if it has no quotes, else field by field, else all that is left of a badly quoted file.
+_NEXT_RECORD = rf'\G((?>[^"\r\n]*)|{_RECORD}|(?s:.++))(?:\r?\n|\z)'
+
+_QUOTED_TEXT = re.compile(rb'"(?<![^,\n]")[^"]*(?:""[^"]*)*"?')
+_HEADER = re.compile(rb"(?:\r?\n)*(?!\r?\n)[^\n]*\n")
 
 _PIECE_NO = "piece_no"
 _PIECE = pa.schema({"file_path": pa.string(), _PIECE_NO: pa.int32(), "content": pa.binary()})
 
 
-def _cut_file(file_path: str, max_bytes: int) -> Iterator[dict]:
-    """Cut a file between records into pieces that each start with its header. Bad quoting ends the cutting."""
+def cut_file(file_path: str, max_bytes: int) -> Iterator[dict]:
+    """Cut a file at line ends outside quotes into pieces that each start with its header."""
     piece_no, header, rest = 0, b"", b""
     with open_in_place(file_path) as file:
-        while block := file.read(max_bytes):
+        while block := file.read(max(max_bytes, len(rest))):
             rest += block
-            end = _ENDED_RECORDS.match(rest).end()
-            if not _BEGUN_RECORD.fullmatch(rest, end):
-                # The last piece must show the bad quoting, not a character that the block cut in two.
-                rest = rest.decode(errors="ignore").encode()
-                break
-            if first_record := _HEADER.match(rest, 0, end):
+            masked = _QUOTED_TEXT.sub(lambda quoted: b"x" * len(quoted[0]), rest)
+            if first_record := _HEADER.match(masked):
+                end = masked.rindex(b"\n") + 1
                 yield {"file_path": file_path, _PIECE_NO: piece_no, "content": header + rest[:end]}
-                piece_no, header, rest = piece_no + 1, header or first_record[0], rest[end:]
+                piece_no, header, rest = piece_no + 1, header or rest[: first_record.end()], rest[end:]
     yield {"file_path": file_path, _PIECE_NO: piece_no, "content": header + rest}
 
 
@@ -61,7 +59,7 @@ def as_csv_files(spark: SparkSession, files: Files) -> DataFrame:
     max_bytes = piece_bytes(spark)
     found = read_binary_files(spark, files, max_bytes=max_bytes)
     whole = found.where(~F.col(OVERSIZED)).select("file_path", F.lit(0).alias(_PIECE_NO), "content")
-    pieces = flat_map_files(found.where(OVERSIZED).select("file_path", F.lit(max_bytes)), _cut_file, _PIECE)
+    pieces = flat_map_files(found.where(OVERSIZED).select("file_path", F.lit(max_bytes)), cut_file, _PIECE)
     return decode_files(whole.union(pieces.hint("rebalance", "file_path", _PIECE_NO)))
 
 
@@ -75,24 +73,24 @@ def _split_fields(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(with_quotes, _unquote)).otherwise(F.split(record, ","))
 
 
-def _split_records(content: Column) -> Column:
-    records = F.regexp_extract_all(content, F.lit(rf"\G{_RECORD}"))
-    return F.transform(F.array_remove(records, ""), _split_fields)
-
-
 def _with_status(files: DataFrame, table: CsvTable) -> DataFrame:
     """Add the ``records`` (the header first), ``n_records`` after the header, and the ``status`` of each row."""
-    content, records = F.col("content"), F.col("records")
+    texts = F.array_remove(F.regexp_extract_all("content", F.lit(_NEXT_RECORD)), "")
+    split = files.withColumn("texts", computed_once(texts)).select(
+        *files.columns,
+        F.try_element_at("texts", F.lit(-1)).rlike(rf"\A{_RECORD}\z").alias("well_quoted"),
+        computed_once(F.transform("texts", _split_fields)).alias("records"),
+    )
+    records = F.col("records")
     header = F.get(records, 0)
     status = (
-        F.when(content.contains('"') & ~content.rlike(rf"\A(?:{_RECORD})*+\z"), "bad_quoting")
-        .when(header.isNull(), "empty")
+        F.when(header.isNull(), "empty")
+        .when(~F.col("well_quoted"), "bad_quoting")
         .when(F.size(F.array_distinct(header)) < F.size(header), "repeated_column")
         .when(F.size(F.array_except(F.lit(list(table.columns)), header)) > 0, "missing_column")
         .when(F.exists(records, lambda record: F.size(record) != F.size(header)), "ragged")
         .otherwise(OK)
     )
-    split = files.withColumn("records", computed_once(_split_records(content)))
     n_records = (F.size(records) - 1).cast("long")
     return split.withColumns({"status": F.coalesce(read_fault(files), status), "n_records": n_records})
 

@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 # The session setting for the size, in bytes, above which a loose archive or CSV file is read in pieces.
 PIECE_BYTES_SETTING = "spark.doiweave.pieceBytes"
 
-_DEFAULT_PIECE_BYTES = 16 << 20
+_DEFAULT_PIECE_BYTES = 8 << 20
 _BATCH_BYTES = 16 << 20
 
 

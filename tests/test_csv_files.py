@@ -73,6 +73,17 @@ def test_a_file_read_in_pieces_reads_as_a_whole(spark, tmp_path, piece_bytes):
     assert parse_files(pieces) == modelled((f"file:{tmp_path}/{name}", content) for name, content in files.items())
 
 
+def test_cutting_never_changes_how_a_short_file_reads(tmp_path):
+    path = tmp_path / "short.csv"
+    for body in product(["a", ",", '"', "\n"], repeat=6):
+        content = "id,doi\n" + "".join(body)
+        path.write_text(content)
+        pieces = (piece["content"].decode() for piece in csv_files.cut_file(f"file:{path}", 1))
+        statuses, records = zip(*(file_models.read_csv(piece, ID_DOI_MAP.columns) for piece in pieces))
+        status = min(statuses, key=csv_files.STATUSES.index)
+        assert (status, sum(records, []) if status == "ok" else []) == file_models.read_csv(content, ID_DOI_MAP.columns)
+
+
 def test_written_files_are_what_the_standard_library_writes(spark, tmp_path):
     values = [(value, value) for value in AWKWARD_VALUES] + [(None, None)]
     write_csv_table(spark.createDataFrame(values, "id STRING, doi STRING").coalesce(1), str(tmp_path), ID_DOI_MAP)
