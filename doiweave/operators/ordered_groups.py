@@ -24,8 +24,8 @@ class GroupFunction:
     """A window function in three parts.
 
     ``summary`` reduces a group's rows in one slice, given their sort key. ``carried`` turns the summaries into
-    what a slice needs from the others, and is null for a group within one slice. ``value`` combines that with
-    a window over the slice.
+    what a slice needs from the others. ``value`` combines that, or null for a group that lies within one slice,
+    with a window over the slice.
     """
 
     summary: Callable[[Column], Column]
@@ -44,14 +44,10 @@ def position() -> GroupFunction:
 
 def group_count(where: str = "true") -> GroupFunction:
     """The number of rows in a row's group that meet the SQL condition ``where``."""
-
-    def in_other_slices(counts: Column, slices: WindowSpec) -> Column:
-        return F.nullifzero(F.sum(counts).over(slices.rowsBetween(*_WHOLE)) - counts)
-
     count = F.count_if(F.expr(where))
     return GroupFunction(
         lambda order: count,
-        in_other_slices,
+        lambda counts, slices: F.sum(counts).over(slices.rowsBetween(*_WHOLE)) - counts,
         lambda elsewhere, rows: count.over(rows.rowsBetween(*_WHOLE)) + F.coalesce(elsewhere, F.lit(0)),
     )
 
@@ -77,7 +73,7 @@ def next_value(column: str) -> GroupFunction:
 def over_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **functions: GroupFunction) -> DataFrame:
     """Add a column per function, over groups of equal ``keys`` sorted by ``order``.
 
-    ``keys`` and ``order`` must be free of nulls and together unique. Without keys, all rows are one group.
+    ``keys`` and ``order`` must be free of nulls and together unique.
     """
     # Range boundaries come from a sample, so the slices are stored to make every later read agree on them.
     sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()), "slices")
@@ -85,12 +81,17 @@ def over_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **fu
     across_slices = Window.partitionBy(*keys).orderBy(_SLICE)
     within_slice = Window.partitionBy(*piece).orderBy(*order)
 
-    summaries = sliced.groupBy(*piece).agg(*(f.summary(F.struct(*order)).alias(name) for name, f in functions.items()))
-    carried = summaries.withColumns({name: f.carried(F.col(name), across_slices) for name, f in functions.items()})
-    # A slice boundary cuts at most one group, so at most two rows per slice are left to broadcast.
-    links = F.broadcast(carried.na.drop("all", subset=list(functions)))
-    return sliced.join(links, piece, "left").select(
-        *rows.columns, *(f.value(F.col(name), within_slice).alias(name) for name, f in functions.items())
+    # Only the first and the last group of a slice can go on in another, so both broadcasts hold two rows per slice.
+    outermost = sliced.groupBy(_SLICE).agg(F.array(F.min(F.struct(*keys)), F.max(F.struct(*keys))).alias("groups"))
+    at_boundaries = sliced.join(F.broadcast(outermost.select(_SLICE, F.inline("groups"))), piece, "left_semi")
+    summaries = at_boundaries.groupBy(*piece).agg(
+        *(function.summary(F.struct(*order)).alias(name) for name, function in functions.items())
+    )
+    carried = summaries.withColumns(
+        {name: function.carried(F.col(name), across_slices) for name, function in functions.items()}
+    )
+    return sliced.join(F.broadcast(carried), piece, "left").select(
+        *rows.columns, *(function.value(F.col(name), within_slice).alias(name) for name, function in functions.items())
     )
 
 

@@ -10,6 +10,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from doiweave.operators import extract
 from doiweave.operators.joins import lookup_join
 from doiweave.scratch import materialize
 
@@ -124,6 +125,24 @@ class Corpus:
         )
 
 
+@dataclass(frozen=True)
+class NodeCorpus(Corpus):
+    """A corpus that still has the resource nodes from which its links were exploded."""
+
+    br_nodes: DataFrame
+
+    @classmethod
+    def of(cls, id_nodes: DataFrame, br_nodes: DataFrame) -> "NodeCorpus":
+        links = extract.identifier_links(br_nodes), extract.citation_links(br_nodes)
+        return cls(extract.id_doi_statements(id_nodes), *links, br_nodes)
+
+    def doi_citation_links(self) -> DataFrame:
+        """The citing end is looked up before the explode, so that shuffle moves each title once, not per citation."""
+        citing = lookup_join(self.br_nodes.select("br_id", "title", "citations"), self.resource_dois, "br_id")
+        links = extract.citation_links(citing, "doi").selectExpr("doi AS citing_doi", "citing_title", "cited_br_id")
+        return attach_to_end(links, self.resource_dois, "cited", keys_like=self.citations).drop("cited_br_id")
+
+
 def map_key_counts(id_dois: DataFrame, resource_dois: DataFrame) -> DataFrame:
     """One row: ``n_ids``, the distinct identifiers, and ``n_resolved_resources``, the resources with a DOI."""
     ids = id_dois.select("id").distinct().select(F.lit(True).alias("is_id"))

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doiweave.functions.text import default_empty
-from doiweave.operators import extract
-from doiweave.operators.resolve import Corpus
+from doiweave.operators.resolve import Corpus, NodeCorpus
 from doiweave.scratch import materialize
 from doiweave.session import run_concurrently
 from doiweave.sources import json_nodes
@@ -63,9 +62,4 @@ def load_datasets(id_files: DataFrame, br_files: DataFrame) -> list[Dataset]:
 def load_release(id_files: DataFrame, br_files: DataFrame) -> tuple[Corpus, DataFrame]:
     """The corpus in a release's two sets of JSON files, and the report of their faults."""
     identifiers, resources = load_datasets(id_files, br_files)
-    corpus = Corpus(
-        extract.id_doi_statements(identifiers.nodes),
-        extract.identifier_links(resources.nodes),
-        extract.citation_links(resources.nodes),
-    )
-    return corpus, identifiers.rejects.union(resources.rejects)
+    return NodeCorpus.of(identifiers.nodes, resources.nodes), identifiers.rejects.union(resources.rejects)

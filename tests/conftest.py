@@ -48,7 +48,7 @@ def start_queries(spark, request):
 
     def start(test: Callable, data_dir: str) -> dict[str, Future]:
         names = [item.callspec.params["name"] for item in request.session.items if item.function is test]
-        return {name: pool.submit(run, name, data_dir) for name in names}
+        return {name: pool.submit(run, name, data_dir) for name in dict.fromkeys(names)}
 
     pool = ThreadPoolExecutor(4)
     yield start

@@ -1,6 +1,6 @@
 """A made-up release, small enough to work out by hand, that touches every resolution rule."""
 
-from tests.support.data import document
+from tests.support.data import document, zipped
 
 ID_FILES = {
     "corpus_id/a/1.json": document(
@@ -50,3 +50,8 @@ DOI_LINKS = [
     ("10.5555/C", "Gamma", "10.5555/C"),
     ("10.5555/C", "Gamma", "10.5555/a"),
 ]
+
+
+def as_archive(files: dict[str, str]) -> bytes:
+    """One dataset as it is published: without its top folder, and with its members in no helpful order."""
+    return zipped((path.split("/", 1)[1], content) for path, content in reversed(files.items()))

@@ -12,8 +12,8 @@ from doiweave.plans.staged import StagedRun
 from doiweave.queries.inputs import API_BASE
 from doiweave.sources.csv_tables import EXTRACTED_TABLES
 from tests.support import sites
-from tests.support.data import add_rows, bag, day, document, rows, write_files, zipped
-from tests.support.small_release import BR_FILES, DOI_LINKS, ID_FILES, N_IDS, N_RESOLVED_RESOURCES
+from tests.support.data import add_rows, bag, day, document, rows, write_files
+from tests.support.small_release import BR_FILES, DOI_LINKS, ID_FILES, N_IDS, N_RESOLVED_RESOURCES, as_archive
 
 CLEAN_LOAD = LoadReport(N_IDS, N_RESOLVED_RESOURCES, n_rejects=0)
 
@@ -29,10 +29,6 @@ def written(folder: Path, table: str = "doi-citation-links") -> list[tuple]:
     return records
 
 
-def as_archive(files: dict[str, str]) -> bytes:
-    return zipped((path.split("/", 1)[1], content) for path, content in reversed(files.items()))
-
-
 @pytest.fixture
 def work_dir(tmp_path) -> Path:
     return write_files(tmp_path, ID_FILES | BR_FILES)

@@ -15,7 +15,7 @@ from doiweave.learning.embeddings import nearest_works
 from doiweave.learning.recommendations import recommend_references
 from doiweave.operators.metrics import field_normalised_impact
 from doiweave.queries import inputs, learning
-from tests.support.data import add_graph, add_rows, day, rows, sql_result, table_rows
+from tests.support.data import add_graph, add_rows, bag, day, rows, sql_result, table_rows
 from tests.support.graph_models import Graph
 
 
@@ -178,3 +178,40 @@ def test_planted_faults_get_the_highest_scores(spark, tmp_path):
     assert {row[:2] for row in scored[:4]} == {(works[a], works[b]) for a, b in planted}
     assert {"reciprocal", "repeated"} <= set(scored[0][3])
     assert scored[-1][3:] == ((), 0.0)
+
+
+@pytest.fixture(scope="module")
+def odd_corpus(tmp_path_factory) -> str:
+    """Made up, and far too small to learn from: two records of one work, and titles without a single word."""
+    twins = [(br_id, title, cited, day(0)) for br_id, title in [("a", "On cats"), ("b", "ON CATS.")] for cited in "xyz"]
+    odd = [("a", None, None, None), ("c", "?!", "", day(500)), ("d", "", "d", day(90)), ("e", "木", "x", day(90))]
+    return add_rows(
+        tmp_path_factory.mktemp("odd"),
+        id_doi_rows=[(1, "i", "10.1/a"), (2, "j", "no prefix"), (3, "k", None)],
+        br_id_rows=[(1, "a", "i"), (2, "c", "j"), (3, "e", "k")],
+        br_citation_rows=twins + twins[:1] + odd,
+    )
+
+
+def test_a_forecast_without_history_keeps_the_past_rate(spark, odd_corpus):
+    forecast = learning.forecast_citations(spark, odd_corpus)
+    assert bag(forecast) == bag([("x", 3, 1, 3.0), ("y", 2, 0, 2.0), ("z", 2, 0, 2.0)])
+
+
+def test_titles_without_known_words_get_the_commonest_registrant(spark, odd_corpus):
+    unlabelled = [(br_id, None, "unlabelled", "10.1") for br_id in "bce"]
+    assert sorted(rows(learning.predict_registrant(spark, odd_corpus))) == [("a", "10.1", "train", "10.1"), *unlabelled]
+
+
+def test_nothing_is_predicted_without_a_training_title(spark, tmp_path):
+    data_dir = add_rows(tmp_path, br_citation_rows=[("a", "On cats", "x")])
+    assert rows(learning.predict_registrant(spark, data_dir)) == [("a", None, "unlabelled", None)]
+
+
+def test_duplicates_are_matched_without_any_labels(spark, odd_corpus):
+    assert rows(learning.match_duplicate_resources(spark, odd_corpus)) == [("a", "b", 1.0)]
+
+
+def test_every_title_gets_a_topic_and_case_does_not_matter(spark, odd_corpus):
+    topic = dict(rows(learning.title_topics(spark, odd_corpus).select("br_id", "topic")))
+    assert topic.keys() == set("abce") and topic["a"] == topic["b"] and set(topic.values()) <= set(range(30))

@@ -5,11 +5,12 @@ import pytest
 from doiweave.errors import BadInputError
 from doiweave.operators import catalog
 from doiweave.plans.releases import write_manifest
-from doiweave.queries import inputs, releases, streams
+from doiweave.queries import inputs, releases
 from doiweave.queries.inputs import API_BASE
 from tests.support import file_models, sites
 from tests.support.data import add_rows, bag, day, rows, table_rows
 from tests.support.file_models import DATASETS
+from tests.support.small_release import BR_FILES, ID_FILES, as_archive
 
 LINKS_OF_PAGE = {
     "<p>No table": [],
@@ -163,30 +164,43 @@ def expected_results(data_dir: str) -> dict[str, list[tuple]]:
     return expected_from_pages(pages, api) | expected_from_offers(list(api.offers(pages)), downloads)
 
 
-@pytest.fixture(scope="module")
-def expected(sample_data):
-    return expected_results(sample_data)
-
-
-@pytest.mark.parametrize(
-    "query",
-    [
-        releases.html_table_links,
-        releases.strip_text,
-        releases.links_by_name,
-        releases.map_get_default,
-        releases.article_id_from_url,
-        releases.versions_url,
-        releases.select_dataset_links,
-        releases.missing_datasets,
-        releases.join_release_metadata,
-        releases.release_manifest,
-        releases.release_changes,
-        releases.verify_release_archives,
-        releases.release_to_doi_citation_links,
-        streams.stream_release_watch,
-    ],
-)
-def test_on_sample_data(spark, sample_data, expected, query):
-    assert expected[query.__name__]
-    assert bag(query(spark, sample_data)) == bag(expected[query.__name__])
+def add_odd_sites(folder) -> str:
+    """Made-up sites with repeated names and labels, late and failing pages, and downloads in every state."""
+    identifiers, resources = as_archive(ID_FILES), as_archive(BR_FILES)
+    later_rows = "<tr><td>identifiers (id)<td><a href='figshare.1'>data</a><a href='x'>a</a><a {}>data</a></table>"
+    fetches = [
+        ("a", 0, sites.page(1, 2)),
+        ("a", 3, sites.page(1, 2)),
+        ("a", 1, sites.page(3, 2)),
+        ("a", 4, sites.page(1, "7/")),
+        ("b", 0, sites.page(4, 5)),
+        ("b", 0, sites.page(4, 5).replace("</table>", later_rows.format("href='figshare.6'"))),
+        ("b", 1, sites.page(4, 5).replace("</table>", later_rows.format(""))),
+        ("b", 2, sites.page(4, 5).replace("</table>", "<tr><td>&nbsp;identifiers (id)<td>soon</table>")),
+        ("c", 0, None),
+    ]
+    sizes = {1: len(identifiers), 2: len(resources), 3: 6, 4: 6, 5: 6, 6: 2**40}
+    copies = [(1, "corpus_id.zip", identifiers), (1, "corpus_id.zip", None), (2, "corpus_br.zip", resources)]
+    copies += [(3, "corpus_id.zip", b"<html>"), (4, "corpus_id.zip", None), (5, "corpus_br.zip.part", b"<html>")]
+    return add_rows(
+        folder,
+        listing_pages=[(page_id, url, day(when), html) for page_id, (url, when, html) in enumerate(fetches)],
+        api_responses=[response for n in sizes for response in sites.article(n, (sizes[n], f"file/{n}"))] * 2,
+        zip_archives=[(f"{pos}/{name}", f"file/{n}", day(0), data) for pos, (n, name, data) in enumerate(copies)],
+    )
+
+
+NAMES = [*expected_from_pages([], None), *expected_from_offers([], [])]
+
+
+@pytest.fixture(scope="module", params=["sample", "odd"])
+def outcomes(request, start_queries, sample_data, tmp_path_factory):
+    data_dir = sample_data if request.param == "sample" else add_odd_sites(tmp_path_factory.mktemp("sites"))
+    return start_queries(test_queries_agree_with_plain_python, data_dir), expected_results(data_dir)
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_queries_agree_with_plain_python(outcomes, name):
+    results, expected = outcomes
+    assert expected[name], "the input does not exercise this query"
+    assert bag(results[name].result()) == bag(expected[name])

@@ -54,9 +54,14 @@ def test_a_join_with_a_hot_key_on_either_side(spark):
     assert largest_task_share(joined.where("key = 5")) < 0.7
 
 
-@pytest.mark.parametrize("keys", [["key"], []])
+def test_ranks_have_no_gaps_across_slices(spark):
+    numbered = ordered_groups.ranked(spark.range(1000), [F.desc("id")], "rank", first=0)
+    assert bag(numbered) == bag((n, 999 - n) for n in range(1000))
+
+
+@pytest.mark.parametrize("keys", [["key"], ["key", "side"]])
 def test_functions_over_sliced_groups_equal_window_functions(spark, keys):
-    values = half_on_one_key(spark, 3000).na.drop().withColumn("value", F.hash("id"))
+    values = half_on_one_key(spark, 3000).na.drop().selectExpr("*", "id % 3 AS side", "hash(id) AS value")
     in_order, whole = Window.partitionBy(*keys).orderBy("id"), Window.partitionBy(*keys)
     expected = values.select(
         "*",

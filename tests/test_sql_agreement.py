@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from doiweave.queries.registry import QUERIES, plain_sql
+from doiweave.session import overriding
 from tests.support.data import add_rows, bag, day, sql_result
 
 
@@ -76,3 +77,9 @@ def lopsided_data(tmp_path_factory) -> str:
 )
 def test_on_lopsided_data_without_broadcasts(spark, lopsided_data, name):
     assert_agrees_with_sql(QUERIES[name](spark, lopsided_data).toArrow(), name, lopsided_data)
+
+
+@pytest.mark.parametrize("name", ["doi_citation_links", "merge_release_citations"])
+def test_json_jobs_with_the_most_cited_works_salted(spark, sample_data, name):
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "16"}):
+        assert_agrees_with_sql(QUERIES[name](spark, sample_data).toArrow(), name, sample_data)
