@@ -13,5 +13,9 @@ class IncompleteTableError(DoiweaveError):
     """A stage was asked to read a table whose write never finished."""
 
 
+class WriteConflictError(DoiweaveError):
+    """A write would replace what a store has already committed."""
+
+
 class ConfigurationError(DoiweaveError):
     """The Spark session lacks a setting that the job needs."""

@@ -25,9 +25,7 @@ def remove_folder(spark: SparkSession, folder: str) -> None:
     file_system.delete(location, True)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside ``folder``; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names directly inside ``folder`` that match a glob pattern; none if the folder does not exist."""
+    file_system, location = _locate(spark, f"{folder}/{pattern}")
+    return [status.getPath().getName() for status in file_system.globStatus(location) or []]

@@ -52,10 +52,10 @@ def _modularity(community_edges: DataFrame, total_weight: int) -> float:
     return gather(community_edges, term).agg(F.sum("term")).first()[0] or 0.0
 
 
-def communities(graph: DoiGraph, sweeps_per_level: int = 5, min_gain: float = 0.02) -> DataFrame:
+def communities(graph: DoiGraph, sweeps_per_level: int = 5, min_gain: float = 0.05) -> DataFrame:
     """Each ``doi`` on an edge with the smallest DOI of its ``community`` and the ``community_size``.
 
-    Direction is ignored. Levels are added until one raises the modularity by less than ``min_gain``.
+    Direction is ignored. The last level is the one that raises the modularity by less than the fraction ``min_gain``.
     """
     neighbours, total_weight = graph.neighbours()
     edges, n_edges = neighbours.selectExpr("*", "1L AS weight"), total_weight
@@ -68,6 +68,6 @@ def communities(graph: DoiGraph, sweeps_per_level: int = 5, min_gain: float = 0.
         modularity += gain
         if gain > 0:
             levels.append(labels)
-        if gain < min_gain:
+        if gain <= min_gain * abs(modularity):
             break
     return name_groups(graph.with_doi(compose_labels(levels)), "doi", "community", "community_size")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doiweave import filesystem
+from doiweave.errors import WriteConflictError
 from doiweave.operators.joins import estimated_bytes, lookup_join
 from doiweave.operators.keyed import last_row_per_key
 from doiweave.session import run_concurrently
@@ -53,7 +54,7 @@ class BatchStore:
         self.root = root
         self._max_folders = max_folders
         self._written: set[StoredTable] = set()
-        markers = (name.split("-", 1) for name in filesystem.list_names(spark, f"{root}/commits"))
+        markers = (name.split("-", 1) for name in filesystem.list_names(spark, f"{root}/commits", "[0-9]*-*"))
         self._labels = {int(batch_no): unquote(label) for batch_no, label in markers}
 
     @property
@@ -68,6 +69,8 @@ class BatchStore:
 
     def write(self, table: StoredTable, batch_no: int, rows: DataFrame) -> DataFrame:
         """Write a batch's rows, which stay hidden until :meth:`commit`, and return them as stored."""
+        if filesystem.list_names(self.spark, f"{self.root}/commits", f"{batch_no}-*"):
+            raise WriteConflictError(f"Batch {batch_no} of {self.root} is already committed; open the store again.")
         if table.order:
             rows = last_row_per_key(rows, table.keys, table.order)
         self._written.add(table)
@@ -127,7 +130,8 @@ class BatchStore:
         """The widest finished folders that together cover each committed batch once, oldest first."""
         path = self._path(table)
         folders, covered = [], -1
-        for name in sorted(filesystem.list_names(self.spark, path), key=lambda name: (_span(name)[0], -_span(name)[1])):
+        names = filesystem.list_names(self.spark, path, "[0-9]*-*[0-9]")
+        for name in sorted(names, key=lambda name: (_span(name)[0], -_span(name)[1])):
             first, last = _span(name)
             if first > covered and self.is_committed(last):
                 if first == last or filesystem.exists(self.spark, f"{path}/{name}/_SUCCESS"):

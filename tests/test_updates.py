@@ -1,5 +1,6 @@
 import pytest
 
+from doiweave.errors import WriteConflictError
 from doiweave.plans.updates import CurrentDois, LiveCorpus
 from doiweave.sinks.batch_store import BatchStore, StoredTable
 from doiweave.sources.corpus import read_corpus
@@ -26,7 +27,7 @@ def test_a_store_shows_committed_batches_only_also_after_compaction(spark, tmp_p
     write(store, 4, [("a", 9)])
 
     # What a stop in the middle of a compaction would leave behind.
-    write_files(tmp_path, {"greatest/0-3/part-00000.parquet": "cut off"})
+    write_files(tmp_path, {"greatest/0-3/part-00000.parquet": "cut off", "greatest/notes.txt": "not ours"})
 
     reopened = BatchStore(spark, str(tmp_path))
     assert (tmp_path / "greatest/0-2").exists()
@@ -46,6 +47,15 @@ def test_compaction_spares_a_large_old_folder(spark, tmp_path):
     assert dict(rows(store.read(LAST_WRITTEN).groupBy("batch_no").count())) == {0: 19_997, 1: 1, 2: 2}
 
 
+def test_a_store_that_is_out_of_date_cannot_replace_a_committed_batch(spark, tmp_path):
+    stale, batch = BatchStore(spark, str(tmp_path)), spark.createDataFrame([("a", 1)], LOG.schema)
+    BatchStore(spark, str(tmp_path)).commit(0, "a release")
+    with pytest.raises(WriteConflictError, match="already committed"):
+        stale.write(LOG, stale.next_batch_no, batch)
+    with pytest.raises(WriteConflictError, match="holds a release"):
+        CurrentDois(spark, str(tmp_path)).load(batch)
+
+
 def doi_node(identifier: str, doi: str) -> dict:
     return {"iri": identifier, "type": "doi", "id": doi}
 
