@@ -1,44 +1,85 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
+"""Connected components by randomised contraction.
 
-Each pass merges every vertex into a neighbour, which shrinks the graph by a constant factor. So the number of
-passes is logarithmic in the size of a component, however long its chains are, and each is cheaper than the last.
-Once the edges left between merged vertices are counted to be few, one task replaces the remaining passes.
+In each pass, every task merges the vertices that its own edges connect, as a partial aggregation would. One shuffle
+then brings together the labels that different tasks gave a vertex, and their disagreements are the next pass's
+edges. A hub sends one row per task, however many edges it has. Labels are picked in a shuffled order, so each pass
+shrinks the graph by a constant factor at least, however long its chains are.
 """
 
 import itertools
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from doiweave.functions.doi import fold_doi
-from doiweave.graph.in_task import weak_labels
-from doiweave.graph.model import DoiGraph, attach_to_edges, both_ways, compose_labels, name_groups, relabel
+from doiweave.graph.model import DoiGraph, compose_labels, name_groups
 from doiweave.operators.joins import lookup_join
 from doiweave.operators.resolve import Corpus
 from doiweave.scratch import materialize, materialize_counted
 
+_EDGES_IN_MEMORY = 1_000_000
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """Label each vertex with the first of itself and its neighbours in a shuffled order, then with that one's label."""
-    first = f"IF(xxhash64({seed}, src) < xxhash64({seed}, dst), src, dst)"
-    choices = both_ways(edges).selectExpr("src AS vertex", f"{first} AS choice").groupBy("vertex")
-    nearest = materialize(choices.agg(F.expr(f"min_by(choice, xxhash64({seed}, choice)) AS label")), "nearest")
-    return materialize(relabel(nearest, nearest), "merge-targets")
 
+def first_connected(n_vertices: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    """For each of the vertices ``0 .. n_vertices - 1``, the smallest one that some edges connect it to."""
+    parent = np.arange(n_vertices)
+    while len(src):
+        np.minimum.at(parent, np.maximum(src, dst), np.minimum(src, dst))
+        while not np.array_equal(grandparent := parent[parent], parent):
+            parent = grandparent
+        apart = parent[src] != parent[dst]
+        src, dst = parent[src[apart]], parent[dst[apart]]
+    return parent
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_task_edges: int = 20_000) -> DataFrame:
-    """Add to ``vertices`` a ``label`` that is equal within, and only within, a component. Direction is ignored."""
+
+def _merge_chunk(edges: pa.Table) -> pa.RecordBatch:
+    ends = pa.concat_arrays([*edges["src"].chunks, *edges["dst"].chunks]).dictionary_encode()
+    ranks = np.empty(len(ends.dictionary), np.int64)
+    ranks[ends.indices] = np.concatenate([edges["src_rank"], edges["dst_rank"]])
+    order = np.argsort(ranks)
+    src, dst = np.argsort(order)[ends.indices].reshape(2, -1)
+    vertices = ends.dictionary.take(order)
+    return pa.record_batch({"vertex": vertices, "label": vertices.take(first_connected(len(order), src, dst))})
+
+
+def _merge_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= _EDGES_IN_MEMORY:
+            yield _merge_chunk(pa.Table.from_batches(held))
+            held = []
+    if held:
+        yield _merge_chunk(pa.Table.from_batches(held))
+
+
+def _contract(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``label`` that a task gave a ``vertex``, with the ``previous`` one of that vertex; null for its first."""
+    kind = edges.schema["src"].dataType.simpleString()
+    ranked = edges.selectExpr("src", "dst", f"xxhash64({seed}, src) AS src_rank", f"xxhash64({seed}, dst) AS dst_rank")
+    labels = ranked.mapInArrow(_merge_in_task, f"vertex {kind}, label {kind}")
+    compared = labels.withColumn("previous", F.lag("label").over(Window.partitionBy("vertex").orderBy("label")))
+    return compared.where("previous IS DISTINCT FROM label")
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Each ``vertex`` on an edge, with a ``label`` that is equal within, and only within, a component."""
     levels = []
     for seed in itertools.count():
-        levels.append(_merge_targets(edges, seed))
-        merged = attach_to_edges(edges, levels[-1]).where("src_label != dst_label")
-        between = merged.selectExpr("least(src_label, dst_label) AS src", "greatest(src_label, dst_label) AS dst")
-        edges, n_edges = materialize_counted(between.distinct(), "contracted-edges")
-        if n_edges <= max_task_edges:
-            break
-    if n_edges:
-        levels.append(materialize(edges.groupBy().applyInArrow(weak_labels, levels[0].schema), "merge-targets"))
-    return relabel(vertices.withColumn("label", F.col("vertex")), compose_labels(levels))
+        level, n_open = materialize_counted(_contract(edges, seed), "contraction", where=F.isnotnull("previous"))
+        levels.append(level.where("previous IS NULL").drop("previous"))
+        if not n_open:
+            return compose_labels(levels)
+        edges = level.where("previous IS NOT NULL").selectExpr("previous AS src", "label AS dst")
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add its component's ``label`` to each of ``vertices``, also to those without an edge. Direction is ignored."""
+    labelled = vertices.join(component_labels(edges), "vertex", "left")
+    return labelled.withColumn("label", F.coalesce("label", "vertex"))
 
 
 def citation_components(graph: DoiGraph) -> DataFrame:
@@ -57,5 +98,5 @@ def same_work_clusters(corpus: Corpus) -> DataFrame:
     first_holders = held.groupBy("doi").agg(F.min("br_id").alias("dst"))
     ties = lookup_join(held, first_holders, "doi").selectExpr("br_id AS src", "dst").where("src != dst")
     resources = corpus.id_links.select("br_id").distinct().withColumn("vertex", F.col("br_id"))
-    labels = connected_components(resources, materialize(ties.distinct(), "ties"))
+    labels = connected_components(resources, ties)
     return name_groups(labels, "br_id", "cluster_id", "cluster_size")

@@ -20,13 +20,6 @@ def _first_reaching(order: np.ndarray, src: np.ndarray, dst: np.ndarray) -> np.n
         rank = improved
 
 
-def weak_labels(edges: pa.Table) -> pa.Table:
-    """``vertex`` and the ``label`` of its connected component."""
-    ids, src, dst = _indexed(edges)
-    labels = _first_reaching(np.random.default_rng(0).permutation(len(ids)), np.r_[src, dst], np.r_[dst, src])
-    return pa.table({"vertex": ids, "label": ids.take(labels)})
-
-
 def strong_labels(edges: pa.Table) -> pa.Table:
     """``vertex`` and the ``label`` of its strongly connected component, for the vertices on a cycle."""
     ids, src, dst = _indexed(edges)

@@ -76,11 +76,17 @@ def test_components(graph):
     assert by_first_column(components.citation_components(graph)) == MODEL.components(LONERS)
 
 
-def test_components_by_contraction_alone(graph):
-    labels = components.connected_components(graph.vertices, graph.edges, max_task_edges=0)
+def test_components_whose_edges_are_scattered_over_many_tasks(graph, as_if_large):
+    labels = components.connected_components(graph.vertices, graph.edges.repartition(16))
     assert by_first_column(name_groups(labels, "doi", "component", "size")) == MODEL.components(LONERS)
 
 
+def test_long_chains_are_components(spark, as_if_large):
+    edges = spark.range(3000).where("id % 1000 != 999").selectExpr("id AS src", "id + 1 AS dst").repartition(16)
+    groups = components.component_labels(edges).groupBy("label").agg({"vertex": "collect_list"})
+    assert sorted(sorted(members) for _, members in rows(groups)) == [[*range(n, n + 1000)] for n in (0, 1000, 2000)]
+
+
 def test_cycles(graph):
     assert by_first_column(cycles.citation_cycles(graph)) == MODEL.cycle_groups()
 
