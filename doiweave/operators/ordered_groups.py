@@ -16,6 +16,7 @@ from doiweave.scratch import materialize
 _SLICE = "slice_no"
 _POSITION_BITS = 33
 _EARLIER = (Window.unboundedPreceding, -1)
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
@@ -52,6 +53,15 @@ def group_count(where: str = "true") -> GroupFunction:
     )
 
 
+def running_sum(column: str) -> GroupFunction:
+    """The sum of a column without nulls from a group's first row up to and including this one."""
+    return GroupFunction(
+        lambda order: F.sum(column),
+        lambda sums, slices: F.sum(sums).over(slices.rowsBetween(*_EARLIER)),
+        lambda before, rows: F.sum(column).over(rows.rowsBetween(*_SO_FAR)) + F.coalesce(before, F.lit(0)),
+    )
+
+
 def previous_value(column: str) -> GroupFunction:
     """The value of a column without nulls one row earlier; null on a group's first row."""
     return GroupFunction(
