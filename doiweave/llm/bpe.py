@@ -10,6 +10,8 @@ column replaces an input column of the same name. An empty table stays empty.
 """
 
 import base64
+import re
+import sys
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 from pathlib import Path
@@ -17,7 +19,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +39,25 @@ def read_ranks(path: str) -> list[bytes]:
     return [by_rank[rank] for rank in range(len(by_rank))]
 
 
+def spelled_out_pattern() -> str:
+    """The split pattern with its classes of characters written as ranges.
+
+    They come from Arrow's Unicode tables, which agree with those of the tokenizer libraries. Other regular-expression
+    engines know fewer or more letters, and would cut some texts elsewhere.
+    """
+    codes = np.r_[0:0xD800, 0xE000 : sys.maxunicode + 1].astype("<u4")
+    characters = pa.array(list(codes.tobytes().decode("utf-32-le")))
+    is_space = np.asarray(pc.utf8_is_space(characters)) & ~np.isin(codes, range(0x1C, 0x20))
+    letters, numbers, spaces = (
+        "".join(rf"\U{codes[start]:08x}-\U{codes[end - 1]:08x}" for start, end in runs.reshape(-1, 2))
+        for flags in (pc.utf8_is_alpha(characters), pc.utf8_is_numeric(characters), is_space)
+        for runs in [np.flatnonzero(np.diff(np.asarray(flags), prepend=False, append=False))]
+    )
+    classes = {r"[^\s\p{L}\p{N}]": f"^{spaces}{letters}{numbers}", r"\S": f"^{spaces}"}
+    classes |= {r"\p{L}": letters, r"\p{N}": numbers, r"\s": spaces}
+    return re.sub("|".join(map(re.escape, classes)), lambda name: f"[{classes[name[0]]}]", SPLIT_PATTERN)
+
+
 def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Merge neighbouring parts, lowest rank first and leftmost on a tie, until no pair is a token.
 
@@ -68,12 +88,12 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 class Vocabulary:
     """What one Python worker holds to encode and decode batches."""
 
-    def __init__(self, tokens: list[bytes], index: PerfectHash):
+    def __init__(self, tokens: list[bytes], seeds: np.ndarray, pattern: str):
         self._tokens = pa.array(tokens, pa.large_binary())
         self._ranks = {token: rank for rank, token in enumerate(tokens)}
-        self._index = index
-        self._rank_in_slot = np.argsort(index.slots(hash_values(self._tokens))).astype(np.int32)
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._index = PerfectHash(seeds)
+        self._rank_in_slot = np.argsort(self._index.slots(hash_values(self._tokens))).astype(np.int32)
+        self._split = re.compile(pattern).findall
         self.encode = PieceEncoder(self._encode_pieces).encode
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
@@ -105,7 +125,7 @@ class BytePairCodec:
     def __init__(self, spark: SparkSession, ranks_path: str):
         tokens = read_ranks(ranks_path)
         seeds = PerfectHash.of(hash_values(pa.array(tokens))).seeds
-        self._vocabulary = per_worker(spark, (tokens, seeds), lambda sent: Vocabulary(sent[0], PerfectHash(sent[1])))
+        self._vocabulary = per_worker(spark, (tokens, seeds, spelled_out_pattern()), lambda sent: Vocabulary(*sent))
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """Add the ``token_ids`` of each ``text``."""
