@@ -1,5 +1,9 @@
 """Strict JSON parsing, and fields that hold either one value or a list."""
 
+import uuid
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,29 +11,54 @@ from doiweave.functions.text import default_empty
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_FRACTION_OR_EXPONENT = r"[.eE][-+]?\d++\s*+[,\]}]"
-_STRING = r'"((?:[^"\\]++|\\.)*+)"'
-_NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?)(?=\s*+[,\]}])"
+_ENVELOPE_KEYS = [uuid.uuid4().hex, uuid.uuid4().hex]
+
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?"
+_SMALL_INTEGER = r"(?:0|-?[1-9]\d{0,17}+)(?![\d.eE])"
+_MAX_NESTING = 32
+_NESTED = reduce(lambda inner, _: rf'[\[{{](?:[^\[\]{{}}"]++|{_STRING}|{inner})*+[\]}}]', range(_MAX_NESTING), "(?!)")
 
 
 def parse_json(text: Column | str, schema: str) -> Column:
     """Parse text that is exactly one standard JSON value of type ``schema``; anything else gives null.
 
-    ``from_json`` ignores whatever follows the first value. Inside an envelope, such a rest breaks the syntax.
+    ``from_json`` ignores whatever follows the first value, so the text is put into an envelope. A rest then breaks
+    the syntax or shows as another element or key. The text cannot close the envelope, as it does not know the keys.
     """
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    parsed = F.from_json(envelope, f"values ARRAY<{schema}>, closed BOOLEAN", _STANDARD_JSON)
-    intact = F.filter(F.array(parsed), lambda found: found["closed"] & (F.size(found["values"]) == 1))
-    return F.get(F.get(intact, 0)["values"], 0)
+    first, last = _ENVELOPE_KEYS
+    envelope = F.concat(F.lit(f'{{"{first}":['), text, F.lit(f'],"{last}":[]}}'))
+    parsed = F.array(F.from_json(envelope, f"MAP<STRING, ARRAY<{schema}>>", _STANDARD_JSON))
+    intact = F.filter(parsed, lambda found: (F.map_keys(found) == F.lit(_ENVELOPE_KEYS)) & (F.size(found[first]) == 1))
+    return F.get(F.get(intact, 0)[first], 0)
+
+
+def _key_pattern(names: Iterable[str]) -> str:
+    """Any of these keys, however it is escaped, up to where its value starts."""
+    spellings = ("".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in name) for name in names)
+    return rf'"(?:{"|".join(spellings)})"\s*+:\s*+'
 
 
-def keep_number_text(text: Column) -> Column:
-    """Put the numbers of a JSON text in quotes, so that ``10.50`` is not read back as ``10.5``.
+def keep_json_text(text: Column, text_keys: Iterable[str]) -> Column:
+    """Turn the values that parsing would respell into strings that hold their exact JSON text.
 
-    Integers survive parsing as they are, so text without any other number is left alone.
+    Those are numbers such as ``10.50``, ``-0`` and very long integers, and, under one of the ``text_keys``, objects
+    and lists up to 32 levels deep. Nothing else is touched, so no value depends on its neighbours.
     """
-    quoted = F.regexp_replace(text, f"{_STRING}|{_NUMBER}", '"$1$2"')
-    return F.when(text.rlike(_FRACTION_OR_EXPONENT), quoted).otherwise(text)
+    key = _key_pattern(text_keys)
+    plain = rf'(?:[^"\d-]++|{_STRING}(?!\s*+:\s*+[\[{{])|(?!{key}){_STRING}|{_SMALL_INTEGER})'
+    tokens = rf"\G({plain}++|{key}{_NESTED}|{_STRING}|{_NUMBER}(?=\s*+[,\]}}])|(?s:.)[\d.eE+-]*+\s*+:?)"
+
+    def rewritten(token: Column) -> Column:
+        # The nested value stays, so that its syntax is still checked. The key is repeated, and its last value counts.
+        as_string = F.btrim(F.to_json(F.array(F.regexp_replace(token, rf"\A{key}", ""))), F.lit("[]"))
+        repeated = F.concat(token, F.lit(","), F.substring_index(token, ":", 1), F.lit(":"), as_string)
+        number = F.concat(F.lit('"'), token, F.lit('"'))
+        changed = F.when(token.rlike(rf"\A{_NUMBER}\z"), number).when(token.rlike(rf"\A{key}[\[{{]"), repeated)
+        return changed.otherwise(token)
+
+    rebuilt = F.array_join(F.transform(F.regexp_extract_all(text, F.lit(tokens)), rewritten), "")
+    return F.when(text.rlike(rf"\A{plain}*+\z"), text).otherwise(rebuilt)
 
 
 def element_texts(field: Column) -> Column:

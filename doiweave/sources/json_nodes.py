@@ -7,7 +7,7 @@ wrong with a row, so that good nodes and the reject report come out of a single
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doiweave.functions.json_values import element_texts, keep_number_text, parse_json
+from doiweave.functions.json_values import element_texts, keep_json_text, parse_json
 from doiweave.functions.nested import computed_once
 from doiweave.sources.files import WHOLE_FILE, Files, as_text_files, read_fault
 
@@ -21,13 +21,15 @@ BR_NODE_SCHEMA = "STRUCT<iri: STRING, title: STRING, identifier: VARIANT, citati
 
 DOI_TYPE = "doi"
 
+_TEXT_KEYS = ("iri", "type", "id", "title")
+
 
 def parse_documents(files: DataFrame) -> DataFrame:
     """One row per file: ``file_path``, and its ``graph`` or else a ``file_fault`` such as ``json`` or ``@graph``."""
     # A key that occurs twice in a node keeps its last value. Spark offers this only as a session setting.
     files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     content = F.col("content")
-    parsed = files.withColumn("graph", parse_json(keep_number_text(content), DOCUMENT_SCHEMA)["@graph"])
+    parsed = files.withColumn("graph", parse_json(keep_json_text(content, _TEXT_KEYS), DOCUMENT_SCHEMA)["@graph"])
     cause = F.when(parse_json(content, "MAP<STRING, STRING>").isNull(), "json").otherwise("@graph")
     fault = F.when(F.col("graph").isNull(), F.coalesce(read_fault(files), cause))
     return parsed.select("file_path", "graph", fault.alias("file_fault"))
