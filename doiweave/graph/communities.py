@@ -7,18 +7,30 @@ everyone cites does not pull the whole corpus into one.
 
 import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from doiweave.graph.model import DoiGraph, attach_to_edges, compose_labels, name_groups
 from doiweave.graph.routes import gather, routes_along
 from doiweave.operators.joins import lookup_join
-from doiweave.scratch import materialize, materialize_counted
+from doiweave.scratch import distilled, materialize, materialize_counted
 
 # If all vertices moved at once, neighbours would keep swapping communities.
 _PERCENT_MOVING = 65
 
 
+def _with_volumes(members: DataFrame) -> DataFrame:
+    """``vertex``, ``label`` and the community's ``volume``, joined in as many pieces as its size calls for.
+
+    The files of ``members`` hold even shares of a large community, so a member's file serves as its piece.
+    Communities change with every sweep, and this needs no pass to find the large ones.
+    """
+    pieces = members.withColumn("piece", F.xxhash64("_metadata.file_name"))
+    partial = pieces.groupBy("label", "piece").agg(F.sum("degree").alias("degree"))
+    volumes = partial.select("label", "piece", F.sum("degree").over(Window.partitionBy("label")).alias("volume"))
+    return pieces.join(volumes, ["label", "piece"]).select("vertex", "label", "volume")
+
+
 def _local_moves(edges: DataFrame, n_edges: int, total_weight: int, seeds: range) -> DataFrame:
     """``vertex`` and the ``label`` of its community after up to one sweep per seed. Each starts on its own."""
     degrees = materialize(gather(edges, "sum(weight) AS degree"), "degrees")
@@ -42,8 +54,7 @@ def _local_moves(edges: DataFrame, n_edges: int, total_weight: int, seeds: range
             moved, n_moved = materialize_counted(best, "communities", where=~F.col("is_own"))
             if not n_moved and seed > seeds.start:
                 break
-            volumes = moved.groupBy("label").agg(F.sum("degree").alias("volume"))
-            state = lookup_join(moved.select("vertex", "label"), volumes, "label")
+            state = _with_volumes(moved)
     return moved.select("vertex", "label")
 
 
@@ -52,11 +63,7 @@ def _modularity(community_edges: DataFrame, total_weight: int) -> float:
     return gather(community_edges, term).agg(F.sum("term")).first()[0] or 0.0
 
 
-def communities(graph: DoiGraph, sweeps_per_level: int = 5, min_gain: float = 0.05) -> DataFrame:
-    """Each ``doi`` on an edge with the smallest DOI of its ``community`` and the ``community_size``.
-
-    Direction is ignored. The last level is the one that raises the modularity by less than the fraction ``min_gain``.
-    """
+def _labels(graph: DoiGraph, sweeps_per_level: int, min_gain: float) -> DataFrame:
     neighbours, total_weight = graph.neighbours()
     edges, n_edges = neighbours.selectExpr("*", "1L AS weight"), total_weight
     levels, modularity = [], -1.0
@@ -69,5 +76,13 @@ def communities(graph: DoiGraph, sweeps_per_level: int = 5, min_gain: float = 0.
         if gain > 0:
             levels.append(labels)
         if gain <= min_gain * abs(modularity):
-            break
-    return name_groups(graph.with_doi(compose_labels(levels)), "doi", "community", "community_size")
+            return compose_labels(levels)
+
+
+def communities(graph: DoiGraph, sweeps_per_level: int = 5, min_gain: float = 0.05) -> DataFrame:
+    """Each ``doi`` on an edge with the smallest DOI of its ``community`` and the ``community_size``.
+
+    Direction is ignored. The last level is the one that raises the modularity by less than the fraction ``min_gain``.
+    """
+    labels = distilled(graph.edges.sparkSession, lambda: _labels(graph, sweeps_per_level, min_gain), "communities")
+    return name_groups(graph.with_doi(labels), "doi", "community", "community_size")

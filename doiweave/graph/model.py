@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doiweave.operators.joins import lookup_join
+from doiweave.operators.joins import fits_broadcast, lookup_join, sample_keys
 from doiweave.operators.ordered_groups import ranked
 from doiweave.operators.resolve import Corpus, attach_to_both_ends
 from doiweave.scratch import materialize, materialize_counted
@@ -63,6 +63,8 @@ def with_mirror_image(edges: DataFrame) -> DataFrame:
 
 def attach_to_edges(edges: DataFrame, per_vertex: DataFrame, how: str = "inner") -> DataFrame:
     """Look up both ends of each edge in a table keyed by ``vertex``; its columns arrive as ``<end>_<column>``."""
+    if not fits_broadcast(per_vertex):
+        sample_keys(edges, ["src"], ["dst"])
     linked = edges
     for end in ("src", "dst"):
         table = per_vertex.toDF(*(end if column == "vertex" else f"{end}_{column}" for column in per_vertex.columns))

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import groupby
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,9 @@ _MIN_SAMPLED_ROWS = 10
 _MAX_KEYS = 10_000
 _PIECES_PER_PARTITION = 4
 
+# What samples have shown of a DataFrame's keys, kept for as long as the DataFrame is.
+_sampled: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], dict[int | None, int]]] = WeakKeyDictionary()
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate: the size on disk for a stored table, and far too high after a join."""
@@ -32,6 +36,24 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def sample_keys(rows: DataFrame, *key_sets: Sequence[str]) -> list[dict[int | None, int]]:
+    """For each set of key columns, the sampled counts of its commonest hashes, and under None the sample's size.
+
+    One pass serves all sets, and none is sampled twice in the same DataFrame. A small table is not sampled at all.
+    """
+    if fits_broadcast(rows):
+        return [{} for _ in key_sets]
+    known = _sampled.setdefault(rows, {})
+    if missing := [tuple(keys) for keys in key_sets if tuple(keys) not in known]:
+        hashes = F.posexplode(F.array(*(F.xxhash64(*keys) for keys in missing))).alias("set_no", "key")
+        counts = rows.sample(_SAMPLE_FRACTION, seed=0).select(hashes).rollup("set_no", "key").count()
+        wanted = 1 + len(missing) * (1 + min(2 * shuffle_partitions(rows.sparkSession), _MAX_KEYS))
+        commonest = counts.orderBy(F.desc("count")).take(wanted)
+        for set_no, keys in enumerate(missing):
+            known[keys] = {key: count for number, key, count in commonest if number == set_no}
+    return [dict(known[tuple(keys)]) for keys in key_sets]
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The keys that would overload a task, by their hash, with the number of pieces to cut each into."""
@@ -43,13 +65,8 @@ class HotKeys:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], salt_column: str = "salt") -> "HotKeys":
         """Find the keys that fill more than half of an average shuffle partition. A small table has none."""
-        if fits_broadcast(rows):
-            return cls(tuple(keys), {})
-        sample = rows.sample(_SAMPLE_FRACTION, seed=0).select(F.xxhash64(*keys).alias("key"))
-        partitions = shuffle_partitions(rows.sparkSession)
-        # The rollup adds the sample's size, under a null key.
-        counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(1 + min(2 * partitions, _MAX_KEYS)))
-        per_partition = counts.pop(None, 0) / partitions
+        (counts,) = sample_keys(rows, keys)
+        per_partition = counts.pop(None, 0) / shuffle_partitions(rows.sparkSession)
         pieces = {
             key: 2 ** math.ceil(math.log2(_PIECES_PER_PARTITION * count / per_partition))
             for key, count in counts.items()

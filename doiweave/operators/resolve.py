@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doiweave.operators import extract
-from doiweave.operators.joins import lookup_join
+from doiweave.operators.joins import fits_broadcast, lookup_join, sample_keys
 from doiweave.scratch import materialize
 
 ENDS = ("citing", "cited")
@@ -44,6 +44,10 @@ def last_resolving_link(resolving: DataFrame) -> DataFrame:
     return resolving.groupBy("br_id").agg(F.max_by("id_id", "ord").alias("id_id"), F.max_by("doi", "ord").alias("doi"))
 
 
+def _key_of(table: DataFrame) -> str:
+    return "br_id" if "br_id" in table.columns else "doi"
+
+
 def attach_to_end(
     links: DataFrame, table: DataFrame, end: str, how: str = "inner", *, keys_like: DataFrame | None = None
 ) -> DataFrame:
@@ -51,9 +55,8 @@ def attach_to_end(
 
     The table is keyed by ``br_id`` or, if it has no such column, by ``doi``.
     """
-    key = "br_id" if "br_id" in table.columns else "doi"
     renamed = table.toDF(*(f"{end}_{column}" for column in table.columns))
-    return lookup_join(links, renamed, f"{end}_{key}", how, keys_like=keys_like)
+    return lookup_join(links, renamed, f"{end}_{_key_of(table)}", how, keys_like=keys_like)
 
 
 def attach_to_both_ends(
@@ -61,6 +64,8 @@ def attach_to_both_ends(
 ) -> DataFrame:
     """:func:`attach_to_end` for the citing and the cited end."""
     keys_like = links if keys_like is None else keys_like
+    if not fits_broadcast(table):
+        sample_keys(keys_like, *([f"{end}_{_key_of(table)}"] for end in ENDS))
     for end in ENDS:
         links = attach_to_end(links, table, end, how, keys_like=keys_like)
     return links
@@ -90,7 +95,8 @@ class Corpus:
     def doi_links(self, *carried: str) -> DataFrame:
         """``citing_doi``, the ``carried`` columns and ``cited_doi`` of each citation whose two ends have a DOI."""
         citations = self.citations.select("citing_br_id", "cited_br_id", *carried)
-        return attach_to_both_ends(citations, self.resource_dois).select("citing_doi", *carried, "cited_doi")
+        links = attach_to_both_ends(citations, self.resource_dois, keys_like=self.citations)
+        return links.select("citing_doi", *carried, "cited_doi")
 
     def doi_citation_links(self) -> DataFrame:
         """The table of which DOI cites which. Repeated links and self-citations stay."""

@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+import warnings
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -24,6 +25,8 @@ def _shared_folder(spark: SparkSession) -> str:
         if not shared and not is_local(spark):
             raise ConfigurationError("Set spark.checkpoint.dir to a folder that all executors can reach.")
         context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="doiweave-"))
+    if not context.master.startswith("local") and context.getCheckpointDir().startswith("file:"):
+        warnings.warn("spark.checkpoint.dir is a local path. That only works if every machine mounts the same folder.")
     return shared or context.getCheckpointDir()
 
 
@@ -60,12 +63,26 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def distilled(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Store what ``build`` returns, and delete the tables that it wrote on the way."""
+    with temporary_tables(spark):
+        stored = materialize(build(), label)
+        path = _written_in_block.get().pop()
+    _written_in_block.get([]).append(path)
+    return stored
+
+
+def materialize_observed(rows: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, dict]:
+    """Like :func:`materialize`, and aggregate ``measures`` during the write."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())), label)
+    return stored, observation.get
+
+
 def materialize_counted(rows: DataFrame, label: str, where: Column | None = None) -> tuple[DataFrame, int]:
     """Like :func:`materialize`, and count the rows (that meet ``where``) during the write."""
-    observation = Observation()
-    count = F.count_if(F.lit(True) if where is None else where)
-    stored = materialize(rows.observe(observation, count.alias("n")), label)
-    return stored, observation.get["n"]
+    stored, seen = materialize_observed(rows, label, n=F.count_if(F.lit(True) if where is None else where))
+    return stored, seen["n"]
 
 
 def checkpoint(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:

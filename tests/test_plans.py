@@ -3,7 +3,10 @@
 import io
 import re
 from contextlib import redirect_stdout
+from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +14,7 @@ from pyspark.sql import functions as F
 from doiweave.errors import ConfigurationError
 from doiweave.operators import catalog, extract
 from doiweave.queries import extraction, inputs
-from doiweave.scratch import scratch_path
+from doiweave.scratch import distilled, materialize, scratch_path
 from doiweave.session import overriding
 from doiweave.sources import json_nodes
 from doiweave.sources.corpus import read_corpus
@@ -70,6 +73,28 @@ def test_a_cluster_must_name_a_shared_scratch_folder():
         scratch_path(SimpleNamespace(sparkContext=context, conf={}), "table")
 
 
+def test_a_cluster_is_warned_of_a_scratch_folder_on_a_local_path():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: "file:/scratch/1", applicationId="1")
+    with pytest.warns(UserWarning, match="every machine mounts"):
+        scratch_path(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/scratch"}), "table")
+
+
+def test_only_the_result_of_a_distilled_computation_stays(spark):
+    scratch = Path(urlparse(scratch_path(spark, "table")).path).parent
+    result = distilled(spark, lambda: materialize(spark.range(3), "on-the-way"), "distillate")
+    assert (result.count(), list(scratch.glob("on-the-way-*"))) == (3, [])
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_one_pass_finds_the_hot_keys_of_both_ends_for_all_later_joins(spark, small_data):
+    corpus = read_corpus(spark, small_data)
+    frame = type(corpus.resource_dois)
+    with mock.patch.object(frame, "sample", autospec=True, side_effect=frame.sample) as passes:
+        corpus.edges()
+        corpus.doi_citation_links()
+    assert passes.call_count == 1
+
+
 def test_overridden_settings_come_back_after_a_failure(spark):
     before = spark.conf.getAll
     with pytest.raises(ZeroDivisionError), overriding(spark, {"spark.sql.shuffle.partitions": "1", "made.up": "x"}):
