@@ -2,28 +2,22 @@
 
 With the vertices in a shuffled order, each one learns the first vertex that reaches it and the first that it
 reaches. Members of a component agree on both, so every edge between vertices that disagree can go, which shatters
-the graph into parts. A part whose two labels are the same vertex is a component. Large parts are shattered again,
-and small ones are finished inside tasks, many at a time.
+the graph into parts. A part whose two labels are the same vertex is a component. The others are shattered again.
 """
 
 import itertools
-import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doiweave.graph.in_task import strong_labels
 from doiweave.graph.model import DoiGraph, attach_to_edges, name_groups, vertex_degrees, with_mirror_image
 from doiweave.graph.routes import gather, routes_along
 from doiweave.operators.joins import lookup_join
 from doiweave.operators.keyed import union_all
-from doiweave.scratch import materialize, materialize_counted
-
-# A part with at most this many edges is finished inside a task.
-MAX_TASK_EDGES = 200_000
+from doiweave.scratch import distilled, materialize, materialize_counted
 
 # Trimming goes on while a pass removes more than this share of the edges.
-_WORTH_TRIMMING = 0.15
+_WORTH_TRIMMING = 0.5
 
 _STEPS_PER_SHORTCUT = 5
 
@@ -33,7 +27,7 @@ def _trim(edges: DataFrame, n_edges: int) -> tuple[DataFrame, int]:
     while True:
         inner = materialize(vertex_degrees(edges).where("n_in > 0 AND n_out > 0").select("vertex"), "inner-vertices")
         edges, n_left = materialize_counted(attach_to_edges(edges, inner, "left_semi"), "trimmed-edges")
-        if n_edges - n_left <= _WORTH_TRIMMING * n_edges or n_left <= MAX_TASK_EDGES:
+        if n_edges - n_left <= _WORTH_TRIMMING * n_edges or not n_left:
             return edges, n_left
         n_edges = n_left
 
@@ -62,36 +56,27 @@ def _reach_labels(edges: DataFrame, n_edges: int, seed: int) -> DataFrame:
 
 
 def _edges_within_parts(edges: DataFrame, n_edges: int, seed: int) -> DataFrame:
-    """The edges whose ends agree, with their ``part``, and with a ``label`` if that part is a component."""
+    """The edges whose ends agree, with a ``label`` if their part is a component."""
     labelled = attach_to_edges(edges, materialize(_reach_labels(edges, n_edges, seed), "parts"))
     return labelled.where("src_ancestor = dst_ancestor AND src_descendant = dst_descendant").selectExpr(
-        "src",
-        "dst",
-        "xxhash64(src_ancestor, src_descendant) AS part",
-        "IF(src_ancestor = src_descendant, src_ancestor, NULL) AS label",
+        "src", "dst", "IF(src_ancestor = src_descendant, src_ancestor, NULL) AS label"
     )
 
 
-def _finish_in_tasks(small_parts: DataFrame, n_edges: int) -> DataFrame:
-    n_tasks = max(small_parts.sparkSession.sparkContext.defaultParallelism, math.ceil(n_edges / MAX_TASK_EDGES))
-    shared_out = small_parts.withColumn("task", F.pmod("part", F.lit(n_tasks)))
-    return shared_out.groupBy("task").applyInArrow(strong_labels, "vertex BIGINT, label BIGINT")
+def _shatter(edges: DataFrame, n_edges: int) -> DataFrame:
+    found = []
+    for seed in itertools.count():
+        within = _edges_within_parts(*_trim(edges, n_edges), seed)
+        inside, n_edges = materialize_counted(within, "edges-in-parts", where=F.isnull("label"))
+        found.append(inside.where("label IS NOT NULL").selectExpr("src AS vertex", "label"))
+        if not n_edges:
+            return union_all(found).distinct()
+        edges = inside.where("label IS NULL").drop("label")
 
 
-def strong_components(edges: DataFrame, n_edges: int, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
+def strong_components(edges: DataFrame, n_edges: int) -> DataFrame:
     """``vertex`` and its component's ``label`` for every vertex that lies on a directed cycle."""
-    found = []
-    for seed in itertools.count():
-        inside, n_inside = materialize_counted(_edges_within_parts(*_trim(edges, n_edges), seed), "edges-in-parts")
-        found.append(inside.where("label IS NOT NULL").selectExpr("src AS vertex", "label").distinct())
-
-        undecided = inside.where("label IS NULL").drop("label")
-        sizes = undecided.groupBy("part").count()
-        large, n_large = materialize_counted(sizes.where(F.col("count") > max_task_edges), "large-parts")
-        found.append(_finish_in_tasks(lookup_join(undecided, large, "part", "left_anti"), n_inside))
-        if not n_large:
-            return materialize(union_all(found), "strong-components")
-        edges, n_edges = materialize_counted(lookup_join(undecided, large, "part", "left_semi").drop("part"), "edges")
+    return distilled(edges.sparkSession, lambda: _shatter(edges, n_edges), "strong-components")
 
 
 def citation_cycles(graph: DoiGraph) -> DataFrame:

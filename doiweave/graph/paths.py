@@ -8,11 +8,15 @@ from doiweave.graph.model import DoiGraph, attach_to_edges, reverse, vertex_degr
 from doiweave.graph.ranking import accumulate_walks
 from doiweave.graph.routes import gather, routes_along
 from doiweave.operators.joins import lookup_join
+from doiweave.operators.keyed import union_all
 from doiweave.scratch import checkpoint, materialize
 
 # 2**9 registers estimate a count with a standard error of about 4.6%, in a few hundred bytes.
 _REACH_SKETCH_BITS = 9
 
+_STEPS_PER_CHECKPOINT = 4
+_MAX_SETTLED_TABLES = 8
+
 
 def citation_generations(graph: DoiGraph, origin_doi: str | None = None) -> DataFrame:
     """Everything that cites a work directly or through chains; by default the most cited work.
@@ -33,9 +37,19 @@ def citation_generations(graph: DoiGraph, origin_doi: str | None = None) -> Data
             "NOT bool_or(src = dst) AS active",
         )
 
-    start = origin.selectExpr("vertex", "0 AS generation", "bigint(NULL) AS via", "true AS active")
+    # Only the frontier moves. It may run into settled vertices, from which it reaches nothing new in fewer steps; they
+    # are dropped at the next checkpoint. The settled ones stay in the partitions in which they were stored.
+    frontier = origin.selectExpr("vertex", "0 AS generation", "bigint(NULL) AS via", "true AS active")
     with routes_along(reverse(graph.edges), graph.n_edges, loops_at=graph.vertices) as routes:
-        reached = routes.settle(start, step, steps_per_checkpoint=4).drop("active")
+        settled, n_active = [], 1
+        while n_active:
+            wave = routes.advance(frontier, step, _STEPS_PER_CHECKPOINT)
+            new = wave.join(union_all(settled).hint("shuffle_hash"), "vertex", "left_anti") if settled else wave
+            new, seen = checkpoint(new, n_active=F.count_if("active"))
+            settled, frontier, n_active = [*settled, new], new.where("active"), seen["n_active"]
+            if len(settled) > _MAX_SETTLED_TABLES:
+                settled = [checkpoint(union_all(settled).repartition("vertex"))[0]]
+    reached = union_all(settled).drop("active")
     via_dois = graph.vertices.selectExpr("vertex AS via", "doi AS via_doi")
     return graph.with_doi(lookup_join(reached, via_dois, "via", "left").drop("via"))
 

@@ -37,4 +37,4 @@ def losing_executors_at_every_checkpoint(spark):
             environment.blockManager().master().removeRdd(rdd_id, True)
         return result
 
-    return mock.patch("doiweave.graph.routes.checkpoint", side_effect=checkpoint_and_lose)
+    return mock.patch("doiweave.graph.paths.checkpoint", side_effect=checkpoint_and_lose)

@@ -91,11 +91,11 @@ def test_cycles(graph):
     assert by_first_column(cycles.citation_cycles(graph)) == MODEL.cycle_groups()
 
 
-def test_cycles_when_parts_are_too_large_for_a_task(spark):
+def test_cycles_that_take_several_passes_to_tell_apart(spark):
     rng = random.Random(5)
     triangles = [(3 * n + corner, 3 * n + (corner + 1) % 3) for n in range(30) for corner in range(3)]
     edges = sorted({*triangles, *((3 * n, 3 * rng.randrange(n)) for n in range(1, 30))})
-    labels = cycles.strong_components(spark.createDataFrame(edges, "src LONG, dst LONG"), len(edges), max_task_edges=3)
+    labels = cycles.strong_components(spark.createDataFrame(edges, "src LONG, dst LONG"), len(edges))
     groups = labels.groupBy("label").agg({"vertex": "collect_list"})
     assert sorted(sorted(members) for _, members in rows(groups)) == [[n, n + 1, n + 2] for n in range(0, 90, 3)]
 
