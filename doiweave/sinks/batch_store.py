@@ -4,38 +4,52 @@ A batch writes its own folder in each table and then one marker file. Readers on
 a stop leaves all tables as they were, and a batch that is run again replaces its own unfinished folders. Nothing
 committed is ever changed: a batch costs what it changes, not what the table holds. One writer at a time.
 
-A folder is named after the first and last batch that it covers. Now and then the newest folders of a keyed table
-are merged into one that covers them all, which readers then take in their place.
+A folder is named after the first and last batch that it covers. Now and then the newest folders of a table are
+merged into one that covers them all, which readers then take in their place. A merged folder is partitioned into
+buckets by the columns that the table is searched by, so that a small batch reads only the buckets of its own keys.
 """
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doiweave import filesystem
 from doiweave.errors import WriteConflictError
-from doiweave.operators.joins import estimated_bytes, lookup_join
-from doiweave.operators.keyed import last_row_per_key
+from doiweave.operators.joins import fits_broadcast, lookup_join
+from doiweave.operators.keyed import last_row_per_key, union_all
 from doiweave.session import run_concurrently
 from doiweave.sinks.tables import write_table
 
 BATCH_NO = "batch_no"
 
+# The session setting for the size, in bytes, that a bucket should have.
+BUCKET_BYTES_SETTING = "spark.doiweave.bucketBytes"
+
+_DEFAULT_BUCKET_BYTES = 64 << 20
+_MAX_BUCKET_BITS = 14
+
 
 @dataclass(frozen=True)
 class StoredTable:
     """A table without ``keys`` is appended to. One with keys is upserted: the greatest ``order`` wins, then the
-    later batch. Without an ``order``, a batch must hold each key once.
+    later batch. Without an ``order``, a batch must hold each key once. ``searched_by`` defaults to the first key.
     """
 
     name: str
     schema: str
     keys: tuple[str, ...] = ()
     order: tuple[str, ...] = ()
+    searched_by: tuple[str, ...] = ()
+
+    @property
+    def buckets(self) -> dict[str, str]:
+        """The partition column for each column that the table is searched by."""
+        return {column: f"{column}_bucket" for column in self.searched_by or self.keys[:1]}
 
 
 REJECTED_INPUT = StoredTable("rejects", "dataset STRING, file_path STRING, node_pos INT, reason STRING")
@@ -46,6 +60,26 @@ def _span(folder: str) -> tuple[int, int]:
     return int(first), int(last)
 
 
+def _is_merged(folder: str) -> bool:
+    first, last = _span(folder)
+    return first < last
+
+
+def _bucket(column: str, bits: int) -> Column:
+    """A one followed by the low ``bits`` of a value's hash, so folders of any number of buckets can be read as one."""
+    return ((1 << bits) + F.pmod(F.xxhash64(column), F.lit(1 << bits))).cast("int")
+
+
+def _touched_buckets(table: StoredTable, matching: DataFrame) -> Column:
+    """A filter on partition columns that keeps every bucket in which one of the values can lie."""
+    conditions = ["true"]
+    for column in table.buckets.keys() & set(matching.columns):
+        finest = [number for (number,) in matching.select(_bucket(column, _MAX_BUCKET_BITS)).distinct().collect()]
+        numbers = {(1 << bits) + number % (1 << bits) for number in finest for bits in range(_MAX_BUCKET_BITS + 1)}
+        conditions.append(f"{table.buckets[column]} IN ({', '.join(map(str, [0, *numbers]))})")
+    return F.expr(" AND ".join(conditions))
+
+
 class BatchStore:
     """The tables under one folder, as committed when the store was opened or since then through it."""
 
@@ -88,8 +122,7 @@ class BatchStore:
         filesystem.touch(self.spark, f"{self.root}/commits/{batch_no}-{quote(label, safe='')}")
         self._labels[batch_no] = label
         for table in self._written:
-            if table.keys and len(folders := self._folders(table)) > self._max_folders:
-                self._compact(table, folders)
+            self._compact(table)
         self._written.clear()
 
     def read(self, table: StoredTable, matching: DataFrame | None = None) -> DataFrame:
@@ -99,8 +132,8 @@ class BatchStore:
         """
         folders = self._folders(table)
         must_merge = bool(table.keys) and len(folders) > 1
-        if matching is not None:
-            rows = lookup_join(self._scan(table, folders), matching, matching.columns, "left_semi")
+        if folders and matching is not None:
+            rows = lookup_join(self._scan(table, folders, matching), matching, matching.columns, "left_semi")
             return self._merge(table, rows) if must_merge else rows
         if not must_merge:
             return self._scan(table, folders)
@@ -118,13 +151,27 @@ class BatchStore:
     def _path(self, table: StoredTable) -> str:
         return f"{self.root}/{table.name}"
 
-    def _compact(self, table: StoredTable, folders: list[str]) -> None:
-        """Merge the newest folders, sparing older ones that outweigh them, so a row is rewritten only a few times."""
-        sizes = [estimated_bytes(self._scan(table, [folder])) for folder in folders]
-        while len(folders) > 2 and sizes[0] > sum(sizes[1:]):
-            folders, sizes = folders[1:], sizes[1:]
+    def _compact(self, table: StoredTable) -> None:
+        """Merge the newest folders once there are too many, or one of them needs buckets.
+
+        Older ones that outweigh them are spared, so a row is rewritten only a few times.
+        """
+        folders = self._folders(table)
+        if len(folders) < 2:
+            return
+        bucket_bytes = int(self.spark.conf.get(BUCKET_BYTES_SETTING, str(_DEFAULT_BUCKET_BYTES)))
+        sizes = {folder: filesystem.size(self.spark, f"{self._path(table)}/{folder}") for folder in folders}
+        unsorted = {name for name in folders if table.buckets and not _is_merged(name) and sizes[name] > bucket_bytes}
+        if len(folders) <= self._max_folders and not unsorted:
+            return
+        while len(folders) > 2 and folders[0] not in unsorted and 2 * sizes[folders[0]] > sum(map(sizes.get, folders)):
+            folders = folders[1:]
+
+        rows = self._merge(table, self._scan(table, folders)) if table.keys else self._scan(table, folders)
+        bits = min((math.ceil(sum(map(sizes.get, folders)) / bucket_bytes) - 1).bit_length(), _MAX_BUCKET_BITS)
+        buckets = {name: _bucket(column, math.ceil(bits / len(table.buckets))) for column, name in table.buckets.items()}
         merged = f"{_span(folders[0])[0]}-{_span(folders[-1])[1]}"
-        write_table(self._merge(table, self._scan(table, folders)), self._path(table), merged)
+        write_table(rows.withColumns(buckets).hint("rebalance", *buckets), self._path(table), merged, list(buckets))
 
     def _folders(self, table: StoredTable) -> list[str]:
         """The widest finished folders that together cover each committed batch once, oldest first."""
@@ -139,9 +186,15 @@ class BatchStore:
                     covered = last
         return folders
 
-    def _scan(self, table: StoredTable, folders: list[str]) -> DataFrame:
-        schema = f"{table.schema}, {BATCH_NO} BIGINT"
-        if not folders:
-            # The limit tells the optimizer that there are no rows, so it drops the joins with them.
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*(f"{self._path(table)}/{folder}" for folder in folders))
+    def _scan(self, table: StoredTable, folders: list[str], matching: DataFrame | None = None) -> DataFrame:
+        schema, path = f"{table.schema}, {BATCH_NO} BIGINT", self._path(table)
+        single = [f"{path}/{folder}" for folder in folders if not _is_merged(folder)]
+        scans = [self.spark.read.schema(schema).parquet(*single)] if single else []
+        if merged := [f"{path}/{folder}" for folder in folders if _is_merged(folder)]:
+            partitioned = ", ".join([schema, *(f"{name} INT" for name in table.buckets.values())])
+            rows = union_all(self.spark.read.schema(partitioned).parquet(folder) for folder in merged)
+            if matching is not None and not fits_broadcast(rows):
+                rows = rows.where(_touched_buckets(table, matching))
+            scans.append(rows.drop(*table.buckets.values()))
+        # The limit tells the optimizer that there are no rows, so it drops the joins with them.
+        return union_all(scans) if scans else self.spark.createDataFrame([], schema).limit(0)

@@ -1,5 +1,7 @@
 """Whole-table outputs. Each replaces one named table inside the output folder and leaves the rest of it alone."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from doiweave.sources.csv_tables import CsvTable
@@ -37,8 +39,8 @@ def write_csv_table(rows: DataFrame, folder: str, table: CsvTable) -> None:
     writer.csv(table.path_in(folder))
 
 
-def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table and return it as stored."""
     path = f"{folder}/{name}"
-    _replacing(rows).parquet(path)
+    _replacing(rows).parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

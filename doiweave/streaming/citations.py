@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from doiweave.functions.dates import utc_day, utc_week
 from doiweave.functions.text import default_empty
 from doiweave.operators.extract import between_different_works
+from doiweave.operators.joins import fits_broadcast, lookup_join
+from doiweave.operators.keyed import union_all
 from doiweave.operators.resolve import Corpus, attach_to_both_ends
 from doiweave.scratch import materialize
 from doiweave.sinks.batch_store import BatchStore, StoredTable
@@ -19,6 +21,9 @@ from doiweave.streaming.base import StreamJob
 CITATION_COUNTS = StoredTable(
     "citation-counts", "cited_doi STRING, n_links BIGINT, n_citers BIGINT, last_cited_at TIMESTAMP", ("cited_doi",)
 )
+CITING_PAIRS = StoredTable(
+    "citing-pairs", f"{CITATION_COUNTS.schema}, citing_doi STRING", keys=("citing_doi", "cited_doi")
+)
 DAILY_COVERAGE = StoredTable(
     "daily-coverage",
     "day DATE, n_links BIGINT, n_resolved BIGINT, n_citing_unresolved BIGINT, n_cited_unresolved BIGINT",
@@ -42,16 +47,29 @@ def _track(events: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataF
 class _ResolvingJob(StreamJob):
     """Looks up both ends of arriving links in a corpus, which is read once and then held fixed.
 
-    A stream cannot be sampled, so the corpus's citations so far tell the joins which works are cited heavily.
+    Each batch is resolved on its own, so its hot keys are found anew and only its own ids' DOIs are shuffled.
     """
 
     def __init__(self, spark: SparkSession, work_dir: str, corpus: Corpus) -> None:
         super().__init__(spark, work_dir)
-        self._corpus = corpus
+        self._dois = corpus.resource_dois
+
+    def _prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select("citing_br_id", default_empty("cited_br_id").alias("cited_br_id"), "recorded_at")
 
-    def _with_dois(self, stream: DataFrame, how: str) -> DataFrame:
-        links = stream.select("citing_br_id", default_empty("cited_br_id").alias("cited_br_id"), "recorded_at")
-        return attach_to_both_ends(links, self._corpus.resource_dois, how, keys_like=self._corpus.citations)
+    def _with_dois(self, links: DataFrame, how: str) -> DataFrame:
+        dois = self._dois
+        if not fits_broadcast(dois):
+            links = materialize(links, "arrivals")
+            ids = links.selectExpr("explode(array(citing_br_id, cited_br_id)) AS br_id").distinct()
+            dois = materialize(lookup_join(dois, materialize(ids, "ids"), "br_id", "left_semi"), "resource-dois")
+        return attach_to_both_ends(links, dois, how)
+
+    @staticmethod
+    def _add(store: BatchStore, table: StoredTable, batch_no: int, gains: DataFrame, *totals: Column) -> None:
+        """Combine a batch's gains with the stored rows of the same keys."""
+        earlier = store.read(table, matching=gains.select(*table.keys).distinct())
+        store.write(table, batch_no, union_all([gains, earlier]).groupBy(*table.keys).agg(*totals))
 
 
 class CitationCountsJob(_ResolvingJob):
@@ -61,22 +79,17 @@ class CitationCountsJob(_ResolvingJob):
         """Per ``cited_doi``: ``n_links`` from other DOIs, the distinct ``n_citers`` and ``last_cited_at``."""
         return self._read(CITATION_COUNTS)
 
-    def _prepare(self, stream: DataFrame) -> DataFrame:
-        """Track each pair of DOIs, and under a null citing DOI the totals of each cited one."""
-        links = self._with_dois(stream, "inner").where("citing_doi != cited_doi")
-        events = links.withColumn("citing_doi", F.explode(F.array("citing_doi", F.lit(None))))
-        totals = F.count("*").alias("n_links"), F.max("recorded_at").alias("last_cited_at")
-        return _track(events, ["cited_doi", "citing_doi"], *totals)
-
     def _write_batch(self, store: BatchStore, batch_no: int, batch: DataFrame) -> None:
-        def per_work(rows: DataFrame) -> DataFrame:
-            totals = (F.max(column).alias(column) for column in ("n_links", "last_cited_at"))
-            return rows.groupBy("cited_doi").agg(F.sum("n_citers").alias("n_citers"), *totals)
-
-        new_citers = F.expr("bigint(is_new AND citing_doi IS NOT NULL)")
-        changed = materialize(per_work(batch.withColumn("n_citers", new_citers)), "changed-counts")
-        earlier = store.read(CITATION_COUNTS, matching=changed.select("cited_doi"))
-        store.write(CITATION_COUNTS, batch_no, per_work(changed.union(earlier.select(*changed.columns))))
+        """Store what the batch adds to each pair of DOIs. A pair that was not stored before brings a new citer."""
+        keys, newest = list(CITING_PAIRS.keys), F.max("last_cited_at").alias("last_cited_at")
+        links = self._with_dois(batch, "inner").where("citing_doi != cited_doi")
+        pairs = links.groupBy(*keys).agg(F.count("*").alias("n_links"), F.max("recorded_at").alias("last_cited_at"))
+        if store.next_batch_no:
+            pairs = materialize(pairs, "pairs")
+        known = store.read(CITING_PAIRS, matching=pairs.select(*keys)).selectExpr(*keys, "0L AS n_citers")
+        gains = store.write(CITING_PAIRS, batch_no, pairs.join(known, keys, "left").na.fill({"n_citers": 1}))
+        sums = (F.sum(column).alias(column) for column in ("n_links", "n_citers"))
+        self._add(store, CITATION_COUNTS, batch_no, gains, *sums, newest)
 
 
 class DailyCoverageJob(_ResolvingJob):
@@ -86,18 +99,17 @@ class DailyCoverageJob(_ResolvingJob):
         """Per ``day``: ``n_links``, ``n_resolved``, and the links that lack a DOI at either end."""
         return self._read(DAILY_COVERAGE)
 
-    def _prepare(self, stream: DataFrame) -> DataFrame:
-        links = self._with_dois(stream.where(F.col("recorded_at").isNotNull()), "left")
+    def _write_batch(self, store: BatchStore, batch_no: int, batch: DataFrame) -> None:
+        links = self._with_dois(batch.where(F.col("recorded_at").isNotNull()), "left")
         citing_missing, cited_missing = F.col("citing_doi").isNull(), F.col("cited_doi").isNull()
-        return links.groupBy(utc_day("recorded_at").alias("day")).agg(
+        days = links.groupBy(utc_day("recorded_at").alias("day")).agg(
             F.count("*").alias("n_links"),
             F.count_if(~citing_missing & ~cited_missing).alias("n_resolved"),
             F.count_if(citing_missing).alias("n_citing_unresolved"),
             F.count_if(cited_missing).alias("n_cited_unresolved"),
         )
-
-    def _write_batch(self, store: BatchStore, batch_no: int, batch: DataFrame) -> None:
-        store.write(DAILY_COVERAGE, batch_no, batch)
+        sums = (F.sum(column).alias(column) for column in days.columns[1:])
+        self._add(store, DAILY_COVERAGE, batch_no, materialize(days, "days"), *sums)
 
 
 class FirstCitationsJob(StreamJob):

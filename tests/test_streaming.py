@@ -3,10 +3,13 @@
 import os
 import random
 from contextlib import nullcontext
+from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from doiweave.operators.joins import HotKeys
 from doiweave.queries import inputs
 from doiweave.sources.corpus import STORED_TABLES, read_corpus
 from doiweave.sources.files import stream_text_files
@@ -14,7 +17,7 @@ from doiweave.sources.tables import stream_table
 from doiweave.streaming.citations import CitationCountsJob, DailyCoverageJob, FirstCitationsJob, TrendingWorksJob
 from doiweave.streaming.corpus import BrLinksJob, DoiCitationLinksJob, IdDoiMapJob, ReleaseWatchJob
 from tests.support import sites
-from tests.support.data import add_rows, bag, day, document, rows, sql_result, table_rows, write_files
+from tests.support.data import add_graph, add_rows, bag, day, document, rows, sql_result, table_rows, write_files
 from tests.support.failures import stopping_after_commit, stopping_before_commit
 
 
@@ -41,6 +44,22 @@ def test_counts_are_exact_whichever_side_of_the_commit_a_stop_falls_on(spark, sm
     assert bag(job.result()) == bag(sql_result(query, small_data))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_work_that_turns_hot_after_the_start_is_split(spark, tmp_path):
+    data_dir = add_graph(tmp_path, [], map(str, range(6000)))
+    job = CitationCountsJob(spark, f"{tmp_path}/job", read_corpus(spark, data_dir))
+    query = job.start(stream_table(spark, data_dir, "br_citation_rows"), every="100 milliseconds")
+    query.processAllAvailable()
+    arrivals = add_rows(tmp_path / "later", br_citation_rows=[(f"br:{n}", None, "br:0") for n in range(6000)])
+    with mock.patch.object(HotKeys, "scatter", autospec=True, side_effect=HotKeys.scatter) as scatters:
+        for part in Path(arrivals).glob("br_citation_rows.parquet/*"):
+            os.link(part, tmp_path / "br_citation_rows.parquet" / part.name)
+        query.processAllAvailable()
+    query.stop()
+    assert {call.args[0].keys for call in scatters.call_args_list if call.args[0].pieces} == {("cited_br_id",)}
+    assert rows(job.result()) == [("0", 5999, 5999, None)]
+
+
 def test_the_doi_table_equals_a_rebuild_after_every_batch(spark, small_data, tmp_path):
     job = DoiCitationLinksJob(spark, f"{tmp_path}/job")
     for arrivals in zip(*(shuffled_thirds(small_data, table) for table in STORED_TABLES)):

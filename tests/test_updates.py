@@ -1,10 +1,13 @@
+from unittest import mock
+
 import pytest
 
 from doiweave.errors import WriteConflictError
-from doiweave.plans.updates import CurrentDois, LiveCorpus
-from doiweave.sinks.batch_store import BatchStore, StoredTable
+from doiweave.plans.updates import CITATIONS, CurrentDois, LiveCorpus
+from doiweave.session import overriding
+from doiweave.sinks.batch_store import BUCKET_BYTES_SETTING, BatchStore, StoredTable
 from doiweave.sources.corpus import read_corpus
-from tests.support.data import add_rows, bag, document, rows, write_files
+from tests.support.data import add_graph, add_rows, bag, document, rows, sql_result, write_files
 from tests.support.failures import Stop, stopping_before_commit
 
 LOG = StoredTable("log", "key STRING, version INT")
@@ -104,3 +107,34 @@ def test_a_release_adds_rewrites_and_removes_stored_links(spark, tmp_path):
         corpus().apply_release(*release)
     rewritten = [("A", "", cited, "stored") for cited in ["B fixed", "B fixed", "C1", "E", "F"]]
     assert bag(corpus().read()) == bag([*rewritten, ("F", "New", "B fixed", "release")])
+
+
+def test_a_few_keys_are_looked_up_in_a_few_buckets(spark, tmp_path, as_if_large):
+    table, store = StoredTable("log", LOG.schema, searched_by=("key",)), BatchStore(spark, str(tmp_path))
+    with overriding(spark, {BUCKET_BYTES_SETTING: "3000"}):
+        for batch_no, n_keys in enumerate([20_000, 10]):
+            store.write(table, batch_no, spark.range(n_keys).selectExpr("string(id) AS key", "0 AS version"))
+            store.commit(batch_no)
+    (own_bucket,) = rows(spark.read.parquet(f"{tmp_path}/log/0-1").where("key = '7'").select("key_bucket").distinct())
+    others = [part for part in tmp_path.glob("log/**/*.parquet") if part.parent.name != f"key_bucket={own_bucket[0]}"]
+    assert len(others) > 30
+    for part in others:
+        part.write_text("Damaged on purpose, so that reading it would fail.")
+    assert bag(store.read(table, matching=spark.sql("SELECT '7' AS key"))) == bag([("7", 0, 0), ("7", 0, 1)])
+
+
+def test_a_bucketed_corpus_stays_right_and_old_citations_are_only_read_when_a_doi_changes(spark, tmp_path, as_if_large):
+    data_dir = add_graph(tmp_path / "all", [(str(n), str(n // 3)) for n in range(300)])
+    corpus = LiveCorpus.open(spark, f"{tmp_path}/corpus")
+    batches = {"br_citation_rows": [("br:1", None, "br:7")], "id_doi_rows": [(999, "id:7", "corrected")]}
+    with overriding(spark, {BUCKET_BYTES_SETTING: "1500"}):
+        corpus.load(read_corpus(spark, data_dir))
+        for batch_no, (table, added) in enumerate(batches.items(), 1):
+            add_rows(data_dir, **{table: added})
+            batch = read_corpus(spark, add_rows(tmp_path / table, **{table: added}))
+            with mock.patch.object(corpus.store, "read", wraps=corpus.store.read) as reads:
+                corpus.write_batch(batch_no, batch.as_stored())
+            corpus.store.commit(batch_no)
+            assert any(call.args[0] == CITATIONS for call in reads.call_args_list) == (table == "id_doi_rows")
+    assert len(list(tmp_path.glob("corpus/citations/0-1/*/*/"))) > 4
+    assert bag(corpus.read().drop("origin")) == bag(sql_result("resolve_citation_rows", data_dir))
