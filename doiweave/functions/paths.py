@@ -5,6 +5,8 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WILDCARD = r"(\*+|\?|\[[^]/]+\]|\{[^}/]*\})"
+
 
 def file_name(path: Column | str) -> Column:
     return F.substring_index(path, "/", -1)
@@ -15,10 +17,19 @@ def archive_stem(path: Column | str) -> Column:
     return F.regexp_replace(path, r"\.[^./]*+\z", "")
 
 
+def _as_regex(pattern: str) -> str:
+    def wildcard(text: str) -> str:
+        if text[0] == "{":
+            return f"(?:{'|'.join(map(_as_regex, text[1:-1].split(',')))})"
+        if text[0] == "[":
+            negated = text[1] in "!^"
+            return f"[{'^/' * negated}{'-'.join(map(re.escape, text[1 + negated : -1].split('-')))}]"
+        return "[^/]" if text == "?" else "[^/]*"
+
+    return "".join(wildcard(part) if n % 2 else re.escape(part) for n, part in enumerate(re.split(WILDCARD, pattern)))
+
+
 def matches_glob(path: Column | str, pattern: str) -> Column:
-    """Whether the whole path fits ``pattern``, in which ``*`` stands for any text within one folder level."""
-    levels = (
-        "[^/]+" if set(level) == {"*"} else "[^/]*".join(map(re.escape, level.split("*")))
-        for level in pattern.split("/")
-    )
+    """Whether the whole path fits ``pattern``. ``*``, ``?``, ``[a-c]`` and ``{a,b}`` stay within one folder level."""
+    levels = ("[^/]+" if set(level) == {"*"} else _as_regex(level) for level in pattern.split("/"))
     return F.rlike(path, F.lit(r"\A" + "/".join(levels) + r"\z"))

@@ -1,4 +1,4 @@
-"""The main job as three restartable stages that hand over CSV tables in a working folder."""
+"""The main job as restartable stages that hand over tables in a working folder."""
 
 import logging
 from collections.abc import Callable, Sequence
@@ -6,9 +6,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from doiweave import filesystem
+from doiweave.operators.catalog import BR_ARCHIVE, ID_ARCHIVE
+from doiweave.operators.keyed import union_all
 from doiweave.operators.resolve import Corpus
 from doiweave.plans import doi_links, extraction
 from doiweave.plans.doi_links import LoadReport
+from doiweave.sources.archives import stored_json_members
 from doiweave.sources.csv_tables import (
     BR_CITATION_LINKS,
     BR_ID_LINKS,
@@ -17,14 +20,18 @@ from doiweave.sources.csv_tables import (
     CsvTable,
     read_csv_table,
 )
-from doiweave.sources.files import Files, as_text_files, fingerprint
+from doiweave.sources.files import Files, as_text_files, fingerprint, read_text_files
 from doiweave.sources.json_nodes import BR_FILES_PATTERN, ID_FILES_PATTERN
 
 log = logging.getLogger(__name__)
 
 
 class StagedRun:
-    """The stages of one working folder. Its JSON files lie in ``corpus_id/`` and ``corpus_br/`` unless given."""
+    """The stages of one working folder.
+
+    Unless other JSON files are given, they read the members that were unpacked into the folder and the files in its
+    ``corpus_id/`` and ``corpus_br/``.
+    """
 
     def __init__(
         self,
@@ -37,19 +44,21 @@ class StagedRun:
     ) -> None:
         self._spark = spark
         self._work_dir = work_dir
-        self._id_files = f"{work_dir}/{ID_FILES_PATTERN}" if id_files is None else id_files
-        self._br_files = f"{work_dir}/{BR_FILES_PATTERN}" if br_files is None else br_files
+        self._id_files = id_files
+        self._br_files = br_files
         self._strict = strict
 
-    def run(self) -> LoadReport:
-        """Run all stages in order. A stage that fails raises, so the later ones do not start."""
+    def run(self, downloads: Files | None = None) -> LoadReport:
+        """Unpack any ``downloads``, then run all stages. One that fails raises, so the later ones do not start."""
+        if downloads is not None:
+            extraction.unpack_archives(self._spark, downloads, self._work_dir, strict=self._strict)
         self.extract_identifiers()
         self.extract_resources()
         return self.map_to_dois()
 
     def extract_identifiers(self) -> None:
         """Stage one: write ``id-doi-map``."""
-        files = as_text_files(self._spark, self._id_files)
+        files = self._files(self._id_files, ID_FILES_PATTERN, ID_ARCHIVE)
         self._unless_done(
             files,
             [ID_DOI_MAP],
@@ -58,7 +67,7 @@ class StagedRun:
 
     def extract_resources(self) -> None:
         """Stage two: write ``br-id-links`` and ``br-citation-links``."""
-        files, folder = as_text_files(self._spark, self._br_files), self._work_dir
+        files, folder = self._files(self._br_files, BR_FILES_PATTERN, BR_ARCHIVE), self._work_dir
         self._unless_done(
             files,
             [BR_ID_LINKS, BR_CITATION_LINKS],
@@ -73,6 +82,15 @@ class StagedRun:
         )
         return doi_links.from_corpus(Corpus(*tables), self._work_dir)
 
+    def _files(self, given: Files | None, pattern: str, archive_name: str) -> DataFrame:
+        if given is not None:
+            return as_text_files(self._spark, given)
+        members = extraction.stored_members(self._spark, self._work_dir)
+        found = [] if members is None else [stored_json_members(members, archive_name)]
+        if not found or filesystem.exists(self._spark, f"{self._work_dir}/{pattern.split('/')[0]}"):
+            found.append(read_text_files(self._spark, f"{self._work_dir}/{pattern}", allow_empty=bool(found)))
+        return union_all(found)
+
     def _unless_done(self, files: DataFrame, outputs: Sequence[CsvTable], stage: Callable[[], int]) -> None:
         """Skip a stage that already finished on these very files.
 

@@ -45,6 +45,19 @@ def zip_to_doi_citation_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv_table(spark, output_dir, DOI_CITATION_LINKS)
 
 
+def unpack_then_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unpack the archives into a working folder and run the stages from there; all four tables come back as one."""
+    work_dir = scratch_path(spark, "work")
+    StagedRun(spark, work_dir).run(inputs.zip_archives(spark, data_dir))
+    return keyed.union_all(
+        read_csv_table(spark, work_dir, table).selectExpr(
+            f"'{table.name}' AS table_name", f"{source} AS source", f"{target} AS target", *title
+        )
+        for table in (*EXTRACTED_TABLES, DOI_CITATION_LINKS)
+        for source, *title, target in [table.columns]
+    )
+
+
 def map_citations_to_doi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the DOI citation table from the three extracted CSV tables."""
     output_dir = scratch_path(spark, "output")

@@ -1,10 +1,9 @@
-"""ZIP archives, opened inside tasks. An archive counts whole or not at all."""
+"""ZIP archives, opened inside tasks. An archive counts whole or not at all.
+
+An archive is either packed into a row or lies loose in a folder. A loose one may be of any size: its directory is
+read once and its members are shared out among tasks. Every member is inflated once, and verified on the way.
+"""
 
-import io
-import lzma
-import struct
-import zipfile
-import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -14,121 +13,78 @@ from pyspark.sql import functions as F
 from doiweave.functions.paths import archive_stem, file_name, matches_glob
 from doiweave.operators.joins import lookup_join
 from doiweave.operators.keyed import union_all
-from doiweave.scratch import materialize, materialize_counted
-from doiweave.sources.files import OVERSIZED, WHOLE_FILE, Files, decode_files, read_binary_files
-from doiweave.sources.large_files import flat_map_files, open_in_place, piece_bytes
+from doiweave.scratch import materialize, materialize_observed
+from doiweave.sources.files import WHOLE_FILE, Files, decode_files
+from doiweave.sources.large_files import flat_map_files, open_in_place, piece_bytes, read_range, spread_by_bytes
+from doiweave.sources.listing import list_files
+from doiweave.sources.zip_format import DAMAGE, MEMBER, inflate, read_directory
 
 ARCHIVE_SUFFIX = ".zip"
 JSON_MEMBERS_PATTERN = "*/*.json"
 
 _ENTRY = pa.schema({"archive_path": pa.string(), "member": pa.string(), "content": pa.binary(), "fault": pa.string()})
-_MEMBER_RANGE = pa.schema({"archive_path": pa.string(), "start": pa.int64(), "stop": pa.int64(), "fault": pa.string()})
-
-_READ_BYTES = 1 << 20
-_UTF8_NAME_FLAG = 0x800
-
-# What damaged, encrypted or unsupported archives raise in ``zipfile`` and its codecs.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, RuntimeError, ValueError)
+_MEMBER_RANGE = pa.schema(
+    {"archive_path": pa.string(), "fault": pa.string(), "members": pa.list_(MEMBER), "n_bytes": pa.int64()}
+)
 
 
-def _member_fault(archive: zipfile.ZipFile, span: slice, damage: tuple = _DAMAGE) -> str | None:
-    """Verify the checksums of a span of members, bit by bit."""
+def _members_or_fault(file: pa.NativeFile) -> tuple[list[dict], str | None]:
     try:
-        for info in archive.infolist()[span]:
-            with archive.open(info) as member:
-                while member.read(_READ_BYTES):
-                    pass
-    except damage:
-        return "bad_member"
-    return None
-
-
-def _content_fault(content: bytes | None) -> str | None:
-    if not content:
-        return "empty"
-    # In memory an I/O error can only come from the data. On a file it may be passing, and must fail the task.
-    damage = (*_DAMAGE, OSError)
-    try:
-        return _member_fault(zipfile.ZipFile(io.BytesIO(content)), slice(None), damage)
-    except damage:
-        return "not_a_zip"
+        return read_directory(file), None
+    except DAMAGE:
+        return [], "not_a_zip" if file.size() else "empty"
 
 
-def _member_name(info: zipfile.ZipInfo) -> str:
-    """Many tools write UTF-8 names without flagging them, which ``zipfile`` then takes for code page 437."""
-    if info.flag_bits & _UTF8_NAME_FLAG:
-        return info.filename
+def _inflate_all(archive_path: str, members: list[dict], data: bytes, offset: int = 0) -> list[dict]:
+    """The entries of members whose bytes lie in ``data``, which starts at ``offset``; or one entry with the fault."""
     try:
-        return info.filename.encode("cp437").decode("utf-8")
-    except UnicodeError:
-        return info.filename
+        contents = [inflate(member, data[member["start"] - offset : member["stop"] - offset]) for member in members]
+    except DAMAGE:
+        return [{"archive_path": archive_path, "fault": "bad_member"}]
+    named = ((member["name"], content) for member, content in zip(members, contents) if member["name"])
+    return [{"archive_path": archive_path, "member": name, "content": content} for name, content in named]
 
 
-def _is_contained_file(name: str) -> bool:
-    """Whether a member is a file that stays inside the archive's own folder."""
-    levels = name.split("/")
-    return bool(levels[0] and levels[-1]) and ".." not in levels
+def _expand_content(file_path: str, content: bytes | None) -> list[dict]:
+    members, fault = _members_or_fault(pa.BufferReader(content or b""))
+    return [{"archive_path": file_path, "fault": fault}] if fault else _inflate_all(file_path, members, content)
 
 
-def _read_members(archive_path: str, archive: zipfile.ZipFile, span: slice) -> Iterator[dict]:
-    wanted = set(archive.infolist()[span])
-    for name, info in {_member_name(info): info for info in archive.infolist()}.items():
-        if info in wanted and _is_contained_file(name):
-            yield {"archive_path": archive_path, "member": name, "content": archive.read(info)}
+def _plan_ranges(file_path: str, max_bytes: int) -> Iterator[dict]:
+    """Cut an archive's directory into runs of neighbouring members that unpack to about ``max_bytes``."""
+    with open_in_place(file_path) as file:
+        members, fault = _members_or_fault(file)
+    if fault:
+        yield {"archive_path": file_path, "fault": fault}
+    first = n_bytes = 0
+    for stop, member in enumerate(members, 1):
+        n_bytes += min(max(member["file_size"], member["stop"] - member["start"]), max_bytes)
+        if n_bytes >= max_bytes or stop == len(members):
+            yield {"archive_path": file_path, "members": members[first:stop], "n_bytes": n_bytes}
+            first, n_bytes = stop, 0
 
 
-def _expand_content(file_path: str, content: bytes | None) -> Iterator[dict]:
-    if fault := _content_fault(content):
-        yield {"archive_path": file_path, "fault": fault}
-    else:
-        yield from _read_members(file_path, zipfile.ZipFile(io.BytesIO(content)), slice(None))
+def _expand_range(archive_path: str, fault: str | None, members: list[dict]) -> list[dict]:
+    if fault:
+        return [{"archive_path": archive_path, "fault": fault}]
+    start, stop = members[0]["start"], members[-1]["stop"]
+    return _inflate_all(archive_path, members, read_range(archive_path, start, stop), start)
 
 
-def _plan_ranges(file_path: str, max_bytes: int) -> Iterator[dict]:
-    """Cut an archive's directory into ranges of members that unpack to about ``max_bytes``."""
-    with open_in_place(file_path) as file:
-        try:
-            infos = zipfile.ZipFile(file).infolist()
-        except _DAMAGE:
-            yield {"archive_path": file_path, "fault": "not_a_zip"}
-            return
-    start = n_bytes = 0
-    for stop, info in enumerate(infos, 1):
-        n_bytes += info.file_size
-        if n_bytes >= max_bytes or stop == len(infos):
-            yield {"archive_path": file_path, "start": start, "stop": stop}
-            start, n_bytes = stop, 0
-
-
-def _verify_range(archive_path: str, start: int, stop: int, fault: str | None) -> Iterator[dict]:
-    with open_in_place(archive_path) as file:
-        fault = fault or _member_fault(zipfile.ZipFile(file), slice(start, stop))
-    yield {"archive_path": archive_path, "start": start, "stop": stop, "fault": fault}
-
-
-def _expand_range(archive_path: str, start: int, stop: int) -> Iterator[dict]:
-    with open_in_place(archive_path) as file:
-        yield from _read_members(archive_path, zipfile.ZipFile(file), slice(start, stop))
-
-
-def _expand_in_place(paths: DataFrame) -> list[DataFrame]:
-    """Share out the members of large archives among many tasks, first to verify them and then to read them."""
-    sized = paths.withColumn("max_bytes", F.lit(piece_bytes(paths.sparkSession)))
-    ranges, n_ranges = materialize_counted(flat_map_files(sized, _plan_ranges, _MEMBER_RANGE), "member-ranges")
-    if not n_ranges:
-        return []
-    verified = materialize(flat_map_files(ranges.repartition(n_ranges), _verify_range, _MEMBER_RANGE), "member-ranges")
-    faults = verified.select("archive_path", "fault").na.drop().distinct()
-    sound = lookup_join(verified.drop("fault"), faults, "archive_path", "left_anti")
-    return [faults, flat_map_files(sound.repartition(n_ranges), _expand_range, _ENTRY)]
+def _expand_in_place(paths: DataFrame) -> DataFrame:
+    """The entries are stored, so that those of an archive can be withdrawn when another task finds it damaged."""
+    planned = flat_map_files(paths.select("*", F.lit(piece_bytes(paths.sparkSession))), _plan_ranges, _MEMBER_RANGE)
+    ranges, seen = materialize_observed(planned, "member-ranges", n_bytes=F.sum("n_bytes"))
+    keyed = ranges.withColumn("start", F.expr("get(members, 0).start"))
+    dealt = spread_by_bytes(keyed, seen["n_bytes"] or 0, "archive_path", "start").drop("n_bytes", "start")
+    entries = materialize(flat_map_files(dealt, _expand_range, _ENTRY), "archive-entries")
+    faults = materialize(entries.select("archive_path", "fault").na.drop().distinct(), "archive-faults")
+    return union_all([lookup_join(entries, faults, "archive_path", "left_anti"), faults])
 
 
 def as_downloads(spark: SparkSession, downloads: Files) -> DataFrame:
-    """The archives at any depth below a download folder, or a file set that already holds them."""
-    if isinstance(downloads, DataFrame):
-        return downloads
-    listing = {"recursiveFileLookup": "true", "pathGlobFilter": "*" + ARCHIVE_SUFFIX}
-    return read_binary_files(spark, downloads, max_bytes=piece_bytes(spark), **listing)
+    """The files at any depth below a download folder, without their content, or a file set as it is."""
+    return downloads if isinstance(downloads, DataFrame) else list_files(spark, downloads, recursive=True)
 
 
 def is_finished_download(path: Column) -> Column:
@@ -141,7 +97,8 @@ def is_sound_archive(content: Column) -> Column:
 
     @F.arrow_udf("boolean")
     def sound(contents: pa.Array) -> pa.Array:
-        return pa.array((_content_fault(archive.as_py()) is None for archive in contents), pa.bool_())
+        expanded = (_expand_content("", archive.as_py()) for archive in contents)
+        return pa.array((all("fault" not in entry for entry in entries) for entries in expanded), pa.bool_())
 
     return sound(content)
 
@@ -152,11 +109,9 @@ def expand_archives(archives: DataFrame) -> DataFrame:
     Folder entries and names that would leave the archive's folder give nothing; of equal names the last counts.
     """
     finished = archives.where(is_finished_download(F.col("file_path")))
-    from_large = []
-    if OVERSIZED in finished.columns:
-        from_large = _expand_in_place(finished.where(OVERSIZED).select("file_path"))
-        finished = finished.where(~F.col(OVERSIZED))
-    return union_all([flat_map_files(finished.select("file_path", "content"), _expand_content, _ENTRY), *from_large])
+    if "content" not in finished.columns:
+        return _expand_in_place(finished.select("file_path"))
+    return flat_map_files(finished.select("file_path", "content"), _expand_content, _ENTRY)
 
 
 def _target_path() -> Column:
@@ -169,6 +124,12 @@ def members(expanded: DataFrame) -> DataFrame:
     return sound.select("archive_path", "member", _target_path().alias("target_path"), "content")
 
 
+def stored_json_members(stored: DataFrame, archive_name: str) -> DataFrame:
+    """The JSON files among the stored :func:`members` of all archives of that name, as a file set."""
+    wanted = stored.where((file_name("archive_path") == archive_name) & matches_glob("member", JSON_MEMBERS_PATTERN))
+    return decode_files(wanted.selectExpr("target_path AS file_path", "sha256", "content"))
+
+
 def json_members(archives: DataFrame, archive_name: str) -> DataFrame:
     """The JSON files inside all archives of that name, as a file set.
 

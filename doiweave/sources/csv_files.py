@@ -4,24 +4,23 @@ Spark's CSV source binds all files to one column order and cannot reject a file,
 regular expressions, in the JVM.
 """
 
-import re
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from doiweave.functions.nested import computed_once
 from doiweave.operators.joins import lookup_join
+from doiweave.operators.keyed import union_all
 from doiweave.scratch import materialize
+from doiweave.sources.csv_pieces import BAD_QUOTING, PIECE_NO, cut_files
 from doiweave.sources.csv_tables import CsvTable
-from doiweave.sources.files import NOT_UTF8, OVERSIZED, WHOLE_FILE, Files, decode_files, read_binary_files, read_fault
-from doiweave.sources.large_files import flat_map_files, open_in_place, piece_bytes
+from doiweave.sources.files import NOT_UTF8, WHOLE_FILE, Files, decode_files, read_fault, with_content
+from doiweave.sources.large_files import piece_bytes
+from doiweave.sources.listing import list_files
 
 OK = "ok"
 
 # A file gets the first of these that applies.
-STATUSES = [NOT_UTF8, "empty", "bad_quoting", "repeated_column", "missing_column", "ragged", OK]
+STATUSES = [NOT_UTF8, "empty", BAD_QUOTING, "repeated_column", "missing_column", "ragged", OK]
 
 # A quote only opens a field at its start, and a carriage return only ends a record before a line feed.
 # The quantifiers are possessive, so matching takes linear time and no stack, however long a field is.
@@ -31,36 +30,16 @@ _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 # The next record: quickly if it has no quotes, else field by field, else all that is left of a badly quoted file.
 _NEXT_RECORD = rf'\G((?>[^"\r\n]*)|{_RECORD}|(?s:.++))(?:\r?\n|\z)'
 
-_QUOTED_TEXT = re.compile(rb'"(?<![^,\n]")[^"]*(?:""[^"]*)*"?')
-_HEADER = re.compile(rb"(?:\r?\n)*(?!\r?\n)[^\n]*\n")
-
-_PIECE_NO = "piece_no"
-_PIECE = pa.schema({"file_path": pa.string(), _PIECE_NO: pa.int32(), "content": pa.binary()})
-
-
-def cut_file(file_path: str, max_bytes: int) -> Iterator[dict]:
-    """Cut a file at line ends outside quotes into pieces that each start with its header."""
-    piece_no, header, rest = 0, b"", b""
-    with open_in_place(file_path) as file:
-        while block := file.read(max(max_bytes, len(rest))):
-            rest += block
-            masked = _QUOTED_TEXT.sub(lambda quoted: b"x" * len(quoted[0]), rest)
-            if first_record := _HEADER.match(masked):
-                end = masked.rindex(b"\n") + 1
-                yield {"file_path": file_path, _PIECE_NO: piece_no, "content": header + rest[:end]}
-                piece_no, header, rest = piece_no + 1, header or rest[: first_record.end()], rest[end:]
-    yield {"file_path": file_path, _PIECE_NO: piece_no, "content": header + rest}
-
 
 def as_csv_files(spark: SparkSession, files: Files) -> DataFrame:
     """A file set as it is, or the files of a path pattern with the large ones cut into evenly spread pieces."""
     if isinstance(files, DataFrame):
         return files
-    max_bytes = piece_bytes(spark)
-    found = read_binary_files(spark, files, max_bytes=max_bytes)
-    whole = found.where(~F.col(OVERSIZED)).select("file_path", F.lit(0).alias(_PIECE_NO), "content")
-    pieces = flat_map_files(found.where(OVERSIZED).select("file_path", F.lit(max_bytes)), cut_file, _PIECE)
-    return decode_files(whole.union(pieces.hint("rebalance", "file_path", _PIECE_NO)))
+    listed, size = list_files(spark, files), piece_bytes(spark)
+    large = listed.where(F.col("length") > size)
+    whole = with_content(listed.where(F.col("length") <= size)).select("file_path", F.lit(0).alias(PIECE_NO), "content")
+    n_bytes = large.agg(F.sum("length")).first()[0]
+    return decode_files(union_all([whole, cut_files(large, n_bytes, size)]) if n_bytes else whole)
 
 
 def _unquote(field: Column) -> Column:
@@ -85,7 +64,7 @@ def _with_status(files: DataFrame, table: CsvTable) -> DataFrame:
     header = F.get(records, 0)
     status = (
         F.when(header.isNull(), "empty")
-        .when(~F.col("well_quoted"), "bad_quoting")
+        .when(~F.col("well_quoted"), BAD_QUOTING)
         .when(F.size(F.array_distinct(header)) < F.size(header), "repeated_column")
         .when(F.size(F.array_except(F.lit(list(table.columns)), header)) > 0, "missing_column")
         .when(F.exists(records, lambda record: F.size(record) != F.size(header)), "ragged")
@@ -103,7 +82,7 @@ def _file_status() -> Column:
 def check_csv_files(files: DataFrame, table: CsvTable) -> DataFrame:
     """``file_path``, ``status`` and, for a good file, ``n_records`` after the header."""
     checked = _with_status(files, table)
-    if _PIECE_NO in files.columns:
+    if PIECE_NO in files.columns:
         checked = checked.groupBy("file_path").agg(_file_status(), F.sum("n_records").alias("n_records"))
     return checked.select("file_path", "status", F.when(F.col("status") == OK, F.col("n_records")).alias("n_records"))
 
@@ -127,10 +106,10 @@ def _parse(files: DataFrame, table: CsvTable, *place: str) -> DataFrame:
 
 
 def _number_across_pieces(records: DataFrame) -> DataFrame:
-    sizes = records.groupBy("file_path", _PIECE_NO).count()
-    n_before = F.sum("count").over(Window.partitionBy("file_path").orderBy(_PIECE_NO)) - F.col("count")
+    sizes = records.groupBy("file_path", PIECE_NO).count()
+    n_before = F.sum("count").over(Window.partitionBy("file_path").orderBy(PIECE_NO)) - F.col("count")
     offsets = materialize(sizes.withColumn("n_before", n_before), "piece-offsets")
-    placed = lookup_join(records, offsets, ["file_path", _PIECE_NO])
+    placed = lookup_join(records, offsets, ["file_path", PIECE_NO])
     return placed.withColumn("record_no", F.col("record_no") + F.col("n_before"))
 
 
@@ -139,8 +118,8 @@ def load_csv_files(files: DataFrame, table: CsvTable) -> tuple[DataFrame, DataFr
 
     The text is parsed once and the result stored.
     """
-    in_pieces = _PIECE_NO in files.columns
-    place = ["file_path", _PIECE_NO] if in_pieces else ["file_path"]
+    in_pieces = PIECE_NO in files.columns
+    place = ["file_path", PIECE_NO] if in_pieces else ["file_path"]
     parsed = materialize(_parse(files, table, *place), table.name)
     records, bad = parsed.where(F.col("record_no").isNotNull()), parsed.where(F.col("status") != OK)
     if in_pieces:

@@ -4,71 +4,46 @@ Every parser takes a file set. It can come from loose files, through the readers
 into which many small files were packed, which is far cheaper to list and to scan.
 """
 
-from urllib.parse import unquote
+from collections.abc import Iterator
 
-from pyspark.errors import AnalysisException
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doiweave.operators.joins import estimated_bytes
-from doiweave.operators.keyed import union_all
-from doiweave.session import overriding
+from doiweave.sources.large_files import in_bounded_lists, read_range
+from doiweave.sources.listing import list_files
 from doiweave.sources.tables import FILES_PER_BATCH, arrivals
 
 # What a job takes as input: a path pattern, or a file set that is already a DataFrame.
 Files = str | DataFrame
 
-OVERSIZED = "oversized"
 NOT_UTF8 = "not_utf8"
 
 # In a reject report, the position of a fault that concerns a whole file.
 WHOLE_FILE = -1
 
 _BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-_FILE_SET_SCHEMA = "file_path STRING, modified_at TIMESTAMP, content BINARY"
 
 # By default Spark does not cut a scan into smaller pieces than this.
 _SMALLEST_SPLIT_BYTES = 4 << 20
-_MIN_LISTING_TASKS = 16
 
 
-def _as_file_set(scan: DataFrame) -> DataFrame:
-    return scan.selectExpr("path AS file_path", "modificationTime AS modified_at", "content")
+def with_content(listed: DataFrame) -> DataFrame:
+    """Add the bytes of each listed file. A query that does not use them reads no file."""
 
+    @F.arrow_udf("binary")
+    def read_file(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        contents = (read_range(path) for paths in batches for path in paths.to_pylist())
+        return (pa.array(pending, pa.binary()) for pending in in_bounded_lists(contents, len))
 
-def _empty_files(scan: DataFrame) -> DataFrame:
-    """Files of zero bytes, which Spark lists but does not scan. Finding them reads no content."""
-    listed = [(unquote(uri).replace(":///", ":/", 1),) for uri in scan.inputFiles()]
-    paths = scan.sparkSession.createDataFrame(listed, "path STRING")
-    return paths.join(scan.select("path"), "path", "left_anti").selectExpr("path AS file_path", "X'' AS content")
-
-
-def read_binary_files(
-    spark: SparkSession, pattern: str, *, allow_empty: bool = False, max_bytes: int | None = None, **options: str
-) -> DataFrame:
-    """The files that a path pattern matches. No match is an error unless ``allow_empty`` is set.
-
-    ``*`` and ``**`` both stay within one folder level. As everywhere in Spark, names that start with ``_`` or
-    ``.`` are hidden. Files above ``max_bytes`` are not read, only marked as ``oversized``. ``options`` go to
-    Spark's binary file source.
-    """
-    # By default Spark starts one task per matched file only to look up its size.
-    listing_tasks = str(max(_MIN_LISTING_TASKS, spark.sparkContext.defaultParallelism))
-    try:
-        with overriding(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
-            scan = spark.read.format("binaryFile").options(**options).load(pattern)
-    except AnalysisException as error:
-        if allow_empty and error.getCondition() == "PATH_NOT_FOUND":
-            return spark.createDataFrame([], _FILE_SET_SCHEMA).withColumn(OVERSIZED, F.lit(False))
-        raise
-    is_large = F.lit(False) if max_bytes is None else F.col("length") > max_bytes
-    large = _as_file_set(scan.where(is_large)).drop("content").withColumn(OVERSIZED, F.lit(True))
-    return union_all([_as_file_set(scan.where(~is_large)), _empty_files(scan), large]).na.fill({OVERSIZED: False})
+    # This keeps Spark from copying the call into a filter, which would read each file again.
+    return listed.withColumn("content", read_file.asNondeterministic()("file_path"))
 
 
 def read_text_files(spark: SparkSession, pattern: str, *, allow_empty: bool = False) -> DataFrame:
-    """Like :func:`read_binary_files`, with the content decoded as UTF-8."""
-    return decode_files(read_binary_files(spark, pattern, allow_empty=allow_empty))
+    """The UTF-8 files that a path pattern matches. No match is an error unless ``allow_empty`` is set."""
+    return decode_files(with_content(list_files(spark, pattern, allow_empty=allow_empty)))
 
 
 def as_text_files(spark: SparkSession, files: Files) -> DataFrame:
@@ -76,9 +51,13 @@ def as_text_files(spark: SparkSession, files: Files) -> DataFrame:
 
 
 def stream_text_files(spark: SparkSession, pattern: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The UTF-8 files that a path pattern matches, as a stream. Files must appear whole, for example by a rename."""
+    """The UTF-8 files that a path pattern matches, as a stream.
+
+    Files must appear whole: write them under a name that starts with ``_`` or ``.``, which a stream passes over, and
+    rename them when they are complete.
+    """
     scan = arrivals(spark, _BINARY_FILE_SCHEMA, files_per_batch).format("binaryFile").load(pattern)
-    return decode_files(_as_file_set(scan))
+    return decode_files(scan.selectExpr("path AS file_path", "modificationTime AS modified_at", "content"))
 
 
 def decode_files(files: DataFrame) -> DataFrame:
@@ -105,6 +84,8 @@ def spread_for_parsing(documents: DataFrame, key: str) -> DataFrame:
 
 
 def fingerprint(files: DataFrame) -> str:
-    """A short text that changes when a file is added, removed, renamed or modified. It reads no content."""
-    digest = F.coalesce(F.bit_xor(F.xxhash64("file_path", "modified_at")), F.lit(0))
+    """A short text that changes when a file is added, removed or renamed, or gets another time, length or checksum."""
+    known = [column for column in ("file_path", "modified_at", "length", "sha256") if column in files.columns]
+    measured = [] if {"length", "sha256"} & set(known) else [F.octet_length("content")]
+    digest = F.coalesce(F.bit_xor(F.xxhash64(*known, *measured)), F.lit(0))
     return files.agg(F.concat_ws("-", F.count("*"), F.hex(digest))).first()[0]

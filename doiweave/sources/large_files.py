@@ -1,7 +1,9 @@
-"""Taking apart files that are too large for one row, in tasks that never hold more than a piece of them."""
+"""Opening files inside tasks, and taking large ones apart so that no task holds more than a piece."""
 
+import math
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from typing import TypeVar
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -9,37 +11,67 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-# The session setting for the size, in bytes, above which a loose archive or CSV file is read in pieces.
+Item = TypeVar("Item")
+
+# The session setting for the size, in bytes, of the pieces in which loose archives and CSV files are read.
 PIECE_BYTES_SETTING = "spark.doiweave.pieceBytes"
 
 _DEFAULT_PIECE_BYTES = 8 << 20
 _BATCH_BYTES = 16 << 20
+_TASK_BYTES = 128 << 20
+_ROW_BYTES = 1 << 10
+
+_storages: dict[str, tuple[FileSystem, str]] = {}
 
 
 def piece_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(PIECE_BYTES_SETTING, str(_DEFAULT_PIECE_BYTES)))
 
 
+def locate(file_path: str) -> tuple[FileSystem, str]:
+    """Arrow's file system for a qualified path, and the path within it. A task connects to each store once."""
+    store, path = re.fullmatch(r"(\w+:(?://[^/]*)?)(.*)", file_path, re.DOTALL).groups()
+    if store not in _storages:
+        _storages[store] = FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", store), safe=":/@") + "/")
+    file_system, root = _storages[store]
+    return file_system, root.rstrip("/") + path
+
+
 def open_in_place(file_path: str) -> pa.NativeFile:
-    """Open a path that Spark listed, for random access through Arrow's file systems."""
-    file_system, location = FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", file_path), safe=":/@"))
+    file_system, location = locate(file_path)
     return file_system.open_input_file(location)
 
 
-def flat_map_files(files: DataFrame, take_apart: Callable[..., Iterator[dict]], schema: pa.Schema) -> DataFrame:
+def read_range(file_path: str, start: int = 0, stop: int | None = None) -> bytes:
+    with open_in_place(file_path) as file:
+        return file.read_at((file.size() if stop is None else stop) - start, start)
+
+
+def spread_by_bytes(work: DataFrame, n_bytes: int, *keys: str) -> DataFrame:
+    """Deal out small rows that stand for ``n_bytes`` of reading, so that each task gets a usual share."""
+    cores = work.sparkSession.sparkContext.defaultParallelism
+    return work.repartition(max(cores, math.ceil(n_bytes / _TASK_BYTES)), *keys)
+
+
+def in_bounded_lists(items: Iterable[Item], n_bytes: Callable[[Item], int]) -> Iterator[list[Item]]:
+    pending, held = [], 0
+    for item in items:
+        pending.append(item)
+        held += _ROW_BYTES + n_bytes(item)
+        if held >= _BATCH_BYTES:
+            yield pending
+            pending, held = [], 0
+    if pending:
+        yield pending
+
+
+def flat_map_files(files: DataFrame, take_apart: Callable[..., Iterable[dict]], schema: pa.Schema) -> DataFrame:
     """Call ``take_apart`` with the columns of each row, and pass on what it yields in batches of bounded size."""
 
     def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pending, n_bytes = [], 0
-            for row in zip(*batch.columns):
-                for part in take_apart(*(value.as_py() for value in row)):
-                    pending.append(part)
-                    n_bytes += len(part.get("content", b""))
-                    if n_bytes >= _BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(pending, schema)
-                        pending, n_bytes = [], 0
-            if pending:
-                yield pa.RecordBatch.from_pylist(pending, schema)
+        rows = ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns))
+        parts = (part for row in rows for part in take_apart(*row))
+        for pending in in_bounded_lists(parts, lambda part: len(part.get("content", b""))):
+            yield pa.RecordBatch.from_pylist(pending, schema)
 
     return files.mapInArrow(in_batches, from_arrow_schema(schema))

@@ -12,6 +12,7 @@ SCHEMAS = {
     "id_doi_rows": "line_no BIGINT, id STRING, doi STRING, recorded_at TIMESTAMP",
     "br_id_rows": "line_no BIGINT, br_id STRING, id_id STRING, recorded_at TIMESTAMP",
     "br_citation_rows": "citing_br_id STRING, citing_title STRING, cited_br_id STRING, recorded_at TIMESTAMP",
+    "br_date_rows": "line_no BIGINT, br_id STRING, published STRING, recorded_at TIMESTAMP",
     "id_json_files": _TEXT_FILES,
     "br_json_files": _TEXT_FILES,
     "csv_files": _TEXT_FILES,

@@ -1,13 +1,14 @@
 import hashlib
 import zipfile
+from unittest import mock
 
 import pytest
 
-from doiweave.errors import BadInputError
-from doiweave.plans.extraction import unpack_archives
+from doiweave.errors import BadInputError, StorageError
+from doiweave.plans.extraction import stored_members, unpack_archives
 from doiweave.queries import extraction, resolution
 from doiweave.session import overriding
-from doiweave.sources import archives
+from doiweave.sources import archives, zip_format
 from doiweave.sources.large_files import PIECE_BYTES_SETTING
 from tests.support import file_models
 from tests.support.data import add_rows, bag, rows, table_rows, write_files, zipped
@@ -55,16 +56,41 @@ def test_an_archive_larger_than_a_batch_comes_out_whole(spark):
     assert bag(members.selectExpr("member", "length(content)")) == bag((str(n), 7 << 20) for n in range(5))
 
 
-def test_large_archives_are_shared_among_tasks_and_still_count_whole(spark, tmp_path):
+def with_flipped_byte(compression: int) -> bytes:
+    """An archive whose last member is damaged on purpose."""
+    content = bytearray(zipped([(name, bytes(range(256)) * 4) for name in "abc"], compression))
+    content[content.index(b"PK\x01\x02") - 40] ^= 0xFF
+    return bytes(content)
+
+
+@pytest.mark.parametrize("piece_bytes", [500, 1 << 20])
+def test_loose_archives_give_the_rows_and_faults_of_packed_ones_at_any_piece_size(spark, tmp_path, piece_bytes):
     sound = zipped([(f"d/{n % 20}", f"<{n}>" * 50) for n in range(24)], zipfile.ZIP_STORED)
-    # The last two are damaged on purpose.
-    downloads = {"a b%.zip": sound, "small.zip": zipped([("x", "")]), "c.zip": sound[:-9]}
-    write_files(tmp_path, downloads | {"d.zip": sound.replace(b"<23>", b"<32>")})
-    whole = bag(archives.expand_archives(archives.as_downloads(spark, str(tmp_path))))
-    with overriding(spark, {PIECE_BYTES_SETTING: "500"}):
-        shared = archives.expand_archives(archives.as_downloads(spark, str(tmp_path)))
-    assert bag(shared) == whole and whole.total() == 20 + 1 + 2
-    assert shared.where("member LIKE 'd/%'").selectExpr("spark_partition_id()").distinct().count() > 4
+    codecs = (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA)
+    downloads = {"a b%.zip": sound, "_r2/_b.zip": b"prefix" + zipped([("x", "y")], zipfile.ZIP_BZIP2)}
+    # These are damaged on purpose.
+    downloads |= {"cut.zip": sound[:-9], "tail.zip": sound[99:], "tiny.zip": b"PK", "empty.zip": b""}
+    downloads |= {f"{codec}.zip": with_flipped_byte(codec) for codec in codecs}
+    with overriding(spark, {PIECE_BYTES_SETTING: str(piece_bytes)}):
+        loose = archives.expand_archives(archives.as_downloads(spark, str(write_files(tmp_path, downloads))))
+    assert bag(loose) == bag(expand(spark, {f"file:{tmp_path}/{name}": data for name, data in downloads.items()}))
+    assert dict(rows(loose.groupBy("fault").count())) == {None: 21, "not_a_zip": 3, "empty": 1, "bad_member": 4}
+
+
+def test_the_directory_is_read_once_and_each_member_inflated_once(tmp_path):
+    write_files(tmp_path, {"a.zip": zipped((str(n), "x" * 100) for n in range(50))})
+    with (
+        mock.patch.object(archives, "read_directory", wraps=zip_format.read_directory) as directories,
+        mock.patch.object(archives, "inflate", wraps=zip_format.inflate) as inflations,
+    ):
+        ranges = list(archives._plan_ranges(f"file:{tmp_path}/a.zip", 500))
+        entries = [archives._expand_range(part["archive_path"], None, part["members"]) for part in ranges]
+    assert (list(map(len, entries)), directories.call_count, inflations.call_count) == ([5] * 10, 1, 50)
+
+
+def test_a_failing_storage_is_not_taken_for_damage():
+    with pytest.raises(StorageError, match="timed out"):
+        archives._members_or_fault(mock.Mock(size=lambda: 1000, read_at=mock.Mock(side_effect=OSError("timed out"))))
 
 
 def test_the_inventory_shows_archives_that_would_add_nothing(spark, tmp_path):
@@ -92,10 +118,15 @@ def test_a_rerun_replaces_earlier_members_and_a_strict_one_keeps_them_on_failure
 
     with pytest.raises(BadInputError, match="r2/b.zip"):
         unpack_archives(spark, str(downloads), output, strict=True)
-    assert rows(spark.read.parquet(f"{output}/archive-members").select("member")) == [("old",)]
+    assert rows(stored_members(spark, output).select("member")) == [("old",)]
     stored = unpack_archives(spark, str(downloads), output)
     assert rows(stored.select("target_path", "content")) == [(f"file:{downloads}/r1/a/new", b"2")]
 
+    elsewhere = write_files(tmp_path / "elsewhere", {"c.zip": zipped([("other", "3")])})
+    assert sorted(rows(unpack_archives(spark, str(elsewhere), output).select("member"))) == [("new",), ("other",)]
+    write_files(elsewhere, {"c.zip": zipped([])})
+    assert rows(unpack_archives(spark, str(elsewhere), output).select("member")) == [("new",)]
+
 
 def test_queries_on_sample_data(spark, sample_data):
     downloads = table_rows(sample_data, "zip_archives", "file_path", "content")
@@ -108,6 +139,8 @@ def test_queries_on_sample_data(spark, sample_data):
     assert bag(extraction.scan_zip_members(spark, sample_data)) == bag(members)
     links = file_models.links_in_archives(downloads)
     assert bag(resolution.zip_to_doi_citation_links(spark, sample_data)) == bag(links)
+    staged = resolution.unpack_then_extract(spark, sample_data).where("table_name = 'doi-citation-links'")
+    assert bag(staged.select("source", "citing_title", "target")) == bag(links)
 
     archived_nodes = [
         (path, pos, *(file_models.as_text(node.get(field)) for field in ("iri", "type", "id")))

@@ -8,7 +8,7 @@ from doiweave.scratch import scratch_path
 from doiweave.sources.csv_tables import DOI_CITATION_LINKS, read_csv_table
 from doiweave.streaming.corpus import IdDoiMapJob
 from tests.support.data import add_rows, bag, sql_result, write_files
-from tests.support.small_release import BR_FILES, DOI_LINKS, ID_FILES, N_IDS
+from tests.support.small_release import BR_FILES, DOI_LINKS, ID_FILES, N_IDS, as_archive
 
 
 @pytest.mark.parametrize("command", COMMANDS)
@@ -27,6 +27,15 @@ def test_a_job_leaves_its_output_and_no_scratch_tables(spark, tmp_path):
     assert set(scratch.iterdir()) == before
 
 
+def test_unpacking_in_two_runs_and_then_staging_gives_the_rows_of_the_direct_job(spark, tmp_path):
+    write_files(tmp_path / "in", {"r1/corpus_id.zip": as_archive(ID_FILES), "r2/corpus_br.zip": as_archive(BR_FILES)})
+    work, direct = f"{tmp_path}/work", f"{tmp_path}/direct"
+    assert [main(["unpack", f"{tmp_path}/in/{folder}", work]) for folder in ("r2", "r1", "r2")] == [0, 0, 0]
+    assert main(["staged", "all", work]) == main(["from-archives", f"{tmp_path}/in", direct]) == 0
+    for folder in (work, direct):
+        assert bag(read_csv_table(spark, folder, DOI_CITATION_LINKS)) == bag(DOI_LINKS)
+
+
 def test_a_refused_input_gives_a_failing_exit_code(spark, tmp_path, caplog):
     assert main(["staged", "dois", str(tmp_path), "--strict"]) == 1
     assert "id-doi-map is missing or half written" in caplog.text

@@ -1,6 +1,7 @@
 import csv
 import io
 from itertools import product
+from unittest import mock
 
 import pytest
 from hypothesis import Phase, given, settings
@@ -10,7 +11,7 @@ from doiweave.errors import BadInputError
 from doiweave.queries import extraction, resolution
 from doiweave.session import overriding
 from doiweave.sinks.tables import write_csv_table
-from doiweave.sources import csv_files
+from doiweave.sources import csv_files, csv_pieces
 from doiweave.sources.csv_tables import BR_CITATION_LINKS, EXTRACTED_TABLES, ID_DOI_MAP, read_csv_table
 from doiweave.sources.large_files import PIECE_BYTES_SETTING
 from tests.support import file_models
@@ -55,7 +56,7 @@ def test_a_lone_carriage_return_is_ordinary_text_and_fields_may_be_long(spark):
 
 @pytest.mark.parametrize("piece_bytes", [1, 23])
 def test_a_file_read_in_pieces_reads_as_a_whole(spark, tmp_path, piece_bytes):
-    body = 'a,"x\ny"\r\n\n"""",é"\n,\n' * 5
+    body = 'a,"x\ny"\r\n\n"""",é"\n,\n' * 7
     # All but the first two are damaged on purpose.
     contents = [
         f'\n\r\n"doi",id\r\n{body}',
@@ -73,17 +74,43 @@ def test_a_file_read_in_pieces_reads_as_a_whole(spark, tmp_path, piece_bytes):
     assert parse_files(pieces) == modelled((f"file:{tmp_path}/{name}", content) for name, content in files.items())
 
 
-def test_cutting_never_changes_how_a_short_file_reads(tmp_path):
+def cut(path, size: int) -> list[dict]:
+    uri, length = f"file:{path}", path.stat().st_size
+    notes = [next(csv_pieces.note_range(uri, length, start, size)) for start in range(0, length, size)]
+    return list(csv_pieces.plan_cuts(uri, length, notes))
+
+
+@pytest.mark.parametrize("size", [1, 3, 4])
+def test_cutting_never_changes_how_a_short_file_reads(tmp_path, size):
+    def read(piece: dict) -> tuple:
+        if "read_fault" in piece:
+            return piece["read_fault"], []
+        (filled,) = csv_pieces.read_piece(**piece, read_fault=None)
+        return file_models.read_csv(filled["content"].decode(), ID_DOI_MAP.columns)
+
     path = tmp_path / "short.csv"
-    for body in product(["a", ",", '"', "\n"], repeat=6):
+    for body in product(["é", ",", '"', "\n"], repeat=6):
         content = "id,doi\n" + "".join(body)
-        path.write_text(content)
-        pieces = (piece["content"].decode() for piece in csv_files.cut_file(f"file:{path}", 1))
-        statuses, records = zip(*(file_models.read_csv(piece, ID_DOI_MAP.columns) for piece in pieces))
+        path.write_bytes(content.encode())
+        statuses, records = zip(*map(read, cut(path, size)))
         status = min(statuses, key=csv_files.STATUSES.index)
         assert (status, sum(records, []) if status == "ok" else []) == file_models.read_csv(content, ID_DOI_MAP.columns)
 
 
+@pytest.mark.parametrize(
+    ("damage", "rest", "fault"),
+    [(b"", b"", None), (b'"', b"", "bad_quoting"), (b'"', b'"b",c\n', "bad_quoting"), (b'"\x80', b"", "not_utf8")],
+)
+def test_no_step_reads_more_than_a_piece_even_of_a_damaged_file(tmp_path, damage, rest, fault):
+    # The damage is made up for the test.
+    write_files(tmp_path, {"large.csv": b"id,doi\n" + damage + b"a,b\n" * 100_000 + rest})
+    with mock.patch.object(csv_pieces, "read_range", wraps=csv_pieces.read_range) as reads:
+        pieces = cut(tmp_path / "large.csv", 10_000)
+    assert {piece.get("read_fault") for piece in pieces} == {fault}
+    assert max(stop - start for (_, start, stop), _ in reads.call_args_list) < 10_010
+    assert fault or max(piece["stop"] - piece["start"] for piece in pieces) < 10_010
+
+
 def test_written_files_are_what_the_standard_library_writes(spark, tmp_path):
     values = [(value, value) for value in AWKWARD_VALUES] + [(None, None)]
     write_csv_table(spark.createDataFrame(values, "id STRING, doi STRING").coalesce(1), str(tmp_path), ID_DOI_MAP)
