@@ -15,7 +15,6 @@ _MICROS_PER_DAY = SECONDS_PER_DAY * 1_000_000
 
 # Past citations are counted between these ages, in multiples of the forecast horizon.
 _AGE_BANDS = (0, 1 / 3, 1, 2, 4)
-_MIN_EXAMPLES = 20
 
 
 def _history(links: DataFrame, cutoff: int, horizon: int) -> DataFrame:
@@ -35,9 +34,9 @@ def _history(links: DataFrame, cutoff: int, horizon: int) -> DataFrame:
 
 
 def _fit(examples: DataFrame) -> Column:
-    """A regression of ln(1 + citations) on the features. With too little history, a work keeps its past rate."""
+    """A regression of ln(1 + citations) on the features. Without any history, a work keeps its past rate."""
     stored, n_examples = materialize_counted(examples.select("features", F.log1p("n_actual").alias("label")), "history")
-    if n_examples < _MIN_EXAMPLES:
+    if not n_examples:
         return F.col("features")[0]
     vectors = stored.withColumn("features", array_to_vector("features"))
     return linear_score(LinearRegression(solver="normal", regParam=1e-3).fit(vectors), F.col("features"))

@@ -2,61 +2,46 @@
 
 A title is too short to be a blend of topics, so each has exactly one: the model is a mixture of word distributions,
 fitted by repeatedly moving every title to the topic that explains its words best when the title itself is left out
-(after Yin and Wang, 2014). Words are hashed into a fixed number of buckets, which fixes the size of the model
-whatever the size of the corpus.
+(after Yin and Wang, 2014). The model is a table with one row per word, so it grows with the vocabulary.
 """
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doiweave.functions.text import title_words
-from doiweave.scratch import checkpoint, materialize
-
-WORD_BUCKETS = 1 << 15
+from doiweave.operators.joins import lookup_join
+from doiweave.scratch import materialize, materialize_observed
 
 # The weight of the corpus-wide word distribution in each topic's own.
 _BACKGROUND = 0.5
-_NO_TOPIC = -1
-
-
-def _word_topic_counts(assigned: DataFrame, n_topics: int) -> np.ndarray:
-    """The model: at most ``WORD_BUCKETS`` times ``n_topics`` counts."""
-    cells = assigned.select(F.explode("words").alias("word"), "topic").groupBy("word", "topic").count().toArrow()
-    counts = np.zeros((WORD_BUCKETS, n_topics), np.float32)
-    counts[cells["word"].to_numpy(), cells["topic"].to_numpy()] = cells["count"].to_numpy()
-    return counts
-
 
-def _best_topic(spark: SparkSession, counts: np.ndarray, counted_in: Column) -> Column:
-    """The likeliest topic of ``words``, which the counts already include under the topic ``counted_in``."""
-    model = spark.sparkContext.broadcast(counts)
 
-    @F.arrow_udf("int")
-    def best_topic(titles: pa.Array, topics: pa.Array) -> pa.Array:
-        topic_sizes = model.value.sum(axis=0) + 1
-        title_of_word = np.repeat(np.arange(len(titles)), titles.value_lengths().to_numpy())
-        in_topics = model.value[titles.flatten().to_numpy()]
-        own = topics.to_numpy()[title_of_word, None] == np.arange(len(topic_sizes))
-        background = (1 + _BACKGROUND * in_topics.sum(axis=1, keepdims=True)) / topic_sizes.sum()
-        log_likelihoods = np.log((in_topics - own) / topic_sizes + background)
-        scores = [np.bincount(title_of_word, of_topic, len(titles)) for of_topic in log_likelihoods.T]
-        return pa.array(np.argmax(scores, axis=0), pa.int32())
+def _reassign(assigned: DataFrame, n_topics: int, keys_like: DataFrame) -> DataFrame:
+    """Count each word under each ``topic``, and give every set of ``words`` the topic that is likeliest by that."""
+    topics = range(n_topics)
+    occurrences = assigned.withColumn("word", F.explode("words"))
+    counts = occurrences.groupBy("word").agg(*(F.expr(f"count_if(topic = {k}) AS n_{k}") for k in topics))
+    model, sizes = materialize_observed(counts, "word-topics", **{f"n_{k}": F.sum(f"n_{k}") for k in topics})
 
-    return best_topic("words", counted_in)
+    sizes = {name: (size or 0) + 1 for name, size in sizes.items()}
+    background = F.expr(f"(1 + {_BACKGROUND}D * ({' + '.join(sizes)})) / {sum(sizes.values())}")
+    likelihoods = (f"ln((n_{k} - int(topic = {k})) / {sizes[f'n_{k}']} + background)" for k in topics)
+    # Sums of integers do not depend on the order of their terms, so ties fall the same way on every run.
+    scores = ", ".join(f"sum(bigint(1e6 * {likelihood}))" for likelihood in likelihoods)
+    looked_up = lookup_join(occurrences, model, "word", keys_like=keys_like).withColumn("background", background)
+    scored = looked_up.groupBy("words").agg(F.expr(f"array({scores}) AS scores"))
+    return materialize(scored.selectExpr("words", "int(array_position(scores, array_max(scores))) - 1 AS topic"), "topics")
 
 
-def title_topics(titles: DataFrame, n_topics: int = 30, iterations: int = 7) -> DataFrame:
+def title_topics(titles: DataFrame, n_topics: int = 30, iterations: int = 8) -> DataFrame:
     """Add a ``topic``, from 0, to rows with a ``title``. Titles with the same words get the same topic."""
-    spark = titles.sparkSession
-    buckets = F.transform(title_words("title"), lambda word: F.pmod(F.hash(word), F.lit(WORD_BUCKETS)))
-    worded = materialize(titles.withColumn("words", F.sort_array(F.array_distinct(buckets))), "title-words")
+    words = F.transform(title_words("title"), lambda word: F.xxhash64(word))
+    worded = materialize(titles.withColumn("words", F.sort_array(F.array_distinct(words))), "title-words")
 
     # Each wording counts once, so that a title on millions of records does not take over a topic.
-    assigned = worded.select("words").distinct().withColumn("topic", F.pmod(F.hash("words"), F.lit(n_topics)))
-    counts = _word_topic_counts(assigned, n_topics)
+    wordings = worded.select("words").distinct().withColumn("topic", F.pmod(F.hash("words"), F.lit(n_topics)))
+    assigned = materialize(wordings, "topics")
+    all_words = assigned.select(F.explode("words").alias("word"))
     for _ in range(iterations):
-        assigned, _ = checkpoint(assigned.withColumn("topic", _best_topic(spark, counts, F.col("topic"))))
-        counts = _word_topic_counts(assigned, n_topics)
-    return worded.withColumn("topic", _best_topic(spark, counts, F.lit(_NO_TOPIC))).drop("words")
+        assigned = _reassign(assigned, n_topics, all_words)
+    return lookup_join(worded, assigned, "words", "left").na.fill({"topic": 0}).drop("words")

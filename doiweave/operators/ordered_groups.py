@@ -43,13 +43,27 @@ def position() -> GroupFunction:
     )
 
 
+def group_sum(value: str) -> GroupFunction:
+    """The sum over a row's whole group of an SQL expression that is never null."""
+    total = F.sum(F.expr(value))
+    return GroupFunction(
+        lambda order: total,
+        lambda sums, slices: F.sum(sums).over(slices.rowsBetween(*_WHOLE)) - sums,
+        lambda elsewhere, rows: total.over(rows.rowsBetween(*_WHOLE)) + F.coalesce(elsewhere, F.lit(0)),
+    )
+
+
 def group_count(where: str = "true") -> GroupFunction:
     """The number of rows in a row's group that meet the SQL condition ``where``."""
-    count = F.count_if(F.expr(where))
+    return group_sum(f"IF({where}, 1, 0)")
+
+
+def running_max(column: str) -> GroupFunction:
+    """The greatest value of a column from a group's first row up to and including this one."""
     return GroupFunction(
-        lambda order: count,
-        lambda counts, slices: F.sum(counts).over(slices.rowsBetween(*_WHOLE)) - counts,
-        lambda elsewhere, rows: count.over(rows.rowsBetween(*_WHOLE)) + F.coalesce(elsewhere, F.lit(0)),
+        lambda order: F.max(column),
+        lambda greatest, slices: F.max(greatest).over(slices.rowsBetween(*_EARLIER)),
+        lambda before, rows: F.greatest(F.max(column).over(rows.rowsBetween(*_SO_FAR)), before),
     )
 
 

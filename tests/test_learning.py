@@ -139,11 +139,12 @@ def test_works_cite_within_their_topic(spark, sample_data):
 
 def test_impact_is_relative_to_works_of_the_same_topic_and_month(spark, tmp_path):
     links = [("a", "", "b", day(0)), ("a", "", "b", day(50)), ("b", "", "b", day(1)), ("c", "", "b", day(2))]
-    links += [("d", "", "c", day(40)), ("undated", "", "a", None)]
+    links += [("d", "", "c", day(40)), ("undated", "", "a", None), ("untitled", "", "only cited", day(0))]
     citations = inputs.citation_rows(spark, add_rows(tmp_path, br_citation_rows=links))
     topics = spark.createDataFrame([("a", 0), ("b", 0), ("c", 1), ("d", 0), ("undated", 0)], "br_id STRING, topic INT")
     impact = field_normalised_impact(citations, topics).select("br_id", "n_citers", "impact")
-    assert sorted(rows(impact)) == [("a", 1, 0.5 / 0.75), ("b", 2, 1 / 0.75), ("c", 1, 1.0), ("d", 0, None)]
+    placed = [("a", 1, 0.5 / 0.75), ("b", 2, 1 / 0.75), ("c", 1, 1.0), ("d", 0, None)]
+    assert sorted(rows(impact)) == [*placed, ("only cited", 1, None), ("undated", 0, None), ("untitled", 0, None)]
 
 
 def test_embeddings_tell_held_out_links_from_random_pairs(spark, sample_data, tmp_path):
@@ -215,3 +216,27 @@ def test_duplicates_are_matched_without_any_labels(spark, odd_corpus):
 def test_every_title_gets_a_topic_and_case_does_not_matter(spark, odd_corpus):
     topic = dict(rows(learning.title_topics(spark, odd_corpus).select("br_id", "topic")))
     assert topic.keys() == set("abce") and topic["a"] == topic["b"] and set(topic.values()) <= set(range(30))
+
+
+def test_every_work_has_a_row_of_impact(spark, odd_corpus):
+    impact = learning.field_normalised_impact(spark, odd_corpus).selectExpr("br_id", "n_citers", "isnotnull(topic)")
+    citing = [(br_id, 0, br_id != "d") for br_id in "abcde"]
+    assert sorted(rows(impact)) == [*citing, ("x", 3, False), ("y", 2, False), ("z", 2, False)]
+
+
+def test_any_number_of_copies_is_matched_and_a_generic_title_matches_nothing(spark, tmp_path):
+    def copies(subject: str, count: int) -> list[tuple]:
+        return [(f"{subject}{n:03}", f"On {subject}", f"{subject} {cited}") for n in range(count) for cited in "xy"]
+
+    editorials = [(f"e{n}", "Editorial", [None, "classic", f"own {n}"][n % 3]) for n in range(6000)]
+    data_dir = add_rows(tmp_path, br_citation_rows=copies("moss", 21) + copies("tides", 200) + editorials)
+    matches = learning.match_duplicate_resources(spark, data_dir).selectExpr("left(br_id_a, 4)", "left(br_id_b, 4)")
+    assert bag(matches) == {("moss", "moss"): math.comb(21, 2), ("tide", "tide"): math.comb(200, 2)}
+
+
+def test_a_long_reference_list_still_gives_evidence(spark, tmp_path):
+    links = [("survey", None, f"z{n:03}") for n in range(400)] + [("reader", None, "survey")]
+    links += [(f"other {n}", None, f"a{n}") for n in range(3000)]
+    suggested = recommend_references(inputs.citation_rows(spark, add_rows(tmp_path, br_citation_rows=links)))
+    found = rows(suggested.where("br_id = 'reader'").select("rank", "suggested_br_id"))
+    assert sorted(found) == [(n + 1, f"z{n:03}") for n in range(10)]
