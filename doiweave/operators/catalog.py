@@ -59,9 +59,10 @@ def links_by_name(pages: DataFrame) -> DataFrame:
 
 
 def catalogue_maps(pages: DataFrame) -> DataFrame:
-    """:func:`links_by_name` as one ``catalogue`` per page: a map from name to a map from label to href."""
-    entry = F.struct("name", F.map_from_entries("links"))
-    return links_by_name(pages).groupBy("page_id").agg(F.map_from_entries(F.collect_list(entry)).alias("catalogue"))
+    """:func:`links_by_name` as one ``catalogue`` per page: a map, maybe empty, from name to label to href."""
+    entry = F.when(F.isnotnull("name"), F.struct("name", F.map_from_entries("links")))
+    every_page = links_by_name(pages).unionByName(pages.select("page_id"), allowMissingColumns=True)
+    return every_page.groupBy("page_id").agg(F.map_from_entries(F.collect_list(entry)).alias("catalogue"))
 
 
 def dataset_links(pages: DataFrame) -> DataFrame:

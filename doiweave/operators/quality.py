@@ -71,11 +71,12 @@ def conflicting_dois(corpus: Corpus) -> DataFrame:
 
 def shared_dois(corpus: Corpus) -> DataFrame:
     """DOIs that several resources resolve to: ``n_resources``, their ``br_ids`` and the identifiers involved."""
-    holders = resolve.last_resolving_link(corpus.resolving_links()).groupBy("doi")
-    return holders.agg(
-        F.count("*").alias("n_resources"),
-        F.sort_array(F.collect_list("br_id")).alias("br_ids"),
-        F.size(F.collect_set("id_id")).cast("long").alias("n_identifiers"),
+    holders = resolve.last_resolving_link(corpus.resolving_links()).groupBy("doi", "id_id")
+    per_identifier = holders.agg(F.count("*").alias("n_resources"), F.collect_list("br_id").alias("br_ids"))
+    return per_identifier.groupBy("doi").agg(
+        F.sum("n_resources").alias("n_resources"),
+        F.sort_array(F.flatten(F.collect_list("br_ids"))).alias("br_ids"),
+        F.count("*").alias("n_identifiers"),
     ).where("n_resources > 1")
 
 

@@ -111,7 +111,6 @@ def expected_from_pages(pages, api) -> dict[str, list[tuple]]:
         "map_get_default": [
             (page_id, *(catalogue.get(name, {}).get("data") or "" for name in DATASETS))
             for page_id, catalogue in catalogues.items()
-            if catalogue
         ],
         "article_id_from_url": list(articles.items()),
         "versions_url": [(article, versions_url(article)) for article in set(articles.values()) - {None}],
