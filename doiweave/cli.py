@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from doiweave.errors import DoiweaveError, IncompleteTableError
-from doiweave.plans import checks, doi_links, extraction, releases
+from doiweave.plans import checks, doi_links, extraction, publishing, releases
 from doiweave.plans.doi_links import LoadReport
 from doiweave.plans.staged import StagedRun
 from doiweave.plans.updates import CurrentDois, LiveCorpus
@@ -37,7 +37,7 @@ def from_rows(spark: SparkSession, data_dir: str, output_dir: str) -> LoadReport
 
 
 def staged(spark: SparkSession, stage: str, work_dir: str, *, strict: bool = False) -> LoadReport | None:
-    """Run the main job in restartable stages, or one of them, on the JSON files in a working folder."""
+    """Run the main job in restartable stages, or one of them, on what lies or was unpacked in a working folder."""
     return STAGES[stage](StagedRun(spark, work_dir, strict=strict))
 
 
@@ -100,6 +100,10 @@ COMMANDS = {
     "upsert-dois": upsert_dois,
     "merge": merge,
     "export": export,
+    "consolidate": publishing.write_works,
+    "link-history": publishing.write_link_history,
+    "links-at": publishing.links_at,
+    "annual-report": publishing.write_annual_report,
     "watch": watch,
     "query": query,
     "stream": stream,

@@ -11,7 +11,8 @@ from doiweave.functions.dates import utc_month
 from doiweave.functions.doi import registrant
 from doiweave.operators.extract import between_different_works
 from doiweave.operators.joins import lookup_join
-from doiweave.operators.resolve import Corpus, attach_to_end
+from doiweave.operators.keyed import union_all
+from doiweave.operators.resolve import Corpus, attach_to_both_ends, attach_to_end
 from doiweave.scratch import materialize
 
 
@@ -115,23 +116,73 @@ def registrant_flows(edges: DataFrame) -> DataFrame:
 
 
 def field_normalised_impact(citations: DataFrame, topics: DataFrame) -> DataFrame:
-    """Compare each work of ``topics`` (``br_id``, ``topic``) with the works of its topic and its age.
+    """Compare each citing or cited work with the works of its age and of its topic in ``topics`` (``br_id``, ``topic``).
 
     ``cohort`` is the month in which the work's own references were first recorded, ``expected_citers`` the mean
-    ``n_citers`` of its topic and cohort, and ``impact`` their ratio; null where none of those works is cited.
+    ``n_citers`` of its topic and cohort, and ``impact`` their ratio. It is null for a work without a topic or a
+    cohort, and where none of its peers is cited.
     """
     pairs = between_different_works(citations).select("citing_br_id", "cited_br_id").distinct()
     citers = pairs.groupBy(F.col("cited_br_id").alias("br_id")).agg(F.count("*").alias("n_citers"))
-    cohorts = citations.groupBy(F.col("citing_br_id").alias("br_id")).agg(
-        utc_month(F.min("recorded_at")).alias("cohort")
-    )
-    dated = topics.select("br_id", "topic").join(cohorts.na.drop(), "br_id")
-    counted = materialize(dated.join(citers, "br_id", "left").na.fill(0), "works")
+    ends = citations.selectExpr("stack(2, citing_br_id, recorded_at, cited_br_id, NULL) AS (br_id, recorded_at)")
+    cohorts = ends.where("br_id != ''").groupBy("br_id").agg(utc_month(F.min("recorded_at")).alias("cohort"))
+    placed = topics.select("br_id", "topic").join(cohorts, "br_id", "right").join(citers, "br_id", "left")
+    counted = materialize(placed.na.fill({"n_citers": 0}), "works")
     peers = counted.groupBy("topic", "cohort").agg(F.avg("n_citers").alias("expected_citers"))
-    compared = lookup_join(counted, peers, ["topic", "cohort"]).select(*counted.columns, "expected_citers")
+    compared = lookup_join(counted, peers, ["topic", "cohort"], "left").select(*counted.columns, "expected_citers")
     return compared.withColumn("impact", F.try_divide("n_citers", "expected_citers"))
 
 
+def publication_years(corpus: Corpus, date_rows: DataFrame) -> DataFrame:
+    """``doi`` and the earliest ``year`` that the last date statement of one of its resources starts with."""
+    last = date_rows.groupBy("br_id").agg(F.max_by("published", "line_no").alias("published"))
+    dated = last.select("br_id", F.regexp_extract("published", r"\A[0-9]{4}", 0).try_cast("int").alias("year"))
+    return corpus.resource_dois.join(dated.na.drop(), "br_id").groupBy("doi").agg(F.min("year").alias("year"))
+
+
+def annual_report(corpus: Corpus, date_rows: DataFrame) -> DataFrame:
+    """Per registrant and year: its output, the citations received, its two-year impact factors and cited half-life.
+
+    An edge counts in the citing work's year, if both works have one and the cited work is not the later. Years have
+    four digits, so no window below holds more than 10,000 rows.
+    """
+    years = materialize(publication_years(corpus, date_rows), "publication-years")
+    resources = materialize(lookup_join(corpus.resource_dois, years, "doi"), "dated-resources")
+    links = attach_to_both_ends(corpus.citations.select("citing_br_id", "cited_br_id"), resources)
+    edges = links.where("citing_doi != cited_doi AND citing_year >= cited_year").drop("citing_br_id", "cited_br_id")
+    received = edges.distinct().select(
+        registrant("cited_doi").alias("registrant"),
+        F.expr("citing_year AS year"),
+        F.expr("citing_year - cited_year AS age"),
+        (registrant("citing_doi") != registrant("cited_doi")).alias("is_external"),
+    )
+    by_age = received.groupBy("registrant", "year", "age").agg(
+        F.expr("count(*) AS n"), F.expr("count_if(is_external) AS n_external")
+    )
+    of_year = Window.partitionBy("registrant", "year")
+    ages = by_age.withColumn("reaches_half", 2 * F.sum("n").over(of_year.orderBy("age")) >= F.sum("n").over(of_year))
+    output = years.select(registrant("doi").alias("registrant"), "year", F.lit(True).alias("is_work"))
+    totals = union_all([output, ages]).groupBy("registrant", "year").agg(
+        F.expr("count(is_work) AS n_works"),
+        F.expr("coalesce(sum(n), 0) AS n_citations"),
+        F.expr("sum(IF(age IN (1, 2), n, 0)) AS n_recent_citations"),
+        F.expr("sum(IF(age IN (1, 2), n_external, 0)) AS n_recent_external"),
+        F.expr("min(IF(reaches_half, age, NULL)) AS half_life"),
+    )
+    two_years_before = Window.partitionBy("registrant").orderBy("year").rangeBetween(-2, -1)
+    return totals.withColumn("n_recent_works", F.coalesce(F.sum("n_works").over(two_years_before), F.lit(0))).selectExpr(
+        "registrant",
+        "year",
+        "n_works",
+        "n_citations",
+        "n_recent_works",
+        "n_recent_citations",
+        "try_divide(n_recent_citations, n_recent_works) AS impact_factor",
+        "try_divide(n_recent_external, n_recent_works) AS external_impact_factor",
+        "half_life",
+    )
+
+
 def mutual_citations(doi_links: DataFrame) -> DataFrame:
     """Pairs ``doi_a`` < ``doi_b`` with links both ways, and their numbers. One aggregation finds them; no self-join."""
     citing, cited = F.col("citing_doi"), F.col("cited_doi")

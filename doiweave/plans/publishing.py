@@ -1,14 +1,23 @@
 """Jobs that write the citation graph in the shapes that other tools and services need."""
 
-from pyspark.sql import DataFrame
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doiweave.operators.history import link_periods
+from doiweave.operators.metrics import annual_report
 from doiweave.operators.ordered_groups import paged_values, ranked
 from doiweave.operators.quality import canonical_pairs
 from doiweave.operators.resolve import Corpus, attach_to_both_ends
+from doiweave.operators.works import Consolidation
 from doiweave.scratch import materialize
 from doiweave.sinks.rejects import set_aside
 from doiweave.sinks.tables import write_table
+from doiweave.sources.corpus import read_corpus
+from doiweave.sources.tables import read_table
+
+LINK_HISTORY_TABLE = "link-history"
 
 
 def write_canonical_links(corpus: Corpus, output_dir: str) -> DataFrame:
@@ -49,3 +58,34 @@ def write_cited_by_index(edges: DataFrame, output_dir: str, page_size: int = 100
     pages = paged_values(edges, "cited_doi", "citing_doi", "citing_doi", page_size)
     index = pages.toDF("cited_doi", "page_no", "citing_dois", "n_citers").orderBy("cited_doi", "page_no")
     return write_table(index, output_dir, "cited-by")
+
+
+def write_works(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Merge the duplicate records of a data folder, and write ``works``, ``work-records`` and ``work-citations``.
+
+    The citations include those between works without a DOI, which the DOI table loses. Returns ``works``.
+    """
+    merged = Consolidation.of(read_corpus(spark, data_dir))
+    write_table(merged.records, output_dir, "work-records")
+    edges = write_table(merged.edges(), output_dir, "work-citations")
+    return write_table(merged.works(edges), output_dir, "works")
+
+
+def write_link_history(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Write and return ``link-history``: from when to when each pair of DOIs was in the citation table."""
+    return write_table(link_periods(read_corpus(spark, data_dir)), output_dir, LINK_HISTORY_TABLE)
+
+
+def links_at(spark: SparkSession, output_dir: str, instant: datetime | str) -> DataFrame:
+    """The pairs of DOIs that a written ``link-history`` holds at an instant, in ISO form; UTC if it has no offset."""
+    moment = datetime.fromisoformat(instant) if isinstance(instant, str) else instant
+    at = F.lit(moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc))
+    periods = spark.read.parquet(f"{output_dir}/{LINK_HISTORY_TABLE}")
+    is_open = F.isnull("valid_to") | (F.col("valid_to") > at)
+    return periods.where((F.col("valid_from") <= at) & is_open).select("citing_doi", "cited_doi")
+
+
+def write_annual_report(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Write and return ``annual-report``: each registrant's output, impact factors and cited half-life by year."""
+    report = annual_report(read_corpus(spark, data_dir), read_table(spark, data_dir, "br_date_rows"))
+    return write_table(report, output_dir, "annual-report")

@@ -5,13 +5,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doiweave.queries import extraction, graph, learning, metrics, quality, releases, resolution, streams
+from doiweave.queries import extraction, graph, learning, metrics, publishing, quality, releases, resolution, streams
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 QUERIES: dict[str, Query] = {
     name: member
-    for module in (resolution, extraction, releases, quality, metrics, graph, streams, learning)
+    for module in (resolution, extraction, releases, quality, metrics, publishing, graph, streams, learning)
     for name, member in vars(module).items()
     if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -72,6 +72,7 @@ def lopsided_data(tmp_path_factory) -> str:
         "registrant_impact",
         "citation_disruption",
         "export_citation_graph",
+        "consolidate_works",
         "stream_citation_counts",
     ],
 )
