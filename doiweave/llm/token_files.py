@@ -13,7 +13,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -23,6 +22,7 @@ from doiweave.llm.arrays import as_bytes, cut_bytes, cut_lists, list_offsets, po
 from doiweave.llm.bit_packing import TokenFile, TokenWriter, bits_for
 from doiweave.llm.frames import id_slice_bounds, per_worker, slice_number, store
 from doiweave.llm.pieces import BATCH_BYTES, TOKEN_IDS, PieceEncoder
+from doiweave.sources.large_files import locate
 
 FILE_TEXT_BYTES = 64 << 20
 
@@ -83,7 +83,7 @@ def write_token_files(
     encoder, location = per_worker(spark, definition, _encoder), filesystem.qualified(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, root = FileSystem.from_uri(location)
+        storage, root = locate(location)
         for file_no, parts in _by_file(batches):
             storage.create_dir(root)
             name = f"tokens-{file_no:06d}-{uuid.uuid4().hex}.bin"
@@ -123,7 +123,7 @@ def read_token_files(spark: SparkSession, folder: str, binary: bool = False) ->
             yield pa.record_batch({**placed, "token_ids": values})
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, root = FileSystem.from_uri(location)
+        storage, root = locate(location)
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
             with storage.open_input_file(f"{root}/{entry['file']}") as source:
                 yield from documents(TokenFile(source), entry["start"])
