@@ -7,6 +7,7 @@ shrinks the graph by a constant factor at least, however long its chains are.
 """
 
 import itertools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +21,9 @@ from doiweave.operators.joins import lookup_join
 from doiweave.operators.resolve import Corpus
 from doiweave.scratch import materialize, materialize_counted
 
+# The more edges a task sees, the more it can merge, so the tasks of a pass are kept about this full.
+EDGES_PER_TASK = 100_000
+
 _EDGES_IN_MEMORY = 1_000_000
 
 
@@ -65,26 +69,28 @@ def _contract(edges: DataFrame, seed: int) -> DataFrame:
     return compared.where("previous IS DISTINCT FROM label")
 
 
-def component_labels(edges: DataFrame) -> DataFrame:
-    """Each ``vertex`` on an edge, with a ``label`` that is equal within, and only within, a component."""
+def component_labels(edges: DataFrame, n_edges: int, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """Each ``vertex`` on a stored edge, with a ``label`` that is equal within, and only within, a component."""
     levels = []
     for seed in itertools.count():
-        level, n_open = materialize_counted(_contract(edges, seed), "contraction", where=F.isnotnull("previous"))
+        merged = _contract(edges.coalesce(math.ceil(n_edges / edges_per_task) or 1), seed)
+        level, n_edges = materialize_counted(merged, "contraction", where=F.isnotnull("previous"))
         levels.append(level.where("previous IS NULL").drop("previous"))
-        if not n_open:
+        if not n_edges:
             return compose_labels(levels)
         edges = level.where("previous IS NOT NULL").selectExpr("previous AS src", "label AS dst")
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame, n_edges: int) -> DataFrame:
     """Add its component's ``label`` to each of ``vertices``, also to those without an edge. Direction is ignored."""
-    labelled = vertices.join(component_labels(edges), "vertex", "left")
+    labelled = vertices.join(component_labels(edges, n_edges), "vertex", "left")
     return labelled.withColumn("label", F.coalesce("label", "vertex"))
 
 
 def citation_components(graph: DoiGraph) -> DataFrame:
     """Every ``doi`` with the smallest DOI of its ``component`` and the ``component_size``."""
-    return name_groups(connected_components(graph.vertices, graph.edges), "doi", "component", "component_size")
+    labels = connected_components(graph.vertices, graph.edges, graph.n_edges)
+    return name_groups(labels, "doi", "component", "component_size")
 
 
 def same_work_clusters(corpus: Corpus) -> DataFrame:
@@ -98,5 +104,5 @@ def same_work_clusters(corpus: Corpus) -> DataFrame:
     first_holders = held.groupBy("doi").agg(F.min("br_id").alias("dst"))
     ties = lookup_join(held, first_holders, "doi").selectExpr("br_id AS src", "dst").where("src != dst")
     resources = corpus.id_links.select("br_id").distinct().withColumn("vertex", F.col("br_id"))
-    labels = connected_components(resources, ties)
+    labels = connected_components(resources, *materialize_counted(ties, "ties"))
     return name_groups(labels, "br_id", "cluster_id", "cluster_size")

@@ -77,13 +77,14 @@ def test_components(graph):
 
 
 def test_components_whose_edges_are_scattered_over_many_tasks(graph, as_if_large):
-    labels = components.connected_components(graph.vertices, graph.edges.repartition(16))
-    assert by_first_column(name_groups(labels, "doi", "component", "size")) == MODEL.components(LONERS)
+    labels = graph.with_doi(components.component_labels(graph.edges.repartition(16), graph.n_edges, edges_per_task=1))
+    assert by_first_column(name_groups(labels, "doi", "component", "size")) == MODEL.components()
 
 
 def test_long_chains_are_components(spark, as_if_large):
     edges = spark.range(3000).where("id % 1000 != 999").selectExpr("id AS src", "id + 1 AS dst").repartition(16)
-    groups = components.component_labels(edges).groupBy("label").agg({"vertex": "collect_list"})
+    labels = components.component_labels(edges, 2997, edges_per_task=200)
+    groups = labels.groupBy("label").agg({"vertex": "collect_list"})
     assert sorted(sorted(members) for _, members in rows(groups)) == [[*range(n, n + 1000)] for n in (0, 1000, 2000)]
 
 
