@@ -63,7 +63,7 @@ def per_worker(spark: SparkSession, data: Any, build: Callable[[Any], Built]) ->
 
 def smallest_linked(links: DataFrame) -> DataFrame:
     """Each ``vertex`` on a link from ``src`` to ``dst``, with the smallest one it reaches as ``component_id``."""
-    labels = component_labels(links)
+    labels = component_labels(*store_counted(links, "links"))
     smallest = labels.groupBy("label").agg(F.min("vertex").alias("component_id"))
     return lookup_join(labels, store(smallest, "components"), "label").drop("label")
 
