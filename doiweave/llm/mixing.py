@@ -8,7 +8,8 @@ the source's cumulative demand reaches the document's middle word. Sorting by po
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doiweave.llm.frames import digest_of, store, unused_name
@@ -121,3 +122,21 @@ class Curriculum:
         lot, step = unused_name(docs, "lot"), unused_name(docs, "step")
         steps = self.placements.select("lot", "step").toDF(lot, step)
         return docs.withColumn(lot, _lot(self.seed)).join(steps, lot).orderBy(step).drop(lot, step)
+
+
+def with_stored_order(docs: DataFrame, name: str) -> DataFrame:
+    """Number the rows of a Parquet table from 0 as they were written; null if ``docs`` is not read from files.
+
+    Spark reads files in any order, so this is how later steps keep the order of an arranged corpus.
+    """
+    try:
+        origin = docs.metadataColumn("_metadata")
+    except AnalysisException:
+        return docs.withColumn(name, F.lit(None).cast("long"))
+    file, start = unused_name(docs, "file"), unused_name(docs, "start")
+    sizes = docs.groupBy(origin["file_path"].alias(file)).count()
+    # This window sees one row per file. Part numbers outgrow their padding, so a longer name is a later part.
+    n_before = F.sum("count").over(Window.orderBy(F.length(file), file)) - F.col("count")
+    placed = docs.withColumns({file: origin["file_path"], name: origin["row_index"]})
+    numbered = placed.join(F.broadcast(sizes.select(file, n_before.alias(start))), file)
+    return numbered.withColumn(name, F.col(name) + F.col(start)).drop(file, start)
