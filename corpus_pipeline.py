@@ -12,7 +12,7 @@ from doiweave.llm.bpe import BytePairCodec
 from doiweave.llm.frames import store, unused_name
 from doiweave.llm.line_dedup import dedup_lines
 from doiweave.llm.minhash import Similarity, drop_near_duplicates
-from doiweave.llm.mixing import Curriculum
+from doiweave.llm.mixing import Curriculum, with_stored_order
 from doiweave.llm.quality import keep_resampled
 from doiweave.llm.queries import MULTILINGUAL_RANKS, read_table, rotating_schedules, tokenizer_file
 from doiweave.llm.words import has_words
@@ -43,8 +43,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each ``text`` by its ``token_ids`` and ``n_tokens``; a null text has none."""
-    encoded = BytePairCodec(spark, tokenizer_file(MULTILINGUAL_RANKS)).encode(docs)
+    """Replace each ``text`` by its ``token_ids`` and ``n_tokens``, none for null, and add its training ``position``."""
+    encoded = BytePairCodec(spark, tokenizer_file(MULTILINGUAL_RANKS)).encode(with_stored_order(docs, "position"))
     return encoded.withColumn("n_tokens", F.array_size("token_ids").cast("long")).drop("text")
 
 
