@@ -1,5 +1,6 @@
 """All conversations and references in this file are made up for the tests."""
 
+import math
 import random
 
 from pyspark.sql import functions as F
@@ -22,7 +23,8 @@ def read_back(formatted):
 
 
 def test_parts_become_ordered_placeholders_with_their_references_and_tokens(spark):
-    question = [part("text", "🙂?"), part("image", ref="a.png", width=57, height=28), part("audio", ref="b", seconds=0.5)]
+    question = [part("text", "🙂?"), part("image", ref="a.png", width=57, height=28)]
+    question.append(part("audio", ref="b", seconds=0.5))
     answer = [part("text", "See "), part("document", ref="c.pdf", pages=2), part(None, "here.")]
     formatted = format_chats(turns(spark, [(1, 1, "assistant", answer), (1, 0, "user", question)]))
     text = "<|turn|>user<|say|>🙂?<|image|><|audio|><|end|><|turn|>assistant<|say|>See <|document|>here.<|end|>"
@@ -46,7 +48,7 @@ def test_a_subclass_can_visit_another_type(spark):
         def visit_video(self, clip):
             return self.placeholder(clip, "video", self.units(clip["seconds"]) * 100)
 
-    content = [part("video", seconds=2.0), part("<|end|>"), part("image", width=-1), part("audio", seconds=float("nan"))]
+    content = [part("video", seconds=2.0), part("<|end|>"), part("image", width=-1), part("audio", seconds=math.nan)]
     formatted = format_chats(turns(spark, [(1, 0, "user", content)]), WithVideo())
     expected = "<|turn|>user<|say|><|video|><|attachment|><|image|><|audio|><|end|>"
     assert rows(formatted.select("formatted", "attachments.n_tokens")) == [(expected, (200, 1, 1, 1))]

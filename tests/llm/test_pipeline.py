@@ -19,7 +19,7 @@ def data_folder(spark, folder, docs, labels) -> str:
     return str(folder)
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
+def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, as_if_large):
     rng = random.Random(0)
     prose = {n: made_up_text(rng, 200) for n in range(40)}
     # Deliberately corrupted text, made up for the test.
@@ -38,8 +38,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert sorted(without_copies) == [(n, text, "xx", f"s{n % 2}", len(text)) for n, text in prose.items()]
     assert set(mixed) <= set(without_copies) and bag(row[3:4] for row in mixed) == {("s0",): 13, ("s1",): 27}
     tokens = read_ranks(tokenizer_file(MULTILINGUAL_RANKS))
-    decoded = [(n, b"".join(tokens[token] for token in ids).decode(), *rest) for n, *rest, ids, _ in encoded]
-    assert bag(decoded) == bag(mixed)
+    decoded = {place: (n, b"".join(tokens[i] for i in ids).decode(), *rest) for n, *rest, place, ids, _ in encoded}
+    in_training_order = corpus_pipeline.mix_sources(spark, spark.createDataFrame(without_copies, DOCUMENTS), folder)
+    assert decoded == dict(enumerate(rows(in_training_order)))
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
