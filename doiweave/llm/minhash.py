@@ -9,9 +9,11 @@
    are skipped, and only a spanning forest leaves a task.
 
 A leader's group may be huge. It is then first compared in parts that each hold the leader. What that connects to
-the group's largest component needs no more comparisons among itself; only the rest is compared with all, in tiles.
+the group's largest component needs no more comparisons among itself, and a document with too many shingles of its
+own, such as a page on a common template, needs none at all. Only the rest is compared with all, in tiles.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -24,13 +26,13 @@ from pyspark.sql import functions as F
 
 from doiweave.llm.arrays import GOLDEN, cut_bytes, mix, offsets_of, ranges, run_bounds, run_sums, text_portions
 from doiweave.llm.frames import smallest_linked, store, store_counted
-from doiweave.llm.tiles import Tiles, cut_into_blocks, map_tiles, single_block
+from doiweave.llm.tiles import Tiles, assign_blocks, map_tiles, single_block
 from doiweave.llm.words import Words, window_hashes
 from doiweave.operators.joins import lookup_join
 
-# A block holds about this many shingles, each document counting the second number more for the pairs that it makes.
+# A block holds about this many shingles, each document counting some more for the pairs that it makes.
 BLOCK_WEIGHT = 500_000
-_DOCUMENT_WEIGHT = 500
+_WEIGHT = "n_shingles + 500"
 
 _SKETCH = "n_shingles BIGINT, set_high BIGINT, set_low BIGINT, signature BINARY"
 _SET = ["set_high", "set_low"]
@@ -97,10 +99,14 @@ def _as_sets(values: np.ndarray, owners: np.ndarray, n_texts: int) -> tuple[np.n
     return values[firsts], np.searchsorted(owners[firsts], np.arange(n_texts + 1))
 
 
+def _hash_sets(texts: pa.Array, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
+    words, first_words, widths, owners = _shingles(texts, similarity.shingle_words)
+    return _as_sets(window_hashes(words.hashes(), first_words, widths), owners, len(texts))
+
+
 def _sketch(texts: pa.Array, similarity: Similarity) -> pa.Array:
     """Each text's number of shingles, a 128-bit digest of their set, and the low 16 bits of each minimum hash."""
-    words, first_words, widths, owners = _shingles(texts, similarity.shingle_words)
-    hashes, offsets = _as_sets(window_hashes(words.hashes(), first_words, widths), owners, len(texts))
+    hashes, offsets = _hash_sets(texts, similarity)
     filled, narrow = np.flatnonzero(np.diff(offsets)), hashes.astype(np.uint32)
     multipliers = mix(np.arange(1, similarity.n_hashes + 1, dtype=np.uint64) * GOLDEN).astype(np.uint32) | 1
     signatures = np.zeros((len(texts), similarity.n_hashes), np.uint16)
@@ -141,9 +147,9 @@ def _plausible(signatures: np.ndarray, row: int, others: np.ndarray, limits: lis
 
 
 def _spanning_links(tiles: Tiles, similarity: Similarity) -> pa.RecordBatch:
-    """Verified links, as few as connect what the candidates of each tile connect."""
-    ids, bands = tiles.rows["doc_id"].to_numpy(), tiles.rows["bands"].to_numpy()
-    known, limits = tiles.rows["component_id"].to_numpy(), similarity.pruning_limits()
+    """Verified links between the rows' components, as few as connect what the candidates of each tile connect."""
+    known, bands = tiles.rows["component_id"].to_numpy(), tiles.rows["bands"].to_numpy()
+    limits = similarity.pruning_limits()
     sources, targets = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     for left, right in tiles:
         first, tile = left[0], slice(left[0], right[-1] + 1)
@@ -153,10 +159,9 @@ def _spanning_links(tiles: Tiles, similarity: Similarity) -> pa.RecordBatch:
         for row in left - first:
             others = right[(right > row) & (masks[right] & masks[row] != 0) & (components[right] != components[row])]
             if len(others) and len(linked := sets.similar(row, _plausible(signatures, row, others, limits))):
-                joined, one_of_each = np.unique(components[linked], return_index=True)
-                components[np.isin(components, joined)] = components[row]
-                sources.append(np.full(len(joined), ids[first + row]))
-                targets.append(ids[first + linked[one_of_each]])
+                targets.append(np.unique(components[linked]))
+                sources.append(np.full(len(targets[-1]), components[row]))
+                components[np.isin(components, targets[-1])] = components[row]
     return pa.record_batch({"src": np.concatenate(sources), "dst": np.concatenate(targets)})
 
 
@@ -171,56 +176,75 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _group_members(distinct: DataFrame, similarity: Similarity) -> DataFrame:
     """Each ``leader`` and ``doc_id`` in one of its buckets, with those buckets as a mask of ``bands``."""
     n_bands, width = similarity.banding()
-    banded = distinct.selectExpr("doc_id", "signature", f"explode(sequence(0, {n_bands - 1})) AS band").selectExpr(
-        f"xxhash64(band, substring(signature, band * {2 * width} + 1, {2 * width})) AS bucket", "doc_id", "band"
-    )
+    bucket = F.expr(f"xxhash64(band, substring(signature, band * {2 * width} + 1, {2 * width})) AS bucket")
+    banded = distinct.selectExpr("*", f"explode(sequence(0, {n_bands - 1})) AS band")
+    banded = banded.select(bucket, "band", "doc_id", "n_shingles")
     buckets = banded.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
     shared = store(buckets.where("leader < last").drop("last"), "shared-buckets")
-    members = lookup_join(banded, shared, "bucket").groupBy("leader", "doc_id")
+    members = lookup_join(banded, shared, "bucket").groupBy("leader", "doc_id", "n_shingles")
     return members.agg(F.expr("bit_or(shiftleft(1L, band % 64)) AS bands"))
 
 
+def _own_shingles(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """``doc_id`` and ``n_own``, the number of its shingles that no other of the candidates has, where there are any."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch[some] for batch in batches for some in text_portions(batch["text"], 4 << 20)):
+            hashes, offsets = _hash_sets(rows["text"], similarity)
+            shingles, firsts, counts = np.unique(hashes.view(np.int64), return_index=True, return_counts=True)
+            holders = np.repeat(rows["doc_id"].to_numpy(), np.diff(offsets))[firsts]
+            yield pa.record_batch({"shingle": shingles, "doc_id": holders, "n": counts})
+
+    shingles = candidates.select("doc_id", "text").mapInArrow(count, "shingle BIGINT, doc_id BIGINT, n BIGINT")
+    holders = shingles.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.sum("n").alias("n"))
+    return holders.where("n = 1").groupBy("doc_id").agg(F.count("*").alias("n_own"))
+
+
 def _blocks_of_strays(members: DataFrame, block_weight: int) -> DataFrame:
-    """Lay out groups so that only the members outside a group's largest component look for partners."""
-    sizes = members.groupBy("leader", "component_id").count()
-    largest = sizes.groupBy("leader").agg(F.max(F.struct("count", "component_id"))["component_id"].alias("largest"))
-    marked = lookup_join(members, store(largest, "largest-components"), "leader")
-    marked = marked.withColumn("active", F.expr("component_id != largest")).drop("largest")
-    return cut_into_blocks(marked, ["leader"], F.col("doc_id"), F.col("weight"), block_weight)
+    """Lay out groups so that only the members outside a group's heaviest component look for partners."""
+    components = members.groupBy("leader", "component_id").agg(F.expr(f"sum({_WEIGHT}) AS weight"))
+    groups = components.groupBy("leader").agg(
+        F.expr("max(struct(weight, component_id)).component_id AS heaviest"),
+        F.expr("sum(weight) AS group_weight"),
+        F.expr("sum(weight) - max(weight) AS active_weight"),
+    )
+    marked = lookup_join(members, store(groups.where("active_weight > 0"), "split-groups"), "leader")
+    return assign_blocks(marked.withColumn("active", F.expr("component_id != heaviest")), F.col("doc_id"), block_weight)
+
+
+def _parts_around_leaders(members: DataFrame, large: DataFrame) -> DataFrame:
+    """Lay out each group in as many parts as ``large`` says, or in one. The leader is in all of them."""
+    parts = "IF(doc_id = leader, sequence(0, n_parts - 1), array(pmod(hash(leader, doc_id), n_parts)))"
+    sized = lookup_join(members, large, "leader", "left").fillna({"n_parts": 1})
+    return single_block(sized.selectExpr("*", f"explode({parts}) AS part", "doc_id AS component_id", "true AS active"))
 
 
 def _components(docs: DataFrame, distinct: DataFrame, similarity: Similarity, block_weight: int) -> DataFrame:
     """The ``component_id`` of each distinct set's ``doc_id`` that is linked to another."""
     members = store(_group_members(distinct, similarity), "group-members")
     fetched = docs.join(distinct.join(members, "doc_id", "left_semi"), "doc_id").groupBy("doc_id")
-    details = F.struct("text", "signature", (F.col("n_shingles") + _DOCUMENT_WEIGHT).alias("weight"))
-    candidates = store(fetched.agg(F.min(details).alias("details")).select("doc_id", "details.*"), "candidates")
+    details = F.min(F.struct("text", "signature")).alias("details")
+    candidates = store(fetched.agg(details).select("doc_id", "details.*"), "candidates")
 
-    def verified(blocks: DataFrame, *keys: str) -> DataFrame:
-        rows = blocks.drop("weight").join(candidates.drop("weight"), "doc_id")
-        return map_tiles(rows, keys, partial(_spanning_links, similarity=similarity), "src BIGINT, dst BIGINT")
+    def connected(blocks: DataFrame, *keys: str) -> DataFrame:
+        verify = partial(_spanning_links, similarity=similarity)
+        links = map_tiles(blocks.join(candidates, "doc_id"), keys, verify, "src BIGINT, dst BIGINT")
+        return store(smallest_linked(links).withColumnRenamed("vertex", "doc_id"), "components")
 
-    weighed = members.join(candidates.select("doc_id", "weight"), "doc_id")
-    sizes = weighed.groupBy("leader").agg(F.ceil(F.sum("weight") / block_weight).cast("int").alias("n_parts"))
+    sizes = members.groupBy("leader").agg(F.expr(f"int(ceil(sum({_WEIGHT}) / {block_weight})) AS n_parts"))
     large, n_large = store_counted(sizes.where("n_parts > 1"), "large-groups")
-    sized = lookup_join(members, large, "leader", "left").fillna({"n_parts": 1})
-    parts = sized.selectExpr(
-        "leader",
-        "explode(IF(doc_id = leader, sequence(0, n_parts - 1), array(pmod(hash(leader, doc_id), n_parts)))) AS part",
-        "doc_id",
-        "bands",
-        "doc_id AS component_id",
-        "true AS active",
-    )
-    found = smallest_linked(verified(single_block(parts), "leader", "part")).withColumnRenamed("vertex", "doc_id")
+    found = connected(_parts_around_leaders(members, large), "leader", "part")
     if not n_large:
         return found
 
-    found = store(found, "first-components")
-    in_large = lookup_join(weighed, large, "leader", "left_semi", keys_like=members).join(found, "doc_id", "left")
-    in_large = store(in_large.withColumn("component_id", F.coalesce("component_id", "doc_id")), "large-members")
-    links = verified(_blocks_of_strays(in_large, block_weight), "leader").union(found.select("doc_id", "component_id"))
-    return smallest_linked(links).withColumnRenamed("vertex", "doc_id")
+    in_large = lookup_join(members, large, "leader", "left_semi")
+    own = _own_shingles(candidates.join(in_large, "doc_id", "left_semi"), similarity)
+    may_link = f"coalesce(n_own, 0) <= n_shingles * {1 - similarity.threshold}D + 1"
+    remaining = in_large.join(own, "doc_id", "left").where(may_link).join(found, "doc_id", "left")
+    remaining = store(remaining.withColumn("component_id", F.coalesce("component_id", "doc_id")), "large-members")
+    merged = connected(_blocks_of_strays(remaining, block_weight), "leader")
+    moved = lookup_join(found, merged.toDF("component_id", "merged_id"), "component_id").drop("component_id")
+    return found.union(merged).union(moved).groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
 
 
 def near_duplicates(

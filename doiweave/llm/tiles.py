@@ -22,24 +22,30 @@ from doiweave.operators.joins import lookup_join
 _PAIRS_IN_MEMORY = 1 << 19
 
 
-def cut_into_blocks(rows: DataFrame, keys: Sequence[str], row_id: Column, weight: Column, limit: int) -> DataFrame:
-    """Add each row's ``block`` and its group's ``n_blocks`` and ``n_active_blocks``; a block weighs about ``limit``."""
-    weights = rows.groupBy(*keys).agg(
-        F.sum(F.when(F.col("active"), weight).otherwise(0)).alias("active_weight"), F.sum(weight).alias("weight")
-    )
-    large = weights.where(F.col("weight") > limit).selectExpr(
-        *keys,
-        f"CAST(ceil(active_weight / {limit}) AS INT) AS n_active_blocks",
-        f"CAST(ceil((weight - active_weight) / {limit}) AS INT) AS n_other_blocks",
-    )
-    n_active, n_other, lot = F.col("n_active_blocks"), F.col("n_other_blocks"), F.hash(row_id)
+def assign_blocks(rows: DataFrame, row_id: Column, limit: int) -> DataFrame:
+    """Add each row's ``block`` and its group's ``n_blocks`` and ``n_active_blocks``; a block weighs about ``limit``.
+
+    The rows come with their group's ``group_weight`` and ``active_weight``, which may be null for a small group.
+    """
+    total, lot = F.col("group_weight"), F.hash(row_id)
+    active_part = F.when(total > limit, F.col("active_weight"))
+    n_active, n_other = (F.ceil(part / limit).cast("int") for part in (active_part, total - active_part))
     block = F.when(F.col("active"), F.pmod(lot, n_active)).otherwise(n_active + F.pmod(lot, n_other))
     layout = {
         "block": F.coalesce(block, F.lit(0)),
         "n_blocks": F.coalesce(n_active + n_other, F.lit(1)),
         "n_active_blocks": F.coalesce(n_active, F.lit(1)),
     }
-    return lookup_join(rows, store(large, "large-groups"), keys, "left").withColumns(layout).drop("n_other_blocks")
+    return rows.withColumns(layout).drop("group_weight", "active_weight")
+
+
+def cut_into_blocks(rows: DataFrame, keys: Sequence[str], row_id: Column, weight: Column, limit: int) -> DataFrame:
+    """Weigh the groups, then :func:`assign_blocks`."""
+    weights = rows.groupBy(*keys).agg(
+        F.sum(F.when(F.col("active"), weight).otherwise(0)).alias("active_weight"), F.sum(weight).alias("group_weight")
+    )
+    large = store(weights.where(F.col("group_weight") > limit), "large-groups")
+    return assign_blocks(lookup_join(rows, large, keys, "left"), row_id, limit)
 
 
 def single_block(rows: DataFrame) -> DataFrame:
