@@ -11,7 +11,7 @@ from functools import cached_property
 from itertools import groupby
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doiweave.session import shuffle_partitions
@@ -89,6 +89,10 @@ class HotKeys:
         )
         return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
 
+    @property
+    def is_hot(self) -> Column:
+        return self._n_pieces > 1
+
     def scatter(self, rows: DataFrame, by: Column | None = None) -> DataFrame:
         """Assign each row of a hot key to one of its pieces, according to the integer ``by``.
 
@@ -143,3 +147,18 @@ def expanding_join(
     salts = hot_left.salts + hot_right.salts
     left, right = hot_right.replicate(hot_left.scatter(left)), hot_left.replicate(hot_right.scatter(right))
     return left.join(right, keys + salts).drop(*salts)
+
+
+def with_key_totals(rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:
+    """Add to each row some aggregates over all rows with its ``key``, shuffling the rows only once.
+
+    A window serves the ordinary keys. The hot ones, whose number is bounded, are aggregated apart and broadcast.
+    """
+    hot = HotKeys.of(rows, [key])
+    piece = Window.partitionBy(key, *hot.salts)
+    if not hot.pieces:
+        return rows.withColumns({name: aggregate.over(piece) for name, aggregate in aggregates.items()})
+    totals = F.struct(*(aggregate.alias(name) for name, aggregate in aggregates.items())).alias("of_hot_key")
+    joined = hot.scatter(rows).join(F.broadcast(rows.where(hot.is_hot).groupBy(key).agg(totals)), key, "left")
+    chosen = {name: F.coalesce(f"of_hot_key.{name}", aggregate.over(piece)) for name, aggregate in aggregates.items()}
+    return joined.withColumns(chosen).select(*rows.columns, *aggregates)

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from doiweave.operators import ordered_groups
-from doiweave.operators.joins import HotKeys, expanding_join, lookup_join
+from doiweave.operators.joins import HotKeys, expanding_join, lookup_join, with_key_totals
 from doiweave.operators.overlap import overlapping_sets
 from doiweave.queries import quality
 from doiweave.session import overriding
@@ -109,3 +109,12 @@ def test_matches_under_several_titles_count_once(spark, tmp_path):
     )
     proposals = quality.recover_dois_by_title(spark, data_dir)
     assert sorted(rows(proposals)) == [("u1", "10.1/x", 4), ("u2", "10.1/x", 4), ("u3", "10.1/x", 2)]
+
+
+def test_totals_per_key_are_whole_although_a_hot_key_is_spread(spark):
+    keyed = spark.range(12_000).selectExpr("IF(id < 4000, -1, id DIV 2) AS key", "id")
+    totals = with_key_totals(keyed, "key", n=F.count("*"), first=F.min("id"))
+    expected = [(-1, n, 4000, 0) if n < 4000 else (n // 2, n, 2, n - n % 2) for n in range(12_000)]
+    assert bag(totals) == bag(expected)
+    placed = totals.withColumn("task", F.spark_partition_id()).where("n = 4000")
+    assert placed.select("task").distinct().count() > 1
