@@ -14,9 +14,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from doiweave.llm.frames import store_counted
+from doiweave.operators.joins import lookup_join
+from doiweave.operators.ordered_groups import over_groups, position
+
 PART = "STRUCT<type: STRING, text: STRING, ref: STRING, width: INT, height: INT, seconds: DOUBLE, pages: INT>"
 TURN, SAY, END = "<|turn|>", "<|say|>", "<|end|>"
 
+_TURN_ORDER = ["is_unnumbered", "turn", "role", "parts"]
+
 # An opening character is also escaped before a backslash and at the end of a part, which keeps escaping reversible
 # and stops two parts from spelling one of the template's markers between them.
 _OPENER = r"<(?=[|\\]|/?s>|\z)|\[(?=\\|/?INST\]|\z)"
@@ -81,19 +87,34 @@ class PartVisitor:
         return F.struct(F.lit(f"<|{name}|>").alias("text"), record.alias("attachment"))
 
 
+def _with_segments(turns: DataFrame, size: int) -> DataFrame:
+    """Add each turn's ``segment``. Only a conversation with more than ``size`` turns needs a distributed sort."""
+    keyed = turns.withColumn("key", F.struct("conv_id"))
+    endless, n_endless = store_counted(keyed.groupBy("key").count().where(F.col("count") > size), "long-conversations")
+    if not n_endless:
+        return turns.selectExpr("*", "0L AS segment")
+    short, long = (lookup_join(keyed, endless, "key", how) for how in ("left_anti", "left_semi"))
+    # The task that read a row breaks ties, so that even identical rows are spread.
+    spread = long.withColumn("task", F.spark_partition_id())
+    numbered = over_groups(spread, ["key"], [*_TURN_ORDER, "task"], position=position())
+    cut = numbered.selectExpr(*turns.columns, f"(position - 1) DIV {size} AS segment")
+    return cut.union(short.selectExpr(*turns.columns, "0L"))
+
+
 def _pieces(turns: DataFrame, visitor: PartVisitor, turns_per_segment: int, trained_role: str) -> DataFrame:
     """One row per part, in which ``head`` and ``tail`` open and close the turn, with the ``start`` of its text."""
     content = F.when(F.array_size("parts") > 0, F.col("parts")).otherwise(text_parts(F.lit("")))
     visited = turns.select(
         "conv_id",
-        F.floor(F.col("turn") / turns_per_segment).alias("segment"),
+        F.isnull("turn").alias("is_unnumbered"),
         "turn",
         F.coalesce("role", F.lit("")).alias("role"),
         F.transform(content, lambda part: visitor.visit(part)).alias("parts"),
     )
     segment = Window.partitionBy("conv_id", "segment")
-    turn_no = F.row_number().over(segment.orderBy("turn", "role", "parts"))
-    parts = visited.select("*", turn_no.alias("turn_no"), F.array_size("parts").alias("n_parts")).select(
+    turn_no = F.row_number().over(segment.orderBy(*_TURN_ORDER))
+    numbered = _with_segments(visited, turns_per_segment).withColumn("turn_no", turn_no)
+    parts = numbered.withColumn("n_parts", F.array_size("parts")).select(
         "conv_id", "segment", "turn_no", "role", "n_parts", F.posexplode("parts").alias("part_no", "part")
     )
     opening = F.concat(F.lit(TURN), escape(F.col("role")), F.lit(SAY))
@@ -119,16 +140,16 @@ def format_chats(
     turns_per_segment: int = 1024,
     trained_role: str = "assistant",
 ) -> DataFrame:
-    """Format rows of ``conv_id``, ``turn``, ``role`` and ``parts`` (an array of :data:`PART`) with one shuffle.
+    """Format rows of ``conv_id``, ``turn``, ``role`` and ``parts`` (an array of :data:`PART`).
 
-    There is a row per conversation and ``segment`` of ``turns_per_segment`` turn numbers, so that an endless
+    There is a row per conversation and ``segment``, from 0, of at most ``turns_per_segment`` turns, so that an endless
     conversation is spread over tasks. It holds ``n_turns``, the ``formatted`` text, the ``loss_spans`` that cover
     the text parts of the trained role, the ``attachments`` in order, and the ``attachment_tokens`` that their
     placeholders expand to. Each ``start`` counts code points from 0. No text is shortened.
 
-    Turns with the same number all stay, ordered by role, then content. Those without a number form the segment null,
-    which comes last. A null role, text or list of parts is empty. Rows with a null ``conv_id`` are one conversation.
-    Other columns are ignored, and an empty table gives an empty one.
+    Turns with the same number all stay, ordered by role, then content. Those without a number come last. A null role,
+    text or list of parts is empty. Rows with a null ``conv_id`` are one conversation. Other columns are ignored, and
+    an empty table gives an empty one.
     """
     fields = ["turn_no", "part_no", "start", "length", "trained", "attachment"]
     piece = F.struct(*fields, F.concat("head", "text", "tail").alias("text"))

@@ -80,9 +80,13 @@ def test_odd_rows(spark):
     }
 
 
-def test_a_long_conversation_is_cut_into_segments(spark):
-    formatted = format_chats(turns(spark, [(1, n, "user", []) for n in [*range(25), None]]), turns_per_segment=10)
-    assert dict(rows(formatted.select("segment", "n_turns"))) == {0: 10, 1: 10, 2: 5, None: 1}
+def test_a_long_conversation_is_cut_into_segments_whatever_its_turn_numbers(spark, as_if_large):
+    numbers = [*range(0, 12_000, 1000), *[12_000] * 12, None]
+    long = [(None, n, "user", [part("text", str(n))]) for n in reversed(numbers)]
+    formatted = format_chats(turns(spark, [*long, (1, None, "b", []), (1, 99_999, "a", [])]), turns_per_segment=10)
+    said = tuple(("user", str(n)) for n in numbers)
+    expected = {(None, n, said[10 * n : 10 * n + 10]) for n in range(3)} | {(1, 0, (("a", ""), ("b", "")))}
+    assert set(rows(formatted.select("conv_id", "segment", parse_turns("formatted")))) == expected
 
 
 def test_an_empty_table_stays_empty(spark):
