@@ -5,6 +5,9 @@ distinct lines then meet in a segment-partition edit join (Li, Deng, Wang and Fe
 ``max_edits + 1`` disjoint segments, one of which the edits must leave intact. It probes the indexes of lines of about
 its length with the few substrings to which such a segment can have moved. Only lines that share a key with another
 are fetched and verified.
+
+Lines that follow one template all share a key. Rather than compare them pair by pair, the join is applied again to
+what is left of them without the shared segment and their common start and end.
 """
 
 from functools import partial
@@ -14,16 +17,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from doiweave.functions.nested import computed_once
 from doiweave.llm.arrays import as_bytes
 from doiweave.llm.edit_distance import parity_sketches, within_edits
-from doiweave.llm.frames import digest_of, store, unused_name
+from doiweave.llm.frames import digest_of, store, store_counted, unused_name
 from doiweave.llm.tiles import Tiles, cut_into_blocks, map_tiles
 from doiweave.llm.words import has_words
 from doiweave.operators.joins import lookup_join
+from doiweave.operators.keyed import union_all
 
 # A block holds about this many characters, each line counting the second number more for the pairs that it makes.
 BLOCK_WEIGHT = 2_000_000
 _LINE_WEIGHT = 1_000
+# Joining a key's lines again copies each a few times. Beyond this many blocks, tiles would copy it more often.
+_CROWDED_BLOCKS = 8
 
 _LINES = r"split(text, '\n')"
 
@@ -35,33 +42,41 @@ def _segment_size(length: str, max_edits: int) -> str:
     return f"shiftleft(shiftright({share}, {dropped}), {dropped})"
 
 
-def _segment_keys(size: str, max_edits: int) -> list[str]:
-    """SQL for a line's keys in the index of segments of ``size``: its own segments first, then the moved ones.
+def _segments(size: str, max_edits: int, entry: str) -> str:
+    """SQL for the ``entry`` of each segment of ``size`` in a ``part``: its own segments first, then the moved ones.
 
     Some intact segment ``i`` has at most ``i`` edits before it and ``max_edits - i`` after it. So each segment is
-    placed from the nearer end of the line, and can have moved by no more than the number of segments on that side.
+    placed from the nearer end of the text, and can have moved by no more than the number of segments on that side.
     """
     slack = [min(segment, max_edits - segment) for segment in range(max_edits + 1)]
     moves = [(segment, shift) for segment, most in enumerate(slack) for shift in range(-most, most + 1)]
-    keys = []
+    entries = []
     for segment, shift in sorted(moves, key=lambda move: move[1] != 0):
         start = f"{segment} * {size}" if 2 * segment <= max_edits else f"length - {max_edits + 1 - segment} * {size}"
-        keys.append(f"xxhash64({size}, {segment}, substring(line, {start} + {shift + 1}, {size}))")
-    return keys
+        place = f"{start} + {shift + 1}, {size}"
+        key = f"xxhash64(key, {size}, {segment}, substring(part, {place}))"
+        entries.append(entry.format(key=key, rest=f"overlay(part, '', {place})"))
+    return f"array({', '.join(entries)})"
 
 
-def _distinct_lines(docs: DataFrame, max_edits: int, min_length: int) -> DataFrame:
-    """The ``doc_id`` and ``line_no`` at which each line first occurs, with its ``length`` and its join ``keys``."""
-    lines = docs.selectExpr("doc_id", f"posexplode({_LINES}) AS (line_no, line)").where(has_words("line"))
-    sized = lines.withColumn("length", F.length("line")).selectExpr(
+def _with_segments(parts: DataFrame, max_edits: int, min_length: int, entry: str) -> DataFrame:
+    """Add the ``length`` and the distinct ``segments`` of each ``part``, whose keys lie within its present ``key``."""
+    sized = parts.withColumn("length", F.length("part")).selectExpr(
         "*",
         f"{_segment_size('length', max_edits)} AS own_size",
         f"{_segment_size(f'greatest(length - {max_edits}, {min_length})', max_edits)} AS shorter_size",
     )
-    own, shorter = (", ".join(_segment_keys(size, max_edits)) for size in ("own_size", "shorter_size"))
-    keys = F.expr(f"array_union(array({own}), IF(shorter_size < own_size, array({shorter}), array()))")
-    occurrence = F.struct("doc_id", "line_no", "length", F.when(F.col("length") >= min_length, keys).alias("keys"))
-    keyed = sized.select(digest_of("line").alias("digest"), occurrence.alias("occurrence"))
+    own, shorter = (_segments(size, max_edits, entry) for size in ("own_size", "shorter_size"))
+    segments = F.expr(f"array_union({own}, IF(shorter_size < own_size, {shorter}, array()))")
+    return sized.withColumn("segments", F.when(F.col("length") >= min_length, segments))
+
+
+def _distinct_lines(docs: DataFrame, max_edits: int, min_length: int) -> DataFrame:
+    """The ``doc_id`` and ``line_no`` at which each line first occurs, with its ``length`` and its join ``keys``."""
+    lines = docs.selectExpr("doc_id", "0L AS key", f"posexplode({_LINES}) AS (line_no, part)").where(has_words("part"))
+    keyed = _with_segments(lines, max_edits, min_length, "{key}").select(
+        digest_of("part").alias("digest"), F.expr("struct(doc_id, line_no, length, segments AS keys) AS occurrence")
+    )
     return keyed.groupBy("digest.high", "digest.low").agg(F.min("occurrence").alias("first")).select("first.*")
 
 
@@ -91,16 +106,72 @@ def _later_of_close_pairs(tiles: Tiles, max_edits: int) -> pa.RecordBatch:
     return tiles.rows.select(["doc_id", "line_no"]).filter(repeats)
 
 
-def _near_repeats(docs: DataFrame, lines: DataFrame, max_edits: int, block_weight: int) -> DataFrame:
-    """``doc_id`` and ``line_no`` of those distinct lines that are within ``max_edits`` of an earlier one."""
-    entries, weight = store(_shared_keys(lines, max_edits), "line-candidates"), F.col("length") + _LINE_WEIGHT
-    blocks = cut_into_blocks(entries, ["key"], F.struct("doc_id", "line_no"), weight, block_weight).drop("length")
-    wanted = blocks.groupBy("doc_id").agg(F.collect_list(F.struct("*")).alias("entries"))
-    split = docs.join(wanted, "doc_id").selectExpr("entries", f"explode(array({_LINES})) AS lines")
+def _fetch(docs: DataFrame, entries: DataFrame) -> DataFrame:
+    """Replace the ``length`` of each entry by its ``line``. A document is split once, however many it has."""
+    wanted = entries.drop("length").groupBy("doc_id").agg(F.collect_list(F.struct("*")).alias("entries"))
+    split = docs.join(wanted, "doc_id").select("entries", computed_once(F.expr(_LINES)).alias("lines"))
     fetched = split.selectExpr("inline(transform(entries, entry -> struct(entry, get(lines, entry.line_no) AS line)))")
-    candidates = fetched.where("line != ''").select("entry.*", "line")
-    verify = partial(_later_of_close_pairs, max_edits=max_edits)
-    return map_tiles(candidates, ["key"], verify, "doc_id BIGINT, line_no INT")
+    return fetched.where("line != ''").select("entry.*", "line")
+
+
+def _crowded_keys(entries: DataFrame, block_weight: int) -> tuple[DataFrame, int]:
+    is_crowded = f"bool_or(active) AND sum(length + {_LINE_WEIGHT}) > {_CROWDED_BLOCKS * block_weight}"
+    keys = entries.groupBy("key").agg(F.expr(is_crowded).alias("is_crowded"))
+    return store_counted(keys.where("is_crowded").select("key"), "crowded-keys")
+
+
+def _differing_parts(entries: DataFrame, max_edits: int) -> DataFrame:
+    """Per ``key``, the ``head`` and ``tail`` that every ``rest`` has in common, leaving a character per segment."""
+
+    def common(rest: str, limit: str) -> str:
+        more = "known + shiftleft(1, bit)"
+        agrees = f"{more} <= {limit} AND left(least_{rest}, {more}) = left(greatest_{rest}, {more})"
+        return f"aggregate(sequence(29, 0), 0, (known, bit) -> IF({agrees}, {more}, known))"
+
+    extremes = entries.withColumn("mirrored", F.reverse("rest")).groupBy("key").agg(
+        (F.min(F.length("rest")) - max_edits - 1).alias("spare"),
+        *(F.min(rest).alias(f"least_{rest}") for rest in ("rest", "mirrored")),
+        *(F.max(rest).alias(f"greatest_{rest}") for rest in ("rest", "mirrored")),
+    )
+    headed = extremes.where("spare >= 0").withColumn("head", F.expr(common("rest", "spare")))
+    return headed.selectExpr("key", "head", f"{common('mirrored', 'spare - head')} AS tail")
+
+
+def _thinned_out(lines: DataFrame, crowded: DataFrame, max_edits: int, min_length: int, block_weight: int) -> DataFrame:
+    """Entries that bring together every close pair that the ``crowded`` keys do, under keys that fewer lines share.
+
+    Taking the same piece out of two lines where their alignment matches it cannot make them more distant.
+    """
+
+    def entries_of(parts: DataFrame, shortest: int) -> DataFrame:
+        segmented = _with_segments(parts, max_edits, shortest, "struct({key} AS key, {rest} AS rest)")
+        listed = segmented.selectExpr("doc_id", "line_no", "line", "posexplode(segments) AS (key_no, segment)")
+        is_own = f"key_no <= {max_edits} AS active"
+        return listed.selectExpr(*lines.columns, "length(line) AS length", "segment.*", is_own)
+
+    entries, settled = entries_of(lines.selectExpr("*", "0L AS key", "line AS part"), min_length), []
+    entries, n_crowded = store(lookup_join(entries, crowded, "key", "left_semi"), "crowded-lines"), 1
+    while n_crowded:
+        trims = store(_differing_parts(lookup_join(entries, crowded, "key", "left_semi"), max_edits), "common-ends")
+        settled.append(lookup_join(entries, trims, "key", "left_anti"))
+        part = F.expr("substring(rest, head + 1, length(rest) - head - tail)")
+        entries = entries_of(lookup_join(entries, trims, "key").withColumn("part", part), max_edits + 1)
+        crowded, n_crowded = _crowded_keys(entries := store(entries, "crowded-lines"), block_weight)
+    return union_all([*settled, entries]).drop("length", "rest")
+
+
+def _near_repeats(docs: DataFrame, lines: DataFrame, max_edits: int, min_length: int, block_weight: int) -> DataFrame:
+    """``doc_id`` and ``line_no`` of those distinct lines that are within ``max_edits`` of an earlier one."""
+    entries = store(_shared_keys(lines, max_edits), "shared-entries")
+    candidates = store(_fetch(docs, entries), "candidate-lines")
+    crowded, n_crowded = _crowded_keys(entries, block_weight)
+    if n_crowded:
+        inside, outside = (lookup_join(candidates, crowded, "key", how) for how in ("left_semi", "left_anti"))
+        templated = inside.select("doc_id", "line_no", "line").distinct()
+        candidates = outside.unionByName(_thinned_out(templated, crowded, max_edits, min_length, block_weight))
+    weight = F.length("line") + _LINE_WEIGHT
+    blocks = cut_into_blocks(candidates, ["key"], F.struct("doc_id", "line_no"), weight, block_weight)
+    return map_tiles(blocks, ["key"], partial(_later_of_close_pairs, max_edits=max_edits), "doc_id BIGINT, line_no INT")
 
 
 def dedup_lines(
@@ -120,7 +191,7 @@ def dedup_lines(
         raise ValueError("max_edits must be at least 0 and less than min_length.")
     placed = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
     firsts = store(_distinct_lines(placed, max_edits, min_length), "distinct-lines")
-    repeats = store(_near_repeats(placed, firsts, max_edits, block_weight), "near-repeats")
+    repeats = store(_near_repeats(placed, firsts, max_edits, min_length, block_weight), "near-repeats")
 
     kept, lines = unused_name(docs, "kept"), unused_name(docs, "lines")
     verdicts = firsts.selectExpr("doc_id", "line_no AS first", "NULL AS repeat")

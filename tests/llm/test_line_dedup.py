@@ -1,10 +1,12 @@
 import random
+from unittest import mock
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from doiweave.llm import line_dedup
 from doiweave.llm.edit_distance import parity_sketches, within_edits
 from doiweave.llm.line_dedup import dedup_lines
 from tests.llm.support import documents, made_up_text, words_of
@@ -65,6 +67,17 @@ def test_the_join_finds_what_brute_force_finds(spark, as_if_large, max_edits, bl
     assert bag(result) == bag(brute_force(given_rows, max_edits, 12))
 
 
+def test_lines_on_one_template_are_joined_again_without_loss(spark):
+    rng = random.Random(1)
+    fields = [made_up_text(rng, 5)[:12] for _ in range(60)]
+    lines = [f"Posted on the board by {edited(rng, rng.choice(fields), rng.randrange(4))}." for _ in range(150)]
+    given_rows = list(enumerate(lines + [edited(rng, rng.choice(lines), 2) for _ in range(30)]))
+    with mock.patch.object(line_dedup, "cut_into_blocks", wraps=line_dedup.cut_into_blocks) as layouts:
+        result = dedup_lines(documents(spark, given_rows), block_weight=10_000)
+    assert bag(result) == bag(brute_force(given_rows, 2, 20))
+    assert max(bag(layouts.call_args.args[0].where("active").select("key")).values()) < 80
+
+
 def test_odd_rows(spark):
     long_line, many_lines = made_up_text(random.Random(0), 12_000), "\n".join(map(str, range(20_000)))
     cases = [
