@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from doiweave.llm.arrays import cut_bytes, cut_lists, flat_bytes, list_offsets
+from doiweave.llm.arrays import cut_bytes, cut_lists, flat_bytes, list_offsets, offsets_of
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TOKEN_IDS = pa.list_(pa.int32())
@@ -27,8 +27,14 @@ _KINDS[list(string.punctuation.encode())] = _PUNCTUATION
 # The last two bytes of each white-space character beyond ASCII. Nothing is cut after them.
 _WIDE_BLANK_ENDS = [int.from_bytes(c.encode()[-2:], "big") for c in map(chr, range(128, 0x3001)) if c.isspace()]
 
+_CHAIN_PIECES = 256
 _MEMO_PIECES = 750_000
-_MEMO_PIECE_BYTES = 32
+_MEMO_BYTES = 48 << 20
+_SHORT_PIECE_BYTES = 16
+
+
+def _follows_wide_blank(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return np.isin(data.take(places - 2, mode="clip").astype(np.int32) << 8 | data[places - 1], _WIDE_BLANK_ENDS)
 
 
 def cut_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -38,9 +44,8 @@ def cut_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     before, after = kinds[:-1], kinds[1:]
     cuts = np.zeros(len(data) + 1, bool)
     cuts[1:-1] = ((after == _BLANK) & (before != _BLANK)) | ((after == _PUNCTUATION) & (before == _ALPHANUMERIC))
-    after_wide = np.flatnonzero(cuts[2:] & (data[1:] >= 0x80)) + 2
-    last_bytes = data[after_wide - 2].astype(np.int32) << 8 | data[after_wide - 1]
-    cuts[after_wide[np.isin(last_bytes, _WIDE_BLANK_ENDS)]] = False
+    after_wide = np.flatnonzero(cuts[1:] & (data >= 0x80)) + 1
+    cuts[after_wide[_follows_wide_blank(data, after_wide)]] = False
     cuts[offsets] = True
     bounds = np.flatnonzero(cuts)
     return cut_bytes(data, bounds), np.searchsorted(bounds, offsets)
@@ -51,8 +56,26 @@ def join_lists(lists: pa.Array, offsets: np.ndarray) -> pa.Array:
     return cut_lists(lists.flatten(), list_offsets(lists)[offsets])
 
 
+def encode_in_chains(pieces: pa.Array, encode: Callable[[pa.Array], pa.Array], token_bytes: np.ndarray) -> pa.Array:
+    """Encode pieces with a tokenizer that has a high cost per text.
+
+    A piece that starts with white space is chained to one that ends without, as the tokenizer will cut there again.
+    The lengths of the tokens then tell which belong to which piece.
+    """
+    data, offsets = flat_bytes(pieces)
+    inner = offsets[1:-1]
+    chained = (_KINDS[data[inner]] == _BLANK) & (_KINDS[data[inner - 1]] != _BLANK) & ~_follows_wide_blank(data, inner)
+    chained[::_CHAIN_PIECES] = False
+    ids = encode(cut_bytes(data, np.concatenate([[0], inner[~chained], offsets[-1:]]))).flatten()
+    return cut_lists(ids, np.searchsorted(offsets_of(token_bytes[ids]), offsets))
+
+
 class PieceEncoder:
-    """Encodes texts with a function for distinct pieces, and remembers a bounded number of the latest ones."""
+    """Encodes texts with a function for distinct pieces, and remembers their ids.
+
+    When its memory is full it keeps the short pieces of the latest batch and those that it met first, which tend to
+    be the common ones.
+    """
 
     def __init__(self, encode_pieces: Callable[[pa.Array], pa.Array]):
         self._encode_pieces = encode_pieces
@@ -71,10 +94,12 @@ class PieceEncoder:
         place[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
         new = np.flatnonzero(place < 0)
         place[new] = len(self._known) + np.arange(len(new))
-        pieces = pa.concat_arrays([self._known, distinct.take(new)])
-        ids = pa.concat_arrays([self._known_ids, self._encode_pieces(distinct.take(new))])
-
-        short = pc.binary_length(distinct).to_numpy() <= _MEMO_PIECE_BYTES
-        latest_first = np.concatenate([place[short], np.flatnonzero(wanted_as < 0)])[:_MEMO_PIECES]
-        self._known, self._known_ids = pieces.take(latest_first), ids.take(latest_first)
-        return ids.take(place)
+        self._known_ids = pa.concat_arrays([self._known_ids, self._encode_pieces(distinct.take(new))])
+        self._known = pa.concat_arrays([self._known, distinct.take(new)])
+        found = self._known_ids.take(place)
+
+        if len(self._known) > _MEMO_PIECES or self._known.nbytes + self._known_ids.nbytes > _MEMO_BYTES:
+            preferred = np.concatenate([place, np.flatnonzero(wanted_as < 0)])[: _MEMO_PIECES // 2]
+            short = preferred[pc.binary_length(self._known).to_numpy()[preferred] <= _SHORT_PIECE_BYTES]
+            self._known, self._known_ids = self._known.take(short), self._known_ids.take(short)
+        return found

@@ -6,8 +6,10 @@ which Spark commits last, belong to the corpus. A lost or repeated task therefor
 """
 
 import json
+import os
 import uuid
 from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import groupby
 from pathlib import Path
 
@@ -16,12 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from doiweave import filesystem
 from doiweave.llm.arrays import as_bytes, cut_bytes, cut_lists, list_offsets, portions, run_bounds, text_portions
 from doiweave.llm.bit_packing import TokenFile, TokenWriter, bits_for
 from doiweave.llm.frames import id_slice_bounds, per_worker, slice_number, store
-from doiweave.llm.pieces import BATCH_BYTES, TOKEN_IDS, PieceEncoder
+from doiweave.llm.pieces import BATCH_BYTES, TOKEN_IDS, PieceEncoder, encode_in_chains
 from doiweave.sources.large_files import locate
 
 FILE_TEXT_BYTES = 64 << 20
@@ -29,12 +32,15 @@ FILE_TEXT_BYTES = 64 << 20
 _IDS_PER_BATCH = 1 << 20
 _BYTES_PER_CALL = 1 << 17
 _FILES = "file_no INT, file STRING, n_docs BIGINT, n_tokens BIGINT"
-# The settings under which a tokenizer splits texts by the pattern that ``PieceEncoder`` relies on.
+# The settings that a tokenizer must have, and must not have, for a text to be encoded piece by piece.
 _PLAIN_SPLITTER = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
+_CONTEXT_SETTINGS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
 
 
 def _encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
     """A function from texts to lists of ids. The strings of special tokens are ordinary text."""
+    # A task has one core, and the library would start a thread for every core of the machine.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer, settings = Tokenizer.from_str(definition), json.loads(definition)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
@@ -46,12 +52,20 @@ def _encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
         encodings = (found for call in calls for found in tokenizer.encode_batch_fast(call, add_special_tokens=False))
         return pa.array([encoding.ids for encoding in encodings], TOKEN_IDS)
 
+    vocabulary = tokenizer.get_vocab()
     splits_plainly = (
         all((settings["pre_tokenizer"] or {}).get(name) == value for name, value in _PLAIN_SPLITTER.items())
         and not settings["normalizer"]
+        and not any(settings["model"].get(name) for name in _CONTEXT_SETTINGS)
+        and vocabulary.keys() >= set(ByteLevel.alphabet())
+        and settings["model"].get("type") == "BPE"
         and all(token["special"] for token in settings["added_tokens"])
     )
-    return PieceEncoder(encode).encode if splits_plainly else encode
+    if not splits_plainly:
+        return encode
+    token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+    return PieceEncoder(partial(encode_in_chains, encode=encode, token_bytes=token_bytes)).encode
 
 
 def _by_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
