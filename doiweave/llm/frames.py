@@ -14,18 +14,23 @@ from doiweave.session import overriding, shuffle_partitions
 
 Built = TypeVar("Built")
 
-_RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    # Nothing reads a stored step's shuffle files again, so they need not wait for a garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both the JVM and Python hold a few copies of a batch outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 _SAMPLED_IDS_PER_SLICE = 200
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:
-    """Write a step's result to shared scratch. Its shuffle files are released at once, as nothing reads them again."""
-    with overriding(rows.sparkSession, _RELEASE_SHUFFLE_FILES):
+    """Run a step, write its result to shared scratch, and read it back."""
+    with overriding(rows.sparkSession, _STEP_SETTINGS):
         return materialize(rows, label)
 
 
 def store_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
-    with overriding(rows.sparkSession, _RELEASE_SHUFFLE_FILES):
+    with overriding(rows.sparkSession, _STEP_SETTINGS):
         return materialize_counted(rows, label)
 
 
