@@ -1,12 +1,13 @@
 """Near-duplicate embeddings, found through an inverted multi-index and verified in double precision.
 
 Identical vectors are collapsed first. Every distinct vector lives in its nearest cell and visits the cells within
-reach that have a greater number, so a pair is examined in one place at most. Crowded cells are cut into tiles. A tile
-gives counts and a spanning forest, never its pairs.
+reach that have a greater number, so a pair is examined in one place at most. In a crowded cell, the vectors within
+half the threshold's angle of the cell's mean are all linked, and are only counted. The others are compared with all,
+in tiles that give counts and a spanning forest, never their pairs.
 """
 
 import math
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +16,9 @@ from pyspark.sql import functions as F
 
 from doiweave.graph.components import first_connected
 from doiweave.llm.arrays import cut_lists, list_offsets
-from doiweave.llm.frames import digest_of, smallest_linked, store
+from doiweave.llm.frames import digest_of, smallest_linked, store, store_counted
 from doiweave.llm.multi_index import MultiIndex, unit_rows
-from doiweave.llm.tiles import Tiles, cut_into_blocks, map_tiles
+from doiweave.llm.tiles import Tiles, cut_into_blocks, map_tiles, single_block
 from doiweave.operators.joins import lookup_join
 
 SAMPLE_ROWS = 20_000
@@ -27,6 +28,7 @@ _CELL_ROWS = 64
 _MAX_CODEBOOK_SIZE = 2_048
 _ROWS_IN_MEMORY = 1_024
 _CELL = ["label", "dimension", "cell"]
+_LINKS = "vec_id BIGINT, n_links BIGINT, reached BIGINT"
 _COMPARABLE = """vec_id IS NOT NULL AND label IS NOT NULL AND exists(embedding, x -> x != 0)
                  AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
 
@@ -52,7 +54,7 @@ def _fit_index(vectors: DataFrame, threshold: float, target_recall: float, sampl
 
 
 def _visits(vectors: DataFrame, index: MultiIndex) -> DataFrame:
-    """A row per vector and ``cell``; it is ``active`` in its own."""
+    """A row per vector and ``cell``; it is ``at_home`` in its own."""
 
     def cells_of(embeddings: pa.Array) -> pa.Array:
         rows, cells = index.visits(_unit_matrix(embeddings))
@@ -67,15 +69,44 @@ def _visits(vectors: DataFrame, index: MultiIndex) -> DataFrame:
 
     located = store(vectors.drop("digest").withColumn("cells", nearest_cells("embedding")), "cells")
     visits = located.selectExpr("*", "posexplode(cells) AS (visit_no, cell)")
-    return visits.withColumn("active", F.col("visit_no") == 0).drop("cells", "visit_no")
+    return visits.withColumn("at_home", F.col("visit_no") == 0).drop("cells", "visit_no")
+
+
+def _with_cores(visits: DataFrame, threshold: float) -> DataFrame:
+    """Make those visits ``active`` that lie outside their cell's core. Any two inside it reach the threshold."""
+
+    @F.arrow_udf("ARRAY<DOUBLE>")
+    def unit_vector(embeddings: pa.Array) -> pa.Array:
+        matrix, offsets = _unit_matrix(embeddings), list_offsets(embeddings)
+        return cut_lists(matrix[np.arange(matrix.shape[1]) < np.diff(offsets)[:, None]], offsets)
+
+    units = visits.withColumn("unit", unit_vector("embedding"))
+    sums = units.select(*_CELL, F.posexplode_outer("unit")).groupBy(*_CELL, "pos").agg(F.sum("col").alias("total"))
+    means = store(sums.groupBy(*_CELL).agg(F.expr("sort_array(collect_list((pos, total))).total AS mean")), "means")
+    along, squared = map("reduce(zip_with({}, mean, (x, y) -> x * y), 0D, (x, y) -> x + y)".format, ("unit", "mean"))
+    is_outside = F.expr(f"{along} <= {math.sqrt((1 + threshold) / 2) + 1e-9}D * sqrt({squared})")
+    return lookup_join(units, means, _CELL, keys_like=visits).withColumn("active", is_outside).drop("unit", "mean")
+
+
+def _links_within_cores(cores: DataFrame) -> DataFrame:
+    """What :func:`_linked_rows` would find in the cores: each pair of which one is at home."""
+    sizes = cores.groupBy(*_CELL).agg(
+        F.expr("sum(n_copies) AS n_all"),
+        F.expr("sum(IF(at_home, n_copies, 0)) AS n_home"),
+        F.expr("min(vec_id) AS reached"),
+    )
+    n_links = F.expr("IF(at_home, n_all - n_copies, n_home)")
+    return lookup_join(cores, store(sizes, "cores"), _CELL).where(n_links > 0).select("vec_id", n_links, "reached")
 
 
 def _linked_rows(tiles: Tiles, threshold: float) -> pa.RecordBatch:
     """For each row with a link in its tile, the rows that it links (copies counted) and a row that it reaches."""
     vectors, copies = _unit_matrix(tiles.rows["embedding"]), tiles.rows["n_copies"].to_numpy()
     n_links, reached = np.zeros(len(vectors), np.int64), np.arange(len(vectors))
+    at_home = np.asarray(tiles.rows["at_home"])
     for left, right in tiles:
-        close = (vectors[left] @ vectors[right].T >= threshold) & (left[:, None] < right)
+        close = vectors[left] @ vectors[right].T >= threshold
+        close &= (left[:, None] < right) & (at_home[left, None] | at_home[right])
         if close.any():
             n_links[left] += close @ copies[right]
             n_links[right] += copies[left] @ close
@@ -85,6 +116,19 @@ def _linked_rows(tiles: Tiles, threshold: float) -> pa.RecordBatch:
     return pa.record_batch({"vec_id": ids, "n_links": n_links, "reached": ids.take(reached)}).filter(n_links > 0)
 
 
+def _links(visits: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+    """``vec_id``, a share of its ``n_links`` and a vector that it has ``reached``, once per core or tile."""
+    crowded, n_crowded = store_counted(visits.groupBy(*_CELL).count().where(F.col("count") > block_rows), "crowded")
+    laid_out, counted = single_block(lookup_join(visits, crowded, _CELL, "left_anti")), []
+    laid_out = laid_out.withColumn("active", F.col("at_home"))
+    if n_crowded:
+        cored = store(_with_cores(lookup_join(visits, crowded, _CELL, "left_semi"), threshold), "crowded-visits")
+        laid_out = laid_out.unionByName(cut_into_blocks(cored, _CELL, F.col("vec_id"), F.lit(1), block_rows))
+        counted.append(_links_within_cores(cored.where("NOT active")))
+    verified = map_tiles(laid_out, _CELL, partial(_linked_rows, threshold=threshold), _LINKS)
+    return reduce(DataFrame.union, counted, verified)
+
+
 def near_duplicate_vectors(
     embeddings: DataFrame,
     threshold: float = 0.98,
@@ -108,9 +152,7 @@ def near_duplicate_vectors(
     vectors = store(collapsed.withColumn("dimension", F.array_size("embedding")), "distinct-vectors")
 
     visits = _visits(vectors, _fit_index(vectors, threshold, target_recall, sample_rows))
-    blocks = cut_into_blocks(visits, _CELL, F.col("vec_id"), F.lit(1), block_rows)
-    verify = partial(_linked_rows, threshold=threshold)
-    found = store(map_tiles(blocks, _CELL, verify, "vec_id BIGINT, n_links BIGINT, reached BIGINT"), "vector-links")
+    found = store(_links(visits, threshold, block_rows), "vector-links")
 
     components = smallest_linked(found.selectExpr("vec_id AS src", "reached AS dst")).toDF("vec_id", "component_id")
     linked = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links")).join(components, "vec_id")

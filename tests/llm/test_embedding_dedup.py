@@ -1,10 +1,12 @@
 import math
 from dataclasses import replace
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from doiweave.llm import embedding_dedup
 from doiweave.llm.embedding_dedup import near_duplicate_vectors
 from doiweave.llm.multi_index import MultiIndex, unit_rows
 from tests.llm.support import smallest_reachable
@@ -42,7 +44,8 @@ def test_links_and_groups_are_those_of_brute_force(spark, as_if_large):
     vectors = unit_rows(rng.standard_normal((300, 24)))[family] + 0.028 * rng.standard_normal((1200, 24))
     vectors[1100:] = vectors[:100]
     labels = rng.integers(2, size=1200)
-    close = (unit_rows(vectors) @ unit_rows(vectors).T >= 0.98) & (labels[:, None] == labels) & ~np.eye(1200, dtype=bool)
+    close = (unit_rows(vectors) @ unit_rows(vectors).T >= 0.98) & (labels[:, None] == labels)
+    np.fill_diagonal(close, False)
     smallest = smallest_reachable(range(1200), np.argwhere(close).tolist())
     table = embeddings(spark, list(zip(range(1200), vectors.tolist(), labels.tolist())))
 
@@ -53,6 +56,16 @@ def test_links_and_groups_are_those_of_brute_force(spark, as_if_large):
     assert sum(first == smallest[n] for n, _, first, _ in found) >= 0.99 * len(found)
 
 
+def test_a_tight_group_is_counted_without_being_compared(spark):
+    rng = np.random.default_rng(3)
+    vectors = np.concatenate([1 + 0.001 * rng.standard_normal((1000, 24)), rng.standard_normal((2000, 24))])
+    table = embeddings(spark, [(n, vector, 1) for n, vector in enumerate(vectors.tolist())])
+    with mock.patch.object(embedding_dedup, "map_tiles", wraps=embedding_dedup.map_tiles) as comparisons:
+        found = sorted(rows(near_duplicate_vectors(table, block_rows=500)))
+    assert found == [(n, 999, 0, n == 0) for n in range(1000)] + [(n, 0, n, True) for n in range(1000, 3000)]
+    assert comparisons.call_args.args[0].where("active AND vec_id < 1000").isEmpty()
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     alone = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]
