@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from doiweave.graph.components import first_connected
 from doiweave.llm.arrays import cut_lists, list_offsets
-from doiweave.llm.frames import digest_of, smallest_linked, store, store_counted
+from doiweave.llm.frames import bounded_sample, digest_of, smallest_linked, store, store_counted
 from doiweave.llm.multi_index import MultiIndex, unit_rows
 from doiweave.llm.tiles import Tiles, cut_into_blocks, map_tiles, single_block
 from doiweave.operators.joins import lookup_join
@@ -46,9 +46,7 @@ def _fit_index(vectors: DataFrame, threshold: float, target_recall: float, sampl
     sizes = vectors.groupBy("label", "dimension").count()
     n_rows, peers = sizes.selectExpr("sum(count)", "sum(double(count) * count) / sum(count)").first()
     codebook_size = min(math.ceil(math.sqrt((peers or 1) / _CELL_ROWS)), _MAX_CODEBOOK_SIZE)
-    # Thinning first spares the last task from merging a full sample from every other.
-    lots = vectors.selectExpr("shiftrightunsigned(digest.high, 11) / pow(2, 53) AS lot", "embedding")
-    sample = lots.where(F.col("lot") < 2 * sample_rows / (n_rows or 1)).orderBy("lot").limit(sample_rows).toArrow()
+    sample = bounded_sample(vectors, n_rows or 0, F.col("digest.high"), sample_rows).select("embedding").toArrow()
     points = _unit_matrix(sample["embedding"].combine_chunks()) if len(sample) else np.eye(2)
     return MultiIndex.fit(points, codebook_size, threshold, target_recall)
 

@@ -1,6 +1,5 @@
 """DataFrame helpers that the operators share."""
 
-import math
 from collections.abc import Callable
 from typing import Any, TypeVar
 
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from doiweave.graph.components import component_labels
 from doiweave.operators.joins import lookup_join
 from doiweave.scratch import materialize, materialize_counted
-from doiweave.session import overriding, shuffle_partitions
+from doiweave.session import overriding
 
 Built = TypeVar("Built")
 
@@ -73,30 +72,8 @@ def smallest_linked(links: DataFrame) -> DataFrame:
     return lookup_join(labels, store(smallest, "components"), "label").drop("label")
 
 
-def id_slice_bounds(docs: DataFrame, slice_bytes: int) -> list[int]:
-    """Ascending ``doc_id`` values that cut documents into ranges with about ``slice_bytes`` of text at most.
-
-    Each is the last id of its range. There is a range per shuffle partition at least. They come from a sample that
-    is weighted by size, so ranges of long and of short documents weigh the same.
-    """
-    sizes = docs.where("doc_id IS NOT NULL").selectExpr("doc_id", "coalesce(octet_length(text), 0) + 16 AS size")
-    total, last_id = sizes.agg(F.sum("size"), F.max("doc_id")).first()
-    if total is None:
-        return []
-    n_slices = max(shuffle_partitions(docs.sparkSession), math.ceil(total / slice_bytes))
-    draws = F.floor(F.col("size") * (n_slices * _SAMPLED_IDS_PER_SLICE / total) + F.rand(0)).cast("int")
-    sample = sizes.withColumn("draws", draws).select(F.explode(F.array_repeat("doc_id", "draws")).alias("doc_id"))
-    shares = ", ".join(f"{n / n_slices}D" for n in range(1, n_slices + 1))
-    quantiles = sample.agg(F.expr(f"percentile_approx(doc_id, array({shares}), {20 * n_slices})")).first()[0]
-    return sorted({*(quantiles or [])[:-1], last_id})
-
-
-def slice_number(doc_id: str, bounds: list[int]) -> Column:
-    """The number of ``bounds`` below an id, by binary search."""
-    depth = len(bounds).bit_length()
-    ascending = F.expr(f"CAST(array({', '.join(f'{bound}L' for bound in bounds)}) AS ARRAY<BIGINT>)")
-    return F.aggregate(
-        F.lit([1 << bit for bit in range(depth, -1, -1)]),
-        F.lit(0),
-        lambda below, step: F.when(F.get(ascending, below + step - 1) < F.col(doc_id), below + step).otherwise(below),
-    )
+def bounded_sample(rows: DataFrame, n_rows: int, lot: Column, limit: int) -> DataFrame:
+    """At most ``limit`` of ``n_rows`` rows, picked and ordered by a 64-bit hash."""
+    share = F.shiftrightunsigned(lot, 11) / 2.0**53
+    # Thinning first spares the last task from merging a full sample from every other.
+    return rows.where(share < 2 * limit / max(n_rows, 1)).orderBy(share).limit(limit)

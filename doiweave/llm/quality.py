@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doiweave.llm.arrays import GOLDEN, mix, text_portions
-from doiweave.llm.frames import store
+from doiweave.llm.frames import bounded_sample, store, store_counted
 from doiweave.llm.words import Words
 from doiweave.operators.ordered_groups import ranked
 
@@ -107,7 +107,7 @@ def resample(
     """
     known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id")
     lot = F.xxhash64(F.lit(seed), "doc_id")
-    sample = known.agg((F.min("quality") > 0).alias("good")).orderBy(lot, "doc_id").limit(max_labels)
+    sample = bounded_sample(*store_counted(known.agg((F.min("quality") > 0).alias("good")), "labels"), lot, max_labels)
     examples = F.broadcast(store(sample.withColumn("held_out", lot % 2 == 0), "label-sample"))
 
     texts = docs.select("doc_id", "text")

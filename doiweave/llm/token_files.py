@@ -6,6 +6,7 @@ which Spark commits last, belong to the corpus. A lost or repeated task therefor
 """
 
 import json
+import math
 import os
 import uuid
 from collections.abc import Callable, Iterator
@@ -21,10 +22,11 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from doiweave import filesystem
-from doiweave.llm.arrays import as_bytes, cut_bytes, cut_lists, list_offsets, portions, run_bounds, text_portions
+from doiweave.llm.arrays import as_bytes, cut_bytes, cut_lists, list_offsets, portions, text_portions
 from doiweave.llm.bit_packing import TokenFile, TokenWriter, bits_for
-from doiweave.llm.frames import id_slice_bounds, per_worker, slice_number, store
+from doiweave.llm.frames import per_worker, store
 from doiweave.llm.pieces import BATCH_BYTES, TOKEN_IDS, PieceEncoder, encode_in_chains
+from doiweave.session import shuffle_partitions
 from doiweave.sources.large_files import locate
 
 FILE_TEXT_BYTES = 64 << 20
@@ -68,18 +70,6 @@ def _encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
     return PieceEncoder(partial(encode_in_chains, encode=encode, token_bytes=token_bytes)).encode
 
 
-def _by_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
-    """Group sorted rows by ``file_no``, in batches of bounded size."""
-
-    def cut() -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            bounds = run_bounds(batch["file_no"].to_numpy())
-            for rows in (batch[start:end] for start, end in zip(bounds, bounds[1:])):
-                yield from (rows[some] for some in text_portions(rows["text"], BATCH_BYTES))
-
-    return groupby(cut(), lambda rows: rows["file_no"][0].as_py())
-
-
 def write_token_files(
     docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = 0, file_text_bytes: int = FILE_TEXT_BYTES
 ) -> None:
@@ -98,12 +88,12 @@ def write_token_files(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = locate(location)
-        for file_no, parts in _by_file(batches):
+        for file_no, parts in groupby(filter(len, batches), lambda batch: batch["file_no"][0].as_py()):
             storage.create_dir(root)
             name = f"tokens-{file_no:06d}-{uuid.uuid4().hex}.bin"
             with storage.open_output_stream(f"{root}/{name}") as sink:
                 writer = TokenWriter(sink, width)
-                for rows in parts:
+                for rows in (batch[some] for batch in parts for some in text_portions(batch["text"], BATCH_BYTES)):
                     ids = encoder()(rows["text"])
                     offsets = list_offsets(ids)
                     ended = np.insert(ids.flatten().to_numpy(), offsets[1:], end_id)
@@ -113,9 +103,10 @@ def write_token_files(
             yield pa.record_batch({"file_no": number, "file": [name], "n_docs": [n_docs], "n_tokens": [n_tokens]})
 
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
-    bounds = id_slice_bounds(texts, file_text_bytes)
-    ranges = texts.withColumn("file_no", slice_number("doc_id", bounds)).repartitionById(len(bounds) or 1, "file_no")
-    files = store(ranges.sortWithinPartitions("doc_id", "text").mapInArrow(write, _FILES), "token-files")
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_files = max(shuffle_partitions(spark), math.ceil(n_bytes / file_text_bytes))
+    ranges = texts.repartitionByRange(n_files, "doc_id").sortWithinPartitions("doc_id", "text")
+    files = store(ranges.withColumn("file_no", F.spark_partition_id()).mapInArrow(write, _FILES), "token-files")
     # This window sees one row per file.
     start = F.sum("n_tokens").over(Window.orderBy("file_no")) - F.col("n_tokens")
     files.withColumn("start", start).write.parquet(f"{folder}/manifest")
