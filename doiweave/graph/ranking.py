@@ -11,17 +11,26 @@ from doiweave.scratch import checkpoint, materialize, materialize_counted
 # Unscaled hub scores grow at most by the number of edges per iteration, so this many cannot overflow.
 _HITS_ITERATIONS_PER_CHECKPOINT = 5
 
+_AMOUNTS = ("total", "pending")
+# Amounts move on well below the floor. Otherwise those just under it would keep pushing one another over.
+_HEADROOM = 16
 
-def accumulate_walks(routes: Routes, start: DataFrame, floor: float, steps_per_checkpoint: int) -> DataFrame:
+
+def accumulate_walks(
+    routes: Routes, start: DataFrame, floor: float, steps_per_checkpoint: int, decay: float = 0.0
+) -> DataFrame:
     """Let amounts flow along the edges, and return the ``total`` that starts at or passes through each vertex.
 
     ``start`` has ``vertex`` and its initial ``amount``. The routes need loops, and a ``share`` on every other edge
-    by which it multiplies an amount. A vertex holds back what it received until that exceeds ``floor``. Between
-    checkpoints only the vertices that the flow touches hold state, so the late steps are almost free.
+    by which it multiplies an amount. The flow ends when no vertex holds back more than ``floor``. Between
+    checkpoints only the vertices that the flow touches hold state, so the late steps shuffle little.
+
+    What circles in a cycle fades slowly, by the factor ``decay`` per step at worst. Any point on the line through two
+    states is a state of the same flow, so each checkpoint jumps along that line to where the least is held back.
     """
 
     def with_activity(state: DataFrame) -> DataFrame:
-        return state.withColumn("active", F.expr(f"pending > {floor}D"))
+        return state.withColumn("active", F.expr(f"abs(pending) > {floor / _HEADROOM}D"))
 
     def step(delivered: DataFrame) -> DataFrame:
         total = "sum(IF(src = dst, total, pending * share)) AS total"
@@ -30,12 +39,23 @@ def accumulate_walks(routes: Routes, start: DataFrame, floor: float, steps_per_c
 
     state = with_activity(start.selectExpr("vertex", "amount AS total", "amount AS pending"))
     while True:
-        advanced = routes.advance(state.where("active"), step, steps_per_checkpoint)
-        merged = advanced.union(state.where("NOT active")).groupBy("vertex")
-        state = with_activity(merged.agg(F.sum("total").alias("total"), F.sum("pending").alias("pending")))
-        state, seen = checkpoint(state, n_active=F.count_if("active"))
-        if not seen["n_active"]:
+        advanced = routes.advance(state.where("active"), step, steps_per_checkpoint).withColumn("is_new", F.lit(True))
+        merged = advanced.union(state.withColumn("is_new", F.lit(False))).groupBy("vertex").agg(
+            *(F.expr(f"sum(IF(is_new OR NOT active, {name}, 0)) AS {name}") for name in _AMOUNTS),
+            *(F.expr(f"sum(IF(is_new, {name}, IF(active, -{name}, 0))) AS {name}_change") for name in _AMOUNTS),
+        )
+        state, seen = checkpoint(
+            merged,
+            n_unsettled=F.count_if(F.abs("pending") > floor),
+            along=F.expr("sum(pending * pending_change)"),
+            squared=F.expr("sum(pending_change * pending_change)"),
+        )
+        if not seen["n_unsettled"]:
             return state.select("vertex", "total")
+        if decay and seen["along"] < 0:
+            jump = min(-seen["along"] / seen["squared"], 1 / (decay**-steps_per_checkpoint - 1))
+            state = state.withColumns({name: F.expr(f"{name} + {jump}D * {name}_change") for name in _AMOUNTS})
+        state = with_activity(state.select("vertex", *_AMOUNTS))
 
 
 def _with_shares(edges: DataFrame, degrees: DataFrame, damping: float) -> DataFrame:
@@ -48,13 +68,13 @@ def pagerank(graph: DoiGraph, damping: float = 0.85, tolerance: float = 0.001) -
     """``doi`` and ``score`` of each DOI on an edge, each score within the relative ``tolerance`` of the exact one.
 
     PageRank is proportional to the damped flow through a vertex when every vertex starts with 1. If no vertex
-    holds back more than ``e``, all that is still to come is at most ``e`` times that same flow, which proves the
-    accuracy for every single score.
+    holds back more than ``e`` either way, all that is still to come is at most ``e`` times that same flow, which
+    proves the accuracy for every single score.
     """
     degrees = materialize(vertex_degrees(graph.edges), "degrees")
     edges, start = _with_shares(graph.edges, degrees, damping), degrees.selectExpr("vertex", "1D AS amount")
     with routes_along(edges, graph.n_edges, loops_at=degrees, keys_like=graph.edges) as routes:
-        flow = accumulate_walks(routes, start, floor=tolerance / (1 + tolerance), steps_per_checkpoint=8)
+        flow = accumulate_walks(routes, start, tolerance / (2 + tolerance), steps_per_checkpoint=8, decay=damping)
         overall = flow.agg(F.sum("total")).first()[0]
     return graph.with_doi(flow.select("vertex", (F.col("total") / overall).alias("score")))
 
