@@ -30,7 +30,8 @@ def _reassign(assigned: DataFrame, n_topics: int, keys_like: DataFrame) -> DataF
     scores = ", ".join(f"sum(bigint(1e6 * {likelihood}))" for likelihood in likelihoods)
     looked_up = lookup_join(occurrences, model, "word", keys_like=keys_like).withColumn("background", background)
     scored = looked_up.groupBy("words").agg(F.expr(f"array({scores}) AS scores"))
-    return materialize(scored.selectExpr("words", "int(array_position(scores, array_max(scores))) - 1 AS topic"), "topics")
+    best = scored.selectExpr("words", "int(array_position(scores, array_max(scores))) - 1 AS topic")
+    return materialize(best, "topics")
 
 
 def title_topics(titles: DataFrame, n_topics: int = 30, iterations: int = 8) -> DataFrame:

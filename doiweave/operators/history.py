@@ -52,15 +52,16 @@ def _last_claims(claims: DataFrame) -> DataFrame:
     level = F.explode(F.expr("sequence(0, length(bin(n_instants)) - 1)"))
 
     ends = instants.selectExpr("br_id", "since AS until", "number AS end")
-    spans = lookup_join(lookup_join(claims, instants, ["br_id", "since"]), ends, ["br_id", "until"], "left", keys_like=claims)
+    started = lookup_join(claims, instants, ["br_id", "since"])
+    spans = lookup_join(started, ends, ["br_id", "until"], "left", keys_like=claims)
     outermost = spans.withColumn("level", level).selectExpr(
         "*", "shiftright(number - 1, level) + 1 AS first", "shiftright(coalesce(end, n_instants), level) - 1 AS last"
     )
     blocks = outermost.where("first <= last").withColumn("block", F.explode(F.array("first", "last")))
-    winners = materialize(blocks.groupBy("br_id", "level", "block").agg(F.expr("max(struct(ord, doi)) AS claim")), "blocks")
+    winners = blocks.groupBy("br_id", "level", "block").agg(F.expr("max(struct(ord, doi)) AS claim"))
 
     probes = instants.withColumn("level", level).withColumn("block", F.expr("shiftright(number, level)"))
-    found = lookup_join(probes, winners, ["br_id", "level", "block"], "left")
+    found = lookup_join(probes, materialize(winners, "blocks"), ["br_id", "level", "block"], "left")
     return found.groupBy("br_id", "since").agg(F.expr("coalesce(max(claim).doi, '') AS doi"))
 
 
@@ -81,7 +82,8 @@ def link_periods(corpus: Corpus) -> DataFrame:
     for end in ENDS:
         of_end = resources.toDF(*(f"{end}_{column}" for column in resources.columns))
         overlap = {"since": F.greatest("since", f"{end}_since"), "until": F.least("until", f"{end}_until")}
-        links = expanding_join(links, of_end, f"{end}_br_id", keys_like=stored).withColumns(overlap).where("since < until")
+        links = expanding_join(links, of_end, f"{end}_br_id", keys_like=stored)
+        links = links.withColumns(overlap).where("since < until")
 
     events = links.selectExpr(*_PAIR, "stack(2, since, 1, until, -1) AS (since, change)").where(f"since < {_OPEN}")
     changes = events.groupBy(*_PAIR, "since").agg(F.sum("change").alias("change"))

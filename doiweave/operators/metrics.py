@@ -116,7 +116,7 @@ def registrant_flows(edges: DataFrame) -> DataFrame:
 
 
 def field_normalised_impact(citations: DataFrame, topics: DataFrame) -> DataFrame:
-    """Compare each citing or cited work with the works of its age and of its topic in ``topics`` (``br_id``, ``topic``).
+    """Compare each citing or cited work with the works of its age and of its ``topic`` in ``topics``.
 
     ``cohort`` is the month in which the work's own references were first recorded, ``expected_citers`` the mean
     ``n_citers`` of its topic and cohort, and ``impact`` their ratio. It is null for a work without a topic or a
@@ -170,7 +170,8 @@ def annual_report(corpus: Corpus, date_rows: DataFrame) -> DataFrame:
         F.expr("min(IF(reaches_half, age, NULL)) AS half_life"),
     )
     two_years_before = Window.partitionBy("registrant").orderBy("year").rangeBetween(-2, -1)
-    return totals.withColumn("n_recent_works", F.coalesce(F.sum("n_works").over(two_years_before), F.lit(0))).selectExpr(
+    n_recent_works = F.coalesce(F.sum("n_works").over(two_years_before), F.lit(0))
+    return totals.withColumn("n_recent_works", n_recent_works).selectExpr(
         "registrant",
         "year",
         "n_works",

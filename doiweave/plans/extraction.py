@@ -53,7 +53,8 @@ def stored_members(spark: SparkSession, folder: str) -> DataFrame | None:
     store = BatchStore(spark, f"{folder}/{MEMBERS_FOLDER}")
     if not store.next_batch_no:
         return None
-    return lookup_join(store.read(_MEMBERS), store.read(_UNPACKED), ["archive_path", BATCH_NO], "left_semi").drop(BATCH_NO)
+    current = lookup_join(store.read(_MEMBERS), store.read(_UNPACKED), ["archive_path", BATCH_NO], "left_semi")
+    return current.drop(BATCH_NO)
 
 
 def extract_id_doi_map(spark: SparkSession, id_files: Files, output_dir: str, *, strict: bool = False) -> int:

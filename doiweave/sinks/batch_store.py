@@ -169,7 +169,7 @@ class BatchStore:
 
         rows = self._merge(table, self._scan(table, folders)) if table.keys else self._scan(table, folders)
         bits = min((math.ceil(sum(map(sizes.get, folders)) / bucket_bytes) - 1).bit_length(), _MAX_BUCKET_BITS)
-        buckets = {name: _bucket(column, math.ceil(bits / len(table.buckets))) for column, name in table.buckets.items()}
+        buckets = {name: _bucket(key, math.ceil(bits / len(table.buckets))) for key, name in table.buckets.items()}
         merged = f"{_span(folders[0])[0]}-{_span(folders[-1])[1]}"
         write_table(rows.withColumns(buckets).hint("rebalance", *buckets), self._path(table), merged, list(buckets))
 

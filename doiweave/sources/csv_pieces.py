@@ -73,7 +73,8 @@ def note_range(file_path: str, length: int, start: int, size: int) -> Iterator[d
         record = _RECORD.match(text)
         first_ends.append(record and start + record.end() - len(lead_in))
         next_states.append(_state_after(text))
-    notes = {"is_utf8": _is_utf8(data[first if start else 0 : last]), "first_ends": first_ends, "next_states": next_states}
+    is_utf8 = _is_utf8(data[first if start else 0 : last])
+    notes = {"is_utf8": is_utf8, "first_ends": first_ends, "next_states": next_states}
     yield {"file_path": file_path, "length": length, "start": start, **notes}
 
 
@@ -103,7 +104,9 @@ def plan_cuts(file_path: str, length: int, ranges: list[dict]) -> Iterator[dict]
             yield {"file_path": file_path, PIECE_NO: piece_no, "header": header, "start": start, "stop": stop}
 
 
-def read_piece(file_path: str, piece_no: int, read_fault: str | None, header: bytes, start: int, stop: int) -> list[dict]:
+def read_piece(
+    file_path: str, piece_no: int, read_fault: str | None, header: bytes, start: int, stop: int
+) -> list[dict]:
     content = b"" if read_fault else (header if start else b"") + read_range(file_path, start, stop)
     return [{"file_path": file_path, PIECE_NO: piece_no, "read_fault": read_fault, "content": content}]
 

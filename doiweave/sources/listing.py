@@ -46,7 +46,8 @@ def _list(path: str) -> Iterator[dict]:
 
 
 def _children(entries: DataFrame) -> DataFrame:
-    return flat_map_files(spread_by_bytes(entries.where("is_folder").select("file_path"), 0, "file_path"), _list, _ENTRY)
+    folders = entries.where("is_folder").select("file_path")
+    return flat_map_files(spread_by_bytes(folders, 0, "file_path"), _list, _ENTRY)
 
 
 def list_files(spark: SparkSession, pattern: str, *, recursive: bool = False, allow_empty: bool = False) -> DataFrame:

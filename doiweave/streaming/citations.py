@@ -30,7 +30,9 @@ DAILY_COVERAGE = StoredTable(
     keys=("day",),
 )
 ALERTS = StoredTable("alerts", "citing_br_id STRING, cited_br_id STRING")
-WEEKLY_CITERS = StoredTable("new-weekly-citers", "cited_br_id STRING, week_start DATE, n_citers BIGINT")
+WEEKLY_CITERS = StoredTable(
+    "new-weekly-citers", "cited_br_id STRING, week_start DATE, n_citers BIGINT", searched_by=("cited_br_id",)
+)
 TREND_FLAGS = StoredTable("trend-flags", f"{WEEKLY_CITERS.schema}, n_previous BIGINT", ("cited_br_id", "week_start"))
 
 
