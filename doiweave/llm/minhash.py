@@ -21,14 +21,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doiweave.llm.arrays import GOLDEN, cut_bytes, mix, offsets_of, ranges, run_bounds, run_sums, text_portions
 from doiweave.llm.frames import smallest_linked, store, store_counted
 from doiweave.llm.tiles import Tiles, assign_blocks, map_tiles, single_block
 from doiweave.llm.words import Words, window_hashes
-from doiweave.operators.joins import lookup_join
+from doiweave.operators.joins import lookup_join, with_key_totals
 
 # A block holds about this many shingles, each document counting some more for the pairs that it makes.
 BLOCK_WEIGHT = 500_000
@@ -122,7 +122,7 @@ class _ShingleSets:
 
     def __init__(self, texts: pa.Array, similarity: Similarity):
         words, first_words, widths, owners = _shingles(texts, similarity.shingle_words)
-        numbered = words.phrases(first_words, widths).dictionary_encode()
+        numbered = words.single_spaced().phrases(first_words, widths).dictionary_encode()
         self._members, self._offsets = _as_sets(np.array(numbered.indices), owners, len(texts))
         self._sizes = np.diff(self._offsets)
         self._marks = np.zeros(len(numbered.dictionary), bool)
@@ -165,12 +165,12 @@ def _spanning_links(tiles: Tiles, similarity: Similarity) -> pa.RecordBatch:
     return pa.record_batch({"src": np.concatenate(sources), "dst": np.concatenate(targets)})
 
 
-def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _sketch_of(text: str, similarity: Similarity) -> Column:
     @F.arrow_udf(_SKETCH)
     def minhash_sketch(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([_sketch(texts[some], similarity) for some in text_portions(texts, 1 << 19)])
 
-    return docs.select("doc_id", minhash_sketch("text").alias("sketch")).select("doc_id", "sketch.*")
+    return minhash_sketch(text).alias("sketch")
 
 
 def _group_members(distinct: DataFrame, similarity: Similarity) -> DataFrame:
@@ -179,9 +179,8 @@ def _group_members(distinct: DataFrame, similarity: Similarity) -> DataFrame:
     bucket = F.expr(f"xxhash64(band, substring(signature, band * {2 * width} + 1, {2 * width})) AS bucket")
     banded = distinct.selectExpr("*", f"explode(sequence(0, {n_bands - 1})) AS band")
     banded = banded.select(bucket, "band", "doc_id", "n_shingles")
-    buckets = banded.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
-    shared = store(buckets.where("leader < last").drop("last"), "shared-buckets")
-    members = lookup_join(banded, shared, "bucket").groupBy("leader", "doc_id", "n_shingles")
+    buckets = with_key_totals(banded, "bucket", leader=F.min("doc_id"), last=F.max("doc_id"))
+    members = buckets.where("leader < last").groupBy("leader", "doc_id", "n_shingles")
     return members.agg(F.expr("bit_or(shiftleft(1L, band % 64)) AS bands"))
 
 
@@ -222,9 +221,9 @@ def _parts_around_leaders(members: DataFrame, large: DataFrame) -> DataFrame:
 def _components(docs: DataFrame, distinct: DataFrame, similarity: Similarity, block_weight: int) -> DataFrame:
     """The ``component_id`` of each distinct set's ``doc_id`` that is linked to another."""
     members = store(_group_members(distinct, similarity), "group-members")
-    fetched = docs.join(distinct.join(members, "doc_id", "left_semi"), "doc_id").groupBy("doc_id")
-    details = F.min(F.struct("text", "signature")).alias("details")
-    candidates = store(fetched.agg(details).select("doc_id", "details.*"), "candidates")
+    # Signing the few candidates again is cheaper than joining the signatures of all.
+    fetched = docs.join(members, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("text").alias("text"))
+    candidates = store(fetched.withColumn("signature", _sketch_of("text", similarity)["signature"]), "candidates")
 
     def connected(blocks: DataFrame, *keys: str) -> DataFrame:
         verify = partial(_spanning_links, similarity=similarity)
@@ -258,7 +257,7 @@ def near_duplicates(
     ignored, and an empty table gives an empty one.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    sketches = store(_sketches(texts, similarity), "sketches")
+    sketches = store(texts.select("doc_id", _sketch_of("text", similarity)).select("doc_id", "sketch.*"), "sketches")
     copies = sketches.where(_LINKABLE).groupBy(*_SET, "n_shingles", "signature")
     distinct = store(copies.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_copies")), "distinct-sets")
 
