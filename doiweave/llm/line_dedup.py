@@ -23,7 +23,7 @@ from doiweave.llm.edit_distance import parity_sketches, within_edits
 from doiweave.llm.frames import digest_of, store, store_counted, unused_name
 from doiweave.llm.tiles import Tiles, cut_into_blocks, map_tiles
 from doiweave.llm.words import has_words
-from doiweave.operators.joins import lookup_join
+from doiweave.operators.joins import lookup_join, with_key_totals
 from doiweave.operators.keyed import union_all
 
 # A block holds about this many characters, each line counting the second number more for the pairs that it makes.
@@ -84,8 +84,8 @@ def _shared_keys(lines: DataFrame, max_edits: int) -> DataFrame:
     """A row per line and ``key`` that it has in common with another. It is ``active`` under its own segments."""
     entries = lines.selectExpr("doc_id", "line_no", "length", "posexplode(keys) AS (key_no, key)")
     entries = entries.withColumn("active", F.col("key_no") <= max_edits).drop("key_no")
-    shared = entries.groupBy("key").agg(F.expr("count(*) > 1 AND bool_or(active) AS shared")).where("shared")
-    return lookup_join(entries, store(shared.select("key"), "shared-keys"), "key", "left_semi")
+    counted = with_key_totals(entries, "key", n_lines=F.count("*"), is_indexed=F.bool_or("active"))
+    return counted.where("n_lines > 1 AND is_indexed").select(*entries.columns)
 
 
 def _later_of_close_pairs(tiles: Tiles, max_edits: int) -> pa.RecordBatch:
