@@ -30,6 +30,7 @@ from doiweave.session import shuffle_partitions
 # There is a bucket for every so many bytes of input text.
 BUCKET_BYTES = 2 << 20
 
+_BUCKETS_PER_TASK = 16
 _CORE_WORDS = 4
 _BATCH_BYTES = 4 << 20
 _SAMPLE_FRACTION = 0.01
@@ -178,5 +179,6 @@ def repeated_spans(docs: DataFrame, window: int, bucket_bytes: int = BUCKET_BYTE
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
     partitioning = Partitioning.of(texts, window, bucket_bytes)
     parcels = texts.mapInArrow(partitioning.parcels, "bucket BIGINT, places BINARY, strings BINARY")
-    by_bucket = parcels.repartition("bucket").sortWithinPartitions("bucket")
+    n_tasks = max(shuffle_partitions(docs.sparkSession), math.ceil(partitioning.n_buckets / _BUCKETS_PER_TASK))
+    by_bucket = parcels.repartitionById(n_tasks, F.col("bucket").cast("int")).sortWithinPartitions("bucket")
     return by_bucket.mapInArrow(count_buckets, "doc_id BIGINT, start INT, end INT")
