@@ -54,6 +54,25 @@ def _as_filter(hashes: np.ndarray) -> np.ndarray:
     return flags
 
 
+def _representatives(words: Words, hashes: np.ndarray, first_words: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    """For each run of single-spaced words, the number of one run that stands for all with the same text.
+
+    The runs are sorted by hash, and each is compared with the first of its hash. Those that differ go round again.
+    """
+    keys = window_hashes(hashes, first_words, n_words)
+    sizes = words.ends[first_words + n_words - 1] - words.starts[first_words]
+    chosen, pending = np.arange(len(keys)), np.argsort(keys)
+    while len(pending):
+        bounds = run_bounds(keys[pending])
+        firsts = np.repeat(pending[bounds[:-1]], np.diff(bounds) - 1)
+        pending, equal = np.delete(pending, bounds[:-1]), np.empty(len(firsts), bool)
+        for some in portions(sizes[pending], _BATCH_BYTES):
+            texts = (words.phrases(first_words[runs[some]], n_words[runs[some]]) for runs in (pending, firsts))
+            equal[some] = np.asarray(pc.equal(*texts))
+        chosen[pending[equal]], pending = firsts[equal], pending[~equal]
+    return chosen
+
+
 @dataclass(frozen=True)
 class Partitioning:
     """How windows are dealt to buckets. It depends on a window's words alone, and is the same in every task."""
@@ -82,8 +101,8 @@ class Partitioning:
         cores = frequent.orderBy(F.desc("n")).limit(_MAX_FREQUENT_CORES).toArrow()["core"].to_numpy()
         return cls(window, n_buckets, per_worker(spark, cores, _as_filter))
 
-    def _minimisers(self, words: Words, windows: np.ndarray) -> np.ndarray:
-        hashes, core, frequent = words.hashes(), min(self.window, _CORE_WORDS), self.frequent()
+    def _minimisers(self, hashes: np.ndarray, windows: np.ndarray) -> np.ndarray:
+        core, frequent = min(self.window, _CORE_WORDS), self.frequent()
         cores = window_hashes(hashes, np.arange(len(hashes) - core + 1), core)
         cores[frequent[cores.view(np.int64) & (len(frequent) - 1)]] = _NEVER
         minimisers = _sliding_minimum(cores, self.window - core + 1)[windows]
@@ -97,21 +116,22 @@ class Partitioning:
         One that repeats in this batch is settled already. It is listed without a string, in an arbitrary bucket, and
         one copy of the string goes to its own bucket for the sake of the windows there.
         """
-        words = Words.of(docs["text"])
-        windows, owners = words.windows(self.window)
-        minimisers = self._minimisers(words, windows)
+        words = Words.of(docs["text"]).single_spaced()
+        hashes, (windows, owners) = words.hashes(), words.windows(self.window)
+        minimisers = self._minimisers(hashes, windows)
         bounds = run_bounds(minimisers, owners)
         first_words, owners, minimisers = windows[bounds[:-1]], owners[bounds[:-1]], minimisers[bounds[:-1]]
         places = np.zeros(len(first_words), _STRETCH)
         places["doc_id"], places["n_windows"] = docs["doc_id"].to_numpy()[owners], np.diff(bounds)
         places["first_word"] = first_words - words.first[owners]
 
-        strings = words.phrases(first_words, places["n_windows"] + self.window - 1).dictionary_encode()
-        string_no = strings.indices.to_numpy()
-        _, sent, copies = np.unique(string_no, return_index=True, return_counts=True)
-        settled = np.flatnonzero(copies[string_no] > 1)
+        n_words = places["n_windows"] + self.window - 1
+        chosen = _representatives(words, hashes, first_words, n_words)
+        copies = np.bincount(chosen)
+        sent, settled = np.flatnonzero(copies), np.flatnonzero(copies[chosen] > 1)
+        strings = words.phrases(first_words[sent], n_words[sent])
         lots = np.concatenate([minimisers[sent], places["doc_id"][settled].astype(np.uint64)])
-        listed = pa.concat_arrays([strings.dictionary, pa.nulls(len(settled), pa.large_binary())])
+        listed = pa.concat_arrays([strings, pa.nulls(len(settled), pa.large_binary())])
         return (mix(lots) % self.n_buckets).view(np.int64), places[np.concatenate([sent, settled])], listed
 
     def parcels(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,20 +151,9 @@ class Partitioning:
 
 
 def _repeated_windows(words: Words, windows: np.ndarray, width: int) -> np.ndarray:
-    """Flag the windows that occur twice: sort by hash, and those that share one by their words as well."""
-    hashes = window_hashes(words.hashes(), windows, width)
-    order = np.argsort(hashes)
-    counts = np.diff(run_bounds(hashes[order]))
-    suspects, groups = order[np.repeat(counts > 1, counts)], offsets_of(counts[counts > 1])
-    sizes = words.ends[windows[suspects] + width - 1] - words.starts[windows[suspects]]
-    repeated = np.zeros(len(windows), bool)
-    for some in portions(run_sums(sizes, groups), 4 * _BATCH_BYTES):
-        batch = suspects[groups[some.start] : groups[some.stop]]
-        listed = {"hash": hashes[batch], "words": words.phrases(windows[batch], width), "window": batch}
-        in_order = pa.record_batch(listed).sort_by([("hash", "ascending"), ("words", "ascending")])
-        equal = np.flatnonzero(np.asarray(pc.equal(in_order["words"][1:], in_order["words"][:-1])))
-        repeated[in_order["window"].to_numpy()[np.concatenate([equal, equal + 1])]] = True
-    return repeated
+    """Flag the windows that occur twice."""
+    chosen = _representatives(words, words.hashes(), windows, np.full(len(windows), width))
+    return np.bincount(chosen)[chosen] > 1
 
 
 def _bucket_spans(places: np.ndarray, strings: bytes, width: int) -> pa.RecordBatch:

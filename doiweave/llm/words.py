@@ -60,12 +60,16 @@ class Words:
         n_windows = np.maximum(self.counts - width + 1, 0)
         return ranges(self.first[:-1], n_windows), np.repeat(np.arange(len(n_windows)), n_windows)
 
-    def phrases(self, first_words: np.ndarray, n_words: np.ndarray | int) -> pa.Array:
-        """Runs of words, each word followed by exactly one space."""
+    def single_spaced(self) -> "Words":
+        """The same words, each followed by exactly one space."""
         data, wanted = self.data.copy(), ~is_blank(self.data)
         data[self.ends], wanted[self.ends] = 0x20, True
         bounds = offsets_of(self.ends - self.starts + 1)
-        return take_spans(data[wanted], bounds[first_words], bounds[first_words + n_words])
+        return Words(data[wanted], bounds[self.first], bounds[:-1], bounds[1:] - 1, self.first)
+
+    def phrases(self, first_words: np.ndarray, n_words: np.ndarray | int) -> pa.Array:
+        """The text of runs of words."""
+        return take_spans(self.data, self.starts[first_words], self.ends[first_words + n_words - 1])
 
 
 def window_hashes(hashes: np.ndarray, first_words: np.ndarray, n_words: np.ndarray | int) -> np.ndarray:
