@@ -19,7 +19,8 @@ _STEP_SETTINGS = {
     # Both the JVM and Python hold a few copies of a batch outside the heap.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
-_SAMPLED_IDS_PER_SLICE = 200
+_IDS_PER_FILTER_WORD = 8
+_MAX_FILTER_WORDS = 1 << 21
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:
@@ -72,6 +73,19 @@ def smallest_linked(links: DataFrame) -> DataFrame:
     return lookup_join(labels, store(smallest, "components"), "label").drop("label")
 
 
+def probably_among(docs: DataFrame, wanted: DataFrame, n_wanted: int) -> DataFrame:
+    """The rows whose ``doc_id`` is ``wanted`` and a few others, so that an exact join need not shuffle all texts.
+
+    A Bloom filter of at most 2**21 words is broadcast. Beyond some tens of millions of ids it lets ever more through.
+    """
+    n_words = min(n_wanted // _IDS_PER_FILTER_WORD + 1, _MAX_FILTER_WORDS)
+    word, bits, lot = unused_name(docs, "word"), unused_name(docs, "bits"), "xxhash64(bigint(doc_id))"
+    word_no = F.expr(f"shiftrightunsigned({lot}, 24) % {n_words}").alias(word)
+    mask = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({lot}, {shift}) & 63))" for shift in range(0, 24, 6)))
+    words = F.broadcast(wanted.groupBy(word_no).agg(F.bit_or(mask).alias(bits)))
+    return docs.withColumn(word, word_no).join(words, word).where(mask.bitwiseAND(F.col(bits)) == mask).drop(word, bits)
+
+
 def bounded_sample(rows: DataFrame, n_rows: int, lot: Column, limit: int) -> DataFrame:
     """At most ``limit`` of ``n_rows`` rows, picked and ordered by a 64-bit hash."""
     share = F.shiftrightunsigned(lot, 11) / 2.0**53

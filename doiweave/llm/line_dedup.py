@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from doiweave.functions.nested import computed_once
 from doiweave.llm.arrays import as_bytes
 from doiweave.llm.edit_distance import parity_sketches, within_edits
-from doiweave.llm.frames import digest_of, store, store_counted, unused_name
+from doiweave.llm.frames import digest_of, probably_among, store, store_counted, unused_name
 from doiweave.llm.tiles import Tiles, cut_into_blocks, map_tiles
 from doiweave.llm.words import has_words
 from doiweave.operators.joins import lookup_join, with_key_totals
@@ -162,8 +162,8 @@ def _thinned_out(lines: DataFrame, crowded: DataFrame, max_edits: int, min_lengt
 
 def _near_repeats(docs: DataFrame, lines: DataFrame, max_edits: int, min_length: int, block_weight: int) -> DataFrame:
     """``doc_id`` and ``line_no`` of those distinct lines that are within ``max_edits`` of an earlier one."""
-    entries = store(_shared_keys(lines, max_edits), "shared-entries")
-    candidates = store(_fetch(docs, entries), "candidate-lines")
+    entries, n_entries = store_counted(_shared_keys(lines, max_edits), "shared-entries")
+    candidates = store(_fetch(probably_among(docs, entries, n_entries), entries), "candidate-lines")
     crowded, n_crowded = _crowded_keys(entries, block_weight)
     if n_crowded:
         inside, outside = (lookup_join(candidates, crowded, "key", how) for how in ("left_semi", "left_anti"))
