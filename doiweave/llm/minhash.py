@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doiweave.llm.arrays import GOLDEN, cut_bytes, mix, offsets_of, ranges, run_bounds, run_sums, text_portions
-from doiweave.llm.frames import smallest_linked, store, store_counted
+from doiweave.llm.frames import probably_among, smallest_linked, store, store_counted
 from doiweave.llm.tiles import Tiles, assign_blocks, map_tiles, single_block
 from doiweave.llm.words import Words, window_hashes
 from doiweave.operators.joins import lookup_join, with_key_totals
@@ -218,30 +218,36 @@ def _parts_around_leaders(members: DataFrame, large: DataFrame) -> DataFrame:
     return single_block(sized.selectExpr("*", f"explode({parts}) AS part", "doc_id AS component_id", "true AS active"))
 
 
+def _among(docs: DataFrame, members: DataFrame, n_members: int) -> DataFrame:
+    # Spark would move a semi join ahead of the filter, and shuffle every text after all.
+    return probably_among(docs, members, n_members).join(members.select("doc_id").distinct(), "doc_id")
+
+
 def _components(docs: DataFrame, distinct: DataFrame, similarity: Similarity, block_weight: int) -> DataFrame:
     """The ``component_id`` of each distinct set's ``doc_id`` that is linked to another."""
-    members = store(_group_members(distinct, similarity), "group-members")
+    members, n_members = store_counted(_group_members(distinct, similarity), "group-members")
     # Signing the few candidates again is cheaper than joining the signatures of all.
-    fetched = docs.join(members, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("text").alias("text"))
+    fetched = _among(docs, members, n_members).groupBy("doc_id").agg(F.min("text").alias("text"))
     candidates = store(fetched.withColumn("signature", _sketch_of("text", similarity)["signature"]), "candidates")
 
-    def connected(blocks: DataFrame, *keys: str) -> DataFrame:
+    def connected(blocks: DataFrame, texts: DataFrame, *keys: str) -> DataFrame:
         verify = partial(_spanning_links, similarity=similarity)
-        links = map_tiles(blocks.join(candidates, "doc_id"), keys, verify, "src BIGINT, dst BIGINT")
+        links = map_tiles(blocks.join(texts, "doc_id"), keys, verify, "src BIGINT, dst BIGINT")
         return store(smallest_linked(links).withColumnRenamed("vertex", "doc_id"), "components")
 
     sizes = members.groupBy("leader").agg(F.expr(f"int(ceil(sum({_WEIGHT}) / {block_weight})) AS n_parts"))
     large, n_large = store_counted(sizes.where("n_parts > 1"), "large-groups")
-    found = connected(_parts_around_leaders(members, large), "leader", "part")
+    found = connected(_parts_around_leaders(members, large), candidates, "leader", "part")
     if not n_large:
         return found
 
     in_large = lookup_join(members, large, "leader", "left_semi")
-    own = _own_shingles(candidates.join(in_large, "doc_id", "left_semi"), similarity)
+    own = _own_shingles(_among(candidates, in_large, n_members), similarity)
     may_link = f"coalesce(n_own, 0) <= n_shingles * {1 - similarity.threshold}D + 1"
     remaining = in_large.join(own, "doc_id", "left").where(may_link).join(found, "doc_id", "left")
     remaining = store(remaining.withColumn("component_id", F.coalesce("component_id", "doc_id")), "large-members")
-    merged = connected(_blocks_of_strays(remaining, block_weight), "leader")
+    their_texts = probably_among(candidates, remaining, n_members)
+    merged = connected(_blocks_of_strays(remaining, block_weight), their_texts, "leader")
     moved = lookup_join(found, merged.toDF("component_id", "merged_id"), "component_id").drop("component_id")
     return found.union(merged).union(moved).groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
 
