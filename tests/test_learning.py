@@ -235,7 +235,7 @@ def test_any_number_of_copies_is_matched_and_a_generic_title_matches_nothing(spa
 
 
 def test_a_long_reference_list_still_gives_evidence(spark, tmp_path):
-    links = [("survey", None, f"z{n:03}") for n in range(400)] + [("reader", None, "survey")]
+    links = [("overview", None, f"z{n:03}") for n in range(400)] + [("reader", None, "overview")]
     links += [(f"other {n}", None, f"a{n}") for n in range(3000)]
     suggested = recommend_references(inputs.citation_rows(spark, add_rows(tmp_path, br_citation_rows=links)))
     found = rows(suggested.where("br_id = 'reader'").select("rank", "suggested_br_id"))
