@@ -14,16 +14,16 @@ import pyarrow as pa
 
 from doiweave.errors import StorageError
 
+_CODEC_FIELDS = ["flag_bits", "compress_type", "compress_size", "file_size", "CRC"]
+
 # What tasks need to know of a member. ``name`` is null for one that is only verified, and not handed out.
 MEMBER = pa.struct(
-    {"name": pa.string()}
-    | dict.fromkeys(["start", "stop", "flag_bits", "compress_type", "compress_size", "file_size", "CRC"], pa.int64())
+    {"name": pa.string(), "stored_name": pa.binary()} | dict.fromkeys(["start", "stop", *_CODEC_FIELDS], pa.int64())
 )
 
-_CODEC_FIELDS = MEMBER.names[3:]
 _LOCAL_HEADER = "<4s22xHH"
 _LOCAL_SIGNATURE = b"PK\x03\x04"
-_ENCRYPTED_FLAG = 0x1
+_ENCRYPTED_OR_PATCHED_FLAGS = 0x61
 _UTF8_NAME_FLAG = 0x800
 
 # What damaged or unsupported archives raise in ``zipfile`` and its codecs.
@@ -79,19 +79,22 @@ def read_directory(file: pa.NativeFile) -> list[dict]:
     bounds = [info.header_offset for info in infos] + [archive.start_dir]
     if bounds[0] < 0 or bounds != sorted(bounds) or any((info.file_size | info.compress_size) >> 63 for info in infos):
         raise zipfile.BadZipFile("The directory points outside the archive.")
-    return [
-        {"name": names.get(info), "start": start, "stop": stop} | {key: getattr(info, key) for key in _CODEC_FIELDS}
-        for info, start, stop in zip(infos, bounds, bounds[1:])
-    ]
+    members = []
+    for info, start, stop in zip(infos, bounds, bounds[1:]):
+        stored_name = info.orig_filename.encode("utf-8" if info.flag_bits & _UTF8_NAME_FLAG else "cp437")
+        place = {"name": names.get(info), "stored_name": stored_name, "start": start, "stop": stop}
+        members.append(place | {key: getattr(info, key) for key in _CODEC_FIELDS})
+    return members
 
 
 def inflate(member: dict, stored: bytes) -> bytes:
-    """A member's content from the bytes between its ``start`` and ``stop``, with its checksum verified."""
-    signature, name_size, extra_size = struct.unpack_from(_LOCAL_HEADER, stored)
-    if signature != _LOCAL_SIGNATURE or member["flag_bits"] & _ENCRYPTED_FLAG:
-        raise zipfile.BadZipFile("The member has no header or is encrypted.")
+    """A member's content from the bytes between its ``start`` and ``stop``, with name and checksum verified."""
     info, body = zipfile.ZipInfo(), io.BytesIO(stored)
     for key in _CODEC_FIELDS:
         setattr(info, key, member[key])
-    body.seek(struct.calcsize(_LOCAL_HEADER) + name_size + extra_size)
+    signature, name_size, extra_size = struct.unpack(_LOCAL_HEADER, body.read(struct.calcsize(_LOCAL_HEADER)))
+    if signature != _LOCAL_SIGNATURE or body.read(name_size) != member["stored_name"]:
+        raise zipfile.BadZipFile("The member's header contradicts the directory.")
+    if body.seek(extra_size, 1) + info.compress_size > len(stored) or info.flag_bits & _ENCRYPTED_OR_PATCHED_FLAGS:
+        raise zipfile.BadZipFile("The member runs into the next, or cannot be read on its own.")
     return zipfile.ZipExtFile(body, "r", info).read()

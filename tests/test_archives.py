@@ -39,6 +39,7 @@ def test_a_damaged_archive_gives_no_member_at_all(spark):
         "page.zip": b"<html>",
         "cut.zip": sound[:-30],
         "flipped.zip": sound.replace(b"shadowed", b"SHADOWED"),
+        "renamed.zip": sound.replace(b"agood", b"zgood"),
         "hollow.zip": zipped([]),
     }
     expanded = expand(spark, contents)
@@ -48,6 +49,7 @@ def test_a_damaged_archive_gives_no_member_at_all(spark):
         "page.zip": "not_a_zip",
         "cut.zip": "not_a_zip",
         "flipped.zip": "bad_member",
+        "renamed.zip": "bad_member",
     }
 
 
