@@ -200,8 +200,8 @@ def dedup_lines(
 
     exempt = F.transform(lines, lambda line, line_no: F.when(F.isnull("doc_id") | ~has_words(line), line_no))
     staying = F.sort_array(F.array_union(F.coalesce(kept, F.array()), exempt))
-    judged = docs.join(novel, "doc_id", "left").withColumn(lines, F.expr(_LINES))
-    judged = judged.withColumn(kept, F.filter(staying, lambda line_no: line_no < F.array_size(lines)))
+    judged = docs.join(novel, "doc_id", "left").withColumn(lines, computed_once(F.expr(_LINES)))
+    judged = judged.withColumn(kept, computed_once(F.filter(staying, lambda line_no: line_no < F.array_size(lines))))
     outcome = {
         "text": F.array_join(F.transform(kept, lambda line_no: F.get(lines, line_no)), "\n"),
         "n_lines": F.coalesce(F.array_size(lines), F.lit(0)).cast("long"),

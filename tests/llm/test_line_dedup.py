@@ -96,5 +96,10 @@ def test_odd_rows(spark):
     assert bag(dedup_lines(docs)) == bag((n, text, "mine", "too", *counts) for n, _, text, *counts in cases)
 
 
+def test_a_filter_on_the_result_does_not_split_a_text_again_for_each_line(spark):
+    filtered = dedup_lines(documents(spark, [(1, "a\na")])).where("text != '' OR n_removed = 0")
+    assert filtered._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
 def test_an_empty_table_stays_empty(spark):
     assert rows(dedup_lines(documents(spark, []))) == []
