@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from doiweave.operators.joins import HotKeys
 from doiweave.scratch import checkpoint
-from doiweave.session import overriding
+from doiweave.session import in_own_session, overriding
 
 # A task is worth starting for the first number of edges, and stays comfortable up to the second.
 _MIN_EDGES_PER_TASK = 50_000
@@ -61,19 +61,19 @@ class Routes:
 def routes_along(
     edges: DataFrame, n_edges: int, *, loops_at: DataFrame | None = None, keys_like: DataFrame | None = None
 ) -> Iterator[Routes]:
-    """Lay out ``edges`` for an iteration, with the session's shuffles sized to match, and release them after it.
+    """Lay out ``edges`` for an iteration, with its shuffles sized to match, and release them after it.
 
     Each ``vertex`` of ``loops_at`` also gets an edge to itself, on which it keeps its own state from step to step.
     The edges should derive from stored tables, from which a lost executor's share is rebuilt. Whatever leaves the
-    block must be checkpointed.
+    block must be checkpointed. The steps run in a copy of the session, so other queries keep their settings.
     """
-    spark = edges.sparkSession
-    worth_starting = min(spark.sparkContext.defaultParallelism, math.ceil(n_edges / _MIN_EDGES_PER_TASK))
+    worth_starting = min(edges.sparkSession.sparkContext.defaultParallelism, math.ceil(n_edges / _MIN_EDGES_PER_TASK))
     partitions = max(2, worth_starting, math.ceil(n_edges / _MAX_EDGES_PER_TASK))
-    with overriding(spark, {**_ITERATION_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}):
-        hot = HotKeys.of(edges if keys_like is None else keys_like, ["src"])
-        if loops_at is not None:
-            edges = edges.unionByName(loops_at.selectExpr("vertex AS src", "vertex AS dst"), allowMissingColumns=True)
+    hot = HotKeys.of(edges if keys_like is None else keys_like, ["src"], partitions=partitions)
+    if loops_at is not None:
+        edges = edges.unionByName(loops_at.selectExpr("vertex AS src", "vertex AS dst"), allowMissingColumns=True)
+    edges = in_own_session(edges)
+    with overriding(edges.sparkSession, {**_ITERATION_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}):
         laid_out = hot.scatter(edges, F.xxhash64("dst")).repartition(partitions, "src", *hot.salts).persist()
         try:
             yield Routes(laid_out, hot)

@@ -47,8 +47,8 @@ def sample_keys(rows: DataFrame, *key_sets: Sequence[str]) -> list[dict[int | No
     if missing := [tuple(keys) for keys in key_sets if tuple(keys) not in known]:
         hashes = F.posexplode(F.array(*(F.xxhash64(*keys) for keys in missing))).alias("set_no", "key")
         counts = rows.sample(_SAMPLE_FRACTION, seed=0).select(hashes).rollup("set_no", "key").count()
-        wanted = 1 + len(missing) * (1 + min(2 * shuffle_partitions(rows.sparkSession), _MAX_KEYS))
-        commonest = counts.orderBy(F.desc("count")).take(wanted)
+        frequent = counts.where(F.col("count") >= _MIN_SAMPLED_ROWS)
+        commonest = frequent.orderBy(F.desc("count")).take(1 + len(missing) * (1 + _MAX_KEYS))
         for set_no, keys in enumerate(missing):
             known[keys] = {key: count for number, key, count in commonest if number == set_no}
     return [dict(known[tuple(keys)]) for keys in key_sets]
@@ -63,14 +63,16 @@ class HotKeys:
     salt_column: str = "salt"
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], salt_column: str = "salt") -> "HotKeys":
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], salt_column: str = "salt", partitions: int | None = None
+    ) -> "HotKeys":
         """Find the keys that fill more than half of an average shuffle partition. A small table has none."""
         (counts,) = sample_keys(rows, keys)
-        per_partition = counts.pop(None, 0) / shuffle_partitions(rows.sparkSession)
+        per_partition = counts.pop(None, 0) / (partitions or shuffle_partitions(rows.sparkSession))
         pieces = {
             key: 2 ** math.ceil(math.log2(_PIECES_PER_PARTITION * count / per_partition))
             for key, count in counts.items()
-            if count >= max(_MIN_SAMPLED_ROWS, per_partition / 2)
+            if count >= per_partition / 2
         }
         return cls(tuple(keys), pieces, salt_column)
 

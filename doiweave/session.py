@@ -7,7 +7,7 @@ from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -63,6 +63,13 @@ def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+def in_own_session(rows: DataFrame) -> DataFrame:
+    """The same rows in a copy of their session, whose settings can change without affecting any other query."""
+    copy = SparkSession(rows.sparkSession.sparkContext, rows.sparkSession._jsparkSession.cloneSession())
+    moved = copy._jvm.org.apache.spark.sql.classic.Dataset.ofRows(copy._jsparkSession, rows._jdf.logicalPlan())
+    return DataFrame(moved, copy)
+
+
 def run_concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, so that the tail of one does not leave executors idle.
 

@@ -7,6 +7,7 @@ import pytest
 
 from doiweave.graph import communities, components, cores, cycles, paths, ranking
 from doiweave.graph.model import DoiGraph, name_groups
+from doiweave.graph.routes import gather, routes_along
 from doiweave.queries import graph as graph_queries
 from doiweave.sources.corpus import read_corpus
 from tests.support.data import add_graph, add_rows, bag, rows
@@ -113,6 +114,15 @@ def test_an_iteration_survives_losing_everything_that_executors_hold(spark, grap
     assert bag(reached) == bag(MODEL.generations(HUB))
 
 
+def test_an_iteration_leaves_the_settings_of_other_queries_alone(spark, graph):
+    before = spark.conf.getAll
+    with routes_along(graph.edges, graph.n_edges) as routes:
+        citers = gather(routes.deliver(graph.vertices), "count(*) AS n_citers")
+        assert spark.conf.getAll == before
+        assert citers.rdd.getNumPartitions() == 2
+        assert sum(n_citers for _, n_citers in rows(citers)) == graph.n_edges
+
+
 def test_reach_is_close_to_the_true_neighbourhood(graph):
     estimates = by_first_column(paths.citation_reach(graph))
     assert estimates.keys() == {cited for _, cited in MODEL.edges}
