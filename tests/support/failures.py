@@ -1,8 +1,13 @@
 """Stopping a job at its most delicate moments."""
 
+import threading
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from unittest import mock
 
 from doiweave.scratch import checkpoint
+from doiweave.session import overriding
 from doiweave.sinks.batch_store import BatchStore
 
 
@@ -38,3 +43,30 @@ def losing_executors_at_every_checkpoint(spark):
         return result
 
     return mock.patch("doiweave.graph.paths.checkpoint", side_effect=checkpoint_and_lose)
+
+
+@contextmanager
+def losing_a_machine_during_every_job(spark) -> Iterator[set[int]]:
+    """All shuffle output is gone just after each job has started. Yields the stages that had to be run again.
+
+    There are more partitions than cores, so some tasks read the first output and the others the recomputed one.
+    """
+    context, finished, repeated = spark.sparkContext._jsc.sc(), threading.Event(), set()
+    host, tracker = context.env().blockManager().blockManagerId().host(), spark.sparkContext.statusTracker()
+
+    def disturb() -> None:
+        hit = set()
+        while not finished.wait(0.01):
+            if started := set(tracker.getActiveJobsIds()) - hit:
+                hit |= started
+                context.dagScheduler().workerRemoved("made-up-worker", host, "Lost on purpose.")
+            stages = filter(None, map(tracker.getStageInfo, tracker.getActiveStageIds()))
+            repeated.update(stage.stageId for stage in stages if stage.currentAttemptId)
+
+    with ThreadPoolExecutor(1) as pool, overriding(spark, {"spark.sql.shuffle.partitions": "12"}):
+        disturbing = pool.submit(disturb)
+        try:
+            yield repeated
+        finally:
+            finished.set()
+            disturbing.result()
