@@ -23,9 +23,9 @@ TURN, SAY, END = "<|turn|>", "<|say|>", "<|end|>"
 
 _TURN_ORDER = ["is_unnumbered", "turn", "role", "parts"]
 
-# An opening character is also escaped before a backslash and at the end of a part, which keeps escaping reversible
-# and stops two parts from spelling one of the template's markers between them.
-_OPENER = r"<(?=[|\\]|/?s>|\z)|\[(?=\\|/?INST\]|\z)"
+# An opening character is also escaped before a backslash, which keeps escaping reversible, and where a part ends in
+# the beginning of a control string, which stops the next part from completing it.
+_OPENER = r"<(?=[|\\]|/?s>|/?s?\z)|\[(?=\\|/?INST\]|/?(?:I|IN|INS|INST)?\z)"
 
 
 def escape(text: Column) -> Column:

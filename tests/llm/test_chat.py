@@ -69,6 +69,16 @@ def test_control_strings_cannot_be_forged_and_come_back_exactly(spark):
         assert (text.count("<|"), text.count("</s>"), text.count("[INST]")) == (6, 0, 0)
 
 
+def test_a_control_string_cannot_be_spread_over_two_parts(spark):
+    controls = ["<s>", "</s>", "[INST]", "[/INST]", "<|image|>"]
+    halves = [(control[:cut], control[cut:]) for control in controls for cut in range(len(control))]
+    given_rows = [(n, 0, "assistant", [part("text", half) for half in both]) for n, both in enumerate(halves)]
+    formatted = format_chats(turns(spark, given_rows))
+    assert not [text for (text,) in rows(formatted.select("formatted")) for control in controls if control in text]
+    whole = enumerate(map("".join, halves))
+    assert sorted(read_back(formatted)) == [(n, (("assistant", text),), text) for n, text in whole]
+
+
 def test_odd_rows(spark):
     given_rows = [(None, n, "assistant", [part("text", text)]) for n, text in enumerate(ODD_TEXTS)]
     given_rows += [(2, 0, "user", [part("text", text)]) for text in "bab"] + [(2, 1, None, None), (2, 2, "x", [None])]
