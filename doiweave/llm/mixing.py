@@ -9,7 +9,7 @@ the source's cumulative demand reaches the document's middle word. Sorting by po
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doiweave.llm.frames import digest_of, store, unused_name
@@ -134,9 +134,10 @@ def with_stored_order(docs: DataFrame, name: str) -> DataFrame:
     except AnalysisException:
         return docs.withColumn(name, F.lit(None).cast("long"))
     file, start = unused_name(docs, "file"), unused_name(docs, "start")
-    sizes = docs.groupBy(origin["file_path"].alias(file)).count()
-    # This window sees one row per file. Part numbers outgrow their padding, so a longer name is a later part.
-    n_before = F.sum("count").over(Window.orderBy(F.length(file), file)) - F.col("count")
-    placed = docs.withColumns({file: origin["file_path"], name: origin["row_index"]})
-    numbered = placed.join(F.broadcast(sizes.select(file, n_before.alias(start))), file)
+    sizes = docs.groupBy(origin["file_path"].alias("file")).agg(F.count("*").alias("n_rows"))
+    # Part numbers outgrow their padding, so a longer name is a later part.
+    parts = sizes.selectExpr("*", "0 AS table_no", "length(file) AS name_length")
+    summed = over_groups(parts, ["table_no"], ["name_length", "file"], n_so_far=running_sum("n_rows"))
+    starts = store(summed.selectExpr("file", "n_so_far - n_rows").toDF(file, start), "file-starts")
+    numbered = lookup_join(docs.withColumns({file: origin["file_path"], name: origin["row_index"]}), starts, file)
     return numbered.withColumn(name, F.col(name) + F.col(start)).drop(file, start)

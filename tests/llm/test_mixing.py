@@ -4,7 +4,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from doiweave.llm.mixing import Curriculum
+from doiweave.llm.mixing import Curriculum, with_stored_order
 from doiweave.llm.queries import rotating_schedules
 from tests.llm.support import ODD_TEXTS, words_of
 from tests.support.data import bag, rows
@@ -48,6 +48,12 @@ def test_positions_invert_each_sources_cumulative_demand(spark):
     assert [row[0] for row in rows(plan.arrange(docs))] == [row[3] for row in in_order]
 
 
+def test_the_order_of_many_files_is_restored_without_a_broadcast_of_them(spark, tmp_path, as_if_large):
+    spark.range(0, 500, 1, 23).selectExpr("id", "'mine' AS file").write.parquet(f"{tmp_path}/arranged")
+    numbered = with_stored_order(spark.read.parquet(f"{tmp_path}/arranged"), "position")
+    assert bag(numbered) == bag((n, "mine", n) for n in range(500))
+
+
 def test_odd_rows(spark):
     scheduled = [(n, text, None) for n, text in enumerate(ODD_TEXTS)] + [(None, "no id", ""), *[(20, "twice", "")] * 2]
     others = [(30, "no schedule", "x"), (31, "no weight", "y"), (32, None, "z")]
