@@ -5,11 +5,13 @@ return the columns that they were given. Odd input is handled as the operators i
 empty table stays empty.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doiweave.llm.bpe import BytePairCodec
-from doiweave.llm.frames import store, unused_name
+from doiweave.llm.frames import store_result, unused_name
 from doiweave.llm.line_dedup import dedup_lines
 from doiweave.llm.minhash import Similarity, drop_near_duplicates
 from doiweave.llm.mixing import Curriculum, with_stored_order
@@ -58,8 +60,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a data folder, storing each one's result as Parquet in between."""
+    """Apply all stages to the ``documents`` of a data folder, storing each one's result as Parquet in between.
+
+    A stage's working tables are deleted as soon as its result is stored.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        docs = store_result(spark, partial(stage, spark, docs, sf_dir), name)
     return docs

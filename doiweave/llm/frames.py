@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from doiweave.graph.components import component_labels
 from doiweave.operators.joins import lookup_join
-from doiweave.scratch import materialize, materialize_counted
+from doiweave.scratch import distilled, materialize, materialize_counted
 from doiweave.session import overriding
 
 Built = TypeVar("Built")
@@ -34,6 +34,12 @@ def store_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
         return materialize_counted(rows, label)
 
 
+def store_result(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """:func:`store` what ``build`` returns, and delete the steps that it stored on the way."""
+    with overriding(spark, _STEP_SETTINGS):
+        return distilled(spark, build, label)
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that clashes with none of the caller's."""
     taken = {column.lower() for column in rows.columns}

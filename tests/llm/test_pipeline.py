@@ -1,4 +1,6 @@
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,6 +9,7 @@ import corpus_pipeline
 from doiweave.llm.bpe import read_ranks
 from doiweave.llm.frames import store
 from doiweave.llm.queries import MULTILINGUAL_RANKS, tokenizer_file
+from doiweave.scratch import scratch_path
 from tests.llm.support import ODD_TEXTS, made_up_text, made_up_words, words_of
 from tests.support.data import bag, rows
 
@@ -62,5 +65,9 @@ def test_a_stage_keeps_odd_rows_and_foreign_columns(spark, tmp_path, name, stage
         assert found == everything
 
 
-def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
+def test_an_empty_corpus_gives_no_tokens_and_only_the_results_of_the_stages_stay(spark, tmp_path):
+    scratch = Path(urlparse(scratch_path(spark, "table")).path).parent
+    earlier = set(scratch.glob("*"))
     assert rows(corpus_pipeline.run(spark, data_folder(spark, tmp_path, [], []))) == []
+    left = [table.name.rpartition("-")[0] for table in set(scratch.glob("*")) - earlier]
+    assert sorted(left) == sorted(name for name, _ in corpus_pipeline.STAGES)
