@@ -81,13 +81,18 @@ def _touched_buckets(table: StoredTable, matching: DataFrame) -> Column:
 
 
 class BatchStore:
-    """The tables under one folder, as committed when the store was opened or since then through it."""
+    """The tables under one folder, as committed when the store was opened or since then through it.
+
+    Markers and folders are listed once, so a writer that keeps its store open does not pay for earlier batches.
+    """
 
     def __init__(self, spark: SparkSession, root: str, max_folders: int = 16) -> None:
         self.spark = spark
         self.root = root
         self._max_folders = max_folders
-        self._written: set[StoredTable] = set()
+        self._written: dict[int, set[StoredTable]] = {}
+        self._live_folders: dict[str, list[str]] = {}
+        self._last_own_batch: int | None = None
         markers = (name.split("-", 1) for name in filesystem.list_names(spark, f"{root}/commits", "[0-9]*-*"))
         self._labels = {int(batch_no): unquote(label) for batch_no, label in markers}
 
@@ -103,12 +108,13 @@ class BatchStore:
 
     def write(self, table: StoredTable, batch_no: int, rows: DataFrame) -> DataFrame:
         """Write a batch's rows, which stay hidden until :meth:`commit`, and return them as stored."""
-        if filesystem.list_names(self.spark, f"{self.root}/commits", f"{batch_no}-*"):
-            raise WriteConflictError(f"Batch {batch_no} of {self.root} is already committed; open the store again.")
+        folder = f"{batch_no}-{batch_no}"
+        if self._last_own_batch != batch_no - 1 or filesystem.exists(self.spark, f"{self._path(table)}/{folder}"):
+            if filesystem.list_names(self.spark, f"{self.root}/commits", f"{batch_no}-*"):
+                raise WriteConflictError(f"Batch {batch_no} of {self.root} is already committed; open the store again.")
         if table.order:
             rows = last_row_per_key(rows, table.keys, table.order)
-        self._written.add(table)
-        folder = f"{batch_no}-{batch_no}"
+        self._written.setdefault(batch_no, set()).add(table)
         write_table(rows.withColumn(BATCH_NO, F.lit(batch_no).cast("long")), self._path(table), folder)
         return self._scan(table, [folder])
 
@@ -119,11 +125,13 @@ class BatchStore:
 
     def commit(self, batch_no: int, label: str = "") -> None:
         """Show everything that the batch wrote, in all tables at once."""
+        written = self._written.get(batch_no, ())
+        grown = {table.name: [*self._folders(table), f"{batch_no}-{batch_no}"] for table in written}
         filesystem.touch(self.spark, f"{self.root}/commits/{batch_no}-{quote(label, safe='')}")
-        self._labels[batch_no] = label
-        for table in self._written:
+        self._labels[batch_no], self._last_own_batch = label, batch_no
+        self._live_folders |= grown
+        for table in self._written.pop(batch_no, ()):
             self._compact(table)
-        self._written.clear()
 
     def read(self, table: StoredTable, matching: DataFrame | None = None) -> DataFrame:
         """The table's current rows, each with the ``batch_no`` that wrote it.
@@ -172,9 +180,15 @@ class BatchStore:
         buckets = {name: _bucket(key, math.ceil(bits / len(table.buckets))) for key, name in table.buckets.items()}
         merged = f"{_span(folders[0])[0]}-{_span(folders[-1])[1]}"
         write_table(rows.withColumns(buckets).hint("rebalance", *buckets), self._path(table), merged, list(buckets))
+        self._live_folders[table.name] = [*self._folders(table)[: -len(folders)], merged]
 
     def _folders(self, table: StoredTable) -> list[str]:
         """The widest finished folders that together cover each committed batch once, oldest first."""
+        if table.name not in self._live_folders:
+            self._live_folders[table.name] = self._list_folders(table)
+        return self._live_folders[table.name]
+
+    def _list_folders(self, table: StoredTable) -> list[str]:
         path = self._path(table)
         folders, covered = [], -1
         names = filesystem.list_names(self.spark, path, "[0-9]*-*[0-9]")

@@ -32,9 +32,11 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, work_dir: str) -> None:
         self.spark = spark
         self.work_dir = work_dir
+        self._store: BatchStore | None = None
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the job. It looks for new input ``every`` so often, or else stops once it has caught up."""
+        self._store = None
         writer = (
             self._prepare(stream)
             .writeStream.outputMode("update")
@@ -65,7 +67,7 @@ class StreamJob(ABC):
         """Write what a batch changes."""
 
     def _commit_once(self, batch: DataFrame, batch_no: int) -> None:
-        store = BatchStore(batch.sparkSession, self.work_dir)
+        store = self._store = self._store or BatchStore(batch.sparkSession, self.work_dir)
         if store.is_committed(batch_no):
             # The tables are ahead of the query's progress. Its state only catches up if the batch is computed.
             batch.write.format("noop").mode("append").save()

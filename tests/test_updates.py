@@ -2,6 +2,7 @@ from unittest import mock
 
 import pytest
 
+from doiweave import filesystem
 from doiweave.errors import WriteConflictError
 from doiweave.plans.updates import CITATIONS, CurrentDois, LiveCorpus
 from doiweave.session import overriding
@@ -50,6 +51,25 @@ def test_compaction_spares_a_large_old_folder(spark, tmp_path):
     assert dict(rows(store.read(LAST_WRITTEN).groupBy("batch_no").count())) == {0: 19_997, 1: 1, 2: 2}
 
 
+def test_an_open_store_lists_nothing_after_its_first_batch_and_still_notices_a_rival(spark, tmp_path):
+    def append(store, batch_no):
+        store.write(LOG, batch_no, spark.sql(f"SELECT 'a' AS key, {batch_no} AS version"))
+        store.commit(batch_no)
+
+    store, expected = BatchStore(spark, str(tmp_path), max_folders=2), bag(("a", n, n) for n in range(6))
+    append(store, 0)
+    with mock.patch.object(filesystem, "list_names", side_effect=AssertionError):
+        for batch_no in range(1, 6):
+            append(store, batch_no)
+        assert bag(store.read(LOG)) == expected
+
+    rival = BatchStore(spark, str(tmp_path))
+    assert bag(rival.read(LOG)) == expected
+    append(rival, 6)
+    with pytest.raises(WriteConflictError, match="already committed"):
+        append(store, 6)
+
+
 def test_a_store_that_is_out_of_date_cannot_replace_a_committed_batch(spark, tmp_path):
     stale, batch = BatchStore(spark, str(tmp_path)), spark.createDataFrame([("a", 1)], LOG.schema)
     BatchStore(spark, str(tmp_path)).commit(0, "a release")
