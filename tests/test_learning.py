@@ -234,6 +234,41 @@ def test_any_number_of_copies_is_matched_and_a_generic_title_matches_nothing(spa
     assert bag(matches) == {("moss", "moss"): math.comb(21, 2), ("tide", "tide"): math.comb(200, 2)}
 
 
+def test_copies_do_not_make_their_own_title_and_references_common(spark, tmp_path):
+    # Made-up works, each recorded many times over.
+    sizes = {"moss": 205, "tide": 3000}
+    links = [
+        (f"{name}{n}", f"On {name}", name + cited) for name in sizes for n in range(sizes[name]) for cited in "xy"
+    ]
+    links += [(f"e{n}", "Editorial", [None, "classic", f"own {n}"][n % 3]) for n in range(6000)]
+    matches = learning.match_duplicate_resources(spark, add_rows(tmp_path, br_citation_rows=links))
+    kinds = matches.selectExpr("left(br_id_a, 4) AS a", "left(br_id_b, 4) AS b", "br_id_a < br_id_b AS sorted", "score")
+    counts = sorted(rows(kinds.groupBy(*kinds.columns).count()))
+    assert counts == [(name, name, True, 1.0, math.comb(size, 2)) for name, size in sizes.items()]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_learned_model_matches_all_copies_of_two_similar_records(spark, tmp_path):
+    # Made-up pairs to learn from: the even ones are one work, the odd ones share a title and half their references.
+    labelled = [(f"k{n}{side}", n, f"{n}{side * (n % 2)}") for n in range(40) for side in "ab"]
+    links = [
+        (br_id, f"Study {n} part{n}", cited)
+        for br_id, n, work in labelled
+        for cited in (f"p{n}", f"q{n}", f"r{work}", f"s{work}")
+    ]
+    copies = [f"moss{n:03}" for n in range(600)]
+    links += [(br_id, "On moss", cited) for n, br_id in enumerate(copies) for cited in "abcdefghijkl"[n % 2 :]]
+    links += [(f"e{n}", "Editorial", f"own {n}" if n % 10 else None) for n in range(3000)]
+    data_dir = add_rows(
+        tmp_path,
+        id_doi_rows=[(n, br_id, f"10.1/{work}") for n, (br_id, _, work) in enumerate(labelled)],
+        br_id_rows=[(n, br_id, br_id) for n, (br_id, *_) in enumerate(labelled)],
+        br_citation_rows=links,
+    )
+    matches = learning.match_duplicate_resources(spark, data_dir).select("br_id_a", "br_id_b")
+    assert bag(matches) == bag([*combinations(copies, 2), *((f"k{n}a", f"k{n}b") for n in range(0, 40, 2))])
+
+
 def test_a_long_reference_list_still_gives_evidence(spark, tmp_path):
     links = [("overview", None, f"z{n:03}") for n in range(400)] + [("reader", None, "overview")]
     links += [(f"other {n}", None, f"a{n}") for n in range(3000)]
