@@ -275,3 +275,23 @@ def test_a_long_reference_list_still_gives_evidence(spark, tmp_path):
     suggested = recommend_references(inputs.citation_rows(spark, add_rows(tmp_path, br_citation_rows=links)))
     found = rows(suggested.where("br_id = 'reader'").select("rank", "suggested_br_id"))
     assert sorted(found) == [(n + 1, f"z{n:03}") for n in range(10)]
+
+
+@pytest.mark.parametrize("top", [1, 10])
+def test_the_weight_of_references_is_fitted_on_whole_lists(spark, tmp_path, top):
+    pairs = [("overview", f"z{n:02}") for n in range(40)] + [("overview", "note"), ("note", "z00"), ("note", "aside")]
+    pairs += [("reader", "overview"), ("reader", "z39"), ("newcomer", "overview")]
+    pairs += [(f"other {n}", f"z{n % 30:02}") for n in range(90)]
+    graph, n_readers = Graph(pairs), len({citing for citing, _ in pairs})
+    n_citers = Counter(work for _, work in pairs)
+    examples = [
+        (math.log1p(n_citers[work]) / len(graph.cites[clue]), (work in graph.cites[br_id]) - n_citers[work] / n_readers)
+        for br_id, clue in pairs
+        for work in graph.cites[clue]
+    ]
+    weight = (sum(x * y for x, y in examples) + 0.05) / (sum(x * x for x, _ in examples) + 1)
+    score = weight * math.log1p(n_citers["z00"]) / 41 + n_citers["z00"] / n_readers
+
+    data_dir = add_rows(tmp_path, br_citation_rows=[(citing, None, work) for citing, work in pairs])
+    best = recommend_references(inputs.citation_rows(spark, data_dir), top).where("br_id = 'newcomer' AND rank = 1")
+    assert rows(best) == [("newcomer", 1, "z00", pytest.approx(score))]
