@@ -1,6 +1,7 @@
 """Markers and folders on whichever file system Spark reads and writes."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str):
@@ -14,6 +15,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def path_in(spark: SparkSession, folder: str, name: Column | str) -> Column:
+    """The qualified path of each file ``name`` in a folder."""
+    return F.concat(F.lit(f"{qualified(spark, folder)}/"), name)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)

@@ -65,13 +65,17 @@ def in_bounded_lists(items: Iterable[Item], n_bytes: Callable[[Item], int]) -> I
         yield pending
 
 
+def _binary_bytes(part: dict) -> int:
+    return sum(len(value) for value in part.values() if isinstance(value, bytes))
+
+
 def flat_map_files(files: DataFrame, take_apart: Callable[..., Iterable[dict]], schema: pa.Schema) -> DataFrame:
     """Call ``take_apart`` with the columns of each row, and pass on what it yields in batches of bounded size."""
 
     def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns))
         parts = (part for row in rows for part in take_apart(*row))
-        for pending in in_bounded_lists(parts, lambda part: len(part.get("content", b""))):
+        for pending in in_bounded_lists(parts, _binary_bytes):
             yield pa.RecordBatch.from_pylist(pending, schema)
 
     return files.mapInArrow(in_batches, from_arrow_schema(schema))

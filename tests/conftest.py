@@ -1,5 +1,6 @@
 import os
 import threading
+import uuid
 from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -36,6 +37,14 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def mount(spark, tmp_path):
+    """The address of the test's folder on a file system that only this session's Hadoop configuration knows."""
+    table = uuid.uuid4().hex
+    with overriding(spark, {f"fs.viewfs.mounttable.{table}.link./mounted": tmp_path.as_uri()}):
+        yield f"viewfs://{table}/mounted"
+
+
 @pytest.fixture(scope="module")
 def start_queries(spark, request):
     """Start the queries that a test is selected for, a few at a time and each thread on a session of its own."""
