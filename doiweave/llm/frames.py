@@ -1,6 +1,7 @@
 """DataFrame helpers that the operators share."""
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from typing import Any, TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from doiweave.graph.components import component_labels
 from doiweave.operators.joins import lookup_join
-from doiweave.scratch import distilled, materialize, materialize_counted
+from doiweave.scratch import distilled, materialize, materialize_counted, materialize_observed
 from doiweave.session import overriding
 
 Built = TypeVar("Built")
@@ -23,20 +24,30 @@ _IDS_PER_FILTER_WORD = 8
 _MAX_FILTER_WORDS = 1 << 21
 
 
+def step_settings(spark: SparkSession) -> AbstractContextManager:
+    """The settings under which a step whose result is written should run."""
+    return overriding(spark, _STEP_SETTINGS)
+
+
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Run a step, write its result to shared scratch, and read it back."""
-    with overriding(rows.sparkSession, _STEP_SETTINGS):
+    with step_settings(rows.sparkSession):
         return materialize(rows, label)
 
 
 def store_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
-    with overriding(rows.sparkSession, _STEP_SETTINGS):
+    with step_settings(rows.sparkSession):
         return materialize_counted(rows, label)
 
 
+def store_observed(rows: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, dict]:
+    with step_settings(rows.sparkSession):
+        return materialize_observed(rows, label, **measures)
+
+
 def store_result(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
     """:func:`store` what ``build`` returns, and delete the steps that it stored on the way."""
-    with overriding(spark, _STEP_SETTINGS):
+    with step_settings(spark):
         return distilled(spark, build, label)
 
 
