@@ -1,7 +1,8 @@
 """Ready-made queries: each applies one operator to a whole table of a data folder.
 
 The tables are ``documents`` (``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``), ``labels`` (``doc_id``,
-``quality``) and ``embeddings`` (``vec_id``, ``embedding``, ``label``), each stored as ``<name>.parquet``.
+``quality``), ``embeddings`` (``vec_id``, ``embedding``, ``label``) and ``pages`` (``page_id``, ``url``, ``html``), each
+stored as ``<name>.parquet``.
 """
 
 import os
@@ -10,13 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doiweave.llm.bpe import BytePairCodec
+from doiweave.llm.divergence import audit_sources
 from doiweave.llm.embedding_dedup import near_duplicate_vectors
+from doiweave.llm.iceberg import TERM
 from doiweave.llm.line_dedup import dedup_lines
 from doiweave.llm.minhash import Similarity, near_duplicates
 from doiweave.llm.mixing import Curriculum
 from doiweave.llm.quality import resample
 from doiweave.llm.substring_dedup import dedup_substrings
 from doiweave.llm.token_files import read_token_files, write_token_files
+from doiweave.llm.warc import read_warc, write_warc
 from doiweave.llm.words import WORD, single_spaced
 from doiweave.operators.ordered_groups import ranked
 from doiweave.scratch import scratch_path
@@ -95,6 +99,19 @@ def packed_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages as WARC files, with repeated payloads as revisits, and read back what each record says."""
+    folder = scratch_path(spark, "warc")
+    write_warc(read_table(spark, data_dir, "pages"), folder, min_revisit_bytes=0)
+    records = read_warc(spark, folder, with_payload=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's words are from those of the others in its language, and its ten most typical terms."""
+    return audit_sources(read_table(spark, data_dir, "documents"), min_documents=10, top_terms=10)
+
+
 # DuckDB statements of the results that SQL can state. They compare everything with everything, for small tables.
 _WORDS = f"SELECT *, regexp_extract_all(coalesce(text, ''), '{WORD}') AS words FROM documents"
 _COMPONENTS = """
@@ -147,3 +164,43 @@ SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed
        sha256(coalesce(string_agg(word, ' ' ORDER BY pos) FILTER (NOT removed), '')) AS kept_sha256
 FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id
 """
+
+WARC_ROUND_TRIP_SQL = """
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload, unhex(sha1(payload))::BIT::VARCHAR AS bits,
+           max(page_id) OVER (PARTITION BY payload) AS original
+    FROM pages)
+SELECT page_id, strlen(payload) AS payload_bytes,
+       array_to_string(['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || bits[n:n + 4])::INT + 1] FOR n IN range(1, 160, 5)],
+                       '') AS payload_digest,
+       IF(page_id = original, 'response', 'revisit') AS record_type, nullif(original, page_id) AS refers_to
+FROM payloads
+"""
+
+SOURCE_DIVERGENCE_SQL = f"""
+WITH docs AS (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents)
+, found AS (SELECT doc, lang, source, unnest(regexp_extract_all(text, '{TERM}')) AS term FROM docs)
+, kept AS (SELECT lang, term, count(*)::HUGEINT AS n FROM found GROUP BY ALL HAVING count(DISTINCT doc) >= 10)
+, sources AS (SELECT DISTINCT lang, source FROM docs)
+, counts AS (SELECT lang, source, term, count(*)::HUGEINT AS n FROM found GROUP BY ALL)
+, shares AS (
+    SELECT lang, source, term, coalesce(counts.n, 0) AS own,
+           1 + 1000000000 * (own + 2) // sum(own + 2) OVER whole AS p,
+           1 + 1000000000 * (kept.n + 2) // sum(kept.n + 2) OVER whole AS q
+    FROM sources JOIN kept USING (lang) LEFT JOIN counts USING (lang, source, term)
+    WINDOW whole AS (PARTITION BY lang, source))
+, sums AS (
+    SELECT lang, x.source, y.source AS item, sum((x.p - y.p) * (x.p - y.p) // (x.p + y.p)) AS value
+    FROM shares AS x JOIN shares AS y USING (lang, term) GROUP BY ALL)
+, pairs AS (SELECT lang, x.source, y.source AS item FROM sources AS x JOIN sources AS y USING (lang))
+, items AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0)::BIGINT AS value
+    FROM pairs LEFT JOIN sums USING (lang, source, item) WHERE source <> item
+    UNION ALL
+    SELECT lang, source, 'term', term, ((p - q) * (p - q) // (p + q))::BIGINT FROM shares WHERE own > 0 AND p > q)
+SELECT *, (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM items QUALIFY part = 'pair' OR rank <= 10
+"""

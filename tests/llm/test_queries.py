@@ -30,11 +30,13 @@ def texts(sample_data) -> dict[int, str]:
         pytest.param(queries.minhash_near_dedup, queries.MINHASH_NEAR_DEDUP_SQL, id="minhash"),
         pytest.param(queries.embedding_near_dedup, queries.EMBEDDING_NEAR_DEDUP_SQL, id="embeddings"),
         pytest.param(queries.substring_dedup, queries.SUBSTRING_DEDUP_SQL, id="substrings"),
+        pytest.param(queries.warc_round_trip, queries.WARC_ROUND_TRIP_SQL, id="warc"),
+        pytest.param(queries.source_divergence, queries.SOURCE_DIVERGENCE_SQL, id="divergence"),
     ],
 )
 def test_a_query_equals_its_sql(spark, sample_data, query, statement):
     with duckdb.connect(config={"temp_directory": ""}) as connection:
-        for table in ("documents", "embeddings"):
+        for table in ("documents", "embeddings", "pages"):
             connection.register(table, pq.read_table(f"{sample_data}/{table}.parquet"))
         assert bag(query(spark, sample_data)) == bag(connection.sql(statement).to_arrow_table())
 
