@@ -2,7 +2,6 @@
 
 import uuid
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,8 +15,6 @@ _ENVELOPE_KEYS = [uuid.uuid4().hex, uuid.uuid4().hex]
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?"
 _SMALL_INTEGER = r"(?:0|-?[1-9]\d{0,17}+)(?![\d.eE])"
-_MAX_NESTING = 32
-_NESTED = reduce(lambda inner, _: rf'[\[{{](?:[^\[\]{{}}"]++|{_STRING}|{inner})*+[\]}}]', range(_MAX_NESTING), "(?!)")
 
 
 def parse_json(text: Column | str, schema: str) -> Column:
@@ -39,26 +36,65 @@ def _key_pattern(names: Iterable[str]) -> str:
     return rf'"(?:{"|".join(spellings)})"\s*+:\s*+'
 
 
+def _cut_around_nested(text: Column, key: str) -> Column:
+    """A text in parts, of which every second is one of these keys with its whole object or list.
+
+    No regular expression can match brackets to any depth, so they are counted, in one pass over the text.
+    """
+    opening = rf"{key}[\[{{]"
+    up_to_bracket = rf'\G({opening}|(?:[^\[\]{{}}"]++|(?!{opening}){_STRING})++[\[\]{{}}]?|[\[\]{{}}]|(?s:.++))'
+
+    def counted(n_pieces: Column, depth: Column, cuts: Column) -> Column:
+        return F.struct(n_pieces.alias("n_pieces"), depth.alias("depth"), cuts.alias("cuts"))
+
+    def step(so_far: Column, piece: Column) -> Column:
+        n_pieces, depth, cuts, last = so_far["n_pieces"], so_far["depth"], so_far["cuts"], F.right(piece, F.lit(1))
+        change = F.when(last.isin("[", "{"), 1).when(last.isin("]", "}"), -1).otherwise(0)
+        opens = (depth == 0) & piece.rlike(rf"\A{opening}")
+        return (
+            F.when(opens, counted(n_pieces + 1, F.lit(1), F.array_append(cuts, n_pieces)))
+            .when(depth == 0, counted(n_pieces + 1, depth, cuts))
+            .when(depth + change == 0, counted(n_pieces + 1, F.lit(0), F.array_append(cuts, n_pieces + 1)))
+            .otherwise(counted(n_pieces + 1, depth + change, cuts))
+        )
+
+    def parts(pieces: Column) -> Column:
+        def joined(found: Column) -> Column:
+            def part(start: Column, part_no: Column) -> Column:
+                stop = F.coalesce(F.get(found["cuts"], part_no + 1), found["n_pieces"])
+                return F.array_join(F.slice(pieces, start + 1, stop - start), "")
+
+            return F.transform(found["cuts"], part)
+
+        return F.aggregate(pieces, counted(F.lit(0), F.lit(0), F.lit([0])), step, joined)
+
+    return F.transform(F.array(F.regexp_extract_all(text, F.lit(up_to_bracket))), parts)[0]
+
+
+def _quote_numbers(text: Column) -> Column:
+    """Put quotes around every number but the small integers."""
+    plain = rf'(?:[^"\d-]++|{_STRING}|{_SMALL_INTEGER})'
+    tokens = F.regexp_extract_all(text, F.lit(rf"\G({plain}++|{_NUMBER}(?=\s*+[,\]}}])|(?s:.)[\d.eE+-]*+\s*+:?)"))
+    return F.array_join(F.transform(tokens, lambda token: F.regexp_replace(token, rf"\A{_NUMBER}\z", '"$0"')), "")
+
+
 def keep_json_text(text: Column, text_keys: Iterable[str]) -> Column:
     """Turn the values that parsing would respell into strings that hold their exact JSON text.
 
     Those are numbers such as ``10.50``, ``-0`` and very long integers, and, under one of the ``text_keys``, objects
-    and lists up to 32 levels deep. Nothing else is touched, so no value depends on its neighbours.
+    and lists of any depth. Nothing else is touched, so no value depends on its neighbours.
     """
     key = _key_pattern(text_keys)
-    plain = rf'(?:[^"\d-]++|{_STRING}(?!\s*+:\s*+[\[{{])|(?!{key}){_STRING}|{_SMALL_INTEGER})'
-    tokens = rf"\G({plain}++|{key}{_NESTED}|{_STRING}|{_NUMBER}(?=\s*+[,\]}}])|(?s:.)[\d.eE+-]*+\s*+:?)"
+    untouched = rf'(?:[^"\d-]++|{_STRING}(?!\s*+:\s*+[\[{{])|(?!{key}){_STRING}|{_SMALL_INTEGER})'
 
-    def rewritten(token: Column) -> Column:
+    def rewritten(part: Column, part_no: Column) -> Column:
         # The nested value stays, so that its syntax is still checked. The key is repeated, and its last value counts.
-        as_string = F.btrim(F.to_json(F.array(F.regexp_replace(token, rf"\A{key}", ""))), F.lit("[]"))
-        repeated = F.concat(token, F.lit(","), F.substring_index(token, ":", 1), F.lit(":"), as_string)
-        number = F.concat(F.lit('"'), token, F.lit('"'))
-        changed = F.when(token.rlike(rf"\A{_NUMBER}\z"), number).when(token.rlike(rf"\A{key}[\[{{]"), repeated)
-        return changed.otherwise(token)
-
-    rebuilt = F.array_join(F.transform(F.regexp_extract_all(text, F.lit(tokens)), rewritten), "")
-    return F.when(text.rlike(rf"\A{plain}*+\z"), text).otherwise(rebuilt)
+        as_string = F.btrim(F.to_json(F.array(F.regexp_replace(part, rf"\A{key}", ""))), F.lit("[]"))
+        repeated = F.concat(part, F.lit(","), F.substring_index(part, ":", 1), F.lit(":"), as_string)
+        return F.when(part_no % 2 == 1, repeated).otherwise(_quote_numbers(part))
+
+    parts = F.when(text.rlike(rf"{key}[\[{{]"), _cut_around_nested(text, key)).otherwise(F.array(text))
+    return F.when(text.rlike(rf"\A{untouched}*+\z"), text).otherwise(F.array_join(F.transform(parts, rewritten), ""))
 
 
 def element_texts(field: Column) -> Column:
