@@ -13,10 +13,6 @@ class MissingInputError(DoiweaveError):
     """A path pattern matches nothing."""
 
 
-class StorageError(DoiweaveError):
-    """A file could not be read. That says nothing about its content, and may pass."""
-
-
 class IncompleteTableError(DoiweaveError):
     """A stage was asked to read a table whose write never finished."""
 

@@ -25,6 +25,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location)
+
+
+def time_and_length(spark: SparkSession, path: str) -> tuple[int, int]:
+    """When a file was modified, in milliseconds since 1970, and its bytes."""
+    file_system, location = _locate(spark, path)
+    status = file_system.getFileStatus(location)
+    return status.getModificationTime(), status.getLen()
+
+
 def size(spark: SparkSession, folder: str) -> int:
     """The bytes of all files below a folder."""
     file_system, location = _locate(spark, folder)

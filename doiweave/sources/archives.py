@@ -15,24 +15,26 @@ from doiweave.operators.joins import lookup_join
 from doiweave.operators.keyed import union_all
 from doiweave.scratch import materialize, materialize_observed
 from doiweave.sources.files import WHOLE_FILE, Files, decode_files
-from doiweave.sources.large_files import flat_map_files, open_in_place, piece_bytes, read_range, spread_by_bytes
+from doiweave.sources.large_files import flat_map_files, piece_bytes, spread_by_bytes
 from doiweave.sources.listing import list_files
-from doiweave.sources.zip_format import DAMAGE, MEMBER, inflate, read_directory
+from doiweave.sources.zip_format import DAMAGE, MEMBER, TAIL_BYTES, directory_start, inflate, read_directory
+from doiweave.storage.in_tasks import file_bytes
 
 ARCHIVE_SUFFIX = ".zip"
 JSON_MEMBERS_PATTERN = "*/*.json"
 
 _ENTRY = pa.schema({"archive_path": pa.string(), "member": pa.string(), "content": pa.binary(), "fault": pa.string()})
+_DIRECTORY = pa.schema({"file_path": pa.string(), "length": pa.int64(), "start": pa.int64()})
 _MEMBER_RANGE = pa.schema(
     {"archive_path": pa.string(), "fault": pa.string(), "members": pa.list_(MEMBER), "n_bytes": pa.int64()}
 )
 
 
-def _members_or_fault(file: pa.NativeFile) -> tuple[list[dict], str | None]:
+def _members_or_fault(tail: bytes, length: int) -> tuple[list[dict], str | None]:
     try:
-        return read_directory(file), None
+        return read_directory(tail, length), None
     except DAMAGE:
-        return [], "not_a_zip" if file.size() else "empty"
+        return [], "not_a_zip" if length else "empty"
 
 
 def _inflate_all(archive_path: str, members: list[dict], data: bytes, offset: int = 0) -> list[dict]:
@@ -46,14 +48,25 @@ def _inflate_all(archive_path: str, members: list[dict], data: bytes, offset: in
 
 
 def _expand_content(file_path: str, content: bytes | None) -> list[dict]:
-    members, fault = _members_or_fault(pa.BufferReader(content or b""))
+    members, fault = _members_or_fault(content or b"", len(content or b""))
     return [{"archive_path": file_path, "fault": fault}] if fault else _inflate_all(file_path, members, content)
 
 
-def _plan_ranges(file_path: str, max_bytes: int) -> Iterator[dict]:
+def _locate_directory(file_path: str, length: int, tail: bytes) -> list[dict]:
+    return [{"file_path": file_path, "length": length, "start": directory_start(tail, length)}]
+
+
+def _directories(listed: DataFrame) -> DataFrame:
+    """``file_path``, ``length`` and the bytes of the ``directory`` of loose archives. No member is read."""
+    spark, path, length = listed.sparkSession, F.col("file_path"), F.col("length")
+    tail = file_bytes(spark, path, F.greatest(length - TAIL_BYTES, F.lit(0)), length)
+    located = flat_map_files(listed.select(path, length, tail.alias("tail")), _locate_directory, _DIRECTORY)
+    return located.select(path, length, file_bytes(spark, path, F.col("start"), length).alias("directory"))
+
+
+def _plan_ranges(file_path: str, length: int, directory: bytes, max_bytes: int) -> Iterator[dict]:
     """Cut an archive's directory into runs of neighbouring members that unpack to about ``max_bytes``."""
-    with open_in_place(file_path) as file:
-        members, fault = _members_or_fault(file)
+    members, fault = _members_or_fault(directory, length)
     if fault:
         yield {"archive_path": file_path, "fault": fault}
     first = n_bytes = 0
@@ -64,20 +77,22 @@ def _plan_ranges(file_path: str, max_bytes: int) -> Iterator[dict]:
             first, n_bytes = stop, 0
 
 
-def _expand_range(archive_path: str, fault: str | None, members: list[dict]) -> list[dict]:
+def _expand_range(archive_path: str, fault: str | None, members: list[dict], data: bytes) -> list[dict]:
     if fault:
         return [{"archive_path": archive_path, "fault": fault}]
-    start, stop = members[0]["start"], members[-1]["stop"]
-    return _inflate_all(archive_path, members, read_range(archive_path, start, stop), start)
+    return _inflate_all(archive_path, members, data, members[0]["start"])
 
 
-def _expand_in_place(paths: DataFrame) -> DataFrame:
+def _expand_in_place(listed: DataFrame) -> DataFrame:
     """The entries are stored, so that those of an archive can be withdrawn when another task finds it damaged."""
-    planned = flat_map_files(paths.select("*", F.lit(piece_bytes(paths.sparkSession))), _plan_ranges, _MEMBER_RANGE)
+    spark = listed.sparkSession
+    planned = flat_map_files(_directories(listed).select("*", F.lit(piece_bytes(spark))), _plan_ranges, _MEMBER_RANGE)
     ranges, seen = materialize_observed(planned, "member-ranges", n_bytes=F.sum("n_bytes"))
     keyed = ranges.withColumn("start", F.expr("get(members, 0).start"))
-    dealt = spread_by_bytes(keyed, seen["n_bytes"] or 0, "archive_path", "start").drop("n_bytes", "start")
-    entries = materialize(flat_map_files(dealt, _expand_range, _ENTRY), "archive-entries")
+    data = file_bytes(spark, F.col("archive_path"), F.col("start"), F.expr("try_element_at(members, -1).stop"))
+    dealt = spread_by_bytes(keyed, seen["n_bytes"] or 0, "archive_path", "start")
+    filled = dealt.select("archive_path", "fault", "members", data.alias("data"))
+    entries = materialize(flat_map_files(filled, _expand_range, _ENTRY), "archive-entries")
     faults = materialize(entries.select("archive_path", "fault").na.drop().distinct(), "archive-faults")
     return union_all([lookup_join(entries, faults, "archive_path", "left_anti"), faults])
 
@@ -110,7 +125,7 @@ def expand_archives(archives: DataFrame) -> DataFrame:
     """
     finished = archives.where(is_finished_download(F.col("file_path")))
     if "content" not in finished.columns:
-        return _expand_in_place(finished.select("file_path"))
+        return _expand_in_place(finished)
     return flat_map_files(finished.select("file_path", "content"), _expand_content, _ENTRY)
 
 

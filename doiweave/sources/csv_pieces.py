@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from doiweave.scratch import materialize
 from doiweave.sources.files import NOT_UTF8
-from doiweave.sources.large_files import flat_map_files, read_range, spread_by_bytes
+from doiweave.sources.large_files import flat_map_files, spread_by_bytes
+from doiweave.storage.in_tasks import file_bytes
 
 BAD_QUOTING = "bad_quoting"
 PIECE_NO = "piece_no"
@@ -27,10 +28,13 @@ _LEAD_INS = (b",", b"x", b'"x')
 _QUOTES = rb'(?<=[^,\n])"|"(?:[^"]++|"")*+"(?![^,\r\n])'
 _WELL_QUOTED = re.compile(rb'(?:[^"]++|%b)*+' % _QUOTES)
 _RECORD = re.compile(rb'(?:[^"\n]++|%b)*+\n' % _QUOTES)
-_HEADER = re.compile(rb"(?:\r?\n)*+(%b)" % _RECORD.pattern)
+_BLANK_LINES = re.compile(rb"(?:\r?\n)*+")
 _OPEN_QUOTE = re.compile(rb'"(?:[^"]++|"")*+')
 _REST_OF_CHARACTER = re.compile(rb"[\x80-\xbf]{0,3}")
 
+# A range is read with this many more bytes, which finish any character or line end that starts in it.
+LOOK_AHEAD = 3
+
 _NOTES = pa.schema(
     {
         "file_path": pa.string(),
@@ -39,11 +43,14 @@ _NOTES = pa.schema(
         "is_utf8": pa.bool_(),
         "first_ends": pa.list_(pa.int64()),
         "next_states": pa.list_(pa.int32()),
+        "header_start": pa.int64(),
+        "header_stop": pa.int64(),
     }
 )
-_PLACE = {"file_path": pa.string(), PIECE_NO: pa.int32(), "read_fault": pa.string()}
-_CUT = pa.schema(_PLACE | {"header": pa.binary(), "start": pa.int64(), "stop": pa.int64()})
-_PIECE = pa.schema(_PLACE | {"content": pa.binary()})
+_CUT = pa.schema(
+    {"file_path": pa.string(), PIECE_NO: pa.int32(), "read_fault": pa.string()}
+    | dict.fromkeys(["header_start", "header_stop", "start", "stop"], pa.int64())
+)
 
 
 def _state_after(text: bytes) -> int:
@@ -63,31 +70,41 @@ def _is_utf8(data: bytes) -> bool:
     return True
 
 
-def note_range(file_path: str, length: int, start: int, size: int) -> Iterator[dict]:
-    """What a byte range does to each state. It answers for the encoding of the characters that start in it."""
-    data = read_range(file_path, start, start + size + 3)
+def _first_end(lead_in: bytes, data: bytes, start: int) -> int | None:
+    """Where in the file the first record of some bytes ends, if it does within them."""
+    record = _RECORD.match(lead_in + data)
+    return record and start + record.end() - len(lead_in)
+
+
+def note_range(file_path: str, length: int, start: int, size: int, data: bytes) -> Iterator[dict]:
+    """What a byte range does to each state, and where the header lies if only blank lines came before it.
+
+    A range answers for the encoding of the characters that start in it.
+    """
+    own, n_blank = data[:size], _BLANK_LINES.match(data).end()
     first, last = (_REST_OF_CHARACTER.match(data, bound).end() for bound in (0, size))
-    first_ends, next_states = [], []
-    for lead_in in _LEAD_INS:
-        text = lead_in + data[:size]
-        record = _RECORD.match(text)
-        first_ends.append(record and start + record.end() - len(lead_in))
-        next_states.append(_state_after(text))
-    is_utf8 = _is_utf8(data[first if start else 0 : last])
-    notes = {"is_utf8": is_utf8, "first_ends": first_ends, "next_states": next_states}
-    yield {"file_path": file_path, "length": length, "start": start, **notes}
+    yield {
+        "file_path": file_path,
+        "length": length,
+        "start": start,
+        "is_utf8": _is_utf8(data[first if start else 0 : last]),
+        "first_ends": [_first_end(lead_in, own, start) for lead_in in _LEAD_INS],
+        "next_states": [_state_after(lead_in + own) for lead_in in _LEAD_INS],
+        "header_start": start + n_blank if n_blank < len(own) else None,
+        "header_stop": _first_end(_LEAD_INS[_FIELD_START], own[n_blank:], start + n_blank),
+    }
 
 
-def _header(file_path: str, length: int) -> tuple[bytes, int]:
-    """The first record of a well-quoted file, and where it ends."""
-    size = 1 << 12
-    while not (found := _HEADER.match(read_range(file_path, 0, size))) and size < length:
-        size *= 2
-    return (found[1], found.end()) if found else (b"", length)
+def _header(ranges: list[dict], ends: list[int | None], length: int) -> tuple[int, int]:
+    """Where the first record of a well-quoted file starts and stops."""
+    for n, notes in enumerate(ranges):
+        if notes["header_start"] is not None:
+            return notes["header_start"], next(filter(None, [notes["header_stop"], *ends[n + 1 :]]), length)
+    return length, length
 
 
 def plan_cuts(file_path: str, length: int, ranges: list[dict]) -> Iterator[dict]:
-    """The byte range of each piece and the ``header`` to put before it, or one row with the file's fault."""
+    """The byte range of each piece and of the header to put before it, or one row with the file's fault."""
     state, ends = _FIELD_START, []
     for notes in ranges:
         if state != _BROKEN:
@@ -98,23 +115,23 @@ def plan_cuts(file_path: str, length: int, ranges: list[dict]) -> Iterator[dict]
     elif state in (_IN_QUOTES, _BROKEN):
         yield {"file_path": file_path, PIECE_NO: 0, "read_fault": BAD_QUOTING}
     else:
-        header, body_start = _header(file_path, length)
+        header_start, body_start = _header(ranges, ends, length)
         cuts = [0, *(end for end in ends if end and body_start < end < length), length]
         for piece_no, (start, stop) in enumerate(pairwise(cuts)):
-            yield {"file_path": file_path, PIECE_NO: piece_no, "header": header, "start": start, "stop": stop}
-
-
-def read_piece(
-    file_path: str, piece_no: int, read_fault: str | None, header: bytes, start: int, stop: int
-) -> list[dict]:
-    content = b"" if read_fault else (header if start else b"") + read_range(file_path, start, stop)
-    return [{"file_path": file_path, PIECE_NO: piece_no, "read_fault": read_fault, "content": content}]
+            header = {"header_start": header_start, "header_stop": body_start if piece_no else header_start}
+            yield {"file_path": file_path, PIECE_NO: piece_no, **header, "start": start, "stop": stop}
 
 
 def cut_files(files: DataFrame, n_bytes: int, size: int) -> DataFrame:
     """Listed files of ``n_bytes`` in all, as numbered pieces of about ``size`` that each start with the header."""
+    spark, path, start = files.sparkSession, F.col("file_path"), F.col("start")
     ranges = files.selectExpr("file_path", "length", f"explode(sequence(0L, length - 1, {size}L)) AS start", str(size))
-    notes = flat_map_files(spread_by_bytes(ranges, n_bytes, "file_path", "start"), note_range, _NOTES)
+    data = file_bytes(spark, path, start, F.least(start + size + LOOK_AHEAD, "length"))
+    dealt = spread_by_bytes(ranges, n_bytes, "file_path", "start")
+    notes = flat_map_files(dealt.withColumn("data", data), note_range, _NOTES)
     per_file = notes.groupBy("file_path", "length").agg(F.sort_array(F.collect_list(F.struct(*_NOTES.names[2:]))))
     cuts = materialize(flat_map_files(per_file, plan_cuts, _CUT), "csv-cuts")
-    return flat_map_files(spread_by_bytes(cuts, n_bytes, "file_path", PIECE_NO), read_piece, _PIECE)
+
+    header = file_bytes(spark, path, F.col("header_start"), F.col("header_stop"))
+    content = F.concat(header, file_bytes(spark, path, start, F.col("stop"))).alias("content")
+    return spread_by_bytes(cuts, n_bytes, "file_path", PIECE_NO).select("file_path", PIECE_NO, "read_fault", content)

@@ -4,16 +4,13 @@ Every parser takes a file set. It can come from loose files, through the readers
 into which many small files were packed, which is far cheaper to list and to scan.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doiweave.operators.joins import estimated_bytes
-from doiweave.sources.large_files import in_bounded_lists, read_range
 from doiweave.sources.listing import list_files
 from doiweave.sources.tables import FILES_PER_BATCH, arrivals
+from doiweave.storage.in_tasks import file_content
 
 # What a job takes as input: a path pattern, or a file set that is already a DataFrame.
 Files = str | DataFrame
@@ -31,14 +28,7 @@ _SMALLEST_SPLIT_BYTES = 4 << 20
 
 def with_content(listed: DataFrame) -> DataFrame:
     """Add the bytes of each listed file. A query that does not use them reads no file."""
-
-    @F.arrow_udf("binary")
-    def read_file(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        contents = (read_range(path) for paths in batches for path in paths.to_pylist())
-        return (pa.array(pending, pa.binary()) for pending in in_bounded_lists(contents, len))
-
-    # This keeps Spark from copying the call into a filter, which would read each file again.
-    return listed.withColumn("content", read_file.asNondeterministic()("file_path"))
+    return listed.withColumn("content", file_content(listed.sparkSession, F.col("file_path")))
 
 
 def read_text_files(spark: SparkSession, pattern: str, *, allow_empty: bool = False) -> DataFrame:

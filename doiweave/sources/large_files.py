@@ -37,16 +37,6 @@ def locate(file_path: str) -> tuple[FileSystem, str]:
     return file_system, root.rstrip("/") + path
 
 
-def open_in_place(file_path: str) -> pa.NativeFile:
-    file_system, location = locate(file_path)
-    return file_system.open_input_file(location)
-
-
-def read_range(file_path: str, start: int = 0, stop: int | None = None) -> bytes:
-    with open_in_place(file_path) as file:
-        return file.read_at((file.size() if stop is None else stop) - start, start)
-
-
 def spread_by_bytes(work: DataFrame, n_bytes: int, *keys: str) -> DataFrame:
     """Deal out small rows that stand for ``n_bytes`` of reading, so that each task gets a usual share."""
     cores = work.sparkSession.sparkContext.defaultParallelism

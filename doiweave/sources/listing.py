@@ -5,11 +5,8 @@ Spark's own listing gathers every path on one machine, and passes over empty fil
 """
 
 import re
-from collections.abc import Iterator
 from itertools import takewhile
 
-import pyarrow as pa
-from pyarrow.fs import FileInfo, FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,57 +15,52 @@ from doiweave.errors import MissingInputError
 from doiweave.functions.paths import WILDCARD, file_name, matches_glob
 from doiweave.operators.keyed import union_all
 from doiweave.scratch import materialize_observed
-from doiweave.sources.large_files import flat_map_files, locate, spread_by_bytes
+from doiweave.sources.large_files import spread_by_bytes
+from doiweave.storage.in_tasks import list_folders
 
-_ENTRY = pa.schema(
-    {"file_path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "length": pa.int64(), "is_folder": pa.bool_()}
-)
-_BOOKKEEPING = r"\A(?:_SUCCESS|_DONE-.*|\..*\.crc)\z"
+_BOOKKEEPING = r"\A(?:_SUCCESS|_DONE-\d+-[0-9A-F]+-[a-z]+|\..*\.crc)\z"
 
 # Opening a file costs about as much as reading this many bytes.
 _OPEN_BYTES = 64 << 10
 
 
-def _entry(path: str, info: FileInfo) -> dict:
-    is_folder = info.type == FileType.Directory
-    return {"file_path": path, "modified_at": info.mtime, "length": info.size, "is_folder": is_folder}
-
-
-def _list(path: str) -> Iterator[dict]:
-    """What a folder holds. A file stands for itself."""
-    file_system, location = locate(path)
-    info = file_system.get_file_info(location)
-    if info.type == FileType.Directory:
-        for child in file_system.get_file_info(FileSelector(location)):
-            yield _entry(f"{path.rstrip('/')}/{child.base_name}", child)
-    elif info.is_file:
-        yield _entry(path, info)
+def _list(spark: SparkSession, path: str) -> DataFrame:
+    """What a folder holds. A file stands for itself, and a path that does not exist for nothing."""
+    root = spark.range(0, 1, 1, 1).select(F.lit(path).alias("file_path"))
+    if filesystem.is_folder(spark, path):
+        return list_folders(root)
+    is_file = filesystem.exists(spark, path)
+    millis, length = filesystem.time_and_length(spark, path) if is_file else (0, 0)
+    entry = root.selectExpr("*", f"timestamp_millis({millis}) AS modified_at", f"{length}L AS length")
+    return entry.withColumn("is_folder", F.lit(False)).limit(int(is_file))
 
 
 def _children(entries: DataFrame) -> DataFrame:
-    folders = entries.where("is_folder").select("file_path")
-    return flat_map_files(spread_by_bytes(folders, 0, "file_path"), _list, _ENTRY)
+    return list_folders(spread_by_bytes(entries.where("is_folder").select("file_path"), 0, "file_path"))
 
 
-def list_files(spark: SparkSession, pattern: str, *, recursive: bool = False, allow_empty: bool = False) -> DataFrame:
+def list_files(
+    spark: SparkSession, pattern: str, *, recursive: bool = False, allow_empty: bool = False, bookkeeping: bool = False
+) -> DataFrame:
     """``file_path``, ``modified_at`` and ``length`` of each matching file, dealt to tasks by size.
 
     A matching folder stands for the files in it, with ``recursive`` at any depth. A pattern that matches nothing
-    raises :class:`MissingInputError` unless ``allow_empty`` is set.
+    raises :class:`MissingInputError` unless ``allow_empty`` is set. With ``bookkeeping`` no name is left out.
     """
     levels = pattern.rstrip("/").split("/")
     fixed = list(takewhile(lambda level: not re.search(WILDCARD, level), levels))
     root = filesystem.qualified(spark, "/".join([*fixed, "."]))
-    entries = flat_map_files(spark.range(0, 1, 1, 1).select(F.lit(root).alias("path")), _list, _ENTRY)
+    entries = _list(spark, root)
     for depth, level in enumerate(levels[len(fixed) :]):
         entries = _children(entries) if depth else entries.where(F.col("file_path") != root)
         entries = entries.where(matches_glob(file_name("file_path"), level))
 
     measures = {"n_folders": F.count_if("is_folder"), "n_bytes": F.sum(F.coalesce("length", F.lit(0)) + _OPEN_BYTES)}
+    is_wanted = ~F.col("is_folder") & (F.lit(bookkeeping) | ~file_name("file_path").rlike(_BOOKKEEPING))
     found, n_bytes = [], 0
     while True:
         entries, seen = materialize_observed(entries, "listing", **measures)
-        found.append(entries.where(~F.col("is_folder") & ~file_name("file_path").rlike(_BOOKKEEPING)))
+        found.append(entries.where(is_wanted))
         n_bytes += seen["n_bytes"] or 0
         opens_folders = recursive or (len(found) == 1 and fixed != levels)
         if not (seen["n_folders"] and opens_folders):

@@ -1,7 +1,7 @@
 """Reading a ZIP archive's directory once, and any of its members from their own bytes alone.
 
-Members are inflated from memory, and the directory is read through a wrapper. Either way an error of the storage
-cannot be mistaken for damage: it fails the task, which Spark then tries again.
+Everything here works on bytes that were fetched beforehand, so an error of the storage cannot be mistaken for damage:
+it fails the task, which Spark then tries again.
 """
 
 import io
@@ -9,10 +9,12 @@ import lzma
 import struct
 import zipfile
 import zlib
+from contextlib import suppress
 
 import pyarrow as pa
 
-from doiweave.errors import StorageError
+# The end of an archive that holds its closing records, even after the longest comment.
+TAIL_BYTES = 65 << 10
 
 _CODEC_FIELDS = ["flag_bits", "compress_type", "compress_size", "file_size", "CRC"]
 
@@ -30,28 +32,35 @@ _UTF8_NAME_FLAG = 0x800
 DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, RuntimeError, ValueError, OSError)
 
 
-class _Storage:
-    """A file whose own failures raise :class:`StorageError`, while a seek to a senseless place counts as damage."""
+class _Tail:
+    """A file of which only the last bytes are at hand. It notes the ``earliest`` byte that was asked for."""
 
-    def __init__(self, file: pa.NativeFile) -> None:
-        self._file, self._size, self._position = file, file.size(), 0
+    def __init__(self, tail: bytes, length: int) -> None:
+        self._tail, self._start, self._length, self._position = tail, length - len(tail), length, 0
+        self.earliest = length
 
     def tell(self) -> int:
         return self._position
 
     def seek(self, offset: int, whence: int = 0) -> None:
-        if (position := offset + (0, self._position, self._size)[whence]) < 0:
+        if (position := offset + (0, self._position, self._length)[whence]) < 0:
             raise OSError("Before the start of the archive.")
-        self._position = min(position, self._size)
+        self._position = min(position, self._length)
 
     def read(self, count: int = -1) -> bytes:
-        left = self._size - self._position
-        try:
-            data = self._file.read_at(left if count < 0 else min(count, left), self._position)
-        except OSError as error:
-            raise StorageError(str(error)) from error
-        self._position += len(data)
-        return data
+        start, stop = self._position, self._length if count < 0 else min(self._position + count, self._length)
+        self.earliest, self._position = min(self.earliest, start), stop
+        if start < self._start:
+            return bytes(min(stop - start, TAIL_BYTES))
+        return self._tail[start - self._start : stop - self._start]
+
+
+def directory_start(tail: bytes, length: int) -> int:
+    """From where on an archive is needed to read its directory, judged by its last ``TAIL_BYTES``."""
+    probe = _Tail(tail, length)
+    with suppress(*DAMAGE):
+        zipfile.ZipFile(probe)
+    return probe.earliest
 
 
 def _member_name(info: zipfile.ZipInfo) -> str:
@@ -70,9 +79,12 @@ def _is_contained_file(name: str) -> bool:
     return bool(levels[0] and levels[-1]) and ".." not in levels
 
 
-def read_directory(file: pa.NativeFile) -> list[dict]:
-    """The members in the order of their bytes. Of those with the same name, the last in the directory keeps it."""
-    archive = zipfile.ZipFile(_Storage(file))
+def read_directory(tail: bytes, length: int) -> list[dict]:
+    """The members in the order of their bytes. Of those with the same name, the last in the directory keeps it.
+
+    ``tail`` is the end of an archive of that ``length``, at least from its :func:`directory_start` on.
+    """
+    archive = zipfile.ZipFile(_Tail(tail, length))
     last_of_name = {_member_name(info): info for info in archive.infolist()}
     names = {info: name for name, info in last_of_name.items() if _is_contained_file(name)}
     infos = sorted(archive.infolist(), key=lambda info: info.header_offset)

@@ -2,7 +2,7 @@
 
 Spark's file sources cannot do these jobs: they gather every path on one machine, pass over empty files and names that
 start with ``_`` or ``.``, and neither read a byte range nor write raw bytes. A Python worker, in turn, cannot reach
-Hadoop. So the three calls are small Java functions, in ``HadoopFiles.java``. They get the configuration that Spark's
+Hadoop. So these calls are small Java functions, in ``HadoopFiles.java``. They get the configuration that Spark's
 own readers get, with its mounts, endpoints and credentials, and are compiled on first use, so nothing has to be built.
 """
 
@@ -56,16 +56,24 @@ def list_folders(folders: DataFrame) -> DataFrame:
     return entries.withColumn("modified_at", F.timestamp_millis("modified_at"))
 
 
+def _read(spark: SparkSession, name: str, *arguments: Column) -> Column:
+    sql = spark._jvm.org.apache.spark.sql
+    read = sql.functions.udf(_java_function(spark, name), sql.types.DataTypes.BinaryType).withName(name)
+    # This keeps Spark from copying the call into a filter, which would read each file again.
+    return Column(read.asNondeterministic().apply(spark._jvm.PythonUtils.toSeq([column._jc for column in arguments])))
+
+
+def file_content(spark: SparkSession, path: Column, *, may_be_gone: bool = False) -> Column:
+    """All bytes of a file. A missing one fails the task, or gives null if it ``may_be_gone``."""
+    return _read(spark, "ReadFile", path, F.lit(may_be_gone))
+
+
 def file_bytes(spark: SparkSession, path: Column, start: Column, stop: Column) -> Column:
     """The bytes of a file from ``start`` up to ``stop``; null if any of the three is null.
 
     A file that is missing or too short fails the task, which Spark then tries again. It is never taken for damage.
     """
-    sql = spark._jvm.org.apache.spark.sql
-    read = sql.functions.udf(_java_function(spark, "ReadRange"), sql.types.DataTypes.BinaryType).withName("file_bytes")
-    arguments = spark._jvm.PythonUtils.toSeq([path._jc, start.cast("long")._jc, stop.cast("long")._jc])
-    # This keeps Spark from copying the call into a filter, which would read each file again.
-    return Column(read.asNondeterministic().apply(arguments))
+    return _read(spark, "ReadRange", path, start.cast("long"), stop.cast("long"))
 
 
 def write_files(chunks: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from unittest import mock
 
 import pytest
 
-from doiweave.errors import BadInputError, StorageError
+from doiweave.errors import BadInputError
 from doiweave.plans.extraction import stored_members, unpack_archives
 from doiweave.queries import extraction, resolution
 from doiweave.session import overriding
@@ -79,20 +79,31 @@ def test_loose_archives_give_the_rows_and_faults_of_packed_ones_at_any_piece_siz
     assert dict(rows(loose.groupBy("fault").count())) == {None: 21, "not_a_zip": 3, "empty": 1, "bad_member": 4}
 
 
-def test_the_directory_is_read_once_and_each_member_inflated_once(tmp_path):
-    write_files(tmp_path, {"a.zip": zipped((str(n), "x" * 100) for n in range(50))})
+def test_the_directory_is_read_once_and_each_member_inflated_once():
+    content = zipped((str(n), "x" * 100) for n in range(50))
     with (
         mock.patch.object(archives, "read_directory", wraps=zip_format.read_directory) as directories,
         mock.patch.object(archives, "inflate", wraps=zip_format.inflate) as inflations,
     ):
-        ranges = list(archives._plan_ranges(f"file:{tmp_path}/a.zip", 500))
-        entries = [archives._expand_range(part["archive_path"], None, part["members"]) for part in ranges]
+        runs = [part["members"] for part in archives._plan_ranges("a.zip", len(content), content, 500)]
+        entries = [archives._expand_range("", None, run, content[run[0]["start"] : run[-1]["stop"]]) for run in runs]
     assert (list(map(len, entries)), directories.call_count, inflations.call_count) == ([5] * 10, 1, 50)
 
 
-def test_a_failing_storage_is_not_taken_for_damage():
-    with pytest.raises(StorageError, match="timed out"):
-        archives._members_or_fault(mock.Mock(size=lambda: 1000, read_at=mock.Mock(side_effect=OSError("timed out"))))
+@pytest.mark.parametrize(("n_members", "n_prefix", "n_comment"), [(3, 0, 65_535), (3_000, 9, 0), (66_000, 99_999, 7)])
+def test_a_directory_of_any_size_is_found_from_the_end_of_the_archive(n_members, n_prefix, n_comment):
+    plain = zipped([("large", bytes(200_000)), *((str(n), "") for n in range(n_members))], zipfile.ZIP_STORED)
+    content = bytes(n_prefix) + plain[:-2] + n_comment.to_bytes(2, "little") + b"c" * n_comment
+    start = zip_format.directory_start(content[-zip_format.TAIL_BYTES :], len(content))
+    members = zip_format.read_directory(content[start:], len(content))
+    assert start > 199_000 and len(members) == n_members + 1
+    assert members == zip_format.read_directory(content, len(content))
+
+
+def test_a_failing_storage_is_not_taken_for_damage(spark, mount):
+    unreadable = spark.createDataFrame([(f"{mount}/gone.zip", 1000)], "file_path STRING, length BIGINT")
+    with pytest.raises(Exception, match="FileNotFoundException"):
+        archives.expand_archives(unreadable)
 
 
 def test_the_inventory_shows_archives_that_would_add_nothing(spark, tmp_path):

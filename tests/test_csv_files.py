@@ -6,6 +6,7 @@ from unittest import mock
 import pytest
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from doiweave.errors import BadInputError
 from doiweave.queries import extraction, resolution
@@ -14,6 +15,7 @@ from doiweave.sinks.tables import write_csv_table
 from doiweave.sources import csv_files, csv_pieces
 from doiweave.sources.csv_tables import BR_CITATION_LINKS, EXTRACTED_TABLES, ID_DOI_MAP, read_csv_table
 from doiweave.sources.large_files import PIECE_BYTES_SETTING
+from doiweave.storage.in_tasks import file_bytes
 from tests.support import file_models
 from tests.support.data import bag, rows, table_rows, write_files
 
@@ -74,25 +76,24 @@ def test_a_file_read_in_pieces_reads_as_a_whole(spark, tmp_path, piece_bytes):
     assert parse_files(pieces) == modelled((f"file:{tmp_path}/{name}", content) for name, content in files.items())
 
 
-def cut(path, size: int) -> list[dict]:
-    uri, length = f"file:{path}", path.stat().st_size
-    notes = [next(csv_pieces.note_range(uri, length, start, size)) for start in range(0, length, size)]
-    return list(csv_pieces.plan_cuts(uri, length, notes))
+def cut(content: bytes, size: int) -> list[dict]:
+    ranges = ((start, content[start : start + size + csv_pieces.LOOK_AHEAD]) for start in range(0, len(content), size))
+    notes = [next(csv_pieces.note_range("file", len(content), start, size, data)) for start, data in ranges]
+    return list(csv_pieces.plan_cuts("file", len(content), notes))
 
 
+@pytest.mark.parametrize("header", ["id,doi\n", '\n\r\n\r\n"id",doi\r\n'])
 @pytest.mark.parametrize("size", [1, 3, 4])
-def test_cutting_never_changes_how_a_short_file_reads(tmp_path, size):
-    def read(piece: dict) -> tuple:
+def test_cutting_never_changes_how_a_short_file_reads(size, header):
+    def read(data: bytes, piece: dict) -> tuple:
         if "read_fault" in piece:
             return piece["read_fault"], []
-        (filled,) = csv_pieces.read_piece(**piece, read_fault=None)
-        return file_models.read_csv(filled["content"].decode(), ID_DOI_MAP.columns)
+        filled = data[piece["header_start"] : piece["header_stop"]] + data[piece["start"] : piece["stop"]]
+        return file_models.read_csv(filled.decode(), ID_DOI_MAP.columns)
 
-    path = tmp_path / "short.csv"
     for body in product(["é", ",", '"', "\n"], repeat=6):
-        content = "id,doi\n" + "".join(body)
-        path.write_bytes(content.encode())
-        statuses, records = zip(*map(read, cut(path, size)))
+        content = header + "".join(body)
+        statuses, records = zip(*(read(content.encode(), piece) for piece in cut(content.encode(), size)))
         status = min(statuses, key=csv_files.STATUSES.index)
         assert (status, sum(records, []) if status == "ok" else []) == file_models.read_csv(content, ID_DOI_MAP.columns)
 
@@ -101,14 +102,18 @@ def test_cutting_never_changes_how_a_short_file_reads(tmp_path, size):
     ("damage", "rest", "fault"),
     [(b"", b"", None), (b'"', b"", "bad_quoting"), (b'"', b'"b",c\n', "bad_quoting"), (b'"\x80', b"", "not_utf8")],
 )
-def test_no_step_reads_more_than_a_piece_even_of_a_damaged_file(tmp_path, damage, rest, fault):
+def test_no_step_reads_more_than_a_piece_even_of_a_damaged_file(spark, tmp_path, mount, damage, rest, fault):
+    def at_most_a_piece(session, path, start, stop):
+        return file_bytes(session, path, start, F.when(stop - start >= 10_010, F.raise_error("long")).otherwise(stop))
+
     # The damage is made up for the test.
     write_files(tmp_path, {"large.csv": b"id,doi\n" + damage + b"a,b\n" * 100_000 + rest})
-    with mock.patch.object(csv_pieces, "read_range", wraps=csv_pieces.read_range) as reads:
-        pieces = cut(tmp_path / "large.csv", 10_000)
-    assert {piece.get("read_fault") for piece in pieces} == {fault}
-    assert max(stop - start for (_, start, stop), _ in reads.call_args_list) < 10_010
-    assert fault or max(piece["stop"] - piece["start"] for piece in pieces) < 10_010
+    with mock.patch.object(csv_pieces, "file_bytes", at_most_a_piece):
+        with overriding(spark, {PIECE_BYTES_SETTING: "10000"}):
+            pieces = csv_files.as_csv_files(spark, f"{mount}/large.csv")
+    faults, tasks, sizes = zip(*rows(pieces.select("read_fault", F.spark_partition_id(), F.length("content"))))
+    assert set(faults) == {fault}
+    assert fault or (len(set(tasks)) >= 4 and len(sizes) > 40 and max(sizes) < 10_020)
 
 
 def test_written_files_are_what_the_standard_library_writes(spark, tmp_path):
