@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from doiweave.errors import DoiweaveError, IncompleteTableError
-from doiweave.plans import checks, doi_links, extraction, publishing, releases
+from doiweave.plans import checks, doi_links, extraction, publishing, releases, unpacking
 from doiweave.plans.doi_links import LoadReport
 from doiweave.plans.staged import StagedRun
 from doiweave.plans.updates import CurrentDois, LiveCorpus
@@ -18,9 +18,8 @@ from doiweave.session import build_session
 from doiweave.sinks.tables import write_csv_table, write_table
 from doiweave.sources.corpus import read_corpus
 from doiweave.sources.csv_tables import DOI_CITATION_LINKS
-from doiweave.sources.files import stream_text_files
 from doiweave.sources.tables import read_table
-from doiweave.streaming.corpus import BrLinksJob, IdDoiMapJob
+from doiweave.streaming.json_files import BrLinksJob, IdDoiMapJob, ReleaseLoadJob
 
 STAGES = {
     "all": StagedRun.run,
@@ -69,9 +68,27 @@ def export(spark: SparkSession, store_dir: str, output_dir: str) -> None:
     write_csv_table(corpus.read(), output_dir, DOI_CITATION_LINKS)
 
 
-def watch(spark: SparkSession, dataset: str, pattern: str, work_dir: str, *, every: str | None = None) -> None:
+def watch(
+    spark: SparkSession, dataset: str, pattern: str, work_dir: str, *, every: str | None = None, strict: bool = False
+) -> None:
     """Load the JSON files that have arrived since the last run; given an interval such as '1 minute', keep at it."""
-    WATCHERS[dataset](spark, work_dir).start(stream_text_files(spark, pattern), every).awaitTermination()
+    WATCHERS[dataset](spark, work_dir, strict=strict).watch(pattern, every)
+
+
+def watch_release(
+    spark: SparkSession, release_dir: str, work_dir: str, *, every: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Load what has arrived in a release folder, noting every file in a ledger as loaded, rejected or ignored."""
+    ledger = ReleaseLoadJob(spark, work_dir, strict=strict).watch(release_dir, every)
+    return ledger.groupBy("dataset", "status").count().orderBy("dataset", "status")
+
+
+def export_watched(spark: SparkSession, work_dir: str, output_dir: str) -> LoadReport:
+    """Write the DOI citation table of all that watch-release has loaded so far."""
+    job = ReleaseLoadJob(spark, work_dir)
+    if job.result().isEmpty():
+        raise IncompleteTableError(f"{work_dir} holds no watched release.")
+    return doi_links.from_corpus(job.corpus(), output_dir, job.rejects().count())
 
 
 def query(spark: SparkSession, query_name: str, data_dir: str, output_dir: str) -> DataFrame:
@@ -90,7 +107,8 @@ COMMANDS = {
     "from-csv": doi_links.from_csv,
     "from-rows": from_rows,
     "staged": staged,
-    "unpack": extraction.unpack_archives,
+    "unpack": unpacking.unpack_archives,
+    "refresh": unpacking.refresh_archives,
     "extract-ids": extraction.extract_id_doi_map,
     "extract-links": extraction.extract_br_links,
     "check-json": checks.check_json,
@@ -105,6 +123,8 @@ COMMANDS = {
     "links-at": publishing.links_at,
     "annual-report": publishing.write_annual_report,
     "watch": watch,
+    "watch-release": watch_release,
+    "export-watched": export_watched,
     "query": query,
     "stream": stream,
 }

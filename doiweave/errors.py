@@ -22,4 +22,4 @@ class WriteConflictError(DoiweaveError):
 
 
 class ConfigurationError(DoiweaveError):
-    """The Spark session lacks a setting that the job needs."""
+    """The session's settings or the job's folders do not allow it to run."""

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WILDCARD = r"(\*+|\?|\[[^]/]+\]|\{[^}/]*\})"
+_VERSIONED_ARCHIVE = r"(?s)\A(.*)/v(?=[0-9])0*+([0-9]*+)\.0(/[^/]*\.zip)\z"
 
 
 def file_name(path: Column | str) -> Column:
@@ -17,6 +18,17 @@ def archive_stem(path: Column | str) -> Column:
     return F.regexp_replace(path, r"\.[^./]*+\z", "")
 
 
+def unversioned_folder(path: Column | str) -> Column:
+    """The folder that all versions of an archive share: ``a/v2.0/b.zip`` and ``a/b.zip`` both belong in ``a/b``."""
+    return archive_stem(F.regexp_replace(path, _VERSIONED_ARCHIVE, "$1$3"))
+
+
+def version_order(path: Column | str) -> Column:
+    """Sorts archives by the number in ``/vN.0/``, however long, and then by path. Without one the version is 0."""
+    digits = F.regexp_extract(path, _VERSIONED_ARCHIVE, 2)
+    return F.struct(F.length(digits).alias("n_digits"), digits.alias("digits"), path)
+
+
 def _as_regex(pattern: str) -> str:
     def wildcard(text: str) -> str:
         if text[0] == "{":

@@ -12,9 +12,13 @@ def _input_order(element_pos: Column) -> Column:
     return F.struct("file_path", "node_pos", element_pos.alias("element_pos")).alias("ord")
 
 
+def states_doi() -> Column:
+    """Whether an identifier node is complete and its type is exactly ``doi``."""
+    return (F.col("type") == DOI_TYPE) & F.col("iri").isNotNull() & F.col("id").isNotNull()
+
+
 def doi_nodes(id_nodes: DataFrame) -> DataFrame:
-    """The complete identifier nodes whose type is exactly ``doi``."""
-    return id_nodes.where((F.col("type") == DOI_TYPE) & F.col("iri").isNotNull() & F.col("id").isNotNull())
+    return id_nodes.where(states_doi())
 
 
 def id_doi_statements(id_nodes: DataFrame) -> DataFrame:

@@ -1,61 +1,19 @@
-"""Jobs that take a release apart: archives into members, and JSON files into CSV link tables.
+"""Jobs that take a release's JSON files apart into CSV link tables.
 
 Bad input is listed under ``rejects/`` in the output folder. With ``strict`` it stops the job before any table is
 replaced.
 """
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from doiweave.operators import extract
-from doiweave.operators.joins import lookup_join
-from doiweave.scratch import materialize
 from doiweave.session import run_concurrently
-from doiweave.sinks.batch_store import BATCH_NO, BatchStore, StoredTable
 from doiweave.sinks.rejects import set_aside
 from doiweave.sinks.tables import write_csv_table
-from doiweave.sources import archives
 from doiweave.sources.corpus import load_identifiers, load_resources
 from doiweave.sources.csv_tables import BR_CITATION_LINKS, BR_ID_LINKS, ID_DOI_MAP
 from doiweave.sources.files import Files, as_text_files
 
-MEMBERS_FOLDER = "archive-members"
-
-_UNPACKED = StoredTable("archives", "archive_path STRING", keys=("archive_path",))
-_MEMBERS = StoredTable(
-    "members", "archive_path STRING, member STRING, target_path STRING, content BINARY, n_bytes BIGINT, sha256 STRING"
-)
-
-
-def unpack_archives(spark: SparkSession, downloads: Files, output_dir: str, *, strict: bool = False) -> DataFrame:
-    """Expand the ZIP archives of a download folder into ``archive-members``, and return all members stored there.
-
-    Each member's bytes are stored under its ``target_path``, with their length and SHA-256, in a table that takes
-    the place of millions of small files. An archive that is unpacked again replaces its earlier members whole, even
-    by none. Those of other archives stay. A stop changes nothing.
-    """
-    found = archives.as_downloads(spark, downloads).where(archives.is_finished_download(F.col("file_path")))
-    expanded = archives.expand_archives(found)
-    if "content" in found.columns:
-        expanded = materialize(expanded, "archive-entries")
-    set_aside(archives.bad_archives(expanded), output_dir, "archives", strict=strict)
-
-    measures = {"n_bytes": F.length("content").cast("long"), "sha256": F.sha2("content", 256)}
-    members, paths = archives.members(expanded).withColumns(measures), found.selectExpr("file_path AS archive_path")
-    store = BatchStore(spark, f"{output_dir}/{MEMBERS_FOLDER}")
-    store.write_all(store.next_batch_no, {_MEMBERS: members, _UNPACKED: paths})
-    store.commit(store.next_batch_no)
-    return stored_members(spark, output_dir)
-
-
-def stored_members(spark: SparkSession, folder: str) -> DataFrame | None:
-    """The members that each archive had when it was last unpacked into a folder; None if nothing ever was."""
-    store = BatchStore(spark, f"{folder}/{MEMBERS_FOLDER}")
-    if not store.next_batch_no:
-        return None
-    current = lookup_join(store.read(_MEMBERS), store.read(_UNPACKED), ["archive_path", BATCH_NO], "left_semi")
-    return current.drop(BATCH_NO)
-
 
 def extract_id_doi_map(spark: SparkSession, id_files: Files, output_dir: str, *, strict: bool = False) -> int:
     """Write ``id-doi-map`` from identifier files, in input order, and return the number of faults."""

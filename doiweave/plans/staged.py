@@ -9,7 +9,7 @@ from doiweave import filesystem
 from doiweave.operators.catalog import BR_ARCHIVE, ID_ARCHIVE
 from doiweave.operators.keyed import union_all
 from doiweave.operators.resolve import Corpus
-from doiweave.plans import doi_links, extraction
+from doiweave.plans import doi_links, extraction, unpacking
 from doiweave.plans.doi_links import LoadReport
 from doiweave.sources.archives import stored_json_members
 from doiweave.sources.csv_tables import (
@@ -51,7 +51,7 @@ class StagedRun:
     def run(self, downloads: Files | None = None) -> LoadReport:
         """Unpack any ``downloads``, then run all stages. One that fails raises, so the later ones do not start."""
         if downloads is not None:
-            extraction.unpack_archives(self._spark, downloads, self._work_dir, strict=self._strict)
+            unpacking.unpack_archives(self._spark, downloads, self._work_dir, strict=self._strict)
         self.extract_identifiers()
         self.extract_resources()
         return self.map_to_dois()
@@ -85,7 +85,7 @@ class StagedRun:
     def _files(self, given: Files | None, pattern: str, archive_name: str) -> DataFrame:
         if given is not None:
             return as_text_files(self._spark, given)
-        members = extraction.stored_members(self._spark, self._work_dir)
+        members = unpacking.stored_members(self._spark, self._work_dir)
         found = [] if members is None else [stored_json_members(members, archive_name)]
         if not found or filesystem.exists(self._spark, f"{self._work_dir}/{pattern.split('/')[0]}"):
             found.append(read_text_files(self._spark, f"{self._work_dir}/{pattern}", allow_empty=bool(found)))

@@ -7,7 +7,7 @@ from doiweave.functions import json_values, paths, text
 from doiweave.operators import extract
 from doiweave.operators.catalog import ID_ARCHIVE
 from doiweave.operators.keyed import union_all
-from doiweave.plans import checks, extraction
+from doiweave.plans import checks, extraction, unpacking
 from doiweave.queries import inputs
 from doiweave.queries.inputs import WITH_RELEASE
 from doiweave.scratch import scratch_path
@@ -223,10 +223,17 @@ def utf8_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_zip_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack every downloaded archive into a table of members, and list them with size and checksum."""
-    stored = extraction.unpack_archives(spark, inputs.zip_archives(spark, data_dir), scratch_path(spark, "output"))
+    stored = unpacking.unpack_archives(spark, inputs.zip_archives(spark, data_dir), scratch_path(spark, "output"))
     return stored.drop("content")
 
 
+def refresh_unpacked_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unpack each archive's first version, refresh to the newest, and report the files added, changed or removed."""
+    downloads, work_dir = inputs.zip_archives(spark, data_dir), scratch_path(spark, "output")
+    unpacking.unpack_first_versions(spark, downloads, work_dir)
+    return unpacking.refresh_archives(spark, downloads, work_dir, verify=True)
+
+
 def archive_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of each downloaded archive what it holds, and whether the jobs can use it as it is."""
     return archives.inventory(inputs.zip_archives(spark, data_dir))

@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doiweave.functions.paths import matches_glob
 from doiweave.queries import inputs
+from doiweave.queries.extraction import CHECK_REQUIRED_FIELDS_SQL
 from doiweave.queries.inputs import API_BASE, WITH_RELEASE, WITH_STORED_CORPUS
 from doiweave.scratch import scratch_path
 from doiweave.sources.corpus import STORED_TABLES, read_corpus
 from doiweave.sources.json_nodes import BR_FILES_PATTERN, ID_FILES_PATTERN
 from doiweave.sources.tables import stream_table
 from doiweave.streaming.citations import CitationCountsJob, DailyCoverageJob, FirstCitationsJob, TrendingWorksJob
-from doiweave.streaming.corpus import BrLinksJob, DoiCitationLinksJob, IdDoiMapJob, ReleaseWatchJob
+from doiweave.streaming.corpus import DoiCitationLinksJob, ReleaseWatchJob
+from doiweave.streaming.json_files import BrLinksJob, IdDoiMapJob, ReleaseLoadJob
 
 
 def _folder(spark: SparkSession, work_dir: str | None) -> str:
@@ -44,6 +46,30 @@ def stream_br_links(spark: SparkSession, data_dir: str, work_dir: str | None = N
     return BrLinksJob(spark, _folder(spark, work_dir)).catch_up(files)
 
 
+STREAM_LOAD_LEDGER_SQL = f"""{WITH_RELEASE}
+, arrived AS (SELECT 'id' AS dataset, file_path FROM id_json_files UNION ALL SELECT 'br', file_path FROM br_json_files)
+, states AS (
+    SELECT dataset, file_path, IF(fault IS NULL, 'loaded', 'rejected') AS status, IF(fault IS NULL, len(graph), 0) AS n
+    FROM graphs)
+, faulty AS (
+    SELECT dataset, file_path, count(DISTINCT node_pos) AS n FROM ({CHECK_REQUIRED_FIELDS_SQL})
+    WHERE node_pos >= 0 GROUP BY ALL)
+, extracted AS (
+    SELECT 'id' AS dataset, ord.file_path AS file_path, count(*) AS n FROM release_id_dois GROUP BY ALL
+    UNION ALL SELECT 'br', file_path, count(*) FROM br_links GROUP BY ALL)
+SELECT dataset, file_path, coalesce(status, 'ignored') AS status, coalesce(states.n, 0) AS n_nodes,
+       coalesce(faulty.n, 0) AS n_faulty_nodes, coalesce(extracted.n, 0) AS n_rows
+FROM arrived LEFT JOIN states USING (dataset, file_path) LEFT JOIN faulty USING (dataset, file_path)
+LEFT JOIN extracted USING (dataset, file_path)
+"""
+
+
+def stream_load_ledger(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Load a release as its files arrive, and account for each of them as loaded, rejected or ignored."""
+    files = (stream_table(spark, data_dir, name) for name in ("id_json_files", "br_json_files"))
+    return ReleaseLoadJob(spark, _folder(spark, work_dir)).catch_up(ReleaseLoadJob.combine(*files))
+
+
 STREAM_DOI_CITATION_LINKS_SQL = f"{WITH_STORED_CORPUS} SELECT citing_doi, citing_title, cited_doi FROM links"
 
 

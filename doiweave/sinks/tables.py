@@ -25,7 +25,8 @@ _RECORDS_PER_PART = 1_000_000
 
 def _replacing(rows: DataFrame) -> DataFrameWriter:
     """Readers tell a finished table by its ``_SUCCESS`` file, which some clusters switch off."""
-    return rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    whole = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    return whole.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
 
 
 def write_csv_table(rows: DataFrame, folder: str, table: CsvTable) -> None:
@@ -44,3 +45,8 @@ def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[
     path = f"{folder}/{name}"
     _replacing(rows).parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def overwrite_partitions(rows: DataFrame, folder: str, name: str, column: str) -> None:
+    """Replace those partitions of a Parquet table that ``rows`` has values of ``column`` for."""
+    _replacing(rows).option("partitionOverwriteMode", "dynamic").parquet(f"{folder}/{name}", partitionBy=column)

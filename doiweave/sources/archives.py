@@ -129,6 +129,18 @@ def expand_archives(archives: DataFrame) -> DataFrame:
     return flat_map_files(finished.select("file_path", "content"), _expand_content, _ENTRY)
 
 
+def fingerprints(archives: DataFrame) -> DataFrame:
+    """``archive_path``, ``length`` and a ``fingerprint`` of each archive's content, without inflating anything.
+
+    Of a loose archive only the directory is read, which lists every member's name, size and checksum.
+    """
+    if "content" in archives.columns:
+        described = archives.selectExpr("file_path", "bigint(length(content))", "sha2(content, 256)")
+    else:
+        described = _directories(archives).selectExpr("file_path", "length", "length || '-' || sha2(directory, 256)")
+    return described.toDF("archive_path", "length", "fingerprint")
+
+
 def _target_path() -> Column:
     return F.concat(archive_stem("archive_path"), F.lit("/"), "member")
 

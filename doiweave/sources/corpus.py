@@ -35,15 +35,16 @@ def read_corpus(spark: SparkSession, data_dir: str) -> Corpus:
 
 @dataclass(frozen=True)
 class Dataset:
-    """The good nodes and the faults of one set of JSON files. The text was parsed once and the result stored."""
+    """The good nodes and the faults of one set of JSON files. Both are read from the stored ``parsed`` rows."""
 
     nodes: DataFrame
     rejects: DataFrame
+    parsed: DataFrame
 
 
 def _load(parsed: DataFrame, dataset: str) -> Dataset:
     stored = materialize(parsed, f"{dataset}-nodes")
-    return Dataset(json_nodes.nodes(stored), json_nodes.violations(stored, dataset))
+    return Dataset(json_nodes.nodes(stored), json_nodes.violations(stored, dataset), stored)
 
 
 def load_identifiers(files: DataFrame) -> Dataset:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from doiweave.operators.joins import estimated_bytes
 from doiweave.sources.listing import list_files
-from doiweave.sources.tables import FILES_PER_BATCH, arrivals
 from doiweave.storage.in_tasks import file_content
 
 # What a job takes as input: a path pattern, or a file set that is already a DataFrame.
@@ -20,8 +19,6 @@ NOT_UTF8 = "not_utf8"
 # In a reject report, the position of a fault that concerns a whole file.
 WHOLE_FILE = -1
 
-_BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-
 # By default Spark does not cut a scan into smaller pieces than this.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
@@ -40,16 +37,6 @@ def as_text_files(spark: SparkSession, files: Files) -> DataFrame:
     return read_text_files(spark, files) if isinstance(files, str) else files
 
 
-def stream_text_files(spark: SparkSession, pattern: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The UTF-8 files that a path pattern matches, as a stream.
-
-    Files must appear whole: write them under a name that starts with ``_`` or ``.``, which a stream passes over, and
-    rename them when they are complete.
-    """
-    scan = arrivals(spark, _BINARY_FILE_SCHEMA, files_per_batch).format("binaryFile").load(pattern)
-    return decode_files(scan.selectExpr("path AS file_path", "modificationTime AS modified_at", "content"))
-
-
 def decode_files(files: DataFrame) -> DataFrame:
     """Decode ``content`` as UTF-8. A file in another encoding gets a ``read_fault`` instead of garbled text."""
     text = F.col("content").cast("string")

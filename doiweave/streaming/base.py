@@ -5,6 +5,7 @@ disk in RocksDB or in the job's own tables, and never on the heap.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -23,6 +24,18 @@ _STATE_SETTINGS = {
 }
 
 
+def start_batches(
+    stream: DataFrame, take_batch: Callable[[DataFrame, int], None], progress_dir: str, every: str | None
+) -> StreamingQuery:
+    """Start or resume a query that hands each batch of new or changed rows, and its number, to a function."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.outputMode("update").foreachBatch(take_batch).trigger(**trigger)
+    # A query takes its own copy of the settings when it starts.
+    partitions = {"spark.sql.shuffle.partitions": str(fixed_partitions(stream.sparkSession))}
+    with overriding(stream.sparkSession, _STATE_SETTINGS | partitions):
+        return writer.option("checkpointLocation", progress_dir).start()
+
+
 class StreamJob(ABC):
     """A streaming job that owns the folder ``work_dir``.
 
@@ -37,17 +50,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the job. It looks for new input ``every`` so often, or else stops once it has caught up."""
         self._store = None
-        writer = (
-            self._prepare(stream)
-            .writeStream.outputMode("update")
-            .foreachBatch(self._commit_once)
-            .option("checkpointLocation", f"{self.work_dir}/progress")
-            .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-        )
-        # A query takes its own copy of the settings when it starts.
-        partitions = {"spark.sql.shuffle.partitions": str(fixed_partitions(self.spark))}
-        with overriding(stream.sparkSession, _STATE_SETTINGS | partitions):
-            return writer.start()
+        return start_batches(self._prepare(stream), self._commit_once, f"{self.work_dir}/progress", every)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived since the last run, and return the :meth:`result`."""

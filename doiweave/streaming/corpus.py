@@ -1,24 +1,17 @@
-"""Streaming jobs that build the corpus's tables as files, rows and download pages arrive."""
+"""Streaming jobs that build the corpus's tables as stored rows and download pages arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doiweave.operators import catalog, extract
+from doiweave.operators import catalog
 from doiweave.operators.keyed import union_all
 from doiweave.plans.updates import LiveCorpus
 from doiweave.scratch import materialize
-from doiweave.sinks.batch_store import REJECTED_INPUT, BatchStore, StoredTable
-from doiweave.sources.corpus import STORED_TABLES, corpus_from_rows, load_identifiers, load_resources
+from doiweave.sinks.batch_store import BatchStore, StoredTable
+from doiweave.sources.corpus import STORED_TABLES, corpus_from_rows
 from doiweave.sources.files import spread_for_parsing
 from doiweave.streaming.base import StreamJob
 
-ID_DOI_MAP = StoredTable(
-    "id-doi-map", "id STRING, doi STRING, file_path STRING, node_pos INT", ("id",), order=("file_path", "node_pos")
-)
-BR_CITATION_LINKS = StoredTable(
-    "br-citation-links", "file_path STRING, citing_br_id STRING, citing_title STRING, cited_br_id STRING"
-)
-BR_ID_LINKS = StoredTable("br-id-links", "file_path STRING, br_id STRING, id_id STRING")
 MANIFEST = StoredTable(
     "manifest",
     "url STRING, name STRING, page_id BIGINT, fetched_at TIMESTAMP, download_url STRING",
@@ -28,48 +21,6 @@ MANIFEST = StoredTable(
 FAILED_PAGES = StoredTable("failed-pages", "page_id BIGINT, url STRING, name STRING, reason STRING")
 
 
-class _JsonFileJob(StreamJob):
-    def rejects(self) -> DataFrame:
-        """The bad files and nodes met so far. They never stop the stream."""
-        return self._read(REJECTED_INPUT)
-
-
-class IdDoiMapJob(_JsonFileJob):
-    """Keeps each identifier's current DOI from a stream of identifier files.
-
-    The last node by path and position wins, whenever its file arrives.
-    """
-
-    def result(self) -> DataFrame:
-        """``id``, ``doi`` and the ``file_path`` that stated it."""
-        return self._read(ID_DOI_MAP).drop("node_pos")
-
-    def _write_batch(self, store: BatchStore, batch_no: int, batch: DataFrame) -> None:
-        identifiers = load_identifiers(spread_for_parsing(batch, "file_path"))
-        statements = extract.id_doi_statements(identifiers.nodes).select("id", "doi", "ord.file_path", "ord.node_pos")
-        store.write_all(batch_no, {ID_DOI_MAP: statements, REJECTED_INPUT: identifiers.rejects})
-
-
-class BrLinksJob(_JsonFileJob):
-    """Appends the citation links and identifier links of a stream of resource files, each file exactly once."""
-
-    def result(self) -> DataFrame:
-        """Both link tables as one, with the ``file_path`` of each link."""
-        store = BatchStore(self.spark, self.work_dir)
-        return extract.stack_links(store.read(BR_CITATION_LINKS), store.read(BR_ID_LINKS), "file_path")
-
-    def _write_batch(self, store: BatchStore, batch_no: int, batch: DataFrame) -> None:
-        resources = load_resources(spread_for_parsing(batch, "file_path"))
-        store.write_all(
-            batch_no,
-            {
-                BR_CITATION_LINKS: extract.citation_links(resources.nodes, "file_path"),
-                BR_ID_LINKS: extract.identifier_links(resources.nodes).select("ord.file_path", "br_id", "id_id"),
-                REJECTED_INPUT: resources.rejects,
-            },
-        )
-
-
 class DoiCitationLinksJob(StreamJob):
     """Maintains the DOI citation table while citations, identifier links and DOI statements arrive in any order.
 

@@ -5,7 +5,7 @@ from unittest import mock
 import pytest
 
 from doiweave.errors import BadInputError
-from doiweave.plans.extraction import stored_members, unpack_archives
+from doiweave.plans.unpacking import stored_members, unpack_archives
 from doiweave.queries import extraction, resolution
 from doiweave.session import overriding
 from doiweave.sources import archives, zip_format

@@ -6,7 +6,7 @@ import pytest
 from doiweave.cli import COMMANDS, build_parser, main
 from doiweave.scratch import scratch_path
 from doiweave.sources.csv_tables import DOI_CITATION_LINKS, read_csv_table
-from doiweave.streaming.corpus import IdDoiMapJob
+from doiweave.streaming.json_files import IdDoiMapJob
 from tests.support.data import add_rows, bag, sql_result, write_files
 from tests.support.small_release import BR_FILES, DOI_LINKS, ID_FILES, N_IDS, as_archive
 
@@ -58,3 +58,10 @@ def test_watching_loads_the_files_that_have_arrived(spark, tmp_path):
     write_files(tmp_path, ID_FILES)
     assert main(["watch", "identifiers", f"{tmp_path}/corpus_id/*/*.json", f"{tmp_path}/job"]) == 0
     assert IdDoiMapJob(spark, f"{tmp_path}/job").result().count() == N_IDS
+
+
+def test_a_watched_release_exports_as_the_main_job_would(spark, tmp_path):
+    release, work = write_files(tmp_path / "release", ID_FILES | BR_FILES), f"{tmp_path}/work"
+    assert main(["export-watched", work, str(tmp_path)]) == main(["watch-release", str(release), str(tmp_path)]) == 1
+    assert main(["watch-release", str(release), work]) == main(["export-watched", work, str(tmp_path)]) == 0
+    assert bag(read_csv_table(spark, str(tmp_path), DOI_CITATION_LINKS)) == bag(DOI_LINKS)
