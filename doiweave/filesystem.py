@@ -49,6 +49,13 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
+def move_into(spark: SparkSession, path: str, folder: str) -> None:
+    """Move a file into a folder, where it appears whole."""
+    (file_system, source), (_, target) = _locate(spark, path), _locate(spark, f"{folder}/{path.rsplit('/', 1)[1]}")
+    if not (file_system.mkdirs(target.getParent()) and file_system.rename(source, target)):
+        raise OSError(f"{path} could not be moved into {folder}.")
+
+
 def remove_folder(spark: SparkSession, folder: str) -> None:
     """Delete a folder with its content. Only for scratch folders that this run has named and written itself."""
     file_system, location = _locate(spark, folder)

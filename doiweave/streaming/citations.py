@@ -3,10 +3,12 @@
 They take a stream with ``citing_br_id``, ``cited_br_id`` and ``recorded_at``.
 """
 
+from abc import abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from doiweave.functions.dates import utc_day, utc_week
 from doiweave.functions.text import default_empty
@@ -14,16 +16,14 @@ from doiweave.operators.extract import between_different_works
 from doiweave.operators.joins import fits_broadcast, lookup_join
 from doiweave.operators.keyed import union_all
 from doiweave.operators.resolve import Corpus, attach_to_both_ends
-from doiweave.scratch import materialize
+from doiweave.scratch import materialize, temporary_tables
 from doiweave.sinks.batch_store import BatchStore, StoredTable
-from doiweave.streaming.base import StreamJob
+from doiweave.streaming.base import StreamJob, start_batches
+from doiweave.streaming.relay import ChainedQuery, Relay
 
 CITATION_COUNTS = StoredTable(
     "citation-counts", "cited_doi STRING, n_links BIGINT, n_citers BIGINT, last_cited_at TIMESTAMP", ("cited_doi",)
 )
-CITING_PAIRS = StoredTable(
-    "citing-pairs", f"{CITATION_COUNTS.schema}, citing_doi STRING", keys=("citing_doi", "cited_doi")
-)
 DAILY_COVERAGE = StoredTable(
     "daily-coverage",
     "day DATE, n_links BIGINT, n_resolved BIGINT, n_citing_unresolved BIGINT, n_cited_unresolved BIGINT",
@@ -49,15 +49,37 @@ def _track(events: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataF
 class _ResolvingJob(StreamJob):
     """Looks up both ends of arriving links in a corpus, which is read once and then held fixed.
 
-    Each batch is resolved on its own, so its hot keys are found anew and only its own ids' DOIs are shuffled.
+    A first query resolves each batch on its own, so its hot keys are found anew and only its own ids' DOIs are
+    shuffled, and reduces it to *gains*. A second adds those up in Spark's state store and upserts the changed totals.
     """
 
+    _TOTALS: StoredTable
+    _GAINS_SCHEMA: str
+
     def __init__(self, spark: SparkSession, work_dir: str, corpus: Corpus) -> None:
         super().__init__(spark, work_dir)
         self._dois = corpus.resource_dois
+        self._relay = Relay(spark, f"{work_dir}/gains", self._GAINS_SCHEMA)
 
-    def _prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("citing_br_id", default_empty("cited_br_id").alias("cited_br_id"), "recorded_at")
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery | ChainedQuery:
+        """Start or resume both queries. Without an interval the second starts once the first has caught up."""
+        links = stream.select("citing_br_id", default_empty("cited_br_id").alias("cited_br_id"), "recorded_at")
+        resolving = start_batches(links, self._pass_on, f"{self.work_dir}/resolving", every)
+        if not every:
+            resolving.awaitTermination()
+        adding = super().start(self._relay.stream(), every)
+        return ChainedQuery(resolving, adding) if every else adding
+
+    @abstractmethod
+    def _gains(self, links: DataFrame) -> DataFrame:
+        """What a batch of links adds to the totals."""
+
+    def _pass_on(self, links: DataFrame, batch_no: int) -> None:
+        with temporary_tables(self.spark):
+            self._relay.append(batch_no, lambda: self._gains(links))
+
+    def _write_batch(self, store: BatchStore, batch_no: int, batch: DataFrame) -> None:
+        store.write(self._TOTALS, batch_no, batch)
 
     def _with_dois(self, links: DataFrame, how: str) -> DataFrame:
         dois = self._dois
@@ -67,51 +89,53 @@ class _ResolvingJob(StreamJob):
             dois = materialize(lookup_join(dois, materialize(ids, "ids"), "br_id", "left_semi"), "resource-dois")
         return attach_to_both_ends(links, dois, how)
 
-    @staticmethod
-    def _add(store: BatchStore, table: StoredTable, batch_no: int, gains: DataFrame, *totals: Column) -> None:
-        """Combine a batch's gains with the stored rows of the same keys."""
-        earlier = store.read(table, matching=gains.select(*table.keys).distinct())
-        store.write(table, batch_no, union_all([gains, earlier]).groupBy(*table.keys).agg(*totals))
-
 
 class CitationCountsJob(_ResolvingJob):
     """Keeps live, exact citation counts per DOI."""
 
+    _TOTALS = CITATION_COUNTS
+    _GAINS_SCHEMA = "citing_doi STRING, cited_doi STRING, n_links BIGINT, last_cited_at TIMESTAMP"
+
     def result(self) -> DataFrame:
         """Per ``cited_doi``: ``n_links`` from other DOIs, the distinct ``n_citers`` and ``last_cited_at``."""
         return self._read(CITATION_COUNTS)
 
-    def _write_batch(self, store: BatchStore, batch_no: int, batch: DataFrame) -> None:
-        """Store what the batch adds to each pair of DOIs. A pair that was not stored before brings a new citer."""
-        keys, newest = list(CITING_PAIRS.keys), F.max("last_cited_at").alias("last_cited_at")
-        links = self._with_dois(batch, "inner").where("citing_doi != cited_doi")
-        pairs = links.groupBy(*keys).agg(F.count("*").alias("n_links"), F.max("recorded_at").alias("last_cited_at"))
-        if store.next_batch_no:
-            pairs = materialize(pairs, "pairs")
-        known = store.read(CITING_PAIRS, matching=pairs.select(*keys)).selectExpr(*keys, "0L AS n_citers")
-        gains = store.write(CITING_PAIRS, batch_no, pairs.join(known, keys, "left").na.fill({"n_citers": 1}))
-        sums = (F.sum(column).alias(column) for column in ("n_links", "n_citers"))
-        self._add(store, CITATION_COUNTS, batch_no, gains, *sums, newest)
+    def _gains(self, links: DataFrame) -> DataFrame:
+        pairs = self._with_dois(links, "inner").where("citing_doi != cited_doi").groupBy("citing_doi", "cited_doi")
+        return pairs.agg(F.count("*").alias("n_links"), F.max("recorded_at").alias("last_cited_at"))
+
+    def _prepare(self, stream: DataFrame) -> DataFrame:
+        """Every gain brings links, and the first one of a pair of DOIs a citer too."""
+        new_citers = stream.select("citing_doi", "cited_doi").dropDuplicates()
+        return union_all([stream.drop("citing_doi"), new_citers]).groupBy("cited_doi").agg(
+            F.sum("n_links").alias("n_links"),
+            F.count("citing_doi").alias("n_citers"),
+            F.max("last_cited_at").alias("last_cited_at"),
+        )
 
 
 class DailyCoverageJob(_ResolvingJob):
     """Monitors how many of each UTC day's links resolve to DOIs."""
 
+    _TOTALS = DAILY_COVERAGE
+    _GAINS_SCHEMA = DAILY_COVERAGE.schema
+
     def result(self) -> DataFrame:
         """Per ``day``: ``n_links``, ``n_resolved``, and the links that lack a DOI at either end."""
         return self._read(DAILY_COVERAGE)
 
-    def _write_batch(self, store: BatchStore, batch_no: int, batch: DataFrame) -> None:
-        links = self._with_dois(batch.where(F.col("recorded_at").isNotNull()), "left")
+    def _gains(self, links: DataFrame) -> DataFrame:
+        resolved = self._with_dois(links.where(F.col("recorded_at").isNotNull()), "left")
         citing_missing, cited_missing = F.col("citing_doi").isNull(), F.col("cited_doi").isNull()
-        days = links.groupBy(utc_day("recorded_at").alias("day")).agg(
+        return resolved.groupBy(utc_day("recorded_at").alias("day")).agg(
             F.count("*").alias("n_links"),
             F.count_if(~citing_missing & ~cited_missing).alias("n_resolved"),
             F.count_if(citing_missing).alias("n_citing_unresolved"),
             F.count_if(cited_missing).alias("n_cited_unresolved"),
         )
-        sums = (F.sum(column).alias(column) for column in days.columns[1:])
-        self._add(store, DAILY_COVERAGE, batch_no, materialize(days, "days"), *sums)
+
+    def _prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.groupBy("day").agg(*(F.sum(column).alias(column) for column in stream.drop("day").columns))
 
 
 class FirstCitationsJob(StreamJob):

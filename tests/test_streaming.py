@@ -9,16 +9,18 @@ from unittest import mock
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from doiweave import filesystem
 from doiweave.operators.joins import HotKeys
 from doiweave.queries import inputs
+from doiweave.sinks.batch_store import BatchStore
 from doiweave.sources.corpus import STORED_TABLES, read_corpus
-from doiweave.sources.files import stream_text_files
 from doiweave.sources.tables import stream_table
 from doiweave.streaming.citations import CitationCountsJob, DailyCoverageJob, FirstCitationsJob, TrendingWorksJob
-from doiweave.streaming.corpus import BrLinksJob, DoiCitationLinksJob, IdDoiMapJob, ReleaseWatchJob
+from doiweave.streaming.corpus import DoiCitationLinksJob, ReleaseWatchJob
+from doiweave.streaming.json_files import BrLinksJob, IdDoiMapJob
 from tests.support import sites
 from tests.support.data import add_graph, add_rows, bag, day, document, rows, sql_result, table_rows, write_files
-from tests.support.failures import stopping_after_commit, stopping_before_commit
+from tests.support.failures import Stop, stopping_after_commit, stopping_before_commit
 
 
 def shuffled_thirds(data_dir: str, table: str) -> list[list[tuple]]:
@@ -27,9 +29,9 @@ def shuffled_thirds(data_dir: str, table: str) -> list[list[tuple]]:
     return [everything[part::3] for part in range(3)]
 
 
-def run_until_stopped(job, stream, stop) -> None:
+def run_until_stopped(run, source, stop) -> None:
     with stop(), nullcontext() if stop is nullcontext else pytest.raises(StreamingQueryException):
-        job.catch_up(stream)
+        run(source)
 
 
 @pytest.mark.parametrize(
@@ -40,10 +42,27 @@ def test_counts_are_exact_whichever_side_of_the_commit_a_stop_falls_on(spark, sm
     stops = [stopping_after_commit, stopping_before_commit, nullcontext]
     for arrivals, stop in zip(shuffled_thirds(small_data, "br_citation_rows"), stops):
         data_dir = add_rows(tmp_path / "data", br_citation_rows=arrivals)
-        run_until_stopped(job, stream_table(spark, data_dir, "br_citation_rows"), stop)
+        run_until_stopped(job.catch_up, stream_table(spark, data_dir, "br_citation_rows"), stop)
     assert bag(job.result()) == bag(sql_result(query, small_data))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_counts_come_from_the_state_alone_and_survive_a_half_relayed_batch(spark, small_data, tmp_path):
+    def move_and_stop(*arguments, move=filesystem.move_into):
+        move(*arguments)
+        raise Stop
+
+    job = CitationCountsJob(spark, f"{tmp_path}/job", read_corpus(spark, small_data))
+    for arrivals in shuffled_thirds(small_data, "br_citation_rows"):
+        data_dir = add_rows(tmp_path / "data", br_citation_rows=arrivals)
+    links = stream_table(spark, data_dir, "br_citation_rows", files_per_batch=2)
+    run_until_stopped(job.catch_up, links, lambda: mock.patch.object(filesystem, "move_into", move_and_stop))
+    assert len(list(tmp_path.glob("job/gains/rows/part-*"))) == 1 and list(tmp_path.glob("job/gains/staged/0/part-*"))
+    with mock.patch.object(BatchStore, "read", side_effect=Stop):
+        job.start(links).awaitTermination()
+    assert bag(job.result()) == bag(sql_result("stream_citation_counts", small_data))
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_work_that_turns_hot_after_the_start_is_split(spark, tmp_path):
     data_dir = add_graph(tmp_path, [], map(str, range(6000)))
@@ -98,11 +117,11 @@ def test_the_last_file_by_path_wins_whenever_it_arrives_and_however_old_it_is(sp
 
     job = IdDoiMapJob(spark, f"{tmp_path}/job")
     write_files(tmp_path, {"in/2.json": stating(a="", b="old")})
-    job.catch_up(stream_text_files(spark, f"{tmp_path}/in/*.json"))
+    job.watch(f"{tmp_path}/in/*.json")
     # The last file is damaged on purpose.
     write_files(tmp_path, {"in/10.json": stating(a="late"), "in/3.json": stating(b="new"), "in/4.json": "{"})
     os.utime(tmp_path / "in/3.json", (0, day(0).timestamp()))
-    current = job.catch_up(stream_text_files(spark, f"{tmp_path}/in/*.json", files_per_batch=2))
+    current = job.watch(f"{tmp_path}/in/*.json", files_per_batch=2)
     assert bag(current) == bag([("a", "", f"file:{tmp_path}/in/2.json"), ("b", "new", f"file:{tmp_path}/in/3.json")])
     assert rows(job.rejects()) == [("id", f"file:{tmp_path}/in/4.json", -1, "json")]
 
@@ -112,7 +131,7 @@ def test_each_resource_file_is_appended_exactly_once(spark, tmp_path):
     content = document({"iri": "a", "identifier": "i", "citation": ["b", "b"]}, "not a node")
     for n, stop in enumerate([stopping_before_commit, stopping_after_commit, nullcontext]):
         write_files(tmp_path, {f"in/{n}.json": content})
-        run_until_stopped(job, stream_text_files(spark, f"{tmp_path}/in/*.json"), stop)
+        run_until_stopped(job.watch, f"{tmp_path}/in/*.json", stop)
     links = [("citation", "a", "b", ""), ("citation", "a", "b", ""), ("identifier", "a", "i", None)]
     assert bag(job.result()) == bag((f"file:{tmp_path}/in/{n}.json", *link) for n in range(3) for link in links)
     assert job.rejects().count() == 3
