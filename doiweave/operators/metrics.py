@@ -133,11 +133,15 @@ def field_normalised_impact(citations: DataFrame, topics: DataFrame) -> DataFram
     return compared.withColumn("impact", F.try_divide("n_citers", "expected_citers"))
 
 
-def publication_years(corpus: Corpus, date_rows: DataFrame) -> DataFrame:
-    """``doi`` and the earliest ``year`` that the last date statement of one of its resources starts with."""
+def stated_years(date_rows: DataFrame) -> DataFrame:
+    """``br_id`` and ``year`` of each resource whose last date statement starts with four digits."""
     last = date_rows.groupBy("br_id").agg(F.max_by("published", "line_no").alias("published"))
-    dated = last.select("br_id", F.regexp_extract("published", r"\A[0-9]{4}", 0).try_cast("int").alias("year"))
-    return corpus.resource_dois.join(dated.na.drop(), "br_id").groupBy("doi").agg(F.min("year").alias("year"))
+    return last.select("br_id", F.regexp_extract("published", r"\A[0-9]{4}", 0).try_cast("int").alias("year")).na.drop()
+
+
+def publication_years(corpus: Corpus, date_rows: DataFrame) -> DataFrame:
+    """``doi`` and the earliest ``year`` that is stated for one of its resources."""
+    return corpus.resource_dois.join(stated_years(date_rows), "br_id").groupBy("doi").agg(F.min("year").alias("year"))
 
 
 def annual_report(corpus: Corpus, date_rows: DataFrame) -> DataFrame:

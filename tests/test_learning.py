@@ -3,10 +3,11 @@
 import hashlib
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import combinations, islice
-from statistics import fmean
+from statistics import fmean, median
 
 import numpy as np
 import pytest
@@ -295,3 +296,29 @@ def test_the_weight_of_references_is_fitted_on_whole_lists(spark, tmp_path, top)
     data_dir = add_rows(tmp_path, br_citation_rows=[(citing, None, work) for citing, work in pairs])
     best = recommend_references(inputs.citation_rows(spark, data_dir), top).where("br_id = 'newcomer' AND rank = 1")
     assert rows(best) == [("newcomer", 1, "z00", pytest.approx(score))]
+
+
+def test_held_out_years_are_estimated_far_better_than_by_the_median(spark, sample_data):
+    last = {br_id: published for _, br_id, published, _ in sorted(table_rows(sample_data, "br_date_rows"))}
+    stated = {key: int(text[:4]) for key, text in last.items() if re.match("(?!0000|1900|9999)[0-9]{4}", text or "")}
+    ids = {end for link in table_rows(sample_data, "br_citation_rows", "citing_br_id", "cited_br_id") for end in link}
+    splits = {key: "undated" if key not in stated else "test" if hash_digit(key) < 3 else "train" for key in ids if key}
+    result = rows(learning.estimate_publication_years(spark, sample_data))
+    assert bag(row[:3] for row in result) == bag((key, stated.get(key), split) for key, split in splits.items())
+    assert all(row[3] is not None for row in result)
+
+    usual = median(year for _, year, split, _ in result if split == "train")
+    errors = [(abs(estimate - year), abs(usual - year)) for _, year, split, estimate in result if split == "test"]
+    of_model, of_median = map(fmean, zip(*errors))
+    assert len(errors) >= 500 and of_model <= 0.4 * of_median
+
+
+def test_held_out_and_placeholder_years_never_reach_the_model(spark, tmp_path):
+    test, train = (next(key for key in map(str, range(99)) if (hash_digit(key) < 3) == side) for side in (True, False))
+    links = [(test, "", train), (train, "", "vague"), ("alone", "", "alone"), ("alone", "", None), ("", "", test)]
+    dates = [(1, test, "2011-03"), (2, "vague", "9999-12-31"), (3, train, " 2005"), (4, "unlinked", "1999")]
+    data_dir = add_rows(tmp_path, br_citation_rows=links, br_date_rows=dates)
+    assert [row[3] for row in rows(learning.estimate_publication_years(spark, data_dir))] == [None] * 4
+    add_rows(tmp_path, br_date_rows=[(5, train, "2005")])
+    splits = [(test, 2011, "test"), (train, 2005, "train"), ("vague", None, "undated"), ("alone", None, "undated")]
+    assert bag(learning.estimate_publication_years(spark, data_dir)) == bag((*row, 2005) for row in splits)
