@@ -1,21 +1,24 @@
-"""Mixing sources by weights that change in the course of training, with built-in functions only.
+"""Mixing sources by weights that change in the course of training.
 
 A source's *schedule* lists its weights at evenly spaced moments from the start of training (0) to its end (1), with
-straight lines between them. The integral of a schedule sets the source's share of the words. Its documents are lined
-up in a shuffled order, epoch after epoch, until that target is met. A document's *position* is the moment at which
-the source's cumulative demand reaches the document's middle word. Sorting by position gives the training order.
+straight lines between them. The integral of a schedule sets the source's share of the words. Whole documents are drawn
+to meet that target (``quotas.py``), and lined up in a shuffled order, epoch after epoch. A document's *position* is the
+moment at which the source's cumulative demand reaches its middle word. Sorting by position gives the training order.
 """
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doiweave.llm.frames import digest_of, store, unused_name
+from doiweave.llm.frames import digest_of, store, store_observed, unused_name
+from doiweave.llm.quotas import Sizes, copies_per_size
 from doiweave.llm.words import word_count
 from doiweave.operators.joins import lookup_join
-from doiweave.operators.ordered_groups import over_groups, ranked, running_sum
+from doiweave.operators.ordered_groups import group_sum, over_groups, position, ranked, running_sum
 
 # The integral of the weights up to each moment of a schedule, with the time between two moments as the unit.
 _AREAS = """aggregate(sequence(1, size(weights) - 1), array(0D),
@@ -54,11 +57,34 @@ def _with_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFram
         level, n_exhausted = max(level, (share * total - (supplied or 0)) / open_weight), n_now
 
 
+def _quotas(units: DataFrame, targets: DataFrame, max_epochs: int, tolerance: float, seed: int) -> DataFrame:
+    """Per source and number of ``words``: its ``n_docs`` of that size, and the ``n_copies`` to take of them."""
+
+    def solve(histogram: pa.Table) -> pa.Table:
+        histogram = histogram.sort_by("words")
+        sizes = Sizes(*(np.asarray(histogram[name]) for name in ("words", "n_docs", "chance")))
+        n_copies = copies_per_size(sizes, histogram["target"][0].as_py(), max_epochs, tolerance)
+        return histogram.select(["source_key", "words", "n_docs"]).append_column("n_copies", pa.array(n_copies))
+
+    histograms = units.where("words > 0").groupBy("source_key", "words").agg(F.count("*").alias("n_docs"))
+    chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "source_key", "words"), 11) / 2.0**53
+    posed = histograms.withColumn("chance", chance).join(targets.select("source_key", "target"), "source_key")
+    schema = "source_key STRING, words BIGINT, n_docs BIGINT, n_copies BIGINT"
+    return store(posed.groupBy("source_key").applyInArrow(solve, schema), "quotas")
+
+
+def _with_epochs(units: DataFrame, quotas: DataFrame) -> DataFrame:
+    """Deal each size's copies to its documents in turn, which gives each its ``n_epochs``."""
+    keys = ["source_key", "words"]
+    dealt = lookup_join(over_groups(units, keys, ["lot"], turn=position()), quotas, keys, "left", keys_like=units)
+    return dealt.select(*units.columns, F.expr("int(coalesce((n_copies + n_docs - turn) DIV n_docs, 0)) AS n_epochs"))
+
+
 def _with_position(copies: DataFrame) -> DataFrame:
     """Invert cumulative demand: find the stretch of the schedule, then solve its quadratic in a stable form."""
     root = "try_divide(2 * rest, weight + sqrt(greatest(weight * weight + 2 * slope * rest, 0)))"
     return (
-        copies.withColumn("area", F.expr("middle / target * element_at(areas, -1)"))
+        copies.withColumn("area", F.expr("(words_so_far - words / 2) / words_taken * element_at(areas, -1)"))
         .withColumn("k", F.expr("least(size(filter(areas, reached -> reached <= area)), size(areas) - 1) - 1"))
         .selectExpr("*", "area - areas[k] AS rest", "weights[k] AS weight", "weights[k + 1] - weights[k] AS slope")
         .withColumn("position", F.expr(f"(k + coalesce({root}, 0)) / (size(weights) - 1)"))
@@ -80,12 +106,19 @@ class Curriculum:
 
     @classmethod
     def plan(
-        cls, docs: DataFrame, schedules: DataFrame, share: float = 1.0, max_epochs: int = 3, seed: int = 0
+        cls,
+        docs: DataFrame,
+        schedules: DataFrame,
+        share: float = 1.0,
+        max_epochs: int = 3,
+        seed: int = 0,
+        tolerance: float = 0.005,
     ) -> "Curriculum":
         """Plan a mix of ``share`` times the words of ``docs``, taking no document more than ``max_epochs`` times.
 
-        ``schedules`` has ``source`` and an array of ``weights``. Documents are taken whole, so each source's words
-        miss its target by half a document at most. The same ``seed`` gives the same plan on any partitioning.
+        ``schedules`` has ``source`` and an array of ``weights``. Each source's words come within the share
+        ``tolerance`` of its target, or else as near as whole documents allow. The same ``seed`` gives the same plan
+        on any partitioning.
 
         Null is a source like any other, and a null ``doc_id`` an id like any other. A source without a schedule
         weighs 0, as does a null, negative or infinite weight; of several schedules the greatest counts. A text
@@ -98,14 +131,16 @@ class Curriculum:
 
         totals = units.groupBy("source_key").agg(F.sum("words").alias("source_size"))
         sources = store(totals.join(_integrated(schedules), "source_key", "left").fillna({"mean_weight": 0}), "sources")
-        lined_up = over_groups(units, ["source_key"], ["lot"], words_so_far=running_sum("words"))
         targets = _with_targets(sources, share, max_epochs)
-        documents = store(lookup_join(lined_up, targets, "source_key", keys_like=units), "lined-up")
-
-        copies = documents.withColumn("epoch", F.explode(F.lit(list(range(max_epochs))))).withColumn(
-            "middle", F.expr("epoch * source_size + words_so_far - words / 2")
-        )
-        taken = _with_position(copies.where("words > 0 AND middle < target")).select("position", "lot", "epoch")
+        drawn = store(_with_epochs(units, _quotas(units, targets, max_epochs, tolerance, seed)), "drawn")
+        documents = lookup_join(drawn, targets.select("source_key", "source_size", "target"), "source_key")
+
+        epochs = F.explode(F.sequence(F.lit(0), F.col("n_epochs") - 1)).alias("epoch")
+        copies = drawn.where("n_epochs > 0").select("source_key", "lot", "words", epochs)
+        sums = {"words_so_far": running_sum("words"), "words_taken": group_sum("words")}
+        lined_up = over_groups(copies, ["source_key"], ["epoch", "lot"], **sums)
+        scheduled = lookup_join(lined_up, targets, "source_key", keys_like=drawn)
+        taken = _with_position(scheduled).select("position", "lot", "epoch")
         placements = ranked(taken, taken.columns, "step", first=0)
         return cls(documents.select("lot", "doc_id", "size", "n_rows", "source_size", "target"), placements, seed)
 
@@ -117,27 +152,42 @@ class Curriculum:
             "doc_id", "size", "source_size", "target", "size * size(steps) AS taken", "steps"
         )
 
-    def arrange(self, docs: DataFrame) -> DataFrame:
-        """The planned rows of ``docs`` with all their columns, repeats included, range-sorted in training order."""
+    def arrange(self, docs: DataFrame, step_column: str | None = None) -> DataFrame:
+        """The planned rows of ``docs`` with all their columns, repeats included, range-sorted in training order.
+
+        With ``step_column`` each row keeps its step under that name, in place of any such column. Later steps may
+        then shuffle the rows as they like.
+        """
         lot, step = unused_name(docs, "lot"), unused_name(docs, "step")
         steps = self.placements.select("lot", "step").toDF(lot, step)
-        return docs.withColumn(lot, _lot(self.seed)).join(steps, lot).orderBy(step).drop(lot, step)
+        arranged = docs.withColumn(lot, _lot(self.seed)).join(steps, lot).orderBy(step).drop(lot)
+        numbered = arranged.withColumn(step_column, F.col(step)) if step_column else arranged
+        return numbered if step_column and step_column.lower() == step else numbered.drop(step)
 
 
 def with_stored_order(docs: DataFrame, name: str) -> DataFrame:
-    """Number the rows of a Parquet table from 0 as they were written; null if ``docs`` is not read from files.
+    """Number the rows of a Parquet table from 0 as they were written, in place of any column of that name.
 
-    Spark reads files in any order, so this is how later steps keep the order of an arranged corpus.
+    Spark reads files in any order, so this is how later steps keep the order of an arranged corpus. The numbers have
+    no gaps, also where a filter has dropped rows. Rows that are not read from files are stored first, and so are
+    numbered in the order that they have now.
     """
     try:
         origin = docs.metadataColumn("_metadata")
     except AnalysisException:
-        return docs.withColumn(name, F.lit(None).cast("long"))
-    file, start = unused_name(docs, "file"), unused_name(docs, "start")
-    sizes = docs.groupBy(origin["file_path"].alias("file")).agg(F.count("*").alias("n_rows"))
+        return with_stored_order(store(docs, "in-order"), name)
+    file, start, row = (unused_name(docs, column) for column in ("file", "start", "row"))
+    placed = docs.withColumns({file: origin["file_path"], row: origin["row_index"]})
+    sizes = placed.groupBy(F.col(file).alias("file")).agg(
+        F.count("*").alias("n_rows"), F.max(row).alias("last_row"), F.sum(row).alias("row_sum")
+    )
+    is_whole = F.expr("last_row = n_rows - 1 AND 2 * row_sum = n_rows * last_row")
+    sizes, seen = store_observed(sizes, "file-sizes", n_incomplete=F.count_if(~is_whole))
+
     # Part numbers outgrow their padding, so a longer name is a later part.
+    if seen["n_incomplete"]:
+        return ranked(placed, [F.length(file), file, row], name, first=0).drop(file, row)
     parts = sizes.selectExpr("*", "0 AS table_no", "length(file) AS name_length")
     summed = over_groups(parts, ["table_no"], ["name_length", "file"], n_so_far=running_sum("n_rows"))
     starts = store(summed.selectExpr("file", "n_so_far - n_rows").toDF(file, start), "file-starts")
-    numbered = lookup_join(docs.withColumns({file: origin["file_path"], name: origin["row_index"]}), starts, file)
-    return numbered.withColumn(name, F.col(name) + F.col(start)).drop(file, start)
+    return lookup_join(placed, starts, file).withColumn(name, F.col(row) + F.col(start)).drop(file, start, row)

@@ -1,11 +1,17 @@
 import math
 import random
+from itertools import accumulate
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from doiweave.llm.mixing import Curriculum, with_stored_order
 from doiweave.llm.queries import rotating_schedules
+from doiweave.llm.quotas import Sizes, copies_per_size
+from tests.llm import mixing_model
 from tests.llm.support import ODD_TEXTS, words_of
 from tests.support.data import bag, rows
 
@@ -48,6 +54,51 @@ def test_positions_invert_each_sources_cumulative_demand(spark):
     assert [row[0] for row in rows(plan.arrange(docs))] == [row[3] for row in in_order]
 
 
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@given(st.dictionaries(st.integers(1, 30) | st.integers(1, 2_000), st.integers(1, 5), min_size=1), st.floats(0, 3))
+def test_quotas_come_as_near_as_any_choice_of_documents(histogram, epochs):
+    words, n_docs = np.array(sorted(histogram.items())).T
+    target = epochs * (words @ n_docs)
+    copies = copies_per_size(Sizes(words, n_docs, np.random.default_rng(0).random(len(words))), target, 3, 0.005)
+    assert all(copies >= 0) and all(copies <= 3 * n_docs)
+    assert abs(copies @ words - target) <= mixing_model.allowed_miss(np.repeat(words, n_docs).tolist(), target)
+
+
+def test_a_huge_source_is_taken_evenly():
+    words, n_docs = np.array([1, 700, 20_000, 9_000_000]), np.array([10**12, 10**10, 10**6, 1])
+    target = 1.37 * (words @ n_docs)
+    copies = copies_per_size(Sizes(words, n_docs, np.full(4, 0.5)), target, 3, 0.005)
+    assert all(np.abs(copies - 1.37 * n_docs) <= 1) and copies @ words == pytest.approx(target, rel=1e-6)
+
+
+def test_sources_of_very_uneven_documents_meet_their_targets_and_schedules(spark, as_if_large):
+    sizes = {"mostly short": [20] * 300 + [9_000, 15_000], "few": [5, 90, 410, 2_600, 2_900], "even": [70] * 150}
+    weights = {"mostly short": [1.5, 1.0, 0.5], "few": [0.0, 1.0], "even": [1.0, 4.0, 1.0]}
+    mean_weights = {"mostly short": 1.0, "few": 0.5, "even": 2.5}
+    targets = mixing_model.targets({source: sum(own) for source, own in sizes.items()}, mean_weights)
+    listed = [("w " * size, source) for source, own in sizes.items() for size in own]
+    docs = sourced(spark, [(n, *row) for n, row in enumerate(listed)])
+    plan = Curriculum.plan(docs, schedules(spark, weights.items()))
+    placed = plan.placements.join(plan.documents, "lot").join(docs, "doc_id")
+    in_order = sorted(rows(placed.select("step", "doc_id", "source", "position", "size", "target")))
+    for source, target in targets.items():
+        positions, taken, stated = zip(*(row[3:] for row in in_order if row[2] == source))
+        assert stated[0] == pytest.approx(target)
+        assert abs(sum(taken) - target) <= mixing_model.allowed_miss(sizes[source], target) <= 0.02 * target
+        shares = [(so_far - size / 2) / sum(taken) for so_far, size in zip(accumulate(taken), taken)]
+        assert positions == pytest.approx([mixing_model.position(weights[source], share) for share in shares], abs=1e-4)
+    for name in ("step", "source"):
+        assert rows(plan.arrange(docs, name).select(name, "doc_id")) == [row[:2] for row in in_order]
+
+
+def test_filtered_and_unstored_rows_are_numbered_in_order_and_without_gaps(spark, tmp_path):
+    descending = spark.range(0, 90, 1, 5).withColumn("position", F.lit("mine")).orderBy(F.desc("id"))
+    assert bag(with_stored_order(descending, "position")) == bag((89 - n, n) for n in range(90))
+    spark.range(0, 90, 1, 7).write.parquet(f"{tmp_path}/arranged")
+    filtered = spark.read.parquet(f"{tmp_path}/arranged").where("id % 3 = 0")
+    assert bag(with_stored_order(filtered, "position")) == bag((3 * n, n) for n in range(30))
+
+
 def test_the_order_of_many_files_is_restored_without_a_broadcast_of_them(spark, tmp_path, as_if_large):
     spark.range(0, 500, 1, 23).selectExpr("id", "'mine' AS file").write.parquet(f"{tmp_path}/arranged")
     numbered = with_stored_order(spark.read.parquet(f"{tmp_path}/arranged"), "position")
