@@ -8,12 +8,14 @@
 4. The survivors are verified on their full sets of shingles, compared as text. Pairs that are already connected
    are skipped, and only a spanning forest leaves a task.
 
-A leader's group may be huge. It is then first compared in parts that each hold the leader. What that connects to
-the group's largest component needs no more comparisons among itself, and a document with too many shingles of its
-own, such as a page on a common template, needs none at all. Only the rest is compared with all, in tiles.
+A leader's group may be huge. It is then first compared in parts that each hold the leader, and any group whose
+comparisons keep failing is put off. Such groups are merged into *families* and finished together. What is connected to
+a family's largest component needs no more comparisons among itself, and a document with too many shingles of its own
+needs none at all. If few are left they are compared with all, in tiles; if many, as on a template whose fields come
+from a shared pool, the family is split by its rarest shingles first (``prefix_filter.py``).
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -24,17 +26,34 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doiweave.llm.arrays import GOLDEN, cut_bytes, mix, offsets_of, ranges, run_bounds, run_sums, text_portions
-from doiweave.llm.frames import probably_among, smallest_linked, store, store_counted
+from doiweave.llm.arrays import (
+    GOLDEN,
+    cut_bytes,
+    flat_bytes,
+    mix,
+    offsets_of,
+    ranges,
+    run_bounds,
+    run_sums,
+    text_portions,
+)
+from doiweave.llm.frames import probably_among, smallest_linked, store, store_counted, store_observed
+from doiweave.llm.prefix_filter import family_links
 from doiweave.llm.tiles import Tiles, assign_blocks, map_tiles, single_block
 from doiweave.llm.words import Words, window_hashes
 from doiweave.operators.joins import lookup_join, with_key_totals
 
 # A block holds about this many shingles, each document counting some more for the pairs that it makes.
 BLOCK_WEIGHT = 500_000
-_WEIGHT = "n_shingles + 500"
+_ROW_WEIGHT = 500
+_WEIGHT = f"n_shingles + {_ROW_WEIGHT}"
+
+# A group is put off once this many comparisons per member have failed in a row.
+_PATIENCE = 16
 
 _SKETCH = "n_shingles BIGINT, set_high BIGINT, set_low BIGINT, signature BINARY"
+_LINKS = "src BIGINT, dst BIGINT"
+_PART = ["leader", "part"]
 _SET = ["set_high", "set_low"]
 _LINKABLE = "doc_id IS NOT NULL AND n_shingles > 0"
 
@@ -57,6 +76,10 @@ class Similarity:
         if not (self.shingle_words >= 1 and 0 < self.threshold <= 1 and 0 < self.miss_probability < 1):
             raise ValueError("Need at least one word, a threshold in (0, 1] and a miss probability in (0, 1).")
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(1_000_000)
+
     def banding(self) -> tuple[int, int]:
         """The number of bands and of hashes in each: the most selective choice that the signature allows."""
         for width in range(self.n_hashes, 0, -1):
@@ -126,7 +149,7 @@ class _ShingleSets:
         self._members, self._offsets = _as_sets(np.array(numbered.indices), owners, len(texts))
         self._sizes = np.diff(self._offsets)
         self._marks = np.zeros(len(numbered.dictionary), bool)
-        self._threshold = Fraction(similarity.threshold).limit_denominator(1_000_000)
+        self._threshold = similarity.exact_threshold
 
     def similar(self, row: int, others: np.ndarray) -> np.ndarray:
         """Those of the other rows whose Jaccard similarity with ``row`` reaches the threshold."""
@@ -137,32 +160,47 @@ class _ShingleSets:
         return others[shared * self._threshold.denominator >= (len(own) + sizes - shared) * self._threshold.numerator]
 
 
-def _plausible(signatures: np.ndarray, row: int, others: np.ndarray, limits: list[tuple[slice, int]]) -> np.ndarray:
-    """Those of the other rows that no batch of hashes rules out."""
-    agreements = np.zeros(len(others), np.int64)
-    for batch, least in limits:
-        agreements += np.count_nonzero(signatures[others, batch] == signatures[row, batch], axis=1)
-        others, agreements = others[agreements >= least], agreements[agreements >= least]
-    return others
+def _bayesian_pruner(rows: pa.RecordBatch, similarity: Similarity) -> Callable:
+    """A function from pairs of these rows to those that no batch of hashes rules out."""
+    signatures = np.ascontiguousarray(flat_bytes(rows["signature"])[0]).view(np.uint16).reshape(len(rows), -1)
+    limits = similarity.pruning_limits()
+
+    def plausible(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        agreements = np.zeros(len(one), np.int64)
+        for batch, least in limits:
+            agreements += np.count_nonzero(signatures[one, batch] == signatures[other, batch], axis=1)
+            going_on = agreements >= least
+            one, other, agreements = one[going_on], other[going_on], agreements[going_on]
+        return one, other
+
+    return plausible
+
 
+def _spanning_links(tiles: Tiles, similarity: Similarity, pruner: Callable, patience: float) -> pa.RecordBatch:
+    """Verified links between the rows' components, as few as connect what the candidates of each tile connect.
 
-def _spanning_links(tiles: Tiles, similarity: Similarity) -> pa.RecordBatch:
-    """Verified links between the rows' components, as few as connect what the candidates of each tile connect."""
+    A tile that runs out of ``patience`` says so by a link from its leader to itself.
+    """
     known, bands = tiles.rows["component_id"].to_numpy(), tiles.rows["bands"].to_numpy()
-    limits = similarity.pruning_limits()
-    sources, targets = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    plausible, links = pruner(tiles.rows), [np.empty((2, 0), np.int64)]
     for left, right in tiles:
         first, tile = left[0], slice(left[0], right[-1] + 1)
         sets = _ShingleSets(tiles.rows["text"][tile], similarity)
-        signatures = np.stack([np.frombuffer(value, np.uint16) for value in np.asarray(tiles.rows["signature"][tile])])
-        components, masks, right = known[tile].copy(), bands[tile], right - first
+        components, masks, right, n_failed = known[tile].copy(), bands[tile], right - first, 0
         for row in left - first:
             others = right[(right > row) & (masks[right] & masks[row] != 0) & (components[right] != components[row])]
-            if len(others) and len(linked := sets.similar(row, _plausible(signatures, row, others, limits))):
-                targets.append(np.unique(components[linked]))
-                sources.append(np.full(len(targets[-1]), components[row]))
-                components[np.isin(components, targets[-1])] = components[row]
-    return pa.record_batch({"src": np.concatenate(sources), "dst": np.concatenate(targets)})
+            if not len(others):
+                continue
+            if n_failed > patience * len(components):
+                links.append(np.full((2, 1), tiles.rows["leader"][first].as_py()))
+                break
+            _, survivors = plausible(np.full(len(others), first + row), first + others)
+            n_failed += len(others)
+            if len(linked := sets.similar(row, survivors - first)):
+                reached, n_failed = np.unique(components[linked]), 0
+                links.append([np.full(len(reached), components[row]), reached])
+                components[np.isin(components, reached)] = components[row]
+    return pa.record_batch(dict(zip(("src", "dst"), np.concatenate(links, axis=1))))
 
 
 def _sketch_of(text: str, similarity: Similarity) -> Column:
@@ -199,16 +237,50 @@ def _own_shingles(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     return holders.where("n = 1").groupBy("doc_id").agg(F.count("*").alias("n_own"))
 
 
-def _blocks_of_strays(members: DataFrame, block_weight: int) -> DataFrame:
-    """Lay out groups so that only the members outside a group's heaviest component look for partners."""
-    components = members.groupBy("leader", "component_id").agg(F.expr(f"sum({_WEIGHT}) AS weight"))
-    groups = components.groupBy("leader").agg(
+def _shingle_hashes(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``doc_id`` with each distinct ``shingle``."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch[some] for batch in batches for some in text_portions(batch["text"])):
+            hashes, offsets = _hash_sets(rows["text"], similarity)
+            holders = np.repeat(rows["doc_id"].to_numpy(), np.diff(offsets))
+            yield pa.record_batch({"doc_id": holders, "shingle": hashes.view(np.int64)})
+
+    return docs.select("doc_id", "text").mapInArrow(listed, "doc_id BIGINT, shingle BIGINT")
+
+
+def _in_families(members: DataFrame) -> DataFrame | None:
+    """Each member, once, of the groups that still hold several components, with the ``family`` of groups that touch."""
+    present = members.select("leader", "component_id").distinct()
+    split, n_split = store_counted(present.groupBy("leader").count().where("count > 1"), "split-groups")
+    if not n_split:
+        return None
+    families = smallest_linked(lookup_join(present, split, "leader", "left_semi").toDF("src", "dst"))
+    in_split = lookup_join(members, split, "leader", "left_semi").groupBy("doc_id", "n_shingles", "component_id")
+    named = store(families.toDF("component_id", "family"), "families")
+    once = in_split.agg(F.bit_or("bands").alias("bands"))
+    return store(lookup_join(once, named, "component_id", keys_like=members), "family-members")
+
+
+def _links_in_families(members: DataFrame, texts: DataFrame, similarity: Similarity, block_weight: int) -> DataFrame:
+    """Only the *strays*, outside a family's heaviest component, look for partners. A block of them may try all."""
+    components = members.groupBy("family", "component_id").agg(F.expr(f"sum({_WEIGHT}) AS weight"))
+    families = components.groupBy("family").agg(
         F.expr("max(struct(weight, component_id)).component_id AS heaviest"),
         F.expr("sum(weight) AS group_weight"),
         F.expr("sum(weight) - max(weight) AS active_weight"),
     )
-    marked = lookup_join(members, store(groups.where("active_weight > 0"), "split-groups"), "leader")
-    return assign_blocks(marked.withColumn("active", F.expr("component_id != heaviest")), F.col("doc_id"), block_weight)
+    many_strays, pruner = F.col("active_weight") > block_weight, partial(_bayesian_pruner, similarity=similarity)
+    families, seen = store_observed(families, "family-sizes", n_to_split=F.count_if(many_strays))
+    marked = lookup_join(members, families, "family").withColumn("active", F.expr("component_id != heaviest"))
+    blocks = assign_blocks(marked.where(~many_strays), F.col("doc_id"), block_weight).join(texts, "doc_id")
+    verify = partial(_spanning_links, similarity=similarity, pruner=pruner, patience=np.inf)
+    links = map_tiles(blocks, ["family"], verify, _LINKS)
+    if not seen["n_to_split"]:
+        return links
+    to_split = store(marked.where(many_strays).select(*members.columns).join(texts, "doc_id"), "family-texts")
+    shingles, threshold = _shingle_hashes(to_split, similarity), similarity.exact_threshold
+    return links.union(family_links(to_split.drop("text"), shingles, threshold, pruner, block_weight, _ROW_WEIGHT))
 
 
 def _parts_around_leaders(members: DataFrame, large: DataFrame) -> DataFrame:
@@ -230,24 +302,29 @@ def _components(docs: DataFrame, distinct: DataFrame, similarity: Similarity, bl
     fetched = _among(docs, members, n_members).groupBy("doc_id").agg(F.min("text").alias("text"))
     candidates = store(fetched.withColumn("signature", _sketch_of("text", similarity)["signature"]), "candidates")
 
-    def connected(blocks: DataFrame, texts: DataFrame, *keys: str) -> DataFrame:
-        verify = partial(_spanning_links, similarity=similarity)
-        links = map_tiles(blocks.join(texts, "doc_id"), keys, verify, "src BIGINT, dst BIGINT")
+    def connected(links: DataFrame) -> DataFrame:
         return store(smallest_linked(links).withColumnRenamed("vertex", "doc_id"), "components")
 
     sizes = members.groupBy("leader").agg(F.expr(f"int(ceil(sum({_WEIGHT}) / {block_weight})) AS n_parts"))
     large, n_large = store_counted(sizes.where("n_parts > 1"), "large-groups")
-    found = connected(_parts_around_leaders(members, large), candidates, "leader", "part")
-    if not n_large:
+    pruner, put_off = partial(_bayesian_pruner, similarity=similarity), F.col("src") == F.col("dst")
+    verify = partial(_spanning_links, similarity=similarity, pruner=pruner, patience=_PATIENCE)
+    links = map_tiles(_parts_around_leaders(members, large).join(candidates, "doc_id"), _PART, verify, _LINKS)
+    links, seen = store_observed(links, "first-links", n_put_off=F.count_if(put_off))
+    found = connected(links.where(~put_off))
+    if not (n_large or seen["n_put_off"]):
         return found
 
-    in_large = lookup_join(members, large, "leader", "left_semi")
-    own = _own_shingles(_among(candidates, in_large, n_members), similarity)
+    leaders = large.select("leader").union(links.where(put_off).select("src"))
+    unfinished = lookup_join(members, store(leaders.distinct(), "unfinished-groups"), "leader", "left_semi")
+    own = _own_shingles(_among(candidates, unfinished, n_members), similarity)
     may_link = f"coalesce(n_own, 0) <= n_shingles * {1 - similarity.threshold}D + 1"
-    remaining = in_large.join(own, "doc_id", "left").where(may_link).join(found, "doc_id", "left")
-    remaining = store(remaining.withColumn("component_id", F.coalesce("component_id", "doc_id")), "large-members")
-    their_texts = probably_among(candidates, remaining, n_members)
-    merged = connected(_blocks_of_strays(remaining, block_weight), their_texts, "leader")
+    remaining = unfinished.join(own, "doc_id", "left").where(may_link).join(found, "doc_id", "left")
+    remaining = store(remaining.withColumn("component_id", F.coalesce("component_id", "doc_id")), "open-members")
+    if (related := _in_families(remaining)) is None:
+        return found
+    their_texts = probably_among(candidates, related, n_members)
+    merged = connected(_links_in_families(related, their_texts, similarity, block_weight))
     moved = lookup_join(found, merged.toDF("component_id", "merged_id"), "component_id").drop("component_id")
     return found.union(merged).union(moved).groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
 
@@ -280,3 +357,29 @@ def near_duplicates(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows, with all their columns, of the first document of each group of near duplicates."""
     return docs.join(near_duplicates(docs, similarity).where("NOT kept").select("doc_id"), "doc_id", "left_anti")
+
+
+def _line_hashes(text: str) -> Column:
+    return F.transform(F.split(text, "\n"), lambda line: F.xxhash64(line))
+
+
+def remains_of_copies(docs: DataFrame, collected: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The ``doc_id`` of each document that, before lines were removed, was a near duplicate of an earlier one.
+
+    Line dedup strips from a copy just what it shares with its original, so ``docs`` alone no longer shows it. Groups
+    are therefore found in the texts as they were ``collected``. Of each group, all but the first of the documents that
+    are still in ``docs`` are returned. A document with a line that its collected text lacks is not the same one, and
+    is left alone, as is one with a null id or text. Repeated rows are one document, and empty tables give none.
+    """
+    groups = near_duplicates(collected, similarity).where("NOT kept").select("doc_id", "component_id")
+    later = store(groups, "later-copies")
+    grouped = later.union(later.select("component_id", "component_id")).distinct()
+    grouped, n_grouped = store_counted(grouped, "collected-groups")
+
+    def lines(table: DataFrame, name: str) -> DataFrame:
+        return probably_among(table, grouped, n_grouped).select("doc_id", _line_hashes("text").alias(name)).distinct()
+
+    both = grouped.join(lines(docs, "now"), "doc_id").join(lines(collected, "before"), "doc_id")
+    present = store(both.where("size(array_except(now, before)) = 0").select(*grouped.columns), "present-copies")
+    firsts = present.groupBy("component_id").agg(F.min("doc_id").alias("doc_id"))
+    return present.join(firsts, "doc_id", "left_anti").select("doc_id").distinct()

@@ -1,10 +1,13 @@
 import math
 import random
 from itertools import combinations
+from unittest import mock
 
+import numpy as np
 import pytest
 
-from doiweave.llm.minhash import Similarity, drop_near_duplicates, near_duplicates
+from doiweave.llm import minhash, prefix_filter
+from doiweave.llm.minhash import Similarity, drop_near_duplicates, near_duplicates, remains_of_copies
 from tests.llm.support import documents, made_up_text, made_up_words, smallest_reachable, words_of
 from tests.support.data import bag, rows
 
@@ -43,6 +46,57 @@ def test_groups_are_those_of_brute_force(spark, as_if_large, width, percent, blo
     assert bag(found) == bag(brute_force(given_rows, width, percent))
 
 
+def template_pages(n_pages: int) -> tuple[list[tuple], list[tuple]]:
+    """Pages with 15 fields of 30 values each, and their links. Every tenth repeats 5 to 9 fields of the one before."""
+    rng = np.random.default_rng(0)
+    values = rng.integers(30, size=(n_pages, 15))
+    for page in range(9, n_pages, 10):
+        repeated = rng.choice(15, rng.integers(5, 10), replace=False)
+        values[page, repeated] = values[page - 1, repeated]
+    template = " ".join("{}" if n % 21 == 10 else f"w{n}" for n in range(315))
+    # A page has 313 shingles, and each field that differs takes three of them away from the other page.
+    n_unshared = 3 * (values[:, None] != values).sum(axis=2)
+    links = np.argwhere(np.triu(100 * (313 - n_unshared) >= 85 * (313 + n_unshared), 1)).tolist()
+    return [(page, template.format(*own)) for page, own in enumerate(values)], links
+
+
+def test_pages_on_a_template_are_not_all_compared(spark):
+    def counting_pruner(rows, similarity, pruner=minhash._bayesian_pruner):
+        plausible = pruner(rows, similarity)
+        return lambda one, other: n_compared.add(len(one)) or plausible(one, other)
+
+    counts = []
+    for n_pages in (500, 2_000):
+        (pages, links), n_compared = template_pages(n_pages), spark.sparkContext.accumulator(0)
+        with mock.patch.object(minhash, "_bayesian_pruner", counting_pruner):
+            found = near_duplicates(documents(spark, pages), Similarity(3, 0.85), block_weight=100_000)
+        assert dict(rows(found.select("doc_id", "component_id"))) == smallest_reachable(range(n_pages), links)
+        counts.append(n_compared.value)
+    assert 100 < len(links) < 180 and counts[1] < 8 * counts[0]
+
+
+def test_a_split_family_of_uneven_pages_loses_no_link(spark, as_if_large):
+    rng, pages = random.Random(1), []
+    passages = [[made_up_words(rng, rng.randrange(5)) for _ in range(12)] for _ in range(8)]
+    frame = [made_up_words(rng, 12) for _ in passages]
+    for _ in range(900):
+        parts = [words + rng.choice(choices) for words, choices in zip(frame, passages)]
+        pages.append(" ".join(sum(parts[: rng.choice([7, 8, 8, 8])], [])))
+    with mock.patch.object(minhash, "family_links", wraps=minhash.family_links) as splits:
+        with mock.patch.object(minhash, "_PATIENCE", 0), mock.patch.object(prefix_filter, "_WORTHWHILE_SHARE", 50):
+            found = bag(near_duplicates(documents(spark, enumerate(pages)), Similarity(3, 0.8), block_weight=100_000))
+    expected = brute_force(list(enumerate(pages)), 3, 80)
+    assert splits.called and found == bag(expected) and 50 < sum(not row[3] for row in expected) < 800
+
+
+def test_what_line_dedup_leaves_of_a_copy_is_found_in_the_collected_texts(spark):
+    rng = random.Random(0)
+    shared, other = "\n".join(made_up_text(rng, 30) for _ in range(9)), made_up_text(rng, 30)
+    collected = [*((n, f"{shared}\nline {n}") for n in (0, 1, 2, 3, 3, 4, 5, None)), (6, other)]
+    now = [collected[1], (2, "line 2"), *[(3, "line 3")] * 2, (4, "rewritten"), (5, None), (None, ""), (6, other)]
+    assert sorted(rows(remains_of_copies(documents(spark, now, now=0), documents(spark, collected)))) == [(2,), (3,)]
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 0.85, 0.99, 1.0])
 def test_a_pair_at_the_threshold_is_missed_no_more_often_than_asked(threshold):
     similarity = Similarity(threshold=threshold)
