@@ -1,9 +1,10 @@
 """Near-duplicate embeddings, found through an inverted multi-index and verified in double precision.
 
 Identical vectors are collapsed first. Every distinct vector lives in its nearest cell and visits the cells within
-reach that have a greater number, so a pair is examined in one place at most. In a crowded cell, the vectors within
-half the threshold's angle of the cell's mean are all linked, and are only counted. The others are compared with all,
-in tiles that give counts and a spanning forest, never their pairs.
+reach that have a greater number, so a pair is examined in one place at most. It travels as a compact code, once per
+line of the grid, and only the visits that may have met a partner fetch the whole vector. In a crowded cell, the vectors
+within half the threshold's angle of the cell's mean are all linked, and are only counted. The others are compared with
+all, in tiles that give counts and a spanning forest, never their pairs.
 """
 
 import math
@@ -15,10 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doiweave.graph.components import first_connected
+from doiweave.llm import vector_codes
 from doiweave.llm.arrays import cut_lists, list_offsets
 from doiweave.llm.frames import bounded_sample, digest_of, smallest_linked, store, store_counted
 from doiweave.llm.multi_index import MultiIndex, unit_rows
-from doiweave.llm.tiles import Tiles, cut_into_blocks, map_tiles, single_block
+from doiweave.llm.tiles import Tiles, cut_into_blocks, map_dealt_tiles, map_tiles, single_block
 from doiweave.operators.joins import lookup_join
 
 SAMPLE_ROWS = 20_000
@@ -27,7 +29,10 @@ BLOCK_ROWS = 1_024
 _CELL_ROWS = 64
 _MAX_CODEBOOK_SIZE = 2_048
 _ROWS_IN_MEMORY = 1_024
+_VISITS_PER_HOME = 8
 _CELL = ["label", "dimension", "cell"]
+_LINE = ["label", "dimension", "line"]
+_VISIT = ["vec_id", "tag", "cell", "at_home"]
 _LINKS = "vec_id BIGINT, n_links BIGINT, reached BIGINT"
 _COMPARABLE = """vec_id IS NOT NULL AND label IS NOT NULL AND exists(embedding, x -> x != 0)
                  AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
@@ -51,23 +56,63 @@ def _fit_index(vectors: DataFrame, threshold: float, target_recall: float, sampl
     return MultiIndex.fit(points, codebook_size, threshold, target_recall)
 
 
-def _visits(vectors: DataFrame, index: MultiIndex) -> DataFrame:
-    """A row per vector and ``cell``; it is ``at_home`` in its own."""
+def _coded(vectors: DataFrame, index: MultiIndex) -> DataFrame:
+    """Each vector's ``code`` and ``blur`` in its place, and the ``cells`` that it visits, its own first."""
 
-    def cells_of(embeddings: pa.Array) -> pa.Array:
-        rows, cells = index.visits(_unit_matrix(embeddings))
+    def describe(embeddings: pa.Array) -> pa.Array:
+        units = _unit_matrix(embeddings)
+        rows, cells = index.visits(units)
         wanted = np.flatnonzero(cells >= cells[rows])
         wanted = wanted[np.argsort(rows[wanted], kind="stable")]
-        return cut_lists(cells[wanted], np.searchsorted(rows[wanted], np.arange(len(embeddings) + 1)))
+        visited = cut_lists(cells[wanted].astype(np.int32), np.searchsorted(rows[wanted], np.arange(len(units) + 1)))
+        codes, blurs = vector_codes.encode(units, np.diff(list_offsets(embeddings)))
+        return pa.StructArray.from_arrays([visited, codes.cast(pa.binary()), blurs], ["cells", "code", "blur"])
 
-    @F.arrow_udf("ARRAY<BIGINT>")
-    def nearest_cells(embeddings: pa.Array) -> pa.Array:
+    @F.arrow_udf("cells ARRAY<INT>, code BINARY, blur FLOAT")
+    def locate(embeddings: pa.Array) -> pa.Array:
         starts = range(0, len(embeddings), _ROWS_IN_MEMORY)
-        return pa.concat_arrays([cells_of(embeddings.slice(start, _ROWS_IN_MEMORY)) for start in starts])
+        return pa.concat_arrays([describe(embeddings.slice(start, _ROWS_IN_MEMORY)) for start in starts])
 
-    located = store(vectors.drop("digest").withColumn("cells", nearest_cells("embedding")), "cells")
-    visits = located.selectExpr("*", "posexplode(cells) AS (visit_no, cell)")
-    return visits.withColumn("at_home", F.col("visit_no") == 0).drop("cells", "visit_no")
+    names = ["vec_id", "tag", "label", "dimension"]
+    return store(vectors.select(*names, locate("embedding").alias("found")).select(*names, "found.*"), "codes")
+
+
+def _with_possible_partner(tiles: Tiles, threshold: float) -> pa.RecordBatch:
+    blurs, wanted = tiles.rows["blur"].to_numpy(), np.zeros(len(tiles.rows), bool)
+    for at_home, everyone in tiles:
+        rough, n_home = vector_codes.decode(tiles.rows["code"][everyone[0] : everyone[-1] + 1]), len(at_home)
+        close = vector_codes.may_be_close(rough[:n_home], rough, blurs[at_home, None] + blurs[everyone], threshold)
+        np.fill_diagonal(close, False)
+        wanted[everyone] |= close.any(axis=0)
+        wanted[at_home] |= close.any(axis=1)
+    return tiles.rows.select(_VISIT).filter(wanted)
+
+
+def _visits(vectors: DataFrame, index: MultiIndex, threshold: float, block_rows: int) -> DataFrame:
+    """A row per vector and ``cell`` in which it may have a link; it is ``at_home`` in its own.
+
+    A cell that is too full to screen in one task keeps all its visits.
+    """
+    tagged = vectors.withColumn("tag", F.col("digest.high")).drop("digest")
+    coded, width = _coded(tagged, index), len(index.second)
+    cells = coded.selectExpr("label", "dimension", "posexplode(cells) AS (visit_no, cell)").groupBy(*_CELL)
+    sizes = cells.agg(F.count("*").alias("n_visits"), F.count_if(F.col("visit_no") == 0).alias("n_home"))
+    full = sizes.where(f"n_home > {block_rows} OR n_visits > {_VISITS_PER_HOME * block_rows}")
+    full = full.withColumn("line", F.expr(f"cell DIV {width}")).groupBy(*_LINE)
+    full = store(full.agg(F.collect_list("cell").alias("full_cells")), "full-cells")
+
+    lines = coded.selectExpr("*", f"explode(array_distinct(transform(cells, c -> c DIV {width}))) AS line")
+    on_line = F.expr(f"filter(cells, c -> c DIV {width} = line)")
+    lines = lines.withColumns({"home": F.expr("cells[0]"), "cells": on_line})
+    lines, at_home = lookup_join(lines, full, _LINE, "left"), F.expr("cell = home")
+    unscreened = lines.withColumn("cell", F.explode(F.array_intersect("cells", "full_cells")))
+    others = lines.withColumn("cells", F.coalesce(F.array_except("cells", "full_cells"), "cells")).drop("full_cells")
+    dealt = others.where("size(cells) > 0").repartition(*_LINE).withColumn("cell", F.explode("cells")).drop("cells")
+    sides = {"at_home": at_home, "is_left": at_home, "left_block": F.lit(0), "right_block": F.lit(0)}
+    screen, schema = partial(_with_possible_partner, threshold=threshold), "vec_id BIGINT, tag BIGINT, cell INT"
+    screened = map_dealt_tiles(dealt.withColumns(sides), _CELL, screen, f"{schema}, at_home BOOLEAN")
+    wanted = store(screened.union(unscreened.withColumn("at_home", at_home).select(_VISIT)), "wanted-visits")
+    return store(tagged.join(wanted, ["vec_id", "tag"]).drop("tag"), "visits")
 
 
 def _with_cores(visits: DataFrame, threshold: float) -> DataFrame:
@@ -149,7 +194,7 @@ def near_duplicate_vectors(
     collapsed = copies.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("n_copies"))
     vectors = store(collapsed.withColumn("dimension", F.array_size("embedding")), "distinct-vectors")
 
-    visits = _visits(vectors, _fit_index(vectors, threshold, target_recall, sample_rows))
+    visits = _visits(vectors, _fit_index(vectors, threshold, target_recall, sample_rows), threshold, block_rows)
     found = store(_links(visits, threshold, block_rows), "vector-links")
 
     components = smallest_linked(found.selectExpr("vec_id AS src", "reached AS dst")).toDF("vec_id", "component_id")

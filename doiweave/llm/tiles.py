@@ -113,5 +113,13 @@ def map_tiles(
     }
     copies = rows.where("n_active_blocks > 0").withColumn("partner", partners).withColumns(sides)
     dealt = copies.drop("block", "n_blocks", "n_active_blocks", "partner", "active").repartition(*tile)
+    return map_dealt_tiles(dealt, keys, compare, schema)
+
+
+def map_dealt_tiles(
+    dealt: DataFrame, keys: Sequence[str], compare: Callable[[Tiles], pa.RecordBatch], schema: str
+) -> DataFrame:
+    """The same for rows with ``left_block``, ``right_block`` and ``is_left`` whose tiles each lie in one partition."""
+    tile = [*keys, "left_block", "right_block"]
     in_order = dealt.sortWithinPartitions(*tile, F.desc("is_left"))
     return in_order.mapInArrow(lambda batches: map(compare, _whole_tiles(batches, tile)), schema)

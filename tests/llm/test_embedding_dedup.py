@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from doiweave.llm import embedding_dedup
+from doiweave.llm import embedding_dedup, vector_codes
 from doiweave.llm.embedding_dedup import near_duplicate_vectors
 from doiweave.llm.multi_index import MultiIndex, unit_rows
 from tests.llm.support import smallest_reachable
@@ -38,6 +38,18 @@ def test_unseen_pairs_at_the_threshold_meet_as_often_as_asked(target_recall):
     assert len(cells) / len(vectors) < 16 * 16 / 20
 
 
+@pytest.mark.parametrize("dimension", [1, 3, 64])
+def test_codes_rule_out_most_distant_pairs_and_no_close_one(dimension):
+    rng = np.random.default_rng(dimension)
+    vectors = unit_rows(rng.standard_normal((30, dimension)))[rng.integers(30, size=600)]
+    vectors = unit_rows(vectors + 0.14 / math.sqrt(dimension) * rng.standard_normal(vectors.shape))
+    codes, blurs = vector_codes.encode(vectors, np.full(600, dimension))
+    rough = vector_codes.decode(codes)
+    possible = vector_codes.may_be_close(rough, rough, blurs[:, None] + blurs, 0.98)
+    assert possible[vectors @ vectors.T >= 0.98].all() and not possible[vectors @ vectors.T < 0.7].any()
+    assert len(codes[0].as_py()) == (dimension + 1) // 2
+
+
 def test_links_and_groups_are_those_of_brute_force(spark, as_if_large):
     rng = np.random.default_rng(2)
     family = np.concatenate([np.zeros(400, int), rng.integers(300, size=800)])
