@@ -1,23 +1,25 @@
 """Writing a corpus as bit-packed token files, in the order of ``doc_id``, and reading it back.
 
-Texts are shuffled once, into ranges of ids. Each task tokenizes its range and streams it into a file, so no id passes
-through the JVM or a shuffle. Every attempt of a task writes under a new name, and only the files in the ``manifest``,
-which Spark commits last, belong to the corpus. A lost or repeated task therefore leaves at most an unused file.
+Texts are shuffled once, into ranges of ids. Each task tokenizes its range and streams it into files, on any store that
+the session can open, so no id is shuffled. Every attempt of a task writes under new names, and only the files in the
+``manifest``, which Spark commits last, belong to the corpus. A lost or repeated task leaves at most some unused files.
 """
 
+import io
 import json
 import math
 import os
 import uuid
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -27,13 +29,17 @@ from doiweave.llm.bit_packing import TokenFile, TokenWriter, bits_for
 from doiweave.llm.frames import per_worker, store
 from doiweave.llm.pieces import BATCH_BYTES, TOKEN_IDS, PieceEncoder, encode_in_chains
 from doiweave.session import shuffle_partitions
-from doiweave.sources.large_files import locate
+from doiweave.storage.in_tasks import file_content, write_files
 
 FILE_TEXT_BYTES = 64 << 20
 
 _IDS_PER_BATCH = 1 << 20
 _BYTES_PER_CALL = 1 << 17
-_FILES = "file_no INT, file STRING, n_docs BIGINT, n_tokens BIGINT"
+_MANIFEST = "file_no INT, file STRING, n_docs BIGINT, n_tokens BIGINT, start BIGINT"
+_CHUNK = pa.schema(
+    {"file": pa.string(), "content": pa.binary()}
+    | dict.fromkeys(["range_no", "serial", "n_docs", "n_tokens"], pa.int64())
+)
 # The settings that a tokenizer must have, and must not have, for a text to be encoded piece by piece.
 _PLAIN_SPLITTER = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
 _CONTEXT_SETTINGS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
@@ -70,6 +76,33 @@ def _encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
     return PieceEncoder(partial(encode_in_chains, encode=encode, token_bytes=token_bytes)).encode
 
 
+def _taken(sink: io.BytesIO) -> bytes:
+    content = sink.getvalue()
+    sink.truncate(sink.seek(0))
+    return content
+
+
+def _chunks(
+    parts: Iterator[pa.RecordBatch], encode: Callable[[pa.Array], pa.Array], width: int, end_id: int, file_bytes: int
+) -> Iterator[dict]:
+    """The bytes of as many files as one range fills, and after each file its line of the manifest."""
+    for serial, first in enumerate(parts):
+        range_no, sink, n_bytes = first["range_no"][0].as_py(), io.BytesIO(), 0
+        name, writer = f"tokens-{range_no:06d}-{serial:03d}-{uuid.uuid4().hex}.bin", TokenWriter(sink, width)
+        for rows in chain([first], parts):
+            ids = encode(rows["text"])
+            offsets = list_offsets(ids)
+            ended = np.insert(ids.flatten().to_numpy(), offsets[1:], end_id)
+            writer.add(rows["doc_id"].to_numpy(), np.diff(offsets) + 1, ended)
+            n_bytes += sink.tell()
+            yield {"file": name, "content": _taken(sink)}
+            if n_bytes >= file_bytes:
+                break
+        n_docs, n_tokens = writer.finish()
+        yield {"file": name, "content": _taken(sink)}
+        yield {"file": name, "range_no": range_no, "serial": serial, "n_docs": n_docs, "n_tokens": n_tokens}
+
+
 def write_token_files(
     docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = 0, file_text_bytes: int = FILE_TEXT_BYTES
 ) -> None:
@@ -84,32 +117,24 @@ def write_token_files(
         raise FileExistsError(f"{folder} already holds token files.")
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     width = bits_for(max(*Tokenizer.from_str(definition).get_vocab().values(), end_id) + 1)
-    encoder, location = per_worker(spark, definition, _encoder), filesystem.qualified(spark, folder)
+    encoder = per_worker(spark, definition, _encoder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, root = locate(location)
-        for file_no, parts in groupby(filter(len, batches), lambda batch: batch["file_no"][0].as_py()):
-            storage.create_dir(root)
-            name = f"tokens-{file_no:06d}-{uuid.uuid4().hex}.bin"
-            with storage.open_output_stream(f"{root}/{name}") as sink:
-                writer = TokenWriter(sink, width)
-                for rows in (batch[some] for batch in parts for some in text_portions(batch["text"], BATCH_BYTES)):
-                    ids = encoder()(rows["text"])
-                    offsets = list_offsets(ids)
-                    ended = np.insert(ids.flatten().to_numpy(), offsets[1:], end_id)
-                    writer.add(rows["doc_id"].to_numpy(), np.diff(offsets) + 1, ended)
-                n_docs, n_tokens = writer.finish()
-            number = pa.array([file_no], pa.int32())
-            yield pa.record_batch({"file_no": number, "file": [name], "n_docs": [n_docs], "n_tokens": [n_tokens]})
+        parts = (batch[some] for batch in batches for some in text_portions(batch["text"], BATCH_BYTES))
+        for chunk in _chunks(parts, lambda texts: encoder()(texts), width, end_id, file_text_bytes):
+            yield pa.RecordBatch.from_pylist([chunk], _CHUNK)
 
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_files = max(shuffle_partitions(spark), math.ceil(n_bytes / file_text_bytes))
     ranges = texts.repartitionByRange(n_files, "doc_id").sortWithinPartitions("doc_id", "text")
-    files = store(ranges.withColumn("file_no", F.spark_partition_id()).mapInArrow(write, _FILES), "token-files")
+    chunks = ranges.withColumn("range_no", F.spark_partition_id()).mapInArrow(write, from_arrow_schema(_CHUNK))
+    files = store(write_files(chunks.withColumn("file_path", filesystem.path_in(spark, folder, "file"))), "token-files")
     # This window sees one row per file.
-    start = F.sum("n_tokens").over(Window.orderBy("file_no")) - F.col("n_tokens")
-    files.withColumn("start", start).write.parquet(f"{folder}/manifest")
+    in_order = Window.orderBy("range_no", "serial")
+    file_no, start = F.row_number().over(in_order) - 1, F.sum("n_tokens").over(in_order) - F.col("n_tokens")
+    manifest = files.select(file_no.alias("file_no"), "file", "n_docs", "n_tokens", start.alias("start"))
+    manifest.write.parquet(f"{folder}/manifest")
 
 
 def read_token_files(spark: SparkSession, folder: str, binary: bool = False) -> DataFrame:
@@ -117,7 +142,6 @@ def read_token_files(spark: SparkSession, folder: str, binary: bool = False) ->
 
     With ``binary`` the ids come as little-endian unsigned 32-bit integers in one value, not as an array.
     """
-    location = filesystem.qualified(spark, folder)
 
     def documents(file: TokenFile, file_start: int) -> Iterator[pa.RecordBatch]:
         for some in portions(np.diff(file.doc_starts), _IDS_PER_BATCH):
@@ -128,11 +152,11 @@ def read_token_files(spark: SparkSession, folder: str, binary: bool = False) ->
             yield pa.record_batch({**placed, "token_ids": values})
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, root = locate(location)
-        for entry in (entry for batch in batches for entry in batch.to_pylist()):
-            with storage.open_input_file(f"{root}/{entry['file']}") as source:
-                yield from documents(TokenFile(source), entry["start"])
+        for batch in batches:
+            for start, content in zip(batch["start"], batch["content"]):
+                yield from documents(TokenFile(pa.BufferReader(content.as_buffer())), start.as_py())
 
-    manifest = spark.read.schema(f"{_FILES}, start BIGINT").parquet(f"{folder}/manifest")
+    manifest = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
+    content = file_content(spark, filesystem.path_in(spark, folder, "file")).alias("content")
     schema = f"doc_id BIGINT, start BIGINT, n_tokens BIGINT, token_ids {'BINARY' if binary else 'ARRAY<INT>'}"
-    return manifest.repartitionById(manifest.count() or 1, "file_no").mapInArrow(read, schema)
+    return manifest.repartitionById(manifest.count() or 1, "file_no").select("start", content).mapInArrow(read, schema)

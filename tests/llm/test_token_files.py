@@ -1,6 +1,7 @@
 import io
 import random
 from itertools import accumulate
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -71,3 +72,14 @@ def test_files_hold_what_the_tokenizer_gives_in_the_order_of_the_ids(spark, tmp_
 def test_an_empty_table_gives_no_files(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), tokenizer_file(ENGLISH_TOKENIZER))
     assert rows(read_token_files(spark, str(tmp_path))) == list(tmp_path.glob("*.bin")) == []
+
+
+def test_files_roll_over_and_come_back_on_a_mount(spark, tmp_path, mount):
+    tokenizer, texts = Tokenizer.from_file(tokenizer_file(ENGLISH_TOKENIZER)), [f"{n} b" * 400 for n in range(3)]
+    docs = documents(spark, [(1, text) for text in texts])
+    with mock.patch("doiweave.llm.token_files.BATCH_BYTES", 1_000):
+        write_token_files(docs, f"{mount}/tokens", tokenizer_file(ENGLISH_TOKENIZER), file_text_bytes=2_000)
+    ids = [np.array([*found.ids, 0], "<u4") for found in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    expected = list(zip(accumulate(map(len, ids), initial=0), (own.tobytes() for own in ids)))
+    assert sorted(rows(read_token_files(spark, f"{mount}/tokens", True).select("start", "token_ids"))) == expected
+    assert len(list(tmp_path.glob("tokens/tokens-000000-*.bin"))) == 2
