@@ -184,3 +184,27 @@ def text_under_loss(formatted: Column | str, loss_spans: Column | str) -> Column
     """All text that the loss mask covers, unescaped, with nothing between the spans."""
     covered = F.transform(loss_spans, lambda span: unescape(F.substring(formatted, span["start"] + 1, span["length"])))
     return F.array_join(covered, "")
+
+
+def digest_chats(formatted: DataFrame) -> DataFrame:
+    """Read what :func:`format_chats` gave back, as digests to hold against the source before training on it.
+
+    Per ``conv_id``: ``n_turns``, ``turns_sha256`` of each turn's role and text on lines of their own, ``loss_chars``
+    and ``loss_sha256`` of the text under the loss mask, and ``formatted_chars``. A SHA-256 cannot be put together from
+    parts, so this step, unlike formatting, needs all of a conversation in one row.
+    """
+    read_back = F.struct(
+        "segment", parse_turns("formatted").alias("turns"), text_under_loss("formatted", "loss_spans").alias("loss")
+    )
+    segments = formatted.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(read_back)).alias("segments"), F.sum(F.length("formatted")).alias("formatted_chars")
+    )
+    whole = segments.selectExpr("*", "flatten(segments.turns) AS turns", "array_join(segments.loss, '') AS loss")
+    return whole.selectExpr(
+        "conv_id",
+        "CAST(size(turns) AS BIGINT) AS n_turns",
+        r"sha2(array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), ''), 256) AS turns_sha256",
+        "CAST(length(loss) AS BIGINT) AS loss_chars",
+        "sha2(loss, 256) AS loss_sha256",
+        "formatted_chars",
+    )

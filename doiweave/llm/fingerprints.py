@@ -12,10 +12,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doiweave.llm.arrays import GOLDEN, cut_lists, flat_bytes, hash_spans, mix, text_portions
+from doiweave.llm.frames import unused_name
 
 _GEAR = (mix(np.arange(1, 257, dtype=np.uint64) * GOLDEN) >> 48).astype(np.uint16)
 _WINDOW = 16
@@ -94,3 +95,18 @@ def containment(part: Column | str, whole: Column | str) -> Column:
 def as_hex(fingerprint: Column | str) -> Column:
     """A fingerprint as text, with 16 hexadecimal digits per chunk."""
     return F.array_join(F.transform(fingerprint, lambda chunk: F.lpad(F.hex(chunk), 16, "0")), "")
+
+
+def compare_texts(docs: DataFrame, sizes: ChunkSizes = ChunkSizes(), **others: str) -> DataFrame:
+    """Add the ``fingerprint`` of each ``text``, in hexadecimal, and hold it against other columns of the same row.
+
+    For each ``name=column`` there is that column's ``<name>_fingerprint``, and ``near_<name>``, the share of ``text``
+    that it contains. These replace any columns of the same names, and all others stay.
+    """
+    working = {column: unused_name(docs, f"chunks_of_{column.lower()}") for column in ("text", *others.values())}
+    chunked = docs.withColumns({name: chunk_fingerprint(column, sizes) for column, name in working.items()})
+    results = {"fingerprint": as_hex(working["text"])}
+    for name, column in others.items():
+        results[f"{name}_fingerprint"] = as_hex(working[column])
+        results[f"near_{name}"] = containment(working["text"], working[column])
+    return chunked.withColumns(results).drop(*working.values())

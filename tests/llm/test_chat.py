@@ -2,10 +2,11 @@
 
 import math
 import random
+from hashlib import sha256
 
 from pyspark.sql import functions as F
 
-from doiweave.llm.chat import PART, PartVisitor, format_chats, parse_turns, text_under_loss
+from doiweave.llm.chat import PART, PartVisitor, digest_chats, format_chats, parse_turns, text_parts, text_under_loss
 from tests.llm.support import ODD_TEXTS, physical_plan
 from tests.support.data import rows
 
@@ -101,3 +102,16 @@ def test_a_long_conversation_is_cut_into_segments_whatever_its_turn_numbers(spar
 
 def test_an_empty_table_stays_empty(spark):
     assert rows(format_chats(turns(spark, []))) == []
+
+
+def test_digests_cover_all_segments_with_null_texts_and_tied_turns(spark):
+    said = [(0, "user", None), (1, "assistant", "a"), (1, "assistant", "</s>é"), (1, "user", "b"), (None, None, "c")]
+    given_rows = [*((1, *turn) for turn in said), (2, 0, "user", "")]
+    plain = spark.createDataFrame(given_rows, "conv_id LONG, turn INT, role STRING, text STRING")
+    formatted = format_chats(plain.withColumn("parts", text_parts("text")), turns_per_segment=2)
+    listed = "user\n\nassistant\n</s>é\nassistant\na\nuser\nb\n\nc\n"
+    assert sorted(row[:5] for row in rows(digest_chats(formatted))) == [
+        (1, 5, sha256(listed.encode()).hexdigest(), 6, sha256("</s>éa".encode()).hexdigest()),
+        (2, 1, sha256(b"user\n\n").hexdigest(), 0, sha256().hexdigest()),
+    ]
+    assert rows(digest_chats(format_chats(turns(spark, [])))) == []
