@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from doiweave.llm.bpe import BytePairCodec
 from doiweave.llm.frames import store_result, unused_name
 from doiweave.llm.line_dedup import dedup_lines
-from doiweave.llm.minhash import Similarity, drop_near_duplicates
+from doiweave.llm.minhash import Similarity, near_duplicates, remains_of_copies
 from doiweave.llm.mixing import Curriculum, with_stored_order
 from doiweave.llm.quality import keep_resampled
 from doiweave.llm.queries import MULTILINGUAL_RANKS, read_table, rotating_schedules, tokenizer_file
@@ -35,8 +35,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group that shares 80% of its five-word shingles. Rows without id or words stay."""
-    return drop_near_duplicates(docs, Similarity(shingle_words=5, threshold=0.8))
+    """Keep the first of each group that shares 80% of its five-word shingles, now or before lines were removed.
+
+    Rows without id or words stay.
+    """
+    similarity, collected = Similarity(shingle_words=5, threshold=0.8), read_table(spark, sf_dir, "documents")
+    remains = store_result(spark, lambda: remains_of_copies(docs, collected, similarity), "remains")
+    copies = store_result(spark, lambda: near_duplicates(docs, similarity).where("NOT kept"), "copies")
+    return docs.join(remains.union(copies.select("doc_id")), "doc_id", "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,7 +51,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each ``text`` by its ``token_ids`` and ``n_tokens``, none for null, and add its training ``position``."""
+    """Replace each ``text`` by its ``token_ids`` and ``n_tokens``, none for null, and add its training ``position``.
+
+    Positions count from 0 without gaps, in the order of the rows given, whether those are stored, filtered or come
+    straight from the stage before. The three new columns replace any that have their names.
+    """
     encoded = BytePairCodec(spark, tokenizer_file(MULTILINGUAL_RANKS)).encode(with_stored_order(docs, "position"))
     return encoded.withColumn("n_tokens", F.array_size("token_ids").cast("long")).drop("text")
 
