@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from doiweave.llm.bpe import read_ranks
 from doiweave.llm.frames import store
-from doiweave.llm.queries import MULTILINGUAL_RANKS, tokenizer_file
+from doiweave.llm.queries import MULTILINGUAL_RANKS, read_table, tokenizer_file
 from doiweave.scratch import scratch_path
 from tests.llm.support import ODD_TEXTS, made_up_text, made_up_words, words_of
 from tests.support.data import bag, rows
@@ -46,6 +46,26 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, as_if_larg
     assert decoded == dict(enumerate(rows(in_training_order)))
 
 
+def test_a_copy_with_some_lines_changed_goes_although_line_dedup_has_hidden_it(spark, tmp_path):
+    rng = random.Random(1)
+    lines = [made_up_text(rng, 15) for _ in range(40)]
+    texts = [lines, [*lines[:7], made_up_text(rng, 15), *lines[8:39], made_up_text(rng, 15)], [lines[0], "new " * 30]]
+    given_rows = [(n, "\n".join(own), "xx", "s", 0) for n, own in enumerate(texts)]
+    folder = data_folder(spark, tmp_path, given_rows, [])
+    docs = read_table(spark, folder, "documents")
+    stripped = store(corpus_pipeline.drop_repeated_lines(spark, docs, folder), "lines")
+    assert sorted(row[1].count("\n") + 1 for row in rows(stripped)) == [1, 2, 40]
+    assert sorted(row[0] for row in rows(corpus_pipeline.keep_one_of_near_copies(spark, stripped, folder))) == [0, 2]
+
+
+def test_positions_follow_the_mix_when_stages_are_chained_and_replace_a_callers(spark, tmp_path):
+    folder = data_folder(spark, tmp_path, [(n, "a few words", "xx", f"s{n % 3}", 11) for n in range(60)], [])
+    docs = read_table(spark, folder, "documents").withColumns(dict.fromkeys(["position", "n_tokens"], F.lit("mine")))
+    mixed = corpus_pipeline.mix_sources(spark, docs, folder)
+    encoded = corpus_pipeline.tokenize(spark, mixed, folder).select("position", "doc_id", "n_tokens")
+    assert sorted(rows(encoded)) == [(place, row[0], 3) for place, row in enumerate(rows(mixed))]
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_keeps_odd_rows_and_foreign_columns(spark, tmp_path, name, stage):
     odd = [(n, text, None, None, None) for n, text in [*enumerate(ODD_TEXTS), (4, "one"), (None, "no id")]]

@@ -1,21 +1,28 @@
 """The ready-made queries on the sample tables, against plain SQL and the tokenizer libraries."""
 
+import random
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from hashlib import sha256
 from itertools import accumulate
+from unittest import mock
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from doiweave.llm import queries
+from doiweave.llm import embedding_dedup, queries
 from doiweave.llm.bpe import read_ranks
+from doiweave.llm.multi_index import unit_rows
 from doiweave.llm.pieces import SPLIT_PATTERN
-from tests.llm.support import words_of
+from tests.llm import mixing_model, quality_model
+from tests.llm.support import documents, made_up_text, words_of
+from tests.llm.test_line_dedup import brute_force as lines_by_brute_force
+from tests.llm.test_line_dedup import edited
 from tests.support.data import bag, rows, table_rows
 
 
@@ -67,13 +74,52 @@ def test_no_line_is_left_twice(spark, sample_data, texts):
     assert 0.99 * len(distinct) < len(left.keys() & distinct) == len(left)
 
 
-def test_each_source_comes_within_half_a_document_of_its_target(spark, sample_data, texts):
-    sources = dict(table_rows(sample_data, "documents", "doc_id", "source"))
-    report, targets = rows(queries.curriculum_mix(spark, sample_data)), []
-    assert {row[0]: row[1] for row in report} == {doc_id: len(words_of(text)) for doc_id, text in texts.items()}
-    for source in set(sources.values()):
-        _, sizes, _, (target, *_), taken, _ = zip(*(row for row in report if sources[row[0]] == source))
-        assert abs(sum(taken) - target) <= max(sizes) / 2
-        assert all(words <= 3 * size for words, size in zip(taken, sizes))
-        targets.append(target)
-    assert sum(targets) == pytest.approx(sum(row[1] for row in report))
+def test_lines_within_two_edits_of_an_earlier_one_go(spark, tmp_path):
+    rng = random.Random(0)
+    lines = [made_up_text(rng, 6) for _ in range(12)]
+    given_rows = [(n, "\n".join(edited(rng, line, n % 5) for line in rng.sample(lines, 4))) for n in range(25)]
+    documents(spark, given_rows).write.parquet(f"{tmp_path}/documents.parquet")
+    expected, if_only_exact = (list(lines_by_brute_force(given_rows, n_edits, 20)) for n_edits in (2, 0))
+    assert sum(row[3] for row in expected) > sum(row[3] for row in if_only_exact) + 20
+    found = queries.line_dedup(spark, str(tmp_path))
+    assert bag(found.select("doc_id", "text", "n_lines", "n_removed")) == bag(expected)
+
+
+def test_planted_vectors_are_linked_across_the_cells_of_a_grid(spark, tmp_path):
+    rng = np.random.default_rng(0)
+    vectors = unit_rows(rng.standard_normal((6_000, 32)))
+    vectors[4_000:] = vectors[:2_000] + rng.uniform(0.01, 0.045, (2_000, 1)) * rng.standard_normal((2_000, 32))
+    table = pa.table({"vec_id": np.arange(6_000), "embedding": vectors.tolist(), "label": np.zeros(6_000, np.int32)})
+    pq.write_table(table, tmp_path / "embeddings.parquet")
+    with mock.patch.object(embedding_dedup, "_visits", wraps=embedding_dedup._visits) as traversals:
+        _, n_links, firsts, _ = map(np.array, zip(*sorted(rows(queries.embedding_near_dedup(spark, str(tmp_path))))))
+    close = unit_rows(vectors) @ unit_rows(vectors).T >= 0.98
+    true_links = close.sum(axis=1) - 1
+    assert len(traversals.call_args.args[1].first) >= 8 and 2_000 < true_links.sum() < 4_000
+    assert all(n_links <= true_links) and n_links.sum() >= 0.995 * true_links.sum()
+    assert all(firsts == np.where(n_links > 0, close.argmax(axis=1), np.arange(6_000)))
+
+
+@pytest.mark.parametrize("data", ["small_data", "sample_data"])
+def test_each_source_meets_its_target_as_nearly_as_its_documents_allow(spark, request, data):
+    folder, sizes, ids = request.getfixturevalue(data), defaultdict(list), defaultdict(list)
+    for doc_id, source, text in table_rows(folder, "documents", "doc_id", "source", "text"):
+        sizes[source].append(len(words_of(text)))
+        ids[source].append(doc_id)
+    weights = {source: 1 + n % 3 for n, source in enumerate(sorted(sizes))}
+    report = {row[0]: row[1:5] for row in rows(queries.curriculum_mix(spark, folder))}
+    for source, target in mixing_model.targets({source: sum(own) for source, own in sizes.items()}, weights).items():
+        own = [report.pop(doc_id) for doc_id in ids[source]]
+        assert [row[:3] for row in own] == [(size, sum(sizes[source]), pytest.approx(target)) for size in sizes[source]]
+        assert all(taken in (0, size, 2 * size, 3 * size) for size, _, _, taken in own)
+        assert abs(sum(row[3] for row in own) - target) <= mixing_model.allowed_miss(sizes[source], target)
+    assert not report
+
+
+def test_resampling_equals_the_method_in_plain_python(spark, small_data):
+    texts = dict(table_rows(small_data, "documents", "doc_id", "text"))
+    expected = quality_model.resample(texts, dict(table_rows(small_data, "labels", "doc_id", "quality")))
+    found = sorted(rows(queries.quality_resampling(spark, small_data)), key=lambda row: row[3])
+    assert [(row[0], *row[3:]) for row in found] == [(row[0], *row[3:]) for row in expected]
+    assert np.allclose([row[1:3] for row in found], [row[1:3] for row in expected])
+    assert 0.5 * len(texts) < sum(row[4] for row in expected) < len(texts)
