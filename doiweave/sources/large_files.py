@@ -1,13 +1,10 @@
-"""Opening files inside tasks, and taking large ones apart so that no task holds more than a piece."""
+"""Taking large files apart inside tasks, so that no task holds more than a piece."""
 
 import math
-import re
 from collections.abc import Callable, Iterable, Iterator
 from typing import TypeVar
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -21,22 +18,11 @@ _BATCH_BYTES = 16 << 20
 _TASK_BYTES = 128 << 20
 _ROW_BYTES = 1 << 10
 
-_storages: dict[str, tuple[FileSystem, str]] = {}
-
 
 def piece_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(PIECE_BYTES_SETTING, str(_DEFAULT_PIECE_BYTES)))
 
 
-def locate(file_path: str) -> tuple[FileSystem, str]:
-    """Arrow's file system for a qualified path, and the path within it. A task connects to each store once."""
-    store, path = re.fullmatch(r"(\w+:(?://[^/]*)?)(.*)", file_path, re.DOTALL).groups()
-    if store not in _storages:
-        _storages[store] = FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", store), safe=":/@") + "/")
-    file_system, root = _storages[store]
-    return file_system, root.rstrip("/") + path
-
-
 def spread_by_bytes(work: DataFrame, n_bytes: int, *keys: str) -> DataFrame:
     """Deal out small rows that stand for ``n_bytes`` of reading, so that each task gets a usual share."""
     cores = work.sparkSession.sparkContext.defaultParallelism
