@@ -84,6 +84,12 @@ class PieceEncoder:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text; none for null."""
+        ids = self._encode(texts)
+        # A worker outlives its task, and Arrow would keep the working arrays, half of all that it holds, for good.
+        pa.default_memory_pool().release_unused()
+        return ids
+
+    def _encode(self, texts: pa.Array) -> pa.Array:
         pieces, offsets = cut_pieces(texts)
         coded = pieces.dictionary_encode()
         return join_lists(self._ids_of(coded.dictionary).take(coded.indices), offsets)
