@@ -2,8 +2,8 @@
 
 Both cost what has changed. An archive is known by its path and a fingerprint of its content, and one that is stored
 as it is now is not opened again. Any other replaces the members of its folder whole, even by none, and frees their
-bytes. A bad archive replaces nothing; it is listed in ``rejects/archives``, and with ``strict`` stops the job before
-anything is stored. A job that has stopped can simply be run again.
+bytes. A bad archive is listed in ``rejects/archives``, and with ``strict`` stops the job before anything is stored. A
+job that has stopped can simply be run again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,12 +55,16 @@ def stored_members(spark: SparkSession, work_dir: str) -> DataFrame | None:
 def unpack_archives(spark: SparkSession, downloads: Files, output_dir: str, *, strict: bool = False) -> DataFrame:
     """Unpack every new or changed ZIP archive of a download folder, and return all members that are now stored.
 
-    Each archive has a folder of its own, named like it. Archives that were unpacked from elsewhere stay.
+    Each archive has a folder of its own, named like it, which is emptied if the archive turns bad. Archives that were
+    unpacked from elsewhere stay.
     """
     table, found = _member_table(spark, output_dir), _finished_downloads(spark, downloads)
-    changed = archives.fingerprints(found).join(table.archives(), _IDENTITY, "left_anti")
+    held = table.archives().selectExpr("archive_path", "fingerprint AS held")
+    changed = archives.fingerprints(found).join(held, "archive_path", "left").where("(held = fingerprint) IS NOT TRUE")
     wanted = materialize(changed.withColumn("folder", archive_stem("archive_path")), "wanted-archives")
-    table.replace(*_open(found, wanted, output_dir, strict))
+    sound, members = _open(found, wanted, output_dir, strict)
+    spoiled = wanted.where("held IS NOT NULL").join(sound, "archive_path", "left_anti").drop("fingerprint")
+    table.replace(union_all([sound, spoiled]), members)
     return stored_members(spark, output_dir)
 
 
@@ -113,6 +117,8 @@ def refresh_archives(
     """Bring the unpacked corpus up to the newest downloads, and write and return the report ``member-changes``.
 
     The archives ``PREFIX/vN.0/NAME.zip`` are versions of one folder, ``PREFIX/NAME``, which holds the last sound one.
+    A bad archive replaces nothing.
+
     The report has each ``folder`` and ``member`` that was stored before or is now, its ``action`` (added, removed,
     changed or kept), the folder's ``archive_path``, and ``n_bytes`` and ``sha256`` of what is stored. With ``verify``
     those two are computed from the stored bytes again, which reads the whole corpus.

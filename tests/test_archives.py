@@ -139,6 +139,8 @@ def test_a_rerun_replaces_earlier_members_and_a_strict_one_keeps_them_on_failure
     assert sorted(rows(unpack_archives(spark, str(elsewhere), output).select("member"))) == [("new",), ("other",)]
     write_files(elsewhere, {"c.zip": zipped([])})
     assert rows(unpack_archives(spark, str(elsewhere), output).select("member")) == [("new",)]
+    write_files(downloads, {"r1/a.zip": b""})
+    assert unpack_archives(spark, str(downloads), output).isEmpty()
 
 
 def test_queries_on_sample_data(spark, sample_data):
