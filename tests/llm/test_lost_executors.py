@@ -5,6 +5,7 @@ import pytest
 import corpus_pipeline
 from doiweave.llm import queries
 from doiweave.llm.chat import format_chats, text_parts
+from doiweave.llm.merkle import MerkleManifest
 from tests.support.data import bag
 from tests.support.failures import losing_a_machine_during_every_job
 
@@ -14,6 +15,10 @@ def chats_in_short_segments(spark, data_dir):
     return format_chats(turns.withColumn("parts", text_parts("text")), turns_per_segment=3)
 
 
+def merkle_proofs(spark, data_dir):
+    return MerkleManifest.build(queries.read_table(spark, data_dir, "documents")).proofs()
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -22,6 +27,9 @@ def chats_in_short_segments(spark, data_dir):
         queries.embedding_near_dedup,
         queries.substring_dedup,
         queries.packed_token_files,
+        queries.warc_round_trip,
+        merkle_proofs,
+        queries.source_divergence,
     ],
 )
 def test_a_job_gives_the_same_rows_after_losses(spark, small_data, as_if_large, job):
