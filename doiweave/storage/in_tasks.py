@@ -81,7 +81,8 @@ def write_files(chunks: DataFrame) -> DataFrame:
 
     A file's rows follow each other in one partition, and a row without content closes it. Those closing rows are
     returned, with whatever else they say about their file. A file is written under a temporary name and renamed when
-    it is complete, so every attempt of a task must give the same bytes for a path, or else choose a new path.
+    it is complete, so every attempt of a task must give the same bytes for a path, or else choose a new path. Where a
+    store does not rename onto an existing file, that file stays if it has these very bytes, and else the task fails.
     """
     spark = chunks.sparkSession
     ordered = chunks.select("file_path", "content", *chunks.drop("file_path", "content").columns)

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from doiweave.session import overriding
 from doiweave.storage.in_tasks import file_bytes, list_folders, write_files
 from tests.support import data
 from tests.support.data import rows
@@ -35,3 +36,19 @@ def test_files_appear_whole_and_may_be_written_again(spark, tmp_path, mount):
     with pytest.raises(Exception, match="No row closes"):
         write_files(chunks(spark, mount, ("unfinished", b"half"))).collect()
     assert {file.name: file.read_bytes() for file in tmp_path.glob("out/[!.]*")} == {"a": b"\xff\n\0", "empty": b""}
+
+
+def test_a_stale_file_of_the_same_length_is_not_taken_for_the_new_one(spark, tmp_path):
+    # A local file system that, like HDFS, does not rename onto an existing file.
+    file_system = "org.apache.hadoop.hive.ql.io.ProxyLocalFileSystem"
+    start = bytes(3 << 19)
+
+    def write(ending: bytes) -> None:
+        write_files(chunks(spark, tmp_path.as_uri(), ("a", start), ("a", ending), ("a", None))).collect()
+
+    with overriding(spark, {"fs.file.impl": file_system, "fs.file.impl.disable.cache": "true"}):
+        write(b"old")
+        write(b"old")
+        with pytest.raises(Exception, match="A different file is in the way"):
+            write(b"new")
+    assert {file.name: file.read_bytes() for file in tmp_path.glob("out/[!.]*")} == {"a": start + b"old"}
