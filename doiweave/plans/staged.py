@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from doiweave import filesystem
 from doiweave.operators.catalog import BR_ARCHIVE, ID_ARCHIVE
@@ -20,7 +20,7 @@ from doiweave.sources.csv_tables import (
     CsvTable,
     read_csv_table,
 )
-from doiweave.sources.files import Files, as_text_files, fingerprint, read_text_files
+from doiweave.sources.files import Files, as_text_files, fingerprint, fingerprint_of, read_text_files
 from doiweave.sources.json_nodes import BR_FILES_PATTERN, ID_FILES_PATTERN
 
 log = logging.getLogger(__name__)
@@ -58,20 +58,19 @@ class StagedRun:
 
     def extract_identifiers(self) -> None:
         """Stage one: write ``id-doi-map``."""
-        files = self._files(self._id_files, ID_FILES_PATTERN, ID_ARCHIVE)
         self._unless_done(
-            files,
+            self._files(self._id_files, ID_FILES_PATTERN, ID_ARCHIVE),
             [ID_DOI_MAP],
-            lambda: extraction.extract_id_doi_map(self._spark, files, self._work_dir, strict=self._strict),
+            lambda files: extraction.extract_id_doi_map(self._spark, files, self._work_dir, strict=self._strict),
         )
 
     def extract_resources(self) -> None:
         """Stage two: write ``br-id-links`` and ``br-citation-links``."""
-        files, folder = self._files(self._br_files, BR_FILES_PATTERN, BR_ARCHIVE), self._work_dir
+        folder = self._work_dir
         self._unless_done(
-            files,
+            self._files(self._br_files, BR_FILES_PATTERN, BR_ARCHIVE),
             [BR_ID_LINKS, BR_CITATION_LINKS],
-            lambda: extraction.extract_br_links(self._spark, files, folder, folder, strict=self._strict),
+            lambda files: extraction.extract_br_links(self._spark, files, folder, folder, strict=self._strict),
         )
 
     def map_to_dois(self) -> LoadReport:
@@ -91,16 +90,22 @@ class StagedRun:
             found.append(read_text_files(self._spark, f"{self._work_dir}/{pattern}", allow_empty=bool(found)))
         return union_all(found)
 
-    def _unless_done(self, files: DataFrame, outputs: Sequence[CsvTable], stage: Callable[[], int]) -> None:
+    def _unless_done(self, files: DataFrame, outputs: Sequence[CsvTable], stage: Callable[[DataFrame], int]) -> None:
         """Skip a stage that already finished on these very files.
 
-        The mark lies inside each output table, so it disappears as soon as anything starts to replace the table.
+        The mark lies inside each output table, so it disappears as soon as anything starts to replace the table. Its
+        fingerprint is taken while the stage reads the files, so a first run passes over them once.
         """
-        mark = f"_DONE-{fingerprint(files)}-{'strict' if self._strict else 'lenient'}"
-        marks = [f"{table.path_in(self._work_dir)}/{mark}" for table in outputs]
-        if all(filesystem.exists(self._spark, path) for path in marks):
+        spark, folders = self._spark, [table.path_in(self._work_dir) for table in outputs]
+        mark = "_DONE-{}-strict" if self._strict else "_DONE-{}-lenient"
+
+        def all_marked(with_fingerprint: str) -> bool:
+            return all(filesystem.list_names(spark, folder, mark.format(with_fingerprint)) for folder in folders)
+
+        if all_marked("*") and all_marked(fingerprint(files)):
             log.info("Up to date: %s", ", ".join(table.name for table in outputs))
             return
-        stage()
-        for path in marks:
-            filesystem.touch(self._spark, path)
+        read = Observation()
+        stage(files.observe(read, fingerprint_of(files)))
+        for folder in folders:
+            filesystem.touch(spark, f"{folder}/{mark.format(read.get['fingerprint'])}")

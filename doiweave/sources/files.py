@@ -60,9 +60,14 @@ def spread_for_parsing(documents: DataFrame, key: str) -> DataFrame:
     return documents.repartition(cores, key)
 
 
-def fingerprint(files: DataFrame) -> str:
+def fingerprint_of(files: DataFrame) -> Column:
     """A short text that changes when a file is added, removed or renamed, or gets another time, length or checksum."""
     known = [column for column in ("file_path", "modified_at", "length", "sha256") if column in files.columns]
     measured = [] if {"length", "sha256"} & set(known) else [F.octet_length("content")]
     digest = F.coalesce(F.bit_xor(F.xxhash64(*known, *measured)), F.lit(0))
-    return files.agg(F.concat_ws("-", F.count("*"), F.hex(digest))).first()[0]
+    return F.concat_ws("-", F.count("*"), F.hex(digest)).alias("fingerprint")
+
+
+def fingerprint(files: DataFrame) -> str:
+    """Compute :func:`fingerprint_of`. That reads no content if the file set has lengths or checksums."""
+    return files.agg(fingerprint_of(files)).first()[0]
