@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from doiweave.errors import DoiweaveError, IncompleteTableError
-from doiweave.plans import checks, doi_links, extraction, publishing, releases, unpacking
+from doiweave.plans import checks, doi_links, extraction, packing, publishing, releases, unpacking
 from doiweave.plans.doi_links import LoadReport
 from doiweave.plans.staged import StagedRun
 from doiweave.plans.updates import CurrentDois, LiveCorpus
@@ -83,6 +83,11 @@ def watch_release(
     return ledger.groupBy("dataset", "status").count().orderBy("dataset", "status")
 
 
+def check_watched(spark: SparkSession, watched: str, path: str, work_dir: str) -> DataFrame:
+    """Show the files of a watched pattern or release that are new, or have changed or gone since they arrived."""
+    return WATCHERS.get(watched, ReleaseLoadJob)(spark, work_dir).differences(path)
+
+
 def export_watched(spark: SparkSession, work_dir: str, output_dir: str) -> LoadReport:
     """Write the DOI citation table of all that watch-release has loaded so far."""
     job = ReleaseLoadJob(spark, work_dir)
@@ -109,6 +114,7 @@ COMMANDS = {
     "staged": staged,
     "unpack": unpacking.unpack_archives,
     "refresh": unpacking.refresh_archives,
+    "pack": packing.pack_release,
     "extract-ids": extraction.extract_id_doi_map,
     "extract-links": extraction.extract_br_links,
     "check-json": checks.check_json,
@@ -124,6 +130,7 @@ COMMANDS = {
     "annual-report": publishing.write_annual_report,
     "watch": watch,
     "watch-release": watch_release,
+    "check-watched": check_watched,
     "export-watched": export_watched,
     "query": query,
     "stream": stream,
@@ -132,6 +139,7 @@ COMMANDS = {
 _CHOICES = {
     "stage": list(STAGES),
     "dataset": list(WATCHERS),
+    "watched": [*WATCHERS, "release"],
     "query_name": list(QUERIES),
     "stream_name": [name for name in QUERIES if name.startswith("stream_")],
 }

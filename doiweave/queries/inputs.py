@@ -8,19 +8,19 @@ from doiweave.sources import json_nodes
 from doiweave.sources.corpus import read_corpus
 from doiweave.sources.csv_tables import CsvTable
 from doiweave.sources.files import spread_for_parsing
-from doiweave.sources.tables import read_table
+from doiweave.sources.tables import read_packed_files, read_table
 
 # The base address of the API whose responses a data folder holds.
 API_BASE = "https://api.example.org/v2"
 
 
 def id_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    files = read_table(spark, data_dir, "id_json_files")
+    files = read_packed_files(spark, data_dir, "id_json_files")
     return spread_for_parsing(files.where(matches_glob("file_path", json_nodes.ID_FILES_PATTERN)), "file_path")
 
 
 def br_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    files = read_table(spark, data_dir, "br_json_files")
+    files = read_packed_files(spark, data_dir, "br_json_files")
     return spread_for_parsing(files.where(matches_glob("file_path", json_nodes.BR_FILES_PATTERN)), "file_path")
 
 

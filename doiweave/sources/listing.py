@@ -18,6 +18,11 @@ from doiweave.scratch import materialize_observed
 from doiweave.sources.large_files import spread_by_bytes
 from doiweave.storage.in_tasks import list_folders
 
+LISTING_SCHEMA = "file_path STRING, modified_at TIMESTAMP, length BIGINT"
+
+# How a file stands to an earlier listing.
+NEW, UNCHANGED, CHANGED, GONE = "new", "unchanged", "changed", "gone"
+
 _BOOKKEEPING = r"\A(?:_SUCCESS|_DONE-\d+-[0-9A-F]+-[a-z]+|\..*\.crc)\z"
 
 # Opening a file costs about as much as reading this many bytes.
@@ -69,3 +74,24 @@ def list_files(
     if not (n_bytes or allow_empty or (fixed == levels and filesystem.exists(spark, root))):
         raise MissingInputError(f"Nothing matches {pattern}.")
     return spread_by_bytes(union_all(found).drop("is_folder"), n_bytes, "file_path")
+
+
+def spread_listed(listed: DataFrame) -> DataFrame:
+    """Deal some rows of a stored listing to tasks, by what it costs to open and read their files."""
+    n_bytes = listed.agg(F.sum(F.col("length") + _OPEN_BYTES)).first()[0]
+    return spread_by_bytes(listed, n_bytes or 0, "file_path")
+
+
+def compare_listings(earlier: DataFrame | None, current: DataFrame) -> DataFrame:
+    """Each ``file_path`` of either listing, with its ``modified_at`` and ``length`` as they are now, and a ``status``.
+
+    A file has changed if its time or its length is another. Without an ``earlier`` listing all files are new.
+    """
+    if earlier is None:
+        return current.select("file_path", "modified_at", "length", F.lit(NEW).alias("status"))
+    state, before, now = F.struct("modified_at", "length"), F.col("before"), F.col("now")
+    both = current.select("file_path", state.alias("now")).join(
+        earlier.select("file_path", state.alias("before")), "file_path", "full"
+    )
+    status = F.when(before.isNull(), NEW).when(now.isNull(), GONE).when(before == now, UNCHANGED).otherwise(CHANGED)
+    return both.select("file_path", "now.*", status.alias("status"))

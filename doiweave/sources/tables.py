@@ -3,10 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from doiweave import filesystem
+
 # A backlog is worked off in batches of this many files, so that a stop loses little work.
 FILES_PER_BATCH = 10_000
 
+# An empty file in each table that this library has packed.
+PACKED_MARK = "_PACKED"
+
 _TEXT_FILES = "file_path STRING, modified_at TIMESTAMP, content STRING"
+_AS_PACKED = "length BIGINT, read_fault STRING"
 
 SCHEMAS = {
     "id_doi_rows": "line_no BIGINT, id STRING, doi STRING, recorded_at TIMESTAMP",
@@ -22,8 +28,20 @@ SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def read_packed_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of text files. One that this library has packed also has each file's ``length`` and ``read_fault``."""
+    path = table_path(data_dir, name)
+    if not (filesystem.is_folder(spark, path) and filesystem.exists(spark, f"{path}/{PACKED_MARK}")):
+        return read_table(spark, data_dir, name)
+    return spark.read.schema(f"{SCHEMAS[name]}, {_AS_PACKED}").parquet(path)
 
 
 def arrivals(spark: SparkSession, schema: str, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:

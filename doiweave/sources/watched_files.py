@@ -5,29 +5,27 @@ it is not pointed at the files themselves. They are listed as for a batch job, t
 log, and Spark streams that log. A batch then reads its own files.
 """
 
+import logging
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doiweave import filesystem
-from doiweave.scratch import materialize_counted, temporary_tables
+from doiweave.scratch import materialize_observed, temporary_tables
 from doiweave.sources.files import decode_files, spread_for_parsing
-from doiweave.sources.large_files import spread_by_bytes
-from doiweave.sources.listing import list_files
+from doiweave.sources.listing import CHANGED, GONE, LISTING_SCHEMA, NEW, compare_listings, list_files, spread_listed
 from doiweave.sources.tables import FILES_PER_BATCH, arrivals
 from doiweave.storage.in_tasks import file_content
 
-# The fault of a file that was removed between its arrival and its turn.
-GONE = "gone"
-
-_LOG_SCHEMA = "file_path STRING, modified_at TIMESTAMP, length BIGINT"
+log = logging.getLogger(__name__)
 
 
 class WatchedFiles:
     """The files of a path pattern, or with ``whole_tree`` all below a folder, for the job that owns ``work_dir``.
 
     A path arrives once, so files must appear whole: write them under a name that does not match, and rename them.
+    One that changes all the same is reported, if the job reads it: ``is_read`` tells that from its ``file_path``.
     """
 
     def __init__(
@@ -37,6 +35,7 @@ class WatchedFiles:
         work_dir: str,
         *,
         whole_tree: bool = False,
+        is_read: Column | bool = True,
         files_per_batch: int = FILES_PER_BATCH,
     ) -> None:
         self._spark = spark
@@ -44,32 +43,43 @@ class WatchedFiles:
         self._work_dir = filesystem.qualified(spark, work_dir)
         self._log = f"{self._work_dir}/arrivals"
         self._whole_tree = whole_tree
+        self._is_read = F.lit(is_read)
         self._files_per_batch = files_per_batch
 
+    def differences(self) -> DataFrame:
+        """The files that are ``new``, or have ``changed`` or are ``gone`` since they arrived, with that ``status``."""
+        spark, whole_tree = self._spark, self._whole_tree
+        listed = list_files(spark, self._pattern, recursive=whole_tree, bookkeeping=whole_tree, allow_empty=True)
+        if whole_tree:
+            listed = listed.where(~F.col("file_path").startswith(f"{self._work_dir}/"))
+        logged = spark.read.schema(LISTING_SCHEMA).parquet(self._log) if filesystem.exists(spark, self._log) else None
+        status = F.col("status")
+        return compare_listings(logged, listed).where((status == NEW) | (status.isin(CHANGED, GONE) & self._is_read))
+
     def note_arrivals(self) -> int:
         """Log the files that are new, and return their number. What a stop leaves unlogged is new the next time."""
-        spark, whole_tree = self._spark, self._whole_tree
-        with temporary_tables(spark):
-            listed = list_files(spark, self._pattern, recursive=whole_tree, bookkeeping=whole_tree, allow_empty=True)
-            new = listed.where(~F.col("file_path").startswith(f"{self._work_dir}/")) if whole_tree else listed
-            if filesystem.exists(spark, self._log):
-                new = new.join(spark.read.schema(_LOG_SCHEMA).parquet(self._log), "file_path", "left_anti")
-            new, n_new = materialize_counted(new, "new-files")
-            if n_new:
-                batches = new.repartition(math.ceil(n_new / self._files_per_batch), "file_path")
+        is_new, changed = F.col("status") == NEW, F.when(F.col("status") == CHANGED, F.col("file_path"))
+        measures = {"n_new": F.count_if(is_new), "n_changed": F.count(changed), "example": F.min(changed)}
+        with temporary_tables(self._spark):
+            found, seen = materialize_observed(self.differences(), "new-files", **measures)
+            if seen["n_new"]:
+                n_batches = math.ceil(seen["n_new"] / self._files_per_batch)
+                batches = found.where(is_new).drop("status").repartition(n_batches, "file_path")
                 batches.write.mode("append").parquet(self._log)
-        return n_new
+        if seen["n_changed"]:
+            log.warning("Files that changed after they arrived: %(n_changed)d, such as %(example)s.", seen)
+        return seen["n_new"]
 
     def stream(self) -> DataFrame:
         """``file_path``, ``modified_at`` and ``length`` of the logged files, and the ``location`` to read them from."""
-        logged = arrivals(self._spark, _LOG_SCHEMA, files_per_batch=1).parquet(f"{self._log}/*.parquet")
+        logged = arrivals(self._spark, LISTING_SCHEMA, files_per_batch=1).parquet(f"{self._log}/*.parquet")
         return logged.withColumn("location", F.col("file_path"))
 
 
 def with_text(batch: DataFrame) -> DataFrame:
-    """A batch of watched or of packed files as a file set, spread for parsing."""
+    """A batch of watched or of packed files as a file set, spread for parsing. A file may be ``gone`` by its turn."""
     if "content" in batch.columns:
         return spread_for_parsing(batch, "file_path")
-    dealt = spread_by_bytes(batch, batch.agg(F.sum("length")).first()[0] or 0, "file_path")
+    dealt = spread_listed(batch)
     read = dealt.withColumn("content", file_content(batch.sparkSession, F.col("location"), may_be_gone=True))
     return decode_files(read.withColumn("read_fault", F.when(F.col("content").isNull(), GONE)))

@@ -72,6 +72,15 @@ class JsonFileJob(StreamJob):
         """The bad files and nodes met so far."""
         return self._read(REJECTED_INPUT)
 
+    def differences(self, path: str) -> DataFrame:
+        """Why a batch job on a watched path would now give other rows than this one, once it has caught up.
+
+        That is each ``file_path`` whose ``status`` is ``new``, or ``changed`` or ``gone`` since it arrived, with its
+        present ``modified_at`` and ``length``. No file is read and nothing is loaded.
+        """
+        files, _ = self._watched(path, FILES_PER_BATCH)
+        return files.differences()
+
     def _watched(self, path: str, files_per_batch: int) -> tuple[WatchedFiles, DataFrame]:
         files = WatchedFiles(self.spark, path, self.work_dir, files_per_batch=files_per_batch)
         return files, files.stream()
@@ -170,8 +179,12 @@ class ReleaseLoadJob(JsonFileJob):
         root = filesystem.qualified(self.spark, path).rstrip("/") + "/"
         if root.startswith(filesystem.qualified(self.spark, self.work_dir) + "/"):
             raise ConfigurationError("A watched release cannot lie in the job's own working folder.")
-        files = WatchedFiles(self.spark, path, self.work_dir, whole_tree=True, files_per_batch=files_per_batch)
-        relative = files.stream().withColumn("file_path", F.substr("location", F.lit(len(root) + 1)))
+        below_root = F.substr("file_path", F.lit(len(root) + 1))
+        is_read = matches_glob(below_root, ID_FILES_PATTERN) | matches_glob(below_root, BR_FILES_PATTERN)
+        files = WatchedFiles(
+            self.spark, path, self.work_dir, whole_tree=True, is_read=is_read, files_per_batch=files_per_batch
+        )
+        relative = files.stream().withColumn("file_path", below_root)
         top_folder = F.substring_index("file_path", "/", 1)
         datasets = (F.when(top_folder == pattern.split("/")[0], dataset) for dataset, pattern in _PATTERNS.items())
         return files, relative.withColumn("dataset", F.coalesce(*datasets, F.lit("other")))

@@ -1,11 +1,13 @@
 """A watched folder gives what a batch job gives on it, and its ledger accounts for every file."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from doiweave.cli import check_watched
 from doiweave.errors import BadInputError
 from doiweave.operators.extract import stack_links
 from doiweave.plans import extraction
@@ -106,3 +108,26 @@ def test_a_running_watch_finds_files_in_a_folder_that_appears_later(spark, tmp_p
         for query in spark.streams.active:
             query.stop()
     assert rows(watching.result()) == [("a", "b", f"file:{tmp_path}/in/_1.json")]
+
+
+@pytest.mark.parametrize(
+    ("watched", "job", "pattern"),
+    [("identifiers", IdDoiMapJob, "/corpus_id/*/*.json"), ("release", ReleaseLoadJob, "")],
+)
+def test_files_that_change_after_they_were_loaded_are_reported(spark, tmp_path, mount, caplog, watched, job, pattern):
+    names = ["same.json", "grown.json", "touched.json", "removed.json", "growing.json.part"]
+    folder = write_files(tmp_path / "release/corpus_id/a", dict.fromkeys(names, document()))
+    path, work_dir = f"{mount}/release{pattern}", f"{mount}/job"
+    os.utime(folder / "grown.json", (0, 1000))
+    job(spark, work_dir).watch(path)
+    assert rows(check_watched(spark, watched, path, work_dir)) == []
+
+    write_files(folder, dict.fromkeys(["grown.json", "_late.json", "growing.json.part"], document({})))
+    for name in ("grown.json", "touched.json"):
+        os.utime(folder / name, (0, 1000))
+    (folder / "removed.json").unlink()
+    differences = check_watched(spark, watched, path, work_dir).collect()
+    found = {row.file_path.rsplit("/", 1)[1]: row.status for row in differences}
+    assert found == {"grown.json": "changed", "touched.json": "changed", "removed.json": "gone", "_late.json": "new"}
+    job(spark, work_dir).watch(path)
+    assert f"arrived: 2, such as {mount}/release/corpus_id/a/grown.json" in caplog.text
