@@ -197,6 +197,19 @@ def write_warc(
         return write_table(files.drop("file_path"), folder, "manifest")
 
 
+def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A row for each file of a finished archive."""
+    if not filesystem.exists(spark, f"{folder}/manifest/_SUCCESS"):
+        raise IncompleteTableError(f"{folder} holds no finished archive.")
+    return spark.read.parquet(f"{folder}/manifest")
+
+
+def blocks_of(manifest: DataFrame) -> DataFrame:
+    """The ``file``, ``start`` and ``stop`` of each block of whole records, those of a file in their order."""
+    bounds = "arrays_zip(block_bounds, slice(block_bounds, 2, size(block_bounds)))"
+    return manifest.selectExpr("file", f"inline({bounds}) AS (start, stop)").where("stop IS NOT NULL")
+
+
 def read_warc(spark: SparkSession, folder: str, with_payload: bool = True) -> DataFrame:
     """A row for each response and revisit in the files that a folder's manifest lists.
 
@@ -204,8 +217,6 @@ def read_warc(spark: SparkSession, folder: str, with_payload: bool = True) -> Da
     ``record_type``, the page that a revisit ``refers_to``, ``url``, ``date``, the ``file``, ``offset`` and ``length``
     of the compressed record, and a response's ``payload``. Every digest is checked, and a damaged file is an error.
     """
-    if not filesystem.exists(spark, f"{folder}/manifest/_SUCCESS"):
-        raise IncompleteTableError(f"{folder} holds no finished archive.")
 
     def records(file: str, start: int, block: bytes) -> Iterator[dict]:
         try:
@@ -215,10 +226,8 @@ def read_warc(spark: SparkSession, folder: str, with_payload: bool = True) -> Da
         except (zlib.error, KeyError, ValueError) as damage:
             raise ValueError(f"{file} is damaged in the block at byte {start}: {damage}") from damage
 
-    manifest = spark.read.parquet(f"{folder}/manifest")
-    bounds = "arrays_zip(block_bounds, slice(block_bounds, 2, size(block_bounds)))"
-    blocks = manifest.selectExpr("file", f"inline({bounds}) AS (start, stop)").where("stop IS NOT NULL")
-    dealt = spread_by_bytes(blocks, manifest.agg(F.sum("n_bytes")).first()[0] or 0, "file", "start")
+    manifest = read_manifest(spark, folder)
+    dealt = spread_by_bytes(blocks_of(manifest), manifest.agg(F.sum("n_bytes")).first()[0] or 0, "file", "start")
     content = file_bytes(spark, filesystem.path_in(spark, folder, "file"), F.col("start"), F.col("stop"))
     schema = _RECORD if with_payload else _RECORD.remove(_RECORD.get_field_index("payload"))
     return flat_map_files(dealt.select("file", "start", content.alias("block")), records, schema)
