@@ -26,6 +26,7 @@ from doiweave.sinks.tables import write_table
 DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 _PLACE = ["tree", "index"]
+_PARENT = ["tree", "parent"]
 _PROOF = "ARRAY<STRUCT<before: STRING, after: STRING>>"
 
 
@@ -92,7 +93,8 @@ class _Forest:
     def with_proofs(self, rows: DataFrame, tops: DataFrame) -> DataFrame:
         """Give rows that name a leaf its ``proof``, which goes on with that of its tree in ``tops``, and its ``roots``.
 
-        Proofs are handed down from the tops, so the longest ones, those of the leaves, are never shuffled.
+        Proofs are handed down from the tops, so the longest ones, those of the leaves, are never shuffled. Any number
+        of rows may name the same leaf, whereas an inner node has few siblings.
         """
         slot = f"int(index % {self.fanout})"
         step = f"""struct(concat_ws('', slice(children, 1, {slot})) AS before,
@@ -103,7 +105,8 @@ class _Forest:
         for height, nodes in reversed(list(enumerate([rows, *self.levels[1:]]))):
             parents = union_all([above.where(F.col("height") == height).drop("height"), *handed_down])
             own = nodes.withColumnRenamed("children", "own").withColumn("parent", F.expr(f"index DIV {self.fanout}"))
-            proven = own.join(parents, ["tree", "parent"]).withColumn("proof", longer).drop("parent", "children")
+            joined = own.join(parents, _PARENT) if height else lookup_join(own, parents, _PARENT)
+            proven = joined.withColumn("proof", longer).drop("parent", "children")
             handed_down = [proven.withColumnsRenamed({"index": "parent", "own": "children"}).drop("width", "digest")]
         return proven
 
@@ -197,3 +200,23 @@ class MerkleManifest:
         present = store(docs.select(leaf_digest(self.fields).alias("leaf")).distinct(), "merkle-present")
         leaves = self._trees.levels[0].selectExpr("doc_id", "digest AS leaf")
         return lookup_join(leaves, present, "leaf", "left_anti").select("doc_id", "leaf")
+
+    def changes_since(self, earlier: "MerkleManifest") -> DataFrame:
+        """Each ``doc_id`` whose rows differ from an earlier release's, and the ``change``: added, removed or changed.
+
+        No text is needed, and only the leaves of groups whose subroots differ are shuffled. An id with several rows is
+        added or removed if it has only gained or only lost some. Null counts as one id.
+        """
+        if earlier.fields != self.fields:
+            raise ValueError("Manifests over different fields cannot be compared.")
+        signs = ((self, 1), (earlier, -1))
+
+        def unmatched(sides: list[DataFrame], *key: str) -> DataFrame:
+            return union_all(sides).groupBy(*key).agg(F.sum("sign").alias("gain")).where("gain != 0")
+
+        subroots = [side._tops.selectExpr("tree", "roots.subroot", f"{sign} AS sign") for side, sign in signs]
+        trees = store(unmatched(subroots, "tree", "subroot").select("tree").distinct(), "merkle-changed-trees")
+        leaves = [side._trees.levels[0].withColumn("sign", F.lit(sign)) for side, sign in signs]
+        versions = unmatched([lookup_join(own, trees, "tree", "left_semi") for own in leaves], "doc_id", "digest")
+        change = F.when(F.min("gain") > 0, "added").when(F.max("gain") < 0, "removed").otherwise("changed")
+        return versions.groupBy("doc_id").agg(change.alias("change"))

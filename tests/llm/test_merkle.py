@@ -1,4 +1,5 @@
 import random
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -64,6 +65,28 @@ def test_a_stored_manifest_tells_changed_new_and_lost_rows(spark, mount):
     assert bag(manifest.missing(now)) == bag((doc.doc_id, leaf_of(doc)) for doc in docs[:4])
 
 
+def test_two_releases_are_compared_without_their_texts(spark):
+    docs = made_up_documents({"same": 5, "edited": 4, None: 2, "lost": 1})
+    twice, no_id = Document(3000, "s", "edited", 1, "a"), Document(None, None, None, None, None)
+    # Deliberately changed rows, made up for the test.
+    changed = [docs[5]._replace(text="other"), docs[6]._replace(lang="new")]
+    before = MerkleManifest.build(table(spark, [*docs, twice, twice]))
+    now = MerkleManifest.build(table(spark, [*docs[:5], *changed, *docs[7:-1], twice, no_id]))
+    expected = {docs[5].doc_id: "changed", docs[6].doc_id: "changed", docs[-1].doc_id: "removed", 3000: "removed"}
+    assert bag(now.changes_since(before)) == bag([*expected.items(), (None, "added")])
+    assert rows(now.changes_since(now)) == []
+    with pytest.raises(ValueError, match="different fields"):
+        now.changes_since(replace(before, fields=("text",)))
+
+
+def test_rows_that_all_name_one_leaf_are_verified_by_several_tasks(spark, as_if_large):
+    docs = made_up_documents({"xx": 9})
+    copies = table(spark, docs[:1]).withColumn("text", F.expr("explode(sequence(1, 6000))"))
+    judged = MerkleManifest.build(table(spark, docs)).verify(copies)
+    per_task = rows(judged.groupBy(F.spark_partition_id()).agg(F.count_if(F.isnotnull("proof") & ~F.col("verified"))))
+    assert sum(n for _, n in per_task) == 6000 and max(n for _, n in per_task) < 4000
+
+
 def test_a_lone_row_is_its_own_root(spark):
     docs = table(spark, [Document(-1, None, "en", 1, "é")])
     leaf = digest("2:-1", "-", "2:en", "1:1", "2:é")
