@@ -13,7 +13,7 @@ from doiweave.operators.keyed import union_all
 from doiweave.scratch import materialize
 from doiweave.sources.files import decode_files
 from doiweave.sources.json_nodes import BR_FILES_PATTERN, ID_FILES_PATTERN
-from doiweave.sources.listing import CHANGED, NEW, compare_listings, list_files, spread_listed
+from doiweave.sources.listing import CHANGED, GONE, NEW, compare_listings, list_files, spread_listed
 from doiweave.sources.tables import PACKED_MARK, read_packed_files, table_path
 from doiweave.storage.in_tasks import file_content
 
@@ -34,14 +34,14 @@ def _compared(spark: SparkSession, root: str, data_dir: str, table: str) -> Data
 def pack_release(spark: SparkSession, release_dir: str, data_dir: str) -> DataFrame:
     """Add the new JSON files of a release to a data folder, and count each ``table``'s files by ``status``.
 
-    A file is ``new``, ``unchanged``, or ``gone`` if only the table still has it. Faulty files are packed too, so every
-    job reports them as it would the loose ones. If a packed file has changed since, nothing is written.
+    A file is ``new``, ``unchanged``, or ``gone`` if only the table still has it. Faulty files are packed too, so batch
+    jobs report them as they would the loose ones. If a packed file has changed since, nothing is written.
     """
-    if not filesystem.is_folder(spark, release_dir):
-        raise MissingInputError(f"{release_dir} is not a folder.")
     root = filesystem.qualified(spark, release_dir).rstrip("/") + "/"
     compared = {table: _compared(spark, root, data_dir, table) for table in _PATTERNS}
     files = union_all(compared.values())
+    if files.where(F.col("status") != GONE).isEmpty():
+        raise MissingInputError(f"Nothing in {release_dir} matches {' or '.join(_PATTERNS.values())}.")
     for changed in files.where(F.col("status") == CHANGED).take(1):
         raise WriteConflictError(f"{changed.file_path} has changed since it was packed. Pack into a new data folder.")
 

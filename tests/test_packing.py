@@ -55,8 +55,10 @@ def test_only_new_files_are_added_and_a_changed_one_is_refused(spark, tmp_path):
 
 def test_a_missing_release_and_a_table_from_elsewhere_are_refused(spark, tmp_path):
     data = add_rows(tmp_path / "data", id_json_files=[("corpus_id/a/1.json", day(0), document())])
-    with pytest.raises(MissingInputError):
-        pack_release(spark, f"{tmp_path}/release", data)
+    for no_release in (f"{tmp_path}/absent", data):
+        with pytest.raises(MissingInputError):
+            pack_release(spark, no_release, f"{tmp_path}/unwritten")
+    assert not (tmp_path / "unwritten").exists()
     with pytest.raises(WriteConflictError, match="another job"):
         pack_release(spark, str(write_files(tmp_path / "release", ID_FILES)), data)
 
