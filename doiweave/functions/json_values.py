@@ -1,11 +1,12 @@
 """Strict JSON parsing, and fields that hold either one value or a list."""
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from doiweave.functions.nested import last_match
 from doiweave.functions.text import default_empty
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -16,16 +17,27 @@ _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?"
 _SMALL_INTEGER = r"(?:0|-?[1-9]\d{0,17}+)(?![\d.eE])"
 
+_PLACE_DIGITS = 10
 
-def parse_json(text: Column | str, schema: str) -> Column:
+
+def parse_json(text: Column | str, schema: str, *, whole: bool = False) -> Column:
     """Parse text that is exactly one standard JSON value of type ``schema``; anything else gives null.
 
+    A field that cannot be converted is null, or with ``whole`` makes the result null.
+
     ``from_json`` ignores whatever follows the first value, so the text is put into an envelope. A rest then breaks
     the syntax or shows as another element or key. The text cannot close the envelope, as it does not know the keys.
     """
     first, last = _ENVELOPE_KEYS
     envelope = F.concat(F.lit(f'{{"{first}":['), text, F.lit(f'],"{last}":[]}}'))
-    parsed = F.array(F.from_json(envelope, f"MAP<STRING, ARRAY<{schema}>>", _STANDARD_JSON))
+    kind = f"MAP<STRING, ARRAY<{schema}>>"
+    if whole:
+        # Spark reports such a failure only in a field of an outermost struct.
+        wrapped, fields = F.concat(F.lit(f'{{"{first}":'), envelope, F.lit("}")), f"`{first}` {kind}, failed STRING"
+        outer = F.from_json(wrapped, fields, _STANDARD_JSON | {"columnNameOfCorruptRecord": "failed"})
+        parsed = F.filter(F.array(outer), lambda found: found["failed"].isNull())[first]
+    else:
+        parsed = F.array(F.from_json(envelope, kind, _STANDARD_JSON))
     intact = F.filter(parsed, lambda found: (F.map_keys(found) == F.lit(_ENVELOPE_KEYS)) & (F.size(found[first]) == 1))
     return F.get(F.get(intact, 0)[first], 0)
 
@@ -78,6 +90,11 @@ def _quote_numbers(text: Column) -> Column:
     return F.array_join(F.transform(tokens, lambda token: F.regexp_replace(token, rf"\A{_NUMBER}\z", '"$0"')), "")
 
 
+def _numbered(from_key: Column, place: Column) -> Column:
+    """Put a number at the front of the key that a text starts with. Such keys sort by their numbers."""
+    return F.concat(F.lit('"'), F.lpad(place.cast("string"), _PLACE_DIGITS, "0"), F.substr(from_key, F.lit(2)))
+
+
 def keep_json_text(text: Column, text_keys: Iterable[str]) -> Column:
     """Turn the values that parsing would respell into strings that hold their exact JSON text.
 
@@ -85,16 +102,61 @@ def keep_json_text(text: Column, text_keys: Iterable[str]) -> Column:
     and lists of any depth. Nothing else is touched, so no value depends on its neighbours.
     """
     key = _key_pattern(text_keys)
-    untouched = rf'(?:[^"\d-]++|{_STRING}(?!\s*+:\s*+[\[{{])|(?!{key}){_STRING}|{_SMALL_INTEGER})'
+    # Following the strings of every text would cost as much as parsing it. A match inside one does no harm.
+    has_nested = text.rlike(rf"{key}[\[{{]")
+    has_number = text.rlike(rf"[:,\[]\s*+(?=[-\d])(?!{_SMALL_INTEGER}){_NUMBER}\s*+[,\]}}]")
 
     def rewritten(part: Column, part_no: Column) -> Column:
-        # The nested value stays, so that its syntax is still checked. The key is repeated, and its last value counts.
+        # The nested value stays under another key, so that its syntax is still checked.
         as_string = F.btrim(F.to_json(F.array(F.regexp_replace(part, rf"\A{key}", ""))), F.lit("[]"))
-        repeated = F.concat(part, F.lit(","), F.substring_index(part, ":", 1), F.lit(":"), as_string)
-        return F.when(part_no % 2 == 1, repeated).otherwise(_quote_numbers(part))
+        both = F.concat(_numbered(part, part_no), F.lit(","), F.substring_index(part, ":", 1), F.lit(":"), as_string)
+        return F.when(part_no % 2 == 1, both).otherwise(_quote_numbers(part))
+
+    parts = F.when(has_nested, _cut_around_nested(text, key)).when(has_number, F.array(text))
+    return F.coalesce(F.array_join(F.transform(parts, rewritten), ""), text)
+
+
+def _number_keys(text: Column) -> Column:
+    """Number all keys of a well-formed text in their order, so that none occurs twice."""
+
+    def numbered(token: Column, place: Column) -> Column:
+        return F.when(token.startswith('"') & token.endswith(":"), _numbered(token, place)).otherwise(token)
+
+    tokens = F.regexp_extract_all(text, F.lit(rf'({_STRING}(?:\s*+:)?|[^"]++)'))
+    return F.array_join(F.transform(tokens, numbered), "")
+
+
+def _last_value(numbered: Column, key: Column | str) -> Column:
+    """The last value of a key in a map whose keys were numbered."""
+    name_start = F.lit(_PLACE_DIGITS + 1)
+    return last_match(F.map_entries(numbered), lambda entry: F.substr(entry["key"], name_start) == key)["value"]
+
+
+def is_json_object(text: Column) -> Column:
+    return parse_json(text, "MAP<STRING, STRING>", whole=True).isNotNull()
+
+
+def parse_list(text: Column, list_key: str, element_keys: Sequence[str]) -> Column:
+    """The elements, as variants, of the list that a JSON object has under ``list_key``; null if there is none.
+
+    A key that occurs twice keeps its last value. Unless the session says otherwise, Spark makes no variant of such an
+    object. That text is parsed again with numbered keys, and its elements then hold only the ``element_keys``.
+    """
+    names = F.lit(list(element_keys))
+
+    def without_repeats(element: Column) -> Column:
+        numbered = element.try_cast("MAP<STRING, VARIANT>")
+        found = F.map_from_arrays(names, F.transform(names, lambda name: _last_value(numbered, name)))
+        present = F.map_filter(found, lambda _, value: value.isNotNull())
+        return F.when(numbered.isNull(), element).otherwise(F.to_variant_object(present))
+
+    def elements(document: Column) -> Column:
+        direct = parse_json(document, f"STRUCT<`{list_key}`: ARRAY<VARIANT>>", whole=True)[list_key]
+        numbered = _last_value(parse_json(_number_keys(document), "MAP<STRING, VARIANT>", whole=True), list_key)
+        repaired = F.transform(numbered.try_cast("ARRAY<VARIANT>"), without_repeats)
+        return F.coalesce(direct, F.when(is_json_object(document), repaired))
 
-    parts = F.when(text.rlike(rf"{key}[\[{{]"), _cut_around_nested(text, key)).otherwise(F.array(text))
-    return F.when(text.rlike(rf"\A{untouched}*+\z"), text).otherwise(F.array_join(F.transform(parts, rewritten), ""))
+    return F.transform(F.array(text), elements)[0]
 
 
 def element_texts(field: Column) -> Column:

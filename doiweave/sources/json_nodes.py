@@ -4,10 +4,13 @@ Parsing gives one row per element of ``@graph`` and one row per unusable file. T
 wrong with a row, so that good nodes and the reject report come out of a single pass over the text.
 """
 
+from functools import cache
+
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doiweave.functions.json_values import element_texts, keep_json_text, parse_json
+from doiweave.functions.json_values import element_texts, is_json_object, keep_json_text, parse_list
 from doiweave.functions.nested import computed_once
 from doiweave.sources.files import WHOLE_FILE, Files, as_text_files, read_fault
 
@@ -15,24 +18,28 @@ from doiweave.sources.files import WHOLE_FILE, Files, as_text_files, read_fault
 ID_FILES_PATTERN = "corpus_id/*/*.json"
 BR_FILES_PATTERN = "corpus_br/*/*.json"
 
-DOCUMENT_SCHEMA = "STRUCT<`@graph`: ARRAY<VARIANT>>"
 ID_NODE_SCHEMA = "STRUCT<iri: STRING, type: STRING, id: STRING>"
 BR_NODE_SCHEMA = "STRUCT<iri: STRING, title: STRING, identifier: VARIANT, citation: VARIANT>"
 
 DOI_TYPE = "doi"
 
 _TEXT_KEYS = ("iri", "type", "id", "title")
+_LINK_KEYS = ("identifier", "citation")
+
+
+@cache
+def _graph_or_cause(context: SparkContext) -> tuple[Column, Column]:
+    """A file's elements, and why it has none. Building these takes longer than a small batch, so it is done once."""
+    content = F.col("content")
+    graph = parse_list(keep_json_text(content, _TEXT_KEYS), "@graph", _TEXT_KEYS + _LINK_KEYS)
+    return graph, F.when(is_json_object(content), "@graph").otherwise("json")
 
 
 def parse_documents(files: DataFrame) -> DataFrame:
     """One row per file: ``file_path``, and its ``graph`` or else a ``file_fault`` such as ``json`` or ``@graph``."""
-    # A key that occurs twice in a node keeps its last value. Spark offers this only as a session setting.
-    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    content = F.col("content")
-    parsed = files.withColumn("graph", parse_json(keep_json_text(content, _TEXT_KEYS), DOCUMENT_SCHEMA)["@graph"])
-    cause = F.when(parse_json(content, "MAP<STRING, STRING>").isNull(), "json").otherwise("@graph")
+    graph, cause = _graph_or_cause(files.sparkSession.sparkContext)
     fault = F.when(F.col("graph").isNull(), F.coalesce(read_fault(files), cause))
-    return parsed.select("file_path", "graph", fault.alias("file_fault"))
+    return files.withColumn("graph", graph).select("file_path", "graph", fault.alias("file_fault"))
 
 
 def graph_elements(files: DataFrame, node_schema: str) -> DataFrame:
