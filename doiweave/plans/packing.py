@@ -34,7 +34,7 @@ def _compared(spark: SparkSession, root: str, data_dir: str, table: str) -> Data
 def pack_release(spark: SparkSession, release_dir: str, data_dir: str) -> DataFrame:
     """Add the new JSON files of a release to a data folder, and count each ``table``'s files by ``status``.
 
-    A file is ``new``, ``unchanged``, or ``gone`` if only the table still has it. Faulty files are packed too, so batch
+    A file is ``new``, ``unchanged``, or ``gone`` if only the table still has it. Faulty files are packed too, so all
     jobs report them as they would the loose ones. If a packed file has changed since, nothing is written.
     """
     root = filesystem.qualified(spark, release_dir).rstrip("/") + "/"

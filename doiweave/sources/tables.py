@@ -36,12 +36,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def _stored_schema(spark: SparkSession, data_dir: str, name: str) -> str:
+    path = table_path(data_dir, name)
+    is_packed = filesystem.is_folder(spark, path) and filesystem.exists(spark, f"{path}/{PACKED_MARK}")
+    return f"{SCHEMAS[name]}, {_AS_PACKED}" if is_packed else SCHEMAS[name]
+
+
 def read_packed_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of text files. One that this library has packed also has each file's ``length`` and ``read_fault``."""
-    path = table_path(data_dir, name)
-    if not (filesystem.is_folder(spark, path) and filesystem.exists(spark, f"{path}/{PACKED_MARK}")):
-        return read_table(spark, data_dir, name)
-    return spark.read.schema(f"{SCHEMAS[name]}, {_AS_PACKED}").parquet(path)
+    return spark.read.schema(_stored_schema(spark, data_dir, name)).parquet(table_path(data_dir, name))
 
 
 def arrivals(spark: SparkSession, schema: str, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
@@ -51,5 +54,6 @@ def arrivals(spark: SparkSession, schema: str, files_per_batch: int = FILES_PER_
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Read a table as a stream of its Parquet files, picking up new ones as they land."""
+    reader = arrivals(spark, _stored_schema(spark, data_dir, name), files_per_batch)
     # The file source takes a plain path for a folder; written as a pattern, it may also name a single file.
-    return arrivals(spark, SCHEMAS[name], files_per_batch).parquet(f"{data_dir}/{{{name}}}.parquet")
+    return reader.parquet(f"{data_dir}/{{{name}}}.parquet")

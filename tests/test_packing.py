@@ -12,6 +12,7 @@ from doiweave.plans.staged import StagedRun
 from doiweave.queries import inputs, resolution, streams
 from doiweave.sources.files import fingerprint_of
 from doiweave.sources.json_nodes import BR_FILES_PATTERN, ID_FILES_PATTERN
+from doiweave.streaming.json_files import ReleaseLoadJob
 from tests.support.data import add_rows, bag, day, document, rows, write_files
 from tests.support.small_release import BR_FILES, DOI_LINKS, ID_FILES, N_IDS
 
@@ -32,6 +33,8 @@ def test_a_packed_release_gives_the_links_and_faults_of_the_loose_one(spark, tmp
     loose = check_json(spark, f"{release}/{ID_FILES_PATTERN}", f"{release}/{BR_FILES_PATTERN}")
     assert len(packed) == 3
     assert bag(loose) == bag((dataset, f"{release}/{path}", *fault) for dataset, path, *fault in packed)
+    streams.stream_load_ledger(spark, data, f"{mount}/job")
+    assert bag(ReleaseLoadJob(spark, f"{mount}/job").rejects()) == bag(packed)
 
     files = inputs.id_files(spark, data)
     assert "content" not in files.agg(fingerprint_of(files))._jdf.queryExecution().executedPlan().toString()
