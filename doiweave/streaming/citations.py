@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from doiweave import filesystem
 from doiweave.functions.dates import utc_day, utc_week
 from doiweave.functions.text import default_empty
 from doiweave.operators.extract import between_different_works
@@ -19,6 +20,7 @@ from doiweave.operators.resolve import Corpus, attach_to_both_ends
 from doiweave.scratch import materialize, temporary_tables
 from doiweave.sinks.batch_store import BatchStore, StoredTable
 from doiweave.streaming.base import StreamJob, start_batches
+from doiweave.streaming.lookup import StateLookup
 from doiweave.streaming.relay import ChainedQuery, Relay
 
 CITATION_COUNTS = StoredTable(
@@ -46,11 +48,18 @@ def _track(events: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataF
     return stamped.groupBy(*keys).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"), *aggregates)
 
 
+def _ends(links: DataFrame) -> DataFrame:
+    return links.selectExpr("explode(array(citing_br_id, cited_br_id)) AS br_id")
+
+
 class _ResolvingJob(StreamJob):
     """Looks up both ends of arriving links in a corpus, which is read once and then held fixed.
 
     A first query resolves each batch on its own, so its hot keys are found anew and only its own ids' DOIs are
     shuffled, and reduces it to *gains*. A second adds those up in Spark's state store and upserts the changed totals.
+
+    DOIs that are too many to broadcast are kept in the state store too, so that no batch scans them. A query cannot
+    take on state later, so a job whose corpus outgrows the broadcast only after its first start does scan them.
     """
 
     _TOTALS: StoredTable
@@ -59,35 +68,46 @@ class _ResolvingJob(StreamJob):
     def __init__(self, spark: SparkSession, work_dir: str, corpus: Corpus) -> None:
         super().__init__(spark, work_dir)
         self._dois = corpus.resource_dois
+        self._lookup = StateLookup(spark, f"{work_dir}/dois", "br_id", "doi")
         self._relay = Relay(spark, f"{work_dir}/gains", self._GAINS_SCHEMA)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery | ChainedQuery:
         """Start or resume both queries. Without an interval the second starts once the first has caught up."""
         links = stream.select("citing_br_id", default_empty("cited_br_id").alias("cited_br_id"), "recorded_at")
-        resolving = start_batches(links, self._pass_on, f"{self.work_dir}/resolving", every)
+        progress_dir = f"{self.work_dir}/resolving"
+        if self._lookup.exists or not (fits_broadcast(self._dois) or filesystem.exists(self.spark, progress_dir)):
+            self._lookup.publish(self._dois)
+            links = union_all([links, self._lookup.answers(_ends(links))])
+        resolving = start_batches(links, self._pass_on, progress_dir, every)
         if not every:
             resolving.awaitTermination()
         adding = super().start(self._relay.stream(), every)
         return ChainedQuery(resolving, adding) if every else adding
 
     @abstractmethod
-    def _gains(self, links: DataFrame) -> DataFrame:
+    def _gains(self, links: DataFrame, dois: DataFrame) -> DataFrame:
         """What a batch of links adds to the totals."""
 
-    def _pass_on(self, links: DataFrame, batch_no: int) -> None:
+    def _pass_on(self, batch: DataFrame, batch_no: int) -> None:
         with temporary_tables(self.spark):
-            self._relay.append(batch_no, lambda: self._gains(links))
+            # A batch that is delivered again is computed all the same, or its state would fall behind.
+            links, dois = self._links_and_dois(batch)
+            self._relay.append(batch_no, lambda: self._gains(links, dois))
 
     def _write_batch(self, store: BatchStore, batch_no: int, batch: DataFrame) -> None:
         store.write(self._TOTALS, batch_no, batch)
 
-    def _with_dois(self, links: DataFrame, how: str) -> DataFrame:
-        dois = self._dois
-        if not fits_broadcast(dois):
-            links = materialize(links, "arrivals")
-            ids = links.selectExpr("explode(array(citing_br_id, cited_br_id)) AS br_id").distinct()
-            dois = materialize(lookup_join(dois, materialize(ids, "ids"), "br_id", "left_semi"), "resource-dois")
-        return attach_to_both_ends(links, dois, how)
+    def _links_and_dois(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """A batch's links, and either few enough DOIs to broadcast or just those that the links need."""
+        if "doi" in batch.columns:
+            stored = materialize(batch, "arrivals")
+            answers = materialize(stored.select("br_id", "doi").na.drop(), "resource-dois")
+            return stored.where("doi IS NULL").drop("br_id", "doi"), answers
+        if fits_broadcast(self._dois):
+            return batch, self._dois
+        links = materialize(batch, "arrivals")
+        ids = materialize(_ends(links).distinct(), "ids")
+        return links, materialize(lookup_join(self._dois, ids, "br_id", "left_semi"), "resource-dois")
 
 
 class CitationCountsJob(_ResolvingJob):
@@ -100,8 +120,8 @@ class CitationCountsJob(_ResolvingJob):
         """Per ``cited_doi``: ``n_links`` from other DOIs, the distinct ``n_citers`` and ``last_cited_at``."""
         return self._read(CITATION_COUNTS)
 
-    def _gains(self, links: DataFrame) -> DataFrame:
-        pairs = self._with_dois(links, "inner").where("citing_doi != cited_doi").groupBy("citing_doi", "cited_doi")
+    def _gains(self, links: DataFrame, dois: DataFrame) -> DataFrame:
+        pairs = attach_to_both_ends(links, dois).where("citing_doi != cited_doi").groupBy("citing_doi", "cited_doi")
         return pairs.agg(F.count("*").alias("n_links"), F.max("recorded_at").alias("last_cited_at"))
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
@@ -124,8 +144,8 @@ class DailyCoverageJob(_ResolvingJob):
         """Per ``day``: ``n_links``, ``n_resolved``, and the links that lack a DOI at either end."""
         return self._read(DAILY_COVERAGE)
 
-    def _gains(self, links: DataFrame) -> DataFrame:
-        resolved = self._with_dois(links.where(F.col("recorded_at").isNotNull()), "left")
+    def _gains(self, links: DataFrame, dois: DataFrame) -> DataFrame:
+        resolved = attach_to_both_ends(links.where(F.col("recorded_at").isNotNull()), dois, "left")
         citing_missing, cited_missing = F.col("citing_doi").isNull(), F.col("cited_doi").isNull()
         return resolved.groupBy(utc_day("recorded_at").alias("day")).agg(
             F.count("*").alias("n_links"),
