@@ -4,8 +4,9 @@ Each source, and the language as a whole, gives each of the language's ``V`` fre
 billionths: ``p = 1 + floor(10**9 * (count + 2) / (N + 2 * V))``, where ``N`` is its total count of those terms. Two
 shares differ by ``floor((p - q)**2 / (p + q))``. Summed over the terms, that is the triangular discrimination.
 
-Only the counts above zero are stored. All other terms of a source have the same share, its *floor*. Sources are
-compared in tiles of a bounded number of sources and terms, each of which returns one sum per pair of its sources.
+Only the counts above zero are stored. All other terms of a source have the same share, its *floor*, so two sources
+cost as much as the terms that they have, however many the language has. They are compared in tiles of a bounded number
+of sources and stored counts, each of which returns one sum per pair of its sources.
 """
 
 import numpy as np
@@ -13,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from doiweave.llm.arrays import run_bounds
 from doiweave.llm.frames import store
 from doiweave.llm.iceberg import frequent_terms, labelled_texts
 from doiweave.llm.tiles import Tiles, map_tiles
@@ -20,7 +22,7 @@ from doiweave.operators.joins import lookup_join
 from doiweave.operators.keyed import union_all
 
 BLOCK_SOURCES = 64
-BUCKET_TERMS = 1_024
+BLOCK_COUNTS = 1 << 15
 
 _SCALE = 1_000_000_000
 _PRIOR_COUNT = 2
@@ -34,24 +36,32 @@ def _share(count: str, total: str) -> Column:
     return F.expr(f"1 + IF({smoothed} < {2**63 // _SCALE}, {narrow}, {wide})")
 
 
+def _difference(p: np.ndarray, q: np.ndarray) -> np.ndarray:
+    return (p - q) ** 2 // (p + q)
+
+
 def _sums_in_tile(rows: pa.RecordBatch, n_left_rows: int) -> np.ndarray:
-    """For each pair of sources a row of the one, a row of the other, and the sum over the terms of the tile."""
+    """For each pair of sources a row of the one, a row of the other, and what the tile adds to their divergence."""
     sources, terms = (rows[name].dictionary_encode().indices.fill_null(-1).to_numpy() for name in ("source", "term"))
-    floor_rows = np.flatnonzero(terms < 0)
-    floor_rows, given = floor_rows[np.argsort(sources[floor_rows])], rows["p"].to_numpy()
-    # The last column holds the floors. It counts once for each term that none of these sources has.
-    n_present = int(terms.max()) + 1
-    shares = np.repeat(given[floor_rows, None], n_present + 1, axis=1)
-    shares[sources, terms] = given
-    weights = np.append(np.ones(n_present, np.int64), rows["n_terms"][floor_rows[0]].as_py() - n_present)
+    order, shares = np.lexsort((terms, sources)), rows["p"].to_numpy()
+    bounds = run_bounds(sources[order])
+    floor_rows = order[bounds[:-1]]
+    floors, stored = shares[floor_rows], np.zeros((terms.max() + 1, len(floor_rows)), np.int32)
+    stored[terms[terms >= 0], sources[terms >= 0]] = shares[terms >= 0]
+    of_floors = _difference(floors[:, None], floors)
 
     # Sources are numbered as they first appear, so those of the left block come first.
-    n_left, sums = sources[:n_left_rows].max() + 1, []
-    for source, p in enumerate(shares[:n_left]):
-        others = slice(source + 1 if n_left == len(shares) else n_left, None)
-        values = (p - shares[others]) ** 2 // (p + shares[others]) @ weights
-        sums.append(np.broadcast_arrays(floor_rows[source], floor_rows[others], values))
-    return np.concatenate(sums, axis=1)
+    n_left, twice = sources[:n_left_rows].max() + 1, np.zeros_like(of_floors)
+    first_right = n_left % len(floors)
+    for source, own in enumerate(np.split(order, bounds[1:-1])):
+        others = slice(first_right, None) if source < n_left else slice(n_left)
+        theirs = stored[terms[own[1:]], others]
+        gains = _difference(shares[own[1:], None], np.maximum(theirs, floors[others])) - of_floors[source, others]
+        # A term that both sources have is met from either side, so the others are doubled.
+        twice[source, others] = (gains << (theirs == 0)).sum(axis=0)
+    sums = (twice + twice.T) // 2 + rows["n_terms"][floor_rows[0]].as_py() * of_floors
+    one, other = np.triu_indices(n_left, 1, len(floors))
+    return np.array([floor_rows[one], floor_rows[other], sums[one, other]])[:, other >= first_right]
 
 
 def _pair_sums(tiles: Tiles) -> pa.RecordBatch:
@@ -63,10 +73,13 @@ def _pair_sums(tiles: Tiles) -> pa.RecordBatch:
     return pa.record_batch({"lang": lang.take(one), "a": source.take(one), "b": source.take(other), "value": values})
 
 
-def _pairs(shares: DataFrame, groups: DataFrame, block_sources: int, bucket_terms: int) -> DataFrame:
+def _pairs(shares: DataFrame, groups: DataFrame, block_sources: int, block_counts: int) -> DataFrame:
     """Each source with each other source of its language as ``item``, and their divergence as ``value``."""
-    n_buckets, n_blocks = F.expr(f"n_terms DIV {bucket_terms} + 1"), F.expr(f"int(ceil(n_sources / {block_sources}))")
-    # A tile takes its own terms off the floors' number of terms, so that number has to start in one bucket only.
+    n_blocks = F.expr(f"int(ceil(n_sources / {block_sources}))")
+    # The terms are dealt to enough buckets for an average block that also holds the source with the most counts.
+    heavy_block = F.least("n_counts", F.col("n_counts") / n_blocks + F.col("most_counts"))
+    n_buckets = F.floor(heavy_block / block_counts) + 1
+    # The first bucket counts all terms at their floors, and each one adds what its own terms differ from that.
     floors = groups.withColumns({"p": _share("0", "total"), "n_blocks": n_blocks})
     floors = floors.withColumn("bucket", F.explode(F.sequence(F.lit(0), n_buckets - 1)))
     floors = floors.selectExpr(*_GROUP, "p", "n_blocks", "bucket", "IF(bucket = 0, n_terms, 0) AS n_terms")
@@ -95,7 +108,7 @@ def audit_sources(
     min_documents: int = 10,
     top_terms: int = 10,
     block_sources: int = BLOCK_SOURCES,
-    bucket_terms: int = BUCKET_TERMS,
+    block_counts: int = BLOCK_COUNTS,
 ) -> DataFrame:
     """Per ``lang`` and ``source``, two rankings of an ``item`` by falling ``value``, ties by the item's bytes.
 
@@ -110,13 +123,18 @@ def audit_sources(
     found = frequent_terms(docs, min_documents)
     counts = store(found.by_source, "term-counts")
     totals = union_all([labelled_texts(docs).selectExpr(*_GROUP, "0L AS count"), counts.select(*_GROUP, "count")])
-    totals = store(totals.groupBy(*_GROUP).agg(F.sum("count").alias("total")), "source-totals")
+    totals = totals.groupBy(*_GROUP).agg(F.sum("count").alias("total"), F.expr("count_if(count > 0) AS own_counts"))
+    totals = store(totals, "source-totals")
     languages = union_all([totals, found.terms.select("lang", "term")]).groupBy("lang").agg(
-        F.count("term").alias("n_terms"), F.count("source").alias("n_sources"), F.sum("total").alias("language_total")
+        F.count("term").alias("n_terms"),
+        F.count("source").alias("n_sources"),
+        F.sum("total").alias("language_total"),
+        F.sum("own_counts").alias("n_counts"),
+        F.max("own_counts").alias("most_counts"),
     )
     groups = store(lookup_join(totals, store(languages, "languages"), "lang"), "sources")
 
     shares = lookup_join(counts, groups, _GROUP).withColumn("p", _share("count", "total"))
     # Spark keeps only the best rows of a group in each task before it shuffles for a limited ranking.
     terms = _ranked(_typical_terms(shares), "term").where(F.col("rank") <= top_terms)
-    return _ranked(_pairs(shares, groups, block_sources, bucket_terms), "pair").union(terms)
+    return _ranked(_pairs(shares, groups, block_sources, block_counts), "pair").union(terms)

@@ -56,14 +56,22 @@ def made_up_documents() -> list[tuple]:
     return [(rng.choice(["aa", "aa", "bb"]), f"s{source}", text(source)) for source in sources]
 
 
-@pytest.mark.parametrize(("block_sources", "bucket_terms"), [(64, 1024), (3, 50)])
-def test_the_audit_equals_brute_force(spark, as_if_large, block_sources, bucket_terms):
+@pytest.mark.parametrize(("block_sources", "block_counts"), [(64, 1024), (3, 50)])
+def test_the_audit_equals_brute_force(spark, as_if_large, block_sources, block_counts):
     given_rows = made_up_documents() + [("aa", "silent", "123"), ("rare", "x", "few"), ("rare", "y", "words")]
-    found = audit_sources(table(spark, given_rows), 5, 4, block_sources, bucket_terms)
+    found = audit_sources(table(spark, given_rows), 5, 4, block_sources, block_counts)
     assert bag(found) == bag(brute_force(given_rows, 5, 4))
     assert [kind for _, kind in found.dtypes] == ["string"] * 4 + ["bigint", "int"]
 
 
+def test_many_sources_with_few_of_the_terms_each_equal_brute_force(spark):
+    rng = random.Random(1)
+    vocabulary = ["".join(rng.choices("abcdef", k=6)) for _ in range(300)]
+    given_rows = [("xx", f"s{n}", " ".join(rng.choices(vocabulary, k=n % 12))) for n in range(60)]
+    given_rows += [("xx", "all", " ".join(vocabulary))] * 2
+    assert bag(audit_sources(table(spark, given_rows), 2, 3, 8, 100)) == bag(brute_force(given_rows, 2, 3))
+
+
 def test_each_level_keeps_the_prefixes_that_enough_distinct_documents_have(spark):
     docs = [(lang, set(terms_of(text))) for lang, _, text in made_up_documents()]
     found = frequent_terms(table(spark, made_up_documents()), min_documents=6, prefix_bytes=3)
