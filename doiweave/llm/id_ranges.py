@@ -20,18 +20,24 @@ _NULL_ID = np.iinfo(np.int64).min
 
 @dataclass(frozen=True)
 class IdRanges:
-    """Consecutive ranges, each given by the greatest id in it. Null lies in the first."""
+    """Consecutive ranges, each given by the greatest id in it. Null comes before all ids."""
 
     last_ids: np.ndarray
 
     @classmethod
-    def of(cls, rows: DataFrame, id_column: str, weight: Column, n_ranges: int) -> "IdRanges":
-        """At most ``n_ranges`` ranges, none of them empty, whose rows weigh about the same. Weights are positive."""
-        known = rows.where(F.isnotnull(id_column)).groupBy(F.col(id_column).cast("long").alias("id"))
+    def of(cls, rows: DataFrame, id_column: str, weight: Column, n_ranges: int, *, split: bool = False) -> "IdRanges":
+        """At most ``n_ranges`` ranges whose rows weigh about the same. Weights are positive.
+
+        With ``split``, an id whose rows outweigh a range, null included, has several. Without it no range is empty.
+        """
+        ids, n_ranges = F.col(id_column).cast("long"), min(n_ranges, MAX_RANGES)
+        ids = F.coalesce(ids, F.lit(_NULL_ID)) if split else ids
+        known = rows.where(ids.isNotNull()).groupBy(ids.alias("id"))
         weights = known.agg(F.sum(weight).alias("weight")).withColumn("table_no", F.lit(0))
         summed = over_groups(weights, ["table_no"], ["id"], so_far=running_sum("weight"), total=group_sum("weight"))
-        range_no = F.expr(f"floor((so_far - weight) / total * {min(n_ranges, MAX_RANGES)})")
-        return cls(np.sort(summed.groupBy(range_no).agg(F.max("id").alias("id")).toArrow()["id"].to_numpy()))
+        range_no = F.expr(f"floor((so_far - weight) / total * {n_ranges})")
+        numbers, last_ids = map(np.sort, summed.groupBy(range_no).agg(F.max("id")).toArrow().columns)
+        return cls(np.repeat(last_ids, np.diff(numbers, append=n_ranges)) if split else last_ids)
 
     @property
     def count(self) -> int:
@@ -47,3 +53,15 @@ class IdRanges:
             return pa.array(np.searchsorted(last_ids, known, "right" if of_next_id else "left") % count, pa.int32())
 
         return range_number(ids)
+
+    def drawn(self, ids: Column | str, lot: Column | str) -> Column:
+        """The range, from 0, of each of the table's own ids. Where an id has several, the integer ``lot`` picks one."""
+        last_ids = self.last_ids
+
+        @F.arrow_udf("INT")
+        def drawn_range(values: pa.Array, lots: pa.Array) -> pa.Array:
+            known = values.cast(pa.int64()).fill_null(_NULL_ID)
+            first, stop = (np.searchsorted(last_ids, known, side) for side in ("left", "right"))
+            return pa.array(first + np.asarray(lots) % np.maximum(stop - first, 1), pa.int32())
+
+        return drawn_range(ids, lot)

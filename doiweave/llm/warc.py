@@ -3,7 +3,8 @@
 1. A first pass keeps only each payload's length and digest. From those come the ranges of ids that make even
    *shards*, and a note for each page whose payload occurs again.
 2. Pages and notes are shuffled once, to their shards, and sorted by id. No payload is ever grouped by its digest, so
-   one that fills a third of the table is spread like any other.
+   one that fills a third of the table is spread like any other. Very many pages with one id, or none, share several
+   shards.
 3. A task streams its shard into files, and starts a new one when the next compressed record would not fit.
 4. A file is written under a temporary name and renamed when it is complete. It belongs to the archive once the
    ``manifest``, which Spark commits last, lists it. A task or a job that is run again writes the same files.
@@ -135,27 +136,28 @@ def _chunks(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.Re
 
 
 def _captures(pages: DataFrame, fetched_at: Column | str | None) -> DataFrame:
-    """``page_id``, ``url``, ``date`` as WARC spells it, ``payload``, and the ``key`` by which payloads are equal."""
+    """``page_id``, ``url``, ``date`` as WARC spells it, ``payload``, its ``key``, and a ``lot`` drawn from them."""
     instant = F.coalesce(F.lit(None) if fetched_at is None else fetched_at, F.timestamp_seconds(F.lit(0)))
     in_utc = F.timestamp_add("SECOND", F.unix_seconds(instant), F.lit("1970-01-01").cast("TIMESTAMP_NTZ"))
-    return pages.select(
+    captures = pages.select(
         F.col("page_id").cast("long"),
-        F.expr("coalesce(nullif(url, ''), 'about:blank') AS url"),
+        F.expr("coalesce(make_valid_utf8(nullif(url, '')), 'about:blank') AS url"),
         F.concat(F.replace(in_utc.cast("string"), F.lit(" "), F.lit("T")), F.lit("Z")).alias("date"),
         F.expr("coalesce(binary(html), X'') AS payload"),
     ).withColumn("key", F.unhex(F.sha2("payload", 256)))
+    return captures.withColumn("lot", F.hash("key", "url", "date"))
 
 
 def _notes(measured: DataFrame) -> DataFrame:
-    """``page_id`` and ``key`` of each page whose payload occurs again, with the ``original`` that is to hold it."""
+    """``page_id``, ``key`` and ``lot`` of each page whose payload occurs again, with its ``original``."""
     original = F.max(F.struct("page_id", "url", "date")).alias("original")
     originals = measured.groupBy("key").agg(original, F.count("*").alias("n")).where("n > 1").drop("n")
-    return lookup_join(measured.select("page_id", "key"), store(originals, "originals"), "key")
+    return lookup_join(measured.select("page_id", "key", "lot"), store(originals, "originals"), "key")
 
 
 def _in_shards(captures: DataFrame, notes: DataFrame, shards: IdRanges) -> DataFrame:
     """The pages in the order of the archive, each with its ``shard`` and, if it is a revisit, its ``original``."""
-    dealt = union_all([captures, notes]).withColumn("shard", shards.number("page_id"))
+    dealt = union_all([captures, notes]).withColumn("shard", shards.drawn("page_id", "lot"))
     # A note has no address, so it comes after the pages that it is about.
     copies = Window.partitionBy("shard", "page_id", "key").orderBy(F.desc("url"), F.desc("date"))
     noted = F.max("original").over(copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
@@ -163,7 +165,7 @@ def _in_shards(captures: DataFrame, notes: DataFrame, shards: IdRanges) -> DataF
         {"copy_no": F.row_number().over(copies) - 1, "original": noted}
     )
     pages = in_order.sortWithinPartitions("shard", "page_id", "key", F.desc("url"), F.desc("date")).dropna(subset="url")
-    unless_itself = "IF(copy_no = 0 AND page_id <=> original.page_id, NULL, original) AS original"
+    unless_itself = "IF(copy_no = 0 AND struct(page_id, url, date) <=> original, NULL, original) AS original"
     return pages.selectExpr("shard", "page_id", "copy_no", "url", "date", "payload", unless_itself)
 
 
@@ -188,7 +190,7 @@ def write_warc(
     captures, weight = _captures(pages, fetched_at), F.col("n_bytes") + F.octet_length("url")
     sized = captures.withColumn("n_bytes", F.length("payload").cast("long")).drop("payload")
     measured, seen = store_observed(sized, "payloads", n_bytes=F.sum(weight))
-    shards = IdRanges.of(measured, "page_id", weight, layout.n_shards(seen["n_bytes"] or 0))
+    shards = IdRanges.of(measured, "page_id", weight, layout.n_shards(seen["n_bytes"] or 0), split=True)
 
     records = _in_shards(captures, _notes(measured.where(F.col("n_bytes") >= min_revisit_bytes)), shards)
     chunks = records.mapInArrow(partial(_chunks, layout=layout), from_arrow_schema(_CHUNK))
