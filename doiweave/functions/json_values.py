@@ -117,15 +117,22 @@ def keep_json_text(text: Column, text_keys: Iterable[str]) -> Column:
 
 
 def _number_keys(text: Column) -> Column:
-    """Number all keys of a well-formed text in their order, so that none occurs twice."""
+    """Number all keys of a text in their order, so that none occurs twice. Damaged text stays damaged."""
 
     def numbered(token: Column, place: Column) -> Column:
         return F.when(token.startswith('"') & token.endswith(":"), _numbered(token, place)).otherwise(token)
 
-    tokens = F.regexp_extract_all(text, F.lit(rf'({_STRING}(?:\s*+:)?|[^"]++)'))
+    tokens = F.regexp_extract_all(text, F.lit(rf'({_STRING}(?:\s*+:)?|[^"]++|(?s:.++))'))
     return F.array_join(F.transform(tokens, numbered), "")
 
 
+def _parse_variant(text: Column) -> Column:
+    """Text that is exactly one JSON value as a variant, and else null. A rest would come before the added mark."""
+    mark = _ENVELOPE_KEYS[-1]
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{mark}"]'))).try_cast("ARRAY<VARIANT>")
+    return F.get(F.get(F.filter(F.array(parsed), lambda found: F.get(found, 1).try_cast("STRING") == mark), 0), 0)
+
+
 def _last_value(numbered: Column, key: Column | str) -> Column:
     """The last value of a key in a map whose keys were numbered."""
     name_start = F.lit(_PLACE_DIGITS + 1)
@@ -140,7 +147,7 @@ def parse_list(text: Column, list_key: str, element_keys: Sequence[str]) -> Colu
     """The elements, as variants, of the list that a JSON object has under ``list_key``; null if there is none.
 
     A key that occurs twice keeps its last value. Unless the session says otherwise, Spark makes no variant of such an
-    object. That text is parsed again with numbered keys, and its elements then hold only the ``element_keys``.
+    object. So a text that fails is tried again with numbered keys, and its elements then hold only ``element_keys``.
     """
     names = F.lit(list(element_keys))
 
@@ -152,9 +159,8 @@ def parse_list(text: Column, list_key: str, element_keys: Sequence[str]) -> Colu
 
     def elements(document: Column) -> Column:
         direct = parse_json(document, f"STRUCT<`{list_key}`: ARRAY<VARIANT>>", whole=True)[list_key]
-        numbered = _last_value(parse_json(_number_keys(document), "MAP<STRING, VARIANT>", whole=True), list_key)
-        repaired = F.transform(numbered.try_cast("ARRAY<VARIANT>"), without_repeats)
-        return F.coalesce(direct, F.when(is_json_object(document), repaired))
+        numbered = _last_value(_parse_variant(_number_keys(document)).try_cast("MAP<STRING, VARIANT>"), list_key)
+        return F.coalesce(direct, F.transform(numbered.try_cast("ARRAY<VARIANT>"), without_repeats))
 
     return F.transform(F.array(text), elements)[0]
 

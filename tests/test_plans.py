@@ -34,6 +34,8 @@ def operators(result, name: str) -> int:
 def test_links_come_out_of_json_in_one_parse_without_shuffle_or_python(spark, small_data):
     links = extract.citation_links(json_nodes.read_br_nodes(spark, read_table(spark, small_data, "br_json_files")))
     assert plan_of(links).count("from_json") == 1
+    # A file that fails there gets one more try, in case it only repeats a key.
+    assert plan_of(links).count("parseJson") == 1
     assert operators(links, "Exchange") == operators(links, "Python") == 0
 
 
