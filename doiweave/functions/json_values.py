@@ -160,7 +160,8 @@ def parse_list(text: Column, list_key: str, element_keys: Sequence[str]) -> Colu
     def elements(document: Column) -> Column:
         direct = parse_json(document, f"STRUCT<`{list_key}`: ARRAY<VARIANT>>", whole=True)[list_key]
         numbered = _last_value(_parse_variant(_number_keys(document)).try_cast("MAP<STRING, VARIANT>"), list_key)
-        return F.coalesce(direct, F.transform(numbered.try_cast("ARRAY<VARIANT>"), without_repeats))
+        is_closed = F.btrim(document, F.lit(" \t\r\n")).endswith("}")
+        return F.coalesce(direct, F.when(is_closed, F.transform(numbered.try_cast("ARRAY<VARIANT>"), without_repeats)))
 
     return F.transform(F.array(text), elements)[0]
 
