@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doiweave.operators.joins import HotKeys
@@ -57,6 +57,12 @@ class Routes:
                 return state
 
 
+def partitions_for(spark: SparkSession, n_edges: int) -> int:
+    """The number of tasks for each step of an iteration over that many edges."""
+    worth_starting = min(spark.sparkContext.defaultParallelism, math.ceil(n_edges / _MIN_EDGES_PER_TASK))
+    return max(2, worth_starting, math.ceil(n_edges / _MAX_EDGES_PER_TASK))
+
+
 @contextmanager
 def routes_along(
     edges: DataFrame, n_edges: int, *, loops_at: DataFrame | None = None, keys_like: DataFrame | None = None
@@ -67,8 +73,7 @@ def routes_along(
     The edges should derive from stored tables, from which a lost executor's share is rebuilt. Whatever leaves the
     block must be checkpointed. The steps run in a copy of the session, so other queries keep their settings.
     """
-    worth_starting = min(edges.sparkSession.sparkContext.defaultParallelism, math.ceil(n_edges / _MIN_EDGES_PER_TASK))
-    partitions = max(2, worth_starting, math.ceil(n_edges / _MAX_EDGES_PER_TASK))
+    partitions = partitions_for(edges.sparkSession, n_edges)
     hot = HotKeys.of(edges if keys_like is None else keys_like, ["src"], partitions=partitions)
     if loops_at is not None:
         edges = edges.unionByName(loops_at.selectExpr("vertex AS src", "vertex AS dst"), allowMissingColumns=True)

@@ -1,15 +1,20 @@
 """A vector for every DOI, close to the vectors of works in the same part of the citation graph.
 
 The vectors are a random projection of each work's neighbourhood within a few steps (Chen, Sultan, Tian, Chen and
-Skiena, 2019). That takes one join per step, holds no model in memory, and gives the same result on every run.
+Skiena, 2019). That takes one shuffle per step, holds no model in memory, and gives the same result on every run.
 """
 
+from functools import partial
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doiweave.graph.model import DoiGraph
-from doiweave.graph.routes import gather, routes_along
-from doiweave.scratch import checkpoint
+from doiweave.graph.blocks import Blocks, Flow, State, blocks_along
+from doiweave.graph.model import DoiGraph, both_ways
+
+# The axes do not depend on one another. Taking this many at a time bounds a task's memory and the disk in use.
+_AXES_PER_PASS = 16
 
 
 def dot(left: Column, right: Column) -> Column:
@@ -17,6 +22,24 @@ def dot(left: Column, right: Column) -> Column:
     return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
 
 
+def _noise(n_axes: int, state: State, degree: np.ndarray) -> State:
+    signs = 1 - 2 * (state["signs"] >> np.arange(n_axes)[:, None] & 1)
+    return {"degree": degree, "vectors": (signs / np.sqrt(degree)).astype(np.float32)}
+
+
+def _mean(state: State, sums: np.ndarray) -> State:
+    return {"vectors": (sums / state["degree"]).astype(np.float32)}
+
+
+def _smoothed(blocks: Blocks, vertices: DataFrame, axes: list[str], steps: int) -> Flow:
+    signs = " + ".join(f"IF(xxhash64('{x}', doi) < 0, {1 << bit}, 0)" for bit, x in enumerate(axes))
+    flow = blocks.flow(given=vertices.selectExpr("vertex", f"{signs} AS signs"))
+    flow.count_edges(partial(_noise, len(axes)))
+    for _ in range(steps):
+        flow.step(lambda state: state["vectors"].astype(np.float64), _mean)
+    return flow
+
+
 def embed(graph: DoiGraph, dimensions: int = 32, steps: int = 6) -> DataFrame:
     """``doi``, ``n_neighbours`` and an ``embedding`` of length 1. Without neighbours, a vector is close to no other.
 
@@ -24,16 +47,15 @@ def embed(graph: DoiGraph, dimensions: int = 32, steps: int = 6) -> DataFrame:
     """
     axes = [f"x{axis}" for axis in range(dimensions)]
 
-    def smooth(delivered: DataFrame) -> DataFrame:
-        return gather(delivered, "count(*) AS degree", *(f"float(sum({x}) / count(*)) AS {x}" for x in axes))
+    def columns(*states: State) -> State:
+        return {"degree": states[0]["degree"], **dict(zip(axes, (x for state in states for x in state["vectors"])))}
 
-    neighbours, n_edges = graph.neighbours()
-    degrees = graph.vertices.join(gather(neighbours, "count(*) + 1 AS degree"), "vertex", "left").na.fill(1)
-    noise = (f"float(IF(xxhash64('{x}', doi) < 0, -1, 1) / sqrt(degree)) AS {x}" for x in axes)
-    # An edge that carries a vector weighs as much as several that carry a number.
-    with routes_along(neighbours, n_edges * dimensions // 8, loops_at=graph.vertices) as routes:
-        smoothed = routes.advance(degrees.selectExpr("vertex", *noise), smooth, steps)
-        vectors, _ = checkpoint(smoothed.select("vertex", "degree", F.array(*axes).alias("raw")))
+    edges = both_ways(graph.edges).union(graph.vertices.select("vertex", "vertex"))
+    with blocks_along(edges, 2 * graph.n_edges + graph.vertices.count()) as blocks:
+        passes = (axes[first : first + _AXES_PER_PASS] for first in range(0, dimensions, _AXES_PER_PASS))
+        flows = [_smoothed(blocks, graph.vertices, some_axes, steps) for some_axes in passes]
+        smoothed = blocks.store(", ".join(["degree BIGINT", *(f"{x} FLOAT" for x in axes)]), columns, *flows)
+    vectors = smoothed.select("vertex", "degree", F.array(*axes).alias("raw"))
     measured = vectors.withColumn("length", F.sqrt(dot(F.col("raw"), F.col("raw"))))
     unit = F.transform("raw", lambda x: (x / F.col("length")).cast("float"))
     embedding = F.when(F.col("length") > 0, unit).otherwise(F.col("raw")).alias("embedding")

@@ -17,7 +17,7 @@ from doiweave.session import is_local
 _written_in_block: ContextVar[list[str]] = ContextVar("written_in_block")
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
     """The folder in ``spark.checkpoint.dir``, ready for checkpoints. Only a local session may leave it unset."""
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None)
@@ -32,7 +32,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path in the shared scratch folder."""
-    return f"{_shared_folder(spark)}/doiweave-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/doiweave-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -87,7 +87,7 @@ def materialize_counted(rows: DataFrame, label: str, where: Column | None = None
 
 def checkpoint(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """Cut the lineage of an iteration's state, keeping its partitioning, and aggregate ``measures`` on the way."""
-    _shared_folder(rows.sparkSession)
+    shared_folder(rows.sparkSession)
     if not measures:
         return rows.checkpoint(), {}
     observation = Observation()
