@@ -1,13 +1,21 @@
 """How much the heavy jobs shuffle per citation, and that what keeps it low leaves their results alone."""
 
+import math
+import random
+import time
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
 
 from doiweave.graph.blocks import blocks_along
+from doiweave.operators.overlap import overlapping_sets
 from doiweave.queries.registry import QUERIES
-from tests.support.data import rows
-from tests.support.volume import N_REFERENCES, N_WORKS, add_literature, shuffled_bytes
+from doiweave.scratch import materialize
+from doiweave.session import releasing_shuffles
+from tests.support.data import bag, rows
+from tests.support.volume import N_REFERENCES, N_WORKS, add_literature, shuffle_files, shuffled_bytes
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -35,3 +43,32 @@ def test_a_flow_is_rebuilt_after_losing_everything_that_executors_hold(spark):
                     environment.blockManager().master().removeRdd(rdd_id, True)
         origins = blocks.store("origin BIGINT", lambda state: {"origin": state["origin"]}, flow)
     assert sorted(rows(origins)) == list(enumerate(np.roll(range(50), 19)))
+
+
+def test_duplicates_shuffle_few_pairs_that_cannot_match(bytes_per_citation):
+    assert 0 < bytes_per_citation("match_duplicate_resources") < 470
+
+
+def test_signatures_lose_no_pair_of_weighted_sets(spark):
+    rng = random.Random(2)
+    sets = [{int(900 ** rng.random()) for _ in range(rng.choice([2, 5, 12, 150]))} for _ in range(200)]
+    sets += [{element for element in members if rng.random() < 0.5} | {-1} for members in sets]
+    frequencies = Counter(element for members in sets for element in members)
+    weight = {element: math.ceil(16 * math.log(10_000 / n)) for element, n in frequencies.items()}.get
+    expected = [
+        (a, b, sum(map(weight, sets[a] & sets[b])))
+        for a, b in combinations(range(len(sets)), 2)
+        if sum(map(weight, sets[a] & sets[b])) / sum(map(weight, sets[a] | sets[b])) >= 0.4
+    ]
+    members = spark.createDataFrame([(n, element) for n in range(len(sets)) for element in sets[n]], "o INT, e INT")
+    found = overlapping_sets(members, 1, 0.4, "ceil(16 * ln(10000 / frequency))")
+    assert bag(found.select("owner_a", "owner_b", "n_shared")) == bag(expected)
+
+
+def test_a_stored_step_leaves_no_shuffle_files(spark):
+    before, settings = shuffle_files(spark), spark.conf.getAll
+    assert len(rows(materialize(releasing_shuffles(spark.range(1000)).repartition("id"), "dealt"))) == 1000
+    deadline = time.monotonic() + 10
+    while shuffle_files(spark) - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert shuffle_files(spark) <= before and spark.conf.getAll == settings
