@@ -14,7 +14,7 @@ from doiweave.operators.overlap import overlapping_sets
 from doiweave.queries.registry import QUERIES
 from doiweave.scratch import materialize
 from doiweave.session import releasing_shuffles
-from tests.support.data import bag, rows
+from tests.support.data import add_rows, bag, rows
 from tests.support.volume import N_REFERENCES, N_WORKS, add_literature, shuffle_files, shuffled_bytes
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -72,3 +72,21 @@ def test_a_stored_step_leaves_no_shuffle_files(spark):
     while shuffle_files(spark) - before and time.monotonic() < deadline:
         time.sleep(0.1)
     assert shuffle_files(spark) <= before and spark.conf.getAll == settings
+
+
+def test_suggestions_are_shuffled_in_pages(bytes_per_citation):
+    assert 0 < bytes_per_citation("recommend_references") < 680
+
+
+def test_suggestions_do_not_depend_on_how_lists_are_cut_up(spark, tmp_path, monkeypatch):
+    rng = random.Random(9)
+    links = [
+        (f"w{n}", f"On field{n % 3}", f"w{n % 3 + 3 * int(130 ** rng.random())}")
+        for n in range(3000)
+        for _ in range(rng.choice([1, 2, 3, 20]))
+    ]
+    data_dir = add_rows(tmp_path, br_citation_rows=links)
+    in_large_pages = bag(QUERIES["recommend_references"](spark, data_dir))
+    monkeypatch.setattr("doiweave.learning.recommendations._PAGE_SIZE", 4)
+    monkeypatch.setattr("doiweave.learning.recommendations._MANY_REFERENCES", 5)
+    assert bag(QUERIES["recommend_references"](spark, data_dir)) == in_large_pages
