@@ -14,6 +14,7 @@ from doiweave.operators.overlap import overlapping_sets
 from doiweave.queries.registry import QUERIES
 from doiweave.scratch import materialize
 from doiweave.session import releasing_shuffles
+from doiweave.sinks.batch_store import BatchStore, StoredTable
 from tests.support.data import add_rows, bag, rows
 from tests.support.volume import N_REFERENCES, N_WORKS, add_literature, shuffle_files, shuffled_bytes
 
@@ -90,3 +91,16 @@ def test_suggestions_do_not_depend_on_how_lists_are_cut_up(spark, tmp_path, monk
     monkeypatch.setattr("doiweave.learning.recommendations._PAGE_SIZE", 4)
     monkeypatch.setattr("doiweave.learning.recommendations._MANY_REFERENCES", 5)
     assert bag(QUERIES["recommend_references"](spark, data_dir)) == in_large_pages
+
+
+def test_rows_that_a_batch_leaves_alone_are_not_shuffled(spark, tmp_path):
+    store, table = BatchStore(spark, str(tmp_path)), StoredTable("texts", "id BIGINT, text STRING", keys=("id",))
+    texts = spark.range(20_000).selectExpr("id", "sha2(string(id), 256) AS text")
+    changes = spark.range(0, 21_000, 100).selectExpr("id", "'changed' AS text")
+    for batch_no, batch in enumerate([texts, changes]):
+        store.write(table, batch_no, batch)
+        store.commit(batch_no)
+    assert bag(store.read(table).select("id", "text")) == bag(texts.where("id % 100 != 0").union(changes))
+    assert bag(store.read(table, changes.select("id")).select("id", "text")) == bag(changes)
+    assert shuffled_bytes(spark, lambda: store.read(table)) < 200_000
+    assert shuffled_bytes(spark, lambda: store.read(table, changes.select("id"))) < 200_000
