@@ -6,15 +6,19 @@ the graph into parts. A part whose two labels are the same vertex is a component
 """
 
 import itertools
+import random
+from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doiweave.graph.model import DoiGraph, attach_to_edges, name_groups, vertex_degrees, with_mirror_image
-from doiweave.graph.routes import gather, routes_along
-from doiweave.operators.joins import lookup_join
+from doiweave.graph.blocks import Flow, State, blocks_along
+from doiweave.graph.model import DoiGraph, attach_to_edges, name_groups, vertex_degrees
 from doiweave.operators.keyed import union_all
 from doiweave.scratch import distilled, materialize, materialize_counted
+from doiweave.session import run_concurrently
 
 # Trimming goes on while a pass removes more than this share of the edges.
 _WORTH_TRIMMING = 0.5
@@ -32,32 +36,67 @@ def _trim(edges: DataFrame, n_edges: int) -> tuple[DataFrame, int]:
         n_edges = n_left
 
 
+@dataclass(frozen=True)
+class _Order:
+    """A shuffled order of the vertices up to ``mask``. A rank is no longer than a vertex, and tells which it is."""
+
+    mask: int
+    factor: int
+    offset: int
+
+    @classmethod
+    def of(cls, edges: DataFrame, seed: int) -> "_Order":
+        bits, rng = (edges.selectExpr("max(greatest(src, dst))").first()[0] or 1).bit_length(), random.Random(seed)
+        return cls((1 << bits) - 1, rng.getrandbits(bits) | 1, rng.getrandbits(bits))
+
+    def _mix(self, numbers: np.ndarray, factor: int) -> np.ndarray:
+        scaled = numbers * factor & self.mask
+        return (scaled ^ (scaled >> (self.mask.bit_length() + 1) // 2)) * factor & self.mask
+
+    def rank(self, vertices: np.ndarray) -> np.ndarray:
+        return self._mix(vertices ^ self.offset, self.factor)
+
+    def vertex(self, ranks: np.ndarray) -> np.ndarray:
+        return self._mix(ranks, pow(self.factor, -1, self.mask + 1)) ^ self.offset
+
+
+def _spread_first(flow: Flow, order: _Order, backwards: bool) -> None:
+    """Lower each ``label`` to the first rank among the vertices that reach its own."""
+
+    def passed(state: State, first: np.ndarray) -> State:
+        return {"label": first, "active": first != state["label"]}
+
+    def jumped(state: State, further: np.ndarray) -> State:
+        return {"label": further, "active": state["active"] | (further != state["label"])}
+
+    for done in itertools.count(1):
+        if not flow.step(lambda state: state["label"], passed, backwards=backwards, combine=np.minimum):
+            return
+        # Whatever reaches a vertex's label reaches the vertex, so a long circle takes few steps.
+        if done % _STEPS_PER_SHORTCUT == 0:
+            flow.look_up("label", lambda state: order.vertex(state["label"]), jumped)
+
+
 def _reach_labels(edges: DataFrame, n_edges: int, seed: int) -> DataFrame:
     """``vertex``, the ``ancestor`` that comes first of all that reach it, and the first ``descendant`` likewise."""
-    first = f"min_by(label, xxhash64({seed}, greatest(label, ~label)))"
-
-    def step(delivered: DataFrame) -> DataFrame:
-        return gather(delivered, f"{first} AS label", f"{first} != max(IF(src = dst, label, NULL)) AS active")
-
-    doubled = with_mirror_image(edges)
-    state = vertex_degrees(doubled).selectExpr("vertex", "vertex AS label", "true AS active")
-    with routes_along(doubled, 2 * n_edges, loops_at=state) as routes:
-        while True:
-            advanced = routes.advance(state, step, _STEPS_PER_SHORTCUT)
-            state, n_active = materialize_counted(advanced, "reach-labels", where=F.col("active"))
-            if not n_active:
-                break
-            # Whatever reaches a vertex's label reaches the vertex, so a long circle takes few steps.
-            state = lookup_join(state, state.selectExpr("vertex AS label", "label AS further"), "label").selectExpr(
-                "vertex", "further AS label", "active OR further != label AS active"
-            )
-    both_images = state.groupBy(F.expr("greatest(vertex, ~vertex) AS vertex"))
-    return both_images.agg(F.expr("max(label) AS ancestor"), F.expr("~min(label) AS descendant"))
+    order = _Order.of(edges, seed)
+
+    def labels(forward: State, backward: State) -> State:
+        return {"ancestor": order.vertex(forward["label"]), "descendant": order.vertex(backward["label"])}
+
+    with blocks_along(edges, n_edges) as blocks:
+        forward, backward = (blocks.flow(lambda state: {"label": order.rank(state["vertex"])}) for _ in range(2))
+        run_concurrently(
+            edges.sparkSession,
+            partial(_spread_first, forward, order, backwards=False),
+            partial(_spread_first, backward, order, backwards=True),
+        )
+        return blocks.store("ancestor BIGINT, descendant BIGINT", labels, forward, backward)
 
 
 def _edges_within_parts(edges: DataFrame, n_edges: int, seed: int) -> DataFrame:
     """The edges whose ends agree, with a ``label`` if their part is a component."""
-    labelled = attach_to_edges(edges, materialize(_reach_labels(edges, n_edges, seed), "parts"))
+    labelled = attach_to_edges(edges, _reach_labels(edges, n_edges, seed))
     return labelled.where("src_ancestor = dst_ancestor AND src_descendant = dst_descendant").selectExpr(
         "src", "dst", "IF(src_ancestor = src_descendant, src_ancestor, NULL) AS label"
     )

@@ -104,3 +104,7 @@ def test_rows_that_a_batch_leaves_alone_are_not_shuffled(spark, tmp_path):
     assert bag(store.read(table, changes.select("id")).select("id", "text")) == bag(changes)
     assert shuffled_bytes(spark, lambda: store.read(table)) < 200_000
     assert shuffled_bytes(spark, lambda: store.read(table, changes.select("id"))) < 200_000
+
+
+def test_cycles_shuffle_only_labels_that_changed(bytes_per_citation):
+    assert 0 < bytes_per_citation("citation_cycles") < 107
