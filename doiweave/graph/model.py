@@ -56,11 +56,6 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
 
 
-def with_mirror_image(edges: DataFrame) -> DataFrame:
-    """The graph and, apart from it, its reverse on the vertices ``~v``, so that one iteration covers both."""
-    return edges.selectExpr("stack(2, src, dst, ~dst, ~src) AS (src, dst)")
-
-
 def attach_to_edges(edges: DataFrame, per_vertex: DataFrame, how: str = "inner") -> DataFrame:
     """Look up both ends of each edge in a table keyed by ``vertex``; its columns arrive as ``<end>_<column>``."""
     if not fits_broadcast(per_vertex):

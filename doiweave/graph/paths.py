@@ -1,15 +1,19 @@
 """Chains of citations: how far a work's influence goes, and which links carry most chains."""
 
+from functools import partial
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from doiweave.graph.blocks import Flow, State, blocks_along
 from doiweave.graph.cycles import strong_components
-from doiweave.graph.model import DoiGraph, attach_to_edges, reverse, vertex_degrees, with_mirror_image
-from doiweave.graph.ranking import accumulate_walks
+from doiweave.graph.model import DoiGraph, attach_to_edges, reverse
 from doiweave.graph.routes import gather, routes_along
 from doiweave.operators.joins import lookup_join
 from doiweave.operators.keyed import union_all
 from doiweave.scratch import checkpoint, materialize
+from doiweave.session import run_concurrently
 
 # 2**9 registers estimate a count with a standard error of about 4.6%, in a few hundred bytes.
 _REACH_SKETCH_BITS = 9
@@ -75,6 +79,29 @@ def citation_reach(graph: DoiGraph, steps: int = 3) -> DataFrame:
     return graph.with_doi(reach)
 
 
+def _count_chains(flow: Flow, backwards: bool) -> None:
+    """Count the ``chains`` that lead to each vertex. It passes its count on once, when all its edges have reported."""
+
+    def start(state: State, n_edges: np.ndarray) -> State:
+        return {"chains": (n_edges == 0).astype(float), "n_awaited": n_edges, "active": n_edges == 0}
+
+    def report(state: State) -> np.ndarray:
+        return np.stack([state["chains"], np.ones_like(state["chains"])])
+
+    def add(state: State, arrived: np.ndarray) -> State:
+        chains, n_reported = arrived
+        is_complete = (n_reported > 0) & (n_reported == state["n_awaited"])
+        return {"chains": state["chains"] + chains, "n_awaited": state["n_awaited"] - n_reported, "active": is_complete}
+
+    n_active = flow.count_edges(start, backwards=backwards)
+    while n_active:
+        n_active = flow.step(report, add, backwards=backwards)
+
+
+def _chains_both_ways(forward: State, backward: State) -> State:
+    return {"chains_in": forward["chains"], "chains_out": backward["chains"]}
+
+
 def main_path_weights(graph: DoiGraph) -> DataFrame:
     """The search path count of every edge that is on no cycle (Batagelj, 2003).
 
@@ -84,15 +111,17 @@ def main_path_weights(graph: DoiGraph) -> DataFrame:
     labelled = attach_to_edges(graph.edges, strong_components(graph.edges, graph.n_edges), "left")
     acyclic = materialize(labelled.where("(src_label = dst_label) IS NOT TRUE").select("src", "dst"), "acyclic-edges")
 
-    doubled = with_mirror_image(acyclic).withColumn("share", F.lit(1.0))
-    start = materialize(vertex_degrees(doubled).selectExpr("vertex", "double(n_in = 0) AS amount"), "chain-starts")
-    with routes_along(doubled, 2 * graph.n_edges, loops_at=start) as routes:
-        chains = accumulate_walks(routes, start, floor=0.0, steps_per_checkpoint=6)
-    per_vertex = chains.groupBy(F.expr("greatest(vertex, ~vertex) AS vertex")).agg(
-        F.expr("max(IF(vertex >= 0, total, NULL)) AS chains_in"),
-        F.expr("max(IF(vertex < 0, total, NULL)) AS chains_out"),
-    )
-    weighted = attach_to_edges(acyclic, materialize(per_vertex.join(graph.vertices, "vertex"), "chains"))
-    return weighted.selectExpr(
-        "src_doi AS citing_doi", "dst_doi AS cited_doi", "src_chains_in * dst_chains_out AS path_count"
-    )
+    with blocks_along(acyclic, graph.n_edges) as blocks:
+        forward, backward = blocks.flow(), blocks.flow()
+        run_concurrently(
+            acyclic.sparkSession,
+            partial(_count_chains, forward, backwards=False),
+            partial(_count_chains, backward, backwards=True),
+        )
+        chains = blocks.store("chains_in DOUBLE, chains_out DOUBLE", _chains_both_ways, forward, backward)
+    named = chains.join(graph.vertices, "vertex")
+    # The cited end comes first, because its DOIs repeat more and so take less room in the second shuffle.
+    cited = lookup_join(acyclic, named.selectExpr("vertex AS dst", "doi AS cited_doi", "chains_out"), "dst")
+    citing = named.selectExpr("vertex AS src", "doi AS citing_doi", "chains_in")
+    weighted = lookup_join(cited, citing, "src", keys_like=acyclic)
+    return weighted.selectExpr("citing_doi", "cited_doi", "chains_in * chains_out AS path_count")

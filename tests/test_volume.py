@@ -108,3 +108,7 @@ def test_rows_that_a_batch_leaves_alone_are_not_shuffled(spark, tmp_path):
 
 def test_cycles_shuffle_only_labels_that_changed(bytes_per_citation):
     assert 0 < bytes_per_citation("citation_cycles") < 107
+
+
+def test_chain_counts_cross_each_edge_once(bytes_per_citation):
+    assert 0 < bytes_per_citation("main_path_weights") < 180
