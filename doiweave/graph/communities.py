@@ -10,9 +10,9 @@ import itertools
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from doiweave.graph.model import DoiGraph, attach_to_edges, compose_labels, name_groups
-from doiweave.graph.routes import gather, routes_along
-from doiweave.operators.joins import lookup_join
+from doiweave.graph.model import DoiGraph, attach_to_edges, compose_labels, name_groups, undirected
+from doiweave.graph.routes import gather, partitions_for, routes_along
+from doiweave.operators.joins import HotKeys, lookup_join
 from doiweave.scratch import distilled, materialize, materialize_counted
 
 # If all vertices moved at once, neighbours would keep swapping communities.
@@ -31,26 +31,49 @@ def _with_volumes(members: DataFrame) -> DataFrame:
     return pieces.join(volumes, ["label", "piece"]).select("vertex", "label", "volume")
 
 
+def _both_ways(couples: DataFrame) -> DataFrame:
+    """Each weighted edge and its reverse. A loop becomes one edge of twice the weight."""
+    return couples.selectExpr(
+        "stack(2, src, dst, IF(src = dst, 2 * weight, weight), dst, src, IF(src = dst, 0, weight))"
+        " AS (src, dst, weight)"
+    ).where("weight > 0")
+
+
+def _options(offers: DataFrame) -> DataFrame:
+    """The ``weight`` of each vertex's edges into each community, and whether that ``is_own``."""
+    return offers.groupBy("dst", "label", "volume").agg(
+        F.expr("sum(weight) AS weight"), F.expr("bool_or(weight = 0) AS is_own"), F.expr("max(degree) AS degree")
+    )
+
+
+def _best(options: DataFrame, total_weight: int, seed: int) -> DataFrame:
+    gain = f"weight - degree / {total_weight} * IF(is_own, volume - degree, volume)"
+    tie_break = f"IF(is_own, 1e-7, xxhash64({seed}, label) * 1e-26)"
+    chosen = (f"max_by({column}, {gain} + {tie_break}) AS {column}" for column in ("label", "is_own"))
+    return gather(options, *chosen, "max(degree) AS degree")
+
+
 def _local_moves(edges: DataFrame, n_edges: int, total_weight: int, seeds: range) -> DataFrame:
-    """``vertex`` and the ``label`` of its community after up to one sweep per seed. Each starts on its own."""
+    """``vertex`` and the ``label`` of its community after up to one sweep per seed. Each starts on its own.
+
+    One shuffle brings a vertex all its offers, among them its degree on a loop without weight. Only a hub's offers
+    are too many for that: they each carry its degree, and are reduced in two shuffles.
+    """
     degrees = materialize(gather(edges, "sum(weight) AS degree"), "degrees")
     state = degrees.selectExpr("vertex", "vertex AS label", "degree AS volume")
     loops = degrees.selectExpr("vertex AS src", "vertex AS dst", "0L AS weight", "degree")
-    links = lookup_join(edges.where("src != dst"), degrees.withColumnRenamed("vertex", "dst"), "dst")
+    hubs = HotKeys.of(edges, ["dst"], partitions=partitions_for(edges.sparkSession, n_edges))
+    is_hub = hubs.is_hot if hubs.pieces else F.lit(False)
+    links = edges.where("src != dst").join(F.broadcast(loops.where(is_hub).select("dst", "degree")), "dst", "left")
 
     with routes_along(links.unionByName(loops), n_edges, keys_like=edges) as routes:
         for seed in seeds:
             may_move = f"pmod(xxhash64({seed}, dst), 100) < {_PERCENT_MOVING}"
-            options = (
-                routes.deliver(state)
-                .where(f"src = dst OR {may_move}")
-                .groupBy("dst", "degree", "label", "volume")
-                .agg(F.expr("sum(weight) AS weight"), F.expr("bool_or(src = dst) AS is_own"))
-            )
-            gain = f"weight - degree / {total_weight} * IF(is_own, volume - degree, volume)"
-            tie_break = f"IF(is_own, 1e-7, xxhash64({seed}, label) * 1e-26)"
-            chosen = (f"max_by({column}, {gain} + {tie_break}) AS {column}" for column in ("label", "is_own"))
-            best = gather(options, *chosen, "max(degree) AS degree")
+            delivered = routes.deliver(state).where(f"src = dst OR {may_move}")
+            offers = delivered.select("dst", "label", "volume", "weight", "degree")
+            together = _options(offers.where(~is_hub).repartition("dst"))
+            ordinary = together.withColumn("degree", F.max("degree").over(Window.partitionBy("dst")))
+            best = _best(ordinary, total_weight, seed).union(_best(_options(offers.where(is_hub)), total_weight, seed))
             moved, n_moved = materialize_counted(best, "communities", where=~F.col("is_own"))
             if not n_moved and seed > seeds.start:
                 break
@@ -64,14 +87,17 @@ def _modularity(community_edges: DataFrame, total_weight: int) -> float:
 
 
 def _labels(graph: DoiGraph, sweeps_per_level: int, min_gain: float) -> DataFrame:
-    neighbours, total_weight = graph.neighbours()
-    edges, n_edges = neighbours.selectExpr("*", "1L AS weight"), total_weight
+    neighbours, n_couples = materialize_counted(undirected(graph.edges), "neighbours")
+    couples, total_weight = neighbours.selectExpr("*", "1L AS weight"), 2 * n_couples
     levels, modularity = [], -1.0
     for first_seed in itertools.count(step=sweeps_per_level):
-        labels = _local_moves(edges, n_edges, total_weight, range(first_seed, first_seed + sweeps_per_level))
-        merged = attach_to_edges(edges, labels).groupBy(F.expr("src_label AS src"), F.expr("dst_label AS dst"))
-        edges, n_edges = materialize_counted(merged.agg(F.sum("weight").alias("weight")), "community-edges")
-        gain = _modularity(edges, total_weight) - modularity
+        seeds = range(first_seed, first_seed + sweeps_per_level)
+        labels = _local_moves(_both_ways(couples), 2 * n_couples, total_weight, seeds)
+        merged = attach_to_edges(couples, labels).groupBy(
+            F.expr("least(src_label, dst_label) AS src"), F.expr("greatest(src_label, dst_label) AS dst")
+        )
+        couples, n_couples = materialize_counted(merged.agg(F.sum("weight").alias("weight")), "community-edges")
+        gain = _modularity(_both_ways(couples), total_weight) - modularity
         modularity += gain
         if gain > 0:
             levels.append(labels)

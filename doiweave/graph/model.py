@@ -56,6 +56,11 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
 
 
+def undirected(edges: DataFrame) -> DataFrame:
+    """One edge per pair of neighbours, from the smaller to the greater."""
+    return edges.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
+
+
 def attach_to_edges(edges: DataFrame, per_vertex: DataFrame, how: str = "inner") -> DataFrame:
     """Look up both ends of each edge in a table keyed by ``vertex``; its columns arrive as ``<end>_<column>``."""
     if not fits_broadcast(per_vertex):

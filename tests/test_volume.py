@@ -112,3 +112,7 @@ def test_cycles_shuffle_only_labels_that_changed(bytes_per_citation):
 
 def test_chain_counts_cross_each_edge_once(bytes_per_citation):
     assert 0 < bytes_per_citation("main_path_weights") < 180
+
+
+def test_communities_shuffle_most_offers_once(bytes_per_citation):
+    assert 0 < bytes_per_citation("citation_communities") < 235
