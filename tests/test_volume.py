@@ -16,6 +16,7 @@ from doiweave.scratch import materialize
 from doiweave.session import releasing_shuffles
 from doiweave.sinks.batch_store import BatchStore, StoredTable
 from tests.support.data import add_rows, bag, rows
+from tests.support.graph_models import overlaps
 from tests.support.volume import N_REFERENCES, N_WORKS, add_literature, shuffle_files, shuffled_bytes
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -116,3 +117,17 @@ def test_chain_counts_cross_each_edge_once(bytes_per_citation):
 
 def test_communities_shuffle_most_offers_once(bytes_per_citation):
     assert 0 < bytes_per_citation("citation_communities") < 235
+
+
+def test_the_pairs_in_long_reference_lists_are_shuffled_as_lists(spark):
+    cited = spark.range(20_000).selectExpr("pmod(hash(id), 5000) AS work", "id DIV 100 AS citer").distinct()
+    assert 0 < shuffled_bytes(spark, lambda: overlapping_sets(cited, 3)) < 6 * 200 * math.comb(100, 2)
+
+
+def test_overlaps_are_whole_across_blocks_of_holders_and_pieces_of_sets(spark, monkeypatch):
+    monkeypatch.setattr("doiweave.operators.overlap._BLOCK_SIZE", 8)
+    monkeypatch.setattr("doiweave.operators.overlap._PIECE_SIZE", 4)
+    rng = random.Random(12)
+    sets = {owner: {int(200 ** rng.random()) for _ in range(rng.choice([3, 6, 40]))} for owner in range(150)}
+    members = spark.createDataFrame([(owner, element) for owner in sets for element in sets[owner]], "o INT, e INT")
+    assert bag(overlapping_sets(members, 3)) == bag(overlaps(sets, 3, 0.0))
