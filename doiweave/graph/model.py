@@ -32,10 +32,6 @@ class DoiGraph:
         edges = links.selectExpr("citing_vertex AS src", "cited_vertex AS dst").where("src != dst").distinct()
         return cls(vertices, *materialize_counted(edges, "edges"))
 
-    def neighbours(self) -> tuple[DataFrame, int]:
-        """The undirected graph, stored as one edge each way per pair of neighbours, and the number of those edges."""
-        return materialize_counted(both_ways(self.edges).distinct(), "neighbours")
-
     def with_doi(self, per_vertex: DataFrame) -> DataFrame:
         """Replace ``vertex`` by a leading ``doi`` in a table with one row per vertex."""
         return self.vertices.join(per_vertex, "vertex").drop("vertex")

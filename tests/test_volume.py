@@ -131,3 +131,7 @@ def test_overlaps_are_whole_across_blocks_of_holders_and_pieces_of_sets(spark, m
     sets = {owner: {int(200 ** rng.random()) for _ in range(rng.choice([3, 6, 40]))} for owner in range(150)}
     members = spark.createDataFrame([(owner, element) for owner in sets for element in sets[owner]], "o INT, e INT")
     assert bag(overlapping_sets(members, 3)) == bag(overlaps(sets, 3, 0.0))
+
+
+def test_core_counters_stay_in_their_partition(bytes_per_citation):
+    assert 0 < bytes_per_citation("citation_core_numbers") < 105
