@@ -1,13 +1,14 @@
 """When each DOI citation was in the table, worked out from the times at which the stored rows were recorded.
 
 No state is ever rebuilt. Each step turns periods into periods: from ``since`` up to ``until``, in microseconds. All
-running values come from :func:`over_groups`, so no identifier, resource or pair is gathered in one task.
+running values come from :func:`over_groups`, so no identifier, resource or pair is gathered in one task. A period
+that no other can overlap or touch is final as it stands, and most are, so only the others are sorted.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doiweave.operators.joins import expanding_join, lookup_join
+from doiweave.operators.joins import expanding_join, lookup_join, with_key_totals
 from doiweave.operators.ordered_groups import (
     group_count,
     next_value,
@@ -33,6 +34,12 @@ def _until_next(starts: DataFrame, keys: list[str]) -> DataFrame:
     return over_groups(starts, keys, ["since"], until=next_value("since")).na.fill({"until": _OPEN})
 
 
+def _with_is_sole(periods: DataFrame, key: str) -> DataFrame:
+    """Store the periods with ``is_sole``: whether no other has the same ``key``."""
+    counted = with_key_totals(periods, key, n_periods=F.count("*"))
+    return materialize(counted.selectExpr(*periods.columns, "n_periods = 1 AS is_sole"), "marked-periods")
+
+
 def _identifier_periods(id_dois: DataFrame) -> DataFrame:
     """``id_id`` and ``doi``: the statement with the greatest line number so far holds, whenever it was recorded."""
     instants = id_dois.groupBy("id", _recorded()).agg(F.max(F.struct("ord", "doi")).alias("last"))
@@ -70,25 +77,35 @@ def _resource_periods(corpus: Corpus) -> DataFrame:
     links = corpus.id_links.select("br_id", "id_id", "ord", _recorded().alias("linked"))
     joined = expanding_join(links, materialize(_identifier_periods(corpus.id_dois), "identifier-periods"), "id_id")
     claims = joined.withColumn("since", F.greatest("since", "linked")).where("since < until").drop("id_id", "linked")
-    changes = value_changes(_last_claims(materialize(claims, "claims")), ["br_id"], ["since"], "doi")
-    return with_doi(_until_next(changes.drop("previous_doi"), ["br_id"]))
+    marked = _with_is_sole(materialize(claims, "claims"), "br_id")
+    changes = value_changes(_last_claims(marked.where("NOT is_sole").drop("is_sole")), ["br_id"], ["since"], "doi")
+    contested = with_doi(_until_next(changes.drop("previous_doi"), ["br_id"]))
+    return contested.unionByName(marked.where("is_sole").select(*contested.columns))
+
+
+def _merged(links: DataFrame) -> DataFrame:
+    """Join the periods of each pair of DOIs that overlap or touch."""
+    events = links.selectExpr(*_PAIR, "stack(2, since, 1, until, -1) AS (since, change)").where(f"since < {_OPEN}")
+    changes = events.groupBy(*_PAIR, "since").agg(F.sum("change").alias("change"))
+    counted = over_groups(changes, _PAIR, ["since"], n_links=running_sum("change"))
+    periods = _until_next(counted.where("(n_links = 0) != (n_links = change)"), _PAIR).where("n_links > 0")
+    return periods.select(*_PAIR, "since", "until")
 
 
 def link_periods(corpus: Corpus) -> DataFrame:
     """Per pair of DOIs, each longest period in which some citation resolved to it: ``valid_from``, ``valid_to``."""
-    resources = materialize(_resource_periods(corpus), "resource-periods")
+    resources = _with_is_sole(materialize(_resource_periods(corpus), "resource-periods"), "doi")
     first_seen = corpus.citations.groupBy("citing_br_id", "cited_br_id").agg(F.min(_recorded()).alias("since"))
-    links = stored = materialize(first_seen.withColumn("until", F.lit(_OPEN)), "first-citations")
+    links = first_seen.withColumn("until", F.lit(_OPEN))
     for end in ENDS:
         of_end = resources.toDF(*(f"{end}_{column}" for column in resources.columns))
         overlap = {"since": F.greatest("since", f"{end}_since"), "until": F.least("until", f"{end}_until")}
-        links = expanding_join(links, of_end, f"{end}_br_id", keys_like=stored)
+        links = expanding_join(links, of_end, f"{end}_br_id", keys_like=corpus.citations)
         links = links.withColumns(overlap).where("since < until")
 
-    events = links.selectExpr(*_PAIR, "stack(2, since, 1, until, -1) AS (since, change)").where(f"since < {_OPEN}")
-    changes = events.groupBy(*_PAIR, "since").agg(F.sum("change").alias("change"))
-    counted = over_groups(changes, _PAIR, ["since"], n_links=running_sum("change"))
-    periods = _until_next(counted.where("(n_links = 0) != (n_links = change)"), _PAIR).where("n_links > 0")
+    links = links.selectExpr(*_PAIR, "since", "until", "citing_is_sole AND cited_is_sole AS is_sole")
+    stored = materialize(links, "link-periods")
+    periods = _merged(stored.where("NOT is_sole")).unionByName(stored.where("is_sole").drop("is_sole"))
     return periods.selectExpr(
         *_PAIR, "timestamp_micros(since) AS valid_from", f"timestamp_micros(nullif(until, {_OPEN})) AS valid_to"
     )

@@ -135,3 +135,7 @@ def test_overlaps_are_whole_across_blocks_of_holders_and_pieces_of_sets(spark, m
 
 def test_core_counters_stay_in_their_partition(bytes_per_citation):
     assert 0 < bytes_per_citation("citation_core_numbers") < 105
+
+
+def test_periods_that_nothing_can_overlap_are_not_sorted(bytes_per_citation):
+    assert 0 < bytes_per_citation("citation_link_history") < 150
