@@ -139,3 +139,7 @@ def test_core_counters_stay_in_their_partition(bytes_per_citation):
 
 def test_periods_that_nothing_can_overlap_are_not_sorted(bytes_per_citation):
     assert 0 < bytes_per_citation("citation_link_history") < 150
+
+
+def test_coupling_shuffles_few_pairs_that_cannot_qualify(bytes_per_citation):
+    assert 0 < bytes_per_citation("bibliographic_coupling") < 390
