@@ -12,6 +12,17 @@ from doiweave.operators.resolve import Corpus, attach_to_both_ends
 from doiweave.scratch import materialize, materialize_counted
 
 
+def numbered_links(corpus: Corpus, *carried: str) -> tuple[DataFrame, DataFrame]:
+    """The ``vertex`` of each ``doi``, and ``src``, ``dst`` and the ``carried`` columns of each citation between two.
+
+    The DOIs are numbered before the citations are joined, so that no DOI is shuffled per citation.
+    """
+    vertices = ranked(corpus.resource_dois.select("doi").distinct(), ["doi"], "vertex", first=0)
+    by_resource = materialize(lookup_join(corpus.resource_dois, vertices, "doi").drop("doi"), "resource-vertices")
+    links = attach_to_both_ends(corpus.citations.select("citing_br_id", "cited_br_id", *carried), by_resource)
+    return vertices, links.selectExpr("citing_vertex AS src", "cited_vertex AS dst", *carried)
+
+
 @dataclass(frozen=True)
 class DoiGraph:
     """``vertices`` (``doi``, ``vertex``) and distinct ``edges`` from a citing ``src`` to another, cited ``dst``.
@@ -25,11 +36,8 @@ class DoiGraph:
 
     @classmethod
     def of(cls, corpus: Corpus) -> "DoiGraph":
-        """Number the DOIs before the citations are joined, so that only integers are shuffled per citation."""
-        vertices = ranked(corpus.resource_dois.select("doi").distinct(), ["doi"], "vertex", first=0)
-        by_resource = materialize(lookup_join(corpus.resource_dois, vertices, "doi").drop("doi"), "resource-vertices")
-        links = attach_to_both_ends(corpus.citations.select("citing_br_id", "cited_br_id"), by_resource)
-        edges = links.selectExpr("citing_vertex AS src", "cited_vertex AS dst").where("src != dst").distinct()
+        vertices, links = numbered_links(corpus)
+        edges = links.where("src != dst").distinct()
         return cls(vertices, *materialize_counted(edges, "edges"))
 
     def with_doi(self, per_vertex: DataFrame) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from doiweave.functions.doi import canonical_doi, is_valid_doi, registrant
+from doiweave.graph.model import numbered_links
 from doiweave.operators.joins import lookup_join
-from doiweave.operators.resolve import Corpus, attach_to_both_ends
+from doiweave.operators.resolve import Corpus
 from doiweave.scratch import materialize, materialize_counted
 
 WARNING_SIGNS = {
@@ -34,15 +35,28 @@ WARNING_SIGNS = {
 }
 
 
-def _works(pairs: DataFrame) -> DataFrame:
-    ends = pairs.selectExpr(
-        "stack(2, citing_doi, true, first_seen, cited_doi, false, NULL) AS (doi, cites, first_seen)"
+def _pairs(links: DataFrame) -> DataFrame:
+    """Per ``src`` and ``dst``: ``n_links``, ``first_seen`` and ``is_reciprocal``. Both directions share one group."""
+    couples = links.groupBy(F.least("src", "dst").alias("low"), F.greatest("src", "dst").alias("high")).agg(
+        F.expr("count_if(src <= dst) AS n_up"),
+        F.expr("count_if(src > dst) AS n_down"),
+        F.expr("min(IF(src <= dst, recorded_at, NULL)) AS first_up"),
+        F.expr("min(IF(src > dst, recorded_at, NULL)) AS first_down"),
     )
-    works = ends.groupBy("doi").agg(
+    return couples.selectExpr(
+        "stack(2, low, high, n_up, first_up, n_down > 0, high, low, n_down, first_down, n_up > 0)"
+        " AS (src, dst, n_links, first_seen, is_reciprocal)"
+    ).where("n_links > 0")
+
+
+def _works(pairs: DataFrame, vertices: DataFrame) -> DataFrame:
+    ends = pairs.selectExpr("stack(2, src, true, first_seen, dst, false, NULL) AS (vertex, cites, first_seen)")
+    counted = ends.groupBy("vertex").agg(
         F.expr("count_if(cites) AS n_references"),
         F.expr("count_if(NOT cites) AS n_citers"),
         F.min("first_seen").alias("first_seen"),
     )
+    works = counted.join(vertices, "vertex")
     canonical = canonical_doi("doi")
     return works.withColumns({"is_valid": is_valid_doi(canonical), "registrant": registrant(canonical)})
 
@@ -54,17 +68,30 @@ def _flow_lifts(described: DataFrame, n_pairs: int) -> DataFrame:
     return flows.withColumn("flow_lift", (F.col("count") / leaving) / (arriving / n_pairs)).drop("count")
 
 
+def _with_work(links: DataFrame, works: DataFrame, key: str, end: str, pairs: DataFrame) -> DataFrame:
+    of_end = works.toDF(*(key if column == "vertex" else f"{end}_{column}" for column in works.columns))
+    return lookup_join(links, of_end, key, keys_like=pairs)
+
+
+def _judged(links: DataFrame, *signs: str) -> DataFrame:
+    """Add a column for each of the signs that has none yet, so that what it is told from need not be carried on."""
+    return links.withColumns({sign: F.expr(WARNING_SIGNS[sign]) for sign in signs if sign not in links.columns})
+
+
 def _with_reasons(corpus: Corpus) -> DataFrame:
-    links = corpus.doi_links("recorded_at").groupBy("citing_doi", "cited_doi")
-    pairs, n_pairs = materialize_counted(
-        links.agg(F.count("*").alias("n_links"), F.min("recorded_at").alias("first_seen")), "doi-pairs"
-    )
-    reversed_pairs = pairs.selectExpr("cited_doi AS citing_doi", "citing_doi AS cited_doi", "true AS is_reciprocal")
-    with_works = attach_to_both_ends(pairs, materialize(_works(pairs), "works"))
-    described = materialize(with_works.join(reversed_pairs, ["citing_doi", "cited_doi"], "left"), "described-links")
-    in_context = lookup_join(described, _flow_lifts(described, n_pairs), ["citing_registrant", "cited_registrant"])
-    reasons = F.array_compact(F.array(*(F.when(F.expr(shows), sign) for sign, shows in WARNING_SIGNS.items())))
-    return in_context.select("citing_doi", "cited_doi", "n_links", reasons.alias("reasons"))
+    vertices, links = numbered_links(corpus, "recorded_at")
+    pairs, n_pairs = materialize_counted(_pairs(links), "doi-pairs")
+    works = materialize(_works(pairs, vertices), "works")
+    with_cited = _judged(_with_work(pairs, works, "dst", "cited", pairs), "cites_later_work", "sole_citer")
+    own_signs = [sign for sign in WARNING_SIGNS if sign != "unusual_field"]
+    with_both = _judged(_with_work(with_cited, works, "src", "citing", pairs), *own_signs)
+
+    link, registrants = ["citing_doi", "cited_doi", "n_links"], ["citing_registrant", "cited_registrant"]
+    described = materialize(with_both.select(*link, *registrants, *own_signs), "described-links")
+    unusual = _judged(_flow_lifts(described, n_pairs), "unusual_field").where("unusual_field").drop("flow_lift")
+    in_context = lookup_join(described, materialize(unusual, "unusual-flows"), registrants, "left")
+    reasons = F.array_compact(F.array(*(F.when(F.col(sign), sign) for sign in WARNING_SIGNS)))
+    return in_context.select(*link, reasons.alias("reasons"))
 
 
 def suspect_links(corpus: Corpus) -> DataFrame:

@@ -143,3 +143,7 @@ def test_periods_that_nothing_can_overlap_are_not_sorted(bytes_per_citation):
 
 def test_coupling_shuffles_few_pairs_that_cannot_qualify(bytes_per_citation):
     assert 0 < bytes_per_citation("bibliographic_coupling") < 390
+
+
+def test_suspect_links_are_paired_by_number(bytes_per_citation):
+    assert 0 < bytes_per_citation("suspect_citation_links") < 220
