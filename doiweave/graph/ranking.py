@@ -1,16 +1,15 @@
 """Ranking works by the links that lead to them."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doiweave.graph.model import DoiGraph, reverse, vertex_degrees
+from doiweave.graph.blocks import Flow, State, blocks_along
+from doiweave.graph.model import DoiGraph, vertex_degrees
 from doiweave.graph.routes import Routes, gather, routes_along
 from doiweave.operators.joins import lookup_join
 from doiweave.scratch import checkpoint, materialize, materialize_counted
 
-# Unscaled hub scores grow at most by the number of edges per iteration, so this many cannot overflow.
-_HITS_ITERATIONS_PER_CHECKPOINT = 5
-
 _AMOUNTS = ("total", "pending")
 # Amounts move on well below the floor. Otherwise those just under it would keep pushing one another over.
 _HEADROOM = 16
@@ -102,29 +101,25 @@ def personalized_rank(graph: DoiGraph, seed_prefix: str, damping: float = 0.85,
     return graph.with_doi(totals).select("doi", F.col("doi").startswith(seed_prefix).alias("is_seed"), "score")
 
 
+def _pass_scaled(flow: Flow, source: str, source_sum: float, target: str) -> float:
+    """Scale the ``source`` scores to add up to 1 and sum them into the ``target`` scores. Returns the sum of those."""
+    return flow.step(
+        lambda state: state[source] / source_sum,
+        lambda state, arrived: {target: arrived},
+        backwards=target == "hub",
+        total=target,
+    )
+
+
 def hubs_and_authorities(graph: DoiGraph, iterations: int = 20) -> DataFrame:
-    """``doi``, ``hub`` and ``authority`` of each DOI on an edge (Kleinberg, 1999). Both scores add up to 1.
+    """``doi``, ``hub`` and ``authority`` of each DOI on an edge (Kleinberg, 1999). Both scores add up to 1."""
 
-    Scaling commutes with the sums, so it is only applied at checkpoints.
-    """
+    def scaled(state: State) -> State:
+        return {"hub": state["hub"] / hub_sum, "authority": state["authority"] / authority_sum}
 
-    def passed(routes: Routes, scores: DataFrame) -> DataFrame:
-        return gather(routes.deliver(scores), "sum(score) AS score")
-
-    def scaled(scores: DataFrame) -> DataFrame:
-        stored, seen = checkpoint(scores, total=F.sum("score"))
-        return stored.withColumn("score", F.col("score") / seen["total"])
-
-    with (
-        routes_along(graph.edges, graph.n_edges) as to_cited,
-        routes_along(reverse(graph.edges), graph.n_edges) as to_citing,
-    ):
-        authorities = gather(graph.edges, "double(count(*)) AS score")
-        for done in range(1, iterations):
-            if done % _HITS_ITERATIONS_PER_CHECKPOINT == 0:
-                authorities = scaled(authorities)
-            authorities = passed(to_cited, passed(to_citing, authorities))
-        authorities = scaled(authorities)
-        hubs = scaled(passed(to_citing, authorities))
-    scores = hubs.toDF("vertex", "hub").join(authorities.toDF("vertex", "authority"), "vertex", "full")
-    return graph.with_doi(scores.na.fill(0.0))
+    with blocks_along(graph.edges, graph.n_edges) as blocks:
+        flow, hub_sum = blocks.flow(lambda state: {"hub": np.ones(len(state["vertex"]))}), 1.0
+        for _ in range(max(iterations, 1)):
+            authority_sum = _pass_scaled(flow, "hub", hub_sum, "authority")
+            hub_sum = _pass_scaled(flow, "authority", authority_sum, "hub")
+        return graph.with_doi(blocks.store("hub DOUBLE, authority DOUBLE", scaled, flow))

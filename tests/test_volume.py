@@ -147,3 +147,7 @@ def test_coupling_shuffles_few_pairs_that_cannot_qualify(bytes_per_citation):
 
 def test_suspect_links_are_paired_by_number(bytes_per_citation):
     assert 0 < bytes_per_citation("suspect_citation_links") < 220
+
+
+def test_hub_scores_are_shuffled_without_keys(bytes_per_citation):
+    assert 0 < bytes_per_citation("hubs_and_authorities") < 105
