@@ -2,13 +2,16 @@
 
 A title is too short to be a blend of topics, so each has exactly one: the model is a mixture of word distributions,
 fitted by repeatedly moving every title to the topic that explains its words best when the title itself is left out
-(after Yin and Wang, 2014). The model is a table with one row per word, so it grows with the vocabulary.
+(after Yin and Wang, 2014). Words and titles are the two sides of a graph, so the model is spread over the cluster
+with the words and can grow with the vocabulary.
 """
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doiweave.functions.text import title_words
+from doiweave.graph.blocks import Flow, State, blocks_along
 from doiweave.operators.joins import lookup_join
 from doiweave.scratch import materialize, materialize_observed
 
@@ -16,22 +19,28 @@ from doiweave.scratch import materialize, materialize_observed
 _BACKGROUND = 0.5
 
 
-def _reassign(assigned: DataFrame, n_topics: int, keys_like: DataFrame) -> DataFrame:
-    """Count each word under each ``topic``, and give every set of ``words`` the topic that is likeliest by that."""
-    topics = range(n_topics)
-    occurrences = assigned.withColumn("word", F.explode("words"))
-    counts = occurrences.groupBy("word").agg(*(F.expr(f"count_if(topic = {k}) AS n_{k}") for k in topics))
-    model, sizes = materialize_observed(counts, "word-topics", **{f"n_{k}": F.sum(f"n_{k}") for k in topics})
+def _reassign(flow: Flow, n_topics: int) -> None:
+    """Count each word under each ``topic``, and give every wording the topic that is likeliest by that."""
+    topics = np.arange(n_topics)[:, None]
 
-    sizes = {name: (size or 0) + 1 for name, size in sizes.items()}
-    background = F.expr(f"(1 + {_BACKGROUND}D * ({' + '.join(sizes)})) / {sum(sizes.values())}")
-    likelihoods = (f"ln((n_{k} - int(topic = {k})) / {sizes[f'n_{k}']} + background)" for k in topics)
-    # Sums of integers do not depend on the order of their terms, so ties fall the same way on every run.
-    scores = ", ".join(f"sum(bigint(1e6 * {likelihood}))" for likelihood in likelihoods)
-    looked_up = lookup_join(occurrences, model, "word", keys_like=keys_like).withColumn("background", background)
-    scored = looked_up.groupBy("words").agg(F.expr(f"array({scores}) AS scores"))
-    best = scored.selectExpr("words", "int(array_position(scores, array_max(scores))) - 1 AS topic")
-    return materialize(best, "topics")
+    def of_words(state: State, counts: np.ndarray) -> State:
+        return {"counts": counts[:, state["vertex"] < 0]}
+
+    sizes = 1 + flow.step(lambda state: (state["topic"] == topics).astype(np.int32), of_words, total="counts")[:, None]
+
+    def likelihoods(state: State) -> np.ndarray:
+        """Each word's under each topic, and then the same with one of its occurrences left out."""
+        background = (1 + _BACKGROUND * state["counts"].sum(axis=0)) / sizes.sum()
+        shares = np.concatenate([state["counts"] / sizes, np.maximum(state["counts"] - 1, 0) / sizes])
+        # Sums of integers do not depend on the order of their terms, so ties fall the same way on every run.
+        # What a word adds to all topics alike decides nothing, and without it most values are zero.
+        return (1e6 * np.log(shares + background)).astype(np.int64) - (1e6 * np.log(background)).astype(np.int64)
+
+    def likeliest(state: State, scores: np.ndarray) -> State:
+        np.copyto(scores[:n_topics], scores[n_topics:], where=state["topic"] == topics)
+        return {"topic": scores[:n_topics].argmax(axis=0)}
+
+    flow.step(likelihoods, likeliest, backwards=True)
 
 
 def title_topics(titles: DataFrame, n_topics: int = 30, iterations: int = 8) -> DataFrame:
@@ -40,9 +49,16 @@ def title_topics(titles: DataFrame, n_topics: int = 30, iterations: int = 8) ->
     worded = materialize(titles.withColumn("words", F.sort_array(F.array_distinct(words))), "title-words")
 
     # Each wording counts once, so that a title on millions of records does not take over a topic.
-    wordings = worded.select("words").distinct().withColumn("topic", F.pmod(F.hash("words"), F.lit(n_topics)))
-    assigned = materialize(wordings, "topics")
-    all_words = assigned.select(F.explode("words").alias("word"))
-    for _ in range(iterations):
-        assigned = _reassign(assigned, n_topics, all_words)
+    numbered = worded.select("words").distinct().withColumn("vertex", F.monotonically_increasing_id())
+    wordings, seen = materialize_observed(numbered, "wordings", n_words=F.sum(F.size("words")))
+    # Words are the negative vertices, so they come first in every block.
+    edges = wordings.withColumn("word", F.explode("words")).selectExpr("vertex AS src", "least(word, ~word) AS dst")
+    first_topics = wordings.select("vertex", F.pmod(F.hash("words"), F.lit(n_topics)).alias("topic"))
+    # An edge that carries two numbers per topic weighs as much as several that carry one.
+    with blocks_along(edges, (seen["n_words"] or 0) * max(n_topics // 10, 1)) as blocks:
+        flow = blocks.flow(given=first_topics.union(edges.select("dst", F.lit(0)).distinct()))
+        for _ in range(iterations):
+            _reassign(flow, n_topics)
+        topics = blocks.store("topic INT", lambda state: {"topic": state["topic"].astype(np.int32)}, flow)
+    assigned = wordings.join(topics, "vertex").drop("vertex")
     return lookup_join(worded, assigned, "words", "left").na.fill({"topic": 0}).drop("words")

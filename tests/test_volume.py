@@ -151,3 +151,7 @@ def test_suspect_links_are_paired_by_number(bytes_per_citation):
 
 def test_hub_scores_are_shuffled_without_keys(bytes_per_citation):
     assert 0 < bytes_per_citation("hubs_and_authorities") < 105
+
+
+def test_topics_shuffle_no_scores_per_word_of_a_title(bytes_per_citation):
+    assert 0 < bytes_per_citation("field_normalised_impact") < 200
