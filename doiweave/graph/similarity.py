@@ -9,15 +9,20 @@ from doiweave.operators.overlap import overlapping_sets
 from doiweave.scratch import materialize
 
 
+def _narrowed(graph: DoiGraph, edges: DataFrame) -> DataFrame:
+    """Edges with 32-bit ends if the vertices allow it. Lists of those take far fewer bytes in a shuffle."""
+    return edges.selectExpr("int(src) AS src", "int(dst) AS dst") if graph.vertices.count() <= 1 << 31 else edges
+
+
 def _doi_pairs(graph: DoiGraph, pairs: DataFrame, score: str, name: str) -> DataFrame:
-    scored = pairs.selectExpr("owner_a AS src", "owner_b AS dst", "n_shared", f"{score} AS {name}")
+    scored = pairs.selectExpr("bigint(owner_a) AS src", "bigint(owner_b) AS dst", "n_shared", f"{score} AS {name}")
     named = attach_to_edges(materialize(scored, "pairs"), graph.vertices)
     return named.selectExpr("src_doi AS doi_a", "dst_doi AS doi_b", "n_shared", name)
 
 
 def co_citation_pairs(graph: DoiGraph, min_shared: int) -> DataFrame:
     """Works that at least ``min_shared`` works cite together, with the cosine ``similarity`` of their citers."""
-    pairs = overlapping_sets(reverse(graph.edges), min_shared)
+    pairs = overlapping_sets(_narrowed(graph, reverse(graph.edges)), min_shared)
     return _doi_pairs(graph, pairs, "n_shared / sqrt(double(size_a) * size_b)", "similarity")
 
 

@@ -133,6 +133,26 @@ def test_overlaps_are_whole_across_blocks_of_holders_and_pieces_of_sets(spark, m
     assert bag(overlapping_sets(members, 3)) == bag(overlaps(sets, 3, 0.0))
 
 
+def test_a_few_very_long_reference_lists_do_not_send_every_pair_to_be_looked_up(spark):
+    ordinary = spark.range(20_000).selectExpr("pmod(hash(id), 5000) AS work", "id DIV 100 AS citer").distinct()
+    very_long = spark.range(1100).selectExpr("id + 4500 AS work", "explode(array(-1L, -2L)) AS citer")
+    without, with_them = (materialize(cited, "cited") for cited in (ordinary, ordinary.union(very_long)))
+    usual = shuffled_bytes(spark, lambda: overlapping_sets(without, 3))
+    assert 0 < shuffled_bytes(spark, lambda: overlapping_sets(with_them, 3)) < 1.6 * usual
+
+
+@pytest.mark.parametrize("min_jaccard", [0.0, 0.25])
+def test_overlaps_are_whole_with_huge_sets_and_equally_common_elements(spark, monkeypatch, min_jaccard):
+    monkeypatch.setattr("doiweave.operators.overlap._RARE_AT_ANY_SIMILARITY", 20)
+    monkeypatch.setattr("doiweave.operators.overlap._PIECE_SIZE", 30)
+    rng = random.Random(13)
+    sets = {owner: {int(300 ** rng.random()) for _ in range(rng.choice([3, 6, 60]))} for owner in range(150)}
+    sets |= {owner: sets[owner] | set(range(-20, 0)) for owner in range(0, 150, 3)}
+    sets |= {-1: set(range(-20, 6000)), -2: set(range(5, 7000))}
+    members = spark.createDataFrame([(owner, element) for owner in sets for element in sets[owner]], "o INT, e INT")
+    assert bag(overlapping_sets(members, 3, min_jaccard)) == bag(overlaps(sets, 3, min_jaccard))
+
+
 def test_core_counters_stay_in_their_partition(bytes_per_citation):
     assert 0 < bytes_per_citation("citation_core_numbers") < 105
 
