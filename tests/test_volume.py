@@ -165,6 +165,10 @@ def test_coupling_shuffles_few_pairs_that_cannot_qualify(bytes_per_citation):
     assert 0 < bytes_per_citation("bibliographic_coupling") < 390
 
 
+def test_coupling_looks_up_one_tail_per_pair_and_only_among_common_references(bytes_per_citation):
+    assert 0 < bytes_per_citation("bibliographic_coupling") < 260
+
+
 def test_suspect_links_are_paired_by_number(bytes_per_citation):
     assert 0 < bytes_per_citation("suspect_citation_links") < 220
 
