@@ -28,7 +28,8 @@ def co_citation_pairs(graph: DoiGraph, min_shared: int) -> DataFrame:
 
 def bibliographic_coupling(graph: DoiGraph, min_shared: int, min_jaccard: float) -> DataFrame:
     """Works whose reference lists share at least ``min_shared`` entries and reach ``min_jaccard``."""
-    return _doi_pairs(graph, overlapping_sets(graph.edges, min_shared, min_jaccard), "jaccard", "jaccard")
+    pairs = overlapping_sets(_narrowed(graph, graph.edges), min_shared, min_jaccard)
+    return _doi_pairs(graph, pairs, "jaccard", "jaccard")
 
 
 def _edges_with_shared_reference(edges: DataFrame, degrees: DataFrame) -> DataFrame:

@@ -11,11 +11,12 @@ import pytest
 
 from doiweave.graph.blocks import blocks_along
 from doiweave.operators.overlap import overlapping_sets
+from doiweave.queries.inputs import doi_graph
 from doiweave.queries.registry import QUERIES
 from doiweave.scratch import materialize
 from doiweave.session import releasing_shuffles
 from doiweave.sinks.batch_store import BatchStore, StoredTable
-from tests.support.data import add_rows, bag, rows
+from tests.support.data import add_rows, bag, day, rows
 from tests.support.graph_models import overlaps
 from tests.support.volume import N_REFERENCES, N_WORKS, add_literature, shuffle_files, shuffled_bytes
 
@@ -169,6 +170,48 @@ def test_coupling_looks_up_one_tail_per_pair_and_only_among_common_references(by
     assert 0 < bytes_per_citation("bibliographic_coupling") < 260
 
 
+def test_pairs_that_rest_on_the_commonest_elements_are_not_looked_up(spark):
+    members = spark.range(1500).selectExpr("id", "explode(array(-1, -2, id % 10, id + 10))")
+    n_pairs = 10 * math.comb(150, 2)
+    assert 0 < shuffled_bytes(spark, lambda: overlapping_sets(members, 3, 0.25)) / n_pairs < 25
+    assert rows(overlapping_sets(members, 3, 0.25).groupBy("n_shared", "jaccard").count()) == [(3, 0.6, n_pairs)]
+
+
+@pytest.mark.parametrize("n_marks", [3, 64])
+def test_overlaps_are_whole_whichever_elements_are_marked(spark, monkeypatch, n_marks):
+    monkeypatch.setattr("doiweave.operators.overlap._SAMPLE_FRACTION", 0.2)
+    monkeypatch.setattr("doiweave.operators.overlap._MAX_MARKS", n_marks)
+    monkeypatch.setattr("doiweave.operators.overlap._RARE", 4)
+    monkeypatch.setattr("doiweave.operators.overlap._PIECE_SIZE", 30)
+    rng = random.Random(14)
+    sets = {owner: {int(400 ** rng.random()) for _ in range(rng.choice([3, 6, 12, 90]))} for owner in range(300)}
+    sets |= {-1: set(range(500)), -2: set(range(450))}
+    members = spark.createDataFrame([(owner, element) for owner in sets for element in sets[owner]], "o INT, e INT")
+    assert bag(overlapping_sets(members, 3, 0.25)) == bag(overlaps(sets, 3, 0.25))
+
+
+def test_edges_are_made_distinct_in_the_shuffle_that_looks_up_their_cited_end(spark, tmp_path):
+    data_dir = add_literature(tmp_path)
+    assert 0 < shuffled_bytes(spark, lambda: doi_graph(spark, data_dir).edges) / (N_WORKS * N_REFERENCES) < 45
+
+
+def test_edges_are_distinct_despite_repeated_links_shared_dois_and_a_hot_work(spark, tmp_path):
+    rng = random.Random(15)
+    dois = {f"w{n}": f"10.1000/{n % 250}" for n in range(300)}
+    links = [(f"w{rng.randrange(320)}", f"w{rng.choice([77, rng.randrange(320)])}") for _ in range(12_000)]
+    data_dir = add_rows(
+        tmp_path,
+        id_doi_rows=[(n, work, doi, day(0)) for n, (work, doi) in enumerate(dois.items())],
+        br_id_rows=[(n, work, work, day(0)) for n, work in enumerate(dois)],
+        br_citation_rows=[(a, "", b, day(0)) for a, b in [*links, ("w1", None)]],
+    )
+    expected = {(dois[a], dois[b]) for a, b in links if a in dois and b in dois and dois[a] != dois[b]}
+    graph = doi_graph(spark, data_dir)
+    doi_of = dict(rows(graph.vertices.select("vertex", "doi")))
+    assert sorted((doi_of[src], doi_of[dst]) for src, dst in rows(graph.edges)) == sorted(expected)
+    assert graph.n_edges == len(expected)
+
+
 def test_suspect_links_are_paired_by_number(bytes_per_citation):
     assert 0 < bytes_per_citation("suspect_citation_links") < 220
 
